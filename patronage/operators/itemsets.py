@@ -22,7 +22,7 @@ from patronage.plans.lineage import materialize, materialize_measured, union_all
 TASK_ROWS = 200_000
 
 # The baskets of one item are numbered in shards of this size.
-_NUMBERED_SHARD = 50_000
+NUMBERED_SHARD = 50_000
 
 
 def basket_rows(df: DataFrame, basket: str, item: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +130,7 @@ def count_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     anchors = anchored.select("anchor", "n").distinct()
     slots = materialize(
         lookup(baskets.withColumnRenamed("item", "anchor"), anchors, "anchor")
-        .withColumn("shard", shard_of("basket", "n", _NUMBERED_SHARD))
+        .withColumn("shard", shard_of("basket", "n", NUMBERED_SHARD))
         .withColumn("slot", F.row_number().over(Window.partitionBy("anchor", "shard").orderBy("basket")))
         .selectExpr("anchor", "basket", "shard", "slot div 64 AS word", "shiftleft(1L, slot % 64) AS bit")
     )

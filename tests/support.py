@@ -5,10 +5,30 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from patronage.sources.tables import SCHEMAS
 
+VISITS = "user_id string, business_id string"
+RATINGS = f"{VISITS}, stars double"
+MEMBERS = "set_id string, element string"
+EDGES = "src string, dst string"
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that ran."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
 
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table in ``data_dir``."""

@@ -101,5 +101,5 @@ CASES = [
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
