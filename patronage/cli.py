@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from patronage.jobs import graph, loads, mining, predictions, reviews
+from patronage.plans.lineage import scratch_scope
 from patronage.session import build_session
 
 
@@ -65,7 +66,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     command = arguments.pop("command")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
-    COMMANDS[command](build_session(f"patronage {command}"), **arguments)
+    spark = build_session(f"patronage {command}")
+    with scratch_scope(spark):
+        COMMANDS[command](spark, **arguments)
 
 
 def _count_or_all(text: str) -> int | None:

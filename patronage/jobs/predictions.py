@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import is_finite
 from patronage.operators import predictors
-from patronage.operators.evaluation import error_summary
+from patronage.operators.evaluation import rmse
 from patronage.operators.factors import als_fit, als_predict
-from patronage.operators.prepare import PAIR, current_ratings, usable_ratings
+from patronage.operators.prepare import PAIR, current_ratings, distinct_keys, usable_ratings
 from patronage.plans.lineage import materialize, union_all
 from patronage.sources.csv_lines import read_numbered_ratings_csv
 from patronage.sources.reports import write_predictions
@@ -44,13 +44,12 @@ def predict_ratings(
     """
     predictor = Predictor(case)
     train, validation = (read_numbered_ratings_csv(spark, path) for path in (train_path, validation_path))
-    predictions = materialize(_predict(predictor, train, validation))
-    n_scored, rmse, _ = error_summary(predictions).first()
-    if predictor is Predictor.ITEM_BASED:
-        predictions = predictions.groupBy(PAIR).agg(F.expr("max(prediction) AS prediction"))
+    requests = distinct_keys(validation, *PAIR) if predictor is Predictor.ITEM_BASED else validation
+    predictions = materialize(_predict(predictor, train, requests))
     write_predictions(predictions, output_path)
-    log.info("Root mean squared error %s over %d rows.", rmse, n_scored)
-    return PredictionReport(predictions, n_scored, rmse)
+    errors = rmse(validation, predictions).first()
+    log.info("Root mean squared error %s over %d rows.", errors.rmse, errors.n_scored)
+    return PredictionReport(predictions, errors.n_scored, errors.rmse)
 
 
 def compare_predictors(spark: SparkSession, train_path: str, validation_path: str) -> DataFrame:

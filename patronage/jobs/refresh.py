@@ -14,7 +14,7 @@ from patronage.operators.graph.build import cooccurrence_edges
 from patronage.operators.itemsets import count_support, frequent_business_sets, user_baskets
 from patronage.operators.jaccard import similar_sets
 from patronage.operators.prepare import PAIR, distinct_keys
-from patronage.plans.joins import lookup
+from patronage.plans.joins import lookup, matching
 from patronage.plans.lineage import materialize, materialize_measured
 from patronage.sources.store import AppendTable, KeyedTable
 
@@ -48,7 +48,7 @@ def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
     table = frequent_set_table(visits.sparkSession, path)
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
-        affected = _matching(everything, _matching(everything, fresh, "user_id"), "business_id")
+        affected = matching(everything, matching(everything, fresh, "user_id"), "business_id")
         table.upsert(frequent_business_sets(affected, support).join(table.read(), table.columns, "left_anti"))
 
     _apply_new_visits(visits, path, update)
@@ -63,7 +63,7 @@ def update_similar_businesses(visits: DataFrame, path: str, threshold: float = 0
         members = everything.selectExpr("business_id AS set_id", "user_id AS element")
         current = similar_sets(members, threshold, touched).drop("n_shared").toDF(*table.columns)
         ends = table.read().selectExpr("*", "explode(array(business_id_1, business_id_2)) AS business_id")
-        stored = _matching(ends, touched, "business_id").selectExpr(*table.key, "similarity AS stored").distinct()
+        stored = matching(ends, touched, "business_id").selectExpr(*table.key, "similarity AS stored").distinct()
         changes = current.join(stored, table.key, "full").where("NOT similarity <=> stored")
         table.upsert(changes, delete_if="similarity IS NULL")
 
@@ -87,8 +87,8 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
     members = members.selectExpr("*", "explode(items) AS business_id")
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
-        touched = materialize(_matching(members, fresh, "business_id").select("set_id", "items").distinct())
-        baskets = user_baskets(_matching(everything, touched.selectExpr("explode(items) AS business_id"), "business_id"))
+        touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
+        baskets = user_baskets(matching(everything, touched.selectExpr("explode(items) AS business_id"), "business_id"))
         table.upsert(lookup(touched, count_support(baskets, touched), "items"))
 
     _apply_new_visits(visits, path, update)
@@ -102,7 +102,3 @@ def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame,
     if n_fresh:
         update(fresh, seen.unionByName(fresh))
         history.append(fresh)
-
-
-def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return lookup(rows, others.select(key).distinct(), key)

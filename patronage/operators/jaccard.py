@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from patronage.functions.sets import fingerprint, jaccard_index, shard_of
 from patronage.operators.graph.components import connected_components
 from patronage.operators.overlap import CROWDED, with_popularity
-from patronage.plans.joins import lookup, probe_join, spread_join
+from patronage.plans.joins import lookup, matching, probe_join, spread_join
 from patronage.plans.lineage import materialize
 from patronage.plans.ranking import top_k
 
@@ -22,10 +22,14 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("set_id").agg(F.expr("count(*) AS size"))
 
 
+def named_sets(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The memberships of the sets that ``pairs`` name as ``a`` or ``b``."""
+    return matching(members, pairs.selectExpr("explode(array(a, b)) AS set_id"), "set_id")
+
+
 def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared, n_either, similarity`` to rows that name sets ``a`` and ``b``; unknown sets are empty."""
-    named = pairs.selectExpr("explode(array(a, b)) AS set_id").distinct()
-    members = materialize(lookup(members, named, "set_id"))
+    members = materialize(named_sets(members, pairs))
     sizes = set_sizes(members)
     sized = lookup(lookup(pairs, sizes.toDF("a", "size_a"), "a", "left"), sizes.toDF("b", "size_b"), "b", "left")
     sized = materialize(

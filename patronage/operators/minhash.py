@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from patronage.operators.dictionary import encode_ids, with_codes
 from patronage.operators.jaccard import collapse_copies, jaccard, similar_sets
-from patronage.plans.joins import lookup, pairs_within, spread_join
+from patronage.operators.overlap import CROWDED
+from patronage.plans.joins import lookup, matching, pairs_within, salted_repartition, spread_join
 from patronage.plans.lineage import materialize, union_all
 
 BANDS = 59
@@ -20,6 +21,12 @@ AFFINE_MULTIPLIERS = (
     *(269, 279, 289, 299),
 )
 
+# The minima of a larger set are taken in several tasks and then merged.
+_ELEMENTS_PER_SHARD = 100_000
+
+# The hash comes first because numbers sort and compare faster than arrays.
+_BUCKET = ["bucket_hash", "band", "bucket"]
+
 
 def minhash_signatures(members: DataFrame, length: int = BANDS * BAND_WIDTH) -> DataFrame:
     """``set_id, signature`` from seeded 64-bit hashes; signatures of different runs can be compared."""
@@ -35,100 +42,113 @@ def affine_signatures(members: DataFrame, multipliers: Sequence[int] = AFFINE_MU
     """
     dictionary = encode_ids(members, "element")
     modulus = max(dictionary.count(), 1)
-    coded = with_codes(members, dictionary, "element", "code")
+    coded = materialize(with_codes(members, dictionary, "element", "code").drop("element"))
     return _minima(coded, (f"({multiplier} * code + 1) % {modulus}" for multiplier in multipliers))
 
 
 def lsh_bands(signatures: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
-    """``set_id, band, bucket``: consecutive slices of each signature; a shorter remainder is dropped."""
-    numbered = signatures.where(f"size(signature) >= {width}").selectExpr(
-        "*", f"explode(sequence(0, int(size(signature) div {width}) - 1)) AS band"
+    """Replace each ``signature`` by rows ``band, bucket`` of consecutive slices; a remainder is dropped."""
+    numbered = signatures.where(f"size(signature) >= {width}").withColumn(
+        "band", F.expr(f"explode(sequence(0, int(size(signature) div {width}) - 1))")
     )
-    return numbered.selectExpr("set_id", "band", f"slice(signature, band * {width} + 1, {width}) AS bucket")
+    return numbered.withColumn("bucket", F.expr(f"slice(signature, band * {width} + 1, {width})")).drop("signature")
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``band, bucket, set_ids`` for the buckets of several sets; an export, as a bucket fills one row."""
-    buckets = bands.groupBy("band", "bucket").agg(F.expr("sort_array(collect_list(set_id)) AS set_ids"))
-    return buckets.where("size(set_ids) > 1")
+    buckets = _colliding(bands).groupBy(_BUCKET).agg(F.expr("sort_array(collect_list(set_id)) AS set_ids"))
+    return buckets.where("size(set_ids) > 1").drop("bucket_hash")
 
 
 def lsh_candidates(bands: DataFrame) -> DataFrame:
     """``a, b, n_bands`` for the sets ``a < b`` that agree on at least one whole band."""
-    return pairs_within(bands, ["band", "bucket"], "set_id").groupBy("a", "b").agg(F.expr("int(count(*)) AS n_bands"))
-
-
-def expand_copies(pairs: DataFrame, copies: DataFrame, **between_copies: str) -> DataFrame:
-    """Turn pairs ``a, b`` of originals into the pairs of all their copies.
-
-    ``between_copies`` gives, as SQL, the other columns' values for two copies of the same set.
-    """
-    values = (f"{value} AS {name}" for name, value in between_copies.items())
-    twins = copies.where("set_id = original AND n_copies > 1").selectExpr("set_id AS a", "set_id AS b", *values)
-    expanded = pairs.unionByName(twins)
-    for side in ("a", "b"):
-        expanded = spread_join(expanded, copies.selectExpr(f"original AS {side}", f"set_id AS copy_{side}"), [side])
-    return expanded.where("a <> b OR copy_a < copy_b").selectExpr(
-        "least(copy_a, copy_b) AS a", "greatest(copy_a, copy_b) AS b", *between_copies
-    )
+    pairs = pairs_within(_colliding(bands), _BUCKET, "set_id")
+    return pairs.groupBy("a", "b").agg(F.expr("int(count(*)) AS n_bands"))
 
 
-def similar_items(members: DataFrame, threshold: float = 0.5, bands: int = BANDS, width: int = BAND_WIDTH) -> DataFrame:
+def similar_items(
+    members: DataFrame, threshold: float = 0.5, bands: int = BANDS, width: int = BAND_WIDTH, crowded: int = CROWDED
+) -> DataFrame:
     """``a, b, similarity`` for the banding candidates whose exact similarity reaches ``threshold``.
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** width) ** bands``, which by
-    default is 4 in 100 million at 0.5.
+    default is 4 in 100 million at 0.5. A bucket of more than ``crowded`` sets is not paired up: its
+    sets go through the exact join instead, which finds all their similar pairs.
     """
-    copies, originals = collapse_copies(members)
-    signatures = materialize(minhash_signatures(originals, bands * width))
-    candidates = materialize(lsh_candidates(lsh_bands(signatures, width)).select("a", "b"))
-    similar = jaccard(candidates, originals).where(F.col("similarity") >= threshold)
-    return expand_copies(similar.select("a", "b", "similarity"), copies, similarity="1D")
+    colliding = _colliding(lsh_bands(minhash_signatures(members, bands * width), width))
+    candidates = pairs_within(colliding.where(f"n_sets <= {crowded}"), _BUCKET, "set_id").select("a", "b").distinct()
+    verified = jaccard(materialize(candidates), members).where(F.col("similarity") >= threshold)
+    crowd = materialize(matching(members, colliding.where(f"n_sets > {crowded}"), "set_id"))
+    found = (pairs.select("a", "b", "similarity") for pairs in (verified, similar_sets(crowd, threshold)))
+    return union_all(found).distinct()
 
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     """Add ``estimate``, the share of agreeing positions, to the pairs ``a, b`` that have signatures."""
-    signed = lookup(lookup(pairs, signatures.toDF("a", "of_a"), "a"), signatures.toDF("b", "of_b"), "b")
-    agreeing = "size(array_remove(zip_with(of_a, of_b, (x, y) -> x = y), false))"
-    return signed.selectExpr(*pairs.columns, f"{agreeing} / size(of_a) AS estimate")
+    estimate = "size(array_remove(agrees, false)) / size(agrees) AS estimate"
+    return _with_agreement(pairs, signatures).selectExpr(*pairs.columns, estimate)
 
 
 def compare_band_widths(members: DataFrame, widths: Sequence[int], threshold: float = 0.5) -> DataFrame:
     """Per ``band_width`` of the affine signatures: candidates, truly similar pairs, those found, and recall.
 
-    Identical sets are compared once and weighted by their number.
+    Candidates are counted without being listed, and identical sets are handled once with a weight.
     """
     copies, originals = collapse_copies(members)
-    signatures = materialize(affine_signatures(originals))
-    exact = 0
-    found = [similar_sets(originals, threshold).selectExpr("a", "b", f"{exact} AS width")]
-    for width in widths:
-        candidates = pairs_within(lsh_bands(signatures, width), ["band", "bucket"], "set_id")
-        found.append(candidates.selectExpr("a", "b", f"{width} AS width"))
-
-    flags = {width: f"by_{width}" for width in (exact, *widths)}
-    pairs = union_all(found).groupBy("a", "b")
-    pairs = pairs.agg(*(F.expr(f"bool_or(width = {width}) AS {flag}") for width, flag in flags.items()))
-    repeated = copies.where("set_id = original AND n_copies > 1").select("set_id", "n_copies")
-    across = (
-        pairs.join(repeated.toDF("a", "n_a"), "a", "left")
-        .join(repeated.toDF("b", "n_b"), "b", "left")
-        .selectExpr("nvl(n_a, 1) * nvl(n_b, 1) AS n", *flags.values())
-    )
-    within = repeated.selectExpr("n_copies * (n_copies - 1) div 2 AS n", *(f"true AS {flag}" for flag in flags.values()))
-
-    def total(*wanted: int) -> str:
-        return f"nvl(sum(n) FILTER (WHERE {' AND '.join(flags[width] for width in wanted)}), 0)"
-
-    rows = ", ".join(f"struct({width}, {total(width)}, {total(exact)}, {total(width, exact)})" for width in widths)
-    return (
-        across.unionByName(within)
-        .agg(F.expr(f"array({rows}) AS widths"))
-        .selectExpr("inline(widths) AS (band_width, n_candidates, n_similar, n_found)")
-        .withColumn("recall", F.expr("try_divide(n_found, n_similar)"))
+    signatures = affine_signatures(members)
+
+    weights = copies.where("set_id = original").select("set_id", "n_copies")
+    different = similar_sets(originals, threshold).join(weights.toDF("a", "n_a"), "a").join(weights.toDF("b", "n_b"), "b")
+    identical = weights.where("n_copies > 1").selectExpr("set_id", "set_id", "n_copies * (n_copies - 1) div 2")
+    similar = _with_agreement(different.selectExpr("a", "b", "n_a * n_b AS n_similar").union(identical), signatures)
+
+    each_width = f"explode(array({', '.join(map(str, widths))})) AS band_width"
+    in_some_band = """exists(sequence(1, size(agrees) - band_width + 1, band_width),
+                             start -> NOT array_contains(slice(agrees, start, band_width), false))"""
+    parts = [
+        members.sparkSession.sql(f"SELECT {each_width}, 0L AS n_partners, 0L AS n_similar, 0L AS n_found"),
+        _candidate_partners(signatures.join(weights, "set_id", "left"), widths),
+        similar.selectExpr("*", each_width).withColumn("n_found", F.expr(f"if({in_some_band}, n_similar, 0)")),
+    ]
+    return union_all(parts, pad=True).groupBy("band_width").agg(
+        F.expr("sum(n_partners) div 2 AS n_candidates"),
+        F.expr("sum(n_similar) AS n_similar"),
+        F.expr("sum(n_found) AS n_found"),
+        F.expr("try_divide(sum(n_found), sum(n_similar)) AS recall"),
     )
 
 
 def _minima(coded: DataFrame, hashes: Iterable[str]) -> DataFrame:
+    """A partial signature is far wider than the rows behind it, so a set's rows are gathered first."""
     minima = ", ".join(f"min({value})" for value in hashes)
-    return coded.groupBy("set_id").agg(F.expr(f"array({minima}) AS signature"))
+    gathered = salted_repartition(coded, ["set_id"], _ELEMENTS_PER_SHARD)
+    return materialize(gathered.groupBy("set_id").agg(F.expr(f"array({minima}) AS signature")))
+
+
+def _colliding(bands: DataFrame) -> DataFrame:
+    """The rows that may share their bucket, with its ``n_sets``. Most do not, and are counted only as hashes."""
+    hashed = bands.withColumn("bucket_hash", F.xxhash64("band", "bucket"))
+    sizes = materialize(hashed.groupBy("bucket_hash").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1"))
+    return materialize(hashed.join(sizes, "bucket_hash"))
+
+
+def _with_agreement(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    signed = lookup(lookup(pairs, signatures.toDF("a", "of_a"), "a"), signatures.toDF("b", "of_b"), "b")
+    return signed.selectExpr(*pairs.columns, "zip_with(of_a, of_b, (x, y) -> x = y) AS agrees")
+
+
+def _candidate_partners(signatures: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Rows ``band_width, n_partners`` that add up to twice the number of candidate pairs.
+
+    Buckets become bitmaps over the numbered sets, and a set's partners are the OR of its buckets.
+    Only sets with ``n_copies`` look for partners, on behalf of that many identical ones.
+    """
+    numbered = materialize(signatures.selectExpr("monotonically_increasing_id() AS set_no", "n_copies", "signature"))
+    rows = _colliding(union_all(lsh_bands(numbered, width) for width in widths))
+    bitmaps = rows.groupBy(*_BUCKET, F.expr("set_no div 64").alias("word"))
+    bitmaps = materialize(bitmaps.agg(F.expr("bit_or(shiftleft(1L, set_no % 64)) AS bits")))
+    return (
+        spread_join(rows.where("n_copies IS NOT NULL"), bitmaps, _BUCKET)
+        .groupBy(F.size("bucket").alias("band_width"), "set_no", "n_copies", "word")
+        .agg(F.expr("n_copies * (bit_count(bit_or(bits)) - int(word = set_no div 64)) AS n_partners"))
+    )

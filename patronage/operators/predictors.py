@@ -13,7 +13,7 @@ from patronage.operators.correlation import correlate_businesses, item_similarit
 from patronage.operators.jaccard import with_hot_masks
 from patronage.operators.overlap import CROWDED
 from patronage.operators.prepare import PAIR, distinct_keys
-from patronage.plans.joins import lookup, spread_join, triangle_join
+from patronage.plans.joins import lookup, matching, spread_join, triangle_join
 from patronage.plans.lineage import materialize
 from patronage.plans.ranking import top_k
 
@@ -126,7 +126,7 @@ def item_neighbours(ratings: DataFrame, requests: DataFrame, default_weight: flo
     ``ratings`` has one row per pair.
     """
     ratings = materialize(ratings)
-    asked = lookup(distinct_keys(requests, *PAIR), ratings.select("business_id").distinct(), "business_id")
+    asked = matching(distinct_keys(requests, *PAIR), ratings, "business_id")
     listed = materialize(
         spread_join(asked, ratings.withColumnRenamed("business_id", "neighbour_id"), ["user_id"])
         .where("business_id <> neighbour_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import finite_or_null, highest_first, is_finite
 from patronage.operators.prepare import distinct_keys
-from patronage.plans.joins import lookup, spread_join
+from patronage.plans.joins import fits_broadcast, lookup, salted_join
 from patronage.plans.ranking import top_k, with_position
 
 # A business with more reviews than this has them joined in several tasks.
@@ -92,8 +92,9 @@ def review_profile(reviews: DataFrame, k: int = 20) -> DataFrame:
 
 def join_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Each review with every listing of its business; unmatched rows drop out and repeats multiply."""
-    listed = reviews.where("business_id IS NOT NULL")
-    return spread_join(businesses, listed, ["business_id"], _REVIEWS_PER_SHARD)
+    if fits_broadcast(businesses):
+        return reviews.join(F.broadcast(businesses), "business_id")
+    return salted_join(businesses, reviews, ["business_id"], _REVIEWS_PER_SHARD)
 
 
 def star_totals(reviews: DataFrame, *extra: Column) -> DataFrame:

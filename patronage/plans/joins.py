@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -6,39 +6,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.plans.lineage import materialize
+from patronage.session import shuffle_partitions
 
-SHARD_ROWS = 500
-MAX_SHARDED_KEYS = 100_000
+# In a join that multiplies rows, one row meets about this many others in one task.
+PAIRING_SHARD_ROWS = 500
+
+# The table of salted keys is broadcast, so only this many of the largest keys are salted.
+MAX_SALTED_KEYS = 100_000
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``; no job is run."""
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a per-key aggregate in a shape whose hot keys adaptive execution can split.
 
     Spark splits a skewed join only when both sides come straight from a shuffle. An aggregate on
-    the join key would reuse its own partitioning instead, so it is redistributed first.
+    the join key would reuse its own partitioning instead, so a large one is redistributed first.
     """
-    return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    if not fits_broadcast(summary):
+        summary = summary.hint("rebalance")
+    return facts.join(summary, on if isinstance(on, str) else list(on), how)
+
 
+def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``; either side may have hot keys."""
+    return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Inner join that salts every key with more than ``shard_rows`` rows in ``right``.
 
-    Meant for joins that multiply rows, where a key's input is too small for Spark to see it as
-    skewed but its output is not. ``right`` is read twice, so it should be cheap to scan. The salt
-    table is broadcast and therefore holds the ``MAX_SHARDED_KEYS`` largest keys; the rest join whole.
+def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
+    """Inner join that cuts each key's ``right`` rows into shards and copies its ``left`` rows to each.
+
+    Only keys with more than ``shard_rows`` rows are cut. ``right`` is read twice to find them.
     """
-    on = list(on)
-    crowded = F.broadcast(
-        right.groupBy(on)
-        .agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"), *on)
-        .limit(MAX_SHARDED_KEYS)
-    )
-    row_hash = f"xxhash64({', '.join(f'`{name}`' for name in right.columns)})"
-    split = right.join(crowded, on, "left").selectExpr("*", f"pmod({row_hash}, nvl(_shards, 1)) AS _shard")
-    copied = left.join(crowded, on, "left").selectExpr("*", "explode(sequence(0, nvl(_shards, 1) - 1)) AS _shard")
-    return copied.drop("_shards").join(split.drop("_shards").hint("merge"), [*on, "_shard"]).drop("_shard")
+    salted = _salted_keys(right, on, shard_rows)
+    every_shard = F.expr("explode(sequence(0, nvl(_shards, 1) - 1))")
+    copied = left.join(salted, list(on), "left").withColumn("_shard", every_shard).drop("_shards")
+    return copied.join(_with_shard(right, salted, on).hint("merge"), [*on, "_shard"]).drop("_shard")
+
+
+def salted_repartition(df: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
+    """Bring each key's rows together, in several places for a key with more than ``shard_rows``."""
+    return _with_shard(df, _salted_keys(df, on, shard_rows), on).repartition(*on, "_shard").drop("_shard")
+
+
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Inner join whose work is spread evenly even if one key multiplies into most of the output.
+
+    Spark cannot see such a key as skewed, because its input is small. If ``right`` fits a broadcast,
+    ``left`` is dealt out to all tasks; otherwise the join is salted.
+    """
+    if not fits_broadcast(right):
+        return salted_join(left, right, on, PAIRING_SHARD_ROWS)
+    return left.repartition(shuffle_partitions(left.sparkSession), *left.columns).join(F.broadcast(right), list(on))
 
 
 def pairs_within(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -74,3 +97,14 @@ def triangle_join(
     from_left = probe_join(sized.where("_from_left"), left, [left_key], right, [right_key, via])
     from_right = probe_join(sized.where("NOT _from_left"), right, [right_key], left, [left_key, via])
     return from_left.unionByName(from_right).drop("_from_left")
+
+
+def _salted_keys(df: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
+    crowded = df.groupBy(*on).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")).where("_shards > 1")
+    return F.broadcast(crowded.orderBy(F.desc("_shards"), *on).limit(MAX_SALTED_KEYS))
+
+
+def _with_shard(df: DataFrame, salted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The shard comes from a hash of the row, so a retried task sends every row the same way."""
+    shard = F.pmod(F.xxhash64(*df.columns), F.expr("nvl(_shards, 1)"))
+    return df.join(salted, list(on), "left").withColumn("_shard", shard).drop("_shards")

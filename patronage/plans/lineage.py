@@ -8,14 +8,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-_RUN_FOLDER = f"patronage-{uuid.uuid4().hex}"
+from patronage.session import file_system
+
+_scratch_name = ContextVar("scratch_name", default=f"patronage-{uuid.uuid4().hex}")
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -23,7 +27,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     own_folder = tempfile.mkdtemp(prefix="patronage-")
@@ -33,8 +37,25 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's part of the checkpoint folder."""
-    return f"{checkpoint_folder(spark).rstrip('/')}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this run's own part of the checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{_scratch_name.get()}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block a new scratch folder and remove it afterwards, with the tables written there.
+
+    Frames built inside the block cannot be read after it. Outside any scope, tables are kept.
+    """
+    name = f"patronage-{uuid.uuid4().hex}"
+    files, own_folder = file_system(spark, f"{checkpoint_folder(spark)}/{name}")
+    files.mkdirs(own_folder)
+    token = _scratch_name.set(name)
+    try:
+        yield
+    finally:
+        _scratch_name.reset(token)
+        files.delete(own_folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,6 +73,6 @@ def materialize_measured(df: DataFrame, measure: str = "count(*)") -> tuple[Data
     return stored, observation.get["value"]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same column names."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """Stack frames by column name; with ``pad``, columns that a frame lacks are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), frames)

@@ -8,7 +8,6 @@ from patronage.operators import jaccard, minhash
 from patronage.operators.overlap import memberships
 from patronage.operators.prepare import filter_active
 from patronage.operators.recommend import recommend_by_audience
-from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, scratch_path
 from patronage.queries.itemsets import IS_NEW_VISIT
 from patronage.sources.lines import unpack_archive
@@ -43,7 +42,7 @@ def band_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business pairs that agree on a whole band, with the number of such bands."""
-    signatures = materialize(minhash.affine_signatures(_audiences(spark, data_dir)))
+    signatures = minhash.affine_signatures(_audiences(spark, data_dir))
     return minhash.lsh_candidates(minhash.lsh_bands(signatures)).withColumnsRenamed(_BUSINESS_PAIR)
 
 
@@ -61,8 +60,7 @@ def watched_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimated_pair_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overlap of every watched pair, estimated from 118 minimum hashes per business."""
     pairs = _watched_pairs(spark, data_dir)
-    named = pairs.selectExpr("explode(array(a, b)) AS set_id").distinct()
-    signatures = materialize(minhash.minhash_signatures(lookup(_audiences(spark, data_dir), named, "set_id")))
+    signatures = minhash.minhash_signatures(jaccard.named_sets(_audiences(spark, data_dir), pairs))
     return minhash.estimate_jaccard(pairs, signatures).select("set_id", "estimate")
 
 

@@ -1,7 +1,8 @@
-"""The Spark settings that the operators are designed for."""
+"""The Spark settings that the operators are designed for, and what they read from a session."""
 
 from collections.abc import Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -26,3 +27,9 @@ def build_session(app_name: str = "patronage", settings: Mapping[str, str] | Non
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session is configured for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and ``path`` as its argument."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -5,16 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage.plans.lineage import scratch_path
 from patronage.plans.ranking import number_blocks, with_position
 
+# Only a line feed ends a line; a carriage return just before it belongs to the line ending.
+_RAW_LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``raw_line``, blank ones included."""
-    return spark.read.text(path).selectExpr("value AS raw_line")
+    return spark.read.text(path, lineSep="\n").selectExpr(_RAW_LINE)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, file_name, raw_line``, numbered from 1 through the files in name order, without a shuffle."""
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", "value AS raw_line"
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", _RAW_LINE
     )
     return number_blocks(lines, ["file_name", "split_start"], "line_no", 1).select("line_no", "file_name", "raw_line")
 
@@ -26,7 +29,7 @@ def unpack_archive(archive: DataFrame, keep_order: bool = False) -> str:
     """
     path = scratch_path(archive.sparkSession, "delivery")
     lines = archive.orderBy("line_no") if keep_order else archive
-    lines.select("raw_line").write.text(path)
+    lines.select("raw_line").write.text(path, lineSep="\r\n")
     return path
 
 

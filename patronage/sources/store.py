@@ -6,13 +6,16 @@ one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import dropwhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.session import file_system
+
 COMPACT_AFTER = 16
 
 
@@ -47,21 +50,31 @@ class AppendTable:
         """Make ``rows`` the whole content of the next version."""
         self._write(rows.select(self.columns), self.version() + 1, is_snapshot=True)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders from before the latest snapshot, which can be removed once no reader uses them."""
+        from_snapshot = dropwhile(lambda write: not write.is_snapshot, self._newest_first())
+        return [write.path for write in from_snapshot][1:]
+
     def _write(self, rows: DataFrame, version: int, is_snapshot: bool = False) -> None:
-        folder = f"{version:08d}-{'snapshot' if is_snapshot else 'batch'}-{uuid.uuid4().hex}"
+        folder = f"{version:012d}-{'snapshot' if is_snapshot else 'batch'}-{uuid.uuid4().hex}"
         writer = rows.withColumn("_version", F.lit(version).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
 
     def _writes(self) -> list[_Write]:
         """The finished writes from the latest snapshot on, oldest first."""
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*-*-*/_SUCCESS")
-        writes = []
-        for marker in pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []:
+        current = []
+        for write in self._newest_first():
+            current.append(write)
+            if write.is_snapshot:
+                break
+        return current[::-1]
+
+    def _newest_first(self) -> Iterator[_Write]:
+        files, markers = file_system(self.spark, f"{self.path}/*-*-*/_SUCCESS")
+        for marker in reversed(files.globStatus(markers) or []):
             folder = marker.getPath().getParent()
             version, kind, _ = folder.getName().split("-")
-            writes.append(_Write(int(version), kind == "snapshot", folder.toString()))
-        writes.sort()
-        return writes[max((at for at, write in enumerate(writes) if write.is_snapshot), default=0) :]
+            yield _Write(int(version), kind == "snapshot", folder.toString())
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")

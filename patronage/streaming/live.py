@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patronage.plans.lineage import scratch_scope
+
 
 class LiveTable(NamedTuple):
     """A running ``query`` and a function that reads its table as of now."""
@@ -33,4 +35,9 @@ def for_each_update(
     stream: DataFrame, path: str, interval: str | None, apply: Callable[[DataFrame], None]
 ) -> StreamingQuery:
     """Start calling ``apply`` with the new or changed rows of each batch."""
-    return resumable(stream, path, interval).outputMode("update").foreachBatch(lambda batch, _: apply(batch)).start()
+
+    def apply_and_clean_up(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            apply(batch)
+
+    return resumable(stream, path, interval).outputMode("update").foreachBatch(apply_and_clean_up).start()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.factors import FactorModel, predict_with_fallback
 from patronage.operators.prepare import PAIR, collapse_ratings, usable_ratings, with_both_ids
-from patronage.plans.joins import lookup
+from patronage.plans.joins import matching
 from patronage.plans.lineage import materialize
 from patronage.sources.store import KeyedTable
 from patronage.streaming.live import LiveTable, for_each_update, resumable
@@ -22,7 +22,7 @@ def maintain_user_means(ratings: DataFrame, path: str, interval: str | None = No
     def apply(batch: DataFrame) -> None:
         batch = materialize(batch)
         pairs.upsert(batch)
-        theirs = lookup(pairs.read(), batch.select("user_id").distinct(), "user_id")
+        theirs = matching(pairs.read(), batch, "user_id")
         means.upsert(
             theirs.groupBy("user_id").agg(
                 F.expr("count(*) AS n_businesses"),

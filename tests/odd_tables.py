@@ -38,7 +38,10 @@ BUSINESS_LINES = [
     '{"state":"ZZ"}',
     '{"business_id":"2","state":',
 ]
-CSV_LINES = ["", ",", ",,", "user_id", "user_id,x,4", "odd", "odd,shop", "odd,shop,4.", "odd,shop, 4", "odd,shop,٤"]
+CSV_LINES = [
+    *("", ",", ",,", "user_id", "user_id,x,4", "odd", "odd,shop"),
+    *("odd,shop,4.", "odd,shop, 4", "odd,shop,٤", "odd,shop,4\r", "o\rdd,shop,4"),
+]
 
 
 def add_odd_rows(source: str, target: Path) -> None:

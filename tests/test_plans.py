@@ -1,13 +1,14 @@
 """Joins, rankings and lineage cuts: right results, and the plan shapes that make them scale."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.plans.joins import lookup, pairs_within, spread_join, triangle_join
-from patronage.plans.lineage import checkpoint_folder, materialize, materialize_measured
+from patronage.plans.joins import lookup, pairs_within, salted_join, salted_repartition, spread_join, triangle_join
+from patronage.plans.lineage import checkpoint_folder, materialize, materialize_measured, scratch_scope
 from patronage.plans.ranking import top_k, with_position
 from tests.support import assert_rows, final_plan, frame
 
@@ -18,16 +19,24 @@ def skewed(spark):
     return spark.range(30_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "id AS value")
 
 
-def test_spread_join_gives_the_rows_of_a_plain_join(spark, skewed):
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed):
     left = frame(spark, "key bigint, label string", [(0, "a"), (0, "a"), (0, "b"), (1, "c"), (3, "d"), (None, "e")])
-    assert_rows(spread_join(left, skewed, ["key"]), left.join(skewed, "key"))
+    assert_rows(salted_join(left, skewed, ["key"], shard_rows=100), left.join(skewed, "key"))
 
 
-def test_spread_join_deals_a_hot_key_out_to_many_tasks(spark, skewed, like_a_cluster):
-    joined = spread_join(frame(spark, "key bigint", [(0,)]), skewed, ["key"], shard_rows=100)
-    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 10_000
-    assert max(per_task) < 2_500
+@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("100k", "SortMergeJoin")])
+def test_a_hot_key_is_dealt_out_with_or_without_a_broadcast(spark, like_a_cluster, configure, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    left, right = (spark.range(n, numPartitions=1).selectExpr(f"id AS of_{n}", f"id div {n} AS key") for n in (200, 50_000))
+    per_task = spread_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
+    assert [line for line in final_plan(per_task).splitlines() if join in line and "Inner" in line]
+    assert sum(row["count"] for row in per_task.collect()) == 10_000_000
+    assert max(row["count"] for row in per_task.collect()) < 2_500_000
+
+
+def test_a_salted_repartition_splits_only_hot_keys(skewed, like_a_cluster):
+    placed = salted_repartition(skewed.union(skewed), ["key"], 1000).withColumn("task", F.spark_partition_id())
+    assert_rows(placed.groupBy("key").agg(F.count_distinct("task").alias("n")).where("n > 1").select("key"), [(0,)])
 
 
 def test_lookup_lets_spark_split_a_hot_key(skewed, like_a_cluster, configure):
@@ -80,6 +89,16 @@ def test_intermediate_tables_go_to_the_configured_folder(spark, skewed):
     assert materialize(skewed.limit(0)).collect() == []
 
 
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    before = set(Path(checkpoint_folder(spark)).iterdir())
+    with scratch_scope(spark):
+        materialize(spark.range(3))
+        assert set(Path(checkpoint_folder(spark)).iterdir()) > before
+    assert set(Path(checkpoint_folder(spark)).iterdir()) == before
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

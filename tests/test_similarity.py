@@ -90,8 +90,10 @@ def test_a_large_group_of_copies_is_never_paired_up(spark):
     assert_rows(offers, [("w", 1, "100000", 2 / 3), ("w", 2, "100001", 2 / 3)])
 
 
-def test_banding_finds_the_similar_pairs(members):
-    assert_rows(minhash.similar_items(members), [(a, b, score) for a, b, _, score in OVERLAPS if score >= 0.5])
+@pytest.mark.parametrize("crowded", [1000, 4], ids=["all buckets paired", "large buckets joined exactly"])
+def test_banding_finds_the_similar_pairs(members, crowded):
+    expected = [(a, b, score) for a, b, _, score in OVERLAPS if score >= 0.5]
+    assert_rows(minhash.similar_items(members, crowded=crowded), expected)
 
 
 def test_bands_drop_a_remainder(spark):
