@@ -19,8 +19,3 @@ def fingerprint(element: str) -> Column:
     return F.expr(
         f"named_struct('size', count(*), 'low', bit_xor(xxhash64({element})), 'high', bit_xor(xxhash64(1, {element})))"
     )
-
-
-def shard_of(element: str, set_size: str, shard_size: int) -> Column:
-    """Which shard an element falls in when its set is cut into shards of about ``shard_size``."""
-    return F.expr(f"pmod(xxhash64({element}), ceil({set_size} / {shard_size}))")

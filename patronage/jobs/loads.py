@@ -55,7 +55,8 @@ def load_review_files(spark: SparkSession, input_path: str, table_path: str, qua
     """Store each JSON line once, either as a typed review or in quarantine."""
     lines = parse_json_lines(read_numbered_lines(spark, input_path), REVIEW_FIELDS)
     _append_new_files(loaded_reviews(spark, table_path), lines.where("loaded"))
-    _append_new_files(quarantine(spark, quarantine_path), lines.where("NOT loaded").withColumn("status", F.lit("unreadable")))
+    rejected = lines.where("NOT loaded").withColumn("status", F.lit("unreadable"))
+    _append_new_files(quarantine(spark, quarantine_path), rejected)
 
 
 def load_rating_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -108,7 +109,8 @@ def extend_dictionaries(rows: DataFrame, table_path: str) -> DataFrame:
     table = dictionary_table(rows.sparkSession, table_path)
     stored = table.read()
     added = union_all(
-        new_ids(stored.where(F.col("kind") == kind), rows, f"{kind}_id").withColumn("kind", F.lit(kind)) for kind in KINDS
+        new_ids(stored.where(F.col("kind") == kind), rows, f"{kind}_id").withColumn("kind", F.lit(kind))
+        for kind in KINDS
     )
     table.append(added)
     return added
@@ -134,5 +136,6 @@ def read_rating_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
     """An append is all or nothing, so a file with one stored row has all its rows stored."""
-    stored_files = table.read().select("file_name").distinct().hint("rebalance")
-    table.append(rows.join(stored_files, "file_name", "left_anti") if table.version() >= 0 else rows)
+    if table.version() >= 0:
+        rows = rows.join(materialize(table.read().select("file_name").distinct()), "file_name", "left_anti")
+    table.append(rows)

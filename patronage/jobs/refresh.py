@@ -9,12 +9,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.sets import as_set
 from patronage.operators.graph.build import cooccurrence_edges
-from patronage.operators.itemsets import count_support, frequent_business_sets, user_baskets
+from patronage.operators.itemsets import frequent_business_sets
 from patronage.operators.jaccard import similar_sets
 from patronage.operators.prepare import PAIR, distinct_keys
-from patronage.plans.joins import lookup, matching
+from patronage.operators.support import watched_itemsets, with_support
+from patronage.plans.joins import matching
 from patronage.plans.lineage import materialize, materialize_measured
 from patronage.sources.store import AppendTable, KeyedTable
 
@@ -83,13 +83,11 @@ def update_user_graph(visits: DataFrame, path: str, min_shared: int) -> None:
 def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame) -> None:
     """Recount the ``watched_sets`` (``set_id, business_ids``) that hold a business with a new visitor."""
     table = support_table(visits.sparkSession, path)
-    members = watched_sets.select("set_id", as_set("business_ids").alias("items"))
-    members = members.selectExpr("*", "explode(items) AS business_id")
+    members = watched_itemsets(watched_sets).selectExpr("*", "explode(items) AS business_id")
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
         touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
-        baskets = user_baskets(matching(everything, touched.selectExpr("explode(items) AS business_id"), "business_id"))
-        table.upsert(lookup(touched, count_support(baskets, touched), "items"))
+        table.upsert(with_support(touched, everything.selectExpr("user_id AS basket", "business_id AS item")))
 
     _apply_new_visits(visits, path, update)
 

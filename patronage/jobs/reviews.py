@@ -31,7 +31,8 @@ class StateReport(NamedTuple):
 
 def profile_reviews(spark: SparkSession, input_path: str, output_path: str) -> ProfileReport:
     """Write the profile of a review dump as one JSON object. The dump is read once."""
-    tallies = statistics.review_tallies(read_json_lines(spark, input_path, REVIEW_FIELDS), F.expr(_SKIPPED))
+    reviews = statistics.without_text(read_json_lines(spark, input_path, REVIEW_FIELDS))
+    tallies = statistics.review_tallies(reviews, F.expr(_SKIPPED))
     tallies, n_skipped = materialize_measured(tallies, "nvl(sum(n_skipped), 0)")
     profile = materialize(statistics.profile_of_tallies(tallies).drop("n_reviews"))
     write_profile_json(profile, output_path)
@@ -52,7 +53,7 @@ def rank_states_by_stars(
     businesses = read_json_lines(spark, business_path, "business_id string, state string")
     businesses, n_skipped_businesses = materialize_measured(businesses, _SKIPPED)
 
-    ranked = statistics.rank_states(statistics.totals_by_listing(totals, businesses).selectExpr("state", "total / n AS stars"))
+    ranked = statistics.rank_states(statistics.means_by_listing(totals, businesses).drop("n"))
     write_means_csv(ranked, output_path)
     leaders = [row.state for row in statistics.top_states(ranked, k).collect()]
     log.info("Skipped %d review lines and %d business lines.", n_skipped_reviews, n_skipped_businesses)

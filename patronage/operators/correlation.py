@@ -48,39 +48,19 @@ def correlated_pairs(series: DataFrame, min_common: int, focus: DataFrame | None
     """
     if min_common < 1:
         raise ValueError("min_common must be at least 1.")
-    slots = range(min(min_common - 1, _LONGEST_TAIL))
+    n_tail = min(min_common - 1, _LONGEST_TAIL)
     linking = materialize(with_popularity(series, focus))
+    # Pairs are by far the most rows, so they carry a number in place of each id.
     sets = materialize(
-        most_popular(linking, len(slots) + 1, "element", "value").selectExpr(
+        most_popular(linking, n_tail + 1, "element", "value").selectExpr(
             "set_id",
             "monotonically_increasing_id() AS code",
-            f"top[{len(slots)}].popularity AS boundary",
-            f"filter(top, entry -> entry.popularity > top[{len(slots)}].popularity) AS tail",
+            f"top[{n_tail}].popularity AS boundary",
+            f"filter(top, entry -> entry.popularity > top[{n_tail}].popularity) AS tail",
         )
     )
-    rows = linking.join(sets, "set_id")
-
-    def side(name: str, value: str) -> list[str]:
-        tail = (f"get(tail, {at}).{field} AS {name}_{field}_{at}" for at in slots for field in ("element", "value"))
-        own = (f"{column} AS {name}_{column}" for column in ("code", "boundary", "in_focus"))
-        return ["element", f"value AS {value}", *own, *tail]
-
-    heads = rows.where("popularity <= boundary").selectExpr(side("a", "x"))
-    met = spread_join(heads, rows.selectExpr(side("b", "y")), ["element"]).where(
-        "(a_boundary > b_boundary OR (a_boundary = b_boundary AND a_code > b_code)) AND (a_in_focus OR b_in_focus)"
-    )
-    tail_values = []
-    for at in slots:
-        matches = " ".join(f"WHEN b_element_{other} THEN b_value_{other}" for other in slots)
-        tail_values += [f"max(a_value_{at}) AS x_{at}", f"max(CASE a_element_{at} {matches} END) AS y_{at}"]
-    in_heads = met.groupBy("a_code", "b_code").agg(*_sums(), *map(F.expr, tail_values))
-
-    def with_tails(name: str) -> str:
-        terms = (f"if(y_{at} IS NULL, 0, {_TERMS[name].format(x=f'x_{at}', y=f'y_{at}')})" for at in slots)
-        return f"{' + '.join([name, *terms])} AS {name}"
-
-    sums = in_heads.selectExpr("a_code", "b_code", *map(with_tails, _TERMS)).where(f"n_common >= {min_common}")
-    pairs = sums.select("a_code", "b_code", *_statistics())
+    sums = _add_tails(_sums_outside_tails(linking.join(sets, "set_id"), n_tail), n_tail)
+    pairs = sums.where(f"n_common >= {min_common}").select("a_code", "b_code", *_statistics())
     for name in ("a", "b"):
         pairs = pairs.join(sets.selectExpr(f"code AS {name}_code", f"set_id AS {name}"), f"{name}_code")
     return pairs.select("a", "b", "n_common", "pearson", "mean_a", "mean_b")
@@ -94,6 +74,38 @@ def correlate_businesses(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     return common.groupBy("a", "b").agg(*_sums()).select("a", "b", *_statistics())
 
 
+def _sums_outside_tails(rows: DataFrame, n_tail: int) -> DataFrame:
+    """Per pair, the sums over a's head, and both values ``x_<i>, y_<i>`` of each element in a's tail."""
+    slots = range(n_tail)
+
+    def side(name: str, value: str) -> list[str]:
+        own = (f"{column} AS {name}_{column}" for column in ("code", "boundary", "in_focus"))
+        tail = (f"get(tail, {at}).{field} AS {name}_{field}_{at}" for at in slots for field in ("element", "value"))
+        return ["element", f"value AS {value}", *own, *tail]
+
+    tail_values = []
+    for at in slots:
+        in_other_tail = " ".join(f"WHEN b_element_{other} THEN b_value_{other}" for other in slots)
+        tail_values += [f"max(a_value_{at}) AS x_{at}", f"max(CASE a_element_{at} {in_other_tail} END) AS y_{at}"]
+
+    heads = rows.where("popularity <= boundary")
+    return (
+        spread_join(heads.selectExpr(side("a", "x")), rows.selectExpr(side("b", "y")), ["element"])
+        .where("a_boundary > b_boundary OR (a_boundary = b_boundary AND a_code > b_code)")
+        .where("a_in_focus OR b_in_focus")
+        .groupBy("a_code", "b_code")
+        .agg(*_sums(), *map(F.expr, tail_values))
+    )
+
+
+def _add_tails(sums: DataFrame, n_tail: int) -> DataFrame:
+    totals = {}
+    for name, term in _TERMS.items():
+        extra = (f"if(y_{at} IS NULL, 0, {term.format(x=f'x_{at}', y=f'y_{at}')})" for at in range(n_tail))
+        totals[name] = F.expr(" + ".join([name, *extra]))
+    return sums.withColumns(totals)
+
+
 def _sums() -> list[Column]:
     return [F.expr(f"sum({term.format(x='x', y='y')}) AS {name}") for name, term in _TERMS.items()]
 

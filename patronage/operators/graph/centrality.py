@@ -18,7 +18,6 @@ from patronage.operators.graph.arrays import edge_credits, encode_edges, sweeps
 from patronage.operators.graph.build import arcs, vertices
 from patronage.operators.graph.components import by_component
 from patronage.operators.graph.search import credit_flows, search_levels
-from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.plans.ranking import with_position
 from patronage.session import shuffle_partitions
@@ -96,12 +95,13 @@ def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
             }
 
     graph = by_component(edges)
-    parts = _in_tasks(graph, task_edges, measured, "id {id}, credit double, n_others bigint, total bigint, farthest int")
+    schema = "id {id}, credit double, n_others bigint, total bigint, farthest int"
+    parts = [_in_tasks(graph, task_edges, measured, schema)]
     for large, levels in _by_joins(graph, task_edges):
         distances = union_all(levels[1:]).selectExpr("id", "1L AS n_others", "dist AS total", "dist AS farthest")
         credits = credit_flows(large, levels).where("parent <> root").selectExpr("parent AS id", "credit")
-        parts = parts.unionByName(distances, allowMissingColumns=True).unionByName(credits, allowMissingColumns=True)
-    return parts.groupBy("id").agg(
+        parts += [distances, credits]
+    return union_all(parts, pad=True).groupBy("id").agg(
         F.expr("nvl(sum(credit), 0) AS betweenness"),
         F.expr("sum(n_others) / sum(total) AS closeness"),
         F.expr("max(farthest) AS eccentricity"),
@@ -122,8 +122,10 @@ def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool)
     )
 
 
-def _in_tasks(graph: DataFrame, task_edges: int, step: _BlockStep, schema: str, n_roots: str = "n_vertices") -> DataFrame:
-    """Run ``step`` on every block of roots of the components that fit a task."""
+def _in_tasks(
+    graph: DataFrame, task_edges: int, step: _BlockStep, schema: str, n_roots: str = "n_vertices"
+) -> DataFrame:
+    """Run ``step`` on every block of roots of the components that fit a task; ``{id}`` is the type of the ids."""
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, wanted, first = (part.as_py() for part in key)

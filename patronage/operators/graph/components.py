@@ -20,9 +20,10 @@ def connected_components(
 ) -> DataFrame:
     """``id, component, size``, a component being named after its smallest id.
 
-    ``vertices`` (``id``) may add ids without edges. Tasks merge the vertices that their own edges
-    connect, and Spark contracts the graph to the merged clusters. Clusters form around random
-    leaders, so the passes grow with the logarithm of a component's size, whatever its shape.
+    ``edges`` are read twice, and ``vertices`` (``id``) may add ids without edges. Tasks merge the
+    vertices that their own edges connect, and Spark contracts the graph to the merged clusters.
+    Clusters form around random leaders, so the passes grow with the logarithm of a component's
+    size, whatever its shape.
     """
     edges = edges.select("src", "dst")
     if vertices is not None:

@@ -86,11 +86,12 @@ def _optimise_in_tasks(links: DataFrame, total_degree: int) -> DataFrame:
     def optimise(component: pa.Table) -> pa.Table:
         ids, src, dst = encode_edges(component)
         weights = component["weight"].to_pylist()
-        cluster, n_clusters = np.arange(len(ids)), None
-        while n_clusters != (n_clusters := len(np.unique(cluster))):
+        cluster = np.arange(len(ids))
+        while True:
             moved = _move_in_turn(cluster[src].tolist(), cluster[dst].tolist(), weights, total_degree)
+            if len(set(moved.values())) == len(moved):
+                return pa.table({"id": ids, "cluster": ids.take(cluster)})
             cluster = np.array([moved[vertex] for vertex in cluster.tolist()])
-        return pa.table({"id": ids, "cluster": ids.take(cluster)})
 
     id_type = links.schema["src"].dataType.simpleString()
     spread = links.repartition(shuffle_partitions(links.sparkSession), "component")

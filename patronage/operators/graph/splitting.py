@@ -1,37 +1,24 @@
 """Communities by removing the most central edge again and again (Newman and Girvan, 2004).
 
-A removal changes scores only in its own component, so every component has its own sequence of
-removals and these are computed side by side. A component too large for one task loses edges by
-distributed steps until its pieces fit. Modularity is tracked as the exact integer ``4 m^2 Q``, so
-ties between partitions are real ties.
+Modularity ``Q`` is always taken on the uncut graph of ``m`` edges. It is tracked as the exact integer
+``4 m^2 Q``, so ties between partitions are real ties.
 """
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from patronage.functions.numeric import TIE_DECIMALS
-from patronage.operators.graph.arrays import edge_credits, encode_edges, smallest_reachable
-from patronage.operators.graph.build import arcs, degrees
+from patronage.operators.graph.build import arcs
 from patronage.operators.graph.centrality import TASK_EDGES, edge_betweenness, edge_order
 from patronage.operators.graph.components import by_component, connected_components
+from patronage.operators.graph.removals import StopRule, component_removals, with_turn
 from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured, union_all
-from patronage.plans.ranking import top_k
-from patronage.session import shuffle_partitions
+from patronage.plans.lineage import materialize, materialize_measured
 
-# Above this many edges, rescoring a piece in one task takes longer than a distributed step.
+# Above this many edges, scoring a piece in one task takes longer than a distributed step.
 SEQUENTIAL_EDGES = 20_000
 
-# A removal: the edge and its score and, if it split a piece, the original edges between the halves
-# and the halves' degree totals (all 0 otherwise).
-_REMOVAL = ["step", "src", "dst", "betweenness", "n_cut", "src_side", "dst_side"]
-
 
 class Split(NamedTuple):
     """The best partition as ``id, community, modularity``, and the removals that were tried."""
@@ -50,40 +37,31 @@ def remove_top_edge(edges: DataFrame) -> DataFrame:
 def removal_trace(
     edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_edges: int = SEQUENTIAL_EDGES
 ) -> DataFrame:
-    """The whole graph's first removals, or all for ``None``.
+    """The whole graph's first removals, or all of them for ``None``.
 
-    Columns are ``step, src, dst, betweenness, n_communities, modularity`` and the exact ``gain`` over
-    the uncut graph. ``scores`` may supply the uncut graph's :func:`edge_betweenness`.
+    Columns are ``step, src, dst, betweenness, n_communities``, the exact ``gain`` over the uncut graph,
+    and ``modularity``. ``scores`` may supply the uncut graph's :func:`edge_betweenness`.
     """
     graph = by_component(edges)
-    m, n_components, squares = graph.selectExpr(
+    m, n_components, squared_sizes = graph.selectExpr(
         "count(*)", "count(DISTINCT component)", "nvl(sum(cast(n_edges AS decimal(28))), 0)"
     ).first()
-    limit = m if max_removals is None else min(max_removals, m)
-
-    # `limit` components have a first removal that scores `floor` or more, so nothing lower is reached.
-    floor = 0.0
-    if n_components > limit > 0:
-        scores = edge_betweenness(graph) if scores is None else scores
-        tops = materialize(scores.groupBy("component").agg(F.expr("max(betweenness) AS top")))
-        floor = tops.orderBy(F.desc("top")).limit(limit).agg(F.min("top")).first()[0] * (1 - 1e-6)
-        graph = graph.join(tops.where(F.col("top") >= floor), "component", "left_semi")
+    stop = StopRule(max_steps=m if max_removals is None else min(max_removals, m))
+    if n_components > stop.max_steps > 0:
+        graph, stop = _contenders(graph, edge_betweenness(graph) if scores is None else scores, stop)
 
-    removals = _with_turn(_component_removals(graph, task_edges, limit, floor), "component")
+    removals = with_turn(component_removals(graph, stop, task_edges), "component")
+    first = removals.orderBy("turn", "step").limit(stop.max_steps)
     so_far = Window.orderBy("turn", "step")
-    return (
-        removals.orderBy("turn", "step")
-        .limit(limit)
-        .select(
-            F.row_number().over(so_far).alias("step"),
-            "src",
-            "dst",
-            "betweenness",
-            (n_components + F.count_if(F.col("n_cut") > 0).over(so_far)).alias("n_communities"),
-            F.sum(_gain(str(m))).over(so_far).alias("gain"),
-        )
-        .withColumn("modularity", F.expr(f"try_divide(double(gain + {4 * (m * m - int(squares))}BD), {4 * m * m}D)"))
-    )
+    uncut = 4 * (m * m - int(squared_sizes))
+    return first.select(
+        F.row_number().over(so_far).alias("step"),
+        "src",
+        "dst",
+        "betweenness",
+        (n_components + F.count_if(F.col("n_cut") > 0).over(so_far)).alias("n_communities"),
+        F.sum(_gain(str(m))).over(so_far).alias("gain"),
+    ).withColumn("modularity", F.expr(f"try_divide(double({uncut}BD + gain), {4 * m * m}D)"))
 
 
 def girvan_newman(
@@ -101,146 +79,36 @@ def girvan_newman(
 def best_component_splits(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``id, component, community, modularity``: each component split to the end as a graph of its own."""
     graph = by_component(edges)
-    sizes = graph.select("component", "n_edges").distinct()
-    removals = materialize(_component_removals(graph, task_edges, until_best=True))
+    removals = materialize(component_removals(graph, StopRule(after_best_split=True), task_edges))
     # Modularity moves only when a piece splits. The first removal stands for the partition before that.
-    moves = lookup(removals.where("n_cut > 0 OR step = 1"), sizes, "component")
+    splits = removals.where("n_cut > 0 OR step = 1")
     best = materialize(
-        moves.withColumn("gain", F.sum(_gain("n_edges")).over(Window.partitionBy("component").orderBy("step")))
+        lookup(splits, graph.select("component", "n_edges").distinct(), "component")
+        .withColumn("gain", F.sum(_gain("n_edges")).over(Window.partitionBy("component").orderBy("step")))
         .groupBy("component", "n_edges")
         .agg(F.expr("max(struct(gain, step)) AS best"))
         .selectExpr("component", "best.step AS last_step", "double(best.gain) / (4D * n_edges * n_edges) AS modularity")
     )
     membership = _pieces_without(graph, removals.join(best, "component").where("step <= last_step"))
-    components = arcs(graph, "component").drop("neighbour").distinct()
-    return components.join(best, "component").join(membership, "id").select("id", "component", "community", "modularity")
-
-
-def _gain(m: str) -> Column:
-    """What a removal adds to ``4 m^2 Q``."""
-    return F.expr(f"2 * cast(src_side AS decimal(16)) * dst_side - 4 * cast(n_cut AS decimal(16)) * {m}")
-
-
-def _pieces_without(graph: DataFrame, removed: DataFrame) -> DataFrame:
-    kept = graph.select("src", "dst").join(removed, ["src", "dst"], "left_anti")
-    loose_ends = arcs(removed).select("id", "id")
-    return connected_components(materialize(kept.union(loose_ends).distinct())).selectExpr("id", "component AS community")
+    members = arcs(graph, "component").drop("neighbour").distinct()
+    return members.join(best, "component").join(membership, "id").select("id", "component", "community", "modularity")
 
 
-def _with_turn(removals: DataFrame, *sequence: str) -> DataFrame:
-    """Add ``turn``, which with ``step`` merges independent sequences into the order of a joint run.
+def _contenders(graph: DataFrame, scores: DataFrame, stop: StopRule) -> tuple[DataFrame, StopRule]:
+    """The components that can take part in the first ``max_steps`` removals, and how far each must go.
 
-    A removal has to wait for the weakest one before it in its own sequence, and for nothing else.
+    That many components start with a score of ``floor`` or more, so no lower score gets its turn.
     """
-    return removals.withColumn("turn", F.max(F.struct(*edge_order())).over(Window.partitionBy(*sequence).orderBy("step")))
-
+    tops = materialize(scores.groupBy("component").agg(F.expr("max(betweenness) AS top")))
+    floor = tops.orderBy(F.desc("top")).limit(stop.max_steps).agg(F.min("top")).first()[0] * (1 - 1e-6)
+    return graph.join(tops.where(F.col("top") >= floor), "component", "left_semi"), stop._replace(min_score=floor)
 
-def _component_removals(
-    graph: DataFrame, task_edges: int, limit: int | None = None, floor: float = 0.0, until_best: bool = False
-) -> DataFrame:
-    """Every component's removals, numbered by ``step``.
 
-    A sequence may end after ``limit`` steps, before a score under ``floor`` or, with ``until_best``,
-    once no further split can match the best modularity of the component.
-    """
-    state = graph.selectExpr("component", "component AS piece", "src", "dst", "true AS alive", "n_edges")
-    for end in ("src", "dst"):
-        state = lookup(state, degrees(graph).toDF(end, f"{end}_degree"), end)
-    small = _split_in_tasks(state.where(f"n_edges <= {task_edges}"), limit, floor, until_best).drop("piece")
-    if graph.where(f"n_edges > {task_edges}").isEmpty():
-        return small
-
-    state = materialize(state.where(f"n_edges > {task_edges}").drop("n_edges"))
-    early, handed_over, n_large = [], [], 1
-    while n_large and len(early) != limit:
-        removal, state = _remove_from_each_component(state, len(early) + 1)
-        early.append(removal)
-        oversized = state.where("alive").groupBy("component", "piece").count().where(f"count > {task_edges}")
-        large, n_large = materialize_measured(oversized.select("component").distinct())
-        handed_over.append(state.join(large, "component", "left_anti").withColumn("done", F.lit(len(early))))
-        state = state.join(large, "component", "left_semi")
-    if not early:
-        return small
-
-    late = _with_turn(_split_in_tasks(union_all(handed_over), limit, floor, False, ["done"]), "piece")
-    step = F.col("done") + F.row_number().over(Window.partitionBy("component").orderBy("turn", "step"))
-    return union_all([small, *early, late.withColumn("step", step).select(small.columns)])
-
-
-def _remove_from_each_component(state: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """One distributed removal per component; returns the removals and the edges still inside a piece."""
-    alive = state.where("alive").select("component", "src", "dst")
-    scores = edge_betweenness(alive.drop("component")).drop("component").join(alive, ["src", "dst"])
-    top = top_k(scores, ["component"], edge_order(), 1).select("src", "dst", "betweenness")
-    edges = state.drop("piece").join(top, ["src", "dst"], "left")
-    edges = materialize(edges.withColumn("alive", F.expr("alive AND betweenness IS NULL")))
-
-    ends = edges.selectExpr("stack(2, src, src_degree, dst, dst_degree) AS (id, degree)").distinct()
-    pieces = materialize(connected_components(edges.where("alive"), ends).selectExpr("id", "component AS piece"))
-    sides = ends.join(pieces, "id").groupBy("piece").agg(F.sum("degree"))
-    edges = materialize(edges.join(pieces.toDF("src", "piece"), "src").join(pieces.toDF("dst", "other"), "dst"))
-
-    cuts = edges.groupBy("component").agg(F.expr("count_if(piece <> other) AS n_cut"))
-    removal = (
-        edges.where("betweenness IS NOT NULL")
-        .join(cuts, "component")
-        .join(sides.toDF("piece", "src_side"), "piece")
-        .join(sides.toDF("other", "dst_side"), "other")
-        .withColumns({side: F.expr(f"if(n_cut > 0, {side}, 0)") for side in ("src_side", "dst_side")})
-        .withColumn("step", F.lit(step))
-    )
-    return materialize(removal.select("component", *_REMOVAL)), edges.where("piece = other").select(state.columns)
+def _gain(m: str) -> Column:
+    """What a removal adds to ``4 m^2 Q``."""
+    return F.expr(f"2 * cast(src_side AS decimal(16)) * dst_side - 4 * cast(n_cut AS decimal(16)) * {m}")
 
 
-def _split_in_tasks(
-    state: DataFrame, limit: int | None, floor: float, until_best: bool, carry: Sequence[str] = ()
-) -> DataFrame:
-    """``component, piece, carry...`` with the removals of each piece, computed by one task per piece."""
-    key = ["component", "piece", *carry]
-    typed = ["0 AS step", "src", "dst", "0D AS betweenness", "0L AS n_cut", "0L AS src_side", "0L AS dst_side"]
-    schema = state.selectExpr(*key, *typed).schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def split(values: tuple, piece: pa.Table) -> pa.Table:
-        shared = [value.as_py() for value in values]
-        rows = [dict(zip(arrow_schema.names, [*shared, *row])) for row in _removals(piece, limit, floor, until_best)]
-        return pa.Table.from_pylist(rows, arrow_schema)
-
-    return state.repartition(shuffle_partitions(state.sparkSession), *key).groupBy(key).applyInArrow(split, schema)
-
-
-def _removals(edges: pa.Table, limit: int | None, floor: float, until_best: bool) -> Iterator[tuple]:
-    """The ``_REMOVAL`` rows of one connected piece. Only the part that lost an edge is rescored."""
-    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
-    ids, src, dst = encode_edges(edges)
-    alive = edges["alive"].to_numpy().copy()
-    degree, part, score = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.zeros(len(src))
-    degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
-
-    # No partition scores more than its uncut edges can bring in, which ends a hopeless search early.
-    worth = np.maximum(4 * len(src) - 2 * degree[src] * degree[dst], 0)
-    ceiling, gain, best_gain = worth.sum() - (degree * degree).sum(), 0, -np.inf
-
-    stale = np.flatnonzero(alive)
-    for step in range(1, (len(stale) if limit is None else min(limit, len(stale))) + 1):
-        if stale.size:
-            touched, ends = np.unique([src[stale], dst[stale]], return_inverse=True)
-            score[stale] = edge_credits(*ends.reshape(2, -1), len(touched), np.arange(len(touched)))
-        top = score.round(TIE_DECIMALS).argmax()
-        if score[top] < floor or (until_best and ceiling < best_gain):
-            return
-        removed = step, ids[src[top]].as_py(), ids[dst[top]].as_py(), score[top]
-        alive[top], score[top] = False, 0.0
-
-        stale = np.flatnonzero(alive & (part[src] == part[src[top]]))
-        reach = smallest_reachable(src[stale], dst[stale], len(ids))
-        split = 0, 0, 0
-        if reach[src[top]] != reach[dst[top]]:
-            near, far = reach == reach[src[top]], reach == reach[dst[top]]
-            cut = (near[src] & far[dst]) | (far[src] & near[dst])
-            split = n_cut, src_side, dst_side = cut.sum(), degree[near].sum(), degree[far].sum()
-            part[far] = step
-            gain += 2 * src_side * dst_side - 4 * len(src) * n_cut
-            ceiling -= worth[cut].sum()
-        best_gain = max(best_gain, gain)
-        yield *removed, *split
+def _pieces_without(graph: DataFrame, removed: DataFrame) -> DataFrame:
+    kept = materialize(graph.select("src", "dst").join(removed, ["src", "dst"], "left_anti"))
+    return connected_components(kept, arcs(removed)).selectExpr("id", "component AS community")

@@ -9,21 +9,18 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sets import shard_of
 from patronage.operators.overlap import overlapping_pairs
 from patronage.operators.prepare import active_pairs, distinct_keys
-from patronage.plans.joins import lookup, pairs_within, probe_join, spread_join
+from patronage.operators.support import with_support
+from patronage.plans.joins import lookup, pairs_within, probe_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 # A branch of the search with at most this many rows is finished inside one task.
 TASK_ROWS = 200_000
 
-# The baskets of one item are numbered in shards of this size.
-NUMBERED_SHARD = 50_000
-
 
 def basket_rows(df: DataFrame, basket: str, item: str, scope: Sequence[str] = ()) -> DataFrame:
     """Columns of ``df`` as distinct, non-null ``scope..., basket, item`` rows, stored for repeated use."""
@@ -94,15 +91,15 @@ def son_candidates(baskets: DataFrame, support: float, chunk: Column, task_rows:
             "use fewer chunks or a higher support."
         )
     shares = sizes.selectExpr("chunk", f"ceil(double({support}) * n / {total}) AS needed")
-    local = _search(materialize(chunked.join(shares, "chunk")), _whole(support * smallest / total), ["chunk"], task_rows)
+    lowest = _whole(support * smallest / total)
+    local = _search(materialize(chunked.join(shares, "chunk")), lowest, ["chunk"], task_rows)
     return local.groupBy("items", "size").agg(F.expr("int(count(*)) AS n_chunks"))
 
 
 def son_itemsets(baskets: DataFrame, support: float, chunk: Column) -> DataFrame:
     """:func:`son_candidates` with their ``support`` over all baskets and ``is_frequent``."""
     candidates = materialize(son_candidates(baskets, support, chunk))
-    counted = lookup(candidates, count_support(baskets, candidates), "items")
-    return counted.withColumn("is_frequent", F.col("support") >= support)
+    return with_support(candidates, baskets).withColumn("is_frequent", F.col("support") >= support)
 
 
 def extend_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -111,41 +108,6 @@ def extend_itemsets(itemsets: DataFrame) -> DataFrame:
     return pairs_within(split, ["stem"], "last").selectExpr("concat(stem, array(a, b)) AS items")
 
 
-def count_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """``items, support`` for each distinct given set that some basket holds.
-
-    Only the baskets of a set's rarest item, its anchor, are looked at. They are numbered, every item
-    wanted with that anchor gets a bitmap over them, and a set's support is the AND of its bitmaps.
-    """
-    sizes = baskets.groupBy("item").agg(F.expr("count(*) AS n"))
-    listed = lookup(itemsets.select("items").distinct().selectExpr("items", "explode(items) AS item"), sizes, "item")
-    anchored = materialize(
-        listed.groupBy("items")
-        .agg(F.expr("min(struct(n, item)) AS rarest"), F.expr("count(*) AS size"))
-        .where("size = size(items)")
-        .selectExpr("monotonically_increasing_id() AS set_no", "items", "size", "rarest.item AS anchor", "rarest.n")
-    )
-    wanted = anchored.selectExpr("set_no", "size", "anchor", "explode(items) AS item")
-
-    anchors = anchored.select("anchor", "n").distinct()
-    slots = materialize(
-        lookup(baskets.withColumnRenamed("item", "anchor"), anchors, "anchor")
-        .withColumn("shard", shard_of("basket", "n", NUMBERED_SHARD))
-        .withColumn("slot", F.row_number().over(Window.partitionBy("anchor", "shard").orderBy("basket")))
-        .selectExpr("anchor", "basket", "shard", "slot div 64 AS word", "shiftleft(1L, slot % 64) AS bit")
-    )
-    hits = probe_join(wanted.select("anchor", "item").distinct(), slots, ["anchor"], baskets, ["item", "basket"])
-    bitmaps = materialize(hits.groupBy("anchor", "item", "shard", "word").agg(F.expr("bit_or(bit) AS bits")))
-    supports = (
-        spread_join(wanted, bitmaps, ["anchor", "item"])
-        .groupBy("set_no", "size", "shard", "word")
-        .agg(F.expr("if(count(*) = size, bit_count(bit_and(bits)), 0) AS complete"))
-        .groupBy("set_no")
-        .agg(F.expr("sum(complete) AS support"))
-    )
-    return anchored.join(supports.where("support > 0"), "set_no").select("items", "support")
-
-
 def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int) -> DataFrame:
     """Mine ``rows`` at the support in their ``needed`` column, which is never below ``lowest``.
 

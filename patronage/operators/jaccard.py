@@ -1,14 +1,14 @@
 """Exact Jaccard similarity of sets given as memberships (see :mod:`patronage.operators.overlap`)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.sets import fingerprint, jaccard_index, shard_of
+from patronage.functions.sets import fingerprint, jaccard_index
 from patronage.operators.graph.components import connected_components
 from patronage.operators.overlap import CROWDED, with_popularity
 from patronage.plans.joins import lookup, matching, probe_join, spread_join
 from patronage.plans.lineage import materialize
-from patronage.plans.ranking import top_k
+from patronage.plans.ranking import number_in_shards, top_k
 
 # A larger set is ordered in several shards, each in its own task.
 SORTED_SHARD = 50_000
@@ -58,30 +58,9 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    linking = with_popularity(members, focus)
-    sets = set_sizes(members).join(set_sizes(linking).toDF("set_id", "n_linking"), "set_id")
-    # A position within a shard is never above the true one, so sharding only weakens the filter.
-    in_order = Window.partitionBy("set_id", shard_of("element", "size", shard_size)).orderBy("popularity", "element")
-    remaining = F.col("n_linking") - F.row_number().over(in_order) + 1
-    rows = materialize(lookup(linking, sets, "set_id").withColumn("remaining", remaining))
-
-    lenient = threshold * (1 - 1e-12)
-    share = f"double({lenient / (1 + lenient)})"
-    smaller = rows.where(f"remaining >= {share} * 2 * size").selectExpr(
-        "element", "set_id AS small", "size AS size_a", "remaining AS remaining_a", "in_focus AS focus_a"
-    )
-    larger = rows.where(f"remaining >= double({lenient}) * size").selectExpr(
-        "element", "set_id AS large", "size AS size_b", "remaining AS remaining_b", "in_focus AS focus_b"
-    )
-    candidates = (
-        spread_join(larger, smaller, ["element"])
-        .where("(size_a < size_b OR (size_a = size_b AND small < large)) AND (focus_a OR focus_b)")
-        .where(f"least(remaining_a, remaining_b) >= {share} * (size_a + size_b)")
-        .select("small", "large", "size_a", "size_b")
-        .distinct()
-    )
+    rows = _with_remaining(members, focus, shard_size)
     return (
-        _count_shared(candidates, rows.select("set_id", "element"))
+        _count_shared(_candidates(rows, threshold), rows.select("set_id", "element"))
         .withColumn("similarity", jaccard_index("n_shared", "size_a", "size_b"))
         .where(F.col("similarity") >= threshold)
         .selectExpr("least(small, large) AS a", "greatest(small, large) AS b", "n_shared", "similarity")
@@ -116,10 +95,16 @@ def with_hot_masks(members: DataFrame, crowded: int = CROWDED) -> DataFrame:
     Each row also gets its set's ``size``, ``fingerprint`` and ``mask`` of such bits, so that the hot
     elements common to two sets can be counted without a join.
     """
-    popular = members.groupBy("element").count().where(f"count > {crowded}")
-    hottest = popular.orderBy(F.desc("count"), "element").limit(MASK_BITS)
-    in_order = hottest.agg(F.expr("sort_array(collect_list(struct(-count, element))).element AS elements"))
-    bits = in_order.selectExpr("posexplode(elements) AS (at, element)").selectExpr("element", "shiftleft(1L, at) AS bit")
+    bits = (
+        members.groupBy("element")
+        .count()
+        .where(f"count > {crowded}")
+        .orderBy(F.desc("count"), "element")
+        .limit(MASK_BITS)
+        .agg(F.expr("sort_array(collect_list(struct(-count, element))).element AS hottest_first"))
+        .selectExpr("posexplode(hottest_first) AS (at, element)")
+        .selectExpr("element", "shiftleft(1L, at) AS bit")
+    )
     rows = members.join(F.broadcast(bits), "element", "left").fillna(0, "bit")
     sets = rows.groupBy("set_id").agg(
         F.expr("count(*) AS size"), F.expr("bit_or(bit) AS mask"), fingerprint("element").alias("fingerprint")
@@ -151,6 +136,37 @@ def nearest_sets(members: DataFrame, k: int, crowded: int = CROWDED) -> DataFram
     return top_k(scored, ["a"], [F.desc("similarity"), "b"], k).select("a", "rank", "b", "n_shared", "similarity")
 
 
+def _with_remaining(members: DataFrame, focus: DataFrame | None, shard_size: int) -> DataFrame:
+    """Add the set's ``size`` and ``remaining``: at most how many elements it can share from this one on.
+
+    A slot within a shard is never above the position in the whole set, so sharding keeps that a bound.
+    """
+    linking = with_popularity(members, focus)
+    sets = set_sizes(members).join(set_sizes(linking).toDF("set_id", "n_linking"), "set_id")
+    rows = number_in_shards(lookup(linking, sets, "set_id"), "set_id", "size", ["popularity", "element"], shard_size)
+    return materialize(rows.selectExpr("set_id", "element", "in_focus", "size", "n_linking - slot + 1 AS remaining"))
+
+
+def _candidates(rows: DataFrame, threshold: float) -> DataFrame:
+    """The distinct ``small, large, size_a, size_b`` that meet while both can still reach ``threshold``."""
+    lenient = threshold * (1 - 1e-12)
+    # Similar sets share at least this part of their two sizes together.
+    part = f"double({lenient / (1 + lenient)})"
+    smaller = rows.where(f"remaining >= {part} * 2 * size").selectExpr(
+        "element", "set_id AS small", "size AS size_a", "remaining AS remaining_a", "in_focus AS focus_a"
+    )
+    larger = rows.where(f"remaining >= double({lenient}) * size").selectExpr(
+        "element", "set_id AS large", "size AS size_b", "remaining AS remaining_b", "in_focus AS focus_b"
+    )
+    return (
+        spread_join(larger, smaller, ["element"])
+        .where("(size_a < size_b OR (size_a = size_b AND small < large)) AND (focus_a OR focus_b)")
+        .where(f"least(remaining_a, remaining_b) >= {part} * (size_a + size_b)")
+        .select("small", "large", "size_a", "size_b")
+        .distinct()
+    )
+
+
 def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``n_shared`` to distinct ``small, large`` pairs; pairs with nothing in common drop out."""
     listed, probed = (members.withColumnRenamed("set_id", side) for side in ("small", "large"))

@@ -98,7 +98,8 @@ def compare_band_widths(members: DataFrame, widths: Sequence[int], threshold: fl
     signatures = affine_signatures(members)
 
     weights = copies.where("set_id = original").select("set_id", "n_copies")
-    different = similar_sets(originals, threshold).join(weights.toDF("a", "n_a"), "a").join(weights.toDF("b", "n_b"), "b")
+    different = similar_sets(originals, threshold)
+    different = different.join(weights.toDF("a", "n_a"), "a").join(weights.toDF("b", "n_b"), "b")
     identical = weights.where("n_copies > 1").selectExpr("set_id", "set_id", "n_copies * (n_copies - 1) div 2")
     similar = _with_agreement(different.selectExpr("a", "b", "n_a * n_b AS n_similar").union(identical), signatures)
 

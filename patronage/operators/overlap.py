@@ -46,8 +46,8 @@ def most_popular(members: DataFrame, k: int, *columns: str, scope: Sequence[str]
     """For each set of at least ``k`` elements, ``top``: its ``k`` most popular rows, highest first."""
     key = [*scope, "set_id"]
     entry = f"struct({', '.join(['popularity', *columns])})"
-    leading = top_k(members, key, [F.desc("popularity")], k)
-    return leading.groupBy(key).agg(F.expr(f"sort_array(collect_list({entry}), false) AS top")).where(f"size(top) = {k}")
+    leading = top_k(members, key, [F.desc("popularity")], k).groupBy(key)
+    return leading.agg(F.expr(f"sort_array(collect_list({entry}), false) AS top")).where(f"size(top) = {k}")
 
 
 def overlapping_pairs(

@@ -27,15 +27,18 @@ STAR_RANGE = (0.0, 5.0)
 _INFORMATIVE = "abs(weighted) > 1e-9 AND abs(weights) > 1e-9"
 
 
-def with_means(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``user_mean`` and ``business_mean``, null for ids without ratings."""
-    return _with_mean(ratings, _with_mean(ratings, requests, "user"), "business")
+def baseline_of_means(known: DataFrame, default: float = UNKNOWN_PAIR_STARS) -> DataFrame:
+    """Add ``baseline``, which is ``business_mean``, else ``user_mean``, else ``default``, and its ``basis``."""
+    basis = """
+        CASE WHEN business_mean IS NOT NULL THEN 'business'
+             WHEN user_mean IS NOT NULL THEN 'user'
+             ELSE 'default' END AS basis"""
+    return known.selectExpr("*", f"coalesce(business_mean, user_mean, double({default})) AS baseline", basis)
 
 
 def with_baseline(ratings: DataFrame, requests: DataFrame, default: float = UNKNOWN_PAIR_STARS) -> DataFrame:
-    """:func:`with_means` plus ``baseline``: the business's mean, else the user's, else ``default``."""
-    baseline = F.expr(f"coalesce(business_mean, user_mean, double({default}))")
-    return with_means(ratings, requests).withColumn("baseline", baseline)
+    """Add ``user_mean`` and ``business_mean``, null for ids without ratings, and :func:`baseline_of_means`."""
+    return baseline_of_means(_with_mean(ratings, _with_mean(ratings, requests, "user"), "business"), default)
 
 
 def predict_user_mean(ratings: DataFrame, requests: DataFrame, default: float = UNKNOWN_USER_STARS) -> DataFrame:
@@ -46,9 +49,7 @@ def predict_user_mean(ratings: DataFrame, requests: DataFrame, default: float =
 
 def predict_baseline(ratings: DataFrame, requests: DataFrame, default: float = UNKNOWN_PAIR_STARS) -> DataFrame:
     """The business's mean, else the user's, else ``default``; ``basis`` says which."""
-    basis = "CASE WHEN business_mean IS NOT NULL THEN 'business' WHEN user_mean IS NOT NULL THEN 'user' ELSE 'default' END"
-    known = with_baseline(ratings, requests, default)
-    return known.selectExpr(*requests.columns, "baseline AS prediction", f"{basis} AS basis")
+    return with_baseline(ratings, requests, default).selectExpr(*requests.columns, "baseline AS prediction", "basis")
 
 
 def predict_user_based(
@@ -165,31 +166,41 @@ def predict_by_overlap(ratings: DataFrame, requests: DataFrame, crowded: int = C
     rated = rows.selectExpr("element AS user_id", "set_id AS business_id", "stars", "size", "mask", "bit")
     businesses = rated.selectExpr("business_id", "size AS own_size", "mask AS own_mask").distinct()
     asked = materialize(lookup(distinct_keys(requests, *PAIR), businesses, "business_id"))
-    n_hot = "bit_count(mask & own_mask)"
-    hot_weight = jaccard_index(n_hot, "size", "own_size").alias("hot_weight")
+    return _weighted_mean(rated, requests, _hot_overlap_terms(rated, asked).unionByName(_corrections(rated, asked)))
 
+
+def _hot_overlap_terms(rated: DataFrame, asked: DataFrame) -> DataFrame:
+    """The terms of each asked pair as if businesses shared only their hot users."""
     alike = rated.where("mask <> 0").groupBy("user_id", "size", "mask")
-    alike = alike.agg(F.expr("count(*) AS n"), F.expr("sum(stars) AS stars"))
-    through_hot = (
-        spread_join(asked.where("own_mask <> 0"), materialize(alike), ["user_id"])
-        .where(f"{n_hot} > 0")
-        .select("*", hot_weight)
-        .selectExpr(*PAIR, "n", "hot_weight * n AS weight", "hot_weight * stars AS weighted")
+    alike = materialize(alike.agg(F.expr("count(*) AS n"), F.expr("sum(stars) AS stars")))
+    return (
+        _with_hot_overlap(spread_join(asked.where("own_mask <> 0"), alike, ["user_id"]))
+        .where("n_hot > 0")
+        .selectExpr(*PAIR, "n", "hot_overlap * n AS weight", "hot_overlap * stars AS weighted")
     )
 
-    wanted = asked.select("business_id").distinct()
+
+def _corrections(rated: DataFrame, asked: DataFrame) -> DataFrame:
+    """Terms that add the ordinary users' share of each overlap and take out the asked business itself."""
     ordinary = rated.where("bit = 0").select(PAIR)
-    met = spread_join(lookup(ordinary, wanted, "business_id"), ordinary.toDF("user_id", "neighbour_id"), ["user_id"])
-    shared = met.where("business_id <> neighbour_id").groupBy("business_id", "neighbour_id").count()
-    itself = wanted.selectExpr("business_id", "business_id AS neighbour_id", "0L AS count")
-    is_other = "business_id <> neighbour_id"
-    corrections = (
-        _rated_neighbours(rated, asked, shared.unionByName(itself))
-        .select("*", hot_weight, jaccard_index(f"{n_hot} + count", "size", "own_size").alias("overlap"))
-        .withColumn("weight", F.expr(f"if({is_other}, overlap, 0) - hot_weight"))
-        .selectExpr(*PAIR, f"int({is_other}) - int({n_hot} > 0) AS n", "weight", "weight * stars AS weighted")
+    shared = (
+        spread_join(matching(ordinary, asked, "business_id"), ordinary.toDF("user_id", "neighbour_id"), ["user_id"])
+        .where("business_id <> neighbour_id")
+        .groupBy("business_id", "neighbour_id")
+        .agg(F.expr("count(*) AS n_ordinary"))
     )
-    return _weighted_mean(rated, requests, through_hot.unionByName(corrections))
+    itself = asked.selectExpr("business_id", "business_id AS neighbour_id", "0L AS n_ordinary").distinct()
+    return (
+        _with_hot_overlap(_rated_neighbours(rated, asked, shared.unionByName(itself)))
+        .withColumn("n_shared", F.expr("if(business_id = neighbour_id, 0, n_hot + n_ordinary)"))
+        .withColumn("weight", jaccard_index("n_shared", "size", "own_size") - F.col("hot_overlap"))
+        .selectExpr(*PAIR, "int(n_shared > 0) - int(n_hot > 0) AS n", "weight", "weight * stars AS weighted")
+    )
+
+
+def _with_hot_overlap(pairs: DataFrame) -> DataFrame:
+    counted = pairs.withColumn("n_hot", F.expr("bit_count(mask & own_mask)"))
+    return counted.withColumn("hot_overlap", jaccard_index("n_hot", "size", "own_size"))
 
 
 def _with_mean(ratings: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
@@ -208,6 +219,7 @@ def _rated_neighbours(ratings: DataFrame, asked: DataFrame, links: DataFrame) ->
 
 
 def _weighted_mean(ratings: DataFrame, requests: DataFrame, terms: DataFrame) -> DataFrame:
+    """Add up each pair's ``n, weight, weighted`` terms; without neighbours the baseline is used."""
     sums = terms.groupBy(PAIR).agg(
         F.expr("int(sum(n)) AS n_neighbours"), F.expr("try_divide(sum(weighted), sum(weight)) AS weighted_mean")
     )

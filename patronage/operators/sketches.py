@@ -3,12 +3,14 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import is_finite
 from patronage.operators.prepare import by_kind, distinct_keys
 
+_MERGE_LANES = 256
+
 
 def estimate_audience(reviews: DataFrame, businesses: DataFrame, precision: int = 14) -> DataFrame:
     """``state, n_users, n_businesses`` from theta sketches of ``2 ** precision`` hashes.
@@ -17,9 +19,12 @@ def estimate_audience(reviews: DataFrame, businesses: DataFrame, precision: int
     hashes, so neither repeats nor the order of the rows change an estimate.
     """
     matched = reviews.join(distinct_keys(businesses, "business_id", "state"), "business_id")
-    return matched.groupBy("state").agg(
-        F.expr(f"theta_sketch_estimate(theta_sketch_agg(user_id, {precision})) AS n_users"),
-        F.expr(f"theta_sketch_estimate(theta_sketch_agg(business_id, {precision})) AS n_businesses"),
+    counted = {"n_users": "user_id", "n_businesses": "business_id"}
+    lanes = _in_lanes(matched, "state").agg(
+        *(F.expr(f"theta_sketch_agg({column}, {precision}) AS {name}") for name, column in counted.items())
+    )
+    return lanes.groupBy("state").agg(
+        *(F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {precision})) AS {name}") for name in counted)
     )
 
 
@@ -29,14 +34,12 @@ def heavy_hitters(reviews: DataFrame, share: float = 0.002) -> DataFrame:
     A frequent-items sketch with ``20 / share`` counters is off by less than a quarter of ``share``,
     so a cut at three quarters separates the two groups for certain.
     """
-    sketches = (
-        by_kind(reviews)
-        .groupBy("kind")
-        .agg(
-            F.expr("count(*) AS total"),
-            F.expr(f"approx_top_k(id, {math.ceil(2 / share)}, {math.ceil(20 / share)}) AS leaders"),
-        )
+    counters = math.ceil(20 / share)
+    lanes = _in_lanes(by_kind(reviews), "kind").agg(
+        F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(id, {counters}) AS sketch")
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / share)})"
+    sketches = lanes.groupBy("kind").agg(F.expr("sum(n) AS total"), F.expr(f"{top} AS leaders"))
     leaders = sketches.selectExpr("kind", "total", "inline(leaders) AS (id, n_estimate)")
     return leaders.where(f"n_estimate >= double({0.75 * share}) * total").drop("total")
 
@@ -57,3 +60,8 @@ def text_length_quantiles(
     )
     quantiles = f"inline(arrays_zip(array({', '.join(map(str, percents))}), lengths)) AS (percent, n_characters)"
     return summaries.selectExpr("stars", "n", quantiles).select("stars", "percent", "n", "n_characters")
+
+
+def _in_lanes(df: DataFrame, key: str) -> GroupedData:
+    """Group by ``key`` and a lane, so that the sketches of all tasks are not merged in a single one."""
+    return df.withColumn("lane", F.spark_partition_id() % _MERGE_LANES).groupBy(key, "lane")

@@ -32,9 +32,20 @@ def count_by(df: DataFrame, key: str) -> DataFrame:
     return df.where(f"{key} IS NOT NULL").groupBy(key).agg(F.expr("count(*) AS n"))
 
 
-def count_distinct_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """One row with the exact number of distinct values of each key, as ``n_<key>``."""
-    return df.agg(*(F.count_distinct(key).alias(f"n_{key}") for key in keys))
+def count_distinct_keys(*keys: str) -> list[Column]:
+    """Aggregates: the exact number of distinct values of each key, ``user_id`` giving ``n_user``."""
+    return [F.count_distinct(key).alias(f"n_{key.removesuffix('_id')}") for key in keys]
+
+
+def review_totals(reviews: DataFrame) -> DataFrame:
+    """The counts of :func:`review_profile` alone, from a single aggregation."""
+    return reviews.agg(
+        F.expr("count(*) AS n_reviews"),
+        count_useful().alias("n_review_useful"),
+        count_with_stars().alias("n_review_5_star"),
+        max_text_length().alias("n_characters"),
+        *count_distinct_keys("user_id", "business_id"),
+    )
 
 
 def top_users(reviews: DataFrame, k: int = 20) -> DataFrame:
@@ -47,8 +58,13 @@ def top_businesses(reviews: DataFrame, k: int = 20) -> DataFrame:
     return count_by(reviews, "business_id").orderBy(F.desc("n"), "business_id").limit(k)
 
 
+def without_text(reviews: DataFrame) -> DataFrame:
+    """Reviews with ``n_characters``, the length in code points, in place of their ``text``."""
+    return reviews.withColumn("n_characters", F.length("text")).drop("text")
+
+
 def review_tallies(reviews: DataFrame, *extra: Column) -> DataFrame:
-    """Everything a profile needs, in one pass that also works on a stream.
+    """Everything a profile needs from reviews :func:`without_text`, in one pass that also works on a stream.
 
     There is a row for each user, each business and, with kind ``all``, for the whole input.
     ``extra`` aggregates are computed in the same pass.
@@ -61,7 +77,7 @@ def review_tallies(reviews: DataFrame, *extra: Column) -> DataFrame:
             F.expr("count(*) AS n"),
             count_useful().alias("n_useful"),
             count_with_stars().alias("n_five_star"),
-            max_text_length().alias("n_characters"),
+            F.expr("max(n_characters) AS n_characters"),
             *extra,
         )
     )
@@ -87,7 +103,7 @@ def profile_of_tallies(tallies: DataFrame, k: int = 20) -> DataFrame:
 
 def review_profile(reviews: DataFrame, k: int = 20) -> DataFrame:
     """One row: review counts, longest text, and the number and top ``k`` of users and businesses."""
-    return profile_of_tallies(review_tallies(reviews), k)
+    return profile_of_tallies(review_tallies(without_text(reviews)), k)
 
 
 def join_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -102,17 +118,17 @@ def star_totals(reviews: DataFrame, *extra: Column) -> DataFrame:
     return reviews.groupBy("business_id").agg(F.expr("count(stars) AS n"), F.expr("sum(stars) AS total"), *extra)
 
 
-def totals_by_listing(totals: DataFrame, businesses: DataFrame, by: str = "state") -> DataFrame:
-    """Roll :func:`star_totals` up to a listing column, counting a business once per listing."""
+def means_by_listing(totals: DataFrame, businesses: DataFrame, by: str = "state") -> DataFrame:
+    """``by, n, stars`` from :func:`star_totals`, counting a business once per listing."""
     listings = businesses.groupBy("business_id", by).agg(F.expr("count(*) AS n_listings"))
     matched = lookup(listings, totals.where("n > 0"), "business_id")
-    return matched.groupBy(by).agg(F.expr("sum(n * n_listings) AS n"), F.expr("sum(total * n_listings) AS total"))
+    sums = matched.groupBy(by).agg(F.expr("sum(n * n_listings) AS n"), F.expr("sum(total * n_listings) AS total"))
+    return sums.selectExpr(by, "n", "total / n AS stars")
 
 
 def mean_stars_by(reviews: DataFrame, businesses: DataFrame, by: str = "state") -> DataFrame:
     """``by, stars``: the mean over reviews with finite stars, not over the means of businesses."""
-    totals = star_totals(reviews.where(is_finite("stars")))
-    return totals_by_listing(totals, businesses, by).selectExpr(by, "total / n AS stars")
+    return means_by_listing(star_totals(reviews.where(is_finite("stars"))), businesses, by).drop("n")
 
 
 def rank_states(means: DataFrame) -> DataFrame:

@@ -20,6 +20,14 @@ def top_k(df: DataFrame, group: Keys, order: Keys, k: int) -> DataFrame:
     return df.withColumn("rank", rank).where(f"rank <= {k}")
 
 
+def number_in_shards(df: DataFrame, group: str, group_size: str, order: Sequence[str], shard_rows: int) -> DataFrame:
+    """Cut each group into hash shards of about ``shard_rows``; add ``shard`` and, from 1, the ``slot`` in it."""
+    shard = F.pmod(F.xxhash64(*order), F.expr(f"ceil({group_size} / {shard_rows})"))
+    # Rows that are already partitioned by group would otherwise stay together, shards and all.
+    sharded = df.withColumn("shard", shard).repartition(group, "shard")
+    return sharded.withColumn("slot", F.row_number().over(Window.partitionBy(group, "shard").orderBy(*order)))
+
+
 def with_position(df: DataFrame, order: Keys, name: str, start: int = 0) -> DataFrame:
     """Add each row's gapless position in a distributed sort of the whole table."""
     ordered = df.orderBy(*order).withColumn("_partition", F.spark_partition_id())

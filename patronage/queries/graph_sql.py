@@ -19,7 +19,8 @@ def _graph(visits: str = VISITS, min_shared: int = 7) -> str:
             SELECT reach.root, neighbour, max(dist) + 1, sum(paths) FROM reach JOIN arcs USING (id)
             WHERE NOT EXISTS (FROM recurring.reach AS seen WHERE seen.root = reach.root AND seen.id = neighbour)
             GROUP BY reach.root, neighbour),
-        components AS (SELECT id AS user_id, min(root) AS component, count(*) AS component_size FROM reach GROUP BY id)"""
+        components AS (
+            SELECT id AS user_id, min(root) AS component, count(*) AS component_size FROM reach GROUP BY id)"""
 
 
 _RANKED_EDGES = """
@@ -47,7 +48,8 @@ COMPONENTS = f"{_graph()} SELECT * FROM components"
 HOME_STATE_MODULARITY = f"""{_graph()},
     favoured AS (
         SELECT user_id AS id, state
-        FROM visits JOIN (SELECT DISTINCT business_id, state FROM businesses WHERE state IS NOT NULL) USING (business_id)
+        FROM visits
+        JOIN (SELECT DISTINCT business_id, state FROM businesses WHERE state IS NOT NULL) USING (business_id)
         GROUP BY user_id, state QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, state) = 1),
     homes AS (SELECT DISTINCT id, coalesce(state, '') AS state FROM arcs LEFT JOIN favoured USING (id)),
     states AS (

@@ -21,11 +21,9 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "review_lines")
     table, rejects = scratch_path(spark, "reviews"), scratch_path(spark, "quarantine")
     loads.load_review_files(spark, unpack_archive(archive, keep_order=True), table, rejects)
-    loaded = loads.loaded_reviews(spark, table).read()
-    lines = loaded.selectExpr("line_no", "true AS loaded", *PAIR, "stars", "useful", "text").unionByName(
-        loads.quarantine(spark, rejects).read().selectExpr("line_no", "false AS loaded"), allowMissingColumns=True
-    )
-    return with_archived_line_numbers(lines, archive)
+    loaded = loads.loaded_reviews(spark, table).read().withColumn("loaded", F.lit(True))
+    rejected = loads.quarantine(spark, rejects).read().selectExpr("line_no", "false AS loaded")
+    return with_archived_line_numbers(union_all([rejected, loaded.drop("file_name")], pad=True), archive)
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +31,10 @@ def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_table(spark, data_dir, "train_lines")
     table, rejects = scratch_path(spark, "ratings"), scratch_path(spark, "quarantine")
     headers = loads.load_rating_files(spark, unpack_archive(archive, keep_order=True), table, rejects)
-    others = loads.quarantine(spark, rejects).read().select("line_no", "status").union(headers.select("line_no", "status"))
+    rejected = loads.quarantine(spark, rejects).read().select("line_no", "status")
     loaded = loads.loaded_ratings(spark, table).read().selectExpr("line_no", "'loaded' AS status", *PAIR, "stars")
-    return with_archived_line_numbers(loaded.unionByName(others, allowMissingColumns=True), archive)
+    lines = union_all([loaded, rejected, headers.select("line_no", "status")], pad=True)
+    return with_archived_line_numbers(lines, archive)
 
 
 def upsert_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def input_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects of the four tables that link users to businesses."""
     names = ("reviews", "interactions", "train_ratings", "validation_ratings")
-    return audit_inputs({name: read_table(spark, data_dir, name) for name in names}, read_table(spark, data_dir, "businesses"))
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    return audit_inputs(tables, read_table(spark, data_dir, "businesses"))
 
 
 def id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,18 @@ LOADED_RATINGS = f"""
                          ELSE 'loaded' END AS status
           FROM {csv_lines("train_lines")})"""
 
+_LISTING_LINES = json_lines(
+    "business_lines", business_id="VARCHAR", state="VARCHAR", business_name="VARCHAR", city="VARCHAR"
+)
+
 MERGED_LISTINGS = f"""
     WITH delivered AS (
         SELECT business_id, state, business_name, city
-        FROM {json_lines("business_lines", business_id="VARCHAR", state="VARCHAR", business_name="VARCHAR", city="VARCHAR")}
+        FROM {_LISTING_LINES}
         WHERE business_id IS NOT NULL
         QUALIFY line_no = max(line_no) OVER (PARTITION BY business_id))
-    SELECT *, CASE WHEN business_id IN (SELECT business_id FROM businesses) THEN 'replaced' ELSE 'inserted' END AS outcome
+    SELECT *,
+           CASE WHEN business_id IN (SELECT business_id FROM businesses) THEN 'replaced' ELSE 'inserted' END AS outcome
     FROM delivered
     UNION ALL
     SELECT business_id, state, business_name, city, 'kept' FROM businesses ANTI JOIN delivered USING (business_id)"""

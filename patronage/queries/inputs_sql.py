@@ -19,14 +19,16 @@ def json_lines(table: str, **fields: str) -> str:
     return f"""(
         SELECT line_no, loaded, {values}
         FROM (SELECT *, json_type(doc) = 'OBJECT' AND {checks} AS loaded
-              FROM (SELECT line_no, CASE WHEN json_valid(raw_line) THEN raw_line ELSE 'null' END AS doc FROM {table})))"""
+              FROM (SELECT line_no, CASE WHEN json_valid(raw_line) THEN raw_line ELSE 'null' END AS doc
+                    FROM {table})))"""
 
 
 def csv_lines(table: str) -> str:
     """``line_no, user_id, business_id, stars`` for every line of ``table``."""
     return rf"""(
         SELECT line_no, parts[1] AS user_id, coalesce(parts[2], '') AS business_id,
-               CASE WHEN regexp_full_match(parts[3], '-?[0-9]+(\.[0-9]+)?') THEN try_cast(parts[3] AS DOUBLE) END AS stars
+               CASE WHEN regexp_full_match(parts[3], '-?[0-9]+(\.[0-9]+)?')
+                    THEN try_cast(parts[3] AS DOUBLE) END AS stars
         FROM (SELECT line_no, string_split(raw_line, ',') AS parts FROM {table}))"""
 
 

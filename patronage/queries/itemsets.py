@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.sets import as_set
 from patronage.jobs import mining, refresh
 from patronage.operators import itemsets, prepare, rules
 from patronage.operators.recommend import recommend_by_rules
-from patronage.plans.joins import lookup
+from patronage.operators.support import count_support, watched_itemsets, with_support
 from patronage.plans.lineage import materialize, scratch_path, union_all
 from patronage.queries.ingest import ACTIVE_ABOVE
 from patronage.sources.lines import unpack_archive
@@ -59,9 +58,8 @@ def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watched_set_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users visited all businesses of each watched set."""
-    watched = read_table(spark, data_dir, "watched_sets").select("set_id", as_set("business_ids").alias("items"))
-    supports = itemsets.count_support(_user_baskets(spark, data_dir), watched)
-    return lookup(watched, supports, "items").selectExpr("set_id", "size(items) AS size", "support")
+    watched = watched_itemsets(read_table(spark, data_dir, "watched_sets"))
+    return with_support(watched, _user_baskets(spark, data_dir)).selectExpr("set_id", "size(items) AS size", "support")
 
 
 def candidate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +67,7 @@ def candidate_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     visited = _user_baskets(spark, data_dir)
     pairs = materialize(itemsets.frequent_pairs(visited, BUSINESS_SET_SUPPORT))
     triples = materialize(itemsets.extend_itemsets(pairs))
-    counted = triples.join(itemsets.count_support(visited, triples), "items", "left").fillna(0, "support")
+    counted = triples.join(count_support(visited, triples), "items", "left").fillna(0, "support")
     return counted.withColumn("is_frequent", F.col("support") >= BUSINESS_SET_SUPPORT)
 
 

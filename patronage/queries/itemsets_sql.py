@@ -62,13 +62,14 @@ WATCHED_SET_SUPPORT = f"""
 
 CANDIDATE_TRIPLES = f"""
     WITH pairs AS (SELECT items[1] AS a, items[2] AS b FROM ({FREQUENT_PAIRS})),
-         triples AS (SELECT [a, one.b, two.b] AS items FROM pairs AS one JOIN pairs AS two USING (a) WHERE one.b < two.b)
+         triples AS (
+            SELECT [a, one.b, two.b] AS items FROM pairs AS one JOIN pairs AS two USING (a) WHERE one.b < two.b)
     SELECT items, coalesce(counted.support, 0) AS support, coalesce(counted.support, 0) >= 6 AS is_frequent
     FROM triples LEFT JOIN {_support_of("triples")} AS counted USING (items)"""
 
 _CHUNKED = f"""
-    SELECT part, ceil(10 * count(DISTINCT user_id) OVER (PARTITION BY part) / count(DISTINCT user_id) OVER ()) AS needed,
-           user_id AS basket, business_id AS item
+    SELECT part, user_id AS basket, business_id AS item,
+           ceil(10 * count(DISTINCT user_id) OVER (PARTITION BY part) / count(DISTINCT user_id) OVER ()) AS needed
     FROM (SELECT *, greatest(unicode(user_id), 0) % 2 AS part FROM {VISITS})"""
 
 CHUNK_CANDIDATE_SETS = f"""
@@ -109,7 +110,8 @@ RULE_RECOMMENDATIONS = f"""
             GROUP BY ALL HAVING count(*) >= 6 AND confidence >= 0.5),
          offers AS (
             SELECT user_id, strong.* FROM strong JOIN visits ON visits.business_id = because_of
-            QUALIFY row_number() OVER (PARTITION BY user_id, strong.business_id ORDER BY confidence DESC, because_of) = 1)
+            QUALIFY row_number() OVER (PARTITION BY user_id, strong.business_id
+                                       ORDER BY confidence DESC, because_of) = 1)
     SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY confidence DESC, business_id))::INTEGER AS rank,
            business_id, confidence, because_of
     FROM offers ANTI JOIN visits USING (user_id, business_id) QUALIFY rank <= 5"""

@@ -41,7 +41,8 @@ BUSINESS_CORRELATIONS = f"""
 
 DELIVERED_USER_MEAN_PREDICTIONS = f"""
     WITH ratings AS {latest(_DELIVERED_TRAINING)}
-    SELECT line_no, user_id, business_id, coalesce(user_mean, 2.7) AS prediction FROM {_DELIVERED_REQUESTS} {_JOIN_MEANS}"""
+    SELECT line_no, user_id, business_id, coalesce(user_mean, 2.7) AS prediction
+    FROM {_DELIVERED_REQUESTS} {_JOIN_MEANS}"""
 
 DELIVERED_USER_BASED_PREDICTIONS = f"""
     WITH ratings AS {latest(_DELIVERED_TRAINING)},
@@ -106,7 +107,8 @@ def _weighted_means(neighbours: str) -> str:
     return f"""
         WITH ratings AS {_CURRENT},
              sums AS (
-                SELECT line_no, count(*) AS n, sum(weight * stars) / sum(weight) AS mean FROM ({neighbours}) GROUP BY ALL)
+                SELECT line_no, count(*) AS n, sum(weight * stars) / sum(weight) AS mean
+                FROM ({neighbours}) GROUP BY ALL)
         SELECT line_no, user_id, business_id, coalesce(n, 0)::INTEGER AS n_neighbours,
                coalesce(mean, {_BASELINE}) AS prediction
         FROM {_REQUESTS} LEFT JOIN sums USING (line_no) {_JOIN_MEANS}"""
@@ -114,7 +116,8 @@ def _weighted_means(neighbours: str) -> str:
 
 TOP_NEIGHBOUR_PREDICTIONS = _weighted_means(f"""
     SELECT line_no, stars, pearson AS weight
-    FROM {_REQUESTS} {_JOIN_OWN_RATINGS} JOIN {_correlations("ratings", "business_id", "user_id")} USING (business_id, b)
+    FROM {_REQUESTS} {_JOIN_OWN_RATINGS}
+    JOIN {_correlations("ratings", "business_id", "user_id")} USING (business_id, b)
     WHERE b <> business_id AND n_common >= 3 AND round(pearson, 9) > 0
     QUALIFY row_number() OVER (PARTITION BY line_no ORDER BY round(pearson, 9) DESC, b) <= 10""")
 

@@ -19,14 +19,15 @@ def review_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_stars_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank states by mean stars from the delivered review and business files, and write the CSV."""
-    reviews, businesses = (unpack_archive(read_table(spark, data_dir, name)) for name in ("review_lines", "business_lines"))
+    reviews = unpack_archive(read_table(spark, data_dir, "review_lines"))
+    businesses = unpack_archive(read_table(spark, data_dir, "business_lines"))
     report = rank_states_by_stars(spark, reviews, businesses, scratch_path(spark, "states"))
     return report.ranked.selectExpr("state", "stars", "rank", "rank <= 5 AS top_five")
 
 
 def review_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the review profile, taken from the typed review table."""
-    return statistics.review_profile(read_table(spark, data_dir, "reviews")).drop("top20_user", "top20_business")
+    return statistics.review_totals(read_table(spark, data_dir, "reviews"))
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ REVIEW_LINES = json_lines(
 
 
 def _most_reviewed(source: str, key: str) -> str:
-    return f"SELECT {key}, count(*) AS n FROM {source} WHERE {key} IS NOT NULL GROUP BY ALL ORDER BY n DESC, {key} LIMIT 20"
+    return f"""
+        SELECT {key}, count(*) AS n FROM {source} WHERE {key} IS NOT NULL
+        GROUP BY ALL ORDER BY n DESC, {key} LIMIT 20"""
 
 
 def profile(source: str) -> str:

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.functions.sets import as_set
 from patronage.jobs import mining, refresh
 from patronage.operators import jaccard, minhash
 from patronage.operators.overlap import memberships
 from patronage.operators.prepare import filter_active
 from patronage.operators.recommend import recommend_by_audience
+from patronage.operators.support import watched_itemsets
 from patronage.plans.lineage import materialize, scratch_path
 from patronage.queries.itemsets import IS_NEW_VISIT
 from patronage.sources.lines import unpack_archive
@@ -107,5 +107,5 @@ def _audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _watched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    watched = read_table(spark, data_dir, "watched_sets").select("set_id", as_set("business_ids").alias("ids"))
-    return watched.where("size(ids) = 2").selectExpr("set_id", "get(ids, 0) AS a", "get(ids, 1) AS b")
+    watched = watched_itemsets(read_table(spark, data_dir, "watched_sets"))
+    return watched.where("size(items) = 2").selectExpr("set_id", "get(items, 0) AS a", "get(items, 1) AS b")

@@ -65,7 +65,8 @@ WATCHED_PAIR_JACCARD = f"""
     WITH pairs AS (
             SELECT set_id, min(business_id) AS business_id_1, max(business_id) AS business_id_2
             FROM {WATCHED} GROUP BY set_id HAVING count(*) = 2),
-         visitors AS (SELECT set_id, user_id, count(*) AS n FROM {WATCHED} JOIN {VISITS} USING (business_id) GROUP BY ALL)
+         visitors AS (
+            SELECT set_id, user_id, count(*) AS n FROM {WATCHED} JOIN {VISITS} USING (business_id) GROUP BY ALL)
     SELECT set_id, business_id_1, business_id_2, count(*) FILTER (n = 2) AS n_shared, count(n) AS n_either,
            n_shared / nullif(n_either, 0) AS similarity
     FROM pairs LEFT JOIN visitors USING (set_id) GROUP BY set_id, business_id_1, business_id_2"""
@@ -88,7 +89,8 @@ SIMILAR_BUSINESS_GROUPS = f"""
     SELECT id AS business_id, min(a) AS group_id, count(*) AS group_size FROM reach GROUP BY id"""
 
 NEIGHBOUR_RECOMMENDATIONS = f"""
-    SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, business_id))::INTEGER AS rank,
+    SELECT user_id,
+           (row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, business_id))::INTEGER AS rank,
            business_id, score
     FROM (SELECT user_id, b AS business_id, sum(similarity) AS score
           FROM {overlaps(VISITS)} JOIN {VISITS} AS own ON own.business_id = a WHERE similarity >= 0.5 GROUP BY ALL)

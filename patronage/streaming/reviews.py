@@ -16,7 +16,7 @@ from patronage.streaming.live import LiveTable, for_each_update
 def maintain_review_profile(reviews: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """Keep the one-row review profile, counting each ``review_id`` once."""
     spark = reviews.sparkSession
-    changed = statistics.review_tallies(reviews.dropDuplicates(["review_id"]))
+    changed = statistics.review_tallies(statistics.without_text(reviews).dropDuplicates(["review_id"]))
     tallies = KeyedTable(spark, f"{path}/tallies", changed.schema.toDDL(), ["kind", "id"])
     profile = AppendTable(spark, f"{path}/result", statistics.profile_of_tallies(tallies.read()).schema.toDDL())
 
@@ -32,7 +32,9 @@ def maintain_review_profile(reviews: DataFrame, path: str, interval: str | None
     return LiveTable(for_each_update(changed, path, interval, apply), profile.read)
 
 
-def maintain_state_stars(reviews: DataFrame, businesses: DataFrame, path: str, interval: str | None = None) -> LiveTable:
+def maintain_state_stars(
+    reviews: DataFrame, businesses: DataFrame, path: str, interval: str | None = None
+) -> LiveTable:
     """Keep ``state, n, stars``. Reviews are summed per business before the join, so a hot one is one row."""
     spark = reviews.sparkSession
     changed = statistics.star_totals(reviews.where(is_finite("stars")).where("business_id IS NOT NULL"))
@@ -42,7 +44,7 @@ def maintain_state_stars(reviews: DataFrame, businesses: DataFrame, path: str, i
 
     def apply(batch: DataFrame) -> None:
         totals.upsert(batch)
-        current = statistics.totals_by_listing(totals.read(), listings).selectExpr("state", "n", "total / n AS stars")
+        current = statistics.means_by_listing(totals.read(), listings)
         states.upsert(current.join(states.read(), states.columns, "left_anti"))
 
     return LiveTable(for_each_update(changed, path, interval, apply), states.read)

@@ -1,5 +1,7 @@
 """Mining results kept current from a stream of visits, each batch being one incremental refresh."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from patronage.jobs import refresh
@@ -10,11 +12,13 @@ def maintain_watched_support(
     visits: DataFrame, watched_sets: DataFrame, path: str, interval: str | None = None
 ) -> LiveTable:
     """Keep ``set_id, support``: how many users have visited all businesses of each watched set."""
-    query = for_each_update(visits, path, interval, lambda batch: refresh.update_watched_support(batch, path, watched_sets))
+    update = partial(refresh.update_watched_support, path=path, watched_sets=watched_sets)
+    query = for_each_update(visits, path, interval, update)
     return LiveTable(query, refresh.support_table(visits.sparkSession, path).read)
 
 
 def maintain_user_graph(visits: DataFrame, min_shared: int, path: str, interval: str | None = None) -> LiveTable:
     """Keep ``src, dst, shared`` for the users with at least ``min_shared`` businesses in common."""
-    query = for_each_update(visits, path, interval, lambda batch: refresh.update_user_graph(batch, path, min_shared))
+    update = partial(refresh.update_user_graph, path=path, min_shared=min_shared)
+    query = for_each_update(visits, path, interval, update)
     return LiveTable(query, refresh.edge_table(visits.sparkSession, path).read)

@@ -91,7 +91,8 @@ def removals(edges, limit=None) -> list[tuple]:
         (src, dst), score = min(edge_betweenness(left).items(), key=lambda entry: (-entry[1], entry[0]))
         left.remove((src, dst))
         partition = components(left, vertices)
-        steps.append((len(steps) + 1, src, dst, score, len(set(partition.values())), modularity(edges, partition), partition))
+        n_communities = len(set(partition.values()))
+        steps.append((len(steps) + 1, src, dst, score, n_communities, modularity(edges, partition), partition))
     return steps
 
 

@@ -33,7 +33,7 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Tables large enough to judge the accuracy of models and estimates."""
+    """Tables large enough to measure the accuracy of models and estimates."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

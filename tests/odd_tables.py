@@ -54,7 +54,8 @@ def add_odd_rows(source: str, target: Path) -> None:
     pairs = [*block, *block[::4], *hot_business, *hot_user, *identical]
     incomplete = [(None, "shop"), ("odd", None), (None, None)]
     days = [None, date(2021, 12, 31), date(2023, 6, 30), date(2023, 7, 1)]
-    asked = [*rng.sample(pairs, 40), ("critic", "hot"), ("critic", "stall250"), ("new", "hot"), ("odd", "new"), ("new", "new")]
+    cold = [("new", "hot"), ("odd", "new"), ("new", "new")]
+    asked = [*rng.sample(pairs, 40), ("critic", "hot"), ("critic", "stall250"), *cold]
 
     def rated(rows):
         return [(*pair, rng.choice([*STARS, *STARS, nan, inf, None])) for pair in rows]

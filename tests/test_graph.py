@@ -158,7 +158,8 @@ def test_louvain_recovers_planted_groups(spark, task_edges):
 
 
 def test_the_trace_of_the_user_graph(spark, odd_dir, user_edges):
-    assert_rows(queries.edge_removal_trace(spark, odd_dir), brute_force.trace_rows(brute_force.removals(user_edges, 50)))
+    expected = brute_force.trace_rows(brute_force.removals(user_edges, 50))
+    assert_rows(queries.edge_removal_trace(spark, odd_dir), expected)
 
 
 def test_the_best_splits_of_the_user_graph(spark, odd_dir, user_edges):

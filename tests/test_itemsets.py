@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators import itemsets
+from patronage.operators import itemsets, support
 from tests import brute_force
 from tests.support import VISITS, assert_rows, frame
 
@@ -68,11 +68,11 @@ def test_a_chunk_whose_threshold_is_one_is_refused(dense):
 
 
 def test_support_is_counted_across_bitmap_words_and_shards(spark, dense, monkeypatch):
-    monkeypatch.setattr(itemsets, "NUMBERED_SHARD", 100)
+    monkeypatch.setattr(support, "NUMBERED_SHARD", 100)
     pairs, baskets = dense
-    expected = [(items, support) for items, _, support in brute_force.frequent_itemsets(pairs, 1)]
+    expected = [(items, count) for items, _, count in brute_force.frequent_itemsets(pairs, 1)]
     wanted = [(items,) for items, _ in expected] + [(["a"],), (["a", "unknown"],), ([],), (None,)]
-    assert_rows(itemsets.count_support(baskets, frame(spark, "items array<string>", wanted)), expected)
+    assert_rows(support.count_support(baskets, frame(spark, "items array<string>", wanted)), expected)
 
 
 def test_sets_are_extended_only_within_a_common_stem(spark):

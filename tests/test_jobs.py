@@ -19,7 +19,10 @@ REVIEW_LINES = [
 ]
 BUSINESS_LINES = ['{"business_id":"b1","state":"NV"}', '{"business_id":"b2","state":"AZ"}', '{"business_id":']
 HEADER = "user_id,business_id"
-VISIT_FILES = [HEADER, "u1,a", "u1,b", "u2,a", "u2,b", "u2,c", "u2,"], [HEADER, "u3,b", HEADER, "u3,c", "u3,c,app", "u4,d"]
+VISIT_FILES = (
+    [HEADER, "u1,a", "u1,b", "u2,a", "u2,b", "u2,c", "u2,"],
+    [HEADER, "u3,b", HEADER, "u3,c", "u3,c,app", "u4,d"],
+)
 
 
 @contextmanager
@@ -145,7 +148,8 @@ def test_merging_listings_twice_changes_nothing(spark, tmp_path):
 def test_merging_ratings_twice_changes_nothing(spark, tmp_path):
     table = loads.current_rating_table(spark, str(tmp_path / "table"))
     table.replace(frame(spark, table.schema, [("u", "a", 1.0), ("u", "b", 2.0)]))
-    paths = write_files(tmp_path / "in", ["u,a,3", "u,a,0", "u,b,2", "u,c,5", "u,c,"]), table.path, str(tmp_path / "bad")
+    files = write_files(tmp_path / "in", ["u,a,3", "u,a,0", "u,b,2", "u,c,5", "u,c,"])
+    paths = files, table.path, str(tmp_path / "bad")
     assert_rows(loads.merge_rating_files(spark, *paths), [("u", "a", "updated"), ("u", "c", "inserted")])
     assert_rows(loads.merge_rating_files(spark, *paths), [])
     assert_rows(table.read(), [("u", "a", 0.0), ("u", "b", 2.0), ("u", "c", 5.0)])

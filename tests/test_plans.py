@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.plans.joins import lookup, pairs_within, salted_join, salted_repartition, spread_join, triangle_join
 from patronage.plans.lineage import checkpoint_folder, materialize, materialize_measured, scratch_scope
-from patronage.plans.ranking import top_k, with_position
+from patronage.plans.ranking import number_in_shards, top_k, with_position
 from tests.support import assert_rows, final_plan, frame
 
 
@@ -27,7 +27,7 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, skewed):
 @pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("100k", "SortMergeJoin")])
 def test_a_hot_key_is_dealt_out_with_or_without_a_broadcast(spark, like_a_cluster, configure, limit, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
-    left, right = (spark.range(n, numPartitions=1).selectExpr(f"id AS of_{n}", f"id div {n} AS key") for n in (200, 50_000))
+    left, right = (spark.range(0, n, 1, 2).selectExpr(f"id AS of_{n}", f"id div {n} AS key") for n in (200, 50_000))
     per_task = spread_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
     assert [line for line in final_plan(per_task).splitlines() if join in line and "Inner" in line]
     assert sum(row["count"] for row in per_task.collect()) == 10_000_000
@@ -76,6 +76,14 @@ def test_top_k_cuts_groups_before_the_shuffle(skewed):
     assert "2, Partial" in final_plan(leaders)
 
 
+def test_a_hot_group_is_numbered_in_many_tasks_even_if_it_arrives_in_one(skewed, like_a_cluster):
+    gathered = skewed.repartition("key").withColumn("size", F.expr("if(key = 0, 10000, 1)"))
+    numbered = number_in_shards(gathered, "key", "size", ["value"], 100).withColumn("task", F.spark_partition_id())
+    hot = [row for row in numbered.collect() if row.key == 0]
+    assert len({(row.shard, row.slot) for row in hot}) == 10_000
+    assert len({row.task for row in hot}) == 8
+
+
 def test_positions_have_no_gaps_across_partitions(skewed, like_a_cluster):
     numbered = with_position(skewed, [F.desc("value")], "position", start=1)
     assert len(numbered.inputFiles()) > 1

@@ -29,14 +29,14 @@ WORKED = [
 
 
 def ratings_of(spark, table):
-    return frame(spark, RATINGS, [(user, business, stars) for user, own in table.items() for business, stars in own.items()])
+    return frame(spark, RATINGS, [(user, *rating) for user, own in table.items() for rating in own.items()])
 
 
 def skewed_ratings() -> dict:
     """Users and businesses both range from hot to rare, and some stars have no exact binary form."""
-    rng = random.Random(2)
+    rng, stars = random.Random(2), [0, 1.1, 3.7, 5]
     return {
-        f"u{user}": {f"b{rank}": rng.choice([0, 1.1, 3.7, 5]) for rank in range(1, 25) if rng.random() < 14 / (user * rank)}
+        f"u{user}": {f"b{rank}": rng.choice(stars) for rank in range(1, 25) if rng.random() < 14 / (user * rank)}
         for user in range(1, 25)
     }
 
@@ -89,8 +89,8 @@ def test_overlap_weights_are_exact_with_hot_users(spark, crowded):
     expected = []
     for user, own in table.items():
         for business, theirs in raters.items():
-            weights = {other: len(theirs & raters[other]) / len(theirs | raters[other]) for other in own if other != business}
-            weights = {other: weight for other, weight in weights.items() if weight}
+            weights = {other: len(theirs & raters[other]) / len(theirs | raters[other]) for other in own}
+            weights = {other: weight for other, weight in weights.items() if weight and other != business}
             if weights:
                 prediction = statistics.fmean([own[other] for other in weights], list(weights.values()))
             else:

@@ -3,7 +3,6 @@
 import pytest
 
 from patronage.queries import (
-    factors,
     graph,
     graph_sql,
     ingest,

@@ -103,7 +103,8 @@ def test_bands_drop_a_remainder(spark):
 
 def test_signatures_estimate_the_overlap(spark, medium_dir):
     visited = "IN (SELECT business_id FROM interactions WHERE user_id NOTNULL)"
-    known = f"SELECT set_id, similarity FROM ({WATCHED_PAIR_JACCARD}) WHERE business_id_1 {visited} AND business_id_2 {visited}"
+    known = f"""SELECT set_id, similarity FROM ({WATCHED_PAIR_JACCARD})
+                WHERE business_id_1 {visited} AND business_id_2 {visited}"""
     exact = dict(sql_rows(known, medium_dir))
     estimates = dict(estimated_pair_jaccard(spark, medium_dir).collect())
     assert estimates == pytest.approx(exact, abs=0.2)

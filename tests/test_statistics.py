@@ -30,7 +30,7 @@ def reviews(spark):
 def test_the_profile_counts_code_points_and_breaks_ties_by_id(reviews):
     expected = (7, 3, 2, 8, 3, [("u1", 2), ("u10", 2)], 5, [("b1", 2), ("b2", 1)])
     assert_rows(statistics.review_profile(reviews, k=2), [expected])
-    assert_rows(statistics.count_distinct_keys(reviews, "user_id", "business_id"), [(3, 5)])
+    assert_rows(statistics.review_totals(reviews), [(7, 3, 2, 8, 3, 5)])
 
 
 def test_the_profile_of_nothing_is_one_row(reviews):
@@ -82,7 +82,8 @@ def test_heavy_hitters_survive_far_more_ids_than_counters(spark):
 
 def test_most_reviewed_ids_stay_within_their_bounds(spark, medium_dir):
     found = {(kind, name): n for kind, name, n in queries.approx_top_reviewed(spark, medium_dir).collect()}
-    for kind, name, n, total in sql_rows(f"SELECT *, sum(n) OVER (PARTITION BY kind) FROM ({REVIEW_COUNTS})", medium_dir):
+    exact = f"SELECT *, sum(n) OVER (PARTITION BY kind) FROM ({REVIEW_COUNTS})"
+    for kind, name, n, total in sql_rows(exact, medium_dir):
         if (kind, name) in found:
             assert n >= 0.001 * total and abs(found[kind, name] - n) <= 0.001 * total
         else:
@@ -93,7 +94,7 @@ def test_length_quantiles_are_near_their_ranks(spark, odd_dir):
     exact = "SELECT stars, list_sort(list(length(text))) FROM reviews WHERE isfinite(stars) AND text NOTNULL GROUP BY 1"
     lengths = dict(sql_rows(exact, odd_dir))
     rows = queries.approx_text_length_quantiles(spark, odd_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(stars, percent) for stars in sorted(lengths) for percent in (50, 90, 99)]
+    assert_rows([row[:2] for row in rows], [(stars, percent) for stars in lengths for percent in (50, 90, 99)])
     for stars, percent, n, length in rows:
         positions = range(bisect_left(lengths[stars], length) + 1, bisect_right(lengths[stars], length) + 1)
         assert n == len(lengths[stars])

@@ -13,6 +13,7 @@ from patronage.queries.streams import stream_rating_requests
 from patronage.sources.store import KeyedTable
 from patronage.sources.tables import SCHEMAS, read_table
 from patronage.streaming import ratings, reviews, visits
+from patronage.streaming.live import for_each_update
 from patronage.streaming.replay import read_stream, replay
 from tests.support import VISITS, assert_matches_sql, assert_rows, frame, sql_rows
 
@@ -82,7 +83,7 @@ def test_replayed_requests_get_the_model_or_the_baseline(spark, odd_dir):
 
 def test_a_replay_has_several_batches_and_every_row_once(spark, tmp_path):
     batches = []
-    writer = replay(spark.range(100, numPartitions=1)).writeStream.option("checkpointLocation", str(tmp_path))
-    writer.foreachBatch(lambda batch, _: batches.append(batch.collect())).trigger(availableNow=True).start().awaitTermination()
+    stream = replay(spark.range(100, numPartitions=1))
+    for_each_update(stream, str(tmp_path), None, lambda batch: batches.append(batch.collect())).awaitTermination()
     assert len(batches) == 3
     assert_rows(sum(batches, []), spark.range(100))
