@@ -38,13 +38,19 @@ def smallest_reachable(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
     return root
 
 
-def sweeps(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, sampled: bool = False) -> Iterator[Sweep]:
-    """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001).
+def credit_weights(depth: int, sampled: bool) -> tuple[float, float]:
+    """The credit that a vertex at ``depth`` starts with, and the share of a flow that its edges keep.
 
-    Edge credits add up to the betweenness over all roots. ``sampled`` splits a path's credit between
-    its two ends by distance instead of evenly, which steadies estimates from few roots
-    (Geisberger, Sanders and Schultes, 2008).
+    A path is seen from both its ends, and exact scores give each end half. Sampled ones give an end
+    nothing on its own edge and everything on the farthest (after Geisberger, Sanders and Schultes,
+    2008), since what happens next to a root says little about other roots. That leaves out the paths
+    of one edge, which add exactly 1 to every score.
     """
+    return (1 / max(depth - 1, 1), depth - 1.0) if sampled else (1.0, 0.5)
+
+
+def sweeps(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, sampled: bool = False) -> Iterator[Sweep]:
+    """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001)."""
     starts = np.concatenate([src, dst])
     by_start = np.argsort(starts, kind="stable")
     arc_end, arc_edge = np.concatenate([dst, src])[by_start], by_start % len(src)
@@ -80,7 +86,7 @@ def sweeps(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, sampled:
         edge_credit = np.zeros(len(src), np.longdouble)
         for depth in range(len(levels), 0, -1):
             parent, child, edge = levels[depth - 1]
-            own, share = (1 / depth, depth - 0.5) if sampled else (1.0, 0.5)
+            own, share = credit_weights(depth, sampled)
             flow = paths[parent] * (own + credit[child]) / paths[child]
             np.add.at(credit, parent, flow)
             np.add.at(edge_credit, edge, (share * flow).astype(np.longdouble))

@@ -68,7 +68,8 @@ def estimate_edge_betweenness(
     ``min_roots``, so small components are exact.
     """
     n_roots = f"least(n_vertices, greatest({min_roots}, ceil({growth} * sqrt(n_vertices))))"
-    return _edge_scores(by_component(edges), task_edges, n_roots, sampled=True)
+    of_longer_paths = _edge_scores(by_component(edges), task_edges, n_roots, sampled=True)
+    return of_longer_paths.withColumn("betweenness", F.col("betweenness") + 1)
 
 
 def edge_order() -> list[Column | str]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.graph.arrays import credit_weights
 from patronage.operators.graph.build import arcs
 from patronage.plans.joins import lookup, spread_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
@@ -26,15 +27,12 @@ def search_levels(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
 
 
 def credit_flows(edges: DataFrame, levels: list[DataFrame], sampled: bool = False) -> DataFrame:
-    """``root, parent, child, credit`` for every step of a shortest path, from the deepest level up.
-
-    Credit means the same as in :func:`patronage.operators.graph.arrays.sweeps`.
-    """
+    """``root, parent, child, credit`` for every step of a shortest path, from the deepest level up."""
     steps = arcs(edges).toDF("child", "parent")
     flows = []
     received = levels[-1].selectExpr("root", "id", "0D AS received")
     for depth in range(max(len(levels) - 2, 1), 0, -1):
-        own, share = (1 / depth, depth - 0.5) if sampled else (1.0, 0.5)
+        own, share = credit_weights(depth, sampled)
         children = lookup(levels[depth], received, ["root", "id"], "left").selectExpr(
             "root", "id AS child", "paths AS child_paths", f"double({own}) + nvl(received, 0) AS held"
         )
