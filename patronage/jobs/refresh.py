@@ -3,6 +3,9 @@
 Each result lives under its own path, next to the distinct visits it has seen, and keeps the same
 parameters for life. The first call builds it. The result is written before the visits are recorded,
 so a call that stops half-way, or is repeated, ends in the same state as a single complete one.
+
+The stored visits are only ever filtered by semi-joins, so a small delivery scans them without
+shuffling them.
 """
 
 from collections.abc import Callable
@@ -48,7 +51,7 @@ def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
     table = frequent_set_table(visits.sparkSession, path)
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
-        affected = matching(everything, matching(everything, fresh, "user_id"), "business_id")
+        affected = _businesses_of_users(everything, fresh)
         table.upsert(frequent_business_sets(affected, support).join(table.read(), table.columns, "left_anti"))
 
     _apply_new_visits(visits, path, update)
@@ -60,7 +63,8 @@ def update_similar_businesses(visits: DataFrame, path: str, threshold: float = 0
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
         touched = fresh.select("business_id").distinct()
-        members = everything.selectExpr("business_id AS set_id", "user_id AS element")
+        nearby = _businesses_of_users(everything, materialize(matching(everything, touched, "business_id")))
+        members = materialize(nearby.selectExpr("business_id AS set_id", "user_id AS element"))
         current = similar_sets(members, threshold, touched).drop("n_shared").toDF(*table.columns)
         ends = table.read().selectExpr("*", "explode(array(business_id_1, business_id_2)) AS business_id")
         stored = matching(ends, touched, "business_id").selectExpr(*table.key, "similarity AS stored").distinct()
@@ -75,7 +79,7 @@ def update_user_graph(visits: DataFrame, path: str, min_shared: int) -> None:
     table = edge_table(visits.sparkSession, path)
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
-        table.upsert(cooccurrence_edges(everything, min_shared, fresh.select("user_id")))
+        table.upsert(cooccurrence_edges(_businesses_of_users(everything, fresh), min_shared, fresh.select("user_id")))
 
     _apply_new_visits(visits, path, update)
 
@@ -87,7 +91,8 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
         touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
-        table.upsert(with_support(touched, everything.selectExpr("user_id AS basket", "business_id AS item")))
+        relevant = materialize(matching(everything, touched.selectExpr("explode(items) AS business_id"), "business_id"))
+        table.upsert(with_support(touched, relevant.selectExpr("user_id AS basket", "business_id AS item")))
 
     _apply_new_visits(visits, path, update)
 
@@ -95,8 +100,14 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
 def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame, DataFrame], None]) -> None:
     """Call ``update`` with the pairs not seen before and with all pairs, if there are any new ones."""
     history = AppendTable(visits.sparkSession, f"{path}/visits", "user_id string, business_id string")
-    seen = history.read()
-    fresh, n_fresh = materialize_measured(distinct_keys(visits, *PAIR).join(seen, PAIR, "left_anti"))
+    seen, delivered = history.read(), distinct_keys(visits, *PAIR)
+    fresh, n_fresh = materialize_measured(delivered.join(seen.join(delivered, PAIR, "left_semi"), PAIR, "left_anti"))
     if n_fresh:
         update(fresh, seen.unionByName(fresh))
         history.append(fresh)
+
+
+def _businesses_of_users(everything: DataFrame, users: DataFrame) -> DataFrame:
+    """All visits to the businesses that any of ``users`` has been to."""
+    theirs = materialize(matching(everything, users, "user_id").select("business_id").distinct())
+    return everything.join(theirs, "business_id", "left_semi")

@@ -49,7 +49,7 @@ def correlated_pairs(series: DataFrame, min_common: int, focus: DataFrame | None
     if min_common < 1:
         raise ValueError("min_common must be at least 1.")
     n_tail = min(min_common - 1, _LONGEST_TAIL)
-    linking = materialize(with_popularity(series, focus))
+    linking = materialize(with_popularity(series, focus).where("popularity > 0"))
     # Pairs are by far the most rows, so they carry a number in place of each id.
     sets = materialize(
         most_popular(linking, n_tail + 1, "element", "value").selectExpr(

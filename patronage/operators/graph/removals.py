@@ -4,7 +4,8 @@ A removal changes scores only in its own component, so components are worked on
 that is too large for a task loses edges by distributed steps until all its pieces fit.
 
 The working table has a row per original edge inside a piece: ``component, piece, src, dst``, whether
-the edge is still ``alive``, and the original ``src_degree`` and ``dst_degree``.
+the edge is still ``alive``, the original ``src_degree`` and ``dst_degree``, and the piece's
+``n_vertices`` and ``n_edges`` alive.
 """
 
 from collections.abc import Iterator, Sequence
@@ -50,13 +51,13 @@ class StopRule(NamedTuple):
 
 def component_removals(graph: DataFrame, stop: StopRule, task_edges: int) -> DataFrame:
     """``component`` and the :class:`Removal` fields, for edges labelled by ``by_component``."""
-    state = graph.selectExpr("component", "component AS piece", "src", "dst", "true AS alive", "n_edges")
+    state = graph.selectExpr("*", "component AS piece", "true AS alive")
     for end in ("src", "dst"):
         state = lookup(state, degrees(graph).toDF(end, f"{end}_degree"), end)
     removals = _finish_in_tasks(state.where(f"n_edges <= {task_edges}"), stop).drop("piece")
     if stop.max_steps == 0 or graph.where(f"n_edges > {task_edges}").isEmpty():
         return removals
-    large = materialize(state.where(f"n_edges > {task_edges}").drop("n_edges"))
+    large = materialize(state.where(f"n_edges > {task_edges}"))
     return removals.unionByName(_large_component_removals(large, stop, task_edges))
 
 
@@ -75,8 +76,7 @@ def _large_component_removals(state: DataFrame, stop: StopRule, task_edges: int)
         step = len(distributed) + 1
         removal, state = _remove_one_edge_each(state, step)
         distributed.append(removal)
-        oversized = state.where("alive").groupBy("component", "piece").count().where(f"count > {task_edges}")
-        large, n_large = materialize_measured(oversized.select("component").distinct())
+        large, n_large = materialize_measured(state.where(f"n_edges > {task_edges}").select("component").distinct())
         handed_over.append(state.join(large, "component", "left_anti").withColumn("steps_before", F.lit(step)))
         state = state.join(large, "component", "left_semi")
 
@@ -89,17 +89,19 @@ def _large_component_removals(state: DataFrame, stop: StopRule, task_edges: int)
 
 def _remove_one_edge_each(state: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """One distributed removal in every component; returns the removals and the new working table."""
-    alive = state.where("alive").select("component", "src", "dst")
-    scores = edge_betweenness(alive.drop("component")).drop("component").join(alive, ["src", "dst"])
+    alive = state.where("alive").selectExpr("piece AS component", "n_vertices", "n_edges", "src", "dst")
+    scores = edge_betweenness(alive).drop("component").join(state, ["src", "dst"])
     top = top_k(scores, ["component"], edge_order(), 1).select("src", "dst", "betweenness")
-    edges = state.drop("piece").join(top, ["src", "dst"], "left")
+    edges = state.drop("piece", "n_vertices", "n_edges").join(top, ["src", "dst"], "left")
     edges = materialize(edges.withColumn("alive", F.expr("alive AND betweenness IS NULL")))
 
     ends = edges.selectExpr("stack(2, src, src_degree, dst, dst_degree) AS (id, degree)").distinct()
-    pieces = materialize(connected_components(edges.where("alive"), ends).selectExpr("id", "component AS piece"))
-    degree_totals = ends.join(pieces, "id").groupBy("piece").agg(F.sum("degree"))
-    edges = materialize(edges.join(pieces.toDF("src", "piece"), "src").join(pieces.toDF("dst", "other"), "dst"))
+    pieces = materialize(connected_components(edges.where("alive"), ends).toDF("id", "piece", "n_vertices"))
+    edges = edges.join(pieces.withColumnRenamed("id", "src"), "src")
+    edges = edges.join(pieces.selectExpr("id AS dst", "piece AS other"), "dst")
+    edges = materialize(lookup(edges, edges.groupBy("piece").agg(F.expr("count_if(alive) AS n_edges")), "piece"))
 
+    degree_totals = ends.join(pieces, "id").groupBy("piece").agg(F.sum("degree"))
     removal = (
         edges.where("betweenness IS NOT NULL")
         .join(edges.groupBy("component").agg(F.expr("count_if(piece <> other) AS n_cut")), "component")

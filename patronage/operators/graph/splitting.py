@@ -17,7 +17,7 @@ from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
 
 # Above this many edges, scoring a piece in one task takes longer than a distributed step.
-SEQUENTIAL_EDGES = 20_000
+SEQUENTIAL_EDGES = 10_000
 
 
 class Split(NamedTuple):

@@ -117,25 +117,19 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
     in the same way with its item fixed.
     """
     scope = [*scope, "needed"]
-    singles = rows.groupBy(*scope, "item").agg(F.expr("count(*) AS support"))
-    found = [_as_itemsets(singles.where("support >= needed"), ["item"], scope)]
-    fixed: list[str] = []
+    # `counts` holds the frequent items of `rows`, which is one table per choice of the `fixed` items.
+    counts = rows.groupBy(*scope, "item").agg(F.expr("count(*) AS support"))
+    counts, fixed = materialize(counts.where("support >= needed")), []
+    found = [_as_itemsets(counts, ["item"], scope)]
     while True:
-        group, first = [*scope, *fixed], f"item_{len(fixed)}"
-        fixed = [*fixed, first]
-        branch = [*group, first]
-        pairs = materialize(_rarest_first(rows, lowest, group).withColumnRenamed("rarest", first))
-        found.append(_as_itemsets(pairs, [*fixed, "item"], scope))
-
-        branches = pairs.groupBy(branch).agg(F.expr("sum(support) AS n_rows"), F.expr("count(*) AS n_partners"))
-        branches, n_large = materialize_measured(branches.where("n_partners > 1"), f"count_if(n_rows > {task_rows})")
-        own_baskets = rows.withColumnRenamed("item", first)
-        projected = probe_join(pairs.join(branches, branch), own_baskets, branch, rows, [*group, "item", "basket"])
-        columns = [*branch, "basket", "item"]
-        found.append(_finish_branches(projected.where(f"n_rows <= {task_rows}").select(columns), scope, fixed))
-        if not n_large:
+        group, rarest = [*scope, *fixed], f"item_{len(fixed)}"
+        fixed = [*fixed, rarest]
+        counts = materialize(_rarest_first(rows, counts, lowest, group).withColumnRenamed("rarest", rarest))
+        small, large = _branches(rows, counts, group, rarest, task_rows)
+        found += [_as_itemsets(counts, [*fixed, "item"], scope), _finish_branches(small, scope, fixed)]
+        if large is None:
             return union_all(found).drop("needed")
-        rows = materialize(projected.where(f"n_rows > {task_rows}").select(columns))
+        rows = materialize(large)
 
 
 def _pairs(rows: DataFrame, support: int, group: Sequence[str] = ()) -> DataFrame:
@@ -143,15 +137,25 @@ def _pairs(rows: DataFrame, support: int, group: Sequence[str] = ()) -> DataFram
     return overlapping_pairs(members, support, scope=group).withColumnRenamed("shared", "support")
 
 
-def _rarest_first(rows: DataFrame, lowest: int, group: Sequence[str]) -> DataFrame:
+def _rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequence[str]) -> DataFrame:
     """``group..., rarest, item, support`` of the frequent pairs."""
-    sizes = rows.groupBy(*group, "item").count()
     pairs = _pairs(rows, lowest, group).where("support >= needed")
     for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(*group, side, f"size_{side}"), [*group, side])
-    return pairs.selectExpr(
-        *group, "if(size_a <= size_b, a, b) AS rarest", "if(size_a <= size_b, b, a) AS item", "support"
-    )
+        pairs = pairs.join(counts.selectExpr(*group, f"item AS {side}", f"support AS of_{side}"), [*group, side])
+    return pairs.selectExpr(*group, "if(of_a <= of_b, a, b) AS rarest", "if(of_a <= of_b, b, a) AS item", "support")
+
+
+def _branches(
+    rows: DataFrame, pairs: DataFrame, group: Sequence[str], rarest: str, task_rows: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the branches that fit a task and, if there are any, of those that do not."""
+    branch = [*group, rarest]
+    sizes = pairs.groupBy(branch).agg(F.expr(f"sum(support) <= {task_rows} AS fits"), F.expr("count(*) AS n_partners"))
+    sizes, n_large = materialize_measured(sizes.where("n_partners > 1"), "count_if(NOT fits)")
+    own_baskets = rows.withColumnRenamed("item", rarest)
+    held = probe_join(pairs.join(sizes, branch), own_baskets, branch, rows, [*group, "item", "basket"])
+    small, large = (held.where(condition).select(*branch, "basket", "item") for condition in ("fits", "NOT fits"))
+    return small, large if n_large else None
 
 
 def _finish_branches(rows: DataFrame, scope: Sequence[str], fixed: Sequence[str]) -> DataFrame:

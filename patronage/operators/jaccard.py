@@ -141,10 +141,9 @@ def _with_remaining(members: DataFrame, focus: DataFrame | None, shard_size: int
 
     A slot within a shard is never above the position in the whole set, so sharding keeps that a bound.
     """
-    linking = with_popularity(members, focus)
-    sets = set_sizes(members).join(set_sizes(linking).toDF("set_id", "n_linking"), "set_id")
-    rows = number_in_shards(lookup(linking, sets, "set_id"), "set_id", "size", ["popularity", "element"], shard_size)
-    return materialize(rows.selectExpr("set_id", "element", "in_focus", "size", "n_linking - slot + 1 AS remaining"))
+    sized = lookup(with_popularity(members, focus), set_sizes(members), "set_id")
+    rows = number_in_shards(sized, "set_id", "size", ["popularity", "element"], shard_size).where("popularity > 0")
+    return materialize(rows.selectExpr("set_id", "element", "in_focus", "size", "size - slot + 1 AS remaining"))
 
 
 def _candidates(rows: DataFrame, threshold: float) -> DataFrame:

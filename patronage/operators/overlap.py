@@ -28,9 +28,9 @@ def memberships(df: DataFrame, set_id: str, element: str) -> DataFrame:
 
 
 def with_popularity(members: DataFrame, focus: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
-    """The memberships that can link two sets, with the element's ``popularity`` and the set's ``in_focus``.
+    """Add the set's ``in_focus`` and the element's ``popularity``: its number of sets, or 0 if it links none.
 
-    ``focus`` is a one-column table of set ids. With it, only elements of those sets are kept.
+    ``focus`` is a one-column table of set ids. With it, only the elements of those sets count as links.
     """
     if focus is None:
         members = members.withColumn("in_focus", F.lit(True))
@@ -38,8 +38,8 @@ def with_popularity(members: DataFrame, focus: DataFrame | None = None, scope: S
         wanted = focus.toDF("set_id").distinct().withColumn("in_focus", F.lit(True))
         members = lookup(members, wanted, "set_id", "left").fillna(False, "in_focus")
     key = [*scope, "element"]
-    elements = members.groupBy(key).agg(F.expr("count(*) AS popularity"), F.expr("bool_or(in_focus) AS wanted"))
-    return lookup(members, elements.where("popularity > 1 AND wanted").drop("wanted"), key)
+    popularity = F.expr("if(count(*) > 1 AND bool_or(in_focus), count(*), 0) AS popularity")
+    return lookup(members, members.groupBy(key).agg(popularity), key)
 
 
 def most_popular(members: DataFrame, k: int, *columns: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +60,8 @@ def overlapping_pairs(
     """
     if min_shared < 1:
         raise ValueError("min_shared must be at least 1.")
-    rows = materialize(_with_tail_boundary(with_popularity(members, focus, scope), min_shared, scope))
+    linking = with_popularity(members, focus, scope).where("popularity > 0")
+    rows = materialize(_with_tail_boundary(linking, min_shared, scope))
 
     heads = rows.where("popularity <= boundary")
     met = spread_join(
