@@ -7,6 +7,7 @@ searched by joins (:mod:`patronage.operators.graph.search`), one wave of roots a
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,9 @@ from patronage.operators.graph.arrays import edge_credits, encode_edges, sweeps
 from patronage.operators.graph.build import arcs, vertices
 from patronage.operators.graph.components import by_component
 from patronage.operators.graph.search import credit_flows, search_levels
+from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.plans.ranking import with_position
-from patronage.session import shuffle_partitions
 
 TASK_EDGES = 1_000_000
 ROOTS_PER_TASK = 256
@@ -28,8 +29,14 @@ ROOTS_PER_TASK = 256
 # A wave of join-based searches holds about this many (root, vertex) rows.
 WAVE_ROWS = 10_000_000_000
 
-# Takes the vertex ids, both ends of the edges and the roots; gives columns of result rows.
-_BlockStep = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], Iterator[dict]]
+
+class _Block(NamedTuple):
+    """One task's work: a component with its vertices numbered, and the roots to search from."""
+
+    ids: pa.Array
+    src: np.ndarray
+    dst: np.ndarray
+    roots: np.ndarray
 
 
 def shortest_paths(edges: DataFrame, roots: DataFrame | None = None, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -38,14 +45,10 @@ def shortest_paths(edges: DataFrame, roots: DataFrame | None = None, task_edges:
         edges = materialize(edges.select("src", "dst"))
         return union_all(search_levels(edges, vertices(edges).join(roots, "id", "left_semi")))
 
-    def reached(ids, src, dst, block):
-        for sweep in sweeps(src, dst, len(ids), block):
-            yield {
-                "root": ids.take(sweep.roots.repeat(len(ids))),
-                "id": ids.take(np.tile(np.arange(len(ids)), len(sweep.roots))),
-                "dist": sweep.dist.ravel(),
-                "paths": sweep.paths.ravel(),
-            }
+    def reached(block: _Block) -> Iterator[Columns]:
+        for sweep in sweeps(block.src, block.dst, len(block.ids), block.roots):
+            root, vertex = np.indices(sweep.dist.shape).reshape(2, -1)
+            yield block.ids.take(sweep.roots[root]), block.ids.take(vertex), sweep.dist.ravel(), sweep.paths.ravel()
 
     graph = by_component(edges)
     parts = [_in_tasks(graph, task_edges, reached, "root {id}, id {id}, dist int, paths double")]
@@ -85,15 +88,11 @@ def rank_edges(scores: DataFrame) -> DataFrame:
 def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``id, betweenness, closeness, eccentricity``, all exact and from the same searches."""
 
-    def measured(ids, src, dst, block):
-        for sweep in sweeps(src, dst, len(ids), block):
-            yield {
-                "id": ids,
-                "credit": sweep.vertex_credit.sum(axis=0, where=sweep.dist > 0) / 2,
-                "n_others": np.count_nonzero(sweep.dist, axis=0),
-                "total": sweep.dist.sum(axis=0, dtype=np.int64),
-                "farthest": sweep.dist.max(axis=0),
-            }
+    def measured(block: _Block) -> Iterator[Columns]:
+        for sweep in sweeps(block.src, block.dst, len(block.ids), block.roots):
+            is_other = sweep.dist > 0
+            credit = sweep.vertex_credit.sum(axis=0, where=is_other) / 2
+            yield block.ids, credit, is_other.sum(axis=0), sweep.dist.sum(axis=0), sweep.dist.max(axis=0)
 
     graph = by_component(edges)
     schema = "id {id}, credit double, n_others bigint, total bigint, farthest int"
@@ -110,8 +109,9 @@ def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
 
 
 def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool) -> DataFrame:
-    def credited(ids, src, dst, block):
-        yield {"src": ids.take(src), "dst": ids.take(dst), "credit": edge_credits(src, dst, len(ids), block, sampled)}
+    def credited(block: _Block) -> Iterator[Columns]:
+        credit = edge_credits(block.src, block.dst, len(block.ids), block.roots, sampled)
+        yield block.ids.take(block.src), block.ids.take(block.dst), credit
 
     parts = [_in_tasks(graph, task_edges, credited, "src {id}, dst {id}, credit double", n_roots)]
     for large, levels in _by_joins(graph, task_edges, n_roots):
@@ -124,25 +124,25 @@ def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool)
 
 
 def _in_tasks(
-    graph: DataFrame, task_edges: int, step: _BlockStep, schema: str, n_roots: str = "n_vertices"
+    graph: DataFrame,
+    task_edges: int,
+    step: Callable[[_Block], Iterator[Columns]],
+    schema: str,
+    n_roots: str = "n_vertices",
 ) -> DataFrame:
     """Run ``step`` on every block of roots of the components that fit a task; ``{id}`` is the type of the ids."""
 
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, wanted, first = (part.as_py() for part in key)
-        ids, src, dst = encode_edges(pa.Table.from_batches(batches))
-        roots = np.random.default_rng(0).permutation(len(ids))[:wanted]
-        return map(pa.record_batch, step(ids, src, dst, roots[first : first + ROOTS_PER_TASK]))
+    def search(key: dict, edges: pa.Table) -> Iterator[Columns]:
+        ids, src, dst = encode_edges(edges)
+        roots = np.random.default_rng(0).permutation(len(ids))[: key["n_roots"]]
+        return step(_Block(ids, src, dst, roots[key["first_root"] :][:ROOTS_PER_TASK]))
 
-    key = ["component", "n_roots", "first_root"]
     blocks = (
         graph.where(f"n_edges <= {task_edges}")
         .selectExpr("component", "src", "dst", f"{n_roots} AS n_roots")
         .selectExpr("*", f"explode(sequence(0, n_roots - 1, {ROOTS_PER_TASK})) AS first_root")
     )
-    # Few bytes stand for much work here, so the partitions must not be merged by size.
-    spread = blocks.repartition(shuffle_partitions(graph.sparkSession), *key)
-    return spread.groupBy(key).applyInArrow(run, schema.format(id=graph.schema["src"].dataType.simpleString()))
+    return map_groups(blocks, ["component", "n_roots", "first_root"], search, schema.format(id=type_of(graph, "src")))
 
 
 def _by_joins(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.graph.arrays import encode_edges, smallest_reachable
+from patronage.plans.groups import type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
 
@@ -107,7 +108,7 @@ def _merge_locally(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
             leader = by_priority[smallest_reachable(place[src], place[dst], len(ids))[place]]
             yield pa.record_batch({"id": ids, "leader": ids.take(leader), "priority": priority[leader]})
 
-    id_type = edges.schema["src"].dataType.simpleString()
+    id_type = type_of(edges, "src")
     drawn = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS {end}_priority" for end in ("src", "dst")))
     leaders = drawn.mapInArrow(merge, f"id {id_type}, leader {id_type}, priority bigint")
     return leaders.groupBy("id").agg(F.expr("min(struct(priority, leader)).leader AS cluster"))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from patronage.operators.graph.arrays import encode_edges
 from patronage.operators.graph.build import arcs
 from patronage.operators.graph.components import by_component, compose_clusterings, name_by_smallest
+from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
-from patronage.session import shuffle_partitions
 
 TASK_EDGES = 200_000
 JOINED_SWEEPS = 8
@@ -83,19 +83,17 @@ def _merge(links: DataFrame, clusters: DataFrame) -> DataFrame:
 def _optimise_in_tasks(links: DataFrame, total_degree: int) -> DataFrame:
     """``id, cluster`` after all remaining levels of each component."""
 
-    def optimise(component: pa.Table) -> pa.Table:
+    def optimise(_: dict, component: pa.Table) -> list[Columns]:
         ids, src, dst = encode_edges(component)
         weights = component["weight"].to_pylist()
         cluster = np.arange(len(ids))
         while True:
             moved = _move_in_turn(cluster[src].tolist(), cluster[dst].tolist(), weights, total_degree)
             if len(set(moved.values())) == len(moved):
-                return pa.table({"id": ids, "cluster": ids.take(cluster)})
+                return [(ids, ids.take(cluster))]
             cluster = np.array([moved[vertex] for vertex in cluster.tolist()])
 
-    id_type = links.schema["src"].dataType.simpleString()
-    spread = links.repartition(shuffle_partitions(links.sparkSession), "component")
-    return spread.groupBy("component").applyInArrow(optimise, f"id {id_type}, cluster {id_type}")
+    return map_groups(links, ["component"], optimise, f"id {type_of(links, 'src')}, cluster {type_of(links, 'src')}")
 
 
 def _move_in_turn(src: list[int], dst: list[int], weights: list[int], total_degree: int) -> dict[int, int]:

@@ -16,17 +16,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from patronage.functions.numeric import TIE_DECIMALS
 from patronage.operators.graph.arrays import edge_credits, encode_edges, smallest_reachable
 from patronage.operators.graph.build import degrees
 from patronage.operators.graph.centrality import edge_betweenness, edge_order
 from patronage.operators.graph.components import connected_components
+from patronage.plans.groups import Columns, in_columns, map_groups, type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.plans.ranking import top_k
-from patronage.session import shuffle_partitions
 
 
 class Removal(NamedTuple):
@@ -117,16 +116,13 @@ def _remove_one_edge_each(state: DataFrame, step: int) -> tuple[DataFrame, DataF
 def _finish_in_tasks(state: DataFrame, stop: StopRule, carry: Sequence[str] = ()) -> DataFrame:
     """``component, piece, carry...`` and the removals of each piece, computed by one task per piece."""
     key = ["component", "piece", *carry]
-    typed = ["0 AS step", "src", "dst", "0D AS betweenness", "0L AS n_cut", "0L AS src_side", "0L AS dst_side"]
-    schema = state.selectExpr(*key, *typed).schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    ends = f"src {type_of(state, 'src')}, dst {type_of(state, 'dst')}"
+    schema = f"step int, {ends}, betweenness double, n_cut bigint, src_side bigint, dst_side bigint"
 
-    def finish(key_values: tuple, edges: pa.Table) -> pa.Table:
-        piece = {name: value.as_py() for name, value in zip(key, key_values)}
-        removals = islice(_piece_removals(edges, stop), stop.max_steps)
-        return pa.Table.from_pylist([piece | removal._asdict() for removal in removals], arrow_schema)
+    def finish(_: dict, edges: pa.Table) -> Iterator[Columns]:
+        return in_columns(islice(_piece_removals(edges, stop), stop.max_steps))
 
-    return state.repartition(shuffle_partitions(state.sparkSession), *key).groupBy(key).applyInArrow(finish, schema)
+    return map_groups(state, key, finish, schema, keep=key)
 
 
 def _piece_removals(edges: pa.Table, stop: StopRule) -> Iterator[Removal]:

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.overlap import overlapping_pairs
-from patronage.operators.prepare import active_pairs, distinct_keys
+from patronage.operators.prepare import active_pairs, as_interactions, distinct_keys
 from patronage.operators.support import with_support
-from patronage.plans.joins import lookup, pairs_within, probe_join
+from patronage.plans.groups import Columns, in_columns, map_groups, type_of
+from patronage.plans.joins import pairs_within, probe_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 # A branch of the search with at most this many rows is finished inside one task.
@@ -34,7 +35,7 @@ def user_baskets(visits: DataFrame) -> DataFrame:
 
 def business_baskets(visits: DataFrame) -> DataFrame:
     """Each business's users."""
-    return basket_rows(visits, "business_id", "user_id")
+    return user_baskets(as_interactions(visits, user="business_id", item="user_id"))
 
 
 def active_user_baskets(visits: DataFrame, more_than: int) -> DataFrame:
@@ -117,9 +118,9 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
     in the same way with its item fixed.
     """
     scope = [*scope, "needed"]
-    # `counts` holds the frequent items of `rows`, which is one table per choice of the `fixed` items.
-    counts = rows.groupBy(*scope, "item").agg(F.expr("count(*) AS support"))
-    counts, fixed = materialize(counts.where("support >= needed")), []
+    singles = rows.groupBy(*scope, "item").agg(F.expr("count(*) AS support"))
+    # At every level, `counts` has the support of the `fixed` items together with one more.
+    counts, fixed = materialize(singles.where("support >= needed")), []
     found = [_as_itemsets(counts, ["item"], scope)]
     while True:
         group, rarest = [*scope, *fixed], f"item_{len(fixed)}"
@@ -129,7 +130,7 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
         found += [_as_itemsets(counts, [*fixed, "item"], scope), _finish_branches(small, scope, fixed)]
         if large is None:
             return union_all(found).drop("needed")
-        rows = materialize(large)
+        rows = large
 
 
 def _pairs(rows: DataFrame, support: int, group: Sequence[str] = ()) -> DataFrame:
@@ -155,31 +156,20 @@ def _branches(
     own_baskets = rows.withColumnRenamed("item", rarest)
     held = probe_join(pairs.join(sizes, branch), own_baskets, branch, rows, [*group, "item", "basket"])
     small, large = (held.where(condition).select(*branch, "basket", "item") for condition in ("fits", "NOT fits"))
-    return small, large if n_large else None
+    return small, materialize(large) if n_large else None
 
 
 def _finish_branches(rows: DataFrame, scope: Sequence[str], fixed: Sequence[str]) -> DataFrame:
     """The frequent sets made of a branch's fixed items and two or more of its partners."""
-    branch = [*scope, *fixed]
 
-    def finish(key: tuple, table: pa.Table) -> pa.Table:
-        values = dict(zip(branch, key))
+    def finish(branch: dict, table: pa.Table) -> Iterator[Columns]:
         slots = table["basket"].combine_chunks().dictionary_encode().indices.to_pylist()
         bitmaps: dict[str, int] = defaultdict(int)
         for item, slot in zip(table["item"].to_pylist(), slots):
             bitmaps[item] |= 1 << slot
-        stem = [values[name].as_py() for name in fixed]
-        sets = list(_grow(stem, list(bitmaps.items()), values["needed"].as_py()))
-        return pa.table(
-            {
-                **{name: pa.repeat(values[name], len(sets)) for name in scope},
-                "items": pa.array([items for items, _ in sets], pa.list_(table["item"].type)),
-                "support": pa.array([support for _, support in sets], pa.int64()),
-            }
-        )
+        return in_columns(_grow([branch[name] for name in fixed], list(bitmaps.items()), branch["needed"]))
 
-    schema = rows.selectExpr(*scope, "array(item) AS items", "0L AS support").schema.toNullable()
-    grown = rows.groupBy(branch).applyInArrow(finish, schema)
+    grown = map_groups(rows, [*scope, *fixed], finish, f"items array<{type_of(rows, 'item')}>, support bigint", scope)
     return grown.selectExpr(*scope, "sort_array(items) AS items", "size(items) AS size", "support")
 
 

@@ -1 +1 @@
-"""Plan shapes that hold under skew and executor loss: joins, rankings and lineage cuts."""
+"""Plan shapes that hold under skew and executor loss: joins, rankings, groups and lineage cuts."""

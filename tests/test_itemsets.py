@@ -1,5 +1,6 @@
 """Frequent itemsets against a worked example and against counting every subset."""
 
+import math
 import random
 
 import pytest
@@ -53,6 +54,12 @@ def test_all_frequent_sets_are_found(dense, task_rows):
     assert_rows(itemsets.frequent_itemsets(baskets, 5, task_rows=task_rows), brute_force.frequent_itemsets(pairs, 5))
 
 
+def test_a_tiny_branch_may_hold_very_many_sets(spark):
+    visits = frame(spark, VISITS, [(user, f"b{n}") for user in "uv" for n in range(17)])
+    by_size = itemsets.frequent_business_sets(visits, 2).distinct().groupBy("size", "support").count()
+    assert_rows(by_size, [(size, 2, math.comb(17, size)) for size in range(1, 18)])
+
+
 @pytest.mark.parametrize("chunk", ["pmod(xxhash64(basket), 4)", "nullif(length(basket) > 3, true)"])
 def test_chunked_mining_loses_no_set(dense, chunk):
     pairs, baskets = dense

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from patronage.queries import (
@@ -99,6 +101,19 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_dir):
+    """The selected comparisons, running a few at a time, since one small query leaves most cores idle."""
+
+    def compare(query, sql):
+        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case["query"]: pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
-def test_query_matches_its_sql(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+def test_query_matches_its_sql(comparisons, query, sql):
+    comparisons[query].result()
