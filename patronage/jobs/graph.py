@@ -1,4 +1,7 @@
-"""Betweenness and communities of the user graph, from CSV visits to text reports."""
+"""Betweenness and communities of the user graph, from CSV visits to text reports.
+
+Users are linked when they have ``min_shared`` businesses in common. Each job returns its last report.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +16,7 @@ from patronage.sources.reports import write_betweenness, write_communities
 
 
 def score_edges(spark: SparkSession, min_shared: int, input_path: str, output_path: str) -> DataFrame:
-    """Write and return the betweenness of every edge, highest first."""
+    """Report the betweenness of every edge, highest first."""
     ranked = _write_scores(_user_graph(spark, min_shared, input_path), output_path)
     return ranked.select("src", "dst", "betweenness", "rank")
 
@@ -26,7 +29,7 @@ def find_communities(
     communities_path: str,
     max_removals: int | None = 50,
 ) -> DataFrame:
-    """Write the uncut graph's betweenness, then write and return the best communities found."""
+    """Report the uncut graph's betweenness, and the best communities within ``max_removals`` removed edges."""
     graph = _user_graph(spark, min_shared, input_path)
     split = girvan_newman(graph, max_removals, _write_scores(graph, betweenness_path))
     communities = materialize(list_communities(split.membership).select("community", "members", "size", "modularity"))

@@ -1,4 +1,4 @@
-"""Frequent sets and similar businesses, from CSV visits to text reports."""
+"""Frequent sets and similar businesses, from CSV visits to text reports. Each job returns what it reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ SIMILARITY_METHODS = {"exact": similar_sets, "minhash": similar_items}
 def find_frequent_sets(
     spark: SparkSession, case: int, support: float, input_path: str, output_path: str, chunks: int = 1
 ) -> DataFrame:
-    """Report the frequent sets of businesses (case 1) or of users (case 2) and return them.
+    """Report the frequent sets of businesses (case 1) or of users (case 2).
 
     The report's candidates are the sets frequent in any of ``chunks`` hash chunks of the baskets.
     The search is distributed in any case, so one chunk is fastest and has no false candidates.
@@ -32,7 +32,7 @@ def find_frequent_sets(
 def find_active_user_sets(
     spark: SparkSession, more_than: int, support: float, input_path: str, output_path: str, chunks: int = 1
 ) -> DataFrame:
-    """Like case 1 of :func:`find_frequent_sets`, among users with more than ``more_than`` lines."""
+    """Report the frequent sets of businesses among the users with more than ``more_than`` lines."""
     baskets = itemsets.active_user_baskets(read_interactions_csv(spark, input_path), more_than)
     return _mine_and_report(baskets, support, output_path, chunks)
 
@@ -40,7 +40,7 @@ def find_active_user_sets(
 def find_similar_businesses(
     spark: SparkSession, input_path: str, output_path: str, threshold: float = 0.5, method: str = "exact"
 ) -> DataFrame:
-    """Write and return the business pairs whose users overlap by at least ``threshold``."""
+    """Report the business pairs whose users overlap by at least ``threshold``."""
     if method not in SIMILARITY_METHODS:
         raise ValueError(f"method must be one of {sorted(SIMILARITY_METHODS)}, not {method!r}.")
     members = materialize(memberships(read_interactions_csv(spark, input_path), "business_id", "user_id"))

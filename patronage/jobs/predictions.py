@@ -37,10 +37,11 @@ class PredictionReport(NamedTuple):
 def predict_ratings(
     spark: SparkSession, train_path: str, validation_path: str, case: int, output_path: str
 ) -> PredictionReport:
-    """Write the predictions of one :class:`Predictor` and report their error on lines that give stars.
+    """Write predictions and report their error on the validation lines that give stars.
 
-    Factors answer only lines whose ids both occur in training. The item-based method answers each
-    distinct pair once, and the other two answer every line.
+    Case 1 uses factors and answers the lines whose ids both occur in training. Case 2, the user's
+    mean, and case 4, correlated users, answer every line. Case 3, correlated businesses, answers
+    each distinct pair once.
     """
     predictor = Predictor(case)
     train, validation = (read_numbered_ratings_csv(spark, path) for path in (train_path, validation_path))

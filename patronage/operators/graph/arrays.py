@@ -49,50 +49,67 @@ def credit_weights(depth: int, sampled: bool) -> tuple[float, float]:
     return (1 / max(depth - 1, 1), depth - 1.0) if sampled else (1.0, 0.5)
 
 
-def sweeps(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, sampled: bool = False) -> Iterator[Sweep]:
-    """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001)."""
+def sweeps(
+    src: np.ndarray,
+    dst: np.ndarray,
+    n: int,
+    roots: np.ndarray,
+    sampled: bool = False,
+    weights: np.ndarray | None = None,
+) -> Iterator[Sweep]:
+    """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001).
+
+    With ``weights``, each vertex stands for that many at both ends of a path.
+    """
     starts = np.concatenate([src, dst])
     by_start = np.argsort(starts, kind="stable")
     arc_end, arc_edge = np.concatenate([dst, src])[by_start], by_start % len(src)
     degree = np.bincount(starts, minlength=n)
-    last_arc = degree.cumsum()
+    weights = np.ones(n) if weights is None else weights
 
     together = max(_SWEEP_SIZE // len(src), 1)
     for begin in range(0, len(roots), together):
         batch = roots[begin : begin + together]
-        dist = np.full(len(batch) * n, -1, np.int32)
-        paths, credit = np.zeros(len(dist)), np.zeros(len(dist))
-        frontier = np.arange(len(batch)) * n + batch
-        dist[frontier], paths[frontier] = 0, 1.0
-
-        levels = []
-        while True:
-            vertex = frontier % n
-            fan = degree[vertex]
-            parent = frontier.repeat(fan)
-            arc = (last_arc[vertex] - fan.cumsum()).repeat(fan) + np.arange(len(parent))
-            child = (frontier - vertex).repeat(fan) + arc_end[arc]
-            fresh = np.flatnonzero(dist[child] < 0)
-            if not fresh.size:
-                break
-            parent, child = parent[fresh], child[fresh]
-            levels.append((parent, child, arc_edge[arc[fresh]]))
-            np.add.at(paths, child, paths[parent])
-            # Of several arcs into one child only the last stamp survives, which removes the repeats.
-            dist[child] = fresh
-            frontier = child[dist[child] == fresh]
-            dist[frontier] = len(levels)
-
-        edge_credit = np.zeros(len(src), np.longdouble)
-        for depth in range(len(levels), 0, -1):
-            parent, child, edge = levels[depth - 1]
+        dist, paths, levels = _search(batch, degree, arc_end)
+        n_pairs = np.outer(weights[batch], weights).ravel()
+        credit, edge_credit = np.zeros(len(dist)), np.zeros(len(src), np.longdouble)
+        for depth, (parent, child, arc) in reversed(list(enumerate(levels, start=1))):
             own, share = credit_weights(depth, sampled)
-            flow = paths[parent] * (own + credit[child]) / paths[child]
+            flow = paths[parent] * (own * n_pairs[child] + credit[child]) / paths[child]
             np.add.at(credit, parent, flow)
-            np.add.at(edge_credit, edge, (share * flow).astype(np.longdouble))
+            np.add.at(edge_credit, arc_edge[arc], (share * flow).astype(np.longdouble))
         yield Sweep(batch, *(matrix.reshape(-1, n) for matrix in (dist, paths, credit)), edge_credit)
 
 
-def edge_credits(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, sampled: bool = False) -> np.ndarray:
-    """Each edge's credit summed over ``roots``."""
-    return sum(sweep.edge_credit for sweep in sweeps(src, dst, n, roots, sampled)).astype(np.float64)
+def edge_credits(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, **options) -> np.ndarray:
+    """Each edge's credit summed over ``roots``; ``options`` are those of :func:`sweeps`."""
+    return sum(sweep.edge_credit for sweep in sweeps(src, dst, n, roots, **options)).astype(np.float64)
+
+
+def _search(roots: np.ndarray, degree: np.ndarray, arc_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
+    """Distances, path counts and each level's ``parent, child, arc`` steps, for all ``roots`` at once.
+
+    Vertex ``v`` as seen from the ``r``-th root has position ``r * n + v``.
+    """
+    n, last_arc = len(degree), degree.cumsum()
+    dist, paths = np.full(len(roots) * n, -1, np.int32), np.zeros(len(roots) * n)
+    frontier = np.arange(len(roots)) * n + roots
+    dist[frontier], paths[frontier] = 0, 1.0
+
+    levels = []
+    while True:
+        vertex = frontier % n
+        fan = degree[vertex]
+        parent = frontier.repeat(fan)
+        arc = (last_arc[vertex] - fan.cumsum()).repeat(fan) + np.arange(len(parent))
+        child = (frontier - vertex).repeat(fan) + arc_end[arc]
+        fresh = np.flatnonzero(dist[child] < 0)
+        if not fresh.size:
+            return dist, paths, levels
+        parent, child = parent[fresh], child[fresh]
+        levels.append((parent, child, arc[fresh]))
+        np.add.at(paths, child, paths[parent])
+        # Of several arcs into one child only the last stamp survives, which removes the repeats.
+        dist[child] = fresh
+        frontier = child[dist[child] == fresh]
+        dist[frontier] = len(levels)

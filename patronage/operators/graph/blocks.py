@@ -1,0 +1,69 @@
+"""Score the edges of one piece block by block (Puzis et al., 2012).
+
+A *block* is a part that no single vertex disconnects. Paths enter and leave it through fixed vertices,
+so it can be scored alone, each vertex weighted by the number of vertices behind it. A hub user ties
+many small groups into one large component, and this keeps its cost at that of the small groups.
+"""
+
+import numpy as np
+
+from patronage.operators.graph.arrays import edge_credits
+
+# For fewer edges than this, finding the blocks costs more than it saves.
+MIN_SPLIT_EDGES = 200
+
+
+def piece_betweenness(src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """The exact betweenness of the edges of one connected piece."""
+    if not src.size:
+        return np.zeros(0)
+    vertices, (src, dst) = _renumbered(src, dst)
+    if len(src) < MIN_SPLIT_EDGES:
+        return edge_credits(src, dst, len(vertices), np.arange(len(vertices)))
+
+    depth, block, below, behind = _find_blocks(src, dst, len(vertices))
+    of_edge = block[np.where(depth[src] > depth[dst], src, dst)]
+    # This is the score of a block of one edge; larger blocks overwrite it.
+    scores = 1.0 * below[of_edge] * (len(vertices) - below[of_edge])
+    for name in np.flatnonzero(np.bincount(of_edge) > 1):
+        inside = of_edge == name
+        members, ends = _renumbered(src[inside], dst[inside])
+        weights = np.where(block[members] == name, behind[members], len(vertices) - below[name])
+        scores[inside] = edge_credits(*ends, len(members), np.arange(len(members)), weights=weights)
+    return scores
+
+
+def _renumbered(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    vertices, ends = np.unique([src, dst], return_inverse=True)
+    return vertices, ends.reshape(2, -1)
+
+
+def _find_blocks(src: np.ndarray, dst: np.ndarray, n: int) -> np.ndarray:
+    """Four rows about each vertex, from a depth-first tree (Hopcroft and Tarjan, 1973).
+
+    They are its depth, the block it shares with its parent (named after the block's first vertex
+    under the top), the size of its subtree, and itself plus what only it connects to that block.
+    """
+    neighbours: list[list[int]] = [[] for _ in range(n)]
+    for one, other in zip(src.tolist(), dst.tolist()):
+        neighbours[one].append(other)
+        neighbours[other].append(one)
+
+    depth, tree, stack = [0] + [-1] * (n - 1), [], [(vertex, 0) for vertex in neighbours[0]]
+    while stack:
+        vertex, parent = stack.pop()
+        if depth[vertex] < 0:
+            depth[vertex] = depth[parent] + 1
+            tree.append((vertex, parent))
+            stack += [(other, vertex) for other in neighbours[vertex] if depth[other] < 0]
+
+    highest = [min(depth[other] for other in own) for own in neighbours]
+    block, below, behind = [-1] * n, [1] * n, [1] * n
+    for vertex, parent in reversed(tree):
+        highest[parent] = min(highest[parent], highest[vertex])
+        below[parent] += below[vertex]
+    for vertex, parent in tree:
+        starts_block = highest[vertex] == depth[parent]
+        block[vertex] = vertex if starts_block else block[parent]
+        behind[parent] += below[vertex] if starts_block else 0
+    return np.array([depth, block, below, behind])

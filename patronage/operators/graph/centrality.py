@@ -110,7 +110,7 @@ def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
 
 def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool) -> DataFrame:
     def credited(block: _Block) -> Iterator[Columns]:
-        credit = edge_credits(block.src, block.dst, len(block.ids), block.roots, sampled)
+        credit = edge_credits(block.src, block.dst, len(block.ids), block.roots, sampled=sampled)
         yield block.ids.take(block.src), block.ids.take(block.dst), credit
 
     parts = [_in_tasks(graph, task_edges, credited, "src {id}, dst {id}, credit double", n_roots)]

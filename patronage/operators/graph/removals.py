@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import TIE_DECIMALS
-from patronage.operators.graph.arrays import edge_credits, encode_edges, smallest_reachable
+from patronage.operators.graph.arrays import encode_edges, smallest_reachable
+from patronage.operators.graph.blocks import piece_betweenness
 from patronage.operators.graph.build import degrees
 from patronage.operators.graph.centrality import edge_betweenness, edge_order
 from patronage.operators.graph.components import connected_components
@@ -130,7 +131,7 @@ def _piece_removals(edges: pa.Table, stop: StopRule) -> Iterator[Removal]:
     edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
     ids, src, dst = encode_edges(edges)
     alive, score = edges["alive"].to_numpy().copy(), np.zeros(len(edges))
-    degree, part = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+    degree = np.zeros(len(ids), np.int64)
     degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
 
     # In units of 4 m^2 Q, no finer partition scores more than its uncut edges can be worth.
@@ -138,30 +139,25 @@ def _piece_removals(edges: pa.Table, stop: StopRule) -> Iterator[Removal]:
     ceiling = worth.sum() - (degree * degree).sum()
     quality, best_quality = 0, -np.inf
 
-    stale = np.flatnonzero(alive)
+    stale = [np.ones(len(ids), bool)]
     for step in range(1, alive.sum() + 1):
-        score[stale] = _betweenness(src[stale], dst[stale])
+        for vertices in stale:
+            inside = alive & vertices[src]
+            score[inside] = piece_betweenness(src[inside], dst[inside])
         top = score.round(TIE_DECIMALS).argmax()
         if score[top] < stop.min_score or (stop.after_best_split and ceiling < best_quality):
             return
         removal = Removal(step, ids[src[top]].as_py(), ids[dst[top]].as_py(), score[top])
         alive[top], score[top] = False, 0.0
 
-        stale = np.flatnonzero(alive & (part[src] == part[src[top]]))
-        reach = smallest_reachable(src[stale], dst[stale], len(ids))
-        if reach[src[top]] != reach[dst[top]]:
-            near, far = reach == reach[src[top]], reach == reach[dst[top]]
+        reach = smallest_reachable(src[alive], dst[alive], len(ids))
+        near, far = reach == reach[src[top]], reach == reach[dst[top]]
+        stale = [near]
+        if not near[dst[top]]:
+            stale.append(far)
             cut = (near[src] & far[dst]) | (far[src] & near[dst])
             removal = removal._replace(n_cut=cut.sum(), src_side=degree[near].sum(), dst_side=degree[far].sum())
-            part[far] = step
             quality += 2 * removal.src_side * removal.dst_side - 4 * len(edges) * removal.n_cut
             ceiling -= worth[cut].sum()
         best_quality = max(best_quality, quality)
         yield removal
-
-
-def _betweenness(src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    if not src.size:
-        return np.zeros(0)
-    vertices, ends = np.unique([src, dst], return_inverse=True)
-    return edge_credits(*ends.reshape(2, -1), len(vertices), np.arange(len(vertices)))

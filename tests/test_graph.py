@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.operators.graph import arrays, build, centrality, communities, splitting
+from patronage.operators.graph import arrays, blocks, build, centrality, communities, splitting
 from patronage.operators.graph.components import by_component, connected_components
 from patronage.operators.graph.louvain import louvain
 from patronage.queries import graph as queries
@@ -52,6 +52,16 @@ def test_task_steps_are_right_on_any_small_graph(edges):
     assert dict(enumerate(arrays.smallest_reachable(src, dst, 9))) == brute_force.components(edges, range(9))
 
 
+@pytest.mark.parametrize("n_extra_edges", [0, 20, 80, 400])
+def test_scoring_block_by_block_changes_no_score(n_extra_edges):
+    """A random tree around a hub, with short cycles added until few cut vertices are left."""
+    rng, n = random.Random(n_extra_edges), blocks.MIN_SPLIT_EDGES + 50
+    edges = {(rng.choice([0, vertex - 1, vertex - 1, rng.randrange(vertex)]), vertex) for vertex in range(1, n)}
+    edges |= {(vertex, vertex + rng.randint(1, 3)) for vertex in rng.choices(range(n - 3), k=n_extra_edges)}
+    src, dst = np.array(rng.sample(range(n), n))[np.array(sorted(edges)).T]
+    assert blocks.piece_betweenness(src, dst) == pytest.approx(arrays.edge_credits(src, dst, n, np.arange(n)))
+
+
 def test_repeated_visits_neither_add_weight_nor_make_loops(spark):
     visited = {"u1": "abc", "u2": "abc", "u3": "aab", "u5": "bbd", None: "abc"}
     visits = frame(spark, VISITS, [(user, business) for user, own in visited.items() for business in own])
