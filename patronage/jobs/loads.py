@@ -3,6 +3,9 @@
 A delivered file is taken to be final: corrections come as new files.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from patronage.sources.tables import SCHEMAS
 
 KINDS = ("user", "business")
 
+_LOADED = "status = 'loaded'"
 _ORIGIN = "file_name string, line_no bigint"
 _RATING = "user_id string, business_id string, stars double"
 
@@ -53,17 +57,14 @@ def dictionary_table(spark: SparkSession, path: str) -> AppendTable:
 
 def load_review_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> None:
     """Store each JSON line once, either as a typed review or in quarantine."""
-    lines = parse_json_lines(read_numbered_lines(spark, input_path), REVIEW_FIELDS)
-    _append_new_files(loaded_reviews(spark, table_path), lines.where("loaded"))
-    rejected = lines.where("NOT loaded").withColumn("status", F.lit("unreadable"))
-    _append_new_files(quarantine(spark, quarantine_path), rejected)
+    lines = _receive(spark, input_path, quarantine_path, partial(_parse_json, schema=REVIEW_FIELDS))
+    _append_new_files(loaded_reviews(spark, table_path), lines.where(_LOADED))
 
 
 def load_rating_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Store each CSV line once, either as a typed rating or in quarantine; returns the dropped headers."""
-    lines = parse_csv_lines(read_numbered_lines(spark, input_path), rated=True)
-    _append_new_files(loaded_ratings(spark, table_path), lines.where("status = 'loaded'"))
-    _append_new_files(quarantine(spark, quarantine_path), lines.where("status NOT IN ('loaded', 'header')"))
+    lines = _receive(spark, input_path, quarantine_path, partial(parse_csv_lines, rated=True))
+    _append_new_files(loaded_ratings(spark, table_path), lines.where(_LOADED))
     return lines.where("status = 'header'").select("file_name", "line_no", "status")
 
 
@@ -73,13 +74,12 @@ def merge_listing_files(spark: SparkSession, input_path: str, table_path: str, q
     Returns ``business_id, outcome`` with ``replaced`` or ``inserted`` for every delivered business.
     """
     table = listing_table(spark, table_path)
-    status = "CASE WHEN NOT loaded THEN 'unreadable' WHEN business_id IS NULL THEN 'missing_id' END AS status"
-    lines = parse_json_lines(read_numbered_lines(spark, input_path), table.schema).selectExpr("*", status)
-    _append_new_files(quarantine(spark, quarantine_path), lines.where("status IS NOT NULL"))
+    parse = partial(_parse_json, schema=table.schema, required="business_id")
+    lines = _receive(spark, input_path, quarantine_path, parse)
 
     latest = F.expr(f"max_by(struct({', '.join(table.columns)}), line_no) AS listing")
     listed = table.read().selectExpr("business_id", "'replaced' AS outcome").distinct()
-    delivered = lines.where("status IS NULL").groupBy("business_id").agg(latest).join(listed, "business_id", "left")
+    delivered = lines.where(_LOADED).groupBy("business_id").agg(latest).join(listed, "business_id", "left")
     delivered = materialize(delivered.selectExpr("listing.*", "nvl(outcome, 'inserted') AS outcome"))
     table.upsert(delivered)
     return delivered.select("business_id", "outcome")
@@ -91,11 +91,9 @@ def merge_rating_files(spark: SparkSession, input_path: str, table_path: str, qu
     Returns ``user_id, business_id, outcome`` with ``updated`` or ``inserted`` for the pairs that changed.
     """
     table = current_rating_table(spark, table_path)
-    lines = parse_csv_lines(read_numbered_lines(spark, input_path), rated=True)
-    _append_new_files(quarantine(spark, quarantine_path), lines.where("status NOT IN ('loaded', 'header')"))
-
+    lines = _receive(spark, input_path, quarantine_path, partial(parse_csv_lines, rated=True))
     changes = materialize(
-        current_ratings(lines.where("status = 'loaded'"))
+        current_ratings(lines.where(_LOADED))
         .join(table.read().withColumnRenamed("stars", "stored"), PAIR, "left")
         .where("NOT stars <=> stored")
         .selectExpr(*PAIR, "stars", "if(stored IS NULL, 'inserted', 'updated') AS outcome")
@@ -134,6 +132,24 @@ def read_rating_matrix(spark: SparkSession, path: str) -> DataFrame:
     return decoded
 
 
+def _receive(
+    spark: SparkSession, input_path: str, quarantine_path: str, parse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The numbered lines with the fields and ``status`` that ``parse`` adds, bad ones put in quarantine."""
+    rejected = F.expr("status NOT IN ('loaded', 'header')")
+    if_rejected = F.when(rejected, F.col("raw_line"))
+    lines = read_numbered_lines(spark, input_path, lambda raw: parse(raw).withColumn("raw_line", if_rejected))
+    _append_new_files(quarantine(spark, quarantine_path), lines.where(rejected))
+    return lines
+
+
+def _parse_json(lines: DataFrame, schema: str, required: str | None = None) -> DataFrame:
+    status = F.when(~F.col("loaded"), "unreadable")
+    if required:
+        status = status.when(F.col(required).isNull(), "missing_id")
+    return parse_json_lines(lines, schema).withColumn("status", status.otherwise("loaded"))
+
+
 def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
     """An append is all or nothing, so a file with one stored row has all its rows stored."""
     if table.version() >= 0:

@@ -1,7 +1,7 @@
 """Shortest paths, edge betweenness and vertex centrality.
 
 All three search from every vertex, and the searches are what is distributed. A component of up to
-``task_edges`` edges is copied to one task per block of roots. A larger one is never gathered: it is
+``task_edges`` edges is copied to one task per batch of roots. A larger one is never gathered: it is
 searched by joins (:mod:`patronage.operators.graph.search`), one wave of roots at a time.
 """
 
@@ -30,7 +30,7 @@ ROOTS_PER_TASK = 256
 WAVE_ROWS = 10_000_000_000
 
 
-class _Block(NamedTuple):
+class _Work(NamedTuple):
     """One task's work: a component with its vertices numbered, and the roots to search from."""
 
     ids: pa.Array
@@ -45,10 +45,10 @@ def shortest_paths(edges: DataFrame, roots: DataFrame | None = None, task_edges:
         edges = materialize(edges.select("src", "dst"))
         return union_all(search_levels(edges, vertices(edges).join(roots, "id", "left_semi")))
 
-    def reached(block: _Block) -> Iterator[Columns]:
-        for sweep in sweeps(block.src, block.dst, len(block.ids), block.roots):
+    def reached(work: _Work) -> Iterator[Columns]:
+        for sweep in sweeps(work.src, work.dst, len(work.ids), work.roots):
             root, vertex = np.indices(sweep.dist.shape).reshape(2, -1)
-            yield block.ids.take(sweep.roots[root]), block.ids.take(vertex), sweep.dist.ravel(), sweep.paths.ravel()
+            yield work.ids.take(sweep.roots[root]), work.ids.take(vertex), sweep.dist.ravel(), sweep.paths.ravel()
 
     graph = by_component(edges)
     parts = [_in_tasks(graph, task_edges, reached, "root {id}, id {id}, dist int, paths double")]
@@ -88,11 +88,11 @@ def rank_edges(scores: DataFrame) -> DataFrame:
 def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``id, betweenness, closeness, eccentricity``, all exact and from the same searches."""
 
-    def measured(block: _Block) -> Iterator[Columns]:
-        for sweep in sweeps(block.src, block.dst, len(block.ids), block.roots):
+    def measured(work: _Work) -> Iterator[Columns]:
+        for sweep in sweeps(work.src, work.dst, len(work.ids), work.roots):
             is_other = sweep.dist > 0
             credit = sweep.vertex_credit.sum(axis=0, where=is_other) / 2
-            yield block.ids, credit, is_other.sum(axis=0), sweep.dist.sum(axis=0), sweep.dist.max(axis=0)
+            yield work.ids, credit, is_other.sum(axis=0), sweep.dist.sum(axis=0), sweep.dist.max(axis=0)
 
     graph = by_component(edges)
     schema = "id {id}, credit double, n_others bigint, total bigint, farthest int"
@@ -109,9 +109,9 @@ def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
 
 
 def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool) -> DataFrame:
-    def credited(block: _Block) -> Iterator[Columns]:
-        credit = edge_credits(block.src, block.dst, len(block.ids), block.roots, sampled=sampled)
-        yield block.ids.take(block.src), block.ids.take(block.dst), credit
+    def credited(work: _Work) -> Iterator[Columns]:
+        credit = edge_credits(work.src, work.dst, len(work.ids), work.roots, sampled=sampled)
+        yield work.ids.take(work.src), work.ids.take(work.dst), credit
 
     parts = [_in_tasks(graph, task_edges, credited, "src {id}, dst {id}, credit double", n_roots)]
     for large, levels in _by_joins(graph, task_edges, n_roots):
@@ -126,23 +126,23 @@ def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool)
 def _in_tasks(
     graph: DataFrame,
     task_edges: int,
-    step: Callable[[_Block], Iterator[Columns]],
+    step: Callable[[_Work], Iterator[Columns]],
     schema: str,
     n_roots: str = "n_vertices",
 ) -> DataFrame:
-    """Run ``step`` on every block of roots of the components that fit a task; ``{id}`` is the type of the ids."""
+    """Run ``step`` on every batch of roots of the components that fit a task; ``{id}`` is the type of the ids."""
 
     def search(key: dict, edges: pa.Table) -> Iterator[Columns]:
         ids, src, dst = encode_edges(edges)
         roots = np.random.default_rng(0).permutation(len(ids))[: key["n_roots"]]
-        return step(_Block(ids, src, dst, roots[key["first_root"] :][:ROOTS_PER_TASK]))
+        return step(_Work(ids, src, dst, roots[key["first_root"] :][:ROOTS_PER_TASK]))
 
-    blocks = (
+    copies = (
         graph.where(f"n_edges <= {task_edges}")
         .selectExpr("component", "src", "dst", f"{n_roots} AS n_roots")
         .selectExpr("*", f"explode(sequence(0, n_roots - 1, {ROOTS_PER_TASK})) AS first_root")
     )
-    return map_groups(blocks, ["component", "n_roots", "first_root"], search, schema.format(id=type_of(graph, "src")))
+    return map_groups(copies, ["component", "n_roots", "first_root"], search, schema.format(id=type_of(graph, "src")))
 
 
 def _by_joins(

@@ -14,8 +14,7 @@ from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.session import file_system
 
@@ -67,10 +66,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, also giving one SQL aggregate taken during the same write."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, F.expr(measure).alias("value")))
-    return stored, observation.get["value"]
+    """Like :func:`materialize`, also giving one SQL aggregate of the stored rows.
+
+    An ``Observation`` would save a small job, but it waits for an event that a busy cluster may drop.
+    """
+    stored = materialize(df)
+    return stored, stored.selectExpr(measure).first()[0]
 
 
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:

@@ -39,5 +39,5 @@ def read_interactions_csv(spark: SparkSession, path: str, rated: bool = False) -
 
 def read_numbered_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, user_id, business_id, stars`` of every line with both ids; unreadable stars are null."""
-    parsed = parse_csv_lines(read_numbered_lines(spark, path), rated=True)
+    parsed = read_numbered_lines(spark, path, lambda lines: parse_csv_lines(lines, rated=True).drop("raw_line"))
     return parsed.where("status IN ('loaded', 'bad_stars')").select("line_no", *RATING_FIELDS)

@@ -1,5 +1,7 @@
 """Text deliveries: a file or folder of files, read line by line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.plans.lineage import scratch_path
@@ -14,12 +16,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").selectExpr(_RAW_LINE)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, file_name, raw_line``, numbered from 1 through the files in name order, without a shuffle."""
+def read_numbered_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Every line's ``file_name`` and ``line_no``, from 1 through the files in name order, without a shuffle.
+
+    Numbering stores the lines, so ``parse`` is applied to ``raw_line`` first and runs only once. It
+    must keep every row, and every column but ``raw_line``.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", _RAW_LINE
     )
-    return number_blocks(lines, ["file_name", "split_start"], "line_no", 1).select("line_no", "file_name", "raw_line")
+    return number_blocks(parse(lines), ["file_name", "split_start"], "line_no", 1).drop("split_start")
 
 
 def unpack_archive(archive: DataFrame, keep_order: bool = False) -> str:
