@@ -1,7 +1,6 @@
 """Run a job from the command line. A command's arguments are those of its function."""
 
 import argparse
-import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -10,14 +9,13 @@ from pyspark.sql import SparkSession
 
 from patronage.jobs import graph, loads, mining, predictions, reviews
 from patronage.plans.lineage import scratch_scope
+from patronage.queries.catalogue import all_queries
 from patronage.session import build_session
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
-    """Write a ready-made query, named like ``graph.user_centrality``, as Parquet."""
-    module, _, function = name.partition(".")
-    query = getattr(importlib.import_module(f"patronage.queries.{module}"), function)
-    query(spark, data_dir).write.parquet(output_path)
+    """Write the result of a ready-made query as Parquet."""
+    all_queries()[name](spark, data_dir).write.parquet(output_path)
 
 
 def show_predictor_comparison(spark: SparkSession, train_path: str, validation_path: str) -> None:
@@ -44,26 +42,27 @@ COMMANDS: dict[str, Callable] = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Required parameters become positional arguments, and the others options."""
+    """One subcommand for each of :data:`COMMANDS`, described by its docstring."""
     parser = argparse.ArgumentParser(prog="patronage", description="Spark analytics on reviews, visits and ratings.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            convert = _count_or_all if parameter.annotation == int | None else parameter.annotation
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, type=convert)
-            else:
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(
+            name, help=text.splitlines()[0], description=text, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
+        _add_arguments(command, job)
+    listing = (f"  {name}\n      {inspect.getdoc(query)}" for name, query in all_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *listing])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse ``argv`` and run the job it names."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
+    if command == "query" and arguments["name"] not in all_queries():
+        parser.error(f"there is no query {arguments['name']!r}; 'patronage query --help' lists them")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("patronage").setLevel(logging.INFO)
     spark = build_session(f"patronage {command}")
@@ -71,5 +70,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         COMMANDS[command](spark, **arguments)
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    """After the session, required parameters become positional arguments and the others options."""
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        convert = _count_or_all if parameter.annotation == int | None else parameter.annotation
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name, type=convert)
+        else:
+            option = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")
+
+
 def _count_or_all(text: str) -> int | None:
     return None if text == "all" else int(text)

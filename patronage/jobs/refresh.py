@@ -21,6 +21,9 @@ from patronage.plans.joins import matching
 from patronage.plans.lineage import materialize, materialize_measured
 from patronage.sources.store import AppendTable, KeyedTable
 
+# Compacting rewrites all visits, so it waits until listing the writes becomes a cost of its own.
+_MAX_HISTORY_WRITES = 256
+
 
 def frequent_set_table(spark: SparkSession, path: str) -> KeyedTable:
     """The result of :func:`update_frequent_sets`."""
@@ -105,6 +108,7 @@ def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame,
     if n_fresh:
         update(fresh, seen.unionByName(fresh))
         history.append(fresh)
+        history.compact(_MAX_HISTORY_WRITES)
 
 
 def _businesses_of_users(everything: DataFrame, users: DataFrame) -> DataFrame:

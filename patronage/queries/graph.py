@@ -6,7 +6,7 @@ from patronage.jobs.graph import find_communities, score_edges
 from patronage.operators.graph import build, centrality, communities, components, splitting
 from patronage.operators.graph.louvain import louvain
 from patronage.plans.lineage import materialize, scratch_path
-from patronage.sources.lines import unpack_archive
+from patronage.queries.inputs import visit_files
 from patronage.sources.tables import read_table
 
 # Two users are linked when they share this many businesses.
@@ -15,15 +15,13 @@ MIN_SHARED = 7
 
 def edge_betweenness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every edge's betweenness for the graph of the delivered visit files."""
-    files = unpack_archive(read_table(spark, data_dir, "interaction_lines"))
-    return score_edges(spark, MIN_SHARED, files, scratch_path(spark, "betweenness"))
+    return score_edges(spark, MIN_SHARED, visit_files(spark, data_dir), scratch_path(spark, "betweenness"))
 
 
 def communities_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the best communities within 50 edge removals for the graph of the delivered visit files."""
-    files = unpack_archive(read_table(spark, data_dir, "interaction_lines"))
     outputs = scratch_path(spark, "betweenness"), scratch_path(spark, "communities")
-    return find_communities(spark, MIN_SHARED, files, *outputs)
+    return find_communities(spark, MIN_SHARED, visit_files(spark, data_dir), *outputs)
 
 
 def user_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,31 +9,28 @@ from patronage.operators.recommend import recommend_by_rules
 from patronage.operators.support import count_support, watched_itemsets, with_support
 from patronage.plans.lineage import materialize, scratch_path, union_all
 from patronage.queries.ingest import ACTIVE_ABOVE
-from patronage.sources.lines import unpack_archive
+from patronage.queries.inputs import old_and_new_visits, visit_files
 from patronage.sources.tables import read_table
 
 BUSINESS_SET_SUPPORT = 6
 USER_SET_SUPPORT = 7
 
-# Visits from this day on are the new ones in a refresh; undated visits are old.
-IS_NEW_VISIT = "nvl(seen_on >= DATE '2023-07-01', false)"
-
 
 def frequent_business_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the business sets that six users share in the delivered visit files."""
-    files, report = _visit_files(spark, data_dir), scratch_path(spark, "itemsets")
+    files, report = visit_files(spark, data_dir), scratch_path(spark, "itemsets")
     return mining.find_frequent_sets(spark, mining.BUSINESS_SETS, BUSINESS_SET_SUPPORT, files, report)
 
 
 def frequent_user_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the groups of users with seven businesses in common in the delivered visit files."""
-    files, report = _visit_files(spark, data_dir), scratch_path(spark, "itemsets")
+    files, report = visit_files(spark, data_dir), scratch_path(spark, "itemsets")
     return mining.find_frequent_sets(spark, mining.USER_SETS, USER_SET_SUPPORT, files, report)
 
 
 def active_user_sets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the business sets that six active users share in the delivered visit files."""
-    files, report = _visit_files(spark, data_dir), scratch_path(spark, "itemsets")
+    files, report = visit_files(spark, data_dir), scratch_path(spark, "itemsets")
     return mining.find_active_user_sets(spark, ACTIVE_ABOVE, BUSINESS_SET_SUPPORT, files, report)
 
 
@@ -103,17 +100,14 @@ def rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the frequent business sets of the old visits, refresh them with the new, and show both supports."""
-    visits, path = read_table(spark, data_dir, "interactions"), scratch_path(spark, "frequent-sets")
+    old, new = old_and_new_visits(spark, data_dir)
+    path = scratch_path(spark, "frequent-sets")
     table = refresh.frequent_set_table(spark, path)
-    refresh.update_frequent_sets(visits.where(f"NOT {IS_NEW_VISIT}"), path, BUSINESS_SET_SUPPORT)
+    refresh.update_frequent_sets(old, path, BUSINESS_SET_SUPPORT)
     before = table.read().withColumnRenamed("support", "stored_support")
-    refresh.update_frequent_sets(visits.where(IS_NEW_VISIT), path, BUSINESS_SET_SUPPORT)
+    refresh.update_frequent_sets(new, path, BUSINESS_SET_SUPPORT)
     return table.read().join(before, "items", "left")
 
 
-def _visit_files(spark: SparkSession, data_dir: str) -> str:
-    return unpack_archive(read_table(spark, data_dir, "interaction_lines"))
-
-
 def _user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets.user_baskets(read_table(spark, data_dir, "interactions"))

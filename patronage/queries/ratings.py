@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.predictions import Predictor, compare_predictors, predict_ratings
 from patronage.operators import correlation, evaluation, predictors, statistics
-from patronage.operators.prepare import PAIR, by_kind, current_ratings, usable_ratings, with_both_ids
+from patronage.operators.prepare import by_kind, current_ratings
 from patronage.plans.lineage import scratch_path
+from patronage.queries.inputs import rating_requests, training_ratings, validation_ratings
 from patronage.sources.lines import unpack_archive, with_archived_line_numbers
 from patronage.sources.tables import read_table
 
@@ -76,21 +77,6 @@ def overlap_weighted_predictions(spark: SparkSession, data_dir: str) -> DataFram
     return predictors.predict_by_overlap(_current_ratings(spark, data_dir), rating_requests(spark, data_dir))
 
 
-def training_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable training ratings, repeated pairs included."""
-    return usable_ratings(read_table(spark, data_dir, "train_ratings"))
-
-
-def validation_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable validation ratings, repeated pairs included."""
-    return usable_ratings(read_table(spark, data_dir, "validation_ratings"))
-
-
-def rating_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validation rows with both ids, without their stars."""
-    return with_both_ids(read_table(spark, data_dir, "validation_ratings")).select("line_no", *PAIR)
-
-
 def _current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "train_ratings"))
 

@@ -9,8 +9,7 @@ from patronage.operators.prepare import filter_active
 from patronage.operators.recommend import recommend_by_audience
 from patronage.operators.support import watched_itemsets
 from patronage.plans.lineage import materialize, scratch_path
-from patronage.queries.itemsets import IS_NEW_VISIT
-from patronage.sources.lines import unpack_archive
+from patronage.queries.inputs import old_and_new_visits, visit_files
 from patronage.sources.tables import read_table
 
 SIMILAR = 0.5
@@ -20,7 +19,7 @@ _BUSINESS_PAIR = {"a": "business_id_1", "b": "business_id_2"}
 
 def similar_businesses_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pairs of businesses that share half their users in the delivered visit files."""
-    files = unpack_archive(read_table(spark, data_dir, "interaction_lines"))
+    files = visit_files(spark, data_dir)
     return mining.find_similar_businesses(spark, files, scratch_path(spark, "similar-pairs"), SIMILAR)
 
 
@@ -89,11 +88,12 @@ def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the similar pairs of the old visits, refresh them with the new, and show what changed."""
-    visits, path = read_table(spark, data_dir, "interactions"), scratch_path(spark, "similar-pairs")
+    old, new = old_and_new_visits(spark, data_dir)
+    path = scratch_path(spark, "similar-pairs")
     table = refresh.similar_pair_table(spark, path)
-    refresh.update_similar_businesses(visits.where(f"NOT {IS_NEW_VISIT}"), path, SIMILAR)
+    refresh.update_similar_businesses(old, path, SIMILAR)
     before = table.read().withColumnRenamed("similarity", "old_similarity")
-    refresh.update_similar_businesses(visits.where(IS_NEW_VISIT), path, SIMILAR)
+    refresh.update_similar_businesses(new, path, SIMILAR)
     outcome = """
         CASE WHEN old_similarity IS NULL THEN 'inserted'
              WHEN similarity IS NULL THEN 'deleted'

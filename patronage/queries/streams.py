@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.prepare import PAIR
 from patronage.plans.lineage import scratch_path
-from patronage.queries.factors import save_trained_model
 from patronage.queries.graph import MIN_SHARED
+from patronage.queries.inputs import save_trained_model
 from patronage.queries.itemsets import BUSINESS_SET_SUPPORT
 from patronage.sources.tables import read_table
 from patronage.streaming import ratings, reviews, visits

@@ -44,18 +44,24 @@ class AppendTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as the next version."""
-        self._write(rows.select(self.columns), self.version() + 1)
+        self._write(rows.select(self.columns))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the next version."""
-        self._write(rows.select(self.columns), self.version() + 1, is_snapshot=True)
+        self._write(rows.select(self.columns), is_snapshot=True)
+
+    def compact(self, above: int = 1) -> None:
+        """Fold the table into one snapshot if it consists of more than ``above`` writes."""
+        if len(self._writes()) > above:
+            self.replace(self.read())
 
     def superseded_folders(self) -> list[str]:
         """The folders from before the latest snapshot, which can be removed once no reader uses them."""
         from_snapshot = dropwhile(lambda write: not write.is_snapshot, self._newest_first())
         return [write.path for write in from_snapshot][1:]
 
-    def _write(self, rows: DataFrame, version: int, is_snapshot: bool = False) -> None:
+    def _write(self, rows: DataFrame, is_snapshot: bool = False) -> None:
+        version = self.version() + 1
         folder = f"{version:012d}-{'snapshot' if is_snapshot else 'batch'}-{uuid.uuid4().hex}"
         writer = rows.withColumn("_version", F.lit(version).cast("bigint")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
@@ -103,7 +109,5 @@ class KeyedTable(AppendTable):
 
     def upsert(self, rows: DataFrame, delete_if: str = "false") -> None:
         """Insert or replace ``rows`` in one step; those that satisfy ``delete_if`` delete their key."""
-        version = self.version() + 1
-        self._write(rows.selectExpr(*self.columns, f"{delete_if} AS _deleted"), version)
-        if len(self._writes()) > COMPACT_AFTER:
-            self._write(self.read(), version, is_snapshot=True)
+        self._write(rows.selectExpr(*self.columns, f"{delete_if} AS _deleted"))
+        self.compact(COMPACT_AFTER)

@@ -114,6 +114,14 @@ def test_the_community_command(visit_files, tmp_path, out):
     assert read_report(out) == "'u1'\n'u2', 'u3'\n"
 
 
+def test_the_query_command(spark, odd_dir, out, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "read_table", odd_dir, out])
+    assert "no query 'read_table'" in capsys.readouterr().err
+    main(["query", "top_users", odd_dir, out])
+    assert spark.read.parquet(out).count() == 20
+
+
 def test_a_stopped_review_load_is_completed_by_running_it_again(spark, tmp_path):
     paths = write_files(tmp_path / "in", REVIEW_LINES, REVIEW_LINES[:1]), str(tmp_path / "table"), str(tmp_path / "bad")
     with stopping_at_write("bad"):
