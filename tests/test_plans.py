@@ -1,12 +1,16 @@
 """Joins, rankings and lineage cuts: right results, and the plan shapes that make them scale."""
 
 import random
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from patronage.operators.graph.blocks import piece_betweenness
 from patronage.plans.joins import lookup, pairs_within, salted_join, salted_repartition, spread_join, triangle_join
 from patronage.plans.lineage import checkpoint_folder, materialize, materialize_measured, scratch_scope
 from patronage.plans.ranking import number_in_shards, top_k, with_position
@@ -107,6 +111,15 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_task_functions_run_where_the_package_cannot_be_imported():
+    script = (
+        "import pickle, sys, numpy as np; sys.modules['patronage'] = None; "
+        "print(pickle.load(sys.stdin.buffer)(np.array([0, 1]), np.array([1, 2])).tolist())"
+    )
+    shipped = cloudpickle.dumps(piece_betweenness)
+    assert subprocess.check_output([sys.executable, "-c", script], input=shipped).strip() == b"[2.0, 2.0]"
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -52,6 +52,21 @@ def test_a_batch_that_is_written_twice_counts_once(spark, odd_dir, tmp_path, mon
     assert_matches_sql(run(), sql, odd_dir)
 
 
+def test_a_running_stream_follows_new_files_and_the_highest_line_wins(spark, tmp_path):
+    folder, schema = tmp_path / "in", SCHEMAS["train_ratings"]
+    folder.mkdir()
+    stream = read_stream(spark, str(folder), schema, files_per_batch=10)
+    live = ratings.maintain_user_means(stream, str(tmp_path / "live"), interval="100 milliseconds")
+    deliveries = [((9, "u", "a", 5.0), ("u", 1, 5.0, 0)), ((2, "u", "a", 1.0), ("u", 1, 5.0, 1))]
+    try:
+        for rating, expected in deliveries:
+            frame(spark, schema, [rating]).write.mode("append").parquet(str(folder))
+            live.query.processAllAvailable()
+            assert_rows(live.read(), [expected])
+    finally:
+        live.query.stop()
+
+
 def test_requests_are_answered_exactly_once_across_restarts(spark, tmp_path):
     vectors = [("user", "u", 1, 4.0, [1.0, 2.0]), ("business", "b", 1, 3.0, [3.0, 4.0])]
     schema = "kind string, id string, n_ratings bigint, mean_stars double, factors array<double>"
