@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.session import file_system
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scratch_name = ContextVar("scratch_name", default=f"patronage-{uuid.uuid4().hex}")
 
 
@@ -58,10 +60,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it as a scan of durable files."""
+    """Compute ``df`` once and return it as a scan of durable files.
+
+    The shuffle files behind it are freed at once, not whenever the JVM next collects its garbage.
+    """
     spark = df.sparkSession
-    path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    path, earlier = scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
     return spark.read.schema(df.schema).parquet(path)
 
 
