@@ -14,9 +14,9 @@ import pyarrow as pa
 
 from patronage.llm.batches import byte_layout, from_layout
 
-# A task remembers the ids of about this many chunks, each of at most this many bytes.
-REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 64
+# The ids of about this many chunks are remembered, each of at most this many bytes: some 200 MB in all.
+REMEMBERED_CHUNKS = 1_300_000
+_LONGEST_REMEMBERED = 32
 
 # The bytes that can end a white-space character, or the sign that SentencePiece writes for a space.
 _SPACE_ENDINGS = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == "▁"}
@@ -53,9 +53,13 @@ def split_chunks(texts: pa.Array, cuts: np.ndarray) -> Chunks:
 
 
 def encode_by_chunks(texts: pa.Array, encode: Callable[[bytes], bytes], remembered: dict[bytes, bytes]) -> pa.Array:
-    """The ids of each text, from ``encode`` on those of its chunks that are not ``remembered`` yet."""
+    """The ids of each text, from ``encode`` on those of its chunks that are not ``remembered`` yet.
+
+    A full memory forgets its later half, as the chunks that came first are mostly the frequent ones.
+    """
     if len(remembered) > REMEMBERED_CHUNKS:
-        remembered.clear()
+        for _ in range(len(remembered) - REMEMBERED_CHUNKS // 2):
+            remembered.popitem()
 
     def learn(chunk: bytes) -> bytes:
         ids = encode(chunk)

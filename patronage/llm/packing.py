@@ -172,10 +172,12 @@ def _chunk_encoder(tokenizer: Tokenizer, id_format: str) -> Callable[[bytes], by
 
 def _tokenize(texts: DataFrame, tokenizer: Tokenizer, end_id: int, id_format: str) -> DataFrame:
     """``doc_id, source, ids, doc_tokens``, with ids as narrow as the vocabulary allows."""
-    shared, remembered = texts.sparkSession.sparkContext.broadcast(tokenizer), {}
+    # A worker keeps its copy of a broadcast from task to task, and with it the chunks that it has encoded.
+    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def encode_slice(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [encode_by_chunks(batch["text"], _chunk_encoder(shared.value, id_format), remembered)]
+        own_tokenizer, remembered = shared.value
+        return [encode_by_chunks(batch["text"], _chunk_encoder(own_tokenizer, id_format), remembered)]
 
     end = struct.pack(f"<{id_format}", end_id)
     encoded = map_texts(texts, encode_slice, "ids binary", ["doc_id", "source"])
