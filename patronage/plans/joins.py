@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from patronage.plans.lineage import materialize
 from patronage.session import shuffle_partitions
@@ -11,14 +12,27 @@ from patronage.session import shuffle_partitions
 # In a join that multiplies rows, one row meets about this many others in one task.
 PAIRING_SHARD_ROWS = 500
 
-# The table of salted keys is broadcast, so only this many of the largest keys are salted.
-MAX_SALTED_KEYS = 100_000
+# Spark's broadcast threshold is on file bytes. A table's rows may take this many times as much.
+_UNFOLDING = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark sizes ``df`` within ``spark.sql.autoBroadcastJoinThreshold``; no job is run."""
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether the rows of ``df`` are small enough to broadcast under ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's estimate rests on compressed files, which can stand for any number of rows. A table that
+    looks small is therefore measured.
+    """
+    if not _looks_small(df):
+        return False
+    widths = (
+        F.octet_length(F.col(field.name).cast("string"))
+        for field in df.schema
+        if not isinstance(field.dataType, (NumericType, BooleanType))
+    )
+    row_bytes = sum((F.nvl(width, F.lit(0)) for width in widths), F.lit(8 + 8 * len(df.columns)))
+    # Few file bytes are read fastest by one task, which also needs no shuffle.
+    [(n_bytes,)] = df.coalesce(1).agg(F.sum(row_bytes)).collect()
+    return (n_bytes or 0) <= _UNFOLDING * df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,7 +41,7 @@ def lookup(facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: s
     Spark splits a skewed join only when both sides come straight from a shuffle. An aggregate on
     the join key would reuse its own partitioning instead, so a large one is redistributed first.
     """
-    if not fits_broadcast(summary):
+    if not _looks_small(summary):
         summary = summary.hint("rebalance")
     return facts.join(summary, on if isinstance(on, str) else list(on), how)
 
@@ -99,9 +113,14 @@ def triangle_join(
     return from_left.unionByName(from_right).drop("_from_left")
 
 
+def _looks_small(df: DataFrame) -> bool:
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _salted_keys(df: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
-    crowded = df.groupBy(*on).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")).where("_shards > 1")
-    return F.broadcast(crowded.orderBy(F.desc("_shards"), *on).limit(MAX_SALTED_KEYS))
+    """Every crowded key with its ``_shards``. The table is stored, so Spark picks the join by its size."""
+    return materialize(df.groupBy(*on).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")).where("_shards > 1"))
 
 
 def _with_shard(df: DataFrame, salted: DataFrame, on: Sequence[str]) -> DataFrame:

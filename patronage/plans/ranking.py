@@ -1,8 +1,7 @@
 """Rank rows without sending a whole table, or a whole group, to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,12 +37,24 @@ def number_blocks(df: DataFrame, block: Sequence[str], name: str, start: int) ->
     """Number rows by ``block`` and, within a block, in the order they are read.
 
     A block is a run of rows that one task reads: a sorted partition or a file split. Only one count
-    per block is collected. The rows are stored first, so a retried task cannot renumber them.
+    per block is added up in order. The rows are stored first, so a retried task cannot renumber them.
     """
     stored = materialize(df.withColumn("_read", F.monotonically_increasing_id()))
-    spans = stored.groupBy(*block).agg(F.expr("min(_read) AS first"), F.expr("count(*) AS size")).toArrow()
-    spans = spans.sort_by([(column, "ascending") for column in block])
-    sizes = spans["size"].to_numpy()
-    shift = pa.array(start + sizes.cumsum() - sizes - spans["first"].to_numpy(), pa.int64())
-    shifts = df.sparkSession.createDataFrame(spans.select(block).append_column("_shift", shift))
-    return stored.join(F.broadcast(shifts), list(block)).select(*df.columns, F.expr("_read + _shift").alias(name))
+    spans = stored.groupBy(*block).agg(F.expr("min(_read) AS first"), F.expr("count(*) AS size"))
+    shift = f"{start} + sum(size) OVER (ORDER BY {', '.join(block)}) - size - first AS _shift"
+    shifts = materialize(spans.selectExpr(*block, shift))
+    return stored.join(shifts, list(block)).select(*df.columns, F.expr("_read + _shift").alias(name))
+
+
+def with_running_sums(df: DataFrame, order: Keys, terms: Mapping[str, Column]) -> DataFrame:
+    """Add, under its name, the sum of each of ``terms`` up to each row of a table that ``order`` sorts fully.
+
+    Each sorted partition is summed on its own and then raised by the totals of those before it.
+    """
+    stored = materialize(df.withColumns(terms).orderBy(*order).withColumn("_partition", F.spark_partition_id()))
+    totals = stored.groupBy("_partition").agg(*(F.sum(name).alias(name) for name in terms))
+    earlier = (f"sum({name}) OVER (ORDER BY _partition) - {name} AS _before_{name}" for name in terms)
+    raised = stored.join(totals.selectExpr("_partition", *earlier), "_partition")
+    so_far = Window.partitionBy("_partition").orderBy(*order)
+    sums = ((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in terms)
+    return raised.select(*df.columns, *sums)

@@ -11,9 +11,10 @@ from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from patronage.operators.graph.blocks import piece_betweenness
+from patronage.operators.statistics import join_reviews
 from patronage.plans.joins import lookup, pairs_within, salted_join, salted_repartition, spread_join, triangle_join
 from patronage.plans.lineage import checkpoint_folder, materialize, materialize_measured, scratch_scope
-from patronage.plans.ranking import number_in_shards, top_k, with_position
+from patronage.plans.ranking import number_in_shards, top_k, with_position, with_running_sums
 from tests.support import assert_rows, final_plan, frame
 
 
@@ -38,6 +39,16 @@ def test_a_hot_key_is_dealt_out_with_or_without_a_broadcast(spark, like_a_cluste
     assert max(row["count"] for row in per_task.collect()) < 2_500_000
 
 
+@pytest.mark.parametrize(("n_rows", "join"), [(1000, "BroadcastHashJoin"), (2_000_000, "SortMergeJoin")])
+def test_a_table_is_broadcast_by_its_rows_and_not_by_its_files(spark, n_rows, join):
+    listings = materialize(spark.range(n_rows).selectExpr("repeat('b', 22) AS business_id", "'XX' AS state"))
+    assert sum(Path(path.removeprefix("file://")).stat().st_size for path in listings.inputFiles()) < 100_000
+    reviews = frame(spark, "business_id string", [("other",)])
+    for joined in spread_join(reviews, listings, ["business_id"]), join_reviews(reviews, listings):
+        planned = joined._jdf.queryExecution().executedPlan().toString()
+        assert [join in line for line in planned.splitlines() if "Inner" in line] == [True]
+
+
 def test_a_salted_repartition_splits_only_hot_keys(skewed, like_a_cluster):
     placed = salted_repartition(skewed.union(skewed), ["key"], 1000).withColumn("task", F.spark_partition_id())
     assert_rows(placed.groupBy("key").agg(F.count_distinct("task").alias("n")).where("n > 1").select("key"), [(0,)])
@@ -94,6 +105,11 @@ def test_positions_have_no_gaps_across_partitions(skewed, like_a_cluster):
     assert numbered.where("position + value = 30000").count() == 30_000
 
 
+def test_running_sums_carry_across_partitions(skewed, like_a_cluster):
+    summed = with_running_sums(skewed, ["value"], {"n": F.lit(1), "total": F.col("value")})
+    assert summed.where("n = value + 1 AND 2 * total = value * n").count() == 30_000
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, skewed):
     stored, total = materialize_measured(skewed, "sum(value)")
     assert total == sum(range(30_000))
