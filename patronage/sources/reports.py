@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.plans.lineage import union_all
-from patronage.plans.ranking import with_position
 
 # Header lines of the reports.
 MEANS_HEADER = "state,stars"
@@ -18,9 +17,6 @@ PREDICTIONS_HEADER = "user_id, business_id, prediction"
 CANDIDATES_HEADING = "Candidates:"
 FREQUENT_HEADING = "Frequent Itemsets:"
 
-# A paragraph of itemsets wraps, so that no task has to hold all sets of one size.
-SETS_PER_LINE = 20_000
-
 
 def write_profile_json(profile: DataFrame, path: str) -> None:
     """The one-row review profile as a JSON object, its top lists as ``[id, count]`` pairs."""
@@ -58,25 +54,18 @@ def write_communities(communities: DataFrame, path: str) -> None:
     _write_lines(communities, """concat("'", array_join(members, "', '"), "'")""", path, ["size", "community"])
 
 
-def write_itemset_report(
-    candidates: DataFrame, frequent: DataFrame, path: str, sets_per_line: int = SETS_PER_LINE
-) -> None:
-    """Two sections, each with one paragraph per size that lists sets like ``('a, b')`` in item order."""
+def write_itemset_report(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
+    """Two sections, each with one paragraph per size that has a line like ``('a, b')`` per set, in item order."""
     sets = union_all(
         section.selectExpr(f"{number} AS section", "size(items) AS size", "items")
         for number, section in enumerate([candidates, frequent])
     )
-    numbered = with_position(sets, ["section", "size", "items"], "position")
-    quoted = """transform(sort_array(collect_list(items)), ids -> concat("('", array_join(ids, ', '), "')"))"""
-    lines = numbered.groupBy("section", "size", F.expr(f"position div {sets_per_line}").alias("part")).agg(
-        F.expr(f"array_join({quoted}, ', ') AS line")
-    )
-    gaps = numbered.where("size > 1").selectExpr("section", "size", "-1L AS part", "'' AS line").distinct()
+    gaps = sets.where("size > 1").selectExpr("section", "size", "'' AS line").distinct()
     headings = sets.sparkSession.sql(
-        f"""VALUES (0, 0, 0L, '{CANDIDATES_HEADING}'), (1, 0, -1L, ''), (1, 0, 0L, '{FREQUENT_HEADING}')
-            AS headings(section, size, part, line)"""
+        f"VALUES (0, 0, '{CANDIDATES_HEADING}'), (1, -1, ''), (1, 0, '{FREQUENT_HEADING}') AS t(section, size, line)"
     )
-    _write_lines(union_all([headings, gaps, lines]), "line", path, ["section", "size", "part"])
+    line = """nvl(line, concat("('", array_join(items, ', '), "')"))"""
+    _write_lines(union_all([headings, gaps, sets], pad=True), line, path, ["section", "size", "items"])
 
 
 def _write_lines(rows: DataFrame, line: str, path: str, order: Sequence[str] = (), header: str | None = None) -> None:
