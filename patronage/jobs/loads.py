@@ -1,6 +1,8 @@
 """Load and merge text deliveries into stored tables. Every job can be run again after a stop.
 
-A delivered file is taken to be final: corrections come as new files.
+A file is known by its name and a digest of its lines, wherever it lies, and is stored only once. Lines
+are numbered through a delivery, unless ``line_numbers`` names a table that gives each ``position`` the
+``line_no`` it had in an archive. Loads are numbered too, so a later ``delivery`` outranks an earlier one.
 """
 
 from collections.abc import Callable
@@ -14,25 +16,26 @@ from patronage.operators.prepare import PAIR, current_ratings
 from patronage.plans.lineage import materialize, union_all
 from patronage.sources.csv_lines import parse_csv_lines
 from patronage.sources.json_lines import REVIEW_FIELDS, parse_json_lines
-from patronage.sources.lines import read_numbered_lines
+from patronage.sources.lines import read_numbered_lines, renumber_lines
 from patronage.sources.store import AppendTable, KeyedTable
 from patronage.sources.tables import SCHEMAS
 
 KINDS = ("user", "business")
 
 _LOADED = "status = 'loaded'"
-_ORIGIN = "file_name string, line_no bigint"
+_FILE = ["file_name", "file_digest"]
+_ORIGIN = "file_name string, file_digest bigint, line_no bigint"
 _RATING = "user_id string, business_id string, stars double"
 
 
 def loaded_reviews(spark: SparkSession, path: str) -> AppendTable:
     """The table of reviews, each with the line it came from."""
-    return AppendTable(spark, path, f"{_ORIGIN}, {REVIEW_FIELDS}")
+    return AppendTable(spark, path, f"delivery bigint, {_ORIGIN}, {REVIEW_FIELDS}")
 
 
 def loaded_ratings(spark: SparkSession, path: str) -> AppendTable:
     """The table of ratings, each with the line it came from."""
-    return AppendTable(spark, path, f"{_ORIGIN}, {_RATING}")
+    return AppendTable(spark, path, f"delivery bigint, {_ORIGIN}, {_RATING}")
 
 
 def quarantine(spark: SparkSession, path: str) -> AppendTable:
@@ -55,27 +58,33 @@ def dictionary_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, "kind string, id string, code bigint")
 
 
-def load_review_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> None:
+def load_review_files(
+    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, line_numbers: str = ""
+) -> None:
     """Store each JSON line once, either as a typed review or in quarantine."""
-    lines = _receive(spark, input_path, quarantine_path, partial(_parse_json, schema=REVIEW_FIELDS))
+    lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(_parse_json, schema=REVIEW_FIELDS))
     _append_new_files(loaded_reviews(spark, table_path), lines.where(_LOADED))
 
 
-def load_rating_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+def load_rating_files(
+    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, line_numbers: str = ""
+) -> DataFrame:
     """Store each CSV line once, either as a typed rating or in quarantine; returns the dropped headers."""
-    lines = _receive(spark, input_path, quarantine_path, partial(parse_csv_lines, rated=True))
+    lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(parse_csv_lines, rated=True))
     _append_new_files(loaded_ratings(spark, table_path), lines.where(_LOADED))
     return lines.where("status = 'header'").select("file_name", "line_no", "status")
 
 
-def merge_listing_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+def merge_listing_files(
+    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, line_numbers: str = ""
+) -> DataFrame:
     """Let each business's last usable JSON line replace all its stored listings.
 
     Returns ``business_id, outcome`` with ``replaced`` or ``inserted`` for every delivered business.
     """
     table = listing_table(spark, table_path)
     parse = partial(_parse_json, schema=table.schema, required="business_id")
-    lines = _receive(spark, input_path, quarantine_path, parse)
+    lines = _receive(spark, input_path, line_numbers, quarantine_path, parse)
 
     latest = F.expr(f"max_by(struct({', '.join(table.columns)}), line_no) AS listing")
     listed = table.read().selectExpr("business_id", "'replaced' AS outcome").distinct()
@@ -85,13 +94,15 @@ def merge_listing_files(spark: SparkSession, input_path: str, table_path: str, q
     return delivered.select("business_id", "outcome")
 
 
-def merge_rating_files(spark: SparkSession, input_path: str, table_path: str, quarantine_path: str) -> DataFrame:
+def merge_rating_files(
+    spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, line_numbers: str = ""
+) -> DataFrame:
     """Let each pair's last good CSV line replace its stored rating.
 
     Returns ``user_id, business_id, outcome`` with ``updated`` or ``inserted`` for the pairs that changed.
     """
     table = current_rating_table(spark, table_path)
-    lines = _receive(spark, input_path, quarantine_path, partial(parse_csv_lines, rated=True))
+    lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(parse_csv_lines, rated=True))
     changes = materialize(
         current_ratings(lines.where(_LOADED))
         .join(table.read().withColumnRenamed("stars", "stored"), PAIR, "left")
@@ -133,12 +144,17 @@ def read_rating_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _receive(
-    spark: SparkSession, input_path: str, quarantine_path: str, parse: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, input_path: str, line_numbers: str, quarantine_path: str, parse: Callable[..., DataFrame]
 ) -> DataFrame:
-    """The numbered lines with the fields and ``status`` that ``parse`` adds, bad ones put in quarantine."""
+    """The lines with their origin and the fields and ``status`` that ``parse`` adds, bad ones put in quarantine."""
     rejected = F.expr("status NOT IN ('loaded', 'header')")
-    if_rejected = F.when(rejected, F.col("raw_line"))
-    lines = read_numbered_lines(spark, input_path, lambda raw: parse(raw).withColumn("raw_line", if_rejected))
+    kept = {"line_hash": F.crc32("raw_line").cast("decimal(10)"), "raw_line": F.when(rejected, F.col("raw_line"))}
+    lines = read_numbered_lines(spark, input_path, lambda raw: parse(raw).withColumns(kept))
+    # Weighting each line by its place in the file makes the digest depend on their order.
+    digest = "xxhash64(count(*), sum(line_hash), sum(line_hash * line_no) - sum(line_hash) * min(line_no))"
+    lines = lines.join(materialize(lines.groupBy("file_name").agg(F.expr(f"{digest} AS file_digest"))), "file_name")
+    if line_numbers:
+        lines = renumber_lines(lines, spark.read.parquet(line_numbers))
     _append_new_files(quarantine(spark, quarantine_path), lines.where(rejected))
     return lines
 
@@ -152,6 +168,7 @@ def _parse_json(lines: DataFrame, schema: str, required: str | None = None) -> D
 
 def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
     """An append is all or nothing, so a file with one stored row has all its rows stored."""
-    if table.version() >= 0:
-        rows = rows.join(materialize(table.read().select("file_name").distinct()), "file_name", "left_anti")
-    table.append(rows)
+    delivery = table.version() + 1
+    if delivery:
+        rows = rows.join(materialize(table.read().select(_FILE).distinct()), _FILE, "left_anti")
+    table.append(rows.withColumn("delivery", F.lit(delivery).cast("bigint")))

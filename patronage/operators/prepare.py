@@ -63,8 +63,12 @@ def baskets(df: DataFrame, key: str, item: str) -> DataFrame:
     return grouped.agg(F.expr(f"sort_array(collect_list({item})) AS items"), F.expr("int(count(*)) AS size"))
 
 
-def collapse_ratings(ratings: DataFrame, order_by: str = "line_no") -> DataFrame:
-    """One row per user and business with ``n_ratings``, ``last_stars`` and ``sum_stars``."""
+def collapse_ratings(ratings: DataFrame, order_by: str | None = None) -> DataFrame:
+    """One row per user and business with ``n_ratings``, ``last_stars`` and ``sum_stars``.
+
+    By default the highest ``line_no`` is last, within the latest ``delivery`` if the rows have one.
+    """
+    order_by = order_by or ("struct(delivery, line_no)" if "delivery" in ratings.columns else "line_no")
     return ratings.groupBy(PAIR).agg(
         F.expr("count(*) AS n_ratings"),
         F.expr(f"max_by(stars, {order_by}) AS last_stars"),
@@ -72,7 +76,7 @@ def collapse_ratings(ratings: DataFrame, order_by: str = "line_no") -> DataFrame
     )
 
 
-def current_ratings(ratings: DataFrame, order_by: str = "line_no") -> DataFrame:
+def current_ratings(ratings: DataFrame, order_by: str | None = None) -> DataFrame:
     """``user_id, business_id, stars`` with the latest usable rating of each pair."""
     collapsed = collapse_ratings(usable_ratings(ratings), order_by)
     return collapsed.selectExpr(*PAIR, "last_stars AS stars")

@@ -9,7 +9,7 @@ from patronage.operators.dictionary import encode_ids
 from patronage.operators.prepare import PAIR
 from patronage.operators.quality import audit_inputs
 from patronage.plans.lineage import scratch_path, union_all
-from patronage.sources.lines import unpack_archive, with_archived_line_numbers
+from patronage.sources.lines import unpack_named_files
 from patronage.sources.tables import read_table
 
 # A user is active with more visits than this.
@@ -18,31 +18,31 @@ ACTIVE_ABOVE = 12
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered review files and show what was stored for each line."""
-    archive = read_table(spark, data_dir, "review_lines")
+    files = unpack_named_files(read_table(spark, data_dir, "review_lines"))
     table, rejects = scratch_path(spark, "reviews"), scratch_path(spark, "quarantine")
-    loads.load_review_files(spark, unpack_archive(archive, keep_order=True), table, rejects)
+    loads.load_review_files(spark, files.folder, table, rejects, files.line_numbers)
     loaded = loads.loaded_reviews(spark, table).read().withColumn("loaded", F.lit(True))
     rejected = loads.quarantine(spark, rejects).read().selectExpr("line_no", "false AS loaded")
-    return with_archived_line_numbers(union_all([rejected, loaded.drop("file_name")], pad=True), archive)
+    return union_all([rejected, loaded.drop("delivery", "file_name", "file_digest")], pad=True)
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered training files and show what became of each line."""
-    archive = read_table(spark, data_dir, "train_lines")
+    files = unpack_named_files(read_table(spark, data_dir, "train_lines"))
     table, rejects = scratch_path(spark, "ratings"), scratch_path(spark, "quarantine")
-    headers = loads.load_rating_files(spark, unpack_archive(archive, keep_order=True), table, rejects)
+    headers = loads.load_rating_files(spark, files.folder, table, rejects, files.line_numbers)
     rejected = loads.quarantine(spark, rejects).read().select("line_no", "status")
     loaded = loads.loaded_ratings(spark, table).read().selectExpr("line_no", "'loaded' AS status", *PAIR, "stars")
-    lines = union_all([loaded, rejected, headers.select("line_no", "status")], pad=True)
-    return with_archived_line_numbers(lines, archive)
+    return union_all([loaded, rejected, headers.select("line_no", "status")], pad=True)
 
 
 def upsert_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings, merge the delivered business files into them and show each row's outcome."""
     table = loads.listing_table(spark, scratch_path(spark, "listings"))
     table.replace(read_table(spark, data_dir, "businesses"))
-    files = unpack_archive(read_table(spark, data_dir, "business_lines"), keep_order=True)
-    outcomes = loads.merge_listing_files(spark, files, table.path, scratch_path(spark, "quarantine"))
+    files = unpack_named_files(read_table(spark, data_dir, "business_lines"))
+    rejects = scratch_path(spark, "quarantine")
+    outcomes = loads.merge_listing_files(spark, files.folder, table.path, rejects, files.line_numbers)
     return table.read().join(outcomes, "business_id", "left").fillna("kept", "outcome")
 
 
@@ -50,8 +50,9 @@ def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current ratings, merge the delivered training files into them and show each pair's outcome."""
     table = loads.current_rating_table(spark, scratch_path(spark, "ratings"))
     table.replace(prepare.current_ratings(read_table(spark, data_dir, "train_ratings")))
-    files = unpack_archive(read_table(spark, data_dir, "train_lines"), keep_order=True)
-    outcomes = loads.merge_rating_files(spark, files, table.path, scratch_path(spark, "quarantine"))
+    files = unpack_named_files(read_table(spark, data_dir, "train_lines"))
+    rejects = scratch_path(spark, "quarantine")
+    outcomes = loads.merge_rating_files(spark, files.folder, table.path, rejects, files.line_numbers)
     return table.read().join(outcomes, PAIR, "left").fillna("unchanged", "outcome")
 
 

@@ -1,6 +1,7 @@
 """Text deliveries: a file or folder of files, read line by line."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,13 @@ from patronage.plans.ranking import number_blocks, with_position
 _RAW_LINE = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line"
 
 
+class NamedFiles(NamedTuple):
+    """An unpacked delivery: the folder of its files, and a table that gives each ``position`` its ``line_no``."""
+
+    folder: str
+    line_numbers: str
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line as ``raw_line``, blank ones included."""
     return spark.read.text(path, lineSep="\n").selectExpr(_RAW_LINE)
@@ -19,13 +27,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Every line's ``file_name`` and ``line_no``, from 1 through the files in name order, without a shuffle.
 
-    Numbering stores the lines, so ``parse`` is applied to ``raw_line`` first and runs only once. It
-    must keep every row, and every column but ``raw_line``.
+    A file that came in parts is a folder ``file_name=<its name>``. Numbering stores the lines, so
+    ``parse`` is applied to ``raw_line`` first and runs only once. It must keep every row, and every
+    column but ``raw_line``.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS split_start", _RAW_LINE
-    )
-    return number_blocks(parse(lines), ["file_name", "split_start"], "line_no", 1).drop("split_start")
+    files, name = spark.read.text(path, lineSep="\n"), "_metadata.file_name"
+    if "file_name" in files.columns:
+        files, name = spark.read.schema("value string, file_name string").text(path, lineSep="\n"), "nvl(file_name, '')"
+    split = "struct(_metadata.file_path, _metadata.file_block_start) AS split"
+    lines = files.selectExpr(f"{name} AS file_name", split, _RAW_LINE)
+    return number_blocks(parse(lines), ["file_name", "split"], "line_no", 1).drop("split")
 
 
 def unpack_archive(archive: DataFrame, keep_order: bool = False) -> str:
@@ -39,9 +50,23 @@ def unpack_archive(archive: DataFrame, keep_order: bool = False) -> str:
     return path
 
 
+def unpack_named_files(archive: DataFrame) -> NamedFiles:
+    """Like :func:`unpack_archive`, for loads, which record the ``file_name`` and ``line_no`` of each line."""
+    unpacked = NamedFiles(*(scratch_path(archive.sparkSession, label) for label in ("delivery", "line-numbers")))
+    order = ["file_name", "line_no"]
+    lines = archive.orderBy(order).select("file_name", "raw_line")
+    lines.write.partitionBy("file_name").text(unpacked.folder, lineSep="\r\n")
+    with_position(archive.select(order), order, "position", 1).drop("file_name").write.parquet(unpacked.line_numbers)
+    return unpacked
+
+
+def renumber_lines(lines: DataFrame, line_numbers: DataFrame) -> DataFrame:
+    """Replace each ``line_no``, a position in a delivery, as the table ``position, line_no`` says."""
+    return lines.withColumnRenamed("line_no", "position").join(line_numbers, "position").select(lines.columns)
+
+
 def with_archived_line_numbers(result: DataFrame, archive: DataFrame) -> DataFrame:
     """Replace positions in an unpacked delivery by the archive's own numbers, which may have gaps."""
     if archive.selectExpr("min(line_no) = 1 AND max(line_no) = count(*)").first()[0]:
         return result
-    positions = with_position(archive.select("line_no"), ["line_no"], "position", start=1)
-    return result.withColumnRenamed("line_no", "position").join(positions, "position").select(result.columns)
+    return renumber_lines(result, with_position(archive.select("line_no"), ["line_no"], "position", start=1))
