@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.operators.graph.build import cooccurrence_edges
-from patronage.operators.itemsets import frequent_business_sets
+from patronage.operators.itemsets import frequent_business_sets, itemsets_raised_by
 from patronage.operators.jaccard import similar_sets
 from patronage.operators.prepare import PAIR, distinct_keys
 from patronage.operators.support import watched_itemsets, with_support
@@ -49,13 +49,17 @@ def support_table(spark: SparkSession, path: str) -> KeyedTable:
 def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
     """Add sets that became frequent and raise changed supports.
 
-    A set can only gain from a user with a new visit, so only those users' businesses are mined.
+    A set can only gain from a new visit to one of its businesses by a user who has been to all of them.
     """
     table = frequent_set_table(visits.sparkSession, path)
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
-        affected = _businesses_of_users(everything, fresh)
-        table.upsert(frequent_business_sets(affected, support).join(table.read(), table.columns, "left_anti"))
+        if table.version() < 0:
+            found = frequent_business_sets(everything, support)
+        else:
+            nearby = materialize(_as_baskets(_around_new_visits(everything, fresh)))
+            found = itemsets_raised_by(_as_baskets(fresh), nearby, support)
+        table.upsert(found.join(table.read(), table.columns, "left_anti"))
 
     _apply_new_visits(visits, path, update)
 
@@ -78,11 +82,11 @@ def update_similar_businesses(visits: DataFrame, path: str, threshold: float = 0
 
 
 def update_user_graph(visits: DataFrame, path: str, min_shared: int) -> None:
-    """Add and reweigh the edges of users with a new visit."""
+    """Add and reweigh the edges between users with a new visit and the visitors of newly visited businesses."""
     table = edge_table(visits.sparkSession, path)
 
     def update(fresh: DataFrame, everything: DataFrame) -> None:
-        table.upsert(cooccurrence_edges(_businesses_of_users(everything, fresh), min_shared, fresh.select("user_id")))
+        table.upsert(cooccurrence_edges(_around_new_visits(everything, fresh), min_shared, fresh.select("user_id")))
 
     _apply_new_visits(visits, path, update)
 
@@ -95,7 +99,7 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
     def update(fresh: DataFrame, everything: DataFrame) -> None:
         touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
         relevant = materialize(matching(everything, touched.selectExpr("explode(items) AS business_id"), "business_id"))
-        table.upsert(with_support(touched, relevant.selectExpr("user_id AS basket", "business_id AS item")))
+        table.upsert(with_support(touched, _as_baskets(relevant)))
 
     _apply_new_visits(visits, path, update)
 
@@ -115,3 +119,13 @@ def _businesses_of_users(everything: DataFrame, users: DataFrame) -> DataFrame:
     """All visits to the businesses that any of ``users`` has been to."""
     theirs = materialize(matching(everything, users, "user_id").select("business_id").distinct())
     return everything.join(theirs, "business_id", "left_semi")
+
+
+def _around_new_visits(everything: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The visits that visitors of a newly visited business made to the businesses of users with a new visit."""
+    visitors = materialize(matching(everything, fresh, "business_id").select("user_id").distinct())
+    return _businesses_of_users(everything, fresh).join(visitors, "user_id", "left_semi")
+
+
+def _as_baskets(visits: DataFrame) -> DataFrame:
+    return visits.selectExpr("user_id AS basket", "business_id AS item")

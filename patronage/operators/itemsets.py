@@ -16,7 +16,7 @@ from patronage.operators.overlap import overlapping_pairs
 from patronage.operators.prepare import active_pairs, as_interactions, distinct_keys
 from patronage.operators.support import with_support
 from patronage.plans.groups import Columns, in_columns, map_groups, type_of
-from patronage.plans.joins import pairs_within, probe_join
+from patronage.plans.joins import matching, pairs_within, probe_join, triangle_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 # A branch of the search with at most this many rows is finished inside one task.
@@ -77,6 +77,23 @@ def frequent_itemsets(
     return _search(baskets.withColumn("needed", F.lit(needed)), needed, scope, task_rows)
 
 
+def itemsets_raised_by(fresh: DataFrame, baskets: DataFrame, support: float) -> DataFrame:
+    """``items, support`` of at least those frequent sets whose support the ``fresh`` rows of ``baskets`` raised.
+
+    Such a set holds the item of a fresh row and lies within that row's basket. Each fresh item is
+    therefore searched only with the partners that it has in the baskets it was added to.
+    """
+    members = baskets.selectExpr("item AS set_id", "basket AS element")
+    pairs = overlapping_pairs(members, _whole(support), focus=fresh.select("item"))
+    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (added, item)")
+    newly, ever = (rows.withColumnRenamed("item", "added") for rows in (fresh, baskets))
+    raised = triangle_join(pairs, newly, "added", baskets, "item", via="basket").select("added", "item").distinct()
+    branches = materialize(triangle_join(raised, ever, "added", baskets, "item", via="basket"))
+    larger = frequent_itemsets(branches, support, scope=["added"])
+    larger = larger.selectExpr("sort_array(array_append(items, added)) AS items", "support").distinct()
+    return frequent_items(matching(baskets, fresh, "item"), support).drop("size").union(larger)
+
+
 def son_candidates(baskets: DataFrame, support: float, chunk: Column, task_rows: int = TASK_ROWS) -> DataFrame:
     """``items, size, n_chunks`` of the sets that are frequent in some chunk at its share of ``support``.
 

@@ -1,13 +1,19 @@
 """Jobs from files to files, and repeating them after a stop. All lines, broken ones too, are made up."""
 
 import json
+import random
 from contextlib import contextmanager
 
 import pytest
 
 from patronage.cli import main
 from patronage.jobs import loads, mining, predictions, refresh, reviews
+from patronage.operators.itemsets import itemsets_raised_by
+from patronage.operators.prepare import current_ratings
+from patronage.sources.lines import unpack_named_files
 from patronage.sources.store import AppendTable
+from patronage.sources.tables import SCHEMAS
+from tests import brute_force
 from tests.support import VISITS, assert_rows, frame, read_report, write_files
 
 REVIEW_LINES = [
@@ -72,7 +78,7 @@ def test_the_state_job(spark, tmp_path, out):
 
 def test_the_itemset_command(visit_files, out):
     main(["itemsets", "1", "2", visit_files, out])
-    paragraphs = "('a'), ('b'), ('c')\n\n('a, b'), ('b, c')\n"
+    paragraphs = "('a')\n('b')\n('c')\n\n('a, b')\n('b, c')\n"
     assert read_report(out) == f"Candidates:\n{paragraphs}\nFrequent Itemsets:\n{paragraphs}"
 
 
@@ -129,7 +135,7 @@ def test_a_stopped_review_load_is_completed_by_running_it_again(spark, tmp_path)
     for _ in range(2):
         loads.load_review_files(spark, *paths)
     assert_rows(loads.loaded_reviews(spark, paths[1]).read().select("line_no"), [(1,), (2,), (5,), (6,)])
-    rejected = loads.quarantine(spark, paths[2]).read().where("endswith(file_name, 'delivery-000.txt')")
+    rejected = loads.quarantine(spark, paths[2]).read().where("file_name = 'delivery-000.txt'")
     assert_rows(rejected.select("line_no", "raw_line"), [(3, REVIEW_LINES[2]), (4, "")])
 
 
@@ -142,6 +148,44 @@ def test_a_repeated_rating_load_takes_only_the_new_files(spark, tmp_path):
     assert_rows(rejected, [("bad_stars", "u,a,four"), ("missing_id", ",a,1")])
 
 
+def test_an_archive_keeps_its_names_and_numbers_and_is_loaded_once(spark, tmp_path, like_a_cluster):
+    lines = [(3, "b/é 1.csv", "u,a,4"), (7, "007", "u,a,four"), (8, "b/é 1.csv", ",a,1"), (20, "007", "u,a,4")]
+    lines += [(21, "", ""), *((100 + 2 * n, "007", f"u,b,{n}") for n in range(40))]
+    table, bad = str(tmp_path / "table"), str(tmp_path / "bad")
+    for archive in lines, lines[::-1]:
+        files = unpack_named_files(frame(spark, SCHEMAS["train_lines"], archive))
+        loads.load_rating_files(spark, files.folder, table, bad, files.line_numbers)
+    loaded = loads.loaded_ratings(spark, table).read().select("line_no", "file_name", "stars")
+    assert_rows(loaded, [(3, "b/é 1.csv", 4.0), (20, "007", 4.0), *((100 + 2 * n, "007", float(n)) for n in range(40))])
+    assert_rows(loads.quarantine(spark, bad).read().select("line_no", "file_name", "raw_line"), [*lines[1:3], lines[4]])
+
+
+def test_a_later_delivery_outranks_an_earlier_one_even_under_the_same_file_name(spark, tmp_path):
+    table, bad = str(tmp_path / "table"), str(tmp_path / "bad")
+    loads.load_rating_files(spark, write_files(tmp_path / "monday", [HEADER, "u,b,2"]), table, bad)
+    loads.load_rating_files(spark, write_files(tmp_path / "tuesday", ["u,b,5"]), table, bad)
+    assert_rows(current_ratings(loads.loaded_ratings(spark, table).read()), [("u", "b", 5.0)])
+
+
+def test_a_small_delivery_searches_only_the_sets_it_changes(spark, out, monkeypatch):
+    rng, searched = random.Random(7), []
+    pairs = [(f"u{user}", f"b{user // 12}-{n}") for user in range(72) for n in range(7) if rng.random() < 0.65]
+    new = pairs[50::110]
+    old = [pair for pair in pairs if pair not in new]
+
+    def recording(*arguments):
+        searched.append(itemsets_raised_by(*arguments))
+        return searched[-1]
+
+    monkeypatch.setattr(refresh, "itemsets_raised_by", recording)
+    for visits in old, new:
+        refresh.update_frequent_sets(frame(spark, VISITS, visits), out, 3)
+    before, after = ({(items, n) for items, _, n in brute_force.frequent_itemsets(rows, 3)} for rows in (old, pairs))
+    assert_rows(refresh.frequent_set_table(spark, out).read(), after)
+    assert_rows(*searched, after - before)
+    assert 0 < len(after - before) < len(after) / 5
+
+
 def test_merging_listings_twice_changes_nothing(spark, tmp_path):
     table, bad = loads.listing_table(spark, str(tmp_path / "table")), str(tmp_path / "bad")
     kept = [("b7", "TX", "Old", None), ("b7", "TX", "Old", None), (None, "TX", None, None)]
