@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import pearson
-from patronage.operators.overlap import most_popular, with_popularity
-from patronage.plans.joins import spread_join, triangle_join
-from patronage.plans.lineage import materialize
+from patronage.operators.overlap import most_popular, overlapping_pairs, with_popularity
+from patronage.plans.joins import lookup, probe_join, spread_join, triangle_join
+from patronage.plans.lineage import materialize, materialize_measured
 
-# Tails travel with every row of the pairing join, so they are kept short.
-_LONGEST_TAIL = 4
+# A tail of up to this many elements travels with every row of the pairing join; a longer one is looked up.
+CARRIED_TAIL = 4
 
 # What each co-rated entry, with values x and y, adds to the six sums.
 _TERMS = {
@@ -26,30 +26,32 @@ _TERMS = {
 }
 
 
-def user_similarity(ratings: DataFrame, min_common: int = 2, focus: DataFrame | None = None) -> DataFrame:
+def user_similarity(ratings: DataFrame, min_common: int = 2) -> DataFrame:
     """:func:`correlated_pairs` of users, over the businesses that both rated."""
     series = ratings.selectExpr("user_id AS set_id", "business_id AS element", "stars AS value")
-    return correlated_pairs(series, min_common, focus)
+    return correlated_pairs(series, min_common)
 
 
-def item_similarity(ratings: DataFrame, min_common: int = 2, focus: DataFrame | None = None) -> DataFrame:
+def item_similarity(ratings: DataFrame, min_common: int = 2) -> DataFrame:
     """:func:`correlated_pairs` of businesses, over the users who rated both."""
     series = ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value")
-    return correlated_pairs(series, min_common, focus)
+    return correlated_pairs(series, min_common)
 
 
-def correlated_pairs(series: DataFrame, min_common: int, focus: DataFrame | None = None) -> DataFrame:
+def correlated_pairs(series: DataFrame, min_common: int) -> DataFrame:
     """``a, b, n_common, pearson, mean_a, mean_b`` once for each pair with ``min_common`` common elements.
 
     ``series`` has rows ``set_id, element, value``. Pairs are found through heads, as described in
     :mod:`patronage.operators.overlap`; here the head that ends later meets the whole other set, so
-    what remains lies in both tails and is compared in place. With ``focus``, a one-column table of
-    set ids, only pairs that involve one of them are returned.
+    what remains lies in both tails and is compared in place.
     """
     if min_common < 1:
         raise ValueError("min_common must be at least 1.")
-    n_tail = min(min_common - 1, _LONGEST_TAIL)
-    linking = materialize(with_popularity(series, focus).where("popularity > 0"))
+    n_tail = min_common - 1
+    if n_tail > CARRIED_TAIL:
+        series = materialize(series)
+        return _correlate(series, overlapping_pairs(series.drop("value"), min_common))
+    linking = materialize(with_popularity(series).where("popularity > 0"))
     # Pairs are by far the most rows, so they carry a number in place of each id.
     sets = materialize(
         most_popular(linking, n_tail + 1, "element", "value").selectExpr(
@@ -68,9 +70,70 @@ def correlated_pairs(series: DataFrame, min_common: int, focus: DataFrame | None
 
 def correlate_businesses(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """The columns of :func:`correlated_pairs` for those distinct pairs ``a, b`` that share a rater."""
-    of_a = ratings.selectExpr("business_id AS a", "user_id", "stars AS x")
-    of_b = ratings.selectExpr("business_id AS b", "user_id", "stars AS y")
-    common = triangle_join(pairs.select("a", "b"), of_a, "a", of_b, "b", via="user_id")
+    return _correlate(ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value"), pairs)
+
+
+def correlate_with_raters(ratings: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each distinct ``user_id, business_id`` asked, the raters of the business who correlate with the user.
+
+    Adds ``neighbour_id``, who may be the user, ``n_common``, the correlation as ``weight``, and the
+    ``deviation`` of the neighbour's rating from their mean over the common businesses.
+    """
+    series = ratings.selectExpr("user_id AS set_id", "business_id AS element", "stars AS value")
+    found = _correlate_with_holders(series, asked.selectExpr("user_id AS a", "business_id AS element"))
+    request = "a AS user_id", "element AS business_id"
+    return found.selectExpr(*request, "b AS neighbour_id", "n_common", "pearson AS weight", "value - mean_b AS deviation")
+
+
+def correlate_with_rated(ratings: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each distinct ``user_id, business_id`` asked, the user's businesses that correlate with that one.
+
+    Adds ``neighbour_id``, which may be the business itself, ``n_common``, the correlation as ``weight``,
+    and the ``stars`` that the user gave the neighbour.
+    """
+    series = ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value")
+    found = _correlate_with_holders(series, asked.selectExpr("business_id AS a", "user_id AS element"))
+    request = "element AS user_id", "a AS business_id"
+    return found.selectExpr(*request, "b AS neighbour_id", "n_common", "pearson AS weight", "value AS stars")
+
+
+def _correlate_with_holders(series: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each asked ``a, element``, the sets ``b`` that hold the element and have a correlation with ``a``."""
+    holders = materialize(_needed_holders(series, asked))
+    correlations = _correlate(series, holders.select("a", "b").distinct())
+    return lookup(holders, correlations.where("pearson IS NOT NULL"), ["a", "b"])
+
+
+def _needed_holders(series: DataFrame, asked: DataFrame) -> DataFrame:
+    """``a, element, b, value``: at least those holders of an asked element that share two elements with ``a``.
+
+    Each request takes the shorter of two ways to them. It lists all holders of its element or, if that
+    is hot, the sets that its own set reaches through any element but its most popular.
+    """
+    popularity = series.groupBy("element").agg(F.expr("count(*) AS popularity"))
+    reaches = lookup(series, popularity, "element").groupBy(F.col("set_id").alias("a"))
+    reaches = reaches.agg(
+        F.expr("max(struct(popularity, element)).element AS most_popular"),
+        F.expr("sum(popularity) - max(popularity) AS reach"),
+    )
+    routed = lookup(lookup(asked, reaches.where("reach > 0"), "a"), popularity, "element")
+    routed, n_hot = materialize_measured(routed.selectExpr("*", "popularity > reach AS hot"), "count_if(hot)")
+
+    holders = series.withColumnRenamed("set_id", "b")
+    needed = spread_join(routed.where("NOT hot").select("a", "element"), holders, ["element"])
+    if not n_hot:
+        return needed
+    own = lookup(series.withColumnRenamed("set_id", "a"), routed.where("hot").select("a", "most_popular").distinct(), "a")
+    reached = spread_join(own.where("element <> most_popular").select("a", "element"), holders, ["element"])
+    reached = materialize(reached.select("a", "b").distinct())
+    hot = routed.where("hot").select("a", "element")
+    return needed.unionByName(probe_join(hot, reached, ["a"], holders, ["b", "element"]))
+
+
+def _correlate(series: DataFrame, pairs: DataFrame) -> DataFrame:
+    of_a = series.selectExpr("set_id AS a", "element", "value AS x")
+    of_b = series.selectExpr("set_id AS b", "element", "value AS y")
+    common = triangle_join(pairs.select("a", "b"), of_a, "a", of_b, "b", via="element")
     return common.groupBy("a", "b").agg(*_sums()).select("a", "b", *_statistics())
 
 
@@ -79,7 +142,7 @@ def _sums_outside_tails(rows: DataFrame, n_tail: int) -> DataFrame:
     slots = range(n_tail)
 
     def side(name: str, value: str) -> list[str]:
-        own = (f"{column} AS {name}_{column}" for column in ("code", "boundary", "in_focus"))
+        own = (f"{column} AS {name}_{column}" for column in ("code", "boundary"))
         tail = (f"get(tail, {at}).{field} AS {name}_{field}_{at}" for at in slots for field in ("element", "value"))
         return ["element", f"value AS {value}", *own, *tail]
 
@@ -92,7 +155,6 @@ def _sums_outside_tails(rows: DataFrame, n_tail: int) -> DataFrame:
     return (
         spread_join(heads.selectExpr(side("a", "x")), rows.selectExpr(side("b", "y")), ["element"])
         .where("a_boundary > b_boundary OR (a_boundary = b_boundary AND a_code > b_code)")
-        .where("a_in_focus OR b_in_focus")
         .groupBy("a_code", "b_code")
         .agg(*_sums(), *map(F.expr, tail_values))
     )

@@ -6,16 +6,13 @@ from pyspark.sql import functions as F
 from patronage.functions.sets import fingerprint, jaccard_index
 from patronage.operators.graph.components import connected_components
 from patronage.operators.overlap import CROWDED, with_popularity
-from patronage.plans.joins import lookup, matching, probe_join, spread_join
+from patronage.plans.joins import lookup, matching, probe_join, spread_join, triangle_join
 from patronage.plans.lineage import materialize
 from patronage.plans.ranking import number_in_shards, top_k
 
 # A larger set is ordered in several shards, each in its own task.
 SORTED_SHARD = 50_000
 
-# The most popular elements are tracked as the bits of one signed 64-bit mask.
-MASK_BITS = 63
-
 
 def set_sizes(members: DataFrame) -> DataFrame:
     """``set_id, size``."""
@@ -89,29 +86,35 @@ def similarity_groups(members: DataFrame, threshold: float = 0.5) -> DataFrame:
     return connected_components(materialize(alike.unionByName(same)))
 
 
-def with_hot_masks(members: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Give each of the most crowded elements a ``bit`` (0 for the others).
+def with_hot_patterns(members: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Add each element's ``heat``: its number of sets if that is above ``crowded``, else 0.
 
-    Each row also gets its set's ``size``, ``fingerprint`` and ``mask`` of such bits, so that the hot
-    elements common to two sets can be counted without a join.
+    Each row also gets its set's ``size``, ``fingerprint`` and ``pattern``, a hash of its hot elements
+    that is 0 without any. There may be any number of hot elements, and no row lists them.
     """
-    bits = (
-        members.groupBy("element")
-        .count()
-        .where(f"count > {crowded}")
-        .orderBy(F.desc("count"), "element")
-        .limit(MASK_BITS)
-        .agg(F.expr("sort_array(collect_list(struct(-count, element))).element AS hottest_first"))
-        .selectExpr("posexplode(hottest_first) AS (at, element)")
-        .selectExpr("element", "shiftleft(1L, at) AS bit")
-    )
-    rows = members.join(F.broadcast(bits), "element", "left").fillna(0, "bit")
+    hot = materialize(members.groupBy("element").agg(F.expr("count(*) AS heat")).where(f"heat > {crowded}"))
+    rows = members.join(hot, "element", "left").fillna(0, "heat")
     sets = rows.groupBy("set_id").agg(
-        F.expr("count(*) AS size"), F.expr("bit_or(bit) AS mask"), fingerprint("element").alias("fingerprint")
+        F.expr("count(*) AS size"),
+        F.expr("bit_xor(if(heat > 0, xxhash64(element), 0)) AS pattern"),
+        fingerprint("element").alias("fingerprint"),
     )
     return materialize(lookup(rows, sets, "set_id"))
 
 
+def with_hot_overlap(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``n_hot``, the number of hot elements in both ``pattern_a`` and ``pattern_b``.
+
+    ``rows`` come from :func:`with_hot_patterns`. Each two patterns are compared once.
+    """
+    pairs, patterns = materialize(pairs), ["pattern_a", "pattern_b"]
+    held = materialize(rows.where("heat > 0").select("pattern", "element").distinct())
+    of_a, of_b = (held.toDF(pattern, "element") for pattern in patterns)
+    common = triangle_join(pairs.select(patterns).distinct(), of_a, "pattern_a", of_b, "pattern_b", via="element")
+    counts = common.groupBy(patterns).agg(F.expr("count(*) AS n_hot"))
+    return lookup(pairs, counts, patterns, "left").fillna(0, "n_hot")
+
+
 def nearest_sets(members: DataFrame, k: int, crowded: int = CROWDED) -> DataFrame:
     """``a, rank, b, n_shared, similarity``: exactly the ``k`` most similar sets that overlap each set.
 
@@ -119,21 +122,25 @@ def nearest_sets(members: DataFrame, k: int, crowded: int = CROWDED) -> DataFram
     the same hotter elements differ only in size, so only the ``k + 1`` smallest of them can be
     anyone's neighbour. The same holds among identical sets, whatever the element.
     """
-    rows = with_hot_masks(members, crowded)
-    rivals = ["element", F.expr("if(bit = 0, 0, mask & (bit - 1))"), F.expr("if(bit = 0, fingerprint, NULL)")]
-    offered = top_k(rows, rivals, ["size", "set_id"], k + 1)
-    met = spread_join(
-        rows.selectExpr("element", "bit", "set_id AS a", "size AS size_a", "mask AS mask_a"),
-        materialize(offered.selectExpr("element", "set_id AS b", "size AS size_b", "mask AS mask_b")),
+    rows = with_hot_patterns(members, crowded)
+    met = _meetings(rows, k).where("a <> b").groupBy("a", "b", "size_a", "size_b", "pattern_a", "pattern_b")
+    counted = with_hot_overlap(met.agg(F.expr("count_if(heat = 0) AS n_ordinary")), rows)
+    shared = counted.withColumn("n_shared", F.expr("n_ordinary + n_hot"))
+    scored = shared.withColumn("similarity", jaccard_index("n_shared", "size_a", "size_b"))
+    return top_k(scored, ["a"], [F.desc("similarity"), "b"], k).select("a", "rank", "b", "n_shared", "similarity")
+
+
+def _meetings(rows: DataFrame, k: int) -> DataFrame:
+    """Each membership of a set ``a`` with those sets ``b`` of its element that no ``k + 1`` rivals outdo."""
+    hotter = "bit_xor(xxhash64(element)) OVER (PARTITION BY set_id ORDER BY heat DESC, element)"
+    by_hotter_elements = rows.where("heat > 0").withColumn("rivals", F.expr(hotter))
+    by_all_elements = rows.where("heat = 0").withColumn("rivals", F.xxhash64("fingerprint"))
+    offered = top_k(by_hotter_elements.union(by_all_elements), ["element", "rivals"], ["size", "set_id"], k + 1)
+    return spread_join(
+        rows.selectExpr("element", "heat", "set_id AS a", "size AS size_a", "pattern AS pattern_a"),
+        materialize(offered.selectExpr("element", "set_id AS b", "size AS size_b", "pattern AS pattern_b")),
         ["element"],
     )
-    scored = (
-        met.where("a <> b")
-        .groupBy("a", "b", "size_a", "size_b")
-        .agg(F.expr("count_if(bit = 0) + max(bit_count(mask_a & mask_b)) AS n_shared"))
-        .select("a", "b", "n_shared", jaccard_index("n_shared", "size_a", "size_b").alias("similarity"))
-    )
-    return top_k(scored, ["a"], [F.desc("similarity"), "b"], k).select("a", "rank", "b", "n_shared", "similarity")
 
 
 def _with_remaining(members: DataFrame, focus: DataFrame | None, shard_size: int) -> DataFrame:

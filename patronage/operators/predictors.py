@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import TIE_DECIMALS, clamp, highest_first
 from patronage.functions.sets import jaccard_index
-from patronage.operators.correlation import correlate_businesses, item_similarity, user_similarity
-from patronage.operators.jaccard import with_hot_masks
+from patronage.operators.correlation import correlate_businesses, correlate_with_rated, correlate_with_raters
+from patronage.operators.jaccard import with_hot_overlap, with_hot_patterns
 from patronage.operators.overlap import CROWDED
 from patronage.operators.prepare import PAIR, distinct_keys
 from patronage.plans.joins import lookup, matching, spread_join, triangle_join
-from patronage.plans.lineage import materialize
+from patronage.plans.lineage import materialize, union_all
 from patronage.plans.ranking import top_k
 
 # Predictions when nothing is known, the weight of an uncorrelated business, and the rating scale.
@@ -64,24 +64,10 @@ def predict_user_based(
     businesses, so the raters of a hot business are never compared on its account alone.
     """
     ratings = materialize(ratings)
-    asked = distinct_keys(requests, *PAIR)
-    others = (
-        user_similarity(ratings, focus=asked.select("user_id"))
-        .where("pearson <> 0")
-        .selectExpr("stack(2, a, b, mean_b, b, a, mean_a) AS (user_id, rater, rater_mean)", "pearson AS weight")
-    )
-    themselves = (
-        ratings.groupBy("user_id")
-        .agg(F.expr("avg(stars) AS rater_mean"), F.expr("min(stars) < max(stars) AS varies"))
-        .where("varies")
-        .selectExpr("user_id", "user_id AS rater", "rater_mean", "1D AS weight")
-    )
-    neighbours = materialize(others.unionByName(themselves))
-    raters = ratings.withColumnRenamed("user_id", "rater")
     sums = (
-        triangle_join(asked, neighbours, "user_id", raters, "business_id", via="rater")
+        correlate_with_raters(ratings, distinct_keys(requests, *PAIR))
         .groupBy(PAIR)
-        .agg(F.expr("sum(weight * (stars - rater_mean)) AS weighted"), F.expr("sum(abs(weight)) AS weights"))
+        .agg(F.expr("sum(weight * deviation) AS weighted"), F.expr("sum(abs(weight)) AS weights"))
     )
     known = _with_mean(ratings, lookup(requests, sums.where(_INFORMATIVE), PAIR, "left"), "user")
     prediction = F.coalesce(clamp("user_mean + weighted / weights", bounds), "user_mean", F.lit(float(default)))
@@ -95,13 +81,13 @@ def predict_item_based(ratings: DataFrame, requests: DataFrame, default_weight:
     a correlation weighs ``default_weight``. Most do, so their part is taken from the user's totals
     and only the correlated ones are joined. Without any term the baseline is used.
     """
-    ratings = materialize(ratings.select(*PAIR, "stars"))
     summed = materialize(ratings.groupBy(PAIR).agg(F.expr("sum(stars) AS stars"), F.expr("count(*) AS n")))
     asked = distinct_keys(requests, *PAIR)
-    correlated = _both_ways(item_similarity(summed, focus=asked.select("business_id")).where("pearson <> 0"))
-    itself = asked.selectExpr("business_id", "business_id AS neighbour_id", "0D AS weight").distinct()
+    correlated = correlate_with_rated(summed, asked).where("weight <> 0 AND neighbour_id <> business_id")
+    itself = asked.selectExpr(*PAIR, "business_id AS neighbour_id", "0D AS weight")
     sums = (
-        _rated_neighbours(summed, asked, correlated.unionByName(itself))
+        itself.union(correlated.select(itself.columns))
+        .join(summed.withColumnRenamed("business_id", "neighbour_id"), ["user_id", "neighbour_id"])
         .groupBy(PAIR)
         .agg(
             F.expr("sum(n * stars * weight) AS joined_weighted"),
@@ -110,14 +96,18 @@ def predict_item_based(ratings: DataFrame, requests: DataFrame, default_weight:
             F.expr("sum(n) AS joined_n"),
         )
     )
-    totals = summed.groupBy("user_id").agg(F.expr("sum(n * stars) AS all_stars"), F.expr("sum(n) AS all_n"))
-    known = lookup(lookup(requests, sums, PAIR, "left"), totals, "user_id", "left").selectExpr(
-        *requests.columns,
+    users = summed.groupBy("user_id").agg(
+        F.expr("sum(n * stars) AS all_stars"), F.expr("sum(n) AS all_n"), F.expr("sum(stars) / sum(n) AS user_mean")
+    )
+    businesses = summed.groupBy("business_id").agg(F.expr("sum(stars) / sum(n) AS business_mean"))
+    known = lookup(lookup(requests, sums, PAIR, "left"), users, "user_id", "left").selectExpr(
+        "*",
         f"nvl(joined_weighted, 0) + double({default_weight}) * (all_stars - nvl(joined_stars, 0)) AS weighted",
         f"nvl(joined_weights, 0) + double({abs(default_weight)}) * (all_n - nvl(joined_n, 0)) AS weights",
     )
+    known = baseline_of_means(lookup(known, businesses, "business_id", "left"))
     prediction = f"if(business_mean IS NOT NULL AND {_INFORMATIVE}, abs(weighted / weights), baseline) AS prediction"
-    return with_baseline(ratings, known).selectExpr(*requests.columns, prediction)
+    return known.selectExpr(*requests.columns, prediction)
 
 
 def item_neighbours(ratings: DataFrame, requests: DataFrame, default_weight: float = DEFAULT_WEIGHT) -> DataFrame:
@@ -148,9 +138,8 @@ def predict_from_top_neighbours(ratings: DataFrame, requests: DataFrame, k: int
     Adds ``n_neighbours`` too. ``ratings`` has one row per pair.
     """
     ratings = materialize(ratings)
-    asked = distinct_keys(requests, *PAIR)
-    correlated = item_similarity(ratings, min_common, asked.select("business_id"))
-    neighbours = _rated_neighbours(ratings, asked, _both_ways(correlated.where(f"round(pearson, {TIE_DECIMALS}) > 0")))
+    correlated = correlate_with_rated(ratings, distinct_keys(requests, *PAIR)).where("neighbour_id <> business_id")
+    neighbours = correlated.where(f"n_common >= {min_common} AND round(weight, {TIE_DECIMALS}) > 0")
     best = top_k(neighbours, PAIR, [highest_first("weight"), "neighbour_id"], k)
     return _weighted_mean(ratings, requests, best.selectExpr(*PAIR, "1 AS n", "weight", "weight * stars AS weighted"))
 
@@ -159,30 +148,33 @@ def predict_by_overlap(ratings: DataFrame, requests: DataFrame, crowded: int = C
     """The mean of the user's other ratings weighted by Jaccard overlap of raters, else the baseline.
 
     Adds ``n_neighbours`` too. ``ratings`` has one row per pair. A user who rated nearly everything
-    makes all businesses overlap. That part of a weight depends only on two sizes and masks of hot
-    users, so it is summed per size and mask; pairs that share an ordinary user then correct it.
+    makes all businesses overlap. That part of a weight depends only on two sizes and patterns of hot
+    users, so it is summed per size and pattern; pairs that share an ordinary user then correct it.
     """
-    rows = with_hot_masks(ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars"), crowded)
-    rated = rows.selectExpr("element AS user_id", "set_id AS business_id", "stars", "size", "mask", "bit")
-    businesses = rated.selectExpr("business_id", "size AS own_size", "mask AS own_mask").distinct()
+    rows = with_hot_patterns(ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars"), crowded)
+    rated = rows.withColumnsRenamed({"element": "user_id", "set_id": "business_id", "pattern": "pattern_b"})
+    rated = rated.drop("fingerprint")
+    businesses = rated.selectExpr("business_id", "size AS own_size", "pattern_b AS pattern_a").distinct()
     asked = materialize(lookup(distinct_keys(requests, *PAIR), businesses, "business_id"))
-    return _weighted_mean(rated, requests, _hot_overlap_terms(rated, asked).unionByName(_corrections(rated, asked)))
 
+    terms = with_hot_overlap(union_all([_by_hot_users(rated, asked), _by_ordinary_users(rated, asked)], pad=True), rows)
+    terms = terms.withColumn("n_shared", F.expr("if(is_itself, 0, n_hot + n_ordinary)"))
+    by_hot_users, by_all_users = (jaccard_index(shared, "size", "own_size") for shared in ("n_hot", "n_shared"))
+    n = F.expr("if(n_shared IS NULL, n_alike * int(n_hot > 0), int(n_shared > 0) - int(n_hot > 0))")
+    terms = terms.withColumns({"n": n, "weight": F.nvl(by_all_users - by_hot_users, by_hot_users)})
+    return _weighted_mean(rated, requests, terms.withColumn("weighted", F.expr("weight * stars")))
 
-def _hot_overlap_terms(rated: DataFrame, asked: DataFrame) -> DataFrame:
-    """The terms of each asked pair as if businesses shared only their hot users."""
-    alike = rated.where("mask <> 0").groupBy("user_id", "size", "mask")
-    alike = materialize(alike.agg(F.expr("count(*) AS n"), F.expr("sum(stars) AS stars")))
-    return (
-        _with_hot_overlap(spread_join(asked.where("own_mask <> 0"), alike, ["user_id"]))
-        .where("n_hot > 0")
-        .selectExpr(*PAIR, "n", "hot_overlap * n AS weight", "hot_overlap * stars AS weighted")
-    )
+
+def _by_hot_users(rated: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each asked pair with the number and the total stars of its user's businesses of each size and pattern."""
+    alike = rated.where("pattern_b <> 0").groupBy("user_id", "size", "pattern_b")
+    alike = materialize(alike.agg(F.expr("count(*) AS n_alike"), F.expr("sum(stars) AS stars")))
+    return spread_join(asked.where("pattern_a <> 0"), alike, ["user_id"])
 
 
-def _corrections(rated: DataFrame, asked: DataFrame) -> DataFrame:
-    """Terms that add the ordinary users' share of each overlap and take out the asked business itself."""
-    ordinary = rated.where("bit = 0").select(PAIR)
+def _by_ordinary_users(rated: DataFrame, asked: DataFrame) -> DataFrame:
+    """Each asked pair with those of its user's businesses that share ordinary raters with it, or are itself."""
+    ordinary = rated.where("heat = 0").select(PAIR)
     shared = (
         spread_join(matching(ordinary, asked, "business_id"), ordinary.toDF("user_id", "neighbour_id"), ["user_id"])
         .where("business_id <> neighbour_id")
@@ -190,17 +182,9 @@ def _corrections(rated: DataFrame, asked: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_ordinary"))
     )
     itself = asked.selectExpr("business_id", "business_id AS neighbour_id", "0L AS n_ordinary").distinct()
-    return (
-        _with_hot_overlap(_rated_neighbours(rated, asked, shared.unionByName(itself)))
-        .withColumn("n_shared", F.expr("if(business_id = neighbour_id, 0, n_hot + n_ordinary)"))
-        .withColumn("weight", jaccard_index("n_shared", "size", "own_size") - F.col("hot_overlap"))
-        .selectExpr(*PAIR, "int(n_shared > 0) - int(n_hot > 0) AS n", "weight", "weight * stars AS weighted")
-    )
-
-
-def _with_hot_overlap(pairs: DataFrame) -> DataFrame:
-    counted = pairs.withColumn("n_hot", F.expr("bit_count(mask & own_mask)"))
-    return counted.withColumn("hot_overlap", jaccard_index("n_hot", "size", "own_size"))
+    own, links = rated.withColumnRenamed("business_id", "neighbour_id"), materialize(shared.unionByName(itself))
+    found = triangle_join(asked, own, "user_id", links, "business_id", via="neighbour_id")
+    return found.withColumn("is_itself", F.expr("business_id = neighbour_id")).drop("neighbour_id", "heat")
 
 
 def _with_mean(ratings: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
@@ -208,16 +192,6 @@ def _with_mean(ratings: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     return lookup(requests, means, f"{kind}_id", "left")
 
 
-def _both_ways(correlated: DataFrame) -> DataFrame:
-    return correlated.selectExpr("stack(2, a, b, b, a) AS (business_id, neighbour_id)", "pearson AS weight")
-
-
-def _rated_neighbours(ratings: DataFrame, asked: DataFrame, links: DataFrame) -> DataFrame:
-    """For each asked pair, the ``links`` of its business that lead to one its user rated."""
-    own = ratings.withColumnRenamed("business_id", "neighbour_id")
-    return triangle_join(asked, own, "user_id", materialize(links), "business_id", via="neighbour_id")
-
-
 def _weighted_mean(ratings: DataFrame, requests: DataFrame, terms: DataFrame) -> DataFrame:
     """Add up each pair's ``n, weight, weighted`` terms; without neighbours the baseline is used."""
     sums = terms.groupBy(PAIR).agg(

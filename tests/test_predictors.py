@@ -2,11 +2,12 @@
 
 import random
 import statistics
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from patronage.operators import correlation, evaluation, predictors
+from patronage.plans import joins
 from tests import brute_force
 from tests.support import RATINGS, VISITS, assert_rows, frame
 
@@ -82,9 +83,17 @@ def test_correlations_use_every_common_business(spark, min_common):
     assert_rows(pairs.selectExpr("least(a, b)", "greatest(a, b)", "n_common", "pearson"), expected)
 
 
-@pytest.mark.parametrize("crowded", [0, 8], ids=["all hot", "some hot"])
-def test_overlap_weights_are_exact_with_hot_users(spark, crowded):
-    table = skewed_ratings()
+def many_raters() -> dict:
+    rng = random.Random(9)
+    return {f"u{user}": {f"b{n}": rng.randint(1, 5) for n in rng.sample(range(30), 4)} for user in range(200)}
+
+
+@pytest.mark.parametrize(
+    ("table", "crowded"),
+    [(skewed_ratings(), 0), (skewed_ratings(), 8), (many_raters(), 3)],
+    ids=["all hot", "some hot", "two hundred hot"],
+)
+def test_overlap_weights_are_exact_with_hot_users(spark, table, crowded):
     raters = brute_force.group((business, user) for user, own in table.items() for business in own)
     expected = []
     for user, own in table.items():
@@ -106,3 +115,35 @@ def test_the_raters_of_a_hot_business_are_not_all_compared(spark):
     ratings = users.selectExpr("user_id", "stack(2, 'hot', 5D, string(id div 2), 1D) AS (business_id, stars)")
     predicted = predictors.predict_user_based(ratings, users.selectExpr("user_id", "'hot' AS business_id"))
     assert_rows(predicted.groupBy("prediction").count(), [(5.0, 30_000)])
+
+
+def test_requested_correlations_are_complete_on_both_routes(spark):
+    table, expected = skewed_ratings(), []
+    requests = [(user, f"b{rank}") for user in [*table, "unknown"] for rank in range(25)]
+    for (user, business), (rater, theirs) in product(requests, table.items()):
+        common = sorted(table.get(user, {}).keys() & theirs.keys())
+        x, y = [table[user][shared] for shared in common], [theirs[shared] for shared in common]
+        if business in theirs and len(set(x)) > 1 and len(set(y)) > 1:
+            deviation = theirs[business] - statistics.fmean(y)
+            expected.append((user, business, rater, len(common), statistics.correlation(x, y), deviation))
+    assert_rows(correlation.correlate_with_raters(ratings_of(spark, table), frame(spark, VISITS, requests)), expected)
+
+
+@pytest.mark.parametrize(
+    ("predict", "many", "hot"),
+    [(predictors.predict_user_based, "user_id", "business_id"), (predictors.predict_item_based, "business_id", "user_id")],
+)
+def test_two_hot_ids_keep_the_joins_linear(spark, monkeypatch, predict, many, hot):
+    """4,000 ids share two hot ones, which would make 32 million rows; each is asked about one that only twins share."""
+    spread_join, n_joined = joins.spread_join, []
+
+    def counting(*arguments):
+        n_joined.append(spread_join(*arguments).count())
+        return spread_join(*arguments)
+
+    for module in joins, correlation:
+        monkeypatch.setattr(module, "spread_join", counting)
+    ids = spark.range(4000).selectExpr(f"string(id) AS {many}", "id")
+    ratings = ids.selectExpr(many, f"stack(3, 'hot', 5D, 'hotter', id % 4 + 0D, string(id div 2), 1D) AS ({hot}, stars)")
+    assert predict(ratings, ids.selectExpr(many, f"string((id div 2 + 1) % 2000) AS {hot}")).count() == 4000
+    assert sum(n_joined) == 4000 * (2 + 2 * 3)
