@@ -73,14 +73,15 @@ def similar_items(
 
     A pair of similarity ``s`` is missed with probability ``(1 - s ** width) ** bands``, which by
     default is 4 in 100 million at 0.5. A bucket of more than ``crowded`` sets is not paired up: its
-    sets go through the exact join instead, which finds all their similar pairs.
+    sets go through the exact join instead, and the similar pairs that agree on a band are kept.
     """
-    colliding = _colliding(lsh_bands(minhash_signatures(members, bands * width), width))
+    signatures = minhash_signatures(members, bands * width)
+    colliding = _colliding(lsh_bands(signatures, width))
     candidates = pairs_within(colliding.where(f"n_sets <= {crowded}"), _BUCKET, "set_id").select("a", "b").distinct()
     verified = jaccard(materialize(candidates), members).where(F.col("similarity") >= threshold)
     crowd = materialize(matching(members, colliding.where(f"n_sets > {crowded}"), "set_id"))
-    found = (pairs.select("a", "b", "similarity") for pairs in (verified, similar_sets(crowd, threshold)))
-    return union_all(found).distinct()
+    banded = _with_agreement(similar_sets(crowd, threshold), signatures).where(_agrees_on_a_band(str(width)))
+    return union_all(pairs.select("a", "b", "similarity") for pairs in (verified, banded)).distinct()
 
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -104,8 +105,7 @@ def compare_band_widths(members: DataFrame, widths: Sequence[int], threshold: fl
     similar = _with_agreement(different.selectExpr("a", "b", "n_a * n_b AS n_similar").union(identical), signatures)
 
     each_width = f"explode(array({', '.join(map(str, widths))})) AS band_width"
-    in_some_band = """exists(sequence(1, size(agrees) - band_width + 1, band_width),
-                             start -> NOT array_contains(slice(agrees, start, band_width), false))"""
+    in_some_band = _agrees_on_a_band("band_width")
     parts = [
         members.sparkSession.sql(f"SELECT {each_width}, 0L AS n_partners, 0L AS n_similar, 0L AS n_found"),
         _candidate_partners(signatures.join(weights, "set_id", "left"), widths),
@@ -138,6 +138,11 @@ def _with_agreement(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return signed.selectExpr(*pairs.columns, "zip_with(of_a, of_b, (x, y) -> x = y) AS agrees")
 
 
+def _agrees_on_a_band(width: str) -> str:
+    return f"""exists(sequence(1, size(agrees) - {width} + 1, {width}),
+                      start -> NOT array_contains(slice(agrees, start, {width}), false))"""
+
+
 def _candidate_partners(signatures: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Rows ``band_width, n_partners`` that add up to twice the number of candidate pairs.
 

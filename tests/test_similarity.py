@@ -21,6 +21,13 @@ def skewed_sets() -> list[tuple[str, str]]:
     return pairs + [(f"huge{n}", f"e{rank}") for n in (0, 9) for rank in range(n, 45)] + [("alone", "own")]
 
 
+def nearest(overlaps) -> list[tuple]:
+    offers = brute_force.group((a, (-score, b, n)) for x, y, n, score in overlaps for a, b in ((x, y), (y, x)))
+    return [
+        (a, rank, b, n, -score) for a, own in offers.items() for rank, (score, b, n) in enumerate(sorted(own)[:3], 1)
+    ]
+
+
 PAIRS = skewed_sets()
 OVERLAPS = brute_force.overlaps(PAIRS)
 
@@ -67,11 +74,19 @@ def test_thresholds_that_admit_every_pair_are_refused(members):
 
 @pytest.mark.parametrize("crowded", [1, 15, 1000], ids=["all hot", "some hot", "none hot"])
 def test_nearest_sets_are_exact(members, crowded):
-    offers = brute_force.group((a, (-score, b, n)) for x, y, n, score in OVERLAPS for a, b in ((x, y), (y, x)))
-    expected = [
-        (a, rank, b, n, -score) for a, own in offers.items() for rank, (score, b, n) in enumerate(sorted(own)[:3], 1)
-    ]
-    assert_rows(jaccard.nearest_sets(members, 3, crowded), expected)
+    assert_rows(jaccard.nearest_sets(members, 3, crowded), nearest(OVERLAPS))
+
+
+def test_nearest_sets_are_exact_with_hundreds_of_hot_elements(spark):
+    rng = random.Random(8)
+    pairs = [(f"s{n}", f"e{element}") for element in range(200) for n in rng.sample(range(150), rng.randint(4, 9))]
+    assert_rows(jaccard.nearest_sets(frame(spark, MEMBERS, pairs), 3, crowded=3), nearest(brute_force.overlaps(pairs)))
+
+
+def test_the_two_hundredth_hot_element_costs_no_more_than_the_first(spark):
+    members = spark.range(200 * 300).selectExpr("string(id) AS set_id", "explode(array(id div 300, -1 - id)) AS element")
+    meetings = jaccard._meetings(jaccard.with_hot_patterns(members), k=5).where("heat > 0")
+    assert_rows(meetings.groupBy("element").count(), [(element, 300 * 6) for element in range(200)])
 
 
 def test_a_hot_element_counts_but_forms_no_pairs(crowd):
@@ -96,6 +111,14 @@ def test_banding_finds_the_similar_pairs(members, crowded):
     assert_rows(minhash.similar_items(members, crowded=crowded), expected)
 
 
+def test_crowded_buckets_give_only_pairs_that_share_a_band(members):
+    bands = {name: (values[:2], values[2:]) for name, values in minhash.minhash_signatures(members, 4).collect()}
+    similar = [(a, b, score) for a, b, _, score in OVERLAPS if score >= 0.3]
+    expected = [(a, b, score) for a, b, score in similar if any(x == y for x, y in zip(bands[a], bands[b]))]
+    assert 0 < len(expected) < len(similar)
+    assert_rows(minhash.similar_items(members, 0.3, bands=2, width=2, crowded=2), expected)
+
+
 def test_bands_drop_a_remainder(spark):
     signatures = frame(spark, "set_id string, signature array<bigint>", [("s", [1, 2, 3, 4, 5]), ("short", [1])])
     assert_rows(minhash.lsh_bands(signatures), [("s", 0, [1, 2]), ("s", 1, [3, 4])])
