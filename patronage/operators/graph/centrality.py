@@ -20,6 +20,7 @@ from patronage.operators.graph.build import arcs, vertices
 from patronage.operators.graph.components import by_component
 from patronage.operators.graph.search import credit_flows, search_levels
 from patronage.plans.groups import Columns, map_groups, type_of
+from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.plans.ranking import with_position
 
@@ -67,8 +68,8 @@ def estimate_edge_betweenness(
 ) -> DataFrame:
     """An unbiased estimate of :func:`edge_betweenness` from a sample of roots.
 
-    A component of ``n`` vertices is searched from ``growth * sqrt(n)`` of them but from at least
-    ``min_roots``, so small components are exact.
+    A component of ``n`` vertices is searched from about ``growth * sqrt(n)`` of them, or about
+    ``min_roots`` if that is more, so small components are exact. Roots are drawn by a hash of their id.
     """
     n_roots = f"least(n_vertices, greatest({min_roots}, ceil({growth} * sqrt(n_vertices))))"
     of_longer_paths = _edge_scores(by_component(edges), task_edges, n_roots, sampled=True)
@@ -118,9 +119,20 @@ def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool)
         flows = credit_flows(large, levels, sampled)
         parts.append(flows.selectExpr("least(parent, child) AS src", "greatest(parent, child) AS dst", "credit"))
     credits = union_all(parts).groupBy("src", "dst").agg(F.expr("sum(credit) AS credit"))
-    return graph.join(credits, ["src", "dst"], "left").selectExpr(
-        "component", "src", "dst", f"nvl(credit, 0) * (n_vertices / {n_roots}) AS betweenness"
-    )
+    scored = graph.join(credits, ["src", "dst"], "left").fillna(0, "credit")
+    if sampled:
+        drawn = _roots(graph, n_roots).groupBy("component").agg(F.expr("count(*) AS n_drawn"))
+        scored = lookup(scored, drawn, "component", "left")
+        scored = scored.withColumn("credit", F.expr("credit * nvl(n_vertices / n_drawn, 0)"))
+    return scored.selectExpr("component", "src", "dst", "credit AS betweenness")
+
+
+def _is_root(vertex: str, n_roots: str) -> str:
+    return f"pmod(xxhash64({vertex}), n_vertices) < {n_roots}"
+
+
+def _roots(graph: DataFrame, n_roots: str) -> DataFrame:
+    return arcs(graph, "component", "n_vertices").drop("neighbour").where(_is_root("id", n_roots)).distinct()
 
 
 def _in_tasks(
@@ -134,15 +146,17 @@ def _in_tasks(
 
     def search(key: dict, edges: pa.Table) -> Iterator[Columns]:
         ids, src, dst = encode_edges(edges)
-        roots = np.random.default_rng(0).permutation(len(ids))[: key["n_roots"]]
-        return step(_Work(ids, src, dst, roots[key["first_root"] :][:ROOTS_PER_TASK]))
+        roots = np.union1d(src[edges["from_root"].to_numpy()], dst[edges["to_root"].to_numpy()])
+        own = roots[key["batch"] :: key["n_batches"]]
+        return step(_Work(ids, src, dst, own)) if own.size else iter(())
 
+    ends = f"{_is_root('src', n_roots)} AS from_root", f"{_is_root('dst', n_roots)} AS to_root"
     copies = (
         graph.where(f"n_edges <= {task_edges}")
-        .selectExpr("component", "src", "dst", f"{n_roots} AS n_roots")
-        .selectExpr("*", f"explode(sequence(0, n_roots - 1, {ROOTS_PER_TASK})) AS first_root")
+        .selectExpr("component", "src", "dst", *ends, f"ceil({n_roots} / {ROOTS_PER_TASK}) AS n_batches")
+        .selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
     )
-    return map_groups(copies, ["component", "n_roots", "first_root"], search, schema.format(id=type_of(graph, "src")))
+    return map_groups(copies, ["component", "n_batches", "batch"], search, schema.format(id=type_of(graph, "src")))
 
 
 def _by_joins(
@@ -152,8 +166,7 @@ def _by_joins(
     large = graph.where(f"n_edges > {task_edges}")
     if large.isEmpty():
         return
-    drawn = arcs(large, "n_vertices").drop("neighbour").where(f"pmod(xxhash64(id), n_vertices) < {n_roots}")
-    roots, n_rows = materialize_measured(drawn.distinct(), "nvl(sum(double(n_vertices)), 0)")
+    roots, n_rows = materialize_measured(_roots(large, n_roots), "nvl(sum(double(n_vertices)), 0)")
     n_waves = math.ceil(n_rows / WAVE_ROWS)
     for wave in range(n_waves):
         yield large, search_levels(large, roots.where(f"pmod(xxhash64(1, id), {n_waves}) = {wave}"))
