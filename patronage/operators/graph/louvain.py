@@ -3,11 +3,19 @@
 At each level vertices move to the neighbouring community that raises modularity most, and the
 communities become the next level's vertices. No community spans two components, so components are
 optimised side by side. One too large for a task goes through levels of joins until it fits.
-"""
 
-from collections import defaultdict
+Joins and tasks follow one rule, sweep after sweep, until no vertex can gain:
+
+1. Every vertex proposes its best move. Proposals rank by ``slack``, their gain per unit of degree.
+2. A community either gives or receives in this sweep, as the best proposal that touches it asks.
+3. A move from a giver to a receiver is made if its slack exceeds the degrees of the better such moves
+   that leave its source or enter its target, for then it gains whatever those do.
+
+The best move is always made and modularity rises with every sweep. Ties go by a hash of the ids.
+"""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +28,9 @@ from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
 
 TASK_EDGES = 200_000
-JOINED_SWEEPS = 8
 
 
-def louvain(edges: DataFrame, task_edges: int = TASK_EDGES, sweeps: int = JOINED_SWEEPS) -> DataFrame:
+def louvain(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``id, community, size``, a community being named after its smallest id."""
     # Edges inside a merged vertex stay as a loop, so degrees can always be read off the links.
     links = by_component(edges).selectExpr("component", "n_edges", "src", "dst", "1L AS weight")
@@ -36,7 +43,7 @@ def louvain(edges: DataFrame, task_edges: int = TASK_EDGES, sweeps: int = JOINED
             levels.append(finished)
             break
         large = links.where(f"n_edges > {task_edges}")
-        moved = _move_by_joins(large, total_degree, sweeps)
+        moved = _move_by_joins(large, total_degree)
         levels.append(finished.unionByName(moved))
         if moved.selectExpr("count(DISTINCT cluster) = count(*)").first()[0]:
             break
@@ -44,30 +51,37 @@ def louvain(edges: DataFrame, task_edges: int = TASK_EDGES, sweeps: int = JOINED
     return name_by_smallest(materialize(compose_clusterings(levels)), "community")
 
 
-def _move_by_joins(links: DataFrame, total_degree: int, sweeps: int) -> DataFrame:
-    """``id, cluster`` after ``sweeps``, in each of which a random half of the vertices may move.
-
-    If all moved at once, neighbours would keep swapping places.
-    """
+def _move_by_joins(links: DataFrame, total_degree: int) -> DataFrame:
+    """``id, cluster`` once one level has settled."""
     ties = arcs(links, "weight")
     labels = materialize(ties.groupBy("id").agg(F.expr("sum(weight) AS degree")).withColumn("cluster", F.col("id")))
-    for sweep in range(sweeps):
-        movers = ties.where(f"id <> neighbour AND pmod(xxhash64(id, {sweep}), 2) = 0")
-        offers = (
-            movers.join(labels.selectExpr("id AS neighbour", "cluster AS target"), "neighbour")
-            .drop("neighbour")
-            .unionByName(labels.selectExpr("id", "0L AS weight", "cluster AS target"))
-            .groupBy("id", "target")
-            .agg(F.expr("sum(weight) AS weight"))
-        )
-        volumes = labels.groupBy(F.col("cluster").alias("target")).agg(F.expr("sum(degree) AS volume"))
-        gain = f"weight - degree / {total_degree} * (volume - if(target = cluster, degree, 0))"
-        labels = materialize(
-            lookup(offers.join(labels, "id"), volumes, "target")
-            .groupBy("id", "degree")
-            .agg(F.expr(f"max(struct({gain}, target = cluster, target)).target AS cluster"))
-        )
-    return labels.select("id", "cluster")
+    while True:
+        proposals, n_proposals = materialize_measured(_proposals(ties, labels, total_degree))
+        if not n_proposals:
+            return labels.select("id", "cluster")
+        ends = proposals.selectExpr("rank", "stack(2, cluster, true, target, false) AS (cluster, gives)")
+        roles = ends.groupBy("cluster").agg(F.expr("min_by(gives, rank) AS gives"))
+        allowed = lookup(proposals, roles.where("gives"), "cluster", "left_semi")
+        allowed = lookup(allowed, roles.where("NOT gives").selectExpr("cluster AS target"), "target", "left_semi")
+        ahead = (f"sum(degree) OVER (PARTITION BY {end} ORDER BY rank) - degree" for end in ("cluster", "target"))
+        made = allowed.withColumn("ahead", F.expr(" + ".join(ahead))).where("slack > ahead").select("id", "target")
+        labels = materialize(labels.join(made, "id", "left").selectExpr("id", "degree", "nvl(target, cluster) AS cluster"))
+
+
+def _proposals(ties: DataFrame, labels: DataFrame, total_degree: int) -> DataFrame:
+    """``id, degree, cluster, target, slack, rank`` of each vertex that gains by moving."""
+    volumes = labels.groupBy("cluster").agg(F.expr("sum(degree) AS volume"))
+    pulls = ties.where("id <> neighbour").join(labels.selectExpr("id AS neighbour", "cluster AS target"), "neighbour")
+    pulls = pulls.groupBy("id", "target").agg(F.expr("sum(weight) AS pull")).join(labels, "id")
+    appeal = f"double(pull) * {total_degree} - double(degree) * volume"
+    choices = lookup(pulls, volumes.toDF("target", "volume"), "target").groupBy("id", "degree", "cluster")
+    choices = choices.agg(
+        F.expr(f"max(struct({appeal} AS appeal, xxhash64(target), target)) FILTER (WHERE target <> cluster) AS best"),
+        F.expr("sum(if(target = cluster, pull, 0)) AS pull"),
+    )
+    at_home = lookup(choices, volumes, "cluster").withColumn("volume", F.expr("volume - degree"))
+    moves = at_home.selectExpr("id", "degree", "cluster", "best.target", f"(best.appeal - ({appeal})) / degree AS slack")
+    return moves.where("slack > 0").withColumn("rank", F.expr("struct(-slack, xxhash64(id), id)"))
 
 
 def _merge(links: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -85,38 +99,45 @@ def _optimise_in_tasks(links: DataFrame, total_degree: int) -> DataFrame:
 
     def optimise(_: dict, component: pa.Table) -> list[Columns]:
         ids, src, dst = encode_edges(component)
-        weights = component["weight"].to_pylist()
-        cluster = np.arange(len(ids))
+        hashes = np.empty(len(ids), np.int64)
+        hashes[src], hashes[dst] = component["src_hash"].to_numpy(), component["dst_hash"].to_numpy()
+        by_hash = np.argsort(hashes, kind="stable")
+        cluster, ends = np.argsort(by_hash), np.hstack([[src, dst], [dst, src]])
         while True:
-            moved = _move_in_turn(cluster[src].tolist(), cluster[dst].tolist(), weights, total_degree)
-            if len(set(moved.values())) == len(moved):
-                return [(ids, ids.take(cluster))]
-            cluster = np.array([moved[vertex] for vertex in cluster.tolist()])
-
-    return map_groups(links, ["component"], optimise, f"id {type_of(links, 'src')}, cluster {type_of(links, 'src')}")
-
-
-def _move_in_turn(src: list[int], dst: list[int], weights: list[int], total_degree: int) -> dict[int, int]:
-    """Move one vertex at a time to its best community until none gains; the arithmetic is exact."""
-    ties, degree = defaultdict(list), defaultdict(int)
-    for vertex, other, weight in [*zip(src, dst, weights), *zip(dst, src, weights)]:
-        degree[vertex] += weight
-        if vertex != other:
-            ties[vertex].append((other, weight))
-    community, volume, settled = {vertex: vertex for vertex in degree}, dict(degree), False
-    while not settled:
-        settled = True
-        for vertex in sorted(ties):
-            home = community[vertex]
-            volume[home] -= degree[vertex]
-            pull = defaultdict(int, {home: 0})
-            for other, weight in ties[vertex]:
-                pull[community[other]] += weight
-            _, _, best = max(
-                (weight * total_degree - degree[vertex] * volume[target], target == home, target)
-                for target, weight in pull.items()
-            )
-            community[vertex] = best
-            volume[best] += degree[vertex]
-            settled = settled and best == home
-    return community
+            moved = _move_in_task(*cluster[ends], np.tile(component["weight"], 2), len(ids), total_degree)[cluster]
+            if np.array_equal(moved, cluster):
+                return [(ids, ids.take(by_hash[cluster]))]
+            cluster = moved
+
+    hashed, id_type = links.selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash"), type_of(links, "src")
+    return map_groups(hashed, ["component"], optimise, f"id {id_type}, cluster {id_type}")
+
+
+def _move_in_task(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, n: int, total_degree: int) -> np.ndarray:
+    """Each vertex's cluster once one level has settled. Vertices are numbered in the order that breaks ties."""
+    degree, cluster, ties = np.bincount(starts, weights, n), np.arange(n), starts != ends
+    while True:
+        volume = np.bincount(cluster, degree, n)
+        offers, of_tie = np.unique(starts[ties] * n + cluster[ends[ties]], return_inverse=True)
+        (vertex, target), pull = np.divmod(offers, n), np.bincount(of_tie, weights[ties])
+        is_home = target == cluster[vertex]
+        at_home = np.bincount(vertex, pull * is_home, n) * total_degree - degree * (volume[cluster] - degree)
+        appeal = np.where(is_home, -np.inf, pull * total_degree - degree[vertex] * volume[target])
+        best = np.lexsort([target, appeal, vertex])[np.diff(vertex, append=n) > 0]
+        slack = (appeal[best] - at_home[vertex[best]]) / degree[vertex[best]]
+        ranked = np.argsort(-slack, kind="stable")[: np.count_nonzero(slack > 0)]
+        if not ranked.size:
+            return cluster
+
+        vertex, target, slack = vertex[best[ranked]], target[best[ranked]], slack[ranked]
+        touched, first_touch = np.unique(np.column_stack([cluster[vertex], target]), return_index=True)
+        givers = touched[first_touch % 2 == 0]
+        allowed = np.isin(cluster[vertex], givers) & ~np.isin(target, givers)
+        vertex, target, slack = vertex[allowed], target[allowed], slack[allowed]
+        made = slack > _sums_ahead(cluster[vertex], degree[vertex]) + _sums_ahead(target, degree[vertex])
+        cluster[vertex[made]] = target[made]
+
+
+def _sums_ahead(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each position, the sum of the earlier values of its group."""
+    return pd.Series(values).groupby(groups).cumsum().to_numpy() - values
