@@ -1,7 +1,8 @@
 """The order in which each component loses its edges when the most central one is always removed.
 
-A removal changes scores only in its own component, so components are worked on side by side. One
-that is too large for a task loses edges by distributed steps until all its pieces fit.
+A removal changes scores only in its own component, so components are worked on side by side. Scoring
+a piece costs its vertices times its edges. A component for which that is too much for one task loses
+edges by distributed steps until all its pieces are cheap. Both ways rescore only what lost an edge.
 
 The working table has a row per original edge inside a piece: ``component, piece, src, dst``, whether
 the edge is still ``alive``, the original ``src_degree`` and ``dst_degree``, and the piece's
@@ -28,6 +29,8 @@ from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.plans.ranking import top_k
 
+_WORK = "double(n_vertices) * n_edges"
+
 
 class Removal(NamedTuple):
     """A removed edge. The last three fields are 0 unless it split a piece in two."""
@@ -49,16 +52,16 @@ class StopRule(NamedTuple):
     after_best_split: bool = False  # once no later partition of the component can be as good
 
 
-def component_removals(graph: DataFrame, stop: StopRule, task_edges: int) -> DataFrame:
+def component_removals(graph: DataFrame, stop: StopRule, task_work: int) -> DataFrame:
     """``component`` and the :class:`Removal` fields, for edges labelled by ``by_component``."""
     state = graph.selectExpr("*", "component AS piece", "true AS alive")
     for end in ("src", "dst"):
         state = lookup(state, degrees(graph).toDF(end, f"{end}_degree"), end)
-    removals = _finish_in_tasks(state.where(f"n_edges <= {task_edges}"), stop).drop("piece")
-    if stop.max_steps == 0 or graph.where(f"n_edges > {task_edges}").isEmpty():
+    removals = _finish_in_tasks(state.where(f"{_WORK} <= {task_work}"), stop).drop("piece")
+    if stop.max_steps == 0 or graph.where(f"{_WORK} > {task_work}").isEmpty():
         return removals
-    large = materialize(state.where(f"n_edges > {task_edges}"))
-    return removals.unionByName(_large_component_removals(large, stop, task_edges))
+    large = materialize(state.where(f"{_WORK} > {task_work}"))
+    return removals.unionByName(_large_component_removals(large, stop, task_work))
 
 
 def with_turn(removals: DataFrame, sequence: str) -> DataFrame:
@@ -70,13 +73,15 @@ def with_turn(removals: DataFrame, sequence: str) -> DataFrame:
     return removals.withColumn("turn", F.max(F.struct(*edge_order())).over(so_far))
 
 
-def _large_component_removals(state: DataFrame, stop: StopRule, task_edges: int) -> DataFrame:
+def _large_component_removals(state: DataFrame, stop: StopRule, task_work: int) -> DataFrame:
     distributed, handed_over, n_large = [], [], 1
-    while n_large and len(distributed) != stop.max_steps:
+    state = state.withColumn("betweenness", F.lit(None).cast("double"))
+    while n_large:
         step = len(distributed) + 1
-        removal, state = _remove_one_edge_each(state, step)
+        removal, state = _remove_one_edge_each(_rescored(state), step)
         distributed.append(removal)
-        large, n_large = materialize_measured(state.where(f"n_edges > {task_edges}").select("component").distinct())
+        state = state.join(_still_needed(distributed, stop), "component", "left_semi")
+        large, n_large = materialize_measured(state.where(f"{_WORK} > {task_work}").select("component").distinct())
         handed_over.append(state.join(large, "component", "left_anti").withColumn("steps_before", F.lit(step)))
         state = state.join(large, "component", "left_semi")
 
@@ -87,12 +92,28 @@ def _large_component_removals(state: DataFrame, stop: StopRule, task_edges: int)
     return union_all([*distributed, merged.select("component", *Removal._fields)])
 
 
+def _still_needed(distributed: list[DataFrame], stop: StopRule) -> DataFrame:
+    """The components whose next removal can still be among the first ``max_steps`` of all components together."""
+    latest = distributed[-1]
+    if stop.max_steps is not None:
+        first = with_turn(union_all(distributed), "component").orderBy("turn", "step").limit(stop.max_steps - 1)
+        latest = materialize(first.where(f"step = {len(distributed)}").drop("turn"))
+    return latest.where(F.col("betweenness") >= stop.min_score).select("component")
+
+
+def _rescored(state: DataFrame) -> DataFrame:
+    """Fill in the ``betweenness`` of the live edges that lack it, which make up whole pieces."""
+    stale = state.where("alive AND betweenness IS NULL")
+    scores = edge_betweenness(stale.selectExpr("piece AS component", "n_vertices", "n_edges", "src", "dst"))
+    merged = state.join(scores.selectExpr("src", "dst", "betweenness AS fresh"), ["src", "dst"], "left")
+    return materialize(merged.withColumn("betweenness", F.nvl("betweenness", "fresh")).drop("fresh"))
+
+
 def _remove_one_edge_each(state: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """One distributed removal in every component; returns the removals and the new working table."""
-    alive = state.where("alive").selectExpr("piece AS component", "n_vertices", "n_edges", "src", "dst")
-    scores = edge_betweenness(alive).drop("component").join(state, ["src", "dst"])
-    top = top_k(scores, ["component"], edge_order(), 1).select("src", "dst", "betweenness")
-    edges = state.drop("piece", "n_vertices", "n_edges").join(top, ["src", "dst"], "left")
+    """One removal in every component, and the working table in which the touched pieces have no scores."""
+    top = materialize(top_k(state.where("alive"), ["component"], edge_order(), 1))
+    touched = state.join(top, "piece", "left_semi").drop("piece", "n_vertices", "n_edges", "betweenness")
+    edges = touched.join(top.select("src", "dst", "betweenness"), ["src", "dst"], "left")
     edges = materialize(edges.withColumn("alive", F.expr("alive AND betweenness IS NULL")))
 
     ends = edges.selectExpr("stack(2, src, src_degree, dst, dst_degree) AS (id, degree)").distinct()
@@ -111,7 +132,8 @@ def _remove_one_edge_each(state: DataFrame, step: int) -> tuple[DataFrame, DataF
         .withColumn("step", F.lit(step))
         .select("component", *Removal._fields)
     )
-    return materialize(removal), edges.where("piece = other").select(state.columns)
+    unscored = edges.where("piece = other").drop("other", "betweenness")
+    return materialize(removal), union_all([state.join(top, "piece", "left_anti"), unscored], pad=True)
 
 
 def _finish_in_tasks(state: DataFrame, stop: StopRule, carry: Sequence[str] = ()) -> DataFrame:

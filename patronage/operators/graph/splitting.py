@@ -10,14 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.graph.build import arcs
-from patronage.operators.graph.centrality import TASK_EDGES, edge_betweenness, edge_order
+from patronage.operators.graph.centrality import edge_betweenness, edge_order
 from patronage.operators.graph.components import by_component, connected_components
 from patronage.operators.graph.removals import StopRule, component_removals, with_turn
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.ranking import with_running_sums
 
-# Above this many edges, scoring a piece in one task takes longer than a distributed step.
-SEQUENTIAL_EDGES = 10_000
+# Above this many vertices times edges, scoring a piece in one task takes about as long as a distributed step.
+TASK_WORK = 10_000_000
 
 
 class Split(NamedTuple):
@@ -35,7 +36,7 @@ def remove_top_edge(edges: DataFrame) -> DataFrame:
 
 
 def removal_trace(
-    edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_edges: int = SEQUENTIAL_EDGES
+    edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_work: int = TASK_WORK
 ) -> DataFrame:
     """The whole graph's first removals, or all of them for ``None``.
 
@@ -50,36 +51,41 @@ def removal_trace(
     if n_components > stop.max_steps > 0:
         graph, stop = _contenders(graph, edge_betweenness(graph) if scores is None else scores, stop)
 
-    removals = with_turn(component_removals(graph, stop, task_edges), "component")
-    first = removals.orderBy("turn", "step").limit(stop.max_steps)
-    so_far = Window.orderBy("turn", "step")
+    removals = with_turn(component_removals(graph, stop, task_work), "component")
+    terms = {"n_removed": F.lit(1), "n_splits": F.expr("int(n_cut > 0)"), "gain": _gain(str(m))}
+    if stop.max_steps < m:
+        first, so_far = removals.orderBy("turn", "step").limit(stop.max_steps), Window.orderBy("turn", "step")
+        trace = first.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+    else:
+        trace = with_running_sums(removals, ["turn", "step"], terms)
     uncut = 4 * (m * m - int(squared_sizes))
-    return first.select(
-        F.row_number().over(so_far).alias("step"),
+    return trace.selectExpr(
+        "int(n_removed) AS step",
         "src",
         "dst",
         "betweenness",
-        (n_components + F.count_if(F.col("n_cut") > 0).over(so_far)).alias("n_communities"),
-        F.sum(_gain(str(m))).over(so_far).alias("gain"),
-    ).withColumn("modularity", F.expr(f"try_divide(double({uncut}BD + gain), {4 * m * m}D)"))
+        f"{n_components} + n_splits AS n_communities",
+        "gain",
+        f"try_divide(double({uncut}BD + gain), {4 * m * m}D) AS modularity",
+    )
 
 
 def girvan_newman(
-    edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_edges: int = SEQUENTIAL_EDGES
+    edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_work: int = TASK_WORK
 ) -> Split:
     """The best partition along :func:`removal_trace`: the latest on ties, and never the uncut graph."""
     graph = by_component(edges)
-    trace = removal_trace(graph, max_removals, scores, task_edges)
+    trace = removal_trace(graph, max_removals, scores, task_work)
     trace, best = materialize_measured(trace, "max(struct(gain, step, modularity))")
     _, last_step, modularity = best or (0, 0, None)
     membership = _pieces_without(graph, trace.where(f"step <= {last_step}"))
     return Split(membership.withColumn("modularity", F.lit(modularity).cast("double")), trace.drop("gain"))
 
 
-def best_component_splits(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def best_component_splits(edges: DataFrame, task_work: int = TASK_WORK) -> DataFrame:
     """``id, component, community, modularity``: each component split to the end as a graph of its own."""
     graph = by_component(edges)
-    removals = materialize(component_removals(graph, StopRule(after_best_split=True), task_edges))
+    removals = materialize(component_removals(graph, StopRule(after_best_split=True), task_work))
     # Modularity moves only when a piece splits. The first removal stands for the partition before that.
     splits = removals.where("n_cut > 0 OR step = 1")
     best = materialize(

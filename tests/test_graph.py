@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from patronage.operators.graph import arrays, blocks, build, centrality, communities, splitting
+from patronage.operators.graph import arrays, blocks, build, centrality, communities, removals, splitting
 from patronage.operators.graph.components import by_component, connected_components
 from patronage.operators.graph.louvain import louvain
+from patronage.plans.groups import map_groups
 from patronage.queries import graph as queries
 from patronage.queries import graph_sql
 from tests import brute_force
@@ -116,6 +118,12 @@ def test_sampled_betweenness_is_close(spark, edges, task_edges):
     assert 0 < sum(errors) < 0.25 * sum(exact.values())
 
 
+def test_both_routes_sample_the_same_roots(mixed):
+    in_tasks, by_joins = (centrality.estimate_edge_betweenness(mixed, 3, 1.0, task_edges) for task_edges in (1000, 3))
+    assert_rows(by_joins, in_tasks)
+    assert sorted(in_tasks.collect()) != sorted(centrality.edge_betweenness(mixed).collect())
+
+
 def test_the_later_of_two_equal_partitions_wins(spark):
     split = splitting.girvan_newman(frame(spark, EDGES, TWO_CLUSTERS))
     trace = split.trace.orderBy("step").collect()
@@ -126,20 +134,42 @@ def test_the_later_of_two_equal_partitions_wins(spark):
 
 
 @pytest.mark.parametrize(
-    ("limit", "task_edges"),
-    [(None, 1000), (3, 1000), (None, 4), (1, 4)],
-    ids=["to the end", "fewer steps than components", "handed over to tasks", "distributed only"],
+    ("limit", "task_work"),
+    [(None, 1000), (3, 1000), (None, 15), (1, 16), (3, 8)],
+    ids=["to the end", "fewer steps than components", "handed over to tasks", "distributed only", "rivals distributed"],
 )
-def test_removals_from_many_components_merge_into_one_order(mixed, limit, task_edges):
+def test_removals_from_many_components_merge_into_one_order(mixed, configure, limit, task_work):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": str(task_work < 1000)})
     steps = brute_force.removals(MIXED, limit)
-    split = splitting.girvan_newman(mixed, limit, task_edges=task_edges)
+    split = splitting.girvan_newman(mixed, limit, task_work=task_work)
     assert_rows(split.trace, brute_force.trace_rows(steps))
     assert_rows(split.membership, brute_force.best_partition(steps))
 
 
-@pytest.mark.parametrize("task_edges", [1000, 8], ids=["in tasks", "handed over to tasks"])
-def test_each_component_keeps_its_best_split(mixed, task_edges):
-    assert_rows(splitting.best_component_splits(mixed, task_edges), brute_force.best_component_splits(MIXED))
+@pytest.mark.parametrize("task_work", [1000, 40], ids=["in tasks", "handed over to tasks"])
+def test_each_component_keeps_its_best_split(mixed, task_work):
+    assert_rows(splitting.best_component_splits(mixed, task_work), brute_force.best_component_splits(MIXED))
+
+
+def test_an_expensive_component_is_scored_in_many_tasks_and_only_where_it_changed(spark, monkeypatch):
+    sizes = {"a": 3300, "b": 300, "c": 200}
+    edges = [("a", "b"), ("a", "c"), *((hub, f"{hub}{n}") for hub, size in sizes.items() for n in range(size))]
+    n_edges, n_tasks = [], []
+
+    def counting_edges(graph):
+        n_edges.append(graph.count())
+        return centrality.edge_betweenness(graph)
+
+    def counting_tasks(copies, key, *step):
+        n_tasks.append(map_groups(copies, key, lambda *_: [[[0]]], "n int").groupBy(F.spark_partition_id()).count().count())
+        return map_groups(copies, key, *step)
+
+    monkeypatch.setattr(removals, "edge_betweenness", counting_edges)
+    monkeypatch.setattr(centrality, "map_groups", counting_tasks)
+    trace = splitting.removal_trace(frame(spark, EDGES, edges), 3).select("step", "src", "dst", "betweenness")
+    assert_rows(trace, [(1, "a", "b", 301 * 3502.0), (2, "a", "c", 201 * 3301.0), (3, "a", "a0", 3300.0)])
+    assert n_edges == [3802, 3801, 3500]
+    assert min(n_tasks) > 3
 
 
 def test_stopping_early_never_loses_the_best_split(spark):
@@ -159,9 +189,13 @@ def test_an_empty_graph_has_no_communities(spark):
     assert louvain(graph).collect() == []
 
 
-@pytest.mark.parametrize("task_edges", [10_000, 150], ids=["in tasks", "first level by joins"])
-def test_louvain_recovers_planted_groups(spark, task_edges):
-    found = louvain(frame(spark, EDGES, [*planted(8, 10, 0.8), ("x", "y")]), task_edges).collect()
+def test_louvain_gives_the_same_communities_by_joins_as_in_tasks(spark):
+    graph = by_component(frame(spark, EDGES, [*planted(3, 12, 0.3), *MIXED]))
+    assert_rows(louvain(graph, task_edges=8), louvain(graph))
+
+
+def test_louvain_recovers_planted_groups(spark):
+    found = louvain(frame(spark, EDGES, [*planted(8, 10, 0.8), ("x", "y")])).collect()
     assert {(row.id[:3], row.community, row.size) for row in found} == {
         *((f"g{group:02d}", f"g{group:02d}v00", 10) for group in range(8)),
         ("x", "x", 2),
