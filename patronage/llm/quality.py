@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from patronage.llm.expressions import SPACE, let, words_of
 from patronage.plans.lineage import materialize_measured
 
-# The base rules: the fewest words, the length of a repeated window, and the most words such windows may cover.
+# The base rules: the fewest words, and the most words that repeated five-word windows may cover.
 MIN_WORDS = 10
-REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
 SYMBOLS = "[#*$%&|<>]"
@@ -29,6 +28,9 @@ _RAW_SHARE = 0.01
 # Log ratios are stored as whole multiples of 1 / _UNITS, so that a document's sum is exact.
 _UNITS = 10_000
 
+# Beside words and pairs of words, the last two characters of a word are an n-gram.
+_ENDING = "hash(substring(word, -2))"
+
 
 class RatioModel(NamedTuple):
     """For each bucket, the logarithm of its trusted probability over its raw one, in fixed point."""
@@ -51,7 +53,9 @@ def fit_ratio_model(
     split = marked.selectExpr("trusted", f"{words_of('text')} AS words")
     # Before an inner generator, the optimiser would split each text twice more to skip empty arrays.
     words = split.selectExpr("*", "posexplode_outer(words) AS (place, word)").where("word IS NOT NULL")
-    grams = words.selectExpr("trusted", f"explode(array({', '.join(_buckets(n_buckets))})) AS bucket")
+    hashes = ["hash(word)", "shiftleft(hash(word), 1) ^ hash(nvl(get(words, place + 1), ''))", _ENDING]
+    grams = words.selectExpr("trusted", f"explode(array({', '.join(hashes)})) AS hashed")
+    grams = grams.selectExpr("trusted", f"hashed & {n_buckets - 1} AS bucket")
     counts, (n_raw, n_trusted) = materialize_measured(
         grams.groupBy("bucket").agg(F.expr("count(*) AS raw"), F.expr("count(trusted) AS trusted")),
         "struct(nvl(sum(raw), 0), nvl(sum(trusted), 0))",
@@ -88,38 +92,55 @@ def judge_quality(documents: DataFrame, model: RatioModel, min_log_ratio: float
     }
     fields = [*(f"bigint({value}) AS {name}" for name, value in counts.items()), f"{_log_ratio(model)} AS log_ratio"]
     # As a generator, the measures are computed once, even if a later filter uses several of them.
-    measures = f"inline(transform(array({words_of('text')}), words -> struct({', '.join(fields)})))"
+    row = let(
+        f"array(struct({', '.join(fields)}))",
+        words=words_of("text"),
+        singles="transform(words, word -> hash(word))",
+        pairs=_extended("singles", "array_append(singles, hash(''))", 1, 1),
+    )
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words AS base_failed"
-    measured = documents.drop(*counts, "log_ratio", "base_failed", "kept").selectExpr("*", measures)
+    measured = documents.drop(*counts, "log_ratio", "base_failed", "kept").selectExpr("*", f"inline({row})")
     kept = ~F.col("base_failed") & (F.col("log_ratio") >= min_log_ratio)
     return measured.selectExpr("*", base_failed).withColumn("kept", kept)
 
 
-def _buckets(n_buckets: int) -> list[str]:
-    """The buckets of the ``word`` at ``place`` in ``words``: itself, the pair it starts, its last two characters."""
-    grams = "word", "word, nvl(get(words, place + 1), '')", "0, substring(word, -2)"
-    return [f"hash({gram}) & {n_buckets - 1}" for gram in grams]
+def _extended(heads: str, tails: str, head_words: int, tail_words: int) -> str:
+    """From the hashes of the runs of two lengths that each word starts, those of the runs of both lengths together."""
+    following = f"slice({tails}, {head_words + 1}, size(words))"
+    return f"zip_with({heads}, {following}, (head, tail) -> shiftleft(head, {tail_words}) ^ tail)"
 
 
 def _log_ratio(model: RatioModel) -> str:
-    terms = [f"ratios[{bucket}]" for bucket in _buckets(len(model.log_ratios))]
-    total = f"aggregate(transform(words, (word, place) -> {' + '.join(terms)}), 0L, (total, term) -> total + term)"
+    """The mean over the n-grams of ``words``, of which ``singles`` and ``pairs`` are hashed already."""
+    grams = ("singles", "hashed", "hashed"), ("pairs", "hashed", "hashed"), ("words", "word", _ENDING)
+    total = " + ".join(
+        f"aggregate({values}, 0L, (total, {name}) -> total + ratios[{hashed} & {len(model.log_ratios) - 1}])"
+        for values, name, hashed in grams
+    )
     # The optimiser folds this into one array constant.
     table = f"CAST(split('{','.join(map(str, model.log_ratios))}', ',') AS array<bigint>)"
-    return f"{let(total, ratios=table)} / ({len(terms) * _UNITS}D * greatest(size(words), 1))"
+    return f"{let(total, ratios=table)} / ({len(grams) * _UNITS}D * greatest(size(words), 1))"
 
 
 def _repeat_words() -> str:
-    """The number of ``words`` in repeated windows. Hashes rule out most texts; the rest are compared exactly."""
-    starts, window = f"sequence(1, size(words) - {REPEAT_WINDOW - 1})", f"slice(words, start, {REPEAT_WINDOW})"
-    n_distinct = f"size(array_distinct(transform({starts}, start -> xxhash64({window}))))"
-    has_twin = "(this, i) -> this.gram = get(windows, i - 1).gram OR this.gram = get(windows, i + 1).gram"
-    newly_covered = f"transform(repeats, (start, i) -> least(start - get(repeats, i - 1), {REPEAT_WINDOW}))"
+    """The number of ``words`` in repeated windows.
+
+    Most texts have no two windows with equal hashes. In the others, sorting the hashes finds the
+    suspects, and sorting the words of those finds the real repeats.
+    """
+    equal_to_last = "filter(sequence(1, size(keys) - 1), i -> shiftright(keys[i] ^ keys[i - 1], 32) = 0)"
+    has_twin = "(this, i) -> this.gram IN (get(suspects, i - 1).gram, get(suspects, i + 1).gram)"
+    newly_covered = "transform(repeats, (start, i) -> least(start - get(repeats, i - 1), 5))"
     covered = let(
         f"aggregate({newly_covered}, 0, (total, n) -> total + n)",
-        windows=f"sort_array(transform({starts}, start -> struct(concat_ws(' ', {window}) AS gram, start AS start)))",
-        repeats=f"sort_array(filter(windows, {has_twin}).start)",
+        keys="sort_array(transform(windows, (hashed, i) -> shiftleft(bigint(hashed), 32) | i))",
+        twins=f"array_distinct(flatten(transform({equal_to_last}, i -> slice(keys, i, 2))))",
+        starts=f"transform(twins, key -> int(key & {2**32 - 1}) + 1)",
+        suspects="sort_array(transform(starts, i -> struct(array_join(slice(words, i, 5), ' ') AS gram, i AS start)))",
+        repeats=f"sort_array(filter(suspects, {has_twin}).start)",
+    )
+    hashed = let(
+        f"IF(size(array_distinct(windows)) = size(windows), 0, {covered})",
+        windows=f"slice({_extended(_extended('pairs', 'pairs', 2, 2), 'singles', 4, 1)}, 1, size(words) - 4)",
     )
-    return f"""CASE WHEN size(words) <= {REPEAT_WINDOW} THEN 0
-                    WHEN {n_distinct} = size(words) - {REPEAT_WINDOW - 1} THEN 0
-                    ELSE {covered} END"""
+    return f"IF(size(words) <= 5, 0, {hashed})"

@@ -39,7 +39,7 @@ def test_the_score_is_the_mean_smoothed_log_ratio(spark):
     raw, trusted = Counter(gram for text in texts for gram in grams(text)), Counter(grams(texts[0]))
     ratios = {gram: 0.01 + 0.99 * (trusted[gram] + 2) / (n / len(texts) + 2) for gram, n in raw.items()}
     documents = texts_frame(spark, texts)
-    model = fit_ratio_model(documents, frame(spark, "doc_id bigint", [(0,), (0,), (None,), (77,)]), bucket_bits=11)
+    model = fit_ratio_model(documents, frame(spark, "doc_id bigint", [(0,), (0,), (None,), (77,)]))
     for row in judge_quality(documents, model).collect():
         assert row.log_ratio == pytest.approx(sum(math.log(ratios[gram]) for gram in grams(row.text)) / 9, abs=1e-4)
 
