@@ -81,8 +81,8 @@ def correlate_with_raters(ratings: DataFrame, asked: DataFrame) -> DataFrame:
     """
     series = ratings.selectExpr("user_id AS set_id", "business_id AS element", "stars AS value")
     found = _correlate_with_holders(series, asked.selectExpr("user_id AS a", "business_id AS element"))
-    request = "a AS user_id", "element AS business_id"
-    return found.selectExpr(*request, "b AS neighbour_id", "n_common", "pearson AS weight", "value - mean_b AS deviation")
+    ids = "a AS user_id", "element AS business_id", "b AS neighbour_id"
+    return found.selectExpr(*ids, "n_common", "pearson AS weight", "value - mean_b AS deviation")
 
 
 def correlate_with_rated(ratings: DataFrame, asked: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def correlate_with_rated(ratings: DataFrame, asked: DataFrame) -> DataFrame:
     """
     series = ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value")
     found = _correlate_with_holders(series, asked.selectExpr("business_id AS a", "user_id AS element"))
-    request = "element AS user_id", "a AS business_id"
-    return found.selectExpr(*request, "b AS neighbour_id", "n_common", "pearson AS weight", "value AS stars")
+    ids = "element AS user_id", "a AS business_id", "b AS neighbour_id"
+    return found.selectExpr(*ids, "n_common", "pearson AS weight", "value AS stars")
 
 
 def _correlate_with_holders(series: DataFrame, asked: DataFrame) -> DataFrame:
@@ -123,11 +123,11 @@ def _needed_holders(series: DataFrame, asked: DataFrame) -> DataFrame:
     needed = spread_join(routed.where("NOT hot").select("a", "element"), holders, ["element"])
     if not n_hot:
         return needed
-    own = lookup(series.withColumnRenamed("set_id", "a"), routed.where("hot").select("a", "most_popular").distinct(), "a")
+    hot = routed.where("hot")
+    own = lookup(series.withColumnRenamed("set_id", "a"), hot.select("a", "most_popular").distinct(), "a")
     reached = spread_join(own.where("element <> most_popular").select("a", "element"), holders, ["element"])
     reached = materialize(reached.select("a", "b").distinct())
-    hot = routed.where("hot").select("a", "element")
-    return needed.unionByName(probe_join(hot, reached, ["a"], holders, ["b", "element"]))
+    return needed.unionByName(probe_join(hot.select("a", "element"), reached, ["a"], holders, ["b", "element"]))
 
 
 def _correlate(series: DataFrame, pairs: DataFrame) -> DataFrame:

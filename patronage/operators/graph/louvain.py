@@ -65,7 +65,8 @@ def _move_by_joins(links: DataFrame, total_degree: int) -> DataFrame:
         allowed = lookup(allowed, roles.where("NOT gives").selectExpr("cluster AS target"), "target", "left_semi")
         ahead = (f"sum(degree) OVER (PARTITION BY {end} ORDER BY rank) - degree" for end in ("cluster", "target"))
         made = allowed.withColumn("ahead", F.expr(" + ".join(ahead))).where("slack > ahead").select("id", "target")
-        labels = materialize(labels.join(made, "id", "left").selectExpr("id", "degree", "nvl(target, cluster) AS cluster"))
+        moved = labels.join(made, "id", "left")
+        labels = materialize(moved.selectExpr("id", "degree", "nvl(target, cluster) AS cluster"))
 
 
 def _proposals(ties: DataFrame, labels: DataFrame, total_degree: int) -> DataFrame:
@@ -80,7 +81,8 @@ def _proposals(ties: DataFrame, labels: DataFrame, total_degree: int) -> DataFra
         F.expr("sum(if(target = cluster, pull, 0)) AS pull"),
     )
     at_home = lookup(choices, volumes, "cluster").withColumn("volume", F.expr("volume - degree"))
-    moves = at_home.selectExpr("id", "degree", "cluster", "best.target", f"(best.appeal - ({appeal})) / degree AS slack")
+    slack = f"(best.appeal - ({appeal})) / degree AS slack"
+    moves = at_home.selectExpr("id", "degree", "cluster", "best.target", slack)
     return moves.where("slack > 0").withColumn("rank", F.expr("struct(-slack, xxhash64(id), id)"))
 
 
@@ -109,7 +111,8 @@ def _optimise_in_tasks(links: DataFrame, total_degree: int) -> DataFrame:
                 return [(ids, ids.take(by_hash[cluster]))]
             cluster = moved
 
-    hashed, id_type = links.selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash"), type_of(links, "src")
+    id_type = type_of(links, "src")
+    hashed = links.selectExpr("*", "xxhash64(src) AS src_hash", "xxhash64(dst) AS dst_hash")
     return map_groups(hashed, ["component"], optimise, f"id {id_type}, cluster {id_type}")
 
 

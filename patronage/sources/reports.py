@@ -6,7 +6,6 @@ A report never overwrites anything, so its path must be new.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patronage.plans.lineage import union_all
 

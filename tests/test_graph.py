@@ -161,7 +161,8 @@ def test_an_expensive_component_is_scored_in_many_tasks_and_only_where_it_change
         return centrality.edge_betweenness(graph)
 
     def counting_tasks(copies, key, *step):
-        n_tasks.append(map_groups(copies, key, lambda *_: [[[0]]], "n int").groupBy(F.spark_partition_id()).count().count())
+        one_row_per_group = map_groups(copies, key, lambda *_: [[[0]]], "n int")
+        n_tasks.append(one_row_per_group.select(F.spark_partition_id()).distinct().count())
         return map_groups(copies, key, *step)
 
     monkeypatch.setattr(removals, "edge_betweenness", counting_edges)

@@ -131,7 +131,10 @@ def test_requested_correlations_are_complete_on_both_routes(spark):
 
 @pytest.mark.parametrize(
     ("predict", "many", "hot"),
-    [(predictors.predict_user_based, "user_id", "business_id"), (predictors.predict_item_based, "business_id", "user_id")],
+    [
+        (predictors.predict_user_based, "user_id", "business_id"),
+        (predictors.predict_item_based, "business_id", "user_id"),
+    ],
 )
 def test_two_hot_ids_keep_the_joins_linear(spark, monkeypatch, predict, many, hot):
     """4,000 ids share two hot ones, which would make 32 million rows; each is asked about one that only twins share."""
@@ -144,6 +147,6 @@ def test_two_hot_ids_keep_the_joins_linear(spark, monkeypatch, predict, many, ho
     for module in joins, correlation:
         monkeypatch.setattr(module, "spread_join", counting)
     ids = spark.range(4000).selectExpr(f"string(id) AS {many}", "id")
-    ratings = ids.selectExpr(many, f"stack(3, 'hot', 5D, 'hotter', id % 4 + 0D, string(id div 2), 1D) AS ({hot}, stars)")
+    ratings = ids.selectExpr(many, f"stack(3, 'hot', 5D, 'hot2', id % 4D, string(id div 2), 1D) AS ({hot}, stars)")
     assert predict(ratings, ids.selectExpr(many, f"string((id div 2 + 1) % 2000) AS {hot}")).count() == 4000
     assert sum(n_joined) == 4000 * (2 + 2 * 3)

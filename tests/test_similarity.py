@@ -84,7 +84,7 @@ def test_nearest_sets_are_exact_with_hundreds_of_hot_elements(spark):
 
 
 def test_the_two_hundredth_hot_element_costs_no_more_than_the_first(spark):
-    members = spark.range(200 * 300).selectExpr("string(id) AS set_id", "explode(array(id div 300, -1 - id)) AS element")
+    members = spark.range(200 * 300).selectExpr("id AS set_id", "explode(array(id div 300, -1 - id)) AS element")
     meetings = jaccard._meetings(jaccard.with_hot_patterns(members), k=5).where("heat > 0")
     assert_rows(meetings.groupBy("element").count(), [(element, 300 * 6) for element in range(200)])
 
