@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from patronage.llm import batches
-from tests.llm.support import ODD_TEXTS
+from tests.llm.support import ODD_TEXTS, TABLES
 
 # These URLs and pages are made up for the tests.
 _ODD_URLS = [
@@ -34,7 +34,7 @@ _ODD_HTML += ["WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n", "\ufeff\x00",
 def corpus_dir(tmp_path_factory):
     """The smallest corpus tables with odd rows added."""
     source, folder = Path(os.environ["TEST_DATA_DIR"], "sf0.001"), tmp_path_factory.mktemp("corpus")
-    tables = {name: pq.read_table(source / f"{name}.parquet") for name in ("documents", "embeddings", "pages", "labels")}
+    tables = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES}
     draw, originals = np.random.default_rng(0), np.array(tables["embeddings"]["embedding"][:20].to_pylist())
     near = originals.repeat(3, axis=0) + draw.normal(size=(60, 64)) * originals.std() * 0.1
     vectors = [*near.tolist(), originals[0].tolist(), None, [], [0.0] * 64, [1.0, None], [1.0, np.nan], [np.inf, 1.0]]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 
+TABLES = ("documents", "embeddings", "pages", "labels")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 TEXTS = "doc_id bigint, text string"
 
@@ -33,6 +34,7 @@ ODD_TEXTS = [
     "Ünï çödé İstanbul ΟΔΟΣ straße e\u0301 \u0301x ﬁ Ａ",
     "no\u00a0break\u00a0 wide\u3000 \u2003thin\u2028 line\x85 next\x1c sep \u200b",
     "▁ a▁ b ▁▁c",
+    " ".join(f"a{chr(code)}B" for code in range(0x180)),
     "漢字と かな 😀😀 𝒜𝒷 a\u0558b\ua7ce1",
     "nul\x00byte \x00 \ufeffmark",
     "<|endoftext|> a<|endoftext|>b  <|endoftext|>\n<|startoftext|> <|ENDOFTEXT|> <s>x</s> <unk>",
@@ -60,7 +62,7 @@ def assert_matches_corpus_sql(result: DataFrame, sql: str, data_dir: str) -> Non
 
 
 def corpus_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    for name in "documents", "embeddings", "pages", "labels":
+    for name in TABLES:
         duckdb.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     return duckdb.sql(sql)
 

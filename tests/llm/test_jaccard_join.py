@@ -67,7 +67,7 @@ def test_the_tree_finds_exactly_the_similar_pairs(seed):
 
 def test_members_with_different_labels_meet_once_and_the_main_label_stays_apart(spark):
     labels = [0] * 200 + [1] * 5 + list(range(2, 22))
-    members = frame(spark, "cell int, id int, label int, cost int", [(7, n, label, 1) for n, label in enumerate(labels)])
+    members = frame(spark, "id int, label int", enumerate(labels)).selectExpr("*", "7 AS cell", "1 AS cost")
     tiles, met = defaultdict(list), Counter()
     for row in cross_label_tiles(members, block_cost=10).collect():
         tiles[row.low_block, row.high_block].append(row)

@@ -42,12 +42,12 @@ def test_more_languages_than_a_byte_has_bits(spark):
 
 
 def test_a_full_filter_does_not_win_by_its_false_positives(spark):
-    text = " ".join(prose(2000))
+    documents = texts_frame(spark, [" ".join(prose(2000))])
     own = fit_language_filters(frame(spark, EXAMPLES, [(" ".join(prose(60, seed=1)), "own")]))
     noise = (np.random.default_rng(0).random(own.slots.shape) < 0.9).astype(np.uint8)
     both = LanguageFilters(["own", "noise"], own.slots | noise << 1, np.append(own.false_positive_rates, 0.9**3))
     uncorrected = both._replace(false_positive_rates=np.zeros(2))
-    winners = [identify_languages(texts_frame(spark, [text]), filters).first().lang_pred for filters in (uncorrected, both)]
+    winners = [identify_languages(documents, filters).first().lang_pred for filters in (uncorrected, both)]
     assert winners == ["noise", "own"]
 
 

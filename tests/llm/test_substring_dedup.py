@@ -49,8 +49,8 @@ def test_random_texts_equal_brute_force(spark, tiny_slices, like_a_cluster, monk
 def test_odd_rows_keep_their_layout(spark):
     rows = [(-5, " one\ta b  c\ntwo\n"), (2, "a b c"), (3, None), (4, "x y z"), (4, "x y z"), (None, "x y z")]
     documents = with_clashes(frame(spark, TEXTS, rows), "hits", "_repeats", "n_words", "spans")
-    expected = [(-5, " one\ttwo\n", 5, 3, [(1, 3)]), (2, "", 3, 3, [(0, 3)]), (3, None, 0, 0, []), (4, "x y z", 3, 0, [])]
-    assert_rows(remove_repeats(documents, min_words=3), expected)
+    cut = [(-5, " one\ttwo\n", 5, 3, [(1, 3)]), (2, "", 3, 3, [(0, 3)])]
+    assert_rows(remove_repeats(documents, min_words=3), [*cut, (3, None, 0, 0, []), (4, "x y z", 3, 0, [])])
 
 
 def test_an_empty_table_has_no_rows(spark):

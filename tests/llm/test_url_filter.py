@@ -52,7 +52,8 @@ def test_rules_match_their_sql_without_python(spark, corpus_dir):
     verdicts = url_verdicts(spark, corpus_dir)
     rows = verdicts.collect()
     assert verdicts.columns[:5] == ["page_id", "host", "path", "rule", "verdict"]
-    assert_rows([(*row[:4], row.rule and row.verdict) for row in rows], corpus_sql(URL_RULE_MATCHES, corpus_dir).fetchall())
+    by_rules = [(*row[:4], row.rule and row.verdict) for row in rows]
+    assert_rows(by_rules, corpus_sql(URL_RULE_MATCHES, corpus_dir).fetchall())
     assert all(row.verdict == ("allow" if row.p_accept >= 0.5 else "block") for row in rows if row.rule is None)
     assert not any(node in final_plan(verdicts) for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 

@@ -41,13 +41,13 @@ def test_archives_are_well_formed_and_give_every_payload_back(spark, tmp_path):
     assert sorted(kinds) == ["metadata"] * 3 + ["request"] * 3 + ["response", "response", "revisit"]
 
     captures = assemble_captures(read_records(spark, str(tmp_path / "out")))
-    found = captures.selectExpr("metadata.fields[0].value", "request.http_head", "response.record_type", "response.payload")
+    parts = "metadata.fields[0].value", "request.http_head", "response.record_type", "response.payload"
     expected = [
         ("1", "GET x://a%20b HTTP/1.0", "revisit", html.encode()),
         ("2", "GET about:blank HTTP/1.0", "response", html.encode()),
         ("3", "GET x://c HTTP/1.0", "response", b""),
     ]
-    assert_rows(found, expected)
+    assert_rows(captures.selectExpr(*parts), expected)
 
 
 def test_records_are_assembled_whichever_way_they_point(spark, tmp_path):
@@ -83,7 +83,8 @@ def test_a_record_that_is_cut_short_is_marked(spark, tmp_path):
     content = record("resource", "whole", block=b"abc") + record("resource", "cut", block=b"abcdef")[:-6]
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(content))
     found = read_records(spark, str(tmp_path / "cut.warc.gz")).select("record_id", "payload_digest", "complete")
-    assert_rows(found, [("whole", hashlib.sha1(b"abc").hexdigest(), True), ("cut", hashlib.sha1(b"abcd").hexdigest(), False)])
+    whole, cut = (hashlib.sha1(payload).hexdigest() for payload in (b"abc", b"abcd"))
+    assert_rows(found, [("whole", whole, True), ("cut", cut, False)])
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
