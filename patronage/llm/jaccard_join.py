@@ -104,7 +104,7 @@ def _ordered_sets(documents: DataFrame, threshold: Fraction, shingle_words: int)
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
     keys_of = partial(_shingle_keys, shingle_words)
     shared = shared_positions(texts, keys_of, total_text_bytes(texts), fingerprint_bytes=4)
-    counted = texts.join(shared.select("doc_id", "n_hits"), "doc_id", "left")
+    counted = texts.join(materialize(shared.select("doc_id", "n_hits")), "doc_id", "left")
     schema = "n_shingles bigint, digest binary, shingles array<bigint>"
     sets = materialize(map_texts(counted, partial(_hopeful_sets, threshold, shingle_words), schema, ["doc_id"]))
 

@@ -18,7 +18,6 @@ from patronage.llm.batches import byte_layout, from_layout, offsets_of, run_star
 from patronage.llm.packs import bucket_count, bucket_of, merged, scatter, unpack
 from patronage.llm.words import mix
 from patronage.plans.groups import Columns, map_groups
-from patronage.plans.lineage import materialize
 from patronage.session import shuffle_partitions
 
 # The roles of a pack, in the order in which a bucket reads them.
@@ -76,7 +75,7 @@ def shared_positions(
     sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, "bucket int, pack binary, role tinyint")
     dealt = sent.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket", "role")
     found = dealt.mapInArrow(probe, "bucket int, pack binary")
-    return materialize(map_groups(found, ["bucket"], gather, "doc_id bigint, n_hits bigint, hits binary"))
+    return map_groups(found, ["bucket"], gather, "doc_id bigint, n_hits bigint, hits binary")
 
 
 def hit_positions(hits: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -31,6 +31,7 @@ from patronage.llm.batches import (
 from patronage.llm.matching import Keys, hit_positions, shared_positions
 from patronage.llm.tables import one_row_per_id
 from patronage.llm.words import Words, enumerate_windows, hash_windows, split_words
+from patronage.plans.lineage import materialize
 
 _RESULT = "text string, n_words bigint, n_removed bigint, spans array<struct<start: bigint, length: bigint>>"
 
@@ -53,7 +54,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 35, keep: Sequence[str
     texts, block = documents.select("doc_id", "text"), (min_words + 1) // 2
     size = total_text_bytes(texts)
     anchors = shared_positions(texts, partial(_windows, block), size, fingerprint_bytes=4, indexed_share=1 / block)
-    anchored = texts.join(anchors, "doc_id")
+    # Both joins take the same columns in one plan, so they share one shuffle of the texts.
+    anchored = documents.join(materialize(anchors.selectExpr("doc_id", "hits AS _anchors")), "doc_id")
     repeats = shared_positions(anchored, partial(_extensions, block, min_words), size, fingerprint_bytes=8)
     marked = documents.join(repeats.selectExpr("doc_id", "hits AS _repeats"), "doc_id", "left")
     return map_texts(marked, partial(_cut, min_words), _RESULT, keep)
@@ -71,7 +73,7 @@ def _windows(block: int, batch: pa.RecordBatch) -> Keys:
 def _extensions(block: int, min_words: int, batch: pa.RecordBatch) -> Keys:
     """Every window of ``min_words`` words that holds a hit."""
     words = split_words(batch["text"])
-    rows, anchors = hit_positions(batch["hits"])
+    rows, anchors = hit_positions(batch["_anchors"])
     leftmost = words.first[rows] + (anchors + block - min_words).clip(0)
     rightmost = words.first[rows] + np.minimum(anchors, words.counts()[rows] - min_words)
     fits = leftmost <= rightmost
