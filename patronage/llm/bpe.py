@@ -19,7 +19,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from patronage.llm.automaton import Automaton, compile_merges
 from patronage.llm.batches import byte_layout, from_layout, map_texts, only
-from patronage.llm.chunks import encode_by_chunks, is_never_cut
+from patronage.llm.chunks import BYTE_CHARS, encode_by_chunks, is_never_cut
 
 # The settings of a tokenizer file that would change the ids in ways that the automaton does not follow.
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -40,7 +40,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     model, special_ids = settings["model"], {token["content"]: token["id"] for token in settings["added_tokens"]}
     if not _is_plain(settings) or not is_never_cut(list(special_ids)):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
-    ids, byte_of = model["vocab"], _byte_alphabet()
+    ids, byte_of = model["vocab"], {char: byte for byte, char in enumerate(BYTE_CHARS)}
     spellings = [b""] * (max([*ids.values(), *special_ids.values()]) + 1)
     for token, token_id in ids.items():
         spellings[token_id] = b"" if token in special_ids else bytes(map(byte_of.__getitem__, token))
@@ -114,10 +114,3 @@ def _is_plain(settings: dict) -> bool:
         and not any(map(settings["model"].get, _MODEL_OPTIONS))
         and not any(token.get(option) for token in settings["added_tokens"] for option in _TOKEN_OPTIONS)
     )
-
-
-def _byte_alphabet() -> dict[str, int]:
-    """Vocabulary files write a visible byte as itself, and the others as the characters from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    hidden = sorted(set(range(256)).difference(visible))
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + place): byte for place, byte in enumerate(hidden)}

@@ -21,6 +21,10 @@ _LONGEST_REMEMBERED = 32
 # The bytes that can end a white-space character, or the sign that SentencePiece writes for a space.
 _SPACE_ENDINGS = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == "▁"}
 
+# Byte-level vocabularies write a visible byte as itself, and the others as the characters from U+0100 on.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+BYTE_CHARS = "".join(chr(0x100 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+
 
 def _cuts(after: Iterable[int], before: str) -> np.ndarray:
     table = np.zeros((256, 256), bool)

@@ -9,6 +9,7 @@ The deficits before any round follow from the round's number. Each task thus tak
 deficits that all earlier rounds left, without waiting for the tasks that fill them.
 """
 
+import re
 import struct
 from collections.abc import Callable, Mapping
 from fractions import Fraction
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from patronage.llm.batches import byte_layout, from_layout, map_texts
-from patronage.llm.chunks import encode_by_chunks, is_never_cut
+from patronage.llm.chunks import BYTE_CHARS, encode_by_chunks, is_never_cut
 from patronage.llm.tables import one_row_per_id
 from patronage.plans.groups import type_of
 from patronage.plans.lineage import materialize, materialize_measured
@@ -37,6 +38,7 @@ MIN_OWN_SHARE = 1 / 256
 _WEIGHT_UNITS = 2**30
 
 _SAMPLE_TEXT = "Plain words,  it's 42 here.\nÜber\tall, naïve text. "
+_LATIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 
 
 class Turns(NamedTuple):
@@ -156,15 +158,19 @@ def _read_tokenizer(path: str | Path) -> Tokenizer:
 
 
 def _chunk_encoder(tokenizer: Tokenizer, id_format: str) -> Callable[[bytes], bytes]:
-    """If the tokenizer drops spaces, a plain lower-case word needs no preparing and goes straight to its model."""
-    tokenize = tokenizer.model.tokenize
-    drops_spaces = [token.id for token in tokenize("word")] == tokenizer.encode(" word", add_special_tokens=False).ids
+    """If the tokenizer only folds the case of a Latin word and drops the space, such words go straight to its model."""
+    tokenize, match = tokenizer.model.tokenize, _LATIN_WORD.fullmatch
+
+    def by_model(word: str) -> list[int]:
+        spelling = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
+        return [token.id for token in tokenize(spelling)]
+
+    only_folds = by_model("wörd") == tokenizer.encode("\nWÖrd", add_special_tokens=False).ids
 
     def encode(chunk: bytes) -> bytes:
-        if drops_spaces and (word := chunk.removeprefix(b" ")).isalpha() and word.islower():
-            ids = [token.id for token in tokenize(word.decode())]
-        else:
-            ids = tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
+        text = chunk.decode(errors="replace")
+        word = only_folds and match(text)
+        ids = by_model(word[1].lower()) if word else tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}{id_format}", *ids)
 
     return encode
