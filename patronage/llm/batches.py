@@ -11,16 +11,31 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A task works on about this much text at a time, or on one longer document.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2_500_000
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_900_000
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, into slices whose ``column`` has about :data:`SLICE_BYTES`."""
     for batch in filter(len, batches):
-        ends = pc.binary_length(batch[column]).fill_null(0).to_numpy().cumsum()
-        cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+        cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
         for begin, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(begin, end - begin)
+        pa.default_memory_pool().release_unused()
+
+
+def map_batches(texts: DataFrame, step: Callable[[Iterator], Iterator], schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for rows of text.
+
+    Spark's batches of 64 MB are held in the JVM and in Python at once, both outside the heap. Unless
+    the session has a limit of its own, this sets it to about two slices.
+    """
+    if texts.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        texts.sparkSession.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    return texts.mapInArrow(step, schema)
 
 
 def map_texts(
@@ -43,7 +58,7 @@ def map_texts(
         for batch in text_slices(batches, column):
             yield pa.record_batch([*(batch[name] for name in keep), *step(batch)], schema=arrow_schema)
 
-    return documents.mapInArrow(run, result)
+    return map_batches(documents, run, result)
 
 
 def only(documents: DataFrame, *columns: str) -> DataFrame:

@@ -60,7 +60,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[st
     Columns outside ``keep`` are ignored.
     """
     tables = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary.automaton))
-    special_ids, remembered = vocabulary.special_ids, {}
+    special_ids, remembered = vocabulary.special_ids, []
     # Only the split into words is left to the library, whose tables decide which characters are letters.
     splitter = ByteLevel(add_prefix_space=False)
     specials = re.compile(f"({'|'.join(map(re.escape, sorted(special_ids, key=len, reverse=True))) or '(?!)'})")

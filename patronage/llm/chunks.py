@@ -11,12 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from patronage.llm.batches import byte_layout, from_layout
 
-# The ids of about this many chunks are remembered, each of at most this many bytes: some 200 MB in all.
-REMEMBERED_CHUNKS = 1_300_000
-_LONGEST_REMEMBERED = 32
+# Chunks are remembered with their ids up to this size, which is enough for well over a million words.
+REMEMBERED_BYTES = 64 << 20
 
 # The bytes that can end a white-space character, or the sign that SentencePiece writes for a space.
 _SPACE_ENDINGS = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == "▁"}
@@ -56,24 +56,24 @@ def split_chunks(texts: pa.Array, cuts: np.ndarray) -> Chunks:
     return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
 
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[bytes], bytes], remembered: dict[bytes, bytes]) -> pa.Array:
+def encode_by_chunks(texts: pa.Array, encode: Callable[[bytes], bytes], remembered: list[pa.RecordBatch]) -> pa.Array:
     """The ids of each text, from ``encode`` on those of its chunks that are not ``remembered`` yet.
 
     A full memory forgets its later half, as the chunks that came first are mostly the frequent ones.
     """
-    if len(remembered) > REMEMBERED_CHUNKS:
-        for _ in range(len(remembered) - REMEMBERED_CHUNKS // 2):
-            remembered.popitem()
-
-    def learn(chunk: bytes) -> bytes:
-        ids = encode(chunk)
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            remembered[chunk] = ids
-        return ids
-
     chunks = split_chunks(texts, AT_WORD_ENDS)
-    encoded = [remembered.get(chunk) or learn(chunk) for chunk in chunks.distinct.to_numpy(zero_copy_only=False)]
-    data, offsets = byte_layout(pa.array(encoded, pa.large_binary()).take(chunks.codes))
+    known = pa.chunked_array([batch["chunk"] for batch in remembered], pa.large_binary())
+    places = pc.index_in(known, chunks.distinct).fill_null(-1).to_numpy()
+    rows = np.full(len(chunks.distinct), -1)
+    rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+    new = chunks.distinct.filter(rows < 0)
+    rows[rows < 0] = len(known) + np.arange(len(new))
+    new_ids = pa.array(map(encode, new.to_numpy(zero_copy_only=False)), pa.large_binary())
+    remembered.append(pa.record_batch({"chunk": new, "ids": new_ids}))
+
+    data, offsets = byte_layout(pa.concat_arrays([batch["ids"] for batch in remembered]).take(rows).take(chunks.codes))
+    while sum(batch.nbytes for batch in remembered) > REMEMBERED_BYTES:
+        del remembered[len(remembered) // 2 :]
     return from_layout(data, offsets[chunks.first])
 
 

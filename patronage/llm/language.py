@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import byte_layout, map_texts, only, segment_sums, text_slices
+from patronage.llm.batches import byte_layout, map_batches, map_texts, only, segment_sums, text_slices
 from patronage.llm.chunks import AT_WORD_ENDS, split_chunks
 from patronage.llm.words import MULTIPLIERS, mix
 from patronage.plans.lineage import materialize
@@ -50,7 +50,7 @@ def fit_language_filters(examples: DataFrame, slot_bits: int = 20, max_languages
     if not 6 <= slot_bits <= 64 // N_HASHES:
         raise ValueError(f"slot_bits must be from 6 to {64 // N_HASHES}.")
     labelled = examples.selectExpr("text", "string(lang) AS lang").dropna()
-    tallies = labelled.mapInArrow(_count_grams, "lang string, gram bigint, n bigint")
+    tallies = map_batches(labelled, _count_grams, "lang string, gram bigint, n bigint")
     counts = materialize(tallies.groupBy("lang", "gram").agg(F.expr("sum(n) AS n")))
     totals = counts.groupBy("lang").agg(F.expr("sum(n) AS total")).orderBy(F.desc("total"), "lang")
     totals = totals.limit(max_languages + 1).toArrow()

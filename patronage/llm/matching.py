@@ -14,7 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from patronage.llm.batches import byte_layout, from_layout, offsets_of, run_starts, segment_sums, text_slices
+from patronage.llm.batches import (
+    byte_layout,
+    from_layout,
+    map_batches,
+    offsets_of,
+    run_starts,
+    segment_sums,
+    text_slices,
+)
 from patronage.llm.packs import bucket_count, bucket_of, merged, scatter, unpack
 from patronage.llm.words import mix
 from patronage.plans.groups import Columns, map_groups
@@ -23,7 +31,7 @@ from patronage.session import shuffle_partitions
 # The roles of a pack, in the order in which a bucket reads them.
 _INDEXED, _PROBING, _KNOWN_HIT = range(3)
 
-_ENTRIES_AT_ONCE = 750_000
+_ENTRIES_AT_ONCE = 500_000
 
 
 class Keys(NamedTuple):
@@ -72,7 +80,7 @@ def shared_positions(
         yield _bitmaps(np.concatenate([unpack(packed, entry) for packed in rows["pack"].to_pylist()]))
 
     # Sorted rows make a retried task cut the same slices and send the same packs.
-    sent = texts.sortWithinPartitions("doc_id").mapInArrow(send, "bucket int, pack binary, role tinyint")
+    sent = map_batches(texts.sortWithinPartitions("doc_id"), send, "bucket int, pack binary, role tinyint")
     dealt = sent.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket", "role")
     found = dealt.mapInArrow(probe, "bucket int, pack binary")
     return map_groups(found, ["bucket"], gather, "doc_id bigint, n_hits bigint, hits binary")

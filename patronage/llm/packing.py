@@ -150,7 +150,7 @@ def _read_tokenizer(path: str | Path) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), _chunk_encoder(tokenizer, "I"), {}).to_pylist()
+    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), _chunk_encoder(tokenizer, "I"), []).to_pylist()
     agrees = np.frombuffer(by_chunks, "<u4").tolist() == tokenizer.encode(_SAMPLE_TEXT, add_special_tokens=False).ids
     if not agrees or not is_never_cut([token.content for token in tokenizer.get_added_tokens_decoder().values()]):
         raise ValueError(f"{path} does not encode words apart from each other.")
@@ -179,7 +179,7 @@ def _chunk_encoder(tokenizer: Tokenizer, id_format: str) -> Callable[[bytes], by
 def _tokenize(texts: DataFrame, tokenizer: Tokenizer, end_id: int, id_format: str) -> DataFrame:
     """``doc_id, source, ids, doc_tokens``, with ids as narrow as the vocabulary allows."""
     # A worker keeps its copy of a broadcast from task to task, and with it the chunks that it has encoded.
-    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def encode_slice(batch: pa.RecordBatch) -> list[pa.Array]:
         own_tokenizer, remembered = shared.value

@@ -16,7 +16,7 @@ from patronage.llm.batches import run_starts
 from patronage.session import shuffle_partitions
 
 # A bucket holds the records of about this much text.
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 6 << 20
 
 
 def bucket_count(spark: SparkSession, text_bytes: float) -> int:

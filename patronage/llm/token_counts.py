@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from patronage.llm.batches import byte_layout, owners_of, run_starts, segment_sums, text_slices, total_text_bytes
+from patronage.llm.batches import (
+    byte_layout,
+    map_batches,
+    owners_of,
+    run_starts,
+    segment_sums,
+    text_slices,
+    total_text_bytes,
+)
 from patronage.llm.chunks import AT_SPACES, split_chunks
 from patronage.llm.packs import bucket_count, bucket_of, by_bucket, pack, unpack
 from patronage.llm.words import hash_spans
@@ -57,7 +65,7 @@ def count_tokens(documents: DataFrame, model_path: str | Path) -> DataFrame:
     )
     schema = f"""doc_ids array<{id_type}>, n_bytes array<bigint>, frequencies binary,
                  pre_tokens array<struct<bucket: int, pack: binary>>"""
-    tallied = texts.mapInArrow(partial(_tally, bucket_count(spark, total_text_bytes(documents))), schema)
+    tallied = map_batches(texts, partial(_tally, bucket_count(spark, total_text_bytes(documents))), schema)
     blocks = materialize(tallied.withColumn("block", F.monotonically_increasing_id()))
 
     dealt = blocks.selectExpr("block", "inline(pre_tokens)").repartition(shuffle_partitions(spark), "bucket")

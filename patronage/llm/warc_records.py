@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patronage.llm.batches import text_slices
+from patronage.llm.batches import map_batches, text_slices
 from patronage.llm.tables import one_row_per_id
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize
@@ -84,7 +84,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             for records in _parse_file(file, map(itemgetter(1), rows)):
                 yield pa.record_batch(list(zip(*records)), schema=arrow_schema)
 
-    return plain.select("path", "content").union(streamed).mapInArrow(parse, RECORD_SCHEMA)
+    return map_batches(plain.select("path", "content").union(streamed), parse, RECORD_SCHEMA)
 
 
 def _capture(date: datetime) -> str:

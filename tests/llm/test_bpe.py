@@ -58,7 +58,7 @@ def test_the_automaton_equals_merging_by_rank(seed):
 
 
 def test_random_texts_encode_alike_when_nothing_is_remembered(spark, vocabulary, library, tiny_slices, monkeypatch):
-    monkeypatch.setattr(chunks, "REMEMBERED_CHUNKS", 0)
+    monkeypatch.setattr(chunks, "REMEMBERED_BYTES", 0)
     draw, parts = random.Random(0), [*"ab  \n\t.,'s1é\u00a0\u2003àс😀", "'ll", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(600)]
     expected = enumerate(packed(encoding.ids) for encoding in library.encode_batch(texts))
