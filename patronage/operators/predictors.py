@@ -161,8 +161,9 @@ def predict_by_overlap(ratings: DataFrame, requests: DataFrame, crowded: int = C
     terms = terms.withColumn("n_shared", F.expr("if(is_itself, 0, n_hot + n_ordinary)"))
     by_hot_users, by_all_users = (jaccard_index(shared, "size", "own_size") for shared in ("n_hot", "n_shared"))
     n = F.expr("if(n_shared IS NULL, n_alike * int(n_hot > 0), int(n_shared > 0) - int(n_hot > 0))")
-    terms = terms.withColumns({"n": n, "weight": F.nvl(by_all_users - by_hot_users, by_hot_users)})
-    return _weighted_mean(rated, requests, terms.withColumn("weighted", F.expr("weight * stars")))
+    terms = terms.withColumns({"n": n, "overlap": F.nvl(by_all_users - by_hot_users, by_hot_users)})
+    terms = terms.selectExpr(*PAIR, "n", "overlap * nvl(n_alike, 1) AS weight", "overlap * stars AS weighted")
+    return _weighted_mean(rated, requests, terms)
 
 
 def _by_hot_users(rated: DataFrame, asked: DataFrame) -> DataFrame:
