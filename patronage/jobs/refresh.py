@@ -12,13 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.operators.graph.build import cooccurrence_edges
+from patronage.operators.graph.build import cooccurrence_edges, vertices
+from patronage.operators.graph.centrality import edge_betweenness
 from patronage.operators.itemsets import frequent_business_sets, itemsets_raised_by
 from patronage.operators.jaccard import similar_sets
 from patronage.operators.prepare import PAIR, distinct_keys
 from patronage.operators.support import watched_itemsets, with_support
 from patronage.plans.joins import matching
-from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.sources.store import AppendTable, KeyedTable
 
 # Compacting rewrites all visits, so it waits until listing the writes becomes a cost of its own.
@@ -46,6 +47,31 @@ def support_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/result", "set_id bigint, support bigint", ["set_id"])
 
 
+def betweenness_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The rows of :func:`edge_betweenness`, as :func:`expire_edges` keeps them."""
+    schema = "component string, src string, dst string, betweenness double"
+    return KeyedTable(spark, f"{path}/result", schema, ["src", "dst"])
+
+
+def expire_edges(remaining_visits: DataFrame, path: str, min_shared: int) -> DataFrame:
+    """Delete the stored edges that the remaining visits no longer support, and rescore only their components.
+
+    Returns ``src, dst, outcome`` with ``deleted`` or ``rescored``. All changes are one write, and a
+    repeated call finds none.
+    """
+    table = betweenness_table(remaining_visits.sparkSession, path)
+    stored = table.read().drop("betweenness")
+    edges = cooccurrence_edges(matching(remaining_visits, vertices(stored).toDF("user_id"), "user_id"), min_shared)
+    lost, n_lost = materialize_measured(stored.join(edges, table.key, "left_anti"))
+    changes = lost.selectExpr("*", "'deleted' AS outcome")
+    if n_lost:
+        left = matching(stored, lost, "component").join(lost, table.key, "left_anti").select(table.key)
+        rescored = edge_betweenness(left).selectExpr("*", "'rescored' AS outcome")
+        changes = materialize(union_all([changes, rescored], pad=True))
+        table.upsert(changes, delete_if="outcome = 'deleted'")
+    return changes.select("src", "dst", "outcome")
+
+
 def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
     """Add sets that became frequent and raise changed supports.
 

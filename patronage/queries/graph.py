@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.graph import find_communities, score_edges
+from patronage.jobs.refresh import betweenness_table, expire_edges
 from patronage.operators.graph import build, centrality, communities, components, splitting
 from patronage.operators.graph.louvain import louvain
 from patronage.plans.lineage import materialize, scratch_path
@@ -12,6 +13,9 @@ from patronage.sources.tables import read_table
 # Two users are linked when they share this many businesses.
 MIN_SHARED = 7
 
+# Visits before this day expire in a refresh; undated ones stay.
+_STAYS = "nvl(seen_on >= DATE '2021-01-15', true)"
+
 
 def edge_betweenness_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every edge's betweenness for the graph of the delivered visit files."""
@@ -69,6 +73,17 @@ def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.selectExpr("src", "dst", "betweenness AS estimate")
 
 
+def refresh_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every edge's betweenness, let the oldest visits expire, and show what became of each score."""
+    path = scratch_path(spark, "betweenness")
+    table = betweenness_table(spark, path)
+    table.replace(centrality.edge_betweenness(user_graph_edges(spark, data_dir)))
+    before = table.read().selectExpr("src", "dst", "betweenness AS old_betweenness")
+    outcomes = expire_edges(read_table(spark, data_dir, "interactions").where(_STAYS), path, MIN_SHARED)
+    compared = before.join(table.read().drop("component"), table.key, "left")
+    return compared.join(outcomes, table.key, "left").fillna("kept", "outcome")
+
+
 def graph_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the graph shrinks and falls apart as a link needs five to ten common businesses."""
     thresholds = range(5, 11)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs.predictions import Predictor, compare_predictors, predict_ratings
 from patronage.operators import correlation, evaluation, predictors, statistics
-from patronage.operators.prepare import by_kind, current_ratings
-from patronage.plans.lineage import scratch_path
+from patronage.operators.prepare import PAIR, by_kind, current_ratings, distinct_keys
+from patronage.plans.lineage import materialize, scratch_path
 from patronage.queries.inputs import rating_requests, training_ratings, validation_ratings
 from patronage.sources.lines import unpack_archive, with_archived_line_numbers
 from patronage.sources.tables import read_table
@@ -52,6 +52,12 @@ def business_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ordered_pairs(correlation.item_similarity(_current_ratings(spark, data_dir), min_common=3), "business_id")
 
 
+def requested_user_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raters, weights and deviations behind the user-based prediction of every requested pair."""
+    asked = distinct_keys(rating_requests(spark, data_dir), *PAIR)
+    return correlation.correlate_with_raters(materialize(_current_ratings(spark, data_dir)), asked)
+
+
 def prediction_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The businesses and weights behind the item-based prediction of every requested pair."""
     return predictors.item_neighbours(_current_ratings(spark, data_dir), rating_requests(spark, data_dir))

@@ -1,15 +1,19 @@
 """Businesses with similar audiences, and users with similar habits."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.jobs import mining, refresh
 from patronage.operators import jaccard, minhash
+from patronage.operators.backtest import backtest
 from patronage.operators.overlap import memberships
 from patronage.operators.prepare import filter_active
-from patronage.operators.recommend import recommend_by_audience
+from patronage.operators.recommend import recommend_by_audience, recommend_by_rules, recommend_popular
 from patronage.operators.support import watched_itemsets
 from patronage.plans.lineage import materialize, scratch_path
 from patronage.queries.inputs import old_and_new_visits, visit_files
+from patronage.queries.itemsets import BUSINESS_SET_SUPPORT
 from patronage.sources.tables import read_table
 
 SIMILAR = 0.5
@@ -86,6 +90,16 @@ def neighbour_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_by_audience(read_table(spark, data_dir, "interactions"), SIMILAR, 10)
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well lists of five from rules, similar audiences and plain popularity foresee later visits."""
+    recommenders = {
+        "rules": partial(recommend_by_rules, support=BUSINESS_SET_SUPPORT, min_confidence=0.5),
+        "neighbours": partial(recommend_by_audience, threshold=SIMILAR),
+        "popular": recommend_popular,
+    }
+    return backtest(*old_and_new_visits(spark, data_dir), recommenders, k=5)
+
+
 def refresh_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the similar pairs of the old visits, refresh them with the new, and show what changed."""
     old, new = old_and_new_visits(spark, data_dir)

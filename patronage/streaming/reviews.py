@@ -1,7 +1,7 @@
 """Review statistics kept current from a stream of reviews.
 
-No review is ever too late, so there is no watermark and state is kept for good. For long streams,
-set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+No review is ever too late, so there is no watermark and state is kept for good. The library's
+session therefore keeps it in RocksDB.
 """
 
 from pyspark.sql import DataFrame

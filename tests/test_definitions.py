@@ -25,6 +25,10 @@ def visit_rows() -> list[tuple]:
     links = {("a", "b"): 7, ("b", "c"): 7, ("c", "d"): 8, ("a", "d"): 7, ("d", "e"): 6, ("p", "r"): 9}
     links |= dict.fromkeys(pairwise("pqrst"), 7)
     rows += [(user, f"{a}{b}{n}", None) for (a, b), shared in links.items() for n in range(shared) for user in (a, b)]
+    # One visit is just too old to stay, one is just young enough, and three are just late enough to be new.
+    dated = {("a", "ab0"): date(2021, 1, 14), ("p", "pq0"): date(2021, 1, 15)}
+    dated |= dict.fromkeys([("u2", "y"), ("u3", "y"), ("u3", "five")], date(2023, 7, 1))
+    rows = [(*row[:2], dated.get(row[:2], row[2])) for row in rows]
     return [*rows, *rows[:3], ("u0", "x", date(2022, 6, 1)), (None, "x", None), ("u1", None, None)]
 
 
@@ -65,8 +69,8 @@ def defines(function):
     return function
 
 
-def edges(min_shared=7):
-    return [(a, b) for a, b, shared, _ in brute_force.overlaps(PAIRS) if shared >= min_shared]
+def edges(min_shared=7, pairs=PAIRS):
+    return [(a, b) for a, b, shared, _ in brute_force.overlaps(pairs) if shared >= min_shared]
 
 
 def neighbours():
@@ -114,17 +118,53 @@ def closed_and_maximal_sets():
 
 
 @defines
-def rule_recommendations():
-    for user, own in BUSINESSES_OF.items():
+def rule_recommendations(pairs=PAIRS):
+    users_of = brute_force.group(pair[::-1] for pair in pairs)
+    for user, own in brute_force.group(pairs).items():
         offers = brute_force.group(
-            (b, (-both / len(USERS_OF[a]), a))
-            for a, b in product(own, USERS_OF.keys() - own)
-            if (both := len(USERS_OF[a] & USERS_OF[b])) >= max(6, len(USERS_OF[a]) / 2)
+            (b, (-both / len(users_of[a]), a))
+            for a, b in product(own, users_of.keys() - own)
+            if (both := len(users_of[a] & users_of[b])) >= max(6, len(users_of[a]) / 2)
         )
         for rank, business in ranked({b: -min(rules)[0] for b, rules in offers.items()}, 5):
             yield user, rank, business, -min(offers[business])[0], min(offers[business])[1]
 
 
+@defines
+def recommendation_backtest():
+    old = PAIRS & {row[:2] for row in VISITS if (row[2] or date.min) < date(2023, 7, 1)}
+    had, later = brute_force.group(old), brute_force.group(PAIRS - old)
+    similar = [row for row in brute_force.overlaps(pair[::-1] for pair in old) if row[3] >= 0.5]
+
+    def by_rules(user):
+        return {business: -rank for own, rank, business, *_ in rule_recommendations(old) if own == user}
+
+    def by_audience(user):
+        links = [(y, score) for a, b, _, score in similar for x, y in ((a, b), (b, a)) if x in had[user]]
+        return {business: round(sum(score for y, score in links if y == business), 9) for business, _ in links}
+
+    scorers = {"rules": by_rules, "neighbours": by_audience, "popular": lambda _: Counter(pair[1] for pair in old)}
+    for name, scorer in scorers.items():
+        lists = {user: dict(ranked({b: s for b, s in scorer(user).items() if b not in had[user]}, 5)) for user in later}
+        hits = {user: [rank for rank in lists[user] if lists[user][rank] in later[user]] for user in later}
+        ideal = {user: sum(1 / math.log2(rank + 2) for rank in range(min(len(later[user]), 5))) for user in later}
+        n_listed, n_hits = len({b for own in lists.values() for b in own.values()}), sum(map(len, hits.values()))
+        recall = statistics.fmean(len(hits[user]) / len(later[user]) for user in later)
+        ndcg = statistics.fmean(sum(1 / math.log2(rank + 1) for rank in hits[user]) / ideal[user] for user in later)
+        yield name, len(later), sum(map(bool, lists.values())), n_listed, n_hits, n_hits / 5 / len(later), recall, ndcg
+
+
+@defines
+def refresh_edge_betweenness():
+    staying = PAIRS & {row[:2] for row in VISITS if (row[2] or date.max) >= date(2021, 1, 15)}
+    old, new = (brute_force.edge_betweenness(edges(pairs=pairs)) for pairs in (PAIRS, staying))
+    component = brute_force.components(old)
+    touched = {component[src] for src, _ in old.keys() - new.keys()}
+    for edge, score in old.items():
+        outcome = "rescored" if component[edge[0]] in touched else "kept"
+        yield *edge, float(score), *((float(new[edge]), outcome) if edge in new else (None, "deleted"))
+
+
 @defines
 def frequent_sets_by_year():
     for year, pairs in brute_force.group((row[2].year, row[:2]) for row in VISITS if None not in row).items():
