@@ -26,6 +26,7 @@ from patronage.operators.graph.components import by_component, compose_clusterin
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.ranking import with_running_sums
 
 TASK_EDGES = 200_000
 
@@ -63,12 +64,18 @@ def _move_by_joins(links: DataFrame, total_degree: int) -> DataFrame:
         roles = ends.groupBy("cluster").agg(F.expr("min_by(gives, rank) AS gives"))
         allowed = lookup(proposals, roles.where("gives"), "cluster", "left_semi")
         allowed = lookup(allowed, roles.where("NOT gives").selectExpr("cluster AS target"), "target", "left_semi")
-        ahead = (f"sum(degree) OVER (PARTITION BY {end} ORDER BY rank) - degree" for end in ("cluster", "target"))
-        made = allowed.withColumn("ahead", F.expr(" + ".join(ahead))).where("slack > ahead").select("id", "target")
-        moved = labels.join(made, "id", "left")
+        moved = labels.join(_safe_moves(allowed), "id", "left")
         labels = materialize(moved.selectExpr("id", "degree", "nvl(target, cluster) AS cluster"))
 
 
+def _safe_moves(allowed: DataFrame) -> DataFrame:
+    """``id, target`` of the moves that gain whatever the better ones do. Most may have the same target."""
+    ends = allowed.selectExpr("id", "degree", "target", "slack", "rank", "explode(array(cluster, target)) AS touched")
+    summed = with_running_sums(ends, ["rank"], {"so_far": F.col("degree")}, group=["touched"])
+    weighed = summed.groupBy("id", "target", "slack").agg(F.expr("sum(so_far - degree) AS ahead"))
+    return weighed.where("slack > ahead").select("id", "target")
+
+
 def _proposals(ties: DataFrame, labels: DataFrame, total_degree: int) -> DataFrame:
     """``id, degree, cluster, target, slack, rank`` of each vertex that gains by moving."""
     volumes = labels.groupBy("cluster").agg(F.expr("sum(degree) AS volume"))

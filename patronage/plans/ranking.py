@@ -46,15 +46,17 @@ def number_blocks(df: DataFrame, block: Sequence[str], name: str, start: int) ->
     return stored.join(shifts, list(block)).select(*df.columns, F.expr("_read + _shift").alias(name))
 
 
-def with_running_sums(df: DataFrame, order: Keys, terms: Mapping[str, Column]) -> DataFrame:
-    """Add, under its name, the sum of each of ``terms`` up to each row of a table that ``order`` sorts fully.
+def with_running_sums(df: DataFrame, order: Keys, terms: Mapping[str, Column], group: Sequence[str] = ()) -> DataFrame:
+    """Add, under its name, the sum of each of ``terms`` up to each row of a ``group`` that ``order`` sorts fully.
 
-    Each sorted partition is summed on its own and then raised by the totals of those before it.
+    Each sorted partition is summed on its own and then raised by the totals of those before it, so a
+    group may be as large as the table.
     """
-    stored = materialize(df.withColumns(terms).orderBy(*order).withColumn("_partition", F.spark_partition_id()))
-    totals = stored.groupBy("_partition").agg(*(F.sum(name).alias(name) for name in terms))
-    earlier = (f"sum({name}) OVER (ORDER BY _partition) - {name} AS _before_{name}" for name in terms)
-    raised = stored.join(totals.selectExpr("_partition", *earlier), "_partition")
-    so_far = Window.partitionBy("_partition").orderBy(*order)
+    stored = materialize(df.withColumns(terms).orderBy(*group, *order).withColumn("_partition", F.spark_partition_id()))
+    part, by_partition = [*group, "_partition"], Window.partitionBy(*group).orderBy("_partition")
+    totals = stored.groupBy(part).agg(*(F.sum(name).alias(name) for name in terms))
+    earlier = ((F.sum(name).over(by_partition) - F.col(name)).alias(f"_before_{name}") for name in terms)
+    raised = stored.join(totals.select(*part, *earlier), part)
+    so_far = Window.partitionBy(part).orderBy(*order)
     sums = ((F.col(f"_before_{name}") + F.sum(name).over(so_far)).alias(name) for name in terms)
     return raised.select(*df.columns, *sums)

@@ -110,6 +110,14 @@ def test_running_sums_carry_across_partitions(skewed, like_a_cluster):
     assert summed.where("n = value + 1 AND 2 * total = value * n").count() == 30_000
 
 
+def test_running_sums_restart_in_each_group_and_spread_a_hot_one(skewed, like_a_cluster):
+    summed = with_running_sums(skewed, ["value"], {"n": F.lit(1)}, group=["key"])
+    rows = summed.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.value for row in rows) == list(range(30_000))
+    assert all(row.n == (1 if row.key else row.value // 3 + 1) for row in rows)
+    assert len({row.task for row in rows if row.key == 0}) > 1
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark, skewed):
     stored, total = materialize_measured(skewed, "sum(value)")
     assert total == sum(range(30_000))
