@@ -4,6 +4,10 @@ No review is ever too late, so there is no watermark and state is kept for good.
 session therefore keeps it in RocksDB.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +17,24 @@ from patronage.sources.store import AppendTable, KeyedTable
 from patronage.streaming.live import LiveTable, for_each_update
 
 
+def once_per_review(reviews: DataFrame) -> DataFrame:
+    """One row for each ``review_id``, however often it is delivered.
+
+    Spark would send every copy to the one task that has the id's state. Copies are therefore dropped
+    within each Arrow batch first, and a review that floods the stream is shuffled once per batch.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["review_id"].unique(), batch["review_id"]))
+
+    return reviews.mapInArrow(first_copies, reviews.schema).dropDuplicates(["review_id"])
+
+
 def maintain_review_profile(reviews: DataFrame, path: str, interval: str | None = None) -> LiveTable:
     """Keep the one-row review profile, counting each ``review_id`` once."""
     spark = reviews.sparkSession
-    changed = statistics.review_tallies(statistics.without_text(reviews).dropDuplicates(["review_id"]))
+    changed = statistics.review_tallies(once_per_review(statistics.without_text(reviews)))
     tallies = KeyedTable(spark, f"{path}/tallies", changed.schema.toDDL(), ["kind", "id"])
     profile = AppendTable(spark, f"{path}/result", statistics.profile_of_tallies(tallies.read()).schema.toDDL())
 
@@ -55,7 +73,7 @@ def maintain_monthly_stars(reviews: DataFrame, path: str, interval: str | None =
     changed = (
         reviews.where("business_id IS NOT NULL AND posted_at IS NOT NULL")
         .selectExpr("review_id", "business_id", "trunc(date(posted_at), 'month') AS posted_month", "stars", "useful")
-        .dropDuplicates(["review_id"])
+        .transform(once_per_review)
         .groupBy("business_id", "posted_month")
         .agg(
             F.expr("count(*) AS n_reviews"),

@@ -52,6 +52,17 @@ def test_a_batch_that_is_written_twice_counts_once(spark, odd_dir, tmp_path, mon
     assert_matches_sql(run(), sql, odd_dir)
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    flooded = spark.range(3_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS review_id")
+    flooded.selectExpr("*", "-review_id AS useful").write.parquet(str(tmp_path / "in"))
+    stream = read_stream(spark, str(tmp_path / "in"), "review_id bigint, useful bigint", files_per_batch=2)
+    once, rows = reviews.once_per_review(stream), []
+    query = for_each_update(once, str(tmp_path / "live"), None, lambda batch: rows.extend(batch.collect()))
+    query.awaitTermination()
+    assert_rows(rows, [(n, -n) for n in range(3_000) if n % 3 or n == 0])
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 1
+
+
 def test_a_running_stream_follows_new_files_and_the_highest_line_wins(spark, tmp_path):
     folder, schema = tmp_path / "in", SCHEMAS["train_ratings"]
     folder.mkdir()
