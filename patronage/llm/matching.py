@@ -23,7 +23,7 @@ from patronage.llm.batches import (
     segment_sums,
     text_slices,
 )
-from patronage.llm.packs import bucket_count, bucket_of, merged, scatter, unpack
+from patronage.llm.packs import PACK_SCHEMA, bucket_count, merged, plan_route, unpack
 from patronage.llm.words import mix
 from patronage.plans.groups import Columns, map_groups
 from patronage.session import shuffle_partitions
@@ -62,27 +62,27 @@ def shared_positions(
     """
     spark = texts.sparkSession
     entry = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("fingerprint", f"<u{fingerprint_bytes}")])
-    n_buckets, n_homes = bucket_count(spark, text_bytes * indexed_share), bucket_count(spark, text_bytes)
+    by_key = plan_route(entry, bucket_count(spark, text_bytes * indexed_share))
+    by_document = plan_route(entry, bucket_count(spark, text_bytes))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for role, entries, hashes in _assign_roles(keys_of(batch), entry):
-                packs = scatter(entries, bucket_of(hashes, n_buckets))
-                yield packs.append_column("role", pa.repeat(pa.scalar(role, pa.int8()), len(packs)))
+                yield by_key.send(entries, hashes, role)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("bucket"))
         for hits in merged((hits for _, rows in buckets for hits in _match(rows, entry)), _ENTRIES_AT_ONCE):
             hits["fingerprint"] = 0
-            yield scatter(hits, bucket_of(mix(hits["doc_id"]), n_homes))
+            yield by_document.send(hits, mix(hits["doc_id"]))
 
     def gather(_: dict, rows: pa.Table) -> Iterator[Columns]:
         yield _bitmaps(np.concatenate([unpack(packed, entry) for packed in rows["pack"].to_pylist()]))
 
     # Sorted rows make a retried task cut the same slices and send the same packs.
-    sent = map_batches(texts.sortWithinPartitions("doc_id"), send, "bucket int, pack binary, role tinyint")
+    sent = by_key.deliver(map_batches(texts.sortWithinPartitions("doc_id"), send, PACK_SCHEMA))
     dealt = sent.repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket", "role")
-    found = dealt.mapInArrow(probe, "bucket int, pack binary")
+    found = by_document.deliver(dealt.mapInArrow(probe, PACK_SCHEMA)).drop("role")
     return map_groups(found, ["bucket"], gather, "doc_id bigint, n_hits bigint, hits binary")
 
 

@@ -2,15 +2,22 @@
 
 A Spark row for each word of a corpus takes several times the space of the corpus. The records that
 one slice sends to one bucket therefore travel as a single binary value.
+
+A huge corpus has more buckets than a slice has records, which would leave one record in each pack.
+Records then travel in hops: first to a range of buckets, where packs are merged and cut again.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patronage.llm.batches import run_starts
 from patronage.session import shuffle_partitions
@@ -18,6 +25,62 @@ from patronage.session import shuffle_partitions
 # A bucket holds the records of about this much text.
 BUCKET_BYTES = 6 << 20
 
+# One hop settles at most this many bits of the bucket, so one serves 25 GB of text and two serve 100 TB.
+HOP_BITS = 12
+
+PACK_SCHEMA = "bucket int, pack binary, role tinyint"
+
+_RELAYED_AT_ONCE = 500_000
+
+
+class Route(NamedTuple):
+    """The way of records to their buckets. After each hop, ``open_bits`` of a record's bucket are not settled."""
+
+    record: np.dtype
+    n_buckets: int
+    open_bits: tuple[int, ...]
+
+    def send(self, records: np.ndarray, hashes: np.ndarray, role: int = 0) -> pa.RecordBatch:
+        """The rows of :data:`PACK_SCHEMA` for the first hop. Packs with different roles are never merged."""
+        return self._cut(records, bucket_of(hashes, self.n_buckets), role, self.open_bits[0])
+
+    def deliver(self, packs: DataFrame) -> DataFrame:
+        """Relay the ``packs`` of :meth:`send` until each holds the records of only the bucket that it names.
+
+        A range is spread over as many lanes as it has buckets. The lane follows the sending task, not
+        the pack's bytes, so a retried task sends each record the same way even if it cuts other packs.
+        """
+        for bits, bits_left in pairwise(self.open_bits):
+            laned = packs.selectExpr("*", f"spark_partition_id() % {2**bits} AS lane")
+            dealt = laned.repartition(shuffle_partitions(packs.sparkSession), "bucket", "lane")
+            relay = partial(self._relay, bits_left)
+            packs = dealt.sortWithinPartitions("bucket", "role").mapInArrow(relay, PACK_SCHEMA)
+        return packs
+
+    def _relay(self, bits_left: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, addressed = (row for batch in batches for row in batch.to_pylist()), self._addressed()
+        for (_, role), alike in groupby(rows, itemgetter("bucket", "role")):
+            for held in merged((unpack(row["pack"], addressed) for row in alike), _RELAYED_AT_ONCE):
+                yield self._cut(held["record"].copy(), held["bucket"], role, bits_left)
+
+    def _cut(self, records: np.ndarray, buckets: np.ndarray, role: int, bits_left: int) -> pa.RecordBatch:
+        if bits_left:
+            addressed = np.empty(len(records), self._addressed())
+            addressed["record"], addressed["bucket"] = records, buckets
+            records = addressed
+        packs = scatter(records, buckets >> bits_left)
+        return packs.append_column("role", pa.repeat(pa.scalar(role, pa.int8()), len(packs)))
+
+    def _addressed(self) -> np.dtype:
+        return np.dtype([("record", self.record), ("bucket", "<u4")])
+
+
+def plan_route(record: np.dtype, n_buckets: int) -> Route:
+    """The route with the fewest hops, which share the bits of the bucket evenly."""
+    bits = max((n_buckets - 1).bit_length(), 1)
+    n_hops = math.ceil(bits / HOP_BITS)
+    return Route(record, n_buckets, tuple(bits * left // n_hops for left in reversed(range(n_hops))))
+
 
 def bucket_count(spark: SparkSession, text_bytes: float) -> int:
     """Enough buckets for every task to have one and for each to fit a task's memory."""

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from patronage.llm import matching
+from patronage.llm import matching, packs
 from patronage.llm.queries import repeat_removals
 from patronage.llm.queries_sql import REPEAT_REMOVALS
 from patronage.llm.substring_dedup import remove_repeats
@@ -46,6 +46,13 @@ def test_random_texts_equal_brute_force(spark, tiny_slices, like_a_cluster, monk
     assert_equals_brute_force(remove_repeats(texts_frame(spark, texts), size), texts, size)
 
 
+def test_keys_that_travel_in_several_hops_find_the_same_repeats(spark, tiny_slices, monkeypatch):
+    monkeypatch.setattr(packs, "HOP_BITS", 2)
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices("abcdefghi", k=draw.randint(0, 40))) for _ in range(80)]
+    assert_equals_brute_force(remove_repeats(texts_frame(spark, texts), 4), texts, 4)
+
+
 def test_odd_rows_keep_their_layout(spark):
     rows = [(-5, " one\ta b  c\ntwo\n"), (2, "a b c"), (3, None), (4, "x y z"), (4, "x y z"), (None, "x y z")]
     documents = with_clashes(frame(spark, TEXTS, rows), "hits", "_repeats", "n_words", "spans")
