@@ -87,6 +87,11 @@ def bucket_count(spark: SparkSession, text_bytes: float) -> int:
     return max(shuffle_partitions(spark), math.ceil(text_bytes / BUCKET_BYTES))
 
 
+def section_count(n_buckets: int) -> int:
+    """Into how many sections to part the buckets so that one hop reaches all those of a section."""
+    return math.ceil(n_buckets / 2**HOP_BITS)
+
+
 def bucket_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     """A bucket from the upper half of each hash, in the narrowest type, which sorts fastest."""
     return ((hashes >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))

@@ -8,8 +8,11 @@ words with the spaces before them.
 3. The counts are joined back to the blocks' frequencies and summed per document.
 
 A block sends each pre-token once, however many documents use it, so frequent words cause no skew.
+A corpus that needs more buckets than a block can fill is salted: its blocks are dealt to sections of
+up to 25 GB, each with its own buckets, and a pre-token is counted once in each section that has it.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -31,7 +34,7 @@ from patronage.llm.batches import (
     total_text_bytes,
 )
 from patronage.llm.chunks import AT_SPACES, split_chunks
-from patronage.llm.packs import bucket_count, bucket_of, by_bucket, pack, unpack
+from patronage.llm.packs import bucket_count, bucket_of, by_bucket, pack, section_count, unpack
 from patronage.llm.words import hash_spans
 from patronage.plans.groups import type_of
 from patronage.plans.lineage import materialize
@@ -65,10 +68,14 @@ def count_tokens(documents: DataFrame, model_path: str | Path) -> DataFrame:
     )
     schema = f"""doc_ids array<{id_type}>, n_bytes array<bigint>, frequencies binary,
                  pre_tokens array<struct<bucket: int, pack: binary>>"""
-    tallied = map_batches(texts, partial(_tally, bucket_count(spark, total_text_bytes(documents))), schema)
+    n_needed = bucket_count(spark, total_text_bytes(documents))
+    n_sections = section_count(n_needed)
+    tallied = map_batches(texts, partial(_tally, math.ceil(n_needed / n_sections)), schema)
     blocks = materialize(tallied.withColumn("block", F.monotonically_increasing_id()))
 
-    dealt = blocks.selectExpr("block", "inline(pre_tokens)").repartition(shuffle_partitions(spark), "bucket")
+    salted = f"int(bucket * {n_sections} + pmod(xxhash64(block), {n_sections})) AS bucket"
+    sent = blocks.selectExpr("block", "inline(pre_tokens)").selectExpr("block", salted, "pack")
+    dealt = sent.repartition(shuffle_partitions(spark), "bucket")
     counted = dealt.sortWithinPartitions("bucket").mapInArrow(partial(_count_pieces, model), dealt.schema)
     pieces = counted.groupBy("block").agg(F.expr("sort_array(collect_list(struct(bucket, pack))).pack AS pieces"))
     joined = blocks.drop("pre_tokens").join(materialize(pieces), "block", "left")

@@ -3,6 +3,7 @@ import random
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from patronage.llm import packs
 from patronage.llm.chunks import tokenizer_file
 from patronage.llm.queries import document_token_counts
 from patronage.llm.token_counts import count_tokens
@@ -25,7 +26,9 @@ def test_the_corpus_is_counted_as_the_library_does(spark, corpus_dir, corpus_tex
     assert_rows(document_token_counts(spark, corpus_dir), expected)
 
 
-def test_random_texts_in_many_blocks(spark, path, tiny_slices, like_a_cluster):
+@pytest.mark.parametrize("hop_bits", [packs.HOP_BITS, 1], ids=["one section", "four sections"])
+def test_random_texts_in_many_blocks(spark, path, tiny_slices, like_a_cluster, monkeypatch, hop_bits):
+    monkeypatch.setattr(packs, "HOP_BITS", hop_bits)
     draw = random.Random(0)
     texts = ["".join(draw.choices("ab    \n\r.▁с😀\u00a0", k=draw.randint(0, 40))) for _ in range(500)]
     assert_rows(count_tokens(texts_frame(spark, texts), path), by_library(path, enumerate(texts)))
