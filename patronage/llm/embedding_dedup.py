@@ -25,11 +25,16 @@ from patronage.operators.graph.arrays import smallest_reachable
 from patronage.operators.graph.components import connected_components
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 # The nodes of one level draw their planes from a pool of this many.
 _PLANES_PER_LEVEL = 256
 
+# A vector is copied to every leaf that it reaches, so leaves are compared in waves to bound the shuffle on disk.
+# A wave has this many copies for each vector, or this many in all if that is more.
+WAVE_COPIES = 4
+MIN_WAVE_ROWS = 10_000_000
+
 _ROWS_AT_ONCE = 2_000
 _LEAVES_AT_ONCE = 2_000
 
@@ -94,18 +99,18 @@ def near_duplicate_vectors(
         raise ValueError("threshold, recall and spill must lie between 0 and 1.")
     rows = one_row_per_id(embeddings.selectExpr("vec_id AS id", "embedding"), "id")
     usable = rows.where("forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x <> 0)")
-    forest = plan_forest(usable.count(), threshold, recall, leaf_size, spill, seed)
+    n_vectors = usable.count()
+    forest = plan_forest(n_vectors, threshold, recall, leaf_size, spill, seed)
     schema = usable.withColumn("leaves", F.expr("array(0L)")).schema.toNullable()
-    vectors = materialize(usable.mapInArrow(partial(_with_leaves, forest), schema))
+    descended = usable.mapInArrow(partial(_with_leaves, forest), schema)
+    vectors, n_copies = materialize_measured(descended, "nvl(sum(size(leaves)), 1)")
 
-    block_size, id_type = 2 * leaf_size, type_of(rows, "id")
+    block_size, n_waves = 2 * leaf_size, math.ceil(n_copies / max(WAVE_COPIES * n_vectors, MIN_WAVE_ROWS))
     cliques = _cliques(vectors, threshold, block_size)
     labelled = vectors.join(cliques, "id", "left")
     members = labelled.selectExpr("explode(leaves) AS cell", "id", "nvl(linked_to, id) AS label", "1 AS cost")
-    tiles = cross_label_tiles(members, block_size).join(vectors, "id")
-    tiles = tiles.withColumn("leaves", F.expr("slice(leaves, 1, int(array_position(leaves, cell)) - 1)"))
-    found = map_groups(tiles, TILE, partial(_compare, threshold), f"id {id_type}, n_links bigint, linked_to {id_type}")
-    found = materialize(found).unionByName(cliques)
+    waves = (members.where(f"pmod(cell, {n_waves}) = {wave}") for wave in range(n_waves))
+    found = union_all([*(_links_in_leaves(wave, vectors, threshold, block_size) for wave in waves), cliques])
 
     components = connected_components(found.selectExpr("id AS src", "linked_to AS dst"))
     linked = found.groupBy("id").agg(F.expr("sum(n_links) AS n_links")).join(components, "id")
@@ -114,6 +119,14 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
 
+def _links_in_leaves(members: DataFrame, vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """``id, n_links, linked_to`` from each tile of the ``members``' leaves, stored so that its shuffle is freed."""
+    tiles, id_type = cross_label_tiles(members, block_size).join(vectors, "id"), type_of(vectors, "id")
+    tiles = tiles.withColumn("leaves", F.expr("slice(leaves, 1, int(array_position(leaves, cell)) - 1)"))
+    schema = f"id {id_type}, n_links bigint, linked_to {id_type}"
+    return materialize(map_groups(tiles, TILE, partial(_compare, threshold), schema))
+
+
 def _cliques(vectors: DataFrame, threshold: float, crowded: int) -> DataFrame:
     """``id, n_links, linked_to`` for the vectors near the centre of a crowded leaf.
 

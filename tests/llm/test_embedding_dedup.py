@@ -45,6 +45,22 @@ def test_crowded_leaves_are_exact(spark):
     assert_rows(near_duplicate_vectors(embeddings, recall=1 - 1e-9, leaf_size=16), brute_force(vectors))
 
 
+def test_leaves_compared_in_waves_count_each_link_once(spark, monkeypatch):
+    wave_sizes = []
+
+    def counting(members, block_cost):
+        wave_sizes.append(members.count())
+        return cross_label_tiles(members, block_cost)
+
+    monkeypatch.setattr(embedding_dedup, "cross_label_tiles", counting)
+    monkeypatch.setattr(embedding_dedup, "MIN_WAVE_ROWS", 2_000)
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(50, 24)).repeat(4, axis=0) + 0.3 * draw.normal(size=(200, 24))
+    embeddings = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    assert_rows(near_duplicate_vectors(embeddings, recall=1 - 1e-9, leaf_size=16), brute_force(vectors))
+    assert len(wave_sizes) > 1 and max(wave_sizes) < 2_500
+
+
 def test_a_tight_group_is_counted_without_comparisons(spark, monkeypatch):
     n_compared = []
 
