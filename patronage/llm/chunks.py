@@ -17,6 +17,7 @@ from patronage.llm.batches import byte_layout, from_layout
 
 # Chunks are remembered with their ids up to this size, which is enough for well over a million words.
 REMEMBERED_BYTES = 64 << 20
+_REMEMBERED = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
 
 # The bytes that can end a white-space character, or the sign that SentencePiece writes for a space.
 _SPACE_ENDINGS = {char.encode()[-1] for char in map(chr, range(0x3001)) if char.isspace() or char == "▁"}
@@ -62,16 +63,17 @@ def encode_by_chunks(texts: pa.Array, encode: Callable[[bytes], bytes], remember
     A full memory forgets its later half, as the chunks that came first are mostly the frequent ones.
     """
     chunks = split_chunks(texts, AT_WORD_ENDS)
-    known = pa.chunked_array([batch["chunk"] for batch in remembered], pa.large_binary())
-    places = pc.index_in(known, chunks.distinct).fill_null(-1).to_numpy()
-    rows = np.full(len(chunks.distinct), -1)
-    rows[places[places >= 0]] = np.flatnonzero(places >= 0)
-    new = chunks.distinct.filter(rows < 0)
-    rows[rows < 0] = len(known) + np.arange(len(new))
-    new_ids = pa.array(map(encode, new.to_numpy(zero_copy_only=False)), pa.large_binary())
-    remembered.append(pa.record_batch({"chunk": new, "ids": new_ids}))
-
-    data, offsets = byte_layout(pa.concat_arrays([batch["ids"] for batch in remembered]).take(rows).take(chunks.codes))
+    distinct, known = chunks.distinct.cast(pa.binary()), pa.Table.from_batches(remembered, _REMEMBERED)
+    places = pc.index_in(known["chunk"], distinct)
+    known_ids, rows = known["ids"].filter(places.is_valid()), np.full(len(distinct), -1)
+    rows[places.drop_null().to_numpy()] = np.arange(len(known_ids))
+    new = distinct.filter(rows < 0)
+    rows[rows < 0] = len(known_ids) + np.arange(len(new))
+    new_ids = pa.array(map(encode, new.to_numpy(zero_copy_only=False)), pa.binary())
+    remembered.append(pa.record_batch([new, new_ids], schema=_REMEMBERED))
+
+    ids = pa.concat_arrays([*known_ids.chunks, new_ids]).cast(pa.large_binary())
+    data, offsets = byte_layout(ids.take(rows).take(chunks.codes))
     while sum(batch.nbytes for batch in remembered) > REMEMBERED_BYTES:
         del remembered[len(remembered) // 2 :]
     return from_layout(data, offsets[chunks.first])
