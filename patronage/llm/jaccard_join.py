@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from patronage.llm.batches import map_texts, offsets_of, run_starts, segment_sums, total_text_bytes
 from patronage.llm.matching import Keys, shared_positions
 from patronage.llm.prefix_tree import Sets, join_sets
-from patronage.llm.tables import one_row_per_id
+from patronage.llm.tables import broadcast_if_few, one_row_per_id
 from patronage.llm.tiles import TILE, cross_label_tiles
 from patronage.llm.words import enumerate_windows, hash_windows, split_words
 from patronage.operators.graph.arrays import smallest_reachable
@@ -104,7 +104,9 @@ def _ordered_sets(documents: DataFrame, threshold: Fraction, shingle_words: int)
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
     keys_of = partial(_shingle_keys, shingle_words)
     shared = shared_positions(texts, keys_of, total_text_bytes(texts), fingerprint_bytes=4)
-    counted = texts.join(materialize(shared.select("doc_id", "n_hits")), "doc_id", "left")
+    # A set reaches at least into the last byte of its bitmap of hits, which already rules out most sets.
+    dense = shared.where(f"n_hits * {threshold.denominator} >= (8L * length(hits) - 7) * {threshold.numerator}")
+    counted = texts.join(broadcast_if_few(dense.select("doc_id", "n_hits")), "doc_id", "left")
     schema = "n_shingles bigint, digest binary, shingles array<bigint>"
     sets = materialize(map_texts(counted, partial(_hopeful_sets, threshold, shingle_words), schema, ["doc_id"]))
 

@@ -1,10 +1,15 @@
-"""The corpus tables of a data folder, and the rule for rows whose id is missing or repeated."""
+"""The corpus tables of a data folder, the rule for rows whose id is missing or repeated, and joins by id."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.plans.lineage import materialize_measured
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# A broadcast of this many rows of two numbers takes about 64 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``labels``, ``embeddings`` or ``pages``; each is a file or a folder of files."""
@@ -25,3 +30,9 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     if rows.groupBy(key).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1").isEmpty():
         return rows
     return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+
+
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """Store rows of one or two numbers for a join with the texts, which are shuffled only if the rows are many."""
+    stored, n_rows = materialize_measured(numbers)
+    return F.broadcast(stored) if n_rows <= MAX_BROADCAST_ROWS else stored
