@@ -15,7 +15,7 @@ from patronage.llm.language import UNDETERMINED, fit_language_filters, identify_
 from patronage.llm.quality import fit_ratio_model, judge_quality
 from patronage.llm.queries import training_pieces
 from patronage.llm.substring_dedup import remove_repeats
-from patronage.llm.tables import DOCUMENT_COLUMNS, one_row_per_id, read_corpus_table, trusted_ids
+from patronage.llm.tables import DOCUMENT_COLUMNS, broadcast_if_few, one_row_per_id, read_corpus_table, trusted_ids
 from patronage.plans.lineage import materialize, scratch_scope
 from patronage.session import build_session
 
@@ -52,7 +52,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = one_row_per_id(docs.select(*DOCUMENT_COLUMNS), "doc_id")
     copies = jaccard_components(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(materialize(copies), "doc_id", "left_anti")
+    return docs.join(broadcast_if_few(copies), "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
