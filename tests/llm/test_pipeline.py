@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from patronage.llm import tables
 from patronage.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from patronage.plans.lineage import materialize
 from tests.llm.support import DOCUMENTS, corpus_sql, with_clashes
@@ -40,6 +41,16 @@ def test_each_stage_removes_its_own_cases(spark, corpus_dir, planted):
     assert {row.doc_id for row in pieces.collect()} == {row.doc_id for row in docs.collect()}
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(3, True), (1, False)])
+def test_copies_are_broadcast_only_up_to_the_limit(spark, like_a_cluster, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", limit)
+    texts = ["one two three", "One two three", "one  two three", "four five", None, None]
+    docs = frame(spark, DOCUMENTS, [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3, 4, 5]
+    assert ("BroadcastHashJoin" in kept._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_a_corpus_of_which_nothing_is_kept_gives_no_pieces(spark, tmp_path):
     rows = [(None, None, None, None, None), (1, "", "en", "src0", 0)]
     frame(spark, DOCUMENTS, rows).write.parquet(str(tmp_path / "documents.parquet"))
