@@ -7,12 +7,14 @@ sizes, which keeps the plans of iterative jobs small and well chosen.
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import reduce
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,13 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scratch_name = ContextVar("scratch_name", default=f"patronage-{uuid.uuid4().hex}")
 
+# The folder that this process wrote for each frame, which is all that :func:`release` may remove.
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+# For each session, one copy of its own value of the clean-up setting for every write in progress.
+_running_writes: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
+_setting_lock = threading.Lock()
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may go without one."""
@@ -64,14 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The shuffle files behind it are freed at once, not whenever the JVM next collects its garbage.
     """
-    spark = df.sparkSession
-    path, earlier = scratch_path(spark, "table"), spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, "table"))
 
 
 def materialize_measured(df: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
@@ -83,6 +85,65 @@ def materialize_measured(df: DataFrame, measure: str = "count(*)") -> tuple[Data
     return stored, stored.selectExpr(measure).first()[0]
 
 
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store the frame that ``build`` returns, and remove every table that it stored on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        return _store(build(), path)
+
+
+def materialize_bucketed(df: DataFrame, n_buckets: int, key: str, order: Sequence[str]) -> DataFrame:
+    """Store ``df`` so that later joins and groupings on ``key`` do not shuffle it.
+
+    Spark learns the bucketing from a catalogue entry, which is dropped again once the scan is planned.
+    """
+    spark, name = df.sparkSession, f"patronage_{uuid.uuid4().hex}"
+    path = scratch_path(spark, "buckets")
+    with _freeing_shuffle_files(spark):
+        df.write.bucketBy(n_buckets, key).sortBy(*order).saveAsTable(name, "parquet", path=path)
+    try:
+        stored = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _own_folders[stored] = path
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove superseded tables, which must not be read again.
+
+    Only frames exactly as this module returned them have a table of their own; others are passed over.
+    """
+    for frame in frames:
+        if path := _own_folders.pop(frame, None):
+            files, own_folder = file_system(frame.sparkSession, path)
+            files.delete(own_folder, True)
+
+
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """Stack frames by column name; with ``pad``, columns that a frame lacks are null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad), frames)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    with _freeing_shuffle_files(df.sparkSession):
+        df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _own_folders[stored] = path
+    return stored
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Switch the clean-up on until the last of the session's concurrent writes has ended."""
+    with _setting_lock:
+        running = _running_writes.setdefault(spark, [])
+        running.append(running[0] if running else spark.conf.get(_FREE_SHUFFLE_FILES))
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            own_value = running.pop()
+            if not running:
+                spark.conf.set(_FREE_SHUFFLE_FILES, own_value)

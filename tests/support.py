@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage.plans.lineage import scratch_path
 from patronage.sources.tables import SCHEMAS
 
 VISITS = "user_id string, business_id string"
@@ -30,6 +31,11 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stored_tables(spark: SparkSession) -> list[Path]:
+    """The intermediate tables that exist now in the current scratch scope."""
+    return list(Path(scratch_path(spark, "any")).parent.iterdir())
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()

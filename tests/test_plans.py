@@ -3,6 +3,7 @@
 import random
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,9 +14,17 @@ from pyspark.sql import functions as F
 from patronage.operators.graph.blocks import piece_betweenness
 from patronage.operators.statistics import join_reviews
 from patronage.plans.joins import lookup, pairs_within, salted_join, salted_repartition, spread_join, triangle_join
-from patronage.plans.lineage import checkpoint_folder, materialize, materialize_measured, scratch_scope
+from patronage.plans.lineage import (
+    checkpoint_folder,
+    materialize,
+    materialize_bucketed,
+    materialize_measured,
+    materialize_only,
+    release,
+    scratch_scope,
+)
 from patronage.plans.ranking import number_in_shards, top_k, with_position, with_running_sums
-from tests.support import assert_rows, final_plan, frame
+from tests.support import assert_rows, final_plan, frame, stored_tables
 
 
 @pytest.fixture
@@ -135,6 +144,38 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert kept.count() == 3
 
 
+def test_only_tables_stored_here_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with scratch_scope(spark):
+        superseded, kept = materialize(given), materialize(given)
+        release(superseded, superseded, given, kept.where("id > 0"))
+        assert len(stored_tables(spark)) == 1
+        assert given.count() == kept.count() == 3
+
+
+def test_the_tables_on_the_way_to_a_result_are_removed(spark):
+    with scratch_scope(spark):
+        result = materialize_only(spark, lambda: materialize(spark.range(3)).union(materialize(spark.range(2))))
+        assert len(stored_tables(spark)) == 1
+        assert result.count() == 5
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalogue_entry(spark, skewed):
+    counts = materialize_bucketed(skewed.repartition(4, "key"), 4, "key", ["key"]).groupBy("key").count()
+    assert "Exchange" not in final_plan(counts)
+    assert_rows(counts.where("count > 1"), [(0, 10_000)])
+    assert spark.catalog.listTables() == []
+
+
+def test_concurrent_writes_leave_the_session_settings_as_they_were(spark, configure):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    configure({setting: "false"})
+    with ThreadPoolExecutor(3) as pool:
+        list(pool.map(materialize, [spark.range(10**size) for size in range(7)]))
+    assert spark.conf.get(setting) == "false"
+
+
 def test_task_functions_run_where_the_package_cannot_be_imported():
     script = (
         "import pickle, sys, numpy as np; sys.modules['patronage'] = None; "
