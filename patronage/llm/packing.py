@@ -9,9 +9,8 @@ The deficits before any round follow from the round's number. Each task thus tak
 deficits that all earlier rounds left, without waiting for the tasks that fill them.
 """
 
-import re
 import struct
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
 from pathlib import Path
 from typing import NamedTuple
@@ -20,11 +19,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from patronage.llm.batches import byte_layout, from_layout, map_texts
-from patronage.llm.chunks import BYTE_CHARS, encode_by_chunks, is_never_cut
+from patronage.llm.batches import byte_layout, from_layout
 from patronage.llm.tables import one_row_per_id
+from patronage.llm.tokenizing import tokenize_documents
 from patronage.plans.groups import type_of
 from patronage.plans.lineage import materialize, materialize_measured
 
@@ -37,9 +35,6 @@ MIN_OWN_SHARE = 1 / 256
 # Weights become integers with about this sum, so that deficits are exact and fit 64 bits.
 _WEIGHT_UNITS = 2**30
 
-_SAMPLE_TEXT = "Plain words,  it's 42 here.\nÜber\tall, naïve text. "
-_LATIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
-
 
 class Turns(NamedTuple):
     """A queue's turns in some rounds: its tokens served before and in each, and where in the sequence they go."""
@@ -111,10 +106,9 @@ def pack_documents(
         raise ValueError("window must be at least 1.")
     if weights is not None and (sum(weights.values()) <= 0 or min(weights.values()) < 0):
         raise ValueError("weights must be at least 0 and have a positive sum.")
-    tokenizer = _read_tokenizer(tokenizer_path)
-    id_format = "H" if max(*tokenizer.get_vocab().values(), end_id) < 2**16 else "I"
     texts = one_row_per_id(documents.selectExpr("doc_id", "text", "string(source) AS source"), "doc_id")
-    tokenized, n_tokens = materialize_measured(_tokenize(texts, tokenizer, end_id, id_format), "sum(doc_tokens)")
+    tokenized, id_type = tokenize_documents(texts, tokenizer_path, end_id, keep=["doc_id", "source"])
+    tokenized, n_tokens = materialize_measured(tokenized, "sum(doc_tokens)")
 
     round_robin, queue = _plan_queues(tokenized, n_tokens or 0, window, weights)
     n_blocks = F.lit([size // BLOCK_TOKENS + 1 for size in round_robin.sizes])[F.col("queue")]
@@ -124,7 +118,7 @@ def pack_documents(
     begins = blocks.selectExpr("queue", "block", "sum(size) OVER (PARTITION BY queue ORDER BY block) - size AS begin")
 
     def cut(block: pa.Table) -> pa.Table:
-        return _cut_block(round_robin, np.dtype(f"<{id_format}"), block)
+        return _cut_block(round_robin, id_type, block)
 
     schema = f"""doc_id {type_of(texts, "doc_id")}, source string, doc_tokens bigint, start bigint, length bigint,
                  sequence_id bigint, offset bigint, ids binary"""
@@ -146,51 +140,6 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
 
 
-def _read_tokenizer(path: str | Path) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), _chunk_encoder(tokenizer, "I"), []).to_pylist()
-    agrees = np.frombuffer(by_chunks, "<u4").tolist() == tokenizer.encode(_SAMPLE_TEXT, add_special_tokens=False).ids
-    if not agrees or not is_never_cut([token.content for token in tokenizer.get_added_tokens_decoder().values()]):
-        raise ValueError(f"{path} does not encode words apart from each other.")
-    return tokenizer
-
-
-def _chunk_encoder(tokenizer: Tokenizer, id_format: str) -> Callable[[bytes], bytes]:
-    """If the tokenizer only folds the case of a Latin word and drops the space, such words go straight to its model."""
-    tokenize, match = tokenizer.model.tokenize, _LATIN_WORD.fullmatch
-
-    def by_model(word: str) -> list[int]:
-        spelling = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
-        return [token.id for token in tokenize(spelling)]
-
-    only_folds = by_model("wörd") == tokenizer.encode("\nWÖrd", add_special_tokens=False).ids
-
-    def encode(chunk: bytes) -> bytes:
-        text = chunk.decode(errors="replace")
-        word = only_folds and match(text)
-        ids = by_model(word[1].lower()) if word else tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}{id_format}", *ids)
-
-    return encode
-
-
-def _tokenize(texts: DataFrame, tokenizer: Tokenizer, end_id: int, id_format: str) -> DataFrame:
-    """``doc_id, source, ids, doc_tokens``, with ids as narrow as the vocabulary allows."""
-    # A worker keeps its copy of a broadcast from task to task, and with it the chunks that it has encoded.
-    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, []))
-
-    def encode_slice(batch: pa.RecordBatch) -> list[pa.Array]:
-        own_tokenizer, remembered = shared.value
-        return [encode_by_chunks(batch["text"], _chunk_encoder(own_tokenizer, id_format), remembered)]
-
-    end = struct.pack(f"<{id_format}", end_id)
-    encoded = map_texts(texts, encode_slice, "ids binary", ["doc_id", "source"])
-    ended = encoded.withColumn("ids", F.concat("ids", F.lit(end)))
-    return ended.withColumn("doc_tokens", F.expr(f"length(ids) DIV {len(end)}"))
-
-
 def _plan_queues(
     tokenized: DataFrame, n_tokens: int, window: int, weights: Mapping[str | None, float] | None
 ) -> tuple[RoundRobin, Column]:

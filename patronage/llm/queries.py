@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.best_fit import pack_whole_documents
 from patronage.llm.bpe import decode_ids, encode_texts, load_vocabulary
 from patronage.llm.chunks import tokenizer_file
 from patronage.llm.embedding_dedup import near_duplicate_vectors
@@ -17,10 +18,13 @@ from patronage.llm.token_counts import count_tokens
 from patronage.llm.url_filter import Rule, filter_urls
 from patronage.llm.warc_captures import assemble_captures
 from patronage.llm.warc_records import PAGE_ID_FIELD, read_records, write_archives
+from patronage.llm.whitening import fit_whitening, grid_points, identity_error, whiten
 from patronage.plans.lineage import materialize, scratch_path
 
 SEQUENCE_TOKENS = 4096
+SHORT_SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+WHITENED_COMPONENTS = 8
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -108,3 +112,29 @@ def repeat_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_words = f"trim(regexp_replace(nvl(text, ''), r'[{SPACE}]+', ' '))"
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256")
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in as few short sequences as possible, cut only if it is too long for one."""
+    documents, vocabulary = read_corpus_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
+    pieces = pack_whole_documents(documents, vocabulary, END_OF_DOCUMENT, SHORT_SEQUENCE_TOKENS)
+    return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first whitened coordinates, what they explain, and how far they are from being white.
+
+    ``deviation`` is ``n * n`` times a point's squared distance from the mean: exact, or null beyond 64 bits.
+    """
+    points = materialize(grid_points(read_corpus_table(spark, data_dir, "embeddings")))
+    model = fit_whitening(points, WHITENED_COMPONENTS)
+    whitened = materialize(whiten(points, model).select("vec_id", "whitened", model.deviation().alias("deviation")))
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (axis, whitened)").select(
+        "vec_id",
+        F.expr("axis + 1 AS component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained().tolist()).cast("array<double>")[F.col("axis")].alias("explained"),
+        F.lit(identity_error(whitened, len(model.variances))).alias("identity_error"),
+    )

@@ -96,3 +96,12 @@ WITH {_WORDS}, {_covered(35, "gram")},
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
        sha256(coalesce(kept_text, '')) AS kept_sha256
 FROM split LEFT JOIN kept USING (doc_id)"""
+
+GRID_DEVIATIONS = """
+WITH entries AS (
+        SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+               floor(1024 * unnest(embedding)::DOUBLE)::BIGINT + 100000 AS x
+        FROM embeddings WHERE len([c FOR c IN embedding IF isfinite(c)]) = len(embedding)),
+    totals AS (SELECT axis, count(*) AS n, sum(x) AS total FROM entries GROUP BY axis)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM entries JOIN totals USING (axis) GROUP BY ALL"""

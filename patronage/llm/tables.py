@@ -12,7 +12,7 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels``, ``embeddings`` or ``pages``; each is a file or a folder of files."""
+    """Scan ``documents``, ``labels``, ``embeddings``, ``pages`` or ``conversations``, a file or a folder of files."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -46,6 +46,9 @@ def corpus_dir(tmp_path_factory):
             for n, (url, html) in enumerate(zip(_ODD_URLS, _ODD_HTML, strict=True))
         ],
         "labels": [{"doc_id": 1000}, {"doc_id": 1001, "quality": 1}],
+        "conversations": [
+            {"conv_id": 1000 + n % 7, "turn": n // 14 or None, "text": text} for n, text in enumerate(2 * ODD_TEXTS)
+        ],
     }
     for name, table in tables.items():
         extended = pa.concat_tables([table, pa.Table.from_pylist(added[name], table.schema)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 
-TABLES = ("documents", "embeddings", "pages", "labels")
+TABLES = ("documents", "embeddings", "pages", "labels", "conversations")
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 TEXTS = "doc_id bigint, text string"
 
