@@ -56,22 +56,21 @@ def sweeps(
     roots: np.ndarray,
     sampled: bool = False,
     weights: np.ndarray | None = None,
+    targets: np.ndarray | bool = True,
 ) -> Iterator[Sweep]:
     """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001).
 
-    With ``weights``, each vertex stands for that many at both ends of a path.
+    With ``weights``, each vertex stands for that many at both ends of a path. Only paths to the vertices
+    marked in ``targets`` earn credit.
     """
-    starts = np.concatenate([src, dst])
-    by_start = np.argsort(starts, kind="stable")
-    arc_end, arc_edge = np.concatenate([dst, src])[by_start], by_start % len(src)
-    degree = np.bincount(starts, minlength=n)
+    degree, arc_end, arc_edge = _arcs_by_start(src, dst, n)
     weights = np.ones(n) if weights is None else weights
 
     together = max(_SWEEP_SIZE // len(src), 1)
     for begin in range(0, len(roots), together):
         batch = roots[begin : begin + together]
         dist, paths, levels = _search(batch, degree, arc_end)
-        n_pairs = np.outer(weights[batch], weights).ravel()
+        n_pairs = np.outer(weights[batch], weights * targets).ravel()
         credit, edge_credit = np.zeros(len(dist)), np.zeros(len(src), np.longdouble)
         for depth, (parent, child, arc) in reversed(list(enumerate(levels, start=1))):
             own, share = credit_weights(depth, sampled)
@@ -86,6 +85,19 @@ def edge_credits(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, **
     return sum(sweep.edge_credit for sweep in sweeps(src, dst, n, roots, **options)).astype(np.float64)
 
 
+def distances(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray) -> np.ndarray:
+    """The hops from each of a few ``roots`` to every vertex, or -1 where there is no path."""
+    degree, arc_end, _ = _arcs_by_start(src, dst, n)
+    return _search(roots, degree, arc_end)[0].reshape(-1, n)
+
+
+def _arcs_by_start(src: np.ndarray, dst: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vertex's degree, and the end and the edge of every arc in the order of their starts."""
+    starts = np.concatenate([src, dst])
+    by_start = np.argsort(starts, kind="stable")
+    return np.bincount(starts, minlength=n), np.concatenate([dst, src])[by_start], by_start % len(src)
+
+
 def _search(roots: np.ndarray, degree: np.ndarray, arc_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
     """Distances, path counts and each level's ``parent, child, arc`` steps, for all ``roots`` at once.
 

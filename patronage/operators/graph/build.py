@@ -9,7 +9,8 @@ from patronage.operators.overlap import memberships, overlapping_pairs
 def cooccurrence_edges(visits: DataFrame, min_shared: int, focus: DataFrame | None = None) -> DataFrame:
     """``src, dst, shared`` for users with at least ``min_shared`` distinct businesses in common.
 
-    With ``focus``, a one-column table of user ids, only their edges are returned.
+    With ``focus``, a one-column table of user ids, only their edges are returned. For measures that need no
+    list of all edges, see :mod:`patronage.operators.graph.quotient`.
     """
     return overlapping_pairs(memberships(visits, "user_id", "business_id"), min_shared, focus).toDF(
         "src", "dst", "shared"

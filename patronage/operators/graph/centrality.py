@@ -2,11 +2,13 @@
 
 All three search from every vertex, and the searches are what is distributed. A component of up to
 ``task_edges`` edges is copied to one task per batch of roots. A larger one is never gathered: it is
-searched by joins (:mod:`patronage.operators.graph.search`), one wave of roots at a time.
+searched by joins (:mod:`patronage.operators.graph.search`), one wave of roots at a time. A wave is added
+to the totals and removed before the next begins, so the disk holds one wave however many there are.
 """
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -18,25 +20,27 @@ from patronage.functions.numeric import highest_first
 from patronage.operators.graph.arrays import edge_credits, encode_edges, sweeps
 from patronage.operators.graph.build import arcs, vertices
 from patronage.operators.graph.components import by_component
+from patronage.operators.graph.peeling import peel_trees, with_unit_weights
 from patronage.operators.graph.search import credit_flows, search_levels
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured, union_all
+from patronage.plans.lineage import materialize, materialize_measured, materialize_only, release, union_all
 from patronage.plans.ranking import with_position
 
 TASK_EDGES = 1_000_000
 ROOTS_PER_TASK = 256
 
-# A wave of join-based searches holds about this many (root, vertex) rows.
+# A wave of join-based searches holds about this many (root, edge) rows.
 WAVE_ROWS = 10_000_000_000
 
 
 class _Work(NamedTuple):
-    """One task's work: a component with its vertices numbered, and the roots to search from."""
+    """One task's work: a component with its vertices numbered and weighted, and the roots to search from."""
 
     ids: pa.Array
     src: np.ndarray
     dst: np.ndarray
+    weights: np.ndarray
     roots: np.ndarray
 
 
@@ -51,16 +55,49 @@ def shortest_paths(edges: DataFrame, roots: DataFrame | None = None, task_edges:
             root, vertex = np.indices(sweep.dist.shape).reshape(2, -1)
             yield work.ids.take(sweep.roots[root]), work.ids.take(vertex), sweep.dist.ravel(), sweep.paths.ravel()
 
-    graph = by_component(edges)
+    graph = with_unit_weights(by_component(edges))
     parts = [_in_tasks(graph, task_edges, reached, "root {id}, id {id}, dist int, paths double")]
-    for _, levels in _by_joins(graph, task_edges):
-        parts += levels
+    large = graph.where(f"n_edges > {task_edges}")
+    for wave in _waves(large, _roots(large)):
+        parts += search_levels(large, wave)
     return union_all(parts)
 
 
 def edge_betweenness(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``component, src, dst, betweenness``: over all vertex pairs, the share of shortest paths on the edge."""
-    return _edge_scores(by_component(edges), task_edges, "n_vertices", sampled=False)
+    """``component, src, dst, betweenness``: over all vertex pairs, the share of shortest paths on the edge.
+
+    A component that needs more than one task first sheds the trees that hang on it, which need no search.
+    """
+    graph = with_unit_weights(by_component(edges))
+    is_costly = F.expr(f"n_vertices > {ROOTS_PER_TASK} OR n_edges > {task_edges}")
+    if graph.where(is_costly).isEmpty():
+        return _edge_scores(graph, task_edges)
+    core, tree_scores = peel_trees(graph.where(is_costly))
+    return _edge_scores(graph.where(~is_costly).unionByName(core), task_edges).unionByName(tree_scores)
+
+
+def betweenness_changes(edges: DataFrame, lost: DataFrame) -> DataFrame:
+    """``src, dst, change`` in :func:`edge_betweenness` when each component loses its one edge in ``lost``.
+
+    A shortest path over an edge runs from the vertices nearer to one of its ends to those nearer to the
+    other. Only the smaller of these two sides is searched from, with and without the edge, and by joins.
+    """
+    graph = with_unit_weights(by_component(edges))
+    ends = materialize(arcs(graph.join(lost, ["src", "dst"], "left_semi"), "component", "n_edges").drop("neighbour"))
+    nearest = F.expr("min_by(root, dist) AS side"), F.expr("min(dist) < max(dist) AS is_nearer")
+    sides = materialize(union_all(search_levels(graph, ends)).groupBy("id").agg(*nearest).where("is_nearer"))
+    sizes = sides.groupBy("side").count().join(ends.withColumnRenamed("id", "side"), "side")
+    smaller = sizes.groupBy("component", "n_edges").agg(F.expr("min(struct(count, side)).side AS side"))
+    roots = lookup(sides, smaller, "side").selectExpr("id", "n_edges", "1L AS weight")
+    remaining = materialize(graph.join(lost, ["src", "dst"], "left_anti"))
+
+    def difference(wave: DataFrame) -> DataFrame:
+        before = _edge_credits(graph, False, wave).withColumn("credit", -F.col("credit"))
+        return before.union(_edge_credits(remaining, False, wave))
+
+    nothing = graph.selectExpr("src", "dst", "0D AS credit").limit(0)
+    halves = _sum_waves(_waves(graph, roots), difference, _sum_by_edge)
+    return union_all([nothing, *halves]).selectExpr("src", "dst", "2 * credit AS change")
 
 
 def estimate_edge_betweenness(
@@ -72,7 +109,7 @@ def estimate_edge_betweenness(
     ``min_roots`` if that is more, so small components are exact. Roots are drawn by a hash of their id.
     """
     n_roots = f"least(n_vertices, greatest({min_roots}, ceil({growth} * sqrt(n_vertices))))"
-    of_longer_paths = _edge_scores(by_component(edges), task_edges, n_roots, sampled=True)
+    of_longer_paths = _edge_scores(with_unit_weights(by_component(edges)), task_edges, n_roots, sampled=True)
     return of_longer_paths.withColumn("betweenness", F.col("betweenness") + 1)
 
 
@@ -95,30 +132,34 @@ def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFra
             credit = sweep.vertex_credit.sum(axis=0, where=is_other) / 2
             yield work.ids, credit, is_other.sum(axis=0), sweep.dist.sum(axis=0), sweep.dist.max(axis=0)
 
-    graph = by_component(edges)
-    schema = "id {id}, credit double, n_others bigint, total bigint, farthest int"
-    parts = [_in_tasks(graph, task_edges, measured, schema)]
-    for large, levels in _by_joins(graph, task_edges):
+    def measured_by_joins(wave: DataFrame) -> DataFrame:
+        levels = search_levels(large, wave)
         distances = union_all(levels[1:]).selectExpr("id", "1L AS n_others", "dist AS total", "dist AS farthest")
         credits = credit_flows(large, levels).where("parent <> root").selectExpr("parent AS id", "credit")
-        parts += [distances, credits]
-    return union_all(parts, pad=True).groupBy("id").agg(
-        F.expr("nvl(sum(credit), 0) AS betweenness"),
-        F.expr("sum(n_others) / sum(total) AS closeness"),
-        F.expr("max(farthest) AS eccentricity"),
+        return union_all([distances, credits], pad=True)
+
+    def sum_by_vertex(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("credit", "n_others", "total"))
+        return rows.groupBy("id").agg(*sums, F.expr("max(farthest) AS farthest"))
+
+    graph = with_unit_weights(by_component(edges))
+    large = graph.where(f"n_edges > {task_edges}")
+    parts = [_in_tasks(graph, task_edges, measured, "id {id}, credit double, n_others long, total long, farthest int")]
+    parts += _sum_waves(_waves(large, _roots(large)), measured_by_joins, sum_by_vertex)
+    return sum_by_vertex(union_all(parts)).selectExpr(
+        "id", "nvl(credit, 0) AS betweenness", "n_others / total AS closeness", "farthest AS eccentricity"
     )
 
 
-def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str, sampled: bool) -> DataFrame:
+def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str = "n_vertices", sampled: bool = False) -> DataFrame:
     def credited(work: _Work) -> Iterator[Columns]:
-        credit = edge_credits(work.src, work.dst, len(work.ids), work.roots, sampled=sampled)
+        credit = edge_credits(work.src, work.dst, len(work.ids), work.roots, sampled=sampled, weights=work.weights)
         yield work.ids.take(work.src), work.ids.take(work.dst), credit
 
+    large = graph.where(f"n_edges > {task_edges}")
     parts = [_in_tasks(graph, task_edges, credited, "src {id}, dst {id}, credit double", n_roots)]
-    for large, levels in _by_joins(graph, task_edges, n_roots):
-        flows = credit_flows(large, levels, sampled)
-        parts.append(flows.selectExpr("least(parent, child) AS src", "greatest(parent, child) AS dst", "credit"))
-    credits = union_all(parts).groupBy("src", "dst").agg(F.expr("sum(credit) AS credit"))
+    parts += _sum_waves(_waves(large, _roots(large, n_roots)), partial(_edge_credits, large, sampled), _sum_by_edge)
+    credits = _sum_by_edge(union_all(parts))
     scored = graph.join(credits, ["src", "dst"], "left").fillna(0, "credit")
     if sampled:
         drawn = _roots(graph, n_roots).groupBy("component").agg(F.expr("count(*) AS n_drawn"))
@@ -131,8 +172,9 @@ def _is_root(vertex: str, n_roots: str) -> str:
     return f"pmod(xxhash64({vertex}), n_vertices) < {n_roots}"
 
 
-def _roots(graph: DataFrame, n_roots: str) -> DataFrame:
-    return arcs(graph, "component", "n_vertices").drop("neighbour").where(_is_root("id", n_roots)).distinct()
+def _roots(graph: DataFrame, n_roots: str = "n_vertices") -> DataFrame:
+    ends = graph.selectExpr("*", "stack(2, src, src_weight, dst, dst_weight) AS (id, weight)")
+    return ends.where(_is_root("id", n_roots)).select("component", "n_edges", "id", "weight").distinct()
 
 
 def _in_tasks(
@@ -148,25 +190,51 @@ def _in_tasks(
         ids, src, dst = encode_edges(edges)
         roots = np.union1d(src[edges["from_root"].to_numpy()], dst[edges["to_root"].to_numpy()])
         own = roots[key["batch"] :: key["n_batches"]]
-        return step(_Work(ids, src, dst, own)) if own.size else iter(())
+        weights = np.empty(len(ids))
+        weights[src], weights[dst] = edges["src_weight"].to_numpy(), edges["dst_weight"].to_numpy()
+        return step(_Work(ids, src, dst, weights, own)) if own.size else iter(())
 
     ends = f"{_is_root('src', n_roots)} AS from_root", f"{_is_root('dst', n_roots)} AS to_root"
     copies = (
         graph.where(f"n_edges <= {task_edges}")
-        .selectExpr("component", "src", "dst", *ends, f"ceil({n_roots} / {ROOTS_PER_TASK}) AS n_batches")
+        .selectExpr("*", *ends, f"ceil({n_roots} / {ROOTS_PER_TASK}) AS n_batches")
+        .drop("n_vertices", "n_edges")
         .selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
     )
     return map_groups(copies, ["component", "n_batches", "batch"], search, schema.format(id=type_of(graph, "src")))
 
 
-def _by_joins(
-    graph: DataFrame, task_edges: int, n_roots: str = "n_vertices"
-) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
-    """The edges of the components too large for a task, with the search levels of each wave of roots."""
-    large = graph.where(f"n_edges > {task_edges}")
-    if large.isEmpty():
-        return
-    roots, n_rows = materialize_measured(_roots(large, n_roots), "nvl(sum(double(n_vertices)), 0)")
+def _waves(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
+    """``roots`` in parts whose searches through ``edges`` take about :data:`WAVE_ROWS` rows."""
+    if edges.isEmpty():
+        return []
+    roots, n_rows = materialize_measured(roots, "nvl(sum(double(n_edges)), 0)")
     n_waves = math.ceil(n_rows / WAVE_ROWS)
-    for wave in range(n_waves):
-        yield large, search_levels(large, roots.where(f"pmod(xxhash64(1, id), {n_waves}) = {wave}"))
+    return [roots.where(f"pmod(xxhash64(1, id), {n_waves}) = {wave}") for wave in range(n_waves)]
+
+
+def _sum_waves(
+    waves: list[DataFrame], measure: Callable[[DataFrame], DataFrame], add_up: Callable[[DataFrame], DataFrame]
+) -> list[DataFrame]:
+    """The stored total of what ``measure`` finds for each wave, or no table if there are no waves."""
+    totals: list[DataFrame] = []
+
+    def add(wave: DataFrame) -> DataFrame:
+        return add_up(union_all([*totals, measure(wave)]))
+
+    for wave in waves:
+        raised = materialize_only(wave.sparkSession, partial(add, wave))
+        release(*totals)
+        totals = [raised]
+    return totals
+
+
+def _edge_credits(edges: DataFrame, sampled: bool, roots: DataFrame) -> DataFrame:
+    flows = credit_flows(edges, search_levels(edges, roots), sampled)
+    weighted = flows.join(roots.selectExpr("id AS root", "weight"), "root")
+    ends = "least(parent, child) AS src", "greatest(parent, child) AS dst"
+    return weighted.selectExpr(*ends, "weight * credit AS credit")
+
+
+def _sum_by_edge(credits: DataFrame) -> DataFrame:
+    return credits.groupBy("src", "dst").agg(F.expr("sum(credit) AS credit"))

@@ -26,6 +26,11 @@ def modularity(edges: DataFrame, membership: DataFrame) -> DataFrame:
             F.expr("count(*) AS degree_sum"),
         )
     )
+    return with_modularity(groups)
+
+
+def with_modularity(groups: DataFrame) -> DataFrame:
+    """Add the ``modularity`` of the partition whose communities have these ``inner_edges`` and ``degree_sum``."""
     score = "2 * sum(inner_edges) / sum(degree_sum) - sum(pow(degree_sum, 2)) / pow(sum(degree_sum), 2)"
     groups, value = materialize_measured(groups, score)
     return groups.withColumn("modularity", F.lit(value).cast("double"))

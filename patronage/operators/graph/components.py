@@ -55,31 +55,6 @@ def by_component(edges: DataFrame) -> DataFrame:
     return materialize(lookup(labelled, labelled.groupBy("component").agg(F.expr("count(*) AS n_edges")), "component"))
 
 
-def threshold_sweep(edges: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """Per ``min_shared``: users, edges, components and the largest component among edges that heavy.
-
-    The graphs of all thresholds are laid side by side and labelled in one run.
-    """
-    levels = f"explode(array({', '.join(map(str, thresholds))})) AS min_shared"
-    layers = materialize(
-        edges.selectExpr("*", levels)
-        .where("shared >= min_shared")
-        .selectExpr("min_shared", "concat(min_shared, ' ', src) AS src", "concat(min_shared, ' ', dst) AS dst")
-    )
-    components = connected_components(layers).where("id = component")
-    parts = (
-        components.selectExpr("int(substring_index(id, ' ', 1)) AS min_shared", "size")
-        .unionByName(layers.select("min_shared", "src"), allowMissingColumns=True)
-        .unionByName(edges.sparkSession.sql(f"SELECT {levels}"), allowMissingColumns=True)
-    )
-    return parts.groupBy("min_shared").agg(
-        F.expr("nvl(sum(size), 0) AS n_users"),
-        F.expr("count(src) AS n_edges"),
-        F.expr("count(size) AS n_components"),
-        F.expr("nvl(max(size), 0) AS largest_component"),
-    )
-
-
 def compose_clusterings(levels: Sequence[DataFrame]) -> DataFrame:
     """Follow ``id, cluster`` tables, each of which may regroup the clusters of the one before."""
     composed = levels[-1]

@@ -1,185 +1,178 @@
-"""The order in which each component loses its edges when the most central one is always removed.
+"""The order in which a graph loses its edges when the most central one is always removed.
 
-A removal changes scores only in its own component, so components are worked on side by side. Scoring
-a piece costs its vertices times its edges. A component for which that is too much for one task loses
-edges by distributed steps until all its pieces are cheap. Both ways rescore only what lost an edge.
+A removal changes scores only in its own piece, so pieces are worked on side by side, in passes:
 
-The working table has a row per original edge inside a piece: ``component, piece, src, dst``, whether
-the edge is still ``alive``, the original ``src_degree`` and ``dst_degree``, and the piece's
-``n_vertices`` and ``n_edges`` alive.
+- A task takes a piece apart until the searches of all its removals add up to ``task_work``. What is
+  left goes back to Spark, so a component spreads over more tasks as it falls apart.
+- A piece whose next search alone costs more is copied to several tasks, which share its roots.
+- A piece of more than ``task_edges`` edges is never gathered, and loses its edge by joins.
+
+All three search again only from roots whose shortest paths used the lost edge.
+
+The working table has a row for each original edge inside an unfinished ``piece``: whether it is
+``alive``, its ``betweenness`` and the ``drift`` of that, and the original degrees of its ends. Every row
+repeats the component's ``m`` edges and, of the piece, ``n_vertices``, ``n_edges``, ``diameter``, the
+expected ``work`` of its next step, the ``step`` and ``turn`` of the removal that it came from (the latter
+on some rows only), and its ``headroom``: how much more may be cut before the best split is past.
 """
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
-from typing import NamedTuple
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from patronage.functions.numeric import TIE_DECIMALS
-from patronage.operators.graph.arrays import encode_edges, smallest_reachable
-from patronage.operators.graph.blocks import piece_betweenness
 from patronage.operators.graph.build import degrees
-from patronage.operators.graph.centrality import edge_betweenness, edge_order
+from patronage.operators.graph.centrality import betweenness_changes, edge_betweenness, edge_order
 from patronage.operators.graph.components import connected_components
-from patronage.plans.groups import Columns, in_columns, map_groups, type_of
+from patronage.operators.graph.turns import StopRule, take_turn
+from patronage.plans.groups import map_groups, type_of
 from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured, union_all
-from patronage.plans.ranking import top_k
-
-_WORK = "double(n_vertices) * n_edges"
+from patronage.plans.lineage import materialize, materialize_only, release, union_all
 
+_REMOVAL = ("component", "turn", "step", "src", "dst", "betweenness", "n_cut", "src_side", "dst_side")
 
-class Removal(NamedTuple):
-    """A removed edge. The last three fields are 0 unless it split a piece in two."""
+# What a pass returns after the component: rows of the working table, and removals, which have no piece.
+_PASS_SCHEMA = """
+    piece {id}, src {id}, dst {id}, alive boolean, betweenness double, drift double, src_degree long, dst_degree long,
+    m long, n_vertices long, n_edges long, diameter long, work long, headroom long, step long,
+    turn array<struct<rank: double, src: {id}, dst: {id}>>, n_cut long, src_side long, dst_side long"""
 
-    step: int
-    src: str
-    dst: str
-    betweenness: float
-    n_cut: int = 0  # original edges between the two halves
-    src_side: int = 0  # degree total of the half that holds src
-    dst_side: int = 0
+_ENDLESS_HEADROOM = 2**62
 
+# The removals of this many passes are gathered in one table, and the passes' own tables are freed.
+_PASSES_PER_FOLD = 8
 
-class StopRule(NamedTuple):
-    """Where a sequence may end before its edges run out."""
 
-    max_steps: int | None = None
-    min_score: float = 0.0
-    after_best_split: bool = False  # once no later partition of the component can be as good
+def component_removals(graph: DataFrame, stop: StopRule, task_work: int, task_edges: int) -> DataFrame:
+    """The removals of edges labelled by ``by_component``, with ``component, src, dst, betweenness``.
 
+    If a removal split a piece, ``n_cut`` counts the original edges between the halves, and ``src_side``
+    and ``dst_side`` are their degree totals; otherwise these are 0.
 
-def component_removals(graph: DataFrame, stop: StopRule, task_work: int) -> DataFrame:
-    """``component`` and the :class:`Removal` fields, for edges labelled by ``by_component``."""
-    state = graph.selectExpr("*", "component AS piece", "true AS alive")
+    Ordering by ``turn, step`` gives the sequence of a single joint run, within a component and across
+    them. ``step`` counts the removals that led up to this one. A removal has to wait for the weakest of
+    these, then for the weakest since, and so on, and ``turn`` lists those that it waits for.
+    """
+    state, first, later = _uncut_pieces(graph), [], []
+    while True:
+        fits = f"n_edges <= {task_edges}"
+        most_work, n_oversized = state.selectExpr(f"max(work) FILTER (WHERE {fits})", f"count_if(NOT {fits})").first()
+        if first and most_work is None and not n_oversized:
+            return _removals_in(first + later)
+        if first and stop.max_steps:
+            stop = _tightened(stop, _removals_in(first + later))
+
+        parts = [_remove_in_tasks(state.where(fits), stop, task_work, is_shared=(most_work or 0) > task_work)]
+        if n_oversized:
+            by_joins = partial(_remove_by_joins, state.where(f"NOT {fits}"), stop, task_edges)
+            parts.append(materialize_only(graph.sparkSession, by_joins))
+        result = materialize(union_all(parts, pad=True))
+        release(*parts)
+        if len(later) == _PASSES_PER_FOLD:
+            folded = materialize(union_all(later).where("piece IS NULL"))
+            release(*later)
+            later = [folded]
+        # The first pass finishes most components, so its table is too large to be copied again and again.
+        (later if first else first).append(result)
+        state = result.where("piece IS NOT NULL").drop("n_cut", "src_side", "dst_side")
+        if stop.max_steps is not None:
+            state = state.where(f"step < {stop.max_steps}")
+
+
+def _uncut_pieces(graph: DataFrame) -> DataFrame:
+    turn_type = StructType.fromDDL(_PASS_SCHEMA.format(id=type_of(graph, "src")))["turn"].dataType
+    state = graph.selectExpr("component", "component AS piece", "src", "dst", "n_edges AS m", "n_vertices", "n_edges")
+    state = state.selectExpr("*", "true AS alive", "0D AS betweenness", "0D AS drift", "0L AS diameter", "0L AS step")
+    state = state.selectExpr("*", "try_multiply(n_vertices, n_edges) AS work", f"{_ENDLESS_HEADROOM} AS headroom")
     for end in ("src", "dst"):
-        state = lookup(state, degrees(graph).toDF(end, f"{end}_degree"), end)
-    removals = _finish_in_tasks(state.where(f"{_WORK} <= {task_work}"), stop).drop("piece")
-    if stop.max_steps == 0 or graph.where(f"{_WORK} > {task_work}").isEmpty():
-        return removals
-    large = materialize(state.where(f"{_WORK} > {task_work}"))
-    return removals.unionByName(_large_component_removals(large, stop, task_work))
+        state = lookup(state, degrees(graph).toDF(end, f"{end}_degree"), end, "left")
+    return state.withColumn("turn", F.lit(None).cast(turn_type))
+
+
+def _removals_in(tables: list[DataFrame]) -> DataFrame:
+    return union_all(tables).where("piece IS NULL").select(*_REMOVAL)
+
+
+def _tightened(stop: StopRule, removals: DataFrame) -> StopRule:
+    """Once enough removals are known, none that is weaker than all of the first ones can get its turn."""
+    leading = removals.orderBy("turn", "step").limit(stop.max_steps)
+    n_known, weakest = leading.selectExpr("count(*)", "min(betweenness)").first()
+    return stop._replace(min_score=max(stop.min_score, weakest * (1 - 1e-6))) if n_known == stop.max_steps else stop
+
+
+def _remove_in_tasks(state: DataFrame, stop: StopRule, task_work: int, is_shared: bool) -> DataFrame:
+    schema = _PASS_SCHEMA.format(id=type_of(state, "src"))
+    shared = state.withColumn("n_shares", F.expr(f"greatest(ceil(work / {task_work}), 1)"))
+    copies = shared.selectExpr("*", "explode(sequence(0, n_shares - 1)) AS share")
+    turn = partial(take_turn, stop, task_work, to_arrow_schema(StructType.fromDDL(schema)))
+    rows = map_groups(copies, ["component", "piece", "n_shares", "share"], turn, schema, keep=["component"])
+    if not is_shared:
+        return rows
+    totals = {"betweenness": F.sum, "drift": F.sum, "diameter": F.max}
+    return rows.groupBy(rows.drop(*totals).columns).agg(*(total(name).alias(name) for name, total in totals.items()))
+
+
+def _remove_by_joins(state: DataFrame, stop: StopRule, task_edges: int) -> DataFrame:
+    """One pass in which every piece loses one edge."""
+    state = _with_scores(state, task_edges)
+    rank, src, dst = edge_order()
+    own = F.when(F.col("alive"), F.struct(F.struct(rank.alias("rank"), src, dst).alias("key"), "betweenness"))
+    tops = state.groupBy("component", "piece", "step").agg(F.min(own).alias("top"), F.expr("max(turn) AS waits"))
+    tops = materialize(
+        tops.where(F.col("top.betweenness") >= stop.min_score).selectExpr(
+            "component",
+            "piece AS origin",
+            "step + 1 AS step",
+            "top.key.src",
+            "top.key.dst",
+            "top.betweenness",
+            "nvl(array_append(filter(waits, wait -> wait > top.key), top.key), array(top.key)) AS turn",
+        )
+    )
 
+    lost = tops.selectExpr("origin", "step", "turn", "src AS lost_src", "dst AS lost_dst", "betweenness AS highest")
+    edges = state.drop("step", "turn").withColumnRenamed("piece", "origin").join(lost, "origin")
+    updates = {
+        "alive": "alive AND NOT (src = lost_src AND dst = lost_dst)",
+        "betweenness": "betweenness + nvl(change, 0)",
+        "drift": "drift + nvl2(change, 1e-15 * (highest + abs(change)), 0)",
+    }
+    edges = edges.join(betweenness_changes(_as_graph(state), tops), ["src", "dst"], "left")
+    edges = edges.withColumns({name: F.expr(value) for name, value in updates.items()})
+    return _split_by_joins(materialize(edges.drop("lost_src", "lost_dst", "highest", "change")), tops)
 
-def with_turn(removals: DataFrame, sequence: str) -> DataFrame:
-    """Add ``turn``; ordering by ``turn, step`` merges independent sequences as a joint run would.
-
-    A removal has to wait for the weakest one before it in its own sequence, and for nothing else.
-    """
-    so_far = Window.partitionBy(sequence).orderBy("step")
-    return removals.withColumn("turn", F.max(F.struct(*edge_order())).over(so_far))
-
-
-def _large_component_removals(state: DataFrame, stop: StopRule, task_work: int) -> DataFrame:
-    distributed, handed_over, n_large = [], [], 1
-    state = state.withColumn("betweenness", F.lit(None).cast("double"))
-    while n_large:
-        step = len(distributed) + 1
-        removal, state = _remove_one_edge_each(_rescored(state), step)
-        distributed.append(removal)
-        state = state.join(_still_needed(distributed, stop), "component", "left_semi")
-        large, n_large = materialize_measured(state.where(f"{_WORK} > {task_work}").select("component").distinct())
-        handed_over.append(state.join(large, "component", "left_anti").withColumn("steps_before", F.lit(step)))
-        state = state.join(large, "component", "left_semi")
-
-    # One piece cannot tell when its whole component is past the best split.
-    pieces = _finish_in_tasks(union_all(handed_over), stop._replace(after_best_split=False), ["steps_before"])
-    in_turn = F.row_number().over(Window.partitionBy("component").orderBy("turn", "step"))
-    merged = with_turn(pieces, "piece").withColumn("step", F.col("steps_before") + in_turn)
-    return union_all([*distributed, merged.select("component", *Removal._fields)])
-
-
-def _still_needed(distributed: list[DataFrame], stop: StopRule) -> DataFrame:
-    """The components whose next removal can still be among the first ``max_steps`` of all components together."""
-    latest = distributed[-1]
-    if stop.max_steps is not None:
-        first = with_turn(union_all(distributed), "component").orderBy("turn", "step").limit(stop.max_steps - 1)
-        latest = materialize(first.where(f"step = {len(distributed)}").drop("turn"))
-    return latest.where(F.col("betweenness") >= stop.min_score).select("component")
-
-
-def _rescored(state: DataFrame) -> DataFrame:
-    """Fill in the ``betweenness`` of the live edges that lack it, which make up whole pieces."""
-    stale = state.where("alive AND betweenness IS NULL")
-    scores = edge_betweenness(stale.selectExpr("piece AS component", "n_vertices", "n_edges", "src", "dst"))
-    merged = state.join(scores.selectExpr("src", "dst", "betweenness AS fresh"), ["src", "dst"], "left")
-    return materialize(merged.withColumn("betweenness", F.nvl("betweenness", "fresh")).drop("fresh"))
-
-
-def _remove_one_edge_each(state: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """One removal in every component, and the working table in which the touched pieces have no scores."""
-    top = materialize(top_k(state.where("alive"), ["component"], edge_order(), 1))
-    touched = state.join(top, "piece", "left_semi").drop("piece", "n_vertices", "n_edges", "betweenness")
-    edges = touched.join(top.select("src", "dst", "betweenness"), ["src", "dst"], "left")
-    edges = materialize(edges.withColumn("alive", F.expr("alive AND betweenness IS NULL")))
 
+def _split_by_joins(edges: DataFrame, tops: DataFrame) -> DataFrame:
+    """The pieces that each ``origin`` is in now, and its removal in ``tops`` with what that cut."""
     ends = edges.selectExpr("stack(2, src, src_degree, dst, dst_degree) AS (id, degree)").distinct()
     pieces = materialize(connected_components(edges.where("alive"), ends).toDF("id", "piece", "n_vertices"))
-    edges = edges.join(pieces.withColumnRenamed("id", "src"), "src")
+    edges = edges.drop("n_vertices", "n_edges").join(pieces.withColumnRenamed("id", "src"), "src")
     edges = edges.join(pieces.selectExpr("id AS dst", "piece AS other"), "dst")
     edges = materialize(lookup(edges, edges.groupBy("piece").agg(F.expr("count_if(alive) AS n_edges")), "piece"))
 
     degree_totals = ends.join(pieces, "id").groupBy("piece").agg(F.sum("degree"))
-    removal = (
-        edges.where("betweenness IS NOT NULL")
-        .join(edges.groupBy("component").agg(F.expr("count_if(piece <> other) AS n_cut")), "component")
+    removals = (
+        tops.join(edges.select("src", "dst", "piece", "other"), ["src", "dst"])
+        .join(edges.groupBy("origin").agg(F.expr("count_if(piece <> other) AS n_cut")), "origin")
         .join(degree_totals.toDF("piece", "src_side"), "piece")
         .join(degree_totals.toDF("other", "dst_side"), "other")
         .withColumns({side: F.expr(f"if(n_cut > 0, {side}, 0)") for side in ("src_side", "dst_side")})
-        .withColumn("step", F.lit(step))
-        .select("component", *Removal._fields)
     )
-    unscored = edges.where("piece = other").drop("other", "betweenness")
-    return materialize(removal), union_all([state.join(top, "piece", "left_anti"), unscored], pad=True)
-
-
-def _finish_in_tasks(state: DataFrame, stop: StopRule, carry: Sequence[str] = ()) -> DataFrame:
-    """``component, piece, carry...`` and the removals of each piece, computed by one task per piece."""
-    key = ["component", "piece", *carry]
-    ends = f"src {type_of(state, 'src')}, dst {type_of(state, 'dst')}"
-    schema = f"step int, {ends}, betweenness double, n_cut bigint, src_side bigint, dst_side bigint"
-
-    def finish(_: dict, edges: pa.Table) -> Iterator[Columns]:
-        return in_columns(islice(_piece_removals(edges, stop), stop.max_steps))
-
-    return map_groups(state, key, finish, schema, keep=key)
-
-
-def _piece_removals(edges: pa.Table, stop: StopRule) -> Iterator[Removal]:
-    """The removals of one connected piece. Only the part that lost an edge is scored again."""
-    edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
-    ids, src, dst = encode_edges(edges)
-    alive, score = edges["alive"].to_numpy().copy(), np.zeros(len(edges))
-    degree = np.zeros(len(ids), np.int64)
-    degree[src], degree[dst] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
-
-    # In units of 4 m^2 Q, no finer partition scores more than its uncut edges can be worth.
-    worth = np.maximum(4 * len(edges) - 2 * degree[src] * degree[dst], 0)
-    ceiling = worth.sum() - (degree * degree).sum()
-    quality, best_quality = 0, -np.inf
-
-    stale = [np.ones(len(ids), bool)]
-    for step in range(1, alive.sum() + 1):
-        for vertices in stale:
-            inside = alive & vertices[src]
-            score[inside] = piece_betweenness(src[inside], dst[inside])
-        top = score.round(TIE_DECIMALS).argmax()
-        if score[top] < stop.min_score or (stop.after_best_split and ceiling < best_quality):
-            return
-        removal = Removal(step, ids[src[top]].as_py(), ids[dst[top]].as_py(), score[top])
-        alive[top], score[top] = False, 0.0
-
-        reach = smallest_reachable(src[alive], dst[alive], len(ids))
-        near, far = reach == reach[src[top]], reach == reach[dst[top]]
-        stale = [near]
-        if not near[dst[top]]:
-            stale.append(far)
-            cut = (near[src] & far[dst]) | (far[src] & near[dst])
-            removal = removal._replace(n_cut=cut.sum(), src_side=degree[near].sum(), dst_side=degree[far].sum())
-            quality += 2 * removal.src_side * removal.dst_side - 4 * len(edges) * removal.n_cut
-            ceiling -= worth[cut].sum()
-        best_quality = max(best_quality, quality)
-        yield removal
+    updates = {"diameter": "n_vertices - 1", "work": "0L", "turn": "if(piece IN (src, dst), turn, NULL)"}
+    inside = edges.where("piece = other").withColumns({name: F.expr(value) for name, value in updates.items()})
+    return union_all([inside.drop("origin", "other"), removals.select(*_REMOVAL)], pad=True)
+
+
+def _with_scores(state: DataFrame, task_edges: int) -> DataFrame:
+    unscored = state.where("diameter = 0")
+    if unscored.isEmpty():
+        return state
+    scores = edge_betweenness(_as_graph(unscored), task_edges).selectExpr("src", "dst", "betweenness AS fresh")
+    scored = state.join(scores, ["src", "dst"], "left").withColumn("betweenness", F.nvl("fresh", "betweenness"))
+    return materialize(scored.drop("fresh"))
+
+
+def _as_graph(state: DataFrame) -> DataFrame:
+    return state.where("alive").selectExpr("piece AS component", "n_vertices", "n_edges", "src", "dst")

@@ -27,19 +27,21 @@ def search_levels(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
 
 
 def credit_flows(edges: DataFrame, levels: list[DataFrame], sampled: bool = False) -> DataFrame:
-    """``root, parent, child, credit`` for every step of a shortest path, from the deepest level up."""
-    steps = arcs(edges).toDF("child", "parent")
+    """``root, parent, child, credit`` for every step of a shortest path, from the deepest level up.
+
+    As the far end of a path, a vertex counts as often as its ``src_weight`` or ``dst_weight`` says.
+    """
+    steps = edges.selectExpr("stack(2, src, src_weight, dst, dst, dst_weight, src) AS (child, weight, parent)")
     flows = []
     received = levels[-1].selectExpr("root", "id", "0D AS received")
     for depth in range(max(len(levels) - 2, 1), 0, -1):
         own, share = credit_weights(depth, sampled)
-        children = lookup(levels[depth], received, ["root", "id"], "left").selectExpr(
-            "root", "id AS child", "paths AS child_paths", f"double({own}) + nvl(received, 0) AS held"
-        )
+        children = lookup(levels[depth], received, ["root", "id"], "left")
+        children = children.selectExpr("root", "id AS child", "paths AS child_paths", "nvl(received, 0) AS received")
         flow = materialize(
             spread_join(children, steps, ["child"])
             .join(levels[depth - 1].withColumnRenamed("id", "parent"), ["root", "parent"])
-            .selectExpr("root", "parent", "child", "paths * held / child_paths AS flow")
+            .selectExpr("root", "parent", "child", f"paths * (double({own}) * weight + received) / child_paths AS flow")
         )
         received = flow.groupBy("root", F.col("parent").alias("id")).agg(F.expr("sum(flow) AS received"))
         flows.append(flow.selectExpr("root", "parent", "child", f"double({share}) * flow AS credit"))

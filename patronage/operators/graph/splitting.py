@@ -10,15 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.operators.graph.build import arcs
-from patronage.operators.graph.centrality import edge_betweenness, edge_order
+from patronage.operators.graph.centrality import TASK_EDGES, edge_betweenness, edge_order
 from patronage.operators.graph.components import by_component, connected_components
-from patronage.operators.graph.removals import StopRule, component_removals, with_turn
+from patronage.operators.graph.removals import component_removals
+from patronage.operators.graph.turns import StopRule
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
 from patronage.plans.ranking import with_running_sums
 
-# Above this many vertices times edges, scoring a piece in one task takes about as long as a distributed step.
-TASK_WORK = 10_000_000
+# A task hands its piece back after searches of this many roots times edges, which take a few seconds.
+TASK_WORK = 60_000_000
+
+_IN_ORDER = ["turn", "step"]
 
 
 class Split(NamedTuple):
@@ -36,7 +39,11 @@ def remove_top_edge(edges: DataFrame) -> DataFrame:
 
 
 def removal_trace(
-    edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_work: int = TASK_WORK
+    edges: DataFrame,
+    max_removals: int | None = 50,
+    scores: DataFrame | None = None,
+    task_work: int = TASK_WORK,
+    task_edges: int = TASK_EDGES,
 ) -> DataFrame:
     """The whole graph's first removals, or all of them for ``None``.
 
@@ -47,17 +54,17 @@ def removal_trace(
     m, n_components, squared_sizes = graph.selectExpr(
         "count(*)", "count(DISTINCT component)", "nvl(sum(cast(n_edges AS decimal(28))), 0)"
     ).first()
-    stop = StopRule(max_steps=m if max_removals is None else min(max_removals, m))
-    if n_components > stop.max_steps > 0:
+    stop = StopRule(max_steps=None if max_removals is None or max_removals >= m else max_removals)
+    if stop.max_steps and n_components > stop.max_steps:
         graph, stop = _contenders(graph, edge_betweenness(graph) if scores is None else scores, stop)
 
-    removals = with_turn(component_removals(graph, stop, task_work), "component")
+    removals = component_removals(graph, stop, task_work, task_edges)
     terms = {"n_removed": F.lit(1), "n_splits": F.expr("int(n_cut > 0)"), "gain": _gain(str(m))}
-    if stop.max_steps < m:
-        first, so_far = removals.orderBy("turn", "step").limit(stop.max_steps), Window.orderBy("turn", "step")
+    if stop.max_steps is not None:
+        first, so_far = removals.orderBy(_IN_ORDER).limit(stop.max_steps), Window.orderBy(_IN_ORDER)
         trace = first.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
     else:
-        trace = with_running_sums(removals, ["turn", "step"], terms)
+        trace = with_running_sums(removals, _IN_ORDER, terms)
     uncut = 4 * (m * m - int(squared_sizes))
     return trace.selectExpr(
         "int(n_removed) AS step",
@@ -71,35 +78,55 @@ def removal_trace(
 
 
 def girvan_newman(
-    edges: DataFrame, max_removals: int | None = 50, scores: DataFrame | None = None, task_work: int = TASK_WORK
+    edges: DataFrame,
+    max_removals: int | None = 50,
+    scores: DataFrame | None = None,
+    task_work: int = TASK_WORK,
+    task_edges: int = TASK_EDGES,
 ) -> Split:
     """The best partition along :func:`removal_trace`: the latest on ties, and never the uncut graph."""
     graph = by_component(edges)
-    trace = removal_trace(graph, max_removals, scores, task_work)
+    trace = removal_trace(graph, max_removals, scores, task_work, task_edges)
     trace, best = materialize_measured(trace, "max(struct(gain, step, modularity))")
     _, last_step, modularity = best or (0, 0, None)
     membership = _pieces_without(graph, trace.where(f"step <= {last_step}"))
     return Split(membership.withColumn("modularity", F.lit(modularity).cast("double")), trace.drop("gain"))
 
 
-def best_component_splits(edges: DataFrame, task_work: int = TASK_WORK) -> DataFrame:
+def best_component_splits(edges: DataFrame, task_work: int = TASK_WORK, task_edges: int = TASK_EDGES) -> DataFrame:
     """``id, component, community, modularity``: each component split to the end as a graph of its own."""
     graph = by_component(edges)
-    removals = materialize(component_removals(graph, StopRule(after_best_split=True), task_work))
+    removals = component_removals(graph, StopRule(after_best_split=True), task_work, task_edges)
     # Modularity moves only when a piece splits. The first removal stands for the partition before that.
-    splits = removals.where("n_cut > 0 OR step = 1")
-    best = materialize(
-        lookup(splits, graph.select("component", "n_edges").distinct(), "component")
-        .withColumn("gain", F.sum(_gain("n_edges")).over(Window.partitionBy("component").orderBy("step")))
-        .groupBy("component", "n_edges")
-        .agg(F.expr("max(struct(gain, step)) AS best"))
-        .selectExpr("component", "best.step AS last_step", "double(best.gain) / (4D * n_edges * n_edges) AS modularity")
-    )
-    membership = _pieces_without(graph, removals.join(best, "component").where("step <= last_step"))
+    partitions = _within_components(graph, removals.where("n_cut > 0 OR step = 1"))
+    latest_best = F.expr("max(struct(gain, struct(turn, step) AS last, modularity)) AS best")
+    best = materialize(partitions.groupBy("component").agg(latest_best).select("component", "best.*"))
+    membership = _pieces_without(graph, removals.join(best, "component").where("struct(turn, step) <= last"))
     members = arcs(graph, "component").drop("neighbour").distinct()
     return members.join(best, "component").join(membership, "id").select("id", "component", "community", "modularity")
 
 
+def split_hierarchy(edges: DataFrame, task_work: int = TASK_WORK, task_edges: int = TASK_EDGES) -> DataFrame:
+    """Every component's dendrogram: one row for each time that a removal cuts one of its pieces in two.
+
+    Columns are ``component``, its ``n_communities`` afterwards, the removed ``src, dst`` with its
+    ``betweenness``, the ``n_cut`` original edges between the halves, and the component's own ``modularity``.
+    """
+    graph = by_component(edges)
+    splits = component_removals(graph, StopRule(), task_work, task_edges).where("n_cut > 0")
+    return _within_components(graph, splits).selectExpr(
+        "component", "n_splits + 1 AS n_communities", "src", "dst", "betweenness", "n_cut", "modularity"
+    )
+
+
+def _within_components(graph: DataFrame, removals: DataFrame) -> DataFrame:
+    """Add the component's ``n_splits``, ``gain`` and ``modularity`` after each removal, as a graph of its own."""
+    sized = lookup(removals, graph.select("component", "n_edges").distinct(), "component")
+    terms = {"n_splits": F.expr("int(n_cut > 0)"), "gain": _gain("n_edges")}
+    summed = with_running_sums(sized, _IN_ORDER, terms, group=["component"])
+    return summed.withColumn("modularity", F.expr("double(gain) / (4D * n_edges * n_edges)"))
+
+
 def _contenders(graph: DataFrame, scores: DataFrame, stop: StopRule) -> tuple[DataFrame, StopRule]:
     """The components that can take part in the first ``max_steps`` removals, and how far each must go.
 

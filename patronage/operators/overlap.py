@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators.prepare import distinct_keys
 from patronage.plans.joins import lookup, spread_join
-from patronage.plans.lineage import materialize
+from patronage.plans.lineage import materialize, materialize_measured
 from patronage.plans.ranking import top_k
 
 # An element in more sets than this is always worth keeping out of the pairing step.
@@ -58,42 +58,65 @@ def overlapping_pairs(
     Sets are compared only within equal ``scope`` columns. With ``focus``, a one-column table of set
     ids, only pairs that involve one of them are returned.
     """
-    if min_shared < 1:
-        raise ValueError("min_shared must be at least 1.")
-    linking = with_popularity(members, focus, scope).where("popularity > 0")
-    rows = materialize(_with_tail_boundary(linking, min_shared, scope))
+    rows = materialize(_with_tail_boundary(with_popularity(members, focus, scope), min_shared, scope))
+    return _count_overlaps(rows, min_shared, scope).drop("crowded_shared")
+
+
+def quiet_overlaps(members: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pairs of :func:`overlapping_pairs` that share an element that is not crowded, and what is left to search.
 
+    The pairs are ``a, b, shared, crowded_shared``. No crowded element forms any, so they number at most
+    :data:`CROWDED` for each membership. All other pairs lie within the second table: the crowded
+    memberships of the sets that have ``min_shared`` of them, or ``None`` if no set has.
+    """
+    bounded = _with_tail_boundary(with_popularity(members), min_shared, ())
+    rows, n_left = materialize_measured(bounded, f"count_if(boundary > {CROWDED})")
+    if not n_left:
+        return _count_overlaps(rows, min_shared, ()), None
+    crowded = rows.where(f"least(boundary, popularity) > {CROWDED}").select("set_id", "element")
+    counted = lookup(rows, crowded.groupBy("set_id").agg(F.expr("count(*) AS n_crowded")), "set_id", "left")
+    longer_tails = {"n_tail": F.coalesce("n_crowded", "n_tail"), "boundary": F.least("boundary", F.lit(CROWDED))}
+    return _count_overlaps(materialize(counted.withColumns(longer_tails)), min_shared, ()), crowded
+
+
+def _count_overlaps(rows: DataFrame, min_shared: int, scope: Sequence[str]) -> DataFrame:
+    """Pair the sets whose heads meet. ``crowded_shared`` counts the crowded elements found in a tail."""
     heads = rows.where("popularity <= boundary")
+    heads = heads.select(*scope, "element", "set_id", "boundary", "in_focus", "n_tail")
     met = spread_join(
-        heads.selectExpr(*scope, "element", "set_id AS a", "boundary AS boundary_a", "in_focus AS focus_a", "n_tail"),
-        heads.selectExpr(*scope, "element", "set_id AS b", "boundary AS boundary_b", "in_focus AS focus_b"),
+        heads.toDF(*scope, "element", "a", "boundary_a", "focus_a", "n_tail"),
+        heads.toDF(*scope, "element", "b", "boundary_b", "focus_b", "tail_b"),
         [*scope, "element"],
     )
     # With a as the set whose head ends first, any common element not met yet lies in a's tail.
+    a_first = "if(boundary_a <> boundary_b, boundary_a < boundary_b, if(n_tail <> tail_b, n_tail < tail_b, a < b))"
     candidates = (
-        met.where("(boundary_a < boundary_b OR (boundary_a = boundary_b AND a < b)) AND (focus_a OR focus_b)")
+        met.where(f"{a_first} AND (focus_a OR focus_b)")
         .groupBy(*scope, "a", "b", "n_tail")
         .agg(F.expr("count(*) AS in_heads"))
         .where(f"in_heads + n_tail >= {min_shared}")
     )
     tails = rows.where("popularity > boundary").selectExpr(*scope, "set_id AS a", "element")
-    held = rows.selectExpr(*scope, "set_id AS b", "element", "true AS held")
+    held = rows.selectExpr(*scope, "set_id AS b", "element", f"popularity > {CROWDED} AS is_crowded")
     return (
         candidates.join(tails, [*scope, "a"], "left")
         .join(held, [*scope, "b", "element"], "left")
         .groupBy(*scope, "a", "b")
-        .agg(F.expr("max(in_heads) + count(held) AS shared"))
+        .agg(F.expr("max(in_heads) + count(is_crowded) AS shared"), F.expr("count_if(is_crowded) AS crowded_shared"))
         .where(f"shared >= {min_shared}")
-        .selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b", "shared")
+        .selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b", "shared", "crowded_shared")
     )
 
 
 def _with_tail_boundary(members: DataFrame, min_shared: int, scope: Sequence[str]) -> DataFrame:
-    """Add the popularity above which a set's elements are its tail, and the tail's length.
+    """The linking rows, with the popularity above which a set's elements are its tail, and the tail's length.
 
     Every candidate costs one lookup per tail element, so beyond two thirds of ``min_shared`` only
     crowded elements join the tail. Chance meetings of two heads then make no candidate.
     """
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1.")
+    members = members.where("popularity > 0")
     boundary = f"greatest(top[{min_shared - 1}].popularity, least(top[{2 * min_shared // 3}].popularity, {CROWDED}))"
     sets = most_popular(members, min_shared, scope=scope).withColumn("boundary", F.expr(boundary))
     sets = sets.withColumn("n_tail", F.expr("size(filter(top, entry -> entry.popularity > boundary))"))

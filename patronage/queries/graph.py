@@ -6,7 +6,8 @@ from patronage.jobs.graph import find_communities, score_edges
 from patronage.jobs.refresh import betweenness_table, expire_edges
 from patronage.operators.graph import build, centrality, communities, components, splitting
 from patronage.operators.graph.louvain import louvain
-from patronage.plans.lineage import materialize, scratch_path
+from patronage.operators.graph.quotient import QuotientGraph
+from patronage.plans.lineage import scratch_path
 from patronage.queries.inputs import visit_files
 from patronage.sources.tables import read_table
 
@@ -35,7 +36,12 @@ def user_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who have at least one link."""
-    return build.vertices(user_graph_edges(spark, data_dir)).toDF("user_id")
+    return build.vertices(_quotient(spark, data_dir).skeleton()).toDF("user_id")
+
+
+def user_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every linked user's number of links, counted without listing them."""
+    return _quotient(spark, data_dir).degrees().toDF("user_id", "degree")
 
 
 def user_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +56,15 @@ def shortest_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every linked user's connected component and its size."""
-    labelled = components.connected_components(materialize(user_graph_edges(spark, data_dir)))
+    labelled = components.connected_components(_quotient(spark, data_dir).skeleton())
     return labelled.toDF("user_id", "component", "component_size")
 
 
 def home_state_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well grouping users by the state they visit most fits the graph."""
-    edges = materialize(user_graph_edges(spark, data_dir))
+    graph = _quotient(spark, data_dir)
     visits, businesses = read_table(spark, data_dir, "interactions"), read_table(spark, data_dir, "businesses")
-    scored = communities.modularity(edges, communities.home_states(build.vertices(edges), visits, businesses))
+    scored = graph.modularity(communities.home_states(build.vertices(graph.skeleton()), visits, businesses))
     return scored.withColumnsRenamed({"community": "home_state", "n_members": "n_users"})
 
 
@@ -87,8 +93,7 @@ def refresh_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the graph shrinks and falls apart as a link needs five to ten common businesses."""
     thresholds = range(5, 11)
-    edges = build.cooccurrence_edges(read_table(spark, data_dir, "interactions"), min(thresholds))
-    return components.threshold_sweep(edges, thresholds)
+    return _quotient(spark, data_dir, min(thresholds)).threshold_sweep(thresholds)
 
 
 def component_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +118,11 @@ def best_split_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.best_component_splits(user_graph_edges(spark, data_dir)).withColumnRenamed("id", "user_id")
 
 
+def community_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every split of every component, in order, with its modularity, to choose how fine communities should be."""
+    return splitting.split_hierarchy(user_graph_edges(spark, data_dir))
+
+
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities after ten steps of label propagation."""
     labelled = communities.propagate_labels(user_graph_edges(spark, data_dir))
@@ -127,3 +137,7 @@ def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership.join(scores, "community").selectExpr(
         "id AS user_id", "community", "size AS community_size", "modularity"
     )
+
+
+def _quotient(spark: SparkSession, data_dir: str, min_shared: int = MIN_SHARED) -> QuotientGraph:
+    return QuotientGraph.of(read_table(spark, data_dir, "interactions"), min_shared)

@@ -38,6 +38,8 @@ EDGES = f"{_graph()} SELECT * FROM edges"
 
 VERTICES = f"{_graph()} SELECT DISTINCT id AS user_id FROM arcs"
 
+DEGREES = f"{_graph()} SELECT id AS user_id, count(*) AS degree FROM arcs GROUP BY id"
+
 ADJACENCY = f"""{_graph()}
     SELECT id AS user_id, list_sort(list(neighbour)) AS neighbours, count(*)::INTEGER AS degree FROM arcs GROUP BY id"""
 

@@ -113,3 +113,15 @@ def best_component_splits(edges) -> list[tuple]:
         for name, own in group((component[edge[0]], edge) for edge in edges).items()
         for vertex, community, quality in best_partition(removals(own))
     ]
+
+
+def split_hierarchy(edges) -> list[tuple]:
+    component, rows = components(edges), []
+    for name, own in group((component[edge[0]], edge) for edge in edges).items():
+        n_cut_before = 0
+        for _, src, dst, score, n_communities, quality, partition in removals(own):
+            n_cut = sum(partition[a] != partition[b] for a, b in own) - n_cut_before
+            if n_cut:
+                rows.append((name, n_communities, src, dst, float(score), n_cut, float(quality)))
+            n_cut_before += n_cut
+    return rows

@@ -31,9 +31,14 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scratch_folder(spark: SparkSession) -> Path:
+    """The folder of the current scratch scope."""
+    return Path(scratch_path(spark, "any")).parent
+
+
 def stored_tables(spark: SparkSession) -> list[Path]:
     """The intermediate tables that exist now in the current scratch scope."""
-    return list(Path(scratch_path(spark, "any")).parent.iterdir())
+    return list(scratch_folder(spark).iterdir())
 
 
 def connect(data_dir: str):

@@ -8,16 +8,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from patronage.operators.graph import arrays, blocks, build, centrality, communities, removals, splitting
+from patronage.operators.graph import arrays, build, centrality, communities, peeling, splitting
 from patronage.operators.graph.components import by_component, connected_components
 from patronage.operators.graph.louvain import louvain
-from patronage.plans.groups import map_groups
+from patronage.operators.graph.search import credit_flows
+from patronage.plans.lineage import scratch_scope
 from patronage.queries import graph as queries
 from patronage.queries import graph_sql
 from tests import brute_force
-from tests.support import EDGES, VISITS, assert_rows, frame, sql_rows
+from tests.support import EDGES, VISITS, assert_rows, frame, scratch_folder, sql_rows, stored_tables
 
 TWO_CLUSTERS = [tuple(edge) for edge in "AB AC BC BD DE DF DG EF FG".split()]
 SQUARE = [tuple(edge) for edge in "pq qr rs ps".split()]
@@ -54,16 +54,6 @@ def test_task_steps_are_right_on_any_small_graph(edges):
     assert dict(enumerate(arrays.smallest_reachable(src, dst, 9))) == brute_force.components(edges, range(9))
 
 
-@pytest.mark.parametrize("n_extra_edges", [0, 20, 80, 400])
-def test_scoring_block_by_block_changes_no_score(n_extra_edges):
-    """A random tree around a hub, with short cycles added until few cut vertices are left."""
-    rng, n = random.Random(n_extra_edges), blocks.MIN_SPLIT_EDGES + 50
-    edges = {(rng.choice([0, vertex - 1, vertex - 1, rng.randrange(vertex)]), vertex) for vertex in range(1, n)}
-    edges |= {(vertex, vertex + rng.randint(1, 3)) for vertex in rng.choices(range(n - 3), k=n_extra_edges)}
-    src, dst = np.array(rng.sample(range(n), n))[np.array(sorted(edges)).T]
-    assert blocks.piece_betweenness(src, dst) == pytest.approx(arrays.edge_credits(src, dst, n, np.arange(n)))
-
-
 def test_repeated_visits_neither_add_weight_nor_make_loops(spark):
     visited = {"u1": "abc", "u2": "abc", "u3": "aab", "u5": "bbd", None: "abc"}
     visits = frame(spark, VISITS, [(user, business) for user, own in visited.items() for business in own])
@@ -99,6 +89,44 @@ def test_edge_betweenness(mixed, task_edges, monkeypatch):
     assert_rows(centrality.edge_betweenness(mixed, task_edges).drop("component"), expected)
 
 
+@ROUTES
+def test_hanging_trees_are_scored_without_being_searched(spark, task_edges, monkeypatch):
+    monkeypatch.setattr(centrality, "ROOTS_PER_TASK", 2)
+    edges = [*SQUARE, *map(tuple, "ap ab ac cd eq qz tu uv".split())]
+    graph = by_component(frame(spark, EDGES, edges))
+    cores = []
+
+    def recording(costly):
+        core, tree_scores = peeling.peel_trees(costly)
+        cores.extend(core.select("src", "dst", "src_weight", "dst_weight", "n_vertices", "n_edges").collect())
+        return core, tree_scores
+
+    monkeypatch.setattr(centrality, "peel_trees", recording)
+    expected = [(*edge, float(score)) for edge, score in brute_force.edge_betweenness(edges).items()]
+    assert_rows(centrality.edge_betweenness(graph, task_edges).drop("component"), expected)
+    weights = {"p": 5, "q": 3, "r": 1, "s": 1}
+    assert_rows(cores, [(src, dst, weights[src], weights[dst], 4, 4) for src, dst in SQUARE])
+
+
+def test_stored_bytes_do_not_grow_with_the_waves(spark, monkeypatch):
+    clique, stored_bytes = list(combinations("abcdefghijklmnopqrstuvwx", 2)), []
+
+    def measuring(*arguments):
+        flows = credit_flows(*arguments)
+        files = (file for folder in [outer_folder, *stored_tables(spark)] for file in folder.rglob("*.parquet"))
+        stored_bytes.append(sum(file.stat().st_size for file in files))
+        return flows
+
+    monkeypatch.setattr(centrality, "WAVE_ROWS", 5 * len(clique))
+    monkeypatch.setattr(centrality, "credit_flows", measuring)
+    graph = by_component(frame(spark, EDGES, clique))
+    with scratch_scope(spark):
+        outer_folder = scratch_folder(spark)
+        assert_rows(centrality.edge_betweenness(graph, 3).drop("component"), [(*edge, 1.0) for edge in clique])
+        assert len(stored_tables(spark)) == 4
+    assert len(stored_bytes) == 5 and max(stored_bytes[2:]) < 1.25 * stored_bytes[1]
+
+
 @ROUTES
 def test_vertex_centrality(mixed, task_edges):
     assert_rows(centrality.vertex_centrality(mixed, task_edges), brute_force.vertex_centrality(MIXED))
@@ -134,43 +162,22 @@ def test_the_later_of_two_equal_partitions_wins(spark):
 
 
 @pytest.mark.parametrize(
-    ("limit", "task_work"),
-    [(None, 1000), (3, 1000), (None, 15), (1, 16), (3, 8)],
-    ids=["to the end", "fewer steps than components", "handed over to tasks", "distributed only", "rivals distributed"],
+    ("limit", "task_work", "task_edges"),
+    [(None, 10**6, 1000), (3, 10**6, 1000), (None, 15, 1000), (1, 16, 8), (3, 10**6, 3)],
+    ids=["to the end", "fewer steps than components", "shared among tasks", "by joins only", "rivals by joins"],
 )
-def test_removals_from_many_components_merge_into_one_order(mixed, configure, limit, task_work):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": str(task_work < 1000)})
+def test_removals_from_many_components_merge_into_one_order(mixed, configure, limit, task_work, task_edges):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": str(min(task_work, task_edges) < 1000)})
     steps = brute_force.removals(MIXED, limit)
-    split = splitting.girvan_newman(mixed, limit, task_work=task_work)
+    split = splitting.girvan_newman(mixed, limit, task_work=task_work, task_edges=task_edges)
     assert_rows(split.trace, brute_force.trace_rows(steps))
     assert_rows(split.membership, brute_force.best_partition(steps))
 
 
-@pytest.mark.parametrize("task_work", [1000, 40], ids=["in tasks", "handed over to tasks"])
-def test_each_component_keeps_its_best_split(mixed, task_work):
-    assert_rows(splitting.best_component_splits(mixed, task_work), brute_force.best_component_splits(MIXED))
-
-
-def test_an_expensive_component_is_scored_in_many_tasks_and_only_where_it_changed(spark, monkeypatch):
-    sizes = {"a": 3300, "b": 300, "c": 200}
-    edges = [("a", "b"), ("a", "c"), *((hub, f"{hub}{n}") for hub, size in sizes.items() for n in range(size))]
-    n_edges, n_tasks = [], []
-
-    def counting_edges(graph):
-        n_edges.append(graph.count())
-        return centrality.edge_betweenness(graph)
-
-    def counting_tasks(copies, key, *step):
-        one_row_per_group = map_groups(copies, key, lambda *_: [[[0]]], "n int")
-        n_tasks.append(one_row_per_group.select(F.spark_partition_id()).distinct().count())
-        return map_groups(copies, key, *step)
-
-    monkeypatch.setattr(removals, "edge_betweenness", counting_edges)
-    monkeypatch.setattr(centrality, "map_groups", counting_tasks)
-    trace = splitting.removal_trace(frame(spark, EDGES, edges), 3).select("step", "src", "dst", "betweenness")
-    assert_rows(trace, [(1, "a", "b", 301 * 3502.0), (2, "a", "c", 201 * 3301.0), (3, "a", "a0", 3300.0)])
-    assert n_edges == [3802, 3801, 3500]
-    assert min(n_tasks) > 3
+@pytest.mark.parametrize(("task_work", "task_edges"), [(10**6, 1000), (25_000, 8)], ids=["in one turn", "handed over"])
+def test_each_component_keeps_its_best_split(mixed, task_work, task_edges):
+    found = splitting.best_component_splits(mixed, task_work, task_edges)
+    assert_rows(found, brute_force.best_component_splits(MIXED))
 
 
 def test_stopping_early_never_loses_the_best_split(spark):
@@ -213,6 +220,10 @@ def test_the_best_splits_of_the_user_graph(spark, odd_dir, user_edges):
     assert_rows(queries.best_split_communities(spark, odd_dir), brute_force.best_component_splits(user_edges))
 
 
+def test_the_hierarchy_of_the_user_graph(spark, odd_dir, user_edges):
+    assert_rows(queries.community_hierarchy(spark, odd_dir), brute_force.split_hierarchy(user_edges))
+
+
 def test_the_communities_of_the_delivered_visits(spark, odd_dir):
     edges = [row[:2] for row in sql_rows(graph_sql.DELIVERED_EDGE_BETWEENNESS, odd_dir)]
     found = queries.communities_job(spark, odd_dir).selectExpr("explode(members)", "community", "modularity")

@@ -11,7 +11,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from patronage.operators.graph.blocks import piece_betweenness
+from patronage.operators.graph.arrays import edge_credits
 from patronage.operators.statistics import join_reviews
 from patronage.plans.joins import lookup, pairs_within, salted_join, salted_repartition, spread_join, triangle_join
 from patronage.plans.lineage import (
@@ -179,9 +179,9 @@ def test_concurrent_writes_leave_the_session_settings_as_they_were(spark, config
 def test_task_functions_run_where_the_package_cannot_be_imported():
     script = (
         "import pickle, sys, numpy as np; sys.modules['patronage'] = None; "
-        "print(pickle.load(sys.stdin.buffer)(np.array([0, 1]), np.array([1, 2])).tolist())"
+        "print(pickle.load(sys.stdin.buffer)(np.array([0, 1]), np.array([1, 2]), 3, np.arange(3)).tolist())"
     )
-    shipped = cloudpickle.dumps(piece_betweenness)
+    shipped = cloudpickle.dumps(edge_credits)
     assert subprocess.check_output([sys.executable, "-c", script], input=shipped).strip() == b"[2.0, 2.0]"
 
 
