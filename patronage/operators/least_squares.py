@@ -1,61 +1,123 @@
 """One half of an alternating least-squares pass: the best vector for each id, given those of its partners.
 
-An id's normal equations are a sum over its ratings. The ratings of a hot id are summed in shards, in
-different tasks, and the shards' sums are added up before solving, so sharding never changes a vector.
+The ratings are shuffled once, into blocks by user and by business, and stored in buckets. After that
+only vectors move: each id knows the blocks that hold its ratings on the other side, its *routes*, and
+its vector is sent to each of them once, however many ratings it has there.
+
+An id's normal equations are a sum over its ratings. The ratings of a hot id lie in shards, in different
+blocks, and the shards' sums are added up before solving, so the layout never changes a vector.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.vectors import as_lists, as_matrix
+from patronage.operators.prepare import by_kind
+from patronage.plans.lineage import materialize, materialize_bucketed, materialize_measured, release
+from patronage.session import shuffle_partitions
 
-# One row of a task holds about this many numbers of one id's partner vectors.
-SHARD_VALUES = 65_536
-
+KINDS = ("user", "business")
 
-def solve_vectors(
-    terms: DataFrame, rank: int, regularisation: float, most_ratings: int, shared_gram: np.ndarray | float = 0.0
-) -> DataFrame:
-    """``id, factors`` from rows ``id, n_ratings, partner_id, partner, weight, target``, one per rating.
+# A task holds one block of about this many ratings at a time, and an id has about this many in one block.
+BLOCK_RATINGS = 250_000
+SHARD_RATINGS = 32_768
 
-    With ``y`` for the ``partner`` vectors, the factors ``x`` solve
-    ``(shared_gram + sum(weight * y * y') + regularisation * n_ratings * I) x = sum(target * y)``.
-    ``most_ratings`` is the highest ``n_ratings``.
-    """
+# A task sets up equations of about this many numbers at a time.
+_VALUES_AT_ONCE = 2_000_000
 
-    def solve(equations: np.ndarray, n_ratings: pa.Array) -> pa.Array:
-        ridge = regularisation * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
-        return as_lists(np.linalg.solve(equations[..., :rank] + shared_gram + ridge, equations[..., rank:]))
+_ID_COLUMNS = ["id", "n_ratings", "stars", "routes"]
 
-    @F.arrow_udf("array<double>")
-    def solve_ratings(ratings: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        return solve(_equations(ratings, rank), n_ratings)
 
-    @F.arrow_udf("array<double>")
-    def sum_ratings(ratings: pa.Array) -> pa.Array:
-        return as_lists(_equations(ratings, rank))
+@dataclass(frozen=True)
+class RatingBlocks:
+    """Ratings laid out for both halves of a pass.
 
-    @F.arrow_udf("array<double>")
-    def solve_sums(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
-        return solve(as_matrix(sums, rank + 1).reshape(-1, rank, rank + 1), n_ratings)
-
-    per_shard, key = max(SHARD_VALUES // rank, 1), ["id", "n_ratings"]
-    ratings = F.expr("collect_list(struct(partner, weight, target)) AS ratings")
-    whole = terms.where(f"n_ratings <= {per_shard}").groupBy(key).agg(ratings)
-    solved = whole.select("id", solve_ratings("ratings", "n_ratings").alias("factors"))
-    if most_ratings <= per_shard:
-        return solved
+    ``lists`` has a row for each ``kind, block, id, shard`` with its ``ratings`` and ``routes``; the shard
+    is null unless the id is hot. ``hot_ids`` has the totals of those, for each kind that has any.
+    """
 
-    shard = F.expr(f"pmod(xxhash64(partner_id), ceil(n_ratings / {per_shard}))")
-    shards = terms.where(f"n_ratings > {per_shard}").groupBy(*key, shard).agg(ratings)
-    cells = shards.select(*key, F.posexplode_outer(sum_ratings("ratings")).alias("cell", "value"))
-    totals = cells.groupBy(*key, "cell").agg(F.expr("sum(value) AS value"))
-    sums = totals.groupBy(key).agg(F.expr("sort_array(collect_list(struct(cell, value))).value AS sums"))
-    return solved.union(sums.select("id", solve_sums("sums", "n_ratings")))
+    lists: DataFrame
+    hot_ids: dict[str, DataFrame]
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "RatingBlocks":
+        """Lay out one row per ``user_id, business_id``.
+
+        A row has its ``n`` ratings, their ``stars`` in all, and its ``weight`` and ``target`` in the equations.
+        """
+        spark = entries.sparkSession
+        entries, n_entries = materialize_measured(entries)
+        sizes = by_kind(entries).groupBy("kind", "id").agg(F.expr(f"ceil(count(*) / {SHARD_RATINGS}) AS n_shards"))
+        hot, hot_kinds = materialize_measured(sizes.where("n_shards > 1"), "collect_set(kind)")
+        n_blocks = max(math.ceil(n_entries / BLOCK_RATINGS), spark.sparkContext.defaultParallelism)
+        n_buckets = min(n_blocks, shuffle_partitions(spark))
+
+        placed, sides = entries, []
+        for kind, other in KINDS, KINDS[::-1]:
+            shard = F.lit(None).cast("bigint")
+            if kind in hot_kinds:
+                own = hot.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", f"n_shards AS {kind}_shards")
+                placed = placed.join(own, f"{kind}_id", "left")
+                shard = F.pmod(F.xxhash64(f"{other}_id"), f"{kind}_shards")
+            block = F.pmod(F.xxhash64(f"{kind}_id", shard), F.lit(n_blocks)).cast("int")
+            placed = placed.withColumns({f"{kind}_shard": shard, f"{kind}_block": block})
+            sides.append(f"'{kind}', {kind}_block, {kind}_id, {kind}_shard, {other}_id, {other}_block")
+        rows = placed.selectExpr("*", f"stack(2, {', '.join(sides)}) AS (kind, block, id, shard, partner, route)")
+        lists = rows.repartition(n_buckets, "block").groupBy("kind", "block", "id", "shard").agg(
+            F.expr("sum(n) AS n_ratings"),
+            F.expr("sum(stars) AS stars"),
+            F.expr("collect_set(route) AS routes"),
+            F.expr("collect_list(struct(partner, weight, target)) AS ratings"),
+        )
+        lists = materialize_bucketed(lists, n_buckets, "block", order=["kind", "block"])
+        release(entries, hot)
+        return cls(lists, {kind: materialize(_merge_shards(lists.where(F.col("kind") == kind))) for kind in hot_kinds})
+
+    def ids(self, kind: str) -> DataFrame:
+        """``id, n_ratings, stars, routes`` of every id of one ``kind``."""
+        whole = self.lists.where(f"kind = '{kind}' AND shard IS NULL").select(_ID_COLUMNS)
+        return whole.unionByName(self.hot_ids[kind]) if kind in self.hot_ids else whole
+
+    def solve(
+        self, kind: str, partners: DataFrame, rank: int, regularisation: float, shared_gram: np.ndarray | float = 0.0
+    ) -> DataFrame:
+        """The :meth:`ids` of one ``kind`` with their ``factors``, from ``id, routes, factors`` of the other kind.
+
+        With ``y`` for the vectors of an id's partners, its factors ``x`` solve
+        ``(shared_gram + sum(weight * y * y') + regularisation * n_ratings * I) x = sum(target * y)``.
+        """
+
+        def solution(equations: np.ndarray, n_ratings: pa.Array) -> np.ndarray:
+            ridge = regularisation * n_ratings.to_numpy()[:, None, None] * np.eye(rank)
+            return np.linalg.solve(equations[..., :rank] + shared_gram + ridge, equations[..., rank:])
+
+        def solve_block(lists: pa.Table, received: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_solve_lists(lists, received, rank, solution))
+
+        @F.arrow_udf("array<double>")
+        def solve_sums(sums: pa.Array, n_ratings: pa.Array) -> pa.Array:
+            return as_lists(solution(as_matrix(sums, rank + 1).reshape(-1, rank, rank + 1), n_ratings))
+
+        own = self.lists.where(F.col("kind") == kind).drop("kind")
+        sent = partners.selectExpr("explode_outer(routes) AS block", "id AS partner", "factors AS vector")
+        schema = own.selectExpr("shard", *_ID_COLUMNS, "array(0D) AS factors").schema.toNullable()
+        solved = own.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(solve_block, schema)
+        if kind not in self.hot_ids:
+            return solved.drop("shard")
+
+        solved = materialize(solved)
+        cells = solved.where("shard IS NOT NULL").selectExpr("id", "posexplode(factors) AS (cell, value)")
+        totals = cells.groupBy("id", "cell").agg(F.expr("sum(value) AS value"))
+        sums = totals.groupBy("id").agg(F.expr("sort_array(collect_list(struct(cell, value))).value AS sums"))
+        hot = sums.join(self.hot_ids[kind], "id").select(*_ID_COLUMNS, solve_sums("sums", "n_ratings"))
+        return solved.where("shard IS NULL").drop("shard").union(hot)
 
 
 def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
@@ -71,13 +133,30 @@ def gram_matrix(vectors: DataFrame, rank: int) -> np.ndarray:
     return np.array([cells.get(cell, 0.0) for cell in range(rank * rank)]).reshape(rank, rank)
 
 
-def _equations(ratings: pa.Array, rank: int) -> np.ndarray:
+def _merge_shards(lists: DataFrame) -> DataFrame:
+    routed = lists.where("shard IS NOT NULL").selectExpr("*", "posexplode(routes) AS (at, route)")
+    sums = (F.expr(f"sum({name}) FILTER (WHERE at = 0) AS {name}") for name in ("n_ratings", "stars"))
+    return routed.groupBy("id").agg(*sums, F.expr("collect_set(route) AS routes"))
+
+
+def _solve_lists(lists: pa.Table, received: pa.Table, rank: int, solution: Callable) -> Iterator[pa.RecordBatch]:
+    """The lists of one block with their ``factors``; a shard has its summed equations in their place."""
+    partners, vectors = received["partner"].combine_chunks(), as_matrix(received["vector"], rank)
+    for is_shard in False, True:
+        alike = lists.filter(pc.equal(lists["shard"].is_valid(), is_shard)).combine_chunks()
+        for batch in filter(len, alike.to_batches(max(_VALUES_AT_ONCE // rank**2, 1))):
+            equations = _equations(batch["ratings"], partners, vectors)
+            factors = equations if is_shard else solution(equations, batch["n_ratings"])
+            yield batch.select(["shard", *_ID_COLUMNS]).append_column("factors", as_lists(factors))
+
+
+def _equations(ratings: pa.Array, partners: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """Each list's summed matrix, with the right-hand side as one more column. Equally long lists go together."""
-    partners, weights, targets = ratings.flatten().flatten()
-    partners, lengths = as_matrix(partners, rank), ratings.value_lengths().to_numpy()
-    weighted = np.column_stack([partners * weights.to_numpy()[:, None], targets.to_numpy()])
+    (rated, weights, targets), rank = ratings.flatten().flatten(), vectors.shape[1]
+    design, lengths = vectors[pc.index_in(rated, partners).to_numpy()], ratings.value_lengths().to_numpy()
+    weighted = np.column_stack([design * weights.to_numpy()[:, None], targets.to_numpy()])
     starts, equations = lengths.cumsum() - lengths, np.empty((len(ratings), rank, rank + 1))
     for length in np.unique(lengths):
         places = starts[lengths == length, None] + np.arange(length)
-        equations[lengths == length] = partners[places].mT @ weighted[places]
+        equations[lengths == length] = design[places].mT @ weighted[places]
     return equations
