@@ -61,19 +61,19 @@ def frequent_sets_of_active(visits: DataFrame, more_than: int, support: float) -
 def frequent_items(baskets: DataFrame, support: float) -> DataFrame:
     """``items, size, support`` of the frequent single items."""
     counts = baskets.groupBy("item").agg(F.expr("count(*) AS support"))
-    return _as_itemsets(counts.where(f"support >= {_whole(support)}"), ["item"])
+    return _as_itemsets(counts.where(f"support >= {whole_support(support)}"), ["item"])
 
 
 def frequent_pairs(baskets: DataFrame, support: float) -> DataFrame:
     """``items, size, support`` of the frequent pairs."""
-    return _as_itemsets(_pairs(baskets, _whole(support)), ["a", "b"])
+    return _as_itemsets(_pairs(baskets, whole_support(support)), ["a", "b"])
 
 
 def frequent_itemsets(
     baskets: DataFrame, support: float, scope: Sequence[str] = (), task_rows: int = TASK_ROWS
 ) -> DataFrame:
     """``scope..., items, size, support`` of all frequent sets; each value of ``scope`` is mined on its own."""
-    needed = _whole(support)
+    needed = whole_support(support)
     return _search(baskets.withColumn("needed", F.lit(needed)), needed, scope, task_rows)
 
 
@@ -84,7 +84,7 @@ def itemsets_raised_by(fresh: DataFrame, baskets: DataFrame, support: float) ->
     therefore searched only with the partners that it has in the baskets it was added to.
     """
     members = baskets.selectExpr("item AS set_id", "basket AS element")
-    pairs = overlapping_pairs(members, _whole(support), focus=fresh.select("item"))
+    pairs = overlapping_pairs(members, whole_support(support), focus=fresh.select("item"))
     pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (added, item)")
     newly, ever = (rows.withColumnRenamed("item", "added") for rows in (fresh, baskets))
     raised = triangle_join(pairs, newly, "added", baskets, "item", via="basket").select("added", "item").distinct()
@@ -109,7 +109,7 @@ def son_candidates(baskets: DataFrame, support: float, chunk: Column, task_rows:
             "use fewer chunks or a higher support."
         )
     shares = sizes.selectExpr("chunk", f"ceil(double({support}) * n / {total}) AS needed")
-    lowest = _whole(support * smallest / total)
+    lowest = whole_support(support * smallest / total)
     local = _search(materialize(chunked.join(shares, "chunk")), lowest, ["chunk"], task_rows)
     return local.groupBy("items", "size").agg(F.expr("int(count(*)) AS n_chunks"))
 
@@ -142,8 +142,8 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
     while True:
         group, rarest = [*scope, *fixed], f"item_{len(fixed)}"
         fixed = [*fixed, rarest]
-        counts = materialize(_rarest_first(rows, counts, lowest, group).withColumnRenamed("rarest", rarest))
-        small, large = _branches(rows, counts, group, rarest, task_rows)
+        counts = materialize(rarest_first(rows, counts, lowest, group).withColumnRenamed("rarest", rarest))
+        small, large = branch_rows(rows, counts, group, rarest, task_rows)
         found += [_as_itemsets(counts, [*fixed, "item"], scope), _finish_branches(small, scope, fixed)]
         if large is None:
             return union_all(found).drop("needed")
@@ -155,7 +155,7 @@ def _pairs(rows: DataFrame, support: int, group: Sequence[str] = ()) -> DataFram
     return overlapping_pairs(members, support, scope=group).withColumnRenamed("shared", "support")
 
 
-def _rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequence[str]) -> DataFrame:
+def rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequence[str]) -> DataFrame:
     """``group..., rarest, item, support`` of the frequent pairs."""
     pairs = _pairs(rows, lowest, group).where("support >= needed")
     for side in ("a", "b"):
@@ -163,7 +163,7 @@ def _rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequen
     return pairs.selectExpr(*group, "if(of_a <= of_b, a, b) AS rarest", "if(of_a <= of_b, b, a) AS item", "support")
 
 
-def _branches(
+def branch_rows(
     rows: DataFrame, pairs: DataFrame, group: Sequence[str], rarest: str, task_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the branches that fit a task and, if there are any, of those that do not."""
@@ -176,15 +176,20 @@ def _branches(
     return small, materialize(large) if n_large else None
 
 
+def basket_bitmaps(rows: pa.Table) -> list[tuple[str, int]]:
+    """Each ``item`` of a branch with an integer that has a bit set for each of its baskets."""
+    slots = rows["basket"].combine_chunks().dictionary_encode().indices.to_pylist()
+    bitmaps: dict[str, int] = defaultdict(int)
+    for item, slot in zip(rows["item"].to_pylist(), slots):
+        bitmaps[item] |= 1 << slot
+    return list(bitmaps.items())
+
+
 def _finish_branches(rows: DataFrame, scope: Sequence[str], fixed: Sequence[str]) -> DataFrame:
     """The frequent sets made of a branch's fixed items and two or more of its partners."""
 
     def finish(branch: dict, table: pa.Table) -> Iterator[Columns]:
-        slots = table["basket"].combine_chunks().dictionary_encode().indices.to_pylist()
-        bitmaps: dict[str, int] = defaultdict(int)
-        for item, slot in zip(table["item"].to_pylist(), slots):
-            bitmaps[item] |= 1 << slot
-        return in_columns(_grow([branch[name] for name in fixed], list(bitmaps.items()), branch["needed"]))
+        return in_columns(_grow([branch[name] for name in fixed], basket_bitmaps(table), branch["needed"]))
 
     grown = map_groups(rows, [*scope, *fixed], finish, f"items array<{type_of(rows, 'item')}>, support bigint", scope)
     return grown.selectExpr(*scope, "sort_array(items) AS items", "size(items) AS size", "support")
@@ -204,6 +209,6 @@ def _as_itemsets(df: DataFrame, item_columns: Sequence[str], scope: Sequence[str
     return df.selectExpr(*scope, items, f"{len(item_columns)} AS size", "support")
 
 
-def _whole(support: float) -> int:
+def whole_support(support: float) -> int:
     """The smallest basket count that reaches ``support``; a set must occur to be frequent."""
     return max(math.ceil(support), 1)

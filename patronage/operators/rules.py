@@ -1,4 +1,4 @@
-"""What follows from frequent itemsets: association rules and condensed summaries."""
+"""What follows from frequent itemsets: association rules."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,16 +31,6 @@ def pair_rules(baskets: DataFrame, support: float, min_confidence: float) -> Dat
     return derive_rules(materialize(itemsets), min_confidence)
 
 
-def closed_itemsets(itemsets: DataFrame) -> DataFrame:
-    """The sets that lose support with any further item; ``is_maximal`` if no larger set is frequent."""
-    extended = _without_each_item(itemsets).groupBy(F.col("antecedent").alias("items"))
-    return (
-        itemsets.join(extended.agg(F.expr("max(support) AS extended_support")), "items", "left")
-        .where("NOT support <=> extended_support")
-        .selectExpr("items", "size", "support", "extended_support IS NULL AS is_maximal")
-    )
-
-
 def _without_each_item(itemsets: DataFrame) -> DataFrame:
     members = itemsets.where("size > 1").selectExpr("items", "support", "explode(items) AS consequent")
     return members.selectExpr("array_remove(items, consequent) AS antecedent", "consequent", "support")

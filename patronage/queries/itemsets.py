@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.jobs import mining, refresh
 from patronage.operators import itemsets, prepare, rules
+from patronage.operators.closed_sets import closed_itemsets
 from patronage.operators.recommend import recommend_by_rules
 from patronage.operators.support import count_support, watched_itemsets, with_support
 from patronage.plans.lineage import materialize, scratch_path, union_all
@@ -82,8 +83,7 @@ def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_and_maximal_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed frequent business sets, with the maximal ones marked."""
-    frequent = itemsets.frequent_itemsets(_user_baskets(spark, data_dir), BUSINESS_SET_SUPPORT)
-    return rules.closed_itemsets(materialize(frequent))
+    return closed_itemsets(_user_baskets(spark, data_dir), BUSINESS_SET_SUPPORT)
 
 
 def frequent_sets_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
