@@ -29,6 +29,7 @@ COMMANDS: dict[str, Callable] = {
     "itemsets": mining.find_frequent_sets,
     "active-itemsets": mining.find_active_user_sets,
     "similar": mining.find_similar_businesses,
+    "rating-files": predictions.make_rating_files,
     "predict": predictions.predict_ratings,
     "compare": show_predictor_comparison,
     "betweenness": graph.score_edges,

@@ -48,3 +48,14 @@ def pearson(n: str, sum_x: str, sum_y: str, sum_xx: str, sum_yy: str, sum_xy: st
 def dot(left: str, right: str, length: int) -> Column:
     """Dot product of two arrays, written out term by term so that it stays in generated code."""
     return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(length)))
+
+
+def plain_decimal(value: str) -> str:
+    """SQL for a finite double as text without an exponent, which reads back as the same double."""
+    text = f"string(abs({value}))"
+    digits, power = f"replace(substring_index({text}, 'E', 1), '.', '')", f"int(substring_index({text}, 'E', -1))"
+    padded = f"rpad({digits}, greatest(length({digits}), {power} + 2), '0')"
+    return f"""concat(if({value} < 0, '-', ''),
+        CASE WHEN NOT contains({text}, 'E') THEN {text}
+             WHEN {power} < 0 THEN concat('0.', repeat('0', -{power} - 1), {digits})
+             ELSE overlay({padded} PLACING '.' FROM {power} + 2 FOR 0) END)"""

@@ -1,4 +1,4 @@
-"""Predict the ratings of a validation CSV from a training CSV."""
+"""Make training and validation CSV files from reviews, and predict the ratings of one from the other."""
 
 import logging
 from enum import IntEnum
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import is_finite
 from patronage.operators import predictors
+from patronage.operators.datasets import dense_core, hold_out_latest, latest_ratings
 from patronage.operators.evaluation import rmse
 from patronage.operators.factors import als_fit, als_predict
 from patronage.operators.prepare import PAIR, current_ratings, distinct_keys, usable_ratings
 from patronage.plans.lineage import materialize, union_all
 from patronage.sources.csv_lines import read_interactions_csv, read_numbered_ratings_csv
-from patronage.sources.reports import write_predictions
+from patronage.sources.reports import write_predictions, write_ratings_csv
+from patronage.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +36,22 @@ class PredictionReport(NamedTuple):
     rmse: float | None
 
 
+def make_rating_files(
+    spark: SparkSession, min_count: int, reviews_path: str, train_path: str, validation_path: str
+) -> DataFrame:
+    """Turn a Parquet table of uncleaned reviews into the training and validation files of the predictors.
+
+    Each pair keeps its latest rating, users and businesses keep at least ``min_count`` pairs or go
+    altogether, and the latest fifth of each user's pairs is held out.
+    """
+    reviews = spark.read.schema(SCHEMAS["reviews"]).parquet(reviews_path)
+    ratings = hold_out_latest(dense_core(latest_ratings(reviews), min_count))
+    ratings = materialize(ratings.select(*PAIR, "review_id", "stars", "split"))
+    for split, path in ("train", train_path), ("validation", validation_path):
+        write_ratings_csv(ratings.where(F.col("split") == split), path)
+    return ratings
+
+
 def predict_ratings(
     spark: SparkSession, train_path: str, validation_path: str, case: int, output_path: str
 ) -> PredictionReport:

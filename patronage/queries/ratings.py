@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronage.jobs.predictions import Predictor, compare_predictors, predict_ratings
+from patronage.jobs.predictions import Predictor, compare_predictors, make_rating_files, predict_ratings
 from patronage.operators import correlation, evaluation, predictors, statistics
 from patronage.operators.prepare import PAIR, by_kind, current_ratings, distinct_keys
 from patronage.plans.lineage import materialize, scratch_path
@@ -10,6 +10,15 @@ from patronage.queries.inputs import rating_requests, training_ratings, validati
 from patronage.sources.lines import unpack_archive, with_archived_line_numbers
 from patronage.sources.tables import read_table
 
+# A user or business needs this many ratings to be worth learning from.
+MIN_RATINGS = 5
+
+
+def rating_dataset_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write training and validation files from the reviews of well-connected users and businesses."""
+    outputs = scratch_path(spark, "train"), scratch_path(spark, "validation")
+    return make_rating_files(spark, MIN_RATINGS, f"{data_dir}/reviews.parquet", *outputs)
+
 
 def factor_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the delivered validation lines by matrix factorisation and write the prediction file."""

@@ -125,3 +125,22 @@ OVERLAP_WEIGHTED_PREDICTIONS = _weighted_means(f"""
     SELECT line_no, stars, similarity AS weight
     FROM {_REQUESTS} {_JOIN_OWN_RATINGS}
     JOIN (SELECT a AS business_id, b, similarity FROM {overlaps("ratings")}) USING (business_id, b)""")
+
+SPLIT_CORE_RATINGS = r"""
+    WITH RECURSIVE
+    newest AS (
+        SELECT user_id, business_id, review_id, stars, posted_at FROM reviews
+        WHERE isfinite(stars) AND posted_at IS NOT NULL AND 'user_id' NOT IN (user_id, business_id)
+          AND regexp_full_match(user_id, '[^,\r\n]+') AND regexp_full_match(business_id, '[^,\r\n]+')
+        QUALIFY row_number() OVER (PARTITION BY user_id, business_id ORDER BY posted_at DESC, review_id DESC) = 1),
+    peeled AS (
+        SELECT *, false AS is_final FROM newest
+        UNION ALL
+        SELECT user_id, business_id, review_id, stars, posted_at, min(n) OVER () >= 5
+        FROM (SELECT *, least(count(*) OVER (PARTITION BY user_id), count(*) OVER (PARTITION BY business_id)) AS n
+              FROM peeled WHERE NOT is_final)
+        QUALIFY n >= 5)
+    SELECT user_id, business_id, review_id, stars,
+           CASE WHEN 5 * row_number() OVER (PARTITION BY user_id ORDER BY posted_at DESC, review_id DESC)
+                     <= count(*) OVER (PARTITION BY user_id) THEN 'validation' ELSE 'train' END AS split
+    FROM peeled WHERE is_final"""

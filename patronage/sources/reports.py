@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from patronage.functions.numeric import plain_decimal
 from patronage.plans.lineage import union_all
 
 # Header lines of the reports.
 MEANS_HEADER = "state,stars"
 SIMILAR_PAIRS_HEADER = "business_id_1, business_id_2, similarity"
 PREDICTIONS_HEADER = "user_id, business_id, prediction"
+RATINGS_HEADER = "user_id,business_id,stars"
 CANDIDATES_HEADING = "Candidates:"
 FREQUENT_HEADING = "Frequent Itemsets:"
 
@@ -43,6 +45,12 @@ def write_predictions(predictions: DataFrame, path: str) -> None:
     _write_lines(predictions, "concat_ws(',', user_id, business_id, prediction)", path, header=PREDICTIONS_HEADER)
 
 
+def write_ratings_csv(ratings: DataFrame, path: str) -> None:
+    """Lines like ``user,business,4.0``, in no particular order, as the prediction jobs read them."""
+    line = f"concat_ws(',', user_id, business_id, {plain_decimal('stars')})"
+    _write_lines(ratings, line, path, header=RATINGS_HEADER)
+
+
 def write_betweenness(ranked: DataFrame, path: str) -> None:
     """Lines like ``('a', 'b'), 4.5`` in ``rank`` order."""
     _write_lines(ranked, """format_string("('%s', '%s'), %s", src, dst, betweenness)""", path, ["rank"])

@@ -69,6 +69,7 @@ CASES = [
     (similarity.similar_business_groups, similarity_sql.SIMILAR_BUSINESS_GROUPS),
     (similarity.neighbour_recommendations, similarity_sql.NEIGHBOUR_RECOMMENDATIONS),
     (similarity.refresh_similar_businesses, similarity_sql.REFRESHED_SIMILAR_BUSINESSES),
+    (ratings.rating_dataset_job, ratings_sql.SPLIT_CORE_RATINGS),
     (ratings.user_mean_predictions_job, ratings_sql.DELIVERED_USER_MEAN_PREDICTIONS),
     (ratings.user_based_predictions_job, ratings_sql.DELIVERED_USER_BASED_PREDICTIONS),
     (ratings.item_based_predictions_job, ratings_sql.DELIVERED_ITEM_BASED_PREDICTIONS),
@@ -83,6 +84,7 @@ CASES = [
     (graph.edge_betweenness_job, graph_sql.DELIVERED_EDGE_BETWEENNESS),
     (graph.user_graph_edges, graph_sql.EDGES),
     (graph.user_graph_vertices, graph_sql.VERTICES),
+    (graph.user_degrees, graph_sql.DEGREES),
     (graph.user_adjacency, graph_sql.ADJACENCY),
     (graph.shortest_path_counts, graph_sql.SHORTEST_PATH_COUNTS),
     (graph.user_components, graph_sql.COMPONENTS),
