@@ -5,12 +5,16 @@ Varghese, 1995). A queue's deficit grows by its share of the room left in the se
 the whole tokens of that deficit and carries the fraction on. The last queue takes all remaining room,
 so every sequence but the last is full, and the share of an empty queue passes to the others.
 
+Sources without a given weight may be any number. They are the leaves of a binary tree, in which each node
+is a round-robin of its own between its two halves, weighted by their tokens. A source needs to know only
+the nodes above it, so the sources stay in a table.
+
 The deficits before any round follow from the round's number. Each task thus takes up exactly the
 deficits that all earlier rounds left, without waiting for the tasks that fill them.
 """
 
 import struct
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from pathlib import Path
 from typing import NamedTuple
@@ -24,14 +28,13 @@ from patronage.llm.batches import byte_layout, from_layout
 from patronage.llm.tables import one_row_per_id
 from patronage.llm.tokenizing import tokenize_documents
 from patronage.plans.groups import type_of
+from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.ranking import with_position
 
 # A task cuts about this many consecutive tokens of one queue at a time.
 BLOCK_TOKENS = 1_000_000
 
-# Without given weights, a source needs this share of all tokens to get a queue of its own.
-MIN_OWN_SHARE = 1 / 256
-
 # Weights become integers with about this sum, so that deficits are exact and fit 64 bits.
 _WEIGHT_UNITS = 2**30
 
@@ -44,6 +47,25 @@ class Turns(NamedTuple):
     offsets: np.ndarray
 
 
+class Half(NamedTuple):
+    """One of the two halves of a node that share its tokens: it has ``own`` of the ``total``."""
+
+    own: int
+    total: int
+    is_second: bool
+
+    def served(self, n_tokens: np.ndarray) -> np.ndarray:
+        """How many of the node's first ``n_tokens`` are this half's; its deficit stays within half a token."""
+        return _scaled(n_tokens, self.own, self._first_deficit(), self.total)
+
+    def places(self, positions: np.ndarray) -> np.ndarray:
+        """Where the half's tokens at ``positions`` lie among those of the node."""
+        return _scaled(positions + 1, self.total, -self._first_deficit() - 1, self.own)
+
+    def _first_deficit(self) -> int:
+        return (self.total - self.is_second) // 2
+
+
 class RoundRobin(NamedTuple):
     """The token count and integer weight of each queue, in the order in which the queues run empty."""
 
@@ -51,8 +73,11 @@ class RoundRobin(NamedTuple):
     weights: list[int]
     window: int
 
-    def turns(self, queue: int, rounds: np.ndarray) -> Turns:
-        """Play each of ``rounds`` up to the turn of ``queue``. Deficits start at half a token, favouring no queue."""
+    def turns(self, queue: int, rounds: np.ndarray, halves: Sequence[Half] = ()) -> Turns:
+        """Play each of ``rounds`` up to the turn of ``queue``, or of the source that ``halves`` lead to within it.
+
+        Deficits start at half a token, favouring no queue.
+        """
         earlier_room, room = rounds * self.window, np.full(len(rounds), self.window)
         waiting_weight = sum(self.weights)
         for size, weight in zip(self.sizes[: queue + 1], self.weights):
@@ -61,17 +86,24 @@ class RoundRobin(NamedTuple):
             served_before = np.minimum(cycles * weight + earned, size)
             served = np.minimum((deficit + room * weight) // waiting_weight, size - served_before)
             earlier_room, room, waiting_weight = earlier_room - served_before, room - served, waiting_weight - weight
-        return Turns(served_before, served, self.window - room - served)
-
-    def rounds_serving(self, queue: int, begin: int, end: int) -> np.ndarray:
-        """The ascending rounds that serve any of a queue's tokens from ``begin`` up to ``end``."""
-        first, last = self._round_of(queue, np.array([begin, end - 1]))
+        offsets = self.window - room - served
+        for half in halves:
+            own_before = half.served(served_before)
+            own = half.served(served_before + served) - own_before
+            served_before, served, offsets = own_before, own, offsets + half.is_second * (served - own)
+        return Turns(served_before, served, offsets)
+
+    def rounds_serving(self, queue: int, begin: int, end: int, halves: Sequence[Half] = ()) -> np.ndarray:
+        """The ascending rounds that serve any of a queue's tokens, or a source's, from ``begin`` up to ``end``."""
+        first, last = self._round_of(queue, np.array([begin, end - 1]), halves)
         if last - first > end - begin:
-            return np.unique(self._round_of(queue, np.arange(begin, end)))
+            return np.unique(self._round_of(queue, np.arange(begin, end), halves))
         rounds = np.arange(first, last + 1)
-        return rounds[self.turns(queue, rounds).served > 0]
+        return rounds[self.turns(queue, rounds, halves).served > 0]
 
-    def _round_of(self, queue: int, positions: np.ndarray) -> np.ndarray:
+    def _round_of(self, queue: int, positions: np.ndarray, halves: Sequence[Half]) -> np.ndarray:
+        for half in reversed(halves):
+            positions = half.places(positions)
         rounds = np.zeros(len(positions), np.int64)
         for bit in reversed(range((sum(self.sizes) // self.window).bit_length())):
             later = rounds + (1 << bit)
@@ -94,12 +126,14 @@ def pack_documents(
     is its tokens followed by ``end_id``, and each token lies in exactly one piece. The tokenizer must
     encode words apart from each other, as those do that split on white space and punctuation.
 
-    ``weights`` are the target proportions. The key ``None`` stands for one queue of all sources not
-    named; without it they come last. By default each source keeps its share of the corpus, which holds
-    up to the last sequence. ``seed`` shuffles the queues, and partitioning does not change the result.
+    ``weights`` are the target proportions. The key ``None`` stands for all sources not named, which divide
+    it by their sizes; without it they come last. By default each source thus keeps its share of the
+    corpus: of ``k`` sources, none is ever more than ``ceil(log2(k)) / 2`` tokens off its running target.
+    A sequence has a piece of every source that is due a token, so thousands of sources make tiny pieces.
+    ``seed`` shuffles the queues, and partitioning does not change the result.
 
     A null or empty text is just ``end_id``, a long one runs through many sequences, and a null source
-    is among those not named. An empty table gives no rows. Rows without ``doc_id`` are left out, rows
+    is one of those not named. An empty table gives no rows. Rows without ``doc_id`` are left out, rows
     that share one are one document (see :func:`one_row_per_id`), and other columns are ignored.
     """
     if window < 1:
@@ -110,23 +144,31 @@ def pack_documents(
     tokenized, id_type = tokenize_documents(texts, tokenizer_path, end_id, keep=["doc_id", "source"])
     tokenized, n_tokens = materialize_measured(tokenized, "sum(doc_tokens)")
 
-    round_robin, queue = _plan_queues(tokenized, n_tokens or 0, window, weights)
-    n_blocks = F.lit([size // BLOCK_TOKENS + 1 for size in round_robin.sizes])[F.col("queue")]
-    queued = tokenized.withColumns({"queue": queue, "draw": F.xxhash64(F.lit(seed), "doc_id")})
-    queued = queued.withColumn("block", F.pmod("draw", n_blocks))
-    blocks = queued.groupBy("queue", "block").agg(F.expr("sum(doc_tokens) AS size"))
-    begins = blocks.selectExpr("queue", "block", "sum(size) OVER (PARTITION BY queue ORDER BY block) - size AS begin")
+    queued = tokenized.withColumns({"lane": F.xxhash64("source"), "draw": F.xxhash64(F.lit(seed), "doc_id")})
+    sources = materialize(queued.groupBy("lane", "source").agg(F.expr("sum(doc_tokens) AS size")))
+    round_robin, queue = _plan_queues(sources, n_tokens or 0, window, weights)
+    paths = _paths(sources.where(~_is_named(weights)))
 
-    def cut(block: pa.Table) -> pa.Table:
-        return _cut_block(round_robin, id_type, block)
+    long = materialize(sources.selectExpr("lane", f"size DIV {BLOCK_TOKENS} + 1 AS n_blocks").where("n_blocks > 1"))
+    queued = queued.join(long, "lane", "left").withColumn("block", F.expr("pmod(draw, nvl(n_blocks, 1))"))
+    blocks = queued.groupBy("lane", "block", queue.alias("queue")).agg(F.expr("sum(doc_tokens) AS size"))
+    begins = blocks.selectExpr("*", "sum(size) OVER (PARTITION BY lane ORDER BY block) - size AS begin")
+    plans = materialize(begins.join(paths, "lane", "left"))
+
+    def cut(block: pa.Table, plan: pa.Table) -> pa.Table:
+        return _cut_block(round_robin, id_type, block, *plan.to_pylist())
 
     schema = f"""doc_id {type_of(texts, "doc_id")}, source string, doc_tokens bigint, start bigint, length bigint,
                  sequence_id bigint, offset bigint, ids binary"""
-    return queued.join(materialize(begins), ["queue", "block"]).groupBy("queue", "block").applyInArrow(cut, schema)
+    return queued.groupBy("lane", "block").cogroup(plans.groupBy("lane", "block")).applyInArrow(cut, schema)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """``sequence_id, n_tokens, ids, pieces``: each sequence padded to ``window``, and where its pieces lie."""
+    """``sequence_id, n_tokens, ids, pieces``: each sequence padded to ``window``, and where its pieces lie.
+
+    ``pieces`` are the rows of either packer, which have no nulls, ties or repeats; a repeated row would
+    be laid in twice. Other columns are ignored, and no pieces give no sequences.
+    """
     gathered = pieces.groupBy("sequence_id").agg(
         F.expr("sum(length) AS n_tokens"),
         F.expr("sort_array(collect_list(struct(offset, length, doc_id, start, ids))) AS parts"),
@@ -140,13 +182,15 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
 
 
+def _is_named(weights: Mapping[str | None, float] | None) -> Column:
+    return F.col("source").isin([source for source in weights or () if source is not None]).eqNullSafe(True)
+
+
 def _plan_queues(
-    tokenized: DataFrame, n_tokens: int, window: int, weights: Mapping[str | None, float] | None
+    sources: DataFrame, n_tokens: int, window: int, weights: Mapping[str | None, float] | None
 ) -> tuple[RoundRobin, Column]:
-    """The queues, and each row's queue. Only the sizes of sources with their own queue are collected."""
-    sources = tokenized.where("source IS NOT NULL").groupBy("source").agg(F.expr("sum(doc_tokens) AS size"))
-    named = F.col("size") >= MIN_OWN_SHARE * n_tokens if weights is None else F.col("source").isin(list(weights))
-    sizes = dict(sorted(sources.where(named).collect()))
+    """A queue for each named source and one for the tree of the others, and each row's queue."""
+    sizes = dict(sorted(sources.where(_is_named(weights)).select("source", "size").collect()))
     sizes[None] = n_tokens - sum(sizes.values())
     weights = sizes if weights is None else weights
     unit = sum(weights.values()) / _WEIGHT_UNITS or 1
@@ -157,14 +201,33 @@ def _plan_queues(
     return RoundRobin([sizes[source] for source in order], [units[source] for source in order], window), queue
 
 
-def _cut_block(round_robin: RoundRobin, id_type: np.dtype, block: pa.Table) -> pa.Table:
-    """Cut a stretch of one queue wherever a document or a turn starts."""
+def _paths(sources: DataFrame) -> DataFrame:
+    """``lane, halves``: the way from the root to each source, in a tree that has them as leaves by size."""
+    n_levels = max(sources.count() - 1, 1).bit_length()
+    numbered = with_position(sources.select("lane", "size"), [F.desc("size"), "lane"], "leaf")
+    steps = numbered.selectExpr("*", f"explode(sequence(0, {n_levels - 1})) AS level")
+    steps = steps.selectExpr("*", "shiftright(leaf, level + 1) AS node", "bit_get(leaf, level) = 1 AS is_second")
+    sizes = F.expr("sum(size) AS total"), F.expr("sum(IF(is_second, size, 0)) AS of_second")
+    forks = steps.groupBy("level", "node").agg(*sizes).where("of_second > 0")
+    half = "struct(IF(is_second, of_second, total - of_second) AS own, total, is_second) AS half"
+    halves = F.expr(f"sort_array(collect_list(struct(level, {half})), false).half AS halves")
+    return lookup(steps, forks, ["level", "node"]).groupBy("lane").agg(halves)
+
+
+def _scaled(values: np.ndarray, factor: int, bias: int, divisor: int) -> np.ndarray:
+    """``(values * factor + bias) // divisor``. The product may overflow, but its gap to a close guess does not."""
+    guess = ((values * float(factor) + bias) / divisor).astype(np.int64)
+    return guess + (values * factor + bias - guess * divisor) // divisor
+
+
+def _cut_block(round_robin: RoundRobin, id_type: np.dtype, block: pa.Table, plan: dict) -> pa.Table:
+    """Cut a stretch of one source wherever a document or a turn starts."""
     block = block.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
-    queue, begin = block["queue"][0].as_py(), block["begin"][0].as_py()
+    queue, begin, halves = plan["queue"], plan["begin"], [Half(**half) for half in plan["halves"] or ()]
     data, offsets = byte_layout(block["ids"].combine_chunks())
     documents = begin + offsets // id_type.itemsize
-    rounds = round_robin.rounds_serving(queue, begin, documents[-1])
-    turns = round_robin.turns(queue, rounds)
+    rounds = round_robin.rounds_serving(queue, begin, documents[-1], halves)
+    turns = round_robin.turns(queue, rounds, halves)
 
     cuts = np.union1d(documents, turns.served_before[1:])
     document, turn = (np.searchsorted(starts, cuts[:-1], "right") - 1 for starts in (documents, turns.served_before))

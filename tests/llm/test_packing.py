@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from patronage.llm import packing
 from patronage.llm.chunks import tokenizer_file
-from patronage.llm.packing import RoundRobin, assemble_sequences, pack_documents
+from patronage.llm.packing import Half, RoundRobin, assemble_sequences, pack_documents
 from patronage.llm.queries import packed_pieces
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_rows, frame
@@ -90,6 +90,45 @@ def test_windows_follow_the_weights_across_blocks_and_partitions(spark, path, mo
     assert_rows(pack_documents(frame(spark, SOURCED, rows[::-1]).repartition(5), path, **options), pieces)
 
 
+def test_halves_stay_exact_after_trillions_of_tokens():
+    first, second, n_tokens = Half(10**13 + 7, 3 * 10**13, False), Half(2 * 10**13 - 7, 3 * 10**13, True), 29 * 10**12
+    places = np.arange(n_tokens, n_tokens + 50)
+    assert first.served(places).tolist() == [round(Fraction(n * first.own, first.total)) for n in places.tolist()]
+    own = [half.places(np.arange(*half.served(np.array([n_tokens, n_tokens + 50])))) for half in (first, second)]
+    assert sorted(np.concatenate(own)) == places.tolist()
+
+
+@pytest.mark.parametrize("n_sources", [400, 5_000])
+def test_by_default_every_source_follows_a_sequential_round_robin_and_keeps_its_share(spark, path, n_sources):
+    rows = [(n, "a " * (n % 37), f"s{n % n_sources}") for n in range(5_000)]
+    rows += [(-n, "a " * 900, None) for n in range(1, 50)]
+    documents = frame(spark, SOURCED, rows)
+    pieces = pack_documents(documents.repartition(5), path, end_id=2).drop("ids").toArrow().to_pydict()
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text) // 2 + 1
+    hashes = dict(documents.selectExpr("source", "xxhash64(source)").distinct().collect())
+    leaves, deficits = sorted(sizes, key=lambda source: (-sizes[source], hashes[source])), {}
+    before = np.cumsum([0, *map(sizes.get, leaves)]).tolist() + [sizes.total()] * n_sources
+
+    def serve(room, first, width):
+        if width == 1 or not room:
+            return [room] + [0] * (width - 1)
+        middle, total = first + width // 2, before[first + width] - before[first]
+        earned = deficits.get((first, width), total // 2) + room * (before[middle] - before[first])
+        served, deficits[first, width] = divmod(earned, total)
+        return serve(served, first, width // 2) + serve(room - served, middle, width // 2)
+
+    n_levels, rooms = n_sources.bit_length(), np.diff([*range(0, sizes.total(), 4096), sizes.total()])
+    found, leaf_of = np.zeros((len(rooms), len(leaves)), int), {source: at for at, source in enumerate(leaves)}
+    np.add.at(found, (pieces["sequence_id"], [leaf_of[source] for source in pieces["source"]]), pieces["length"])
+    assert found.tolist() == [serve(room, 0, 2**n_levels)[: len(leaves)] for room in rooms.tolist()]
+    targets = np.outer(rooms.cumsum(), [sizes[source] for source in leaves]) / sizes.total()
+    assert np.abs(found.cumsum(axis=0) - targets).max() <= n_levels / 2
+    starts = 4096 * np.array(pieces["sequence_id"]) + pieces["offset"]
+    assert sorted([*starts, sizes.total()]) == sorted([0, *(starts + pieces["length"])])
+
+
 def test_odd_rows_become_one_padded_sequence(spark, path):
     rows = [(1, None, None), (2, "", "s"), (3, "a", "s"), (3, "a", "s"), (None, "lost", "s")]
     documents = with_clashes(frame(spark, SOURCED, rows), "ids", "queue", "block", "draw", "start", "doc_tokens")
