@@ -1,16 +1,15 @@
 """Find near-duplicate embeddings with a forest of random-projection trees.
 
-Each node of a tree splits its vectors by a random hyperplane of its own, and vectors close to the
-plane spill into both children. Vectors that share a leaf are compared exactly, and the verified
-links are united into components. The planes pass through the origin, so the chance of parting a
-pair depends on its angle alone, and the number of trees for a given recall holds for any data.
+The trees (:mod:`patronage.llm.forest`) are fitted to a bounded sample, and every vector is sent down all
+of them. Vectors that share a leaf are compared exactly, and the verified links are united into components.
+
+A large group of near copies would crowd a leaf in every tree. It becomes a *region* instead, which is
+compared once for the whole forest. The tight core of such a leaf is linked without any comparison.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from statistics import NormalDist
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.expressions import let
+from patronage.llm.forest import Forest, fit_forest, single_leaf
 from patronage.llm.tables import one_row_per_id
 from patronage.llm.tiles import TILE, cross_label_tiles
-from patronage.llm.words import mix
 from patronage.operators.graph.arrays import smallest_reachable
 from patronage.operators.graph.components import connected_components
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 
-# The nodes of one level draw their planes from a pool of this many.
-_PLANES_PER_LEVEL = 256
-
 # A vector is copied to every leaf that it reaches, so leaves are compared in waves to bound the shuffle on disk.
 # A wave has this many copies for each vector, or this many in all if that is more.
 WAVE_COPIES = 4
@@ -46,32 +42,6 @@ _UNIT = let(
 )
 
 
-class Forest(NamedTuple):
-    """A vector whose projection lies within ``margin`` of a plane goes to both sides of it."""
-
-    n_trees: int
-    depth: int
-    margin: float
-    seed: int
-
-
-def plan_forest(n_vectors: int, threshold: float, recall: float, leaf_size: int, spill: float, seed: int) -> Forest:
-    """The depth at which leaves have about ``leaf_size`` vectors, and the trees needed for ``recall``.
-
-    For a pair at the threshold, the mean and the difference of the two projections are independent and
-    normal. A plane parts the pair if half the difference exceeds the mean's size by the margin.
-    """
-    normal = NormalDist()
-    margin = normal.inv_cdf((1 + spill) / 2)
-    depth = math.ceil(math.log(max(n_vectors / leaf_size, 1), 2 / (1 + spill)))
-    mean_scale, half_gap_scale = math.sqrt((1 + threshold) / 2), math.sqrt((1 - threshold) / 2)
-    means = [mean_scale * normal.inv_cdf(share) for share in np.linspace(0.5, 1, 1_000, endpoint=False)]
-    parted = np.mean([2 * normal.cdf(-(mean + margin) / half_gap_scale) for mean in means])
-    missed_by_one_tree = 1 - (1 - parted) ** depth
-    n_trees = math.ceil(math.log(1 - recall, missed_by_one_tree)) if missed_by_one_tree > 0 else 1
-    return Forest(n_trees, depth, margin, seed)
-
-
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -79,107 +49,136 @@ def near_duplicate_vectors(
     leaf_size: int = 256,
     spill: float = 0.1,
     seed: int = 0,
+    sample_size: int = 8192,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
 
     Two vectors link if they are found to have a cosine of at least ``threshold`` in double precision.
-    A pair at the threshold is found with probability ``recall``, and closer pairs more surely. At each
-    split a share ``spill`` of the vectors goes both ways. ``n_links`` counts the vectors linked directly,
-    ``component_id`` is the smallest id that links reach, and that vector is the one ``kept``.
+    A pair at the threshold links, and is found with probability ``recall``; closer pairs are found more
+    surely. The trees are fitted to about ``sample_size`` vectors, and at each split a share ``spill`` of
+    evenly spread vectors goes both ways. ``n_links`` counts the vectors linked directly, ``component_id``
+    is the smallest id that links reach, and that vector is the one ``kept``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and
     neither do vectors of different lengths. Equal vectors always link. An empty table gives no rows.
     Rows without ``vec_id`` are left out, rows that share one are one vector (see
     :func:`one_row_per_id`), and other columns are ignored.
 
-    A crowded leaf is not capped: its tight core is linked without comparisons, and the rest is compared
-    block by block in many tasks.
+    Neither leaves nor regions are capped: large ones are compared block by block in many tasks.
     """
     if not (0 < threshold < 1 and 0 < recall < 1 and 0 <= spill < 1):
         raise ValueError("threshold, recall and spill must lie between 0 and 1.")
     rows = one_row_per_id(embeddings.selectExpr("vec_id AS id", "embedding"), "id")
     usable = rows.where("forall(embedding, x -> abs(double(x)) < double('inf')) AND exists(embedding, x -> x <> 0)")
     n_vectors = usable.count()
-    forest = plan_forest(n_vectors, threshold, recall, leaf_size, spill, seed)
-    schema = usable.withColumn("leaves", F.expr("array(0L)")).schema.toNullable()
-    descended = usable.mapInArrow(partial(_with_leaves, forest), schema)
-    vectors, n_copies = materialize_measured(descended, "nvl(sum(size(leaves)), 1)")
-
-    block_size, n_waves = 2 * leaf_size, math.ceil(n_copies / max(WAVE_COPIES * n_vectors, MIN_WAVE_ROWS))
-    cliques = _cliques(vectors, threshold, block_size)
-    labelled = vectors.join(cliques, "id", "left")
-    members = labelled.selectExpr("explode(leaves) AS cell", "id", "nvl(linked_to, id) AS label", "1 AS cost")
+    fit = partial(fit_forest, threshold=threshold, recall=recall, leaf_size=leaf_size, spill=spill, seed=seed)
+    forests = _fit_forests(usable, max(n_vectors / sample_size, 1), fit)
+    vectors, n_copies = materialize_measured(_with_leaves(usable, forests, seed), "nvl(sum(size(leaves)), 1)")
+
+    labelled, found = vectors.withColumn("label", F.col("id")), []
+    if (near := _near_crowded_centres(vectors, threshold, 2 * leaf_size)) is not None:
+        cliques = _cliques(near, threshold)
+        labelled = vectors.join(cliques, "id", "left").join(_regions(near), "id", "left")
+        members = labelled.where("region IS NOT NULL").selectExpr("region AS cell", "id", "nvl(linked_to, id) AS label")
+        found += [cliques, _links_in_cells(members, vectors, "slice(leaves, 1, 0)", threshold, 4 * leaf_size)]
+        labelled = labelled.withColumn("label", F.coalesce("region", "linked_to", "id"))
+    members = labelled.selectExpr("explode(leaves) AS cell", "id", "label")
+    n_waves = math.ceil(n_copies / max(WAVE_COPIES * n_vectors, MIN_WAVE_ROWS))
     waves = (members.where(f"pmod(cell, {n_waves}) = {wave}") for wave in range(n_waves))
-    found = union_all([*(_links_in_leaves(wave, vectors, threshold, block_size) for wave in waves), cliques])
+    earlier_leaves = "slice(leaves, 1, int(array_position(leaves, cell)) - 1)"
+    found += [_links_in_cells(wave, vectors, earlier_leaves, threshold, 2 * leaf_size) for wave in waves]
 
-    components = connected_components(found.selectExpr("id AS src", "linked_to AS dst"))
-    linked = found.groupBy("id").agg(F.expr("sum(n_links) AS n_links")).join(components, "id")
+    links = union_all(found)
+    components = connected_components(links.selectExpr("id AS src", "linked_to AS dst"))
+    linked = links.groupBy("id").agg(F.expr("sum(n_links) AS n_links")).join(components, "id")
     result = rows.join(linked, "id", "left")
     result = result.selectExpr("id AS vec_id", "nvl(n_links, 0) AS n_links", "nvl(component, id) AS component_id")
     return result.withColumn("kept", F.expr("vec_id = component_id"))
 
 
-def _links_in_leaves(members: DataFrame, vectors: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    """``id, n_links, linked_to`` from each tile of the ``members``' leaves, stored so that its shuffle is freed."""
-    tiles, id_type = cross_label_tiles(members, block_size).join(vectors, "id"), type_of(vectors, "id")
-    tiles = tiles.withColumn("leaves", F.expr("slice(leaves, 1, int(array_position(leaves, cell)) - 1)"))
-    schema = f"id {id_type}, n_links bigint, linked_to {id_type}"
-    return materialize(map_groups(tiles, TILE, partial(_compare, threshold), schema))
+def _fit_forests(vectors: DataFrame, one_in: float, fit: Callable[[np.ndarray, float], Forest]) -> dict[int, Forest]:
+    """A forest for each length that occurs in a sample, which is drawn by a hash of the ids."""
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(2**53)) < 2**53 / one_in).toArrow().sort_by("id")
+    samples = (_as_units(rows) for batch in drawn.combine_chunks().to_batches() for rows in _by_length(batch))
+    return {sample.shape[1]: fit(sample, len(sample) * one_in) for sample in samples}
 
 
-def _cliques(vectors: DataFrame, threshold: float, crowded: int) -> DataFrame:
-    """``id, n_links, linked_to`` for the vectors near the centre of a crowded leaf.
+def _with_leaves(vectors: DataFrame, forests: dict[int, Forest], seed: int) -> DataFrame:
+    """Add the ascending ``leaves`` that each vector reaches."""
+    shared = vectors.sparkSession.sparkContext.broadcast({length: tuple(own) for length, own in forests.items()})
 
-    Vectors within half the threshold angle of one centre all link with each other. A vector joins the
-    largest such leaf, so a tight group stays whole even if some trees split it.
-    """
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike in (rows for batch in batches for rows in _by_length(batch)):
+            forest = Forest(*shared.value.get(len(alike["embedding"][0]), single_leaf(seed)))
+            for begin in range(0, len(alike), _ROWS_AT_ONCE):
+                some = alike.slice(begin, _ROWS_AT_ONCE)
+                rows, leaves = forest.leaves(_as_units(some))
+                order = np.lexsort([leaves, rows])
+                offsets = np.searchsorted(rows[order], np.arange(len(some) + 1))
+                yield some.append_column("leaves", pa.ListArray.from_arrays(offsets, leaves[order]))
+
+    return vectors.mapInArrow(descend, vectors.withColumn("leaves", F.expr("array(0L)")).schema.toNullable())
+
+
+def _near_crowded_centres(vectors: DataFrame, threshold: float, crowded: int) -> DataFrame | None:
+    """``id, leaf, leaf_size, cosine`` of the vectors that would link with the centre of a crowded leaf, if any."""
     placed = vectors.selectExpr("id", "explode(leaves) AS leaf")
     leaves = placed.groupBy("leaf").agg(F.expr("count(*) AS leaf_size")).where(f"leaf_size > {crowded}")
-    placed, n_placed = materialize_measured(lookup(placed, leaves, "leaf"))
+    placed, n_placed = materialize_measured(lookup(placed, materialize(leaves), "leaf"))
     if not n_placed:
-        return vectors.selectExpr("id", "0L AS n_links", "id AS linked_to").limit(0)
-    placed = placed.join(vectors, "id").selectExpr("id", "leaf", "leaf_size", f"{_UNIT} AS unit")
+        return None
+    units = materialize(vectors.join(placed, "id", "left_semi").selectExpr("id", f"{_UNIT} AS unit"))
+    placed = placed.join(units, "id")
     parts = placed.selectExpr("leaf", "posexplode_outer(unit) AS (axis, x)")
     sums = parts.groupBy("leaf", "axis").agg(F.expr("sum(x) AS x"))
     centres = sums.groupBy("leaf").agg(
         F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"), F.expr("sqrt(sum(x * x)) AS centre_norm")
     )
     dot = "aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (total, x) -> total + x)"
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-    near = lookup(placed, materialize(centres), "leaf").where(f"{dot} > {half_angle_cosine}D * centre_norm")
-    joined = materialize(near.groupBy("id").agg(F.expr("max(struct(leaf_size, leaf)).leaf AS leaf")))
+    centred = lookup(placed, materialize(centres), "leaf")
+    measured = centred.selectExpr("id", "leaf", "leaf_size", f"try_divide({dot}, centre_norm) AS cosine")
+    measured, n_near = materialize_measured(measured, f"count_if(cosine >= {threshold}D)")
+    return measured.where(F.col("cosine") >= threshold) if n_near else None
+
+
+def _cliques(near: DataFrame, threshold: float) -> DataFrame:
+    """``id, n_links, linked_to`` for the vectors within half the threshold angle of a centre, which all link.
+
+    A vector joins the largest such leaf, so a tight group stays whole even if some trees split it.
+    """
+    tight = near.where(F.col("cosine") > math.sqrt((1 + threshold) / 2) + 1e-9)
+    joined = materialize(tight.groupBy("id").agg(F.expr("max(struct(leaf_size, leaf)).leaf AS leaf")))
     groups = joined.groupBy("leaf").agg(F.expr("count(*) - 1 AS n_links"), F.expr("min(id) AS linked_to"))
     return materialize(lookup(joined, groups, "leaf").drop("leaf"))
 
 
-def _with_leaves(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = batch["embedding"].value_lengths().to_numpy()
-        for length in np.unique(lengths):
-            alike = batch.filter(lengths == length)
-            for begin in range(0, len(alike), _ROWS_AT_ONCE):
-                rows = alike.slice(begin, _ROWS_AT_ONCE)
-                matrix, norms = _as_matrix(rows["embedding"])
-                yield rows.append_column("leaves", _descend(forest, matrix / norms[:, None]))
-
-
-def _descend(forest: Forest, units: np.ndarray) -> pa.Array:
-    """The ascending leaves that each vector reaches. A node's id is a hash of the path to it."""
-    n, length = units.shape
-    roots = np.random.default_rng([forest.seed, length]).integers(2**64, size=forest.n_trees, dtype=np.uint64)
-    rows, nodes = np.arange(n).repeat(forest.n_trees), np.tile(roots, n)
-    for level in range(1, forest.depth + 1):
-        planes = np.random.default_rng([forest.seed, length, level]).standard_normal((length, _PLANES_PER_LEVEL))
-        sides = (units @ planes)[rows, nodes % _PLANES_PER_LEVEL]
-        left, right = sides <= forest.margin, sides > -forest.margin
-        rows = np.concatenate([rows[left], rows[right]])
-        nodes = mix(np.concatenate([nodes[left] + 1, nodes[right] + 2]))
-    order = np.lexsort([nodes.view(np.int64), rows])
-    return pa.ListArray.from_arrays(np.searchsorted(rows[order], np.arange(n + 1)), nodes.view(np.int64)[order])
+def _regions(near: DataFrame) -> DataFrame:
+    """``id, region``: the vectors around centres that share some of them, named after the smallest.
+
+    A region is formed only if it has no more pairs than its leaves have together, which a long chain has.
+    """
+    homes = materialize(near.groupBy("id").agg(F.expr("min(leaf) AS leaf")))
+    ties = materialize(near.join(homes.toDF("id", "home"), "id").selectExpr("home AS src", "leaf AS dst").distinct())
+    groups = materialize(connected_components(ties).selectExpr("id AS leaf", "component"))
+    members, leaves = homes.join(groups, "leaf"), near.groupBy("leaf").count().join(groups, "leaf")
+    whole = members.groupBy("component").agg(F.expr("min(id) AS region"), F.expr("pow(count(*), 2) AS at_once"))
+    costs = whole.join(leaves.groupBy("component").agg(F.expr("sum(pow(count, 2)) AS by_leaves")), "component")
+    return materialize(lookup(members, costs.where("at_once <= by_leaves"), "component").select("id", "region"))
+
+
+def _links_in_cells(members: DataFrame, vectors: DataFrame, earlier: str, threshold: float, block: int) -> DataFrame:
+    """``id, n_links, linked_to`` from each tile of rows ``cell, id, label``, stored so that its shuffle is freed.
+
+    Pairs are left out if they have the same label or share one of the leaves that ``earlier`` selects.
+    """
+    tiles = cross_label_tiles(members.withColumn("cost", F.lit(1)), block).join(vectors, "id")
+    schema = "id {id}, n_links bigint, linked_to {id}".format(id=type_of(vectors, "id"))
+    tiles = tiles.withColumn("leaves", F.expr(earlier))
+    return materialize(map_groups(tiles, TILE, partial(_compare, threshold), schema))
 
 
 def _compare(threshold: float, tile: dict, rows: pa.Table) -> Iterator[Columns]:
-    """For each linked vector of a tile: its links here, and the smallest vector that they reach."""
+    """For each linked vector of a tile: its links here, and one vector that stands for all that they reach."""
     ids, labels, blocks = (rows[name].to_numpy() for name in ("id", "label", "block"))
     low, high = (np.flatnonzero(blocks == tile[side]) for side in ("low_block", "high_block"))
     matrix, norms = _as_matrix(rows["embedding"].combine_chunks())
@@ -189,13 +188,15 @@ def _compare(threshold: float, tile: dict, rows: pa.Table) -> Iterator[Columns]:
     pairs = pairs[:, once & (labels[pairs[0]] != labels[pairs[1]])]
     if pairs.size:
         pairs = pairs[:, ~_met_before(rows["leaves"].combine_chunks(), pairs)]
-        linked, ends, n_links = np.unique(ids[pairs], return_inverse=True, return_counts=True)
-        yield linked, n_links, linked[smallest_reachable(*ends.reshape(pairs.shape), len(linked))]
+        n_links = np.bincount(pairs.ravel(), minlength=len(ids))
+        linked = np.flatnonzero(n_links)
+        yield ids[linked], n_links[linked], ids[smallest_reachable(*pairs, len(ids))[linked]]
 
 
 def _met_before(earlier_leaves: pa.Array, pairs: np.ndarray) -> np.ndarray:
     """Whether each pair shares an earlier leaf. Only its first leaf counts a link."""
-    involved, ends = np.unique(pairs, return_inverse=True)
+    is_involved = np.bincount(pairs.ravel()) > 0
+    involved, ends = np.flatnonzero(is_involved), is_involved.cumsum()[pairs] - 1
     earlier_leaves = earlier_leaves.take(involved)
     rows = earlier_leaves.value_parent_indices().to_numpy()
     leaves, columns = np.unique(earlier_leaves.flatten().to_numpy(), return_inverse=True)
@@ -205,7 +206,17 @@ def _met_before(earlier_leaves: pa.Array, pairs: np.ndarray) -> np.ndarray:
         visits = np.zeros((len(involved), min(len(leaves) - begin, _LEAVES_AT_ONCE)), np.float32)
         visits[rows[here], columns[here] - begin] = 1
         met |= visits @ visits.T > 0
-    return met[*ends.reshape(pairs.shape)]
+    return met[*ends]
+
+
+def _by_length(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    lengths = batch["embedding"].value_lengths().to_numpy()
+    return (batch.filter(lengths == length) for length in np.unique(lengths))
+
+
+def _as_units(rows: pa.RecordBatch) -> np.ndarray:
+    matrix, norms = _as_matrix(rows["embedding"])
+    return matrix / norms[:, None]
 
 
 def _as_matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,8 @@
 import numpy as np
 
 from patronage.llm import embedding_dedup
-from patronage.llm.embedding_dedup import near_duplicate_vectors, plan_forest
+from patronage.llm.embedding_dedup import near_duplicate_vectors
+from patronage.llm.forest import fit_forest
 from patronage.llm.queries import embedding_duplicates
 from patronage.llm.queries_sql import COSINE_COMPONENTS
 from patronage.llm.tiles import cross_label_tiles
@@ -15,6 +16,13 @@ def units(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def cloud(n, cosine, seed=0):
+    """Unit vectors around one direction, any two of which have about this cosine."""
+    draw = np.random.default_rng(seed)
+    direction, noise = units(draw.normal(size=(1, 64))), draw.normal(size=(n, 64)) / 8
+    return units(np.sqrt(cosine) * direction + np.sqrt(1 - cosine) * noise)
+
+
 def brute_force(vectors):
     linked = (units(vectors) @ units(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     components = components_of(range(len(vectors)), np.argwhere(linked).tolist())
@@ -72,13 +80,51 @@ def test_a_tight_group_is_counted_without_comparisons(spark, monkeypatch):
     vectors = 1 + 0.01 * np.random.default_rng(3).normal(size=(3000, 8))
     result = near_duplicate_vectors(frame(spark, VECTORS, enumerate(vectors.tolist())))
     assert_rows(result, [(row, 2999, 0, row == 0) for row in range(3000)])
-    assert n_compared == [0]
+    assert n_compared == [0, 0]
+
 
+def test_a_loose_group_is_compared_once_for_the_whole_forest(spark, monkeypatch):
+    labels = []
 
-def test_larger_tables_get_deeper_and_more_trees():
-    small, large = (plan_forest(n, 0.9, 0.999, 256, 0.1, 0) for n in (100, 10**9))
-    assert (small.depth, small.n_trees) == (0, 1)
-    assert large.depth == 26 and 20 < large.n_trees < 50
+    def recording(members, block_cost):
+        labels.append(members.where("id < 1000").selectExpr("count(*)", "count(DISTINCT label)").first())
+        return cross_label_tiles(members, block_cost)
+
+    monkeypatch.setattr(embedding_dedup, "cross_label_tiles", recording)
+    vectors = np.vstack([cloud(1000, 0.92), cloud(1000, 0, seed=1)])
+    embeddings = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    assert_rows(near_duplicate_vectors(embeddings, leaf_size=64, sample_size=500), brute_force(vectors))
+    (n_in_region, _), (n_in_leaves, n_labels_in_leaves) = labels
+    assert n_in_region == 1000 < n_in_leaves and n_labels_in_leaves == 1
+
+
+def test_vectors_that_share_a_direction_fill_even_leaves_and_keep_their_recall():
+    shares = []
+    for n in (4_000, 16_000):
+        vectors = cloud(n, 0.7)
+        forest = fit_forest(vectors[:2_000], n, 0.9, recall=0.95, leaf_size=64, spill=0.1, seed=0)
+        rows, leaves = forest.leaves(vectors)
+        sizes = np.unique(leaves, return_counts=True)[1]
+        assert 32 < np.median(sizes) <= 64 and np.quantile(sizes, 0.99) < 3 * 64
+        shares.append((sizes**2).sum() / n**2)
+
+        firsts, seconds = vectors[-2_000:], vectors[:2_000]
+        across = units(seconds - (seconds * firsts).sum(axis=1, keepdims=True) * firsts)
+        partners = set(zip(*forest.leaves(0.9 * firsts + np.sqrt(0.19) * across)))
+        assert len({row for row, _ in partners.intersection(zip(rows - n + 2_000, leaves))}) >= 0.9 * 2_000
+    assert shares[1] < 0.8 * shares[0] < 0.5
+
+
+def test_a_huge_table_gets_more_trees_but_a_small_forest():
+    small, large = (fit_forest(cloud(100, 0), n, 0.9, 0.999, 256, 0.1, 0) for n in (100, 10**9))
+    assert (len(small.splits), len(small.roots)) == (0, 1)
+    assert 20 < len(large.roots) < 60 and len(large.splits) < 5_000
+
+
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [9.0, -3.0, -3.0, -1.000001])]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    assert_rows(near_duplicate_vectors(frame(spark, VECTORS, rows)), expected)
 
 
 def test_odd_rows_and_empty_tables(spark):
