@@ -75,7 +75,8 @@ def jaccard_components(documents: DataFrame, threshold: float = 0.8, shingle_wor
 
     A null text or one without words has the empty set and links with nothing. Texts of any length are
     read whole, and an empty table gives no rows. Rows without ``doc_id`` are left out, rows that share
-    one are one document (see :func:`one_row_per_id`), and other columns are ignored.
+    one are one document (see :func:`one_row_per_id`), and other columns are ignored. Ids that are not
+    integers are refused.
 
     A cheap first search connects most of each group. The full search then compares only sets that are
     still apart, so no link that matters is lost and a huge group of near copies forms no pairs.

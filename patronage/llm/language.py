@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.batches import byte_layout, map_batches, map_texts, only, segment_sums, text_slices
+from patronage.llm.batches import byte_layout, map_batches, map_texts, only, owners_of, segment_sums, text_slices
 from patronage.llm.chunks import AT_WORD_ENDS, split_chunks
 from patronage.llm.words import MULTIPLIERS, mix
 from patronage.plans.lineage import materialize
@@ -25,6 +25,9 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 4
 N_HASHES = 3
 
+# Languages of one script share their shorter n-grams, so only those this long tell a known one from a stranger.
+TELLING_GRAM = 3
+
 # An n-gram enters a language's filter if its rate there is at least this share of its highest rate in any language.
 MIN_RELATIVE_RATE = 0.25
 
@@ -72,17 +75,34 @@ def fit_language_filters(examples: DataFrame, slot_bits: int = 20, max_languages
 def identify_languages(documents: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns, ``lang_pred``, and as ``score`` the share of the text's n-grams that the language has.
 
+    ``known_share`` tells whether the text is in a learned language at all: it is the share of its longer
+    n-grams that its two best languages have, each word counting for the better of them.
+
     Only ``text`` is used, and all of it. A tie goes to the language with more training text. A text
-    that is null or has no letter is ``und`` with score 0, as is every text if no language was learned.
+    that is null or has no letter is ``und`` with scores 0, as is every text if no language was learned.
     Every row gives one row, whether or not its id is null or repeated, and an empty table gives none.
     Columns outside ``keep`` are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(filters))
 
-    def predict(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    def predict(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         return _predict(LanguageFilters(*shared.value), batch["text"])
 
-    return map_texts(only(documents, "text", *keep), predict, "lang_pred string, score double", keep)
+    schema = "lang_pred string, score double, known_share double"
+    return map_texts(only(documents, "text", *keep), predict, schema, keep)
+
+
+def min_known_share(held_out: DataFrame, filters: LanguageFilters, loss: float = 0.005, slack: float = 0.2) -> float:
+    """The ``known_share`` below which a text is foreign, from ``text, lang`` rows that the filters have not seen.
+
+    At most a share ``loss`` of the labelled texts with letters lies below it, and it stays a share
+    ``slack`` below their median, so a clean corpus loses nothing. Without such texts it is 0.
+    """
+    judged = identify_languages(held_out.where("lang IS NOT NULL"), filters, keep=())
+    steps = judged.where(F.col("lang_pred") != UNDETERMINED).groupBy(F.floor(F.col("known_share") * 1000)).count()
+    steps, counts = np.array(sorted(steps.collect()) or [(0, 1)]).T
+    lowest, median = steps[np.searchsorted(counts.cumsum(), counts.sum() * np.array([loss, 0.5]), "right")]
+    return float(min(lowest, (1 - slack) * median)) / 1000
 
 
 def _grams(chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -130,21 +150,27 @@ def _slice_bits(
     return LanguageFilters(languages, slots, load**N_HASHES)
 
 
-def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _predict(filters: LanguageFilters, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     chunks = split_chunks(texts, AT_WORD_ENDS)
     looked_up = [(_language_masks(filters.slots, hashes), offsets) for hashes, offsets in _grams(chunks.distinct)]
 
-    def per_text(per_chunk: Iterator[np.ndarray]) -> np.ndarray:
-        return segment_sums(sum(per_chunk)[chunks.codes], chunks.first)
+    def per_text(per_chunk: np.ndarray) -> np.ndarray:
+        return segment_sums(per_chunk[chunks.codes], chunks.first)
 
-    n_grams = per_text(np.diff(offsets) for _, offsets in looked_up)
-    best, best_count = np.zeros(len(texts), np.int64), np.full(len(texts), -np.inf)
+    sizes = [np.diff(offsets) for _, offsets in looked_up]
+    n_grams, n_telling = per_text(sum(sizes)), sum(sizes[TELLING_GRAM - 1 :])
+    # Row 0 stands for no language, and wins only if there is nothing to count.
+    counts = np.full((len(filters.languages) + 1, len(texts)), -np.inf)
+    telling = np.zeros((len(counts), len(chunks.distinct)), np.float32)
     for bit, rate in enumerate(filters.false_positive_rates):
-        hits = per_text(segment_sums((masks[:, bit // 8] >> (bit % 8)) & 1, offsets) for masks, offsets in looked_up)
-        corrected = (hits - rate * n_grams) / (1 - rate)
-        wins = (corrected > best_count) & (n_grams > 0)
-        best[wins], best_count[wins] = bit + 1, corrected[wins]
-    return pa.array([UNDETERMINED, *filters.languages]).take(best), (best_count / n_grams.clip(1)).clip(0, 1)
+        hits = [segment_sums((masks[:, bit // 8] >> (bit % 8)) & 1, offsets) for masks, offsets in looked_up]
+        counts[bit + 1] = np.where(n_grams > 0, (per_text(sum(hits)) - rate * n_grams) / (1 - rate), -np.inf)
+        telling[bit + 1] = (sum(hits[TELLING_GRAM - 1 :]) - rate * n_telling) / (1 - rate)
+
+    best_two, owners = np.argsort(-counts, axis=0, kind="stable")[:2], owners_of(chunks.first)
+    known = np.bincount(owners, telling[best_two[:, owners], chunks.codes].max(axis=0), len(texts))
+    scores = counts.max(axis=0) / n_grams.clip(1), known / per_text(n_telling).clip(1)
+    return pa.array([UNDETERMINED, *filters.languages]).take(best_two[0]), *(score.clip(0, 1) for score in scores)
 
 
 def _language_masks(slots: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
 from patronage.llm.batches import (
     byte_layout,
@@ -60,6 +61,8 @@ def shared_positions(
     Two positions are hits if their keys match and at least one of them is indexed. Matching keys of
     which neither is indexed may be hits too. ``text_bytes`` and ``indexed_share`` size the buckets.
     """
+    if not isinstance(texts.schema["doc_id"].dataType, IntegralType):
+        raise TypeError("doc_id must be an integer; number other ids with operators.dictionary.encode_ids first.")
     spark = texts.sparkSession
     entry = np.dtype([("doc_id", "<i8"), ("position", "<i4"), ("fingerprint", f"<u{fingerprint_bytes}")])
     by_key = plan_route(entry, bucket_count(spark, text_bytes * indexed_share))

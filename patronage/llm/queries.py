@@ -15,7 +15,7 @@ from patronage.llm.quality import fit_ratio_model, judge_quality
 from patronage.llm.substring_dedup import remove_repeats
 from patronage.llm.tables import read_corpus_table, trusted_ids
 from patronage.llm.token_counts import count_tokens
-from patronage.llm.url_filter import Rule, filter_urls
+from patronage.llm.url_filter import Rule, filter_urls, fit_url_model, label_by_words
 from patronage.llm.warc_captures import assemble_captures
 from patronage.llm.warc_records import PAGE_ID_FIELD, read_records, write_archives
 from patronage.llm.whitening import fit_whitening, grid_points, identity_error, whiten
@@ -33,6 +33,12 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# Words that mark the URLs of gambling, drug, adult and piracy spam.
+SPAM_WORDS = (
+    "bets betting casino casinos cialis escort escorts jackpot keygen payday pills poker porn roulette slots viagra "
+    "warez xxx"
+).split()
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences that all have the corpus's mixture of sources."""
@@ -83,7 +89,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the pages as WARC archives, and list what reading the archives back finds for each page."""
     archives = scratch_path(spark, "archives")
     write_archives(read_corpus_table(spark, data_dir, "pages"), archives)
-    captures = assemble_captures(read_records(spark, archives).drop("payload", "http_head", "file"))
+    captures = assemble_captures(read_records(spark, archives, strict=True).drop("payload", "http_head", "file"))
     page_id = f"bigint(filter(metadata.fields, field -> field.name = '{PAGE_ID_FIELD}')[0].value) AS page_id"
     found = (f"response.{name}" for name in ("payload_bytes", "payload_digest", "record_type", "refers_to"))
     pages = materialize(captures.selectExpr("capture_id", page_id, *found))
@@ -95,8 +101,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether to allow each page's URL: by a few rules, or else by a model of the URLs that they decide."""
-    return filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    """Whether to allow each page's URL: by a few rules, or else by how much it reads like the URLs of spam."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
+    return filter_urls(pages, URL_RULES, fit_url_model(label_by_words(pages, SPAM_WORDS))).drop("url")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.llm.batches import (
     from_layout,
     map_texts,
     offsets_of,
-    only,
     owners_of,
     segment_sums,
     total_text_bytes,
@@ -46,11 +47,15 @@ def remove_repeats(documents: DataFrame, min_words: int = 35, keep: Sequence[str
 
     A null text stays null and has no words. Texts of any length are read whole, and an empty table
     gives no rows. Rows without ``doc_id`` are left out, rows that share one are one document (see
-    :func:`one_row_per_id`), and columns outside ``keep`` are ignored.
+    :func:`one_row_per_id`), and ids that are not integers are refused. Columns outside ``keep`` are
+    ignored, and a kept one may have any name; a new column replaces one that has its own.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
-    documents = one_row_per_id(only(documents, "doc_id", "text", *keep), "doc_id")
+    replaced = StructType.fromDDL(_RESULT).names
+    carried = {name: name if name == "doc_id" else f"kept_{at}" for at, name in enumerate(keep) if name not in replaced}
+    others = (F.col(name).alias(alias) for name, alias in carried.items() if name != "doc_id")
+    documents = one_row_per_id(documents.select("doc_id", "text", *others), "doc_id")
     texts, block = documents.select("doc_id", "text"), (min_words + 1) // 2
     size = total_text_bytes(texts)
     anchors = shared_positions(texts, partial(_windows, block), size, fingerprint_bytes=4, indexed_share=1 / block)
@@ -58,7 +63,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 35, keep: Sequence[str
     anchored = documents.join(materialize(anchors.selectExpr("doc_id", "hits AS _anchors")), "doc_id")
     repeats = shared_positions(anchored, partial(_extensions, block, min_words), size, fingerprint_bytes=8)
     marked = documents.join(repeats.selectExpr("doc_id", "hits AS _repeats"), "doc_id", "left")
-    return map_texts(marked, partial(_cut, min_words), _RESULT, keep)
+    return map_texts(marked, partial(_cut, min_words), _RESULT, list(carried.values())).toDF(*carried, *replaced)
 
 
 def _windows(block: int, batch: pa.RecordBatch) -> Keys:

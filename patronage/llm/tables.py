@@ -24,12 +24,14 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without a ``key``; of rows that share one, keep the greatest, column by column.
 
-    The keys are checked first, so a table whose keys are unique is not shuffled.
+    Maps have no order, so they are compared as text. The keys are checked first, so a table whose keys
+    are unique is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1").isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*rows.columns)).alias("row")).select("row.*")
+    order = F.struct(*(F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes))
+    return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), order).alias("row")).select("row.*")
 
 
 def broadcast_if_few(numbers: DataFrame) -> DataFrame:

@@ -73,6 +73,16 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
 
+def label_by_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
+    """``url, accepted`` examples from a few telling ``words``: a URL that has one as a run of letters is rejected.
+
+    The models then also know such URLs by the rest of their spelling, and by words that are run together.
+    Each row gives one row, and a null URL a null label.
+    """
+    runs = F.split(F.expr(ascii_lower("url")), "[^a-z]+")
+    return pages.select("url", (~F.arrays_overlap(runs, F.lit(list(words)).cast("array<string>"))).alias("accepted"))
+
+
 def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     """Count and calibrate both models on all ``url, accepted`` rows; contexts have up to ``order`` characters.
 
@@ -94,7 +104,11 @@ def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
 
 
 def score_urls(pages: DataFrame, model: UrlModel) -> DataFrame:
-    """Add the ``log_ratio`` per character of ``url``, and the probability ``p_accept`` that it stands for."""
+    """Add the ``log_ratio`` per character of ``url``, and the probability ``p_accept`` that it stands for.
+
+    A null URL is scored as the empty one. Every row gives one row, repeated or not, and an empty table
+    gives none. Other columns are kept, unless a new one has their name.
+    """
     keyed = pages.drop("_url_key", "log_ratio", "p_accept").selectExpr("*", _URL_KEY)
     used = keyed.select("_url_key", "url").distinct().selectExpr("_url_key", _longest_grams(model.order))
     rated = lookup(used, materialize(_log_ratios(used.select("longest").distinct(), model)), "longest")
@@ -109,7 +123,8 @@ def filter_urls(
     """Add the columns of :func:`apply_rules` and :func:`score_urls`; where no rule fits, the model decides.
 
     It allows a URL whose ``p_accept`` is at least ``min_p_accept``, so a tie is allowed. Without a
-    ``model``, one is fitted on the URLs of ``pages`` that the rules decide.
+    ``model``, one is fitted on the URLs of ``pages`` that the rules decide, which can only extend them
+    to look-alikes; :func:`label_by_words` gives examples that know nothing of the rules.
 
     A null URL is judged as the empty one, and URLs of any length are read whole. Every row gives one
     row, whether or not its id is null or repeated, and an empty table gives none. Other columns are

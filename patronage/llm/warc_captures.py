@@ -29,6 +29,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     the smaller id breaking a tie. Further ones, and those linked with no capture, get a row of their own,
     so no record is lost and no row grows without bound. Other types, such as ``warcinfo``, are left
     out, as are records without id. Records that share an id count once, and no records give no rows.
+    Extra columns, whatever their names, become fields of the nested records.
     """
     records = one_row_per_id(materialize(records.where(f"{_IS_RESPONSE} OR {_IS_ATTACHMENT}")), "record_id")
     whole, owners = F.struct(*records.columns), _owners(records)

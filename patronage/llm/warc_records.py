@@ -63,7 +63,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, d
     captures.write.options(**options).text(path)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """One row of :data:`RECORD_SCHEMA` for each record of the archives in the file or folder ``path``.
 
     An HTTP message is parted into ``http_head`` and ``payload``, whose size and hexadecimal SHA-1 are
@@ -73,8 +73,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Files named ``*.gz`` are streamed, whether they are compressed record by record or as a whole. Any
     other file is loaded in one piece, so it must fit a task's memory.
+
+    A gzip file that breaks off, as an interrupted download does, gives the records before the break and,
+    if its header arrived, the broken one. Spark cannot tell that from some failures of the file system,
+    so pass ``strict`` for archives that must be whole: any damage then fails the read.
     """
-    paragraphs = spark.read.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
+    reader = spark.read.option("ignoreCorruptFiles", not strict)
+    paragraphs = reader.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
     streamed = paragraphs.select("_metadata.file_path", F.concat("value", F.lit(_BLANK_LINE)).cast("binary"))
     plain = spark.read.format("binaryFile").load(path).where("NOT endswith(_metadata.file_name, '.gz')")
     arrow_schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))

@@ -1,18 +1,57 @@
 import random
 import zlib
+from collections import Counter, defaultdict
+from functools import cache, reduce
+from itertools import groupby
 
 import numpy as np
 import pytest
 
-from patronage.llm.language import LanguageFilters, fit_language_filters, identify_languages
+from patronage.llm.language import LanguageFilters, fit_language_filters, identify_languages, min_known_share
 from patronage.llm.queries import predicted_languages
 from patronage.llm.tables import read_corpus_table
+from patronage.llm.words import MULTIPLIERS, mix
 from tests.llm.support import TEXTS, prose, texts_frame, with_clashes
 from tests.support import assert_rows, frame
 
 EXAMPLES = "text string, lang string"
 
 
+def plain_grams(text) -> Counter:
+    words = (f"\x01{''.join(run)}\x01" for is_letter, run in groupby((text or "").lower(), str.isalpha) if is_letter)
+    grams = Counter(word[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) - n + 1))
+    del grams["\x01"]
+    return grams
+
+
+@cache
+def plain_slots(gram: str) -> set[int]:
+    rolled = reduce(lambda so_far, letter: (so_far + ord(letter)) * MULTIPLIERS[0] % 2**64, gram, 0)
+    return {int(mix(np.array([rolled], np.uint64))[0]) >> shift & (2**20 - 1) for shift in (0, 20, 40)}
+
+
+def test_predictions_and_scores_equal_plain_bloom_filters(spark, corpus_dir, corpus_texts):
+    counts = defaultdict(Counter)
+    for row in read_corpus_table(spark, corpus_dir, "documents").collect():
+        if row.lang is not None and zlib.crc32(str(row.doc_id).encode()) % 5:
+            counts[row.lang].update(plain_grams(row.text))
+    totals, filters = {lang: own.total() for lang, own in counts.items()}, defaultdict(set)
+    for lang in sorted(totals, key=totals.get, reverse=True):
+        for gram, n in counts[lang].items():
+            if n / totals[lang] >= max(10 / 2**20, *(0.25 * counts[other][gram] / totals[other] for other in totals)):
+                filters[lang] |= plain_slots(gram)
+
+    expected = []
+    for doc_id, text in corpus_texts.items():
+        grams, scores = plain_grams(text), {}
+        for lang, slots in filters.items() if grams else ():
+            n_hits, chance = sum(n for gram, n in grams.items() if plain_slots(gram) <= slots), len(slots) ** 3 / 2**60
+            scores[lang] = (n_hits / grams.total() - chance) / (1 - chance)
+        best = max(scores, key=scores.get, default="und")
+        expected.append((doc_id, best, max(scores.get(best, 0.0), 0.0)))
+    assert_rows(predicted_languages(spark, corpus_dir).select("doc_id", "lang_pred", "score"), expected)
+
+
 def test_held_out_documents_are_identified(spark, medium_dir):
     rows = predicted_languages(spark, medium_dir).join(read_corpus_table(spark, medium_dir, "documents"), "doc_id")
     rows = rows.drop("text").collect()
@@ -36,7 +75,7 @@ def test_more_languages_than_a_byte_has_bits(spark):
 
     examples = frame(spark, EXAMPLES, [(text_in(n), f"l{n}") for n in range(20)])
     identified = identify_languages(texts_frame(spark, map(text_in, range(20))), fit_language_filters(examples))
-    assert_rows(identified.drop("score"), [(n, f"l{n}") for n in range(20)])
+    assert_rows(identified.select("doc_id", "lang_pred"), [(n, f"l{n}") for n in range(20)])
     with pytest.raises(ValueError, match="more than 19"):
         fit_language_filters(examples, max_languages=19)
 
@@ -55,7 +94,9 @@ def test_ties_odd_rows_and_empty_tables(spark):
     filters = fit_language_filters(frame(spark, EXAMPLES, [("aa", "x"), ("bb bb", "y"), (None, "z"), ("cc", None)]))
     documents = frame(spark, TEXTS, [(None, "AA"), (1, "cc"), (1, "cc"), (2, None), (3, "12")])
     identified = identify_languages(with_clashes(documents, "lang", "score"), filters, keep=["doc_id", "score"])
-    assert_rows(identified, [(None, "x", 1.0), (1, "y", 0.0), (1, "y", 0.0), (2, "und", 0.0), (3, "und", 0.0)])
+    expected = [(None, "x", 1.0), (1, "y", 0.0), (1, "y", 0.0), (2, "und", 0.0), (3, "und", 0.0)]
+    assert_rows(identified, [(*row, row[-1]) for row in expected])
+    assert min_known_share(frame(spark, EXAMPLES, [("12", "x"), ("aa", None)]), filters) == 0
     assert identify_languages(frame(spark, TEXTS, []), filters).collect() == []
     unlearned = fit_language_filters(frame(spark, EXAMPLES, []))
-    assert_rows(identify_languages(texts_frame(spark, ["aa"]), unlearned), [(0, "und", 0.0)])
+    assert_rows(identify_languages(texts_frame(spark, ["aa"]), unlearned), [(0, "und", 0.0, 0.0)])

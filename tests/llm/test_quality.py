@@ -20,6 +20,21 @@ def test_the_base_measures_match_their_sql_without_python_or_shuffle(spark, corp
     assert not any(node in final_plan(verdicts) for node in ("Python", "Arrow", "Exchange"))
 
 
+def test_the_base_measures_equal_plain_python(spark, corpus_texts):
+    expected = []
+    for doc_id, text in corpus_texts.items():
+        content = (text or "").encode()
+        words, lines = content.split(), [line for line in content.split(b"\n") if line.split()]
+        windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+        counts = Counter(windows)
+        n_repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+        sizes = len(words), len(b"".join(words).decode()), sum(map(content.count, b"#*$%&|<>"))
+        failed = len(words) < 10 or 100 * n_repeated > 20 * len(words)
+        expected.append((doc_id, *sizes, len(lines) - len(set(lines)), n_repeated, failed))
+    judged = judge_quality(frame(spark, TEXTS, corpus_texts.items()), INDIFFERENT)
+    assert_rows(judged.drop("text", "kept", "log_ratio"), expected)
+
+
 def test_held_out_labels_are_predicted(spark, medium_dir):
     documents, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     model = fit_ratio_model(documents, trusted_ids(spark, medium_dir).where("doc_id % 3 > 0"))

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from patronage.llm import matching, packs
+from patronage.llm.jaccard_join import jaccard_components
 from patronage.llm.queries import repeat_removals
 from patronage.llm.queries_sql import REPEAT_REMOVALS
 from patronage.llm.substring_dedup import remove_repeats
@@ -60,5 +61,19 @@ def test_odd_rows_keep_their_layout(spark):
     assert_rows(remove_repeats(documents, min_words=3), [*cut, (3, None, 0, 0, []), (4, "x y z", 3, 0, [])])
 
 
+def test_kept_columns_may_be_maps_and_have_any_name(spark):
+    names = ["_repeats", "doc_id", "_anchors", "kept_0"]
+    documents = with_clashes(frame(spark, TEXTS, [(1, "a b"), (1, "a b"), (2, "a b c")]), *set(names) - {"doc_id"})
+    cleaned = remove_repeats(documents, min_words=2, keep=names)
+    assert cleaned.columns == [*names, "text", "n_words", "n_removed", "spans"]
+    assert_rows(cleaned.selectExpr("doc_id", "_repeats.stray", "text"), [(1, 1, ""), (2, 1, "c")])
+
+
+def test_ids_that_are_not_integers_are_refused(spark):
+    for operator in remove_repeats, jaccard_components:
+        with pytest.raises(TypeError, match="doc_id must be an integer"):
+            operator(frame(spark, "doc_id string, text string", [("x", "a b")]))
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert remove_repeats(frame(spark, TEXTS, [])).collect() == []

@@ -3,10 +3,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from statistics import fmean, pvariance
 
 import pytest
 
-from patronage.llm.queries import url_verdicts
+from patronage.llm.queries import URL_RULES, url_verdicts
 from patronage.llm.queries_sql import URL_RULE_MATCHES
 from patronage.llm.url_filter import Rule, apply_rules, filter_urls, fit_url_model, score_urls
 from tests.llm.support import corpus_sql, prose, with_clashes
@@ -58,6 +59,36 @@ def test_rules_match_their_sql_without_python(spark, corpus_dir):
     assert not any(node in final_plan(verdicts) for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_rules_equal_plain_string_handling(spark, corpus_dir):
+    pages, expected = corpus_sql("SELECT page_id, url FROM pages", corpus_dir).fetchall(), []
+    for page_id, url in pages:
+        host, slash, path = (url or "").partition("://")[2].partition("#")[0].partition("?")[0].partition("/")
+        host, path = host.encode().lower().decode(), slash + path
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        expected.append((page_id, host, path, rule and rule.host + rule.path, rule and rule.verdict))
+    assert_rows(apply_rules(frame(spark, PAGES, pages), URL_RULES).drop("url"), expected)
+
+
+def test_spam_is_blocked_and_its_top_level_domain_is_not(spark, medium_dir):
+    verdicts = defaultdict(list)
+    for row in url_verdicts(spark, medium_dir).where("rule IS NULL").collect():
+        is_spam = any(word in row.host for word in ("casino", "bets", "pills"))
+        verdicts["spam" if is_spam else row.host.rpartition(".")[2]].append(row.verdict == "block")
+    assert fmean(verdicts["spam"]) == 1 and fmean(verdicts["com"]) < 0.02 and fmean(verdicts["org"]) < 0.02
+
+
+def test_the_calibration_is_that_of_the_plain_held_out_scores(examples, model):
+    rows = examples.selectExpr("*", "pmod(xxhash64(url), 5) = 0 AS held_out").distinct().collect()
+    urls = {key: [row.url for row in rows if row[1:] == key] for key in {row[1:] for row in rows}}
+    good, bad = (
+        [log_likelihood(url, urls[True, False], 3) - log_likelihood(url, urls[False, False], 3) for url in held_out]
+        for held_out in (urls[True, True], urls[False, True])
+    )
+    assert model.midpoint == pytest.approx((fmean(good) + fmean(bad)) / 2, abs=1e-5)
+    assert model.slope == pytest.approx(2 * (fmean(good) - fmean(bad)) / (pvariance(good) + pvariance(bad)))
+
+
 def test_scores_equal_a_plain_witten_bell_model(spark, examples, model):
     counted = examples.where("pmod(xxhash64(url), 5) > 0").distinct().collect()
     accepted, rejected = ([row.url for row in counted if row.accepted == wanted] for wanted in (True, False))

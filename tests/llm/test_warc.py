@@ -2,12 +2,15 @@
 
 import gzip
 import hashlib
+import random
+
+import pytest
 
 from patronage.llm.queries import archived_pages
 from patronage.llm.queries_sql import ARCHIVED_PAYLOADS
 from patronage.llm.warc_captures import assemble_captures
 from patronage.llm.warc_records import read_records, write_archives
-from tests.llm.support import assert_matches_corpus_sql, with_clashes
+from tests.llm.support import assert_matches_corpus_sql, corpus_sql, with_clashes
 from tests.support import assert_rows, frame
 
 PAGES = "page_id bigint, url string, html string"
@@ -19,8 +22,17 @@ def record(kind, record_id, *concurrent_to, block=b"", extra=""):
     return f"{header}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def test_the_round_trip_matches_its_sql(spark, corpus_dir):
-    assert_matches_corpus_sql(archived_pages(spark, corpus_dir), ARCHIVED_PAYLOADS, corpus_dir)
+def test_the_round_trip_matches_its_sql_and_plain_python(spark, corpus_dir):
+    archived = archived_pages(spark, corpus_dir)
+    assert_matches_corpus_sql(archived, ARCHIVED_PAYLOADS, corpus_dir)
+    pages = corpus_sql("SELECT page_id, html FROM pages ORDER BY page_id", corpus_dir).fetchall()
+    payloads, expected = {page_id: (html or "").encode() for page_id, html in pages}, []
+    last_page = {payload: page_id for page_id, payload in payloads.items()}
+    for page_id, payload in payloads.items():
+        stored = last_page[payload] if len(payload) >= 1000 else page_id
+        reference = ("response", None) if stored == page_id else ("revisit", stored)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *reference))
+    assert_rows(archived, expected)
 
 
 def test_archives_are_well_formed_and_give_every_payload_back(spark, tmp_path):
@@ -73,7 +85,7 @@ def test_records_are_assembled_whichever_way_they_point(spark, tmp_path):
     ]
     (tmp_path / "first.warc.gz").write_bytes(b"".join(map(gzip.compress, first)))
     (tmp_path / "second.warc").write_bytes(b"".join(second))
-    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    captures = assemble_captures(with_clashes(read_records(spark, str(tmp_path)), "capture_id", "other", "request"))
     found = captures.select("capture_id", "request.record_id", "metadata.record_id", "response.payload")
     whole = [("r1", "q1", "m1", b"one"), ("r2", "q2", "m2", binary), ("r3", "q3", "m3", binary)]
     assert_rows(found, [*whole, ("r4", None, None, None), ("alone", "alone", None, None), ("late", None, "late", None)])
@@ -87,6 +99,16 @@ def test_a_record_that_is_cut_short_is_marked(spark, tmp_path):
     assert_rows(found, [("whole", whole, True), ("cut", cut, False)])
 
 
+def test_an_interrupted_download_gives_the_records_that_arrived(spark, tmp_path):
+    records = [record("resource", name, block=random.Random(name).randbytes(50_000)) for name in ("one", "two", "cut")]
+    (tmp_path / "as-a-whole.warc.gz").write_bytes(gzip.compress(b"".join(records))[:-20_000])
+    (tmp_path / "by-record.warc.gz").write_bytes(b"".join(map(gzip.compress, records))[:-20_000])
+    found = read_records(spark, str(tmp_path)).select("record_id", "complete")
+    assert_rows(found, 2 * [("one", True), ("two", True), ("cut", False)])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_records(spark, str(tmp_path), strict=True).collect()
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path / "out"))
     assert assemble_captures(read_records(spark, str(tmp_path / "out"))).collect() == []
