@@ -1,38 +1,43 @@
 """Turn raw documents into packed training sequences: filter, deduplicate, cut repeats and pack.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``. Each stage takes ``(spark, docs, sf_dir)``
-and works on all that the stage before it kept. All but the last return the columns of ``documents``.
-Every stage reads whole texts, turns an empty table into an empty one and ignores extra columns.
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR PIECES [SEQUENCES]``. Each stage takes
+``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
+columns of ``documents``. Every stage reads whole texts, turns an empty table into an empty one and
+ignores extra columns.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.jaccard_join import jaccard_components
-from patronage.llm.language import UNDETERMINED, fit_language_filters, identify_languages
+from patronage.llm.language import fit_language_filters, identify_languages, min_known_share
+from patronage.llm.packing import assemble_sequences
 from patronage.llm.quality import fit_ratio_model, judge_quality
-from patronage.llm.queries import training_pieces
+from patronage.llm.queries import SEQUENCE_TOKENS, training_pieces
 from patronage.llm.substring_dedup import remove_repeats
 from patronage.llm.tables import DOCUMENT_COLUMNS, broadcast_if_few, one_row_per_id, read_corpus_table, trusted_ids
-from patronage.plans.lineage import materialize, scratch_scope
+from patronage.plans.lineage import materialize_only, release, scratch_scope
 from patronage.session import build_session
 
-# A document is in a known language if that language has at least this share of its n-grams.
-# It is below a half so that a document in two known languages stays.
-MIN_LANGUAGE_SCORE = 0.4
+# One in this many distinct texts is not learned from, and shows what an unseen text of a known language scores.
+LANGUAGE_FOLDS = 10
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that read like one of the languages that the corpus is labelled with.
+    """Keep the documents that read like one or two of the languages that the corpus is labelled with.
 
-    Null texts and texts without letters go. If no row has a ``lang``, no language is known and nothing
-    is kept. Rows with a null ``lang``, or a null or repeated id, are judged like any other.
+    A document exactly at the cut stays. Null texts and texts without letters go. If no row has a
+    ``lang``, no language is known and nothing is kept. Rows with a null ``lang``, or a null or repeated
+    id, are judged like any other.
     """
-    judged = identify_languages(docs, fit_language_filters(docs), keep=DOCUMENT_COLUMNS)
-    known = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return known.select(*DOCUMENT_COLUMNS)
+    held_out = F.expr(f"crc32(text) % {LANGUAGE_FOLDS} = 0")
+    filters = fit_language_filters(docs.where(~held_out))
+    cut = min_known_share(docs.where(held_out), filters)
+    judged = identify_languages(docs, filters, keep=DOCUMENT_COLUMNS)
+    return judged.where((F.col("known_share") > 0) & (F.col("known_share") >= cut)).select(*DOCUMENT_COLUMNS)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,15 +90,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply :data:`STAGES` to ``documents``, storing each result as Parquet for the next stage to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, materialize_only(spark, partial(stage, spark, docs, sf_dir))
+        release(earlier)
     return docs
 
 
-def main(data_dir: str, output_path: str) -> None:
-    """Write the result of :func:`run` as Parquet and remove the tables made on the way."""
+def main(data_dir: str, pieces_path: str, sequences_path: str | None = None) -> None:
+    """Write the pieces of :func:`run` as Parquet and, if asked, the padded sequences; remove the tables on the way."""
     spark = build_session("corpus pipeline")
     with scratch_scope(spark):
-        run(spark, data_dir).write.parquet(output_path)
+        pieces = run(spark, data_dir)
+        pieces.write.parquet(pieces_path)
+        if sequences_path:
+            assemble_sequences(pieces, SEQUENCE_TOKENS).write.parquet(sequences_path)
 
 
 if __name__ == "__main__":
