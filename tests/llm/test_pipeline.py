@@ -1,7 +1,10 @@
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from patronage.llm import tables
+from patronage.llm.chunks import tokenizer_file
 from patronage.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from patronage.plans.lineage import materialize
 from tests.llm.support import DOCUMENTS, corpus_sql, with_clashes
@@ -37,10 +40,50 @@ def test_each_stage_removes_its_own_cases(spark, corpus_dir, planted):
     assert texts[3][2004].endswith(" left ") and texts[3][2005].startswith("right ")
     assert docs.where("doc_id >= 2000 AND n_chars = length(text)").count() == 3
 
-    pieces = corpus_pipeline.pack_sequences(spark, docs, corpus_dir)
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashes(docs, "ids", "lane", "start", "length"), corpus_dir)
     assert {row.doc_id for row in pieces.collect()} == {row.doc_id for row in docs.collect()}
 
 
+def test_foreign_texts_in_the_same_script_go_and_bilingual_ones_stay(spark, medium_dir):
+    # These sentences in Swahili, Finnish, Italian and Dutch are made up for the test.
+    foreign = [
+        "Watoto wanapenda kucheza mpira uwanjani kila siku baada ya masomo yao kumalizika shuleni.",
+        "Lapset leikkivät mielellään pihalla joka päivä, kun koulutunnit ovat päättyneet ja aurinko paistaa.",
+        "I bambini giocano volentieri nel cortile ogni giorno, quando le lezioni della scuola sono finite.",
+        "De kinderen spelen elke dag graag op het plein, wanneer de lessen op school afgelopen zijn.",
+    ]
+    known = read_corpus_table(spark, medium_dir, "documents")
+    good = "SELECT arg_max(text, doc_id) FROM documents JOIN labels USING (doc_id) WHERE quality = 1 AND n_chars > 600"
+    halves = [text[:600] for (text,) in corpus_sql(f"{good} GROUP BY lang", medium_dir).fetchall()]
+    bilingual = [f"{first} {second}" for first in halves for second in halves if first < second]
+    added = frame(spark, DOCUMENTS, [(-1, text, None, None, None) for text in foreign + bilingual])
+
+    kept = materialize(corpus_pipeline.keep_known_languages(spark, known.union(added), medium_dir))
+    assert sorted(row.text for row in kept.where("doc_id < 0").collect()) == sorted(bilingual)
+    assert len(bilingual) == 6 and kept.where("doc_id >= 0").count() >= 0.99 * known.count()
+
+
+def test_the_written_sequences_hold_the_tokens_of_all_kept_documents(spark, corpus_dir, tmp_path, monkeypatch):
+    kept = {}
+
+    def recording(session, docs, data_dir):
+        kept.update(docs.select("doc_id", "text").collect())
+        return corpus_pipeline.pack_sequences(session, docs, data_dir)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*corpus_pipeline.STAGES[:-1], ("packing", recording)])
+    corpus_pipeline.main(corpus_dir, str(tmp_path / "pieces"), str(tmp_path / "sequences"))
+    pieces, found = [], {doc_id: [] for doc_id in kept}
+    for sequence in spark.read.parquet(str(tmp_path / "sequences")).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert ids[sequence.n_tokens :] == [0] * (4096 - sequence.n_tokens)
+        pieces += [(own.start, own.doc_id, ids[own.offset : own.offset + own.length]) for own in sequence.pieces]
+    for _, doc_id, ids in sorted(pieces):
+        found[doc_id] += ids
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
+    assert found == {doc: [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for doc, text in kept.items()}
+    assert len(kept) > 100 and spark.read.parquet(str(tmp_path / "pieces")).count() == len(pieces)
+
+
 @pytest.mark.parametrize("limit, is_broadcast", [(3, True), (1, False)])
 def test_copies_are_broadcast_only_up_to_the_limit(spark, like_a_cluster, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", limit)
