@@ -3,7 +3,7 @@
 Packing looks at lengths alone. Items are sorted by length and dealt to pools like cards, so each pool
 is a small copy of the corpus. A task packs its pool by best fit and improves it by local search
 (:mod:`patronage.llm.swaps`). Full bins are final. The others are dealt to new pools, where they trade
-with bins that they have not met. Token ids are shuffled once, to join their places.
+with bins that they have not met. Only the token ids of first pieces are shuffled, to join their places.
 """
 
 import math
@@ -22,8 +22,8 @@ from patronage.llm.tables import one_row_per_id
 from patronage.llm.tokenizing import tokenize_documents
 from patronage.llm.words import enumerate_windows
 from patronage.plans.groups import Columns, map_groups, type_of
-from patronage.plans.lineage import materialize, materialize_measured, union_all
-from patronage.plans.ranking import with_running_sums
+from patronage.plans.lineage import materialize_measured, union_all
+from patronage.plans.ranking import with_position
 
 # A task searches among about this many items.
 POOL_ITEMS = 4096
@@ -40,7 +40,8 @@ def pack_whole_documents(
     into full pieces, after a first one that takes the remainder. A piece has ``doc_id``, its number
     ``piece`` from 0, its ``start`` and ``length`` in the document, its ``sequence_id`` and gapless
     ``offset``, and its ``ids`` as little-endian unsigned 32-bit integers. Sequence ids are not
-    consecutive. The search makes up to ``max_passes`` passes; partitioning does not change its result.
+    consecutive. The search makes up to ``max_passes`` passes, and which pieces it puts together does not
+    depend on partitioning.
 
     A null or empty text is just ``end_id``, and a text of any length is packed whole. Pieces of equal
     length are placed in the order of their ``doc_id``. An empty table gives no rows. Rows without
@@ -53,17 +54,20 @@ def pack_whole_documents(
     tokenized, id_type = tokenize_documents(texts, tokenizer_path, end_id, keep=["doc_id"])
     tokenized, n_documents = materialize_measured(tokenized)
 
-    # Only first pieces need a search. The later ones are full, and get the sequence ids after all of those.
-    n_later = F.expr(f"(doc_tokens - 1) DIV {capacity}")
-    sizes = tokenized.select("doc_id", "doc_tokens", (F.col("doc_tokens") - n_later * capacity).alias("length"))
-    numbered = with_running_sums(sizes, ["length", "doc_id"], {"item": F.lit(1), "n_later": n_later})
-    items = materialize(numbered.selectExpr("doc_id", "item", "length", f"{n_documents} + n_later AS last_sequence"))
-    places = items.join(pack_items(items, n_documents, capacity, max_passes), "item")
+    # Only first pieces need a search, as the later ones are full.
+    measured = tokenized.withColumn("length", F.expr(f"(doc_tokens - 1) % {capacity} + 1"))
+    items = with_position(measured.select("doc_id", "length"), ["length", "doc_id"], "item")
+    places = items.join(pack_items(items, n_documents, capacity, max_passes), "item").drop("item", "length")
 
-    placed = tokenized.join(places.select("doc_id", "bin", "offset", "last_sequence"), "doc_id")
+    n_bytes = f"int(length) * {id_type.itemsize}"
+    heads = measured.selectExpr("doc_id", "0L AS start", f"substring(ids, 1, {n_bytes}) AS ids").join(places, "doc_id")
+    long = measured.where(f"doc_tokens > {capacity}")
+    tails = long.selectExpr("doc_id", "length AS start", f"substring(ids, {n_bytes} + 1) AS ids", "0L AS offset")
     schema = f"""doc_id {type_of(texts, "doc_id")}, piece int, start bigint, length bigint,
                  sequence_id bigint, offset bigint, ids binary"""
-    return map_batches(placed, partial(_cut_documents, capacity, id_type), schema)
+    pieces = map_batches(union_all([tails, heads], pad=True), partial(_cut, capacity, id_type), schema)
+    # Tails are read straight from stored files, so a retried task numbers their pieces alike.
+    return pieces.withColumn("sequence_id", F.coalesce("sequence_id", n_documents + F.monotonically_increasing_id()))
 
 
 def pack_items(items: DataFrame, n_items: int, capacity: int, max_passes: int) -> DataFrame:
@@ -106,19 +110,16 @@ def _search_pool(capacity: int, _: dict, pool: pa.Table) -> Iterator[Columns]:
     yield holders, slots, holders[first], starts[:-1] - starts[first], fills[owners]
 
 
-def _cut_documents(capacity: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(capacity: int, id_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each stretch of ids into pieces of up to ``capacity``, and widen the ids to 32 bits."""
     for batch in text_slices(batches, "ids"):
-        data, _ = byte_layout(batch["ids"])
-        doc_tokens = batch["doc_tokens"].to_numpy()
-        n_pieces = -(-doc_tokens // capacity)
-        row, piece = enumerate_windows(n_pieces)
-        n_after = n_pieces[row] - 1 - piece
-        end = doc_tokens[row] - n_after * capacity
-        start = (end - capacity).clip(0)
-        own_bin, offset, last_sequence = (batch[name].to_numpy()[row] for name in ("bin", "offset", "last_sequence"))
-        pieces = {"doc_id": batch["doc_id"].take(row), "piece": piece.astype(np.int32)}
-        pieces["start"], pieces["length"] = start, end - start
-        pieces["sequence_id"] = np.where(piece == 0, own_bin, last_sequence - n_after)
-        pieces["offset"] = np.where(piece == 0, offset, 0)
-        pieces["ids"] = from_layout(data.view(id_type).astype("<u4"), 4 * offsets_of(end - start)).cast(pa.binary())
+        data, offsets = byte_layout(batch["ids"])
+        n_tokens = np.diff(offsets) // id_type.itemsize
+        row, n_before = enumerate_windows(-(-n_tokens // capacity))
+        start = batch["start"].to_numpy()[row] + n_before * capacity
+        length = np.minimum(n_tokens[row] - n_before * capacity, capacity)
+        pieces = {"doc_id": batch["doc_id"].take(row), "piece": -(-start // capacity).astype(np.int32)}
+        pieces["start"], pieces["length"] = start, length
+        pieces["sequence_id"], pieces["offset"] = batch["bin"].take(row), batch["offset"].take(row)
+        pieces["ids"] = from_layout(data.view(id_type).astype("<u4"), 4 * offsets_of(length)).cast(pa.binary())
         yield pa.record_batch(pieces)

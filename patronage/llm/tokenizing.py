@@ -1,5 +1,6 @@
 """Turn documents into token ids with a ``tokenizers`` vocabulary, encoding each distinct word once per worker."""
 
+import json
 import re
 import struct
 from collections.abc import Callable, Sequence
@@ -9,13 +10,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from patronage.llm.batches import map_texts
 from patronage.llm.chunks import BYTE_CHARS, encode_by_chunks, is_never_cut
 
 _SAMPLE_TEXT = "Plain words,  it's 42 here.\nÜber\tall, naïve text. "
-_LATIN_WORD = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_LATIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
+_LATIN_TEXT = "[\t\n\r -~¡-ſ]+"
+
+# How byte-level tokenizers split a text into words.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenize_documents(
@@ -29,11 +35,11 @@ def tokenize_documents(
     tokenizer = _read_tokenizer(tokenizer_path)
     id_format = "H" if max(*tokenizer.get_vocab().values(), end_id) < 2**16 else "I"
     # A worker keeps its copy of a broadcast from task to task, and with it the chunks that it has encoded.
-    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, []))
+    shared = texts.sparkSession.sparkContext.broadcast((tokenizer, _as_ranks(tokenizer), []))
 
     def encode_slice(batch: pa.RecordBatch) -> list[pa.Array]:
-        own_tokenizer, remembered = shared.value
-        return [encode_by_chunks(batch["text"], _chunk_encoder(own_tokenizer, id_format), remembered)]
+        own_tokenizer, ranks, remembered = shared.value
+        return [encode_by_chunks(batch["text"], _chunk_encoder(own_tokenizer, ranks, id_format), remembered)]
 
     end = struct.pack(f"<{id_format}", end_id)
     ended = map_texts(texts, encode_slice, "ids binary", keep).withColumn("ids", F.concat("ids", F.lit(end)))
@@ -44,36 +50,52 @@ def _read_tokenizer(path: str | Path) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), _chunk_encoder(tokenizer, "I"), []).to_pylist()
+    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), _chunk_encoder(tokenizer, None, "I"), []).to_pylist()
     agrees = np.frombuffer(by_chunks, "<u4").tolist() == tokenizer.encode(_SAMPLE_TEXT, add_special_tokens=False).ids
     if not agrees or not is_never_cut([token.content for token in tokenizer.get_added_tokens_decoder().values()]):
         raise ValueError(f"{path} does not encode words apart from each other.")
     return tokenizer
 
 
-def _chunk_encoder(tokenizer: Tokenizer, id_format: str) -> Callable[[bytes], bytes]:
-    """Latin words go straight to the model if the tokenizer keeps them as they are, or only folds and trims them."""
-    tokenize, match = tokenizer.model.tokenize, _LATIN_WORD.fullmatch
+def _as_ranks(tokenizer: Tokenizer) -> Encoding | None:
+    """A plain byte-level tokenizer as a table of ranks, which encodes a word several times as fast.
+
+    Both give the same ids if these rise in the order of the merges and every token encodes to itself.
+    """
+    settings = json.loads(tokenizer.to_str())
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
+    if not is_plain or settings["normalizer"] or model["type"] != "BPE" or set(BYTE_CHARS) - model["vocab"].keys():
+        return None
+    merged = ["".join(pair) for pair in model["merges"]]
+    if any([token.value for token in tokenizer.model.tokenize(word)] != [word] for word in [*BYTE_CHARS, *merged]):
+        return None
+    if merged != sorted(set(merged), key=model["vocab"].get):
+        return None
+    ranks = {bytes(map(BYTE_CHARS.index, word)): model["vocab"][word] for word in [*BYTE_CHARS, *merged]}
+    return Encoding("byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
+
+
+def _chunk_encoder(tokenizer: Tokenizer, ranks: Encoding | None, id_format: str) -> Callable[[bytes], bytes]:
+    """Latin text takes a short cut: by ``ranks``, or straight to the model if the tokenizer only folds its case."""
+    tokenize, match_word = tokenizer.model.tokenize, _LATIN_WORD.fullmatch
+    no_specials = (f"(?!.*{re.escape(token.content)})" for token in tokenizer.get_added_tokens_decoder().values())
+    match_text = re.compile("".join(no_specials) + _LATIN_TEXT, re.DOTALL).fullmatch
 
     def by_model(word: str) -> list[int]:
         spelling = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARS)
-        return [token.id for token in tokenize(spelling.replace(" ", BYTE_CHARS[0x20]))]
-
-    def by_tokenizer(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        return [token.id for token in tokenize(spelling)]
 
-    folds = by_model("wörd") == by_tokenizer("\nWÖrd")
-    keeps = all(by_model(word) == by_tokenizer(word) for word in ("WÖrd", " WÖrd", " JavaScript", " iPhone"))
+    only_folds = by_model("wörd") == tokenizer.encode("\nWÖrd", add_special_tokens=False).ids
 
     def encode(chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
-        word = match(text)
-        if word and folds:
-            ids = by_model(word[2].lower())
-        elif word and keeps and word[1] != "\n":
-            ids = by_model(text)
+        if ranks and match_text(text):
+            ids = ranks.encode_ordinary(text)
+        elif only_folds and (word := match_word(text)):
+            ids = by_model(word[1].lower())
         else:
-            ids = by_tokenizer(text)
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}{id_format}", *ids)
 
     return encode

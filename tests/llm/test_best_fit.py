@@ -15,6 +15,7 @@ from patronage.llm.chunks import tokenizer_file
 from patronage.llm.packing import assemble_sequences
 from patronage.llm.queries import best_fit_pieces
 from patronage.llm.swaps import best_fit_decreasing, improve
+from tests.brute_force import group
 from tests.llm.support import TEXTS, prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -97,7 +98,9 @@ def test_partitioning_and_a_common_length_change_nothing(spark, path, like_a_clu
     pieces = pack_whole_documents(frame(spark, TEXTS, rows), path, 2, capacity=32).collect()
     fills = fills_of([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 32)
     assert len(fills) <= sum(fills) // 32 + 2
-    assert_rows(pack_whole_documents(frame(spark, TEXTS, rows[::-1]).repartition(5), path, 2, capacity=32), pieces)
+    others = pack_whole_documents(frame(spark, TEXTS, rows[::-1]).repartition(5), path, 2, capacity=32).collect()
+    ours, theirs = (group((piece.sequence_id, piece[:4] + piece[5:]) for piece in own) for own in (pieces, others))
+    assert_rows(map(sorted, ours.values()), map(sorted, theirs.values()))
 
 
 def test_odd_rows_become_one_padded_sequence(spark, path):
