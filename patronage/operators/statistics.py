@@ -63,13 +63,16 @@ def without_text(reviews: DataFrame) -> DataFrame:
     return reviews.withColumn("n_characters", F.length("text")).drop("text")
 
 
-def review_tallies(reviews: DataFrame, *extra: Column) -> DataFrame:
+def review_tallies(reviews: DataFrame, *extra: Column, distinct_ids: DataFrame | None = None) -> DataFrame:
     """Everything a profile needs from reviews :func:`without_text`, in one pass that also works on a stream.
 
     There is a row for each user, each business and, with kind ``all``, for the whole input.
-    ``extra`` aggregates are computed in the same pass.
+    ``extra`` aggregates are computed in the same pass. ``distinct_ids`` may have one row with the ``kind``
+    of each id. They are tallied under kind ``distinct``, and the profile then needs only the leading ids.
     """
     keyed = reviews.selectExpr("*", "stack(3, 'all', '', 'user', user_id, 'business', business_id) AS (kind, id)")
+    if distinct_ids is not None:
+        keyed = keyed.unionByName(distinct_ids.selectExpr("kind AS id", "'distinct' AS kind"), allowMissingColumns=True)
     return (
         keyed.where("id IS NOT NULL")
         .groupBy("kind", "id")
@@ -95,7 +98,7 @@ def profile_of_tallies(tallies: DataFrame, k: int = 20) -> DataFrame:
     for kind in ("user", "business"):
         ranked = f"sort_array(collect_list(struct(rank, id, n)) FILTER (WHERE top_of = '{kind}'))"
         columns += [
-            f"count_if(kind = '{kind}') AS n_{kind}",
+            f"nvl(max(n) FILTER (WHERE kind = 'distinct' AND id = '{kind}'), count_if(kind = '{kind}')) AS n_{kind}",
             f"transform({ranked}, entry -> named_struct('id', entry.id, 'n', entry.n)) AS top{k}_{kind}",
         ]
     return tallies.unionByName(leaders, allowMissingColumns=True).selectExpr(*columns)

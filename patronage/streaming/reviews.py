@@ -13,36 +13,56 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import finite_or_null, is_finite
 from patronage.operators import statistics
+from patronage.operators.prepare import by_kind
+from patronage.plans.lineage import materialize
+from patronage.plans.ranking import top_k
 from patronage.sources.store import AppendTable, KeyedTable
 from patronage.streaming.live import LiveTable, for_each_update
 
+# The profile lists this many users and this many businesses.
+N_LEADERS = 20
+
 
 def once_per_review(reviews: DataFrame) -> DataFrame:
-    """One row for each ``review_id``, however often it is delivered.
+    """One row for each ``review_id``, however often it is delivered."""
+    return once_per_key(reviews, "review_id")
+
 
-    Spark would send every copy to the one task that has the id's state. Copies are therefore dropped
-    within each Arrow batch first, and a review that floods the stream is shuffled once per batch.
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The first row that the stream brings for each ``key``.
+
+    Spark would send every copy to the one task that has the key's state. Copies are therefore dropped
+    within each Arrow batch first, and a key that floods the stream is shuffled once per batch.
     """
 
     def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(pc.index_in(batch["review_id"].unique(), batch["review_id"]))
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
 
-    return reviews.mapInArrow(first_copies, reviews.schema).dropDuplicates(["review_id"])
+    return rows.mapInArrow(first_copies, rows.schema).dropDuplicates([key])
 
 
 def maintain_review_profile(reviews: DataFrame, path: str, interval: str | None = None) -> LiveTable:
-    """Keep the one-row review profile, counting each ``review_id`` once."""
-    spark = reviews.sparkSession
-    changed = statistics.review_tallies(once_per_review(statistics.without_text(reviews)))
-    tallies = KeyedTable(spark, f"{path}/tallies", changed.schema.toDDL(), ["kind", "id"])
-    profile = AppendTable(spark, f"{path}/result", statistics.profile_of_tallies(tallies.read()).schema.toDDL())
+    """Keep the one-row review profile, counting each ``review_id`` once.
+
+    All counts live in the stream's keyed state, and a batch touches only its own ids. Counts never fall,
+    so the new leaders are among the old ones and those ids, and only they and the totals are stored.
+    """
+    spark, k = reviews.sparkSession, N_LEADERS
+    newcomers = once_per_key(by_kind(reviews).selectExpr("kind", "concat(kind, ' ', id) AS key"), "key")
+    changed = statistics.review_tallies(once_per_review(statistics.without_text(reviews)), distinct_ids=newcomers)
+    leaders = KeyedTable(spark, f"{path}/leaders", changed.schema.toDDL(), ["kind"])
+    profile = AppendTable(spark, f"{path}/result", statistics.profile_of_tallies(leaders.read(), k).schema.toDDL())
+
+    def highest(tallies: DataFrame, group: list[str], n_rows: int) -> DataFrame:
+        return top_k(tallies, group, [F.desc("n"), "id"], n_rows).drop("rank")
 
     def publish() -> None:
-        profile.replace(statistics.profile_of_tallies(tallies.read()))
+        profile.replace(statistics.profile_of_tallies(leaders.read(), k))
 
     def apply(batch: DataFrame) -> None:
-        tallies.upsert(batch)
+        contenders = materialize(highest(batch, ["kind"], k)).unionByName(leaders.read())
+        leaders.upsert(highest(highest(contenders, ["kind", "id"], 1), ["kind"], k))
         publish()
 
     if profile.version() < 0:

@@ -52,6 +52,22 @@ def test_a_batch_that_is_written_twice_counts_once(spark, odd_dir, tmp_path, mon
     assert_matches_sql(run(), sql, odd_dir)
 
 
+def test_after_a_restart_a_batch_of_the_profile_touches_only_its_own_ids(spark, tmp_path):
+    def deliver_and_run(rows):
+        delivery = frame(spark, SCHEMAS["reviews"], [(*row, 5.0, 1, "", None) for row in rows])
+        delivery.coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        stream = read_stream(spark, str(tmp_path / "in"), SCHEMAS["reviews"], files_per_batch=1)
+        live = reviews.maintain_review_profile(stream, str(tmp_path / "live"))
+        return live.result().first(), live.query.lastProgress
+
+    deliver_and_run([(n, f"u{n:04d}", f"b{n % 500:03d}") for n in range(2_000)])
+    profile, progress = deliver_and_run([(0, "u0000", "b000"), (2_000, "u1999", "new")])
+    assert (profile.n_reviews, profile.n_user, profile.n_business) == (2_001, 2_000, 501)
+    assert list(map(tuple, profile.top20_user)) == [("u1999", 2), *((f"u{n:04d}", 1) for n in range(19))]
+    assert sum(state.numRowsUpdated for state in progress.stateOperators) == 6
+    assert spark.read.parquet(str(tmp_path / "live/leaders/*")).count() == 2 * (1 + 2 + 20 + 20)
+
+
 def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
     flooded = spark.range(3_000, numPartitions=2).selectExpr("if(id % 3 = 0, 0, id) AS review_id")
     flooded.selectExpr("*", "-review_id AS useful").write.parquet(str(tmp_path / "in"))
