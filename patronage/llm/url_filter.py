@@ -8,6 +8,7 @@ calibrate the score to the probability that a URL belongs with the accepted ones
 The models are tables that are joined, so they may be of any size.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -87,8 +88,8 @@ def fit_url_model(examples: DataFrame, order: int = 4) -> UrlModel:
     """Count and calibrate both models on all ``url, accepted`` rows; contexts have up to ``order`` characters.
 
     Rows with a null in either column are ignored, and repeated rows count once. The calibration takes
-    the held-out scores of each class as normal with a common variance, and both classes as equally
-    likely. If it lacks a class, or the scores do not tell them apart, every probability is 1/2.
+    the held-out scores of each class as normal with a common variance, and a class as likely as it is
+    frequent. If it lacks a class, or the scores do not tell them apart, every probability is 1/2.
     """
     distinct = examples.select("url", "accepted").dropna().distinct()
     folded = materialize(distinct.selectExpr("*", f"pmod(xxhash64(url), {CALIBRATION_FOLDS}) = 0 AS held_out"))
@@ -164,10 +165,14 @@ def _log_ratios(longest: DataFrame, model: UrlModel) -> DataFrame:
 
 
 def _calibrate(model: UrlModel, held_out: DataFrame) -> UrlModel:
-    moments = score_urls(held_out, model).groupBy("accepted").agg(F.avg("log_ratio"), F.var_pop("log_ratio")).collect()
+    by_class = score_urls(held_out, model).groupBy("accepted")
+    moments = sorted(by_class.agg(F.count("log_ratio"), F.avg("log_ratio"), F.var_pop("log_ratio")).collect())
     if len(moments) < len(_CLASSES):
         return model
-    (_, rejected_mean, rejected_variance), (_, accepted_mean, accepted_variance) = sorted(moments)
-    slope = max(accepted_mean - rejected_mean, 0) / max((accepted_variance + rejected_variance) / 2, _MIN_VARIANCE)
+    _, (n_rejected, n_accepted), (rejected_mean, accepted_mean), variances = zip(*moments)
+    slope = (accepted_mean - rejected_mean) / max(sum(variances) / 2, _MIN_VARIANCE)
+    if slope <= 0:
+        return model
+    midpoint = (accepted_mean + rejected_mean) / 2 - math.log(n_accepted / n_rejected) / slope
     # Rounding removes the last digits, which depend on the order of the sums.
-    return model._replace(midpoint=round((accepted_mean + rejected_mean) / 2, 6), slope=round(slope, 6))
+    return model._replace(midpoint=round(midpoint, 6), slope=round(slope, 6))

@@ -85,8 +85,9 @@ def test_the_calibration_is_that_of_the_plain_held_out_scores(examples, model):
         [log_likelihood(url, urls[True, False], 3) - log_likelihood(url, urls[False, False], 3) for url in held_out]
         for held_out in (urls[True, True], urls[False, True])
     )
-    assert model.midpoint == pytest.approx((fmean(good) + fmean(bad)) / 2, abs=1e-5)
-    assert model.slope == pytest.approx(2 * (fmean(good) - fmean(bad)) / (pvariance(good) + pvariance(bad)))
+    slope = 2 * (fmean(good) - fmean(bad)) / (pvariance(good) + pvariance(bad))
+    midpoint = (fmean(good) + fmean(bad)) / 2 - math.log(len(good) / len(bad)) / slope
+    assert (model.slope, model.midpoint) == pytest.approx((slope, midpoint), abs=1e-5)
 
 
 def test_scores_equal_a_plain_witten_bell_model(spark, examples, model):
