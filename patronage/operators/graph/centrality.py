@@ -30,6 +30,9 @@ from patronage.plans.ranking import with_position
 TASK_EDGES = 1_000_000
 ROOTS_PER_TASK = 256
 
+# With fewer vertices times edges than this, searching a component is faster than peeling it first.
+MIN_PEELING_WORK = 20_000_000
+
 # A wave of join-based searches holds about this many (root, edge) rows.
 WAVE_ROWS = 10_000_000_000
 
@@ -66,10 +69,10 @@ def shortest_paths(edges: DataFrame, roots: DataFrame | None = None, task_edges:
 def edge_betweenness(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``component, src, dst, betweenness``: over all vertex pairs, the share of shortest paths on the edge.
 
-    A component that needs more than one task first sheds the trees that hang on it, which need no search.
+    A component that is costly to search first sheds the trees that hang on it, which need no search.
     """
     graph = with_unit_weights(by_component(edges))
-    is_costly = F.expr(f"n_vertices > {ROOTS_PER_TASK} OR n_edges > {task_edges}")
+    is_costly = F.expr(f"double(n_vertices) * n_edges >= {MIN_PEELING_WORK} OR n_edges > {task_edges}")
     if graph.where(is_costly).isEmpty():
         return _edge_scores(graph, task_edges)
     core, tree_scores = peel_trees(graph.where(is_costly))

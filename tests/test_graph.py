@@ -91,7 +91,7 @@ def test_edge_betweenness(mixed, task_edges, monkeypatch):
 
 @ROUTES
 def test_hanging_trees_are_scored_without_being_searched(spark, task_edges, monkeypatch):
-    monkeypatch.setattr(centrality, "ROOTS_PER_TASK", 2)
+    monkeypatch.setattr(centrality, "MIN_PEELING_WORK", 0)
     edges = [*SQUARE, *map(tuple, "ap ab ac cd eq qz tu uv".split())]
     graph = by_component(frame(spark, EDGES, edges))
     cores = []
