@@ -29,7 +29,7 @@ from patronage.plans.lineage import materialize, materialize_measured, union_all
 # A vector is copied to every leaf that it reaches, so leaves are compared in waves to bound the shuffle on disk.
 # A wave has this many copies for each vector, or this many in all if that is more.
 WAVE_COPIES = 4
-MIN_WAVE_ROWS = 10_000_000
+MIN_WAVE_ROWS = 500_000
 
 _ROWS_AT_ONCE = 2_000
 _LEAVES_AT_ONCE = 2_000
