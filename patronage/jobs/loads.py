@@ -3,6 +3,9 @@
 A file is known by its name and a digest of its lines, wherever it lies, and is stored only once. Lines
 are numbered through a delivery, unless ``line_numbers`` names a table that gives each ``position`` the
 ``line_no`` it had in an archive. Loads are numbered too, so a later ``delivery`` outranks an earlier one.
+
+A small delivery reads little of what is stored: a load consults a ledger with one row for each file,
+and a merge opens only the buckets of the delivered keys.
 """
 
 from collections.abc import Callable
@@ -45,12 +48,12 @@ def quarantine(spark: SparkSession, path: str) -> AppendTable:
 
 def listing_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of business listings."""
-    return KeyedTable(spark, path, SCHEMAS["businesses"], ["business_id"])
+    return KeyedTable(spark, path, SCHEMAS["businesses"], ["business_id"], found_by=["business_id"])
 
 
 def current_rating_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table with one current rating per user and business."""
-    return KeyedTable(spark, path, _RATING, PAIR)
+    return KeyedTable(spark, path, _RATING, PAIR, found_by=["user_id"])
 
 
 def dictionary_table(spark: SparkSession, path: str) -> AppendTable:
@@ -62,16 +65,17 @@ def load_review_files(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, line_numbers: str = ""
 ) -> None:
     """Store each JSON line once, either as a typed review or in quarantine."""
-    lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(_parse_json, schema=REVIEW_FIELDS))
-    _append_new_files(loaded_reviews(spark, table_path), lines.where(_LOADED))
+    parse = partial(_parse_json, schema=REVIEW_FIELDS)
+    files, lines = _receive(spark, input_path, line_numbers, quarantine_path, parse)
+    _append_new_files(loaded_reviews(spark, table_path), files, lines.where(_LOADED))
 
 
 def load_rating_files(
     spark: SparkSession, input_path: str, table_path: str, quarantine_path: str, line_numbers: str = ""
 ) -> DataFrame:
     """Store each CSV line once, either as a typed rating or in quarantine; returns the dropped headers."""
-    lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(parse_csv_lines, rated=True))
-    _append_new_files(loaded_ratings(spark, table_path), lines.where(_LOADED))
+    files, lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(parse_csv_lines, rated=True))
+    _append_new_files(loaded_ratings(spark, table_path), files, lines.where(_LOADED))
     return lines.where("status = 'header'").select("file_name", "line_no", "status")
 
 
@@ -84,11 +88,12 @@ def merge_listing_files(
     """
     table = listing_table(spark, table_path)
     parse = partial(_parse_json, schema=table.schema, required="business_id")
-    lines = _receive(spark, input_path, line_numbers, quarantine_path, parse)
+    _, lines = _receive(spark, input_path, line_numbers, quarantine_path, parse)
 
     latest = F.expr(f"max_by(struct({', '.join(table.columns)}), line_no) AS listing")
-    listed = table.read().selectExpr("business_id", "'replaced' AS outcome").distinct()
-    delivered = lines.where(_LOADED).groupBy("business_id").agg(latest).join(listed, "business_id", "left")
+    usable = lines.where(_LOADED)
+    listed = table.find(usable, "business_id").selectExpr("business_id", "'replaced' AS outcome").distinct()
+    delivered = usable.groupBy("business_id").agg(latest).join(listed, "business_id", "left")
     delivered = materialize(delivered.selectExpr("listing.*", "nvl(outcome, 'inserted') AS outcome"))
     table.upsert(delivered)
     return delivered.select("business_id", "outcome")
@@ -102,10 +107,11 @@ def merge_rating_files(
     Returns ``user_id, business_id, outcome`` with ``updated`` or ``inserted`` for the pairs that changed.
     """
     table = current_rating_table(spark, table_path)
-    lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(parse_csv_lines, rated=True))
+    _, lines = _receive(spark, input_path, line_numbers, quarantine_path, partial(parse_csv_lines, rated=True))
+    usable = lines.where(_LOADED)
     changes = materialize(
-        current_ratings(lines.where(_LOADED))
-        .join(table.read().withColumnRenamed("stars", "stored"), PAIR, "left")
+        current_ratings(usable)
+        .join(table.find(usable, "user_id").withColumnRenamed("stars", "stored"), PAIR, "left")
         .where("NOT stars <=> stored")
         .selectExpr(*PAIR, "stars", "if(stored IS NULL, 'inserted', 'updated') AS outcome")
     )
@@ -145,18 +151,19 @@ def read_rating_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 def _receive(
     spark: SparkSession, input_path: str, line_numbers: str, quarantine_path: str, parse: Callable[..., DataFrame]
-) -> DataFrame:
-    """The lines with their origin and the fields and ``status`` that ``parse`` adds, bad ones put in quarantine."""
+) -> tuple[DataFrame, DataFrame]:
+    """The files, and their lines with the fields and ``status`` that ``parse`` adds; bad ones are put in quarantine."""
     rejected = F.expr("status NOT IN ('loaded', 'header')")
     kept = {"line_hash": F.crc32("raw_line").cast("decimal(10)"), "raw_line": F.when(rejected, F.col("raw_line"))}
     lines = read_numbered_lines(spark, input_path, lambda raw: parse(raw).withColumns(kept))
     # Weighting each line by its place in the file makes the digest depend on their order.
     digest = "xxhash64(count(*), sum(line_hash), sum(line_hash * line_no) - sum(line_hash) * min(line_no))"
-    lines = lines.join(materialize(lines.groupBy("file_name").agg(F.expr(f"{digest} AS file_digest"))), "file_name")
+    files = materialize(lines.groupBy("file_name").agg(F.expr(f"{digest} AS file_digest")))
+    lines = lines.join(files, "file_name")
     if line_numbers:
         lines = renumber_lines(lines, spark.read.parquet(line_numbers))
-    _append_new_files(quarantine(spark, quarantine_path), lines.where(rejected))
-    return lines
+    _append_new_files(quarantine(spark, quarantine_path), files, lines.where(rejected))
+    return files, lines
 
 
 def _parse_json(lines: DataFrame, schema: str, required: str | None = None) -> DataFrame:
@@ -166,9 +173,19 @@ def _parse_json(lines: DataFrame, schema: str, required: str | None = None) -> D
     return parse_json_lines(lines, schema).withColumn("status", status.otherwise("loaded"))
 
 
-def _append_new_files(table: AppendTable, rows: DataFrame) -> None:
-    """An append is all or nothing, so a file with one stored row has all its rows stored."""
+def _append_new_files(table: AppendTable, files: DataFrame, rows: DataFrame) -> None:
+    """Append the ``rows`` of those ``files`` that the table's ledger lacks, and then enter the files there.
+
+    After a stop between the two writes, the ledger catches up from the deliveries that it has missed.
+    An append is all or nothing, so a file with one stored row has all its rows stored.
+    """
+    ledger = KeyedTable(table.spark, f"{table.path}/files", "file_name string, file_digest bigint, as_of bigint", _FILE)
     delivery = table.version() + 1
     if delivery:
-        rows = rows.join(materialize(table.read().select(_FILE).distinct()), _FILE, "left_anti")
-    table.append(rows.withColumn("delivery", F.lit(delivery).cast("bigint")))
+        entered = ledger.read()
+        missed = table.read(after=entered.selectExpr("nvl(max(as_of), -1)").first()[0]).select(_FILE).distinct()
+        stored = files.join(entered.select(_FILE).union(missed), _FILE, "left_semi")
+        rows, files = rows.join(materialize(stored), _FILE, "left_anti"), files.unionByName(missed).distinct()
+    number = F.lit(delivery).cast("bigint")
+    table.append(rows.withColumn("delivery", number))
+    ledger.upsert(files.withColumn("as_of", number))

@@ -4,8 +4,8 @@ Each result lives under its own path, next to the distinct visits it has seen, a
 parameters for life. The first call builds it. The result is written before the visits are recorded,
 so a call that stops half-way, or is repeated, ends in the same state as a single complete one.
 
-The stored visits are only ever filtered by semi-joins, so a small delivery scans them without
-shuffling them.
+The visits are stored in buckets of users and in buckets of businesses, and are only ever looked up by
+one of the two. A small delivery therefore opens the few files around its own ids.
 """
 
 from collections.abc import Callable
@@ -25,6 +25,9 @@ from patronage.sources.store import AppendTable, KeyedTable
 # Compacting rewrites all visits, so it waits until listing the writes becomes a cost of its own.
 _MAX_HISTORY_WRITES = 256
 
+# Gives all visits, old and new, whose value in the named column occurs in the frame.
+_VisitFinder = Callable[[DataFrame, str], DataFrame]
+
 
 def frequent_set_table(spark: SparkSession, path: str) -> KeyedTable:
     """The result of :func:`update_frequent_sets`."""
@@ -34,7 +37,8 @@ def frequent_set_table(spark: SparkSession, path: str) -> KeyedTable:
 def similar_pair_table(spark: SparkSession, path: str) -> KeyedTable:
     """The result of :func:`update_similar_businesses`."""
     schema = "business_id_1 string, business_id_2 string, similarity double"
-    return KeyedTable(spark, f"{path}/result", schema, ["business_id_1", "business_id_2"])
+    ends = ["business_id_1", "business_id_2"]
+    return KeyedTable(spark, f"{path}/result", schema, ends, found_by=ends)
 
 
 def edge_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -79,13 +83,12 @@ def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
     """
     table = frequent_set_table(visits.sparkSession, path)
 
-    def update(fresh: DataFrame, everything: DataFrame) -> None:
+    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
         if table.version() < 0:
-            found = frequent_business_sets(everything, support)
+            table.upsert(frequent_business_sets(fresh, support))
         else:
-            nearby = materialize(_as_baskets(_around_new_visits(everything, fresh)))
-            found = itemsets_raised_by(_as_baskets(fresh), nearby, support)
-        table.upsert(found.join(table.read(), table.columns, "left_anti"))
+            nearby = materialize(_as_baskets(_around_new_visits(visits_of, fresh)))
+            table.upsert(itemsets_raised_by(_as_baskets(fresh), nearby, support))
 
     _apply_new_visits(visits, path, update)
 
@@ -94,14 +97,14 @@ def update_similar_businesses(visits: DataFrame, path: str, threshold: float = 0
     """Insert, update and delete the similar pairs that involve a business with a new visitor."""
     table = similar_pair_table(visits.sparkSession, path)
 
-    def update(fresh: DataFrame, everything: DataFrame) -> None:
+    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
         touched = fresh.select("business_id").distinct()
-        nearby = _businesses_of_users(everything, materialize(matching(everything, touched, "business_id")))
+        nearby = _businesses_of_users(visits_of, materialize(visits_of(touched, "business_id")))
         members = materialize(nearby.selectExpr("business_id AS set_id", "user_id AS element"))
         current = similar_sets(members, threshold, touched).drop("n_shared").toDF(*table.columns)
-        ends = table.read().selectExpr("*", "explode(array(business_id_1, business_id_2)) AS business_id")
-        stored = matching(ends, touched, "business_id").selectExpr(*table.key, "similarity AS stored").distinct()
-        changes = current.join(stored, table.key, "full").where("NOT similarity <=> stored")
+        stored = union_all(table.find(touched.toDF(end), end) for end in table.key).distinct()
+        both = current.join(stored.withColumnRenamed("similarity", "stored"), table.key, "full")
+        changes = materialize(both.where("NOT similarity <=> stored"))
         table.upsert(changes, delete_if="similarity IS NULL")
 
     _apply_new_visits(visits, path, update)
@@ -111,8 +114,8 @@ def update_user_graph(visits: DataFrame, path: str, min_shared: int) -> None:
     """Add and reweigh the edges between users with a new visit and the visitors of newly visited businesses."""
     table = edge_table(visits.sparkSession, path)
 
-    def update(fresh: DataFrame, everything: DataFrame) -> None:
-        table.upsert(cooccurrence_edges(_around_new_visits(everything, fresh), min_shared, fresh.select("user_id")))
+    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
+        table.upsert(cooccurrence_edges(_around_new_visits(visits_of, fresh), min_shared, fresh.select("user_id")))
 
     _apply_new_visits(visits, path, update)
 
@@ -122,35 +125,39 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
     table = support_table(visits.sparkSession, path)
     members = watched_itemsets(watched_sets).selectExpr("*", "explode(items) AS business_id")
 
-    def update(fresh: DataFrame, everything: DataFrame) -> None:
+    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
         touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
-        relevant = materialize(matching(everything, touched.selectExpr("explode(items) AS business_id"), "business_id"))
+        relevant = materialize(visits_of(touched.selectExpr("explode(items) AS business_id"), "business_id"))
         table.upsert(with_support(touched, _as_baskets(relevant)))
 
     _apply_new_visits(visits, path, update)
 
 
-def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame, DataFrame], None]) -> None:
-    """Call ``update`` with the pairs not seen before and with all pairs, if there are any new ones."""
-    history = AppendTable(visits.sparkSession, f"{path}/visits", "user_id string, business_id string")
-    seen, delivered = history.read(), distinct_keys(visits, *PAIR)
-    fresh, n_fresh = materialize_measured(delivered.join(seen.join(delivered, PAIR, "left_semi"), PAIR, "left_anti"))
+def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame, _VisitFinder], None]) -> None:
+    """Call ``update`` with the pairs not seen before, if there are any, and with a way to look up all pairs."""
+    history = AppendTable(visits.sparkSession, f"{path}/visits", "user_id string, business_id string", found_by=PAIR)
+    delivered = distinct_keys(visits, *PAIR)
+    seen = history.find(delivered, "user_id").join(delivered, PAIR, "left_semi")
+    fresh, n_fresh = materialize_measured(delivered.join(seen, PAIR, "left_anti"))
+
+    def visits_of(others: DataFrame, column: str) -> DataFrame:
+        return history.find(others, column).unionByName(matching(fresh, others, column))
+
     if n_fresh:
-        update(fresh, seen.unionByName(fresh))
+        update(fresh, visits_of)
         history.append(fresh)
         history.compact(_MAX_HISTORY_WRITES)
 
 
-def _businesses_of_users(everything: DataFrame, users: DataFrame) -> DataFrame:
+def _businesses_of_users(visits_of: _VisitFinder, users: DataFrame) -> DataFrame:
     """All visits to the businesses that any of ``users`` has been to."""
-    theirs = materialize(matching(everything, users, "user_id").select("business_id").distinct())
-    return everything.join(theirs, "business_id", "left_semi")
+    return visits_of(materialize(visits_of(users, "user_id").select("business_id").distinct()), "business_id")
 
 
-def _around_new_visits(everything: DataFrame, fresh: DataFrame) -> DataFrame:
+def _around_new_visits(visits_of: _VisitFinder, fresh: DataFrame) -> DataFrame:
     """The visits that visitors of a newly visited business made to the businesses of users with a new visit."""
-    visitors = materialize(matching(everything, fresh, "business_id").select("user_id").distinct())
-    return _businesses_of_users(everything, fresh).join(visitors, "user_id", "left_semi")
+    visitors = materialize(visits_of(fresh, "business_id").select("user_id").distinct())
+    return _businesses_of_users(visits_of, fresh).join(visitors, "user_id", "left_semi")
 
 
 def _as_baskets(visits: DataFrame) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronage.plans.joins import matching
 from patronage.session import file_system
+from patronage.sources.buckets import Selection, bucket_count, bucket_writer, read_buckets, select_buckets
 
 COMPACT_AFTER = 16
 
@@ -23,24 +25,39 @@ class _Write(NamedTuple):
     version: int
     is_snapshot: bool
     path: str
+    n_buckets: int = 1
 
 
 class AppendTable:
-    """A table that grows by whole batches."""
+    """A table that grows by whole batches.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    A large write is stored in buckets for each of the ``found_by`` columns, which a table keeps for life.
+    With such columns, rows are counted before they are written, so they should be cheap to read twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, found_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
+        self.found_by = list(found_by)
 
     def version(self) -> int:
         """The number of the latest finished write, or -1 for a new table."""
         return max((write.version for write in self._writes()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned frame."""
-        return self._scan(self._writes()).select(self.columns)
+    def read(self, after: int = -1) -> DataFrame:
+        """The rows as of now, or those of them written ``after`` a version; later writes do not change the frame."""
+        return self._rows([write for write in self._writes() if write.version > after])
+
+    def find(self, others: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column``, one of ``found_by``, occurs in ``others``; only their buckets are opened."""
+        if column not in self.found_by:
+            raise ValueError(f"The table has no buckets for {column}.")
+        keys = others.select(F.col(column).cast(StructType.fromDDL(self.schema)[column].dataType))
+        writes = self._writes()
+        wanted = select_buckets(keys) if any(write.n_buckets > 1 for write in writes) else None
+        return matching(self._rows(writes, wanted), keys, column).select(self.columns)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as the next version."""
@@ -63,7 +80,10 @@ class AppendTable:
     def _write(self, rows: DataFrame, is_snapshot: bool = False) -> None:
         version = self.version() + 1
         folder = f"{version:012d}-{'snapshot' if is_snapshot else 'batch'}-{uuid.uuid4().hex}"
-        writer = rows.withColumn("_version", F.lit(version).cast("bigint")).write
+        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        writer = rows.write
+        if self.found_by and (n_buckets := bucket_count(rows.count())) > 1:
+            writer, folder = bucket_writer(rows, self.found_by, n_buckets), f"{folder}-{n_buckets}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
 
     def _writes(self) -> list[_Write]:
@@ -79,12 +99,19 @@ class AppendTable:
         files, markers = file_system(self.spark, f"{self.path}/*-*-*/_SUCCESS")
         for marker in reversed(files.globStatus(markers) or []):
             folder = marker.getPath().getParent()
-            version, kind, _ = folder.getName().split("-")
-            yield _Write(int(version), kind == "snapshot", folder.toString())
+            version, kind, _, *n_buckets = folder.getName().split("-")
+            yield _Write(int(version), kind == "snapshot", folder.toString(), *map(int, n_buckets))
+
+    def _rows(self, writes: Sequence[_Write], wanted: Selection | None = None) -> DataFrame:
+        return self._scan(writes, wanted).select(self.columns)
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+    def _scan(self, writes: Sequence[_Write], wanted: Selection | None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        return reader.parquet(*(write.path for write in writes))
+        rows = reader.parquet(*(write.path for write in writes if write.n_buckets == 1))
+        for n_buckets in {write.n_buckets for write in writes} - {1}:
+            folders = [write.path for write in writes if write.n_buckets == n_buckets]
+            rows = rows.union(read_buckets(reader, folders, n_buckets, wanted or Selection(self.found_by[0])))
+        return rows
 
 
 class KeyedTable(AppendTable):
@@ -94,15 +121,16 @@ class KeyedTable(AppendTable):
     reads stay cheap. Rows with a null key are never replaced.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], found_by: Sequence[str] = ()):
+        if not set(found_by) <= set(key):
+            raise ValueError("Only key columns keep all versions of a row in one bucket.")
+        super().__init__(spark, path, schema, found_by)
         self.key = list(key)
 
-    def read(self) -> DataFrame:
-        writes = self._writes()
-        rows = self._scan(writes).alias("stored")
+    def _rows(self, writes: Sequence[_Write], wanted: Selection | None = None) -> DataFrame:
+        rows = self._scan(writes, wanted).alias("stored")
         if len(writes) > 1:
-            latest = self._scan(writes[1:]).groupBy(self.key).agg(F.expr("max(_version) AS _latest"))
+            latest = self._scan(writes[1:], wanted).groupBy(self.key).agg(F.expr("max(_version) AS _latest"))
             replaced = " AND ".join([*(f"stored.{name} = later.{name}" for name in self.key), "_version < _latest"])
             rows = rows.join(latest.hint("rebalance").alias("later"), F.expr(replaced), "left_anti")
         return rows.where("_deleted IS NOT TRUE").select(self.columns)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from patronage.operators.factors import FactorModel, predict_with_fallback
 from patronage.operators.prepare import PAIR, collapse_ratings, usable_ratings, with_both_ids
-from patronage.plans.joins import matching
 from patronage.plans.lineage import materialize
 from patronage.sources.store import KeyedTable
 from patronage.streaming.live import LiveTable, for_each_update, resumable
@@ -15,14 +14,14 @@ def maintain_user_means(ratings: DataFrame, path: str, interval: str | None = No
     """Keep each user's mean over their current ratings; a pair's highest ``line_no`` wins whenever it arrives."""
     spark = ratings.sparkSession
     changed = collapse_ratings(usable_ratings(ratings))
-    pairs = KeyedTable(spark, f"{path}/pairs", changed.schema.toDDL(), PAIR)
+    pairs = KeyedTable(spark, f"{path}/pairs", changed.schema.toDDL(), PAIR, found_by=["user_id"])
     schema = "user_id string, n_businesses bigint, mean_stars double, n_replaced bigint"
     means = KeyedTable(spark, f"{path}/result", schema, ["user_id"])
 
     def apply(batch: DataFrame) -> None:
         batch = materialize(batch)
         pairs.upsert(batch)
-        theirs = matching(pairs.read(), batch, "user_id")
+        theirs = pairs.find(batch, "user_id")
         means.upsert(
             theirs.groupBy("user_id").agg(
                 F.expr("count(*) AS n_businesses"),

@@ -2,15 +2,18 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronage.plans.lineage import scratch_path
+from patronage.sources.store import AppendTable
 from patronage.sources.tables import SCHEMAS
 
 VISITS = "user_id string, business_id string"
@@ -83,6 +86,35 @@ def read_report(folder: str | Path) -> str:
     return "".join(part.read_text(encoding="utf-8") for part in sorted(Path(folder).glob("part-*")))
 
 
+@contextmanager
+def stopping_at_write(folder: str):
+    """Expect the job to stop when it first writes to a table in ``folder``."""
+    write = AppendTable._write
+
+    def interrupted(table, *arguments, **options):
+        if table.path.endswith(folder):
+            raise InterruptedError
+        write(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(AppendTable, "_write", interrupted)
+        yield
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Fill a test's own ``files`` with zeros for a while, so that any job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))

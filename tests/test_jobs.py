@@ -2,7 +2,6 @@
 
 import json
 import random
-from contextlib import contextmanager
 
 import pytest
 
@@ -11,10 +10,9 @@ from patronage.jobs import loads, mining, predictions, refresh, reviews
 from patronage.operators.itemsets import itemsets_raised_by
 from patronage.operators.prepare import current_ratings
 from patronage.sources.lines import unpack_named_files
-from patronage.sources.store import AppendTable
 from patronage.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import VISITS, assert_rows, frame, read_report, write_files
+from tests.support import VISITS, assert_rows, frame, read_report, stopping_at_write, write_files
 
 REVIEW_LINES = [
     '{"user_id":"u1","business_id":"b1","stars":5,"useful":1,"text":"tr\\u00e8s bon"}',
@@ -31,21 +29,6 @@ VISIT_FILES = (
 )
 
 
-@contextmanager
-def stopping_at_write(folder: str):
-    """Expect the job to stop when it first writes to a table in ``folder``."""
-    write = AppendTable._write
-
-    def interrupted(table, *arguments, **options):
-        if table.path.endswith(folder):
-            raise InterruptedError
-        write(table, *arguments, **options)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(AppendTable, "_write", interrupted)
-        yield
-
-
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
