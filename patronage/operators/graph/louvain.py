@@ -14,6 +14,8 @@ Joins and tasks follow one rule, sweep after sweep, until no vertex can gain:
 The best move is always made and modularity rises with every sweep. Ties go by a hash of the ids.
 """
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,7 +27,7 @@ from patronage.operators.graph.build import arcs
 from patronage.operators.graph.components import by_component, compose_clusterings, name_by_smallest
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.lineage import materialize, materialize_measured, materialize_only, release
 from patronage.plans.ranking import with_running_sums
 
 TASK_EDGES = 200_000
@@ -59,13 +61,20 @@ def _move_by_joins(links: DataFrame, total_degree: int) -> DataFrame:
     while True:
         proposals, n_proposals = materialize_measured(_proposals(ties, labels, total_degree))
         if not n_proposals:
+            release(proposals)
             return labels.select("id", "cluster")
-        ends = proposals.selectExpr("rank", "stack(2, cluster, true, target, false) AS (cluster, gives)")
-        roles = ends.groupBy("cluster").agg(F.expr("min_by(gives, rank) AS gives"))
-        allowed = lookup(proposals, roles.where("gives"), "cluster", "left_semi")
-        allowed = lookup(allowed, roles.where("NOT gives").selectExpr("cluster AS target"), "target", "left_semi")
-        moved = labels.join(_safe_moves(allowed), "id", "left")
-        labels = materialize(moved.selectExpr("id", "degree", "nvl(target, cluster) AS cluster"))
+        earlier, labels = labels, materialize_only(links.sparkSession, partial(_sweep, labels, proposals))
+        release(earlier, proposals)
+
+
+def _sweep(labels: DataFrame, proposals: DataFrame) -> DataFrame:
+    """``labels`` after the safe moves from communities that give to those that receive."""
+    ends = proposals.selectExpr("rank", "stack(2, cluster, true, target, false) AS (cluster, gives)")
+    roles = ends.groupBy("cluster").agg(F.expr("min_by(gives, rank) AS gives"))
+    allowed = lookup(proposals, roles.where("gives"), "cluster", "left_semi")
+    allowed = lookup(allowed, roles.where("NOT gives").selectExpr("cluster AS target"), "target", "left_semi")
+    moved = labels.join(_safe_moves(allowed), "id", "left")
+    return moved.selectExpr("id", "degree", "nvl(target, cluster) AS cluster")
 
 
 def _safe_moves(allowed: DataFrame) -> DataFrame:

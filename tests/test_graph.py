@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from patronage.operators.graph import arrays, build, centrality, communities, peeling, splitting
 from patronage.operators.graph.components import by_component, connected_components
-from patronage.operators.graph.louvain import louvain
+from patronage.operators.graph.louvain import _move_by_joins, louvain
 from patronage.operators.graph.search import credit_flows
 from patronage.plans.lineage import scratch_scope
 from patronage.queries import graph as queries
@@ -202,6 +202,13 @@ def test_louvain_gives_the_same_communities_by_joins_as_in_tasks(spark):
     assert_rows(louvain(graph, task_edges=8), louvain(graph))
 
 
+def test_a_level_of_louvain_keeps_only_its_last_labels(spark):
+    links = frame(spark, EDGES, TWO_CLUSTERS).selectExpr("*", "1L AS weight")
+    with scratch_scope(spark):
+        assert 1 < _move_by_joins(links, 2 * len(TWO_CLUSTERS)).select("cluster").distinct().count() < 4
+        assert len(stored_tables(spark)) == 1
+
+
 def test_louvain_recovers_planted_groups(spark):
     found = louvain(frame(spark, EDGES, [*planted(8, 10, 0.8), ("x", "y")])).collect()
     assert {(row.id[:3], row.community, row.size) for row in found} == {
