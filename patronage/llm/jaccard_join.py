@@ -7,6 +7,8 @@ All shingles get one global order, rarest first, which makes each set a path in
 2. Equal sets become one, and shingles that have exactly the same holders become one weighted token.
 3. The first token that two linked sets share leaves enough of both. Such tokens are a set's branches,
    and sets with a branch in common meet in a task, which joins them through a tree of one block.
+4. Of the smaller set, that token even leaves enough for a partner of equal size: the set *leads* on the
+   branch. Sets that do not lead need not meet each other, which is settled before any path is shuffled.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -39,6 +41,7 @@ from patronage.plans.lineage import materialize, materialize_measured
 # A set costs its tokens plus a fixed part, so a block has at most about a thousand sets.
 BLOCK_COST = 256_000
 _COST = "size(path) + 256 AS cost"
+_SET = ("id", "size", "path")
 
 # Before the full search, each set looks for partners on this many of its branches.
 FIRST_BRANCHES = 3
@@ -59,10 +62,10 @@ def jaccard_join(documents: DataFrame, threshold: float = 0.8, shingle_words: in
     """All links between different sets, under the rules of :func:`jaccard_components`."""
     exact = _as_fraction(threshold)
     members, paths = _ordered_sets(documents, exact, shingle_words)
-    cells = materialize(_cells(paths.withColumn("label", F.col("id"))))
+    cells = materialize(_cells(paths.withColumn("component", F.lit(None))))
     id_type = type_of(paths, "id")
     schema = f"a {id_type}, b {id_type}, similarity double"
-    tiles = cross_label_tiles(cells, BLOCK_COST).join(paths.drop("branches"), "id")
+    tiles = cross_label_tiles(cells, BLOCK_COST).join(paths.select(*_SET), "id")
     return JaccardJoin(members, map_groups(tiles, TILE, partial(_all_links, exact), schema).distinct())
 
 
@@ -84,10 +87,10 @@ def jaccard_components(documents: DataFrame, threshold: float = 0.8, shingle_wor
     exact = _as_fraction(threshold)
     members, paths = _ordered_sets(documents, exact, shingle_words)
     components = materialize(connected_components(_search(_first_tiles(paths), paths, exact)).drop("size"))
-    labelled = paths.join(components, "id", "left").withColumn("label", F.expr("nvl(component, id)"))
-    cells, n_open = materialize_measured(_cells(labelled))
+    cells, n_open = materialize_measured(_cells(paths.join(components, "id", "left")))
     if n_open:
-        links = _search(cross_label_tiles(cells, BLOCK_COST), paths, exact)
+        tiles = cross_label_tiles(cells, BLOCK_COST).withColumn("label", F.expr("nvl(label, id)"))
+        links = _search(tiles, paths, exact)
         if not links.isEmpty():
             components = connected_components(links.union(components)).drop("size")
     named = lookup(members, components.withColumnRenamed("id", "set_id"), "set_id", "left")
@@ -101,7 +104,7 @@ def _as_fraction(threshold: float) -> Fraction:
 
 
 def _ordered_sets(documents: DataFrame, threshold: Fraction, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """The ``members`` of :class:`JaccardJoin`, and ``id, size, path, branches`` of the sets that may link."""
+    """The ``members`` of :class:`JaccardJoin`, and the :func:`_paths` of the sets that may link."""
     texts = one_row_per_id(documents.select("doc_id", "text"), "doc_id")
     keys_of = partial(_shingle_keys, shingle_words)
     shared = shared_positions(texts, keys_of, total_text_bytes(texts), fingerprint_bytes=4)
@@ -121,7 +124,7 @@ def _ordered_sets(documents: DataFrame, threshold: Fraction, shingle_words: int)
 
 
 def _paths(elements: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set's shared tokens in the global order, and those of them that leave enough of the set.
+    """Each set's ``path`` of shared tokens in the global order, its ``branches``, and the last on which it leads.
 
     A token's upper bits grow with the number of its holders, and the others are a hash of who they are.
     """
@@ -132,9 +135,11 @@ def _paths(elements: DataFrame, threshold: Fraction) -> DataFrame:
     weighted = held.groupBy("id", "size", "token").agg(F.expr("int(count(*)) AS weight"))
     measured = weighted.selectExpr("*", "sum(weight) OVER (PARTITION BY id ORDER BY token DESC) AS remaining")
     enough = f"remaining * {threshold.denominator} >= size * {threshold.numerator}"
+    leads = f"remaining * {threshold.denominator} >= (2 * size - remaining) * {threshold.numerator}"
     paths = measured.groupBy("id", "size").agg(
         F.expr("sort_array(collect_list(struct(token, weight))) AS path"),
         F.expr(f"collect_list(token) FILTER (WHERE {enough}) AS branches"),
+        F.expr(f"max(token) FILTER (WHERE {leads}) AS last_lead"),
     )
     return paths.where("size(branches) > 0")
 
@@ -153,21 +158,24 @@ def _first_tiles(paths: DataFrame) -> DataFrame:
     return dealt.selectExpr("*", "block AS low_block", "block AS high_block", "id AS label")
 
 
-def _cells(labelled: DataFrame) -> DataFrame:
-    """``cell, id, label, cost``: the sets on every branch that has more than one label.
+def _cells(paths: DataFrame) -> DataFrame:
+    """``cell, id, label, cost``: the sets on every branch on which one leads and not all have one ``component``.
 
-    Branches with the same smallest set mostly hold the same sets, so they share a cell.
+    Branches with the same smallest set mostly hold the same sets, so they share a cell. A set's label is
+    its component. Without one, it is its id where it leads and null elsewhere.
     """
-    members = labelled.selectExpr("id", "label", _COST, "branches")
-    members = members.selectExpr("id", "label", "cost", "explode(branches) AS branch")
-    branches = members.groupBy("branch").agg(F.expr("min(id) AS cell"), F.expr("min(label) < max(label) AS mixed"))
-    return lookup(members, branches.where("mixed"), "branch").select("cell", "id", "label", "cost").distinct()
+    members = paths.selectExpr("id", "component", _COST, "last_lead", "branches")
+    members = members.selectExpr("id", "component", "cost", "last_lead", "explode(branches) AS branch")
+    leads, mixed = "any(branch <= last_lead)", "min(nvl(component, id)) < max(nvl(component, id))"
+    branches = members.groupBy("branch").agg(F.expr("min(id) AS cell"), F.expr(f"{leads} AND {mixed} AS is_open"))
+    placed = lookup(members, branches.where("is_open"), "branch").groupBy("cell", "id", "component", "cost")
+    return placed.agg(F.expr(f"coalesce(component, IF({leads}, id, NULL)) AS label")).drop("component")
 
 
 def _search(tiles: DataFrame, paths: DataFrame, threshold: Fraction) -> DataFrame:
     """``src, dst``: enough links between labels to connect all that are linked within a tile."""
     id_type = type_of(paths, "id")
-    filled = tiles.join(paths.drop("branches"), "id")
+    filled = tiles.join(paths.select(*_SET), "id")
     return materialize(map_groups(filled, TILE, partial(_spanning_links, threshold), f"src {id_type}, dst {id_type}"))
 
 

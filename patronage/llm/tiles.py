@@ -14,7 +14,7 @@ def cross_label_tiles(members: DataFrame, block_cost: int) -> DataFrame:
     Two members of a cell with different labels meet in exactly one tile, one in its low block and one
     in its high block, which may be the same. Members with equal labels need no comparison. A crowded
     cell therefore keeps its main label in blocks of their own, which never meet each other, and a huge
-    group of copies costs work in proportion to its size. ``members`` are read twice.
+    group of copies costs work in proportion to its size. Null is a label too. ``members`` are read twice.
     """
     labels = members.groupBy("cell", "label").agg(F.expr("sum(cost) AS cost"))
     cells = labels.groupBy("cell").agg(F.expr("max(struct(cost, label)) AS main"), F.expr("sum(cost) AS total"))
@@ -24,7 +24,7 @@ def cross_label_tiles(members: DataFrame, block_cost: int) -> DataFrame:
         f"ceil((total - main.cost) / {block_cost}) AS mixed_blocks",
         f"IF(total > {block_cost}, ceil(main.cost / {block_cost}), 0) AS main_blocks",
     )
-    block = """IF(label = main_label AND main_blocks > 0,
+    block = """IF(label <=> main_label AND main_blocks > 0,
                   mixed_blocks + pmod(xxhash64(id), main_blocks), pmod(xxhash64(id), mixed_blocks)) AS block"""
     partners = "explode(sequence(0, mixed_blocks + IF(block < mixed_blocks, main_blocks, 0) - 1)) AS partner"
     dealt = lookup(members, layouts, "cell").selectExpr("*", block).selectExpr("*", partners)

@@ -53,6 +53,26 @@ def test_small_blocks_lose_no_link(spark, tiny_slices, monkeypatch):
     assert_rows(joined.links, [(*pair, float(value)) for pair, value in links.items() if {*pair} <= {*set_ids}])
 
 
+def test_filled_in_templates_meet_their_source_but_not_each_other(spark, monkeypatch):
+    template, draw, tiled = prose(200), random.Random(3), []
+    texts = [" ".join(template)]
+    for number in range(150):
+        places = draw.sample(range(5, 195, 5), 5 if number % 2 else 4)
+        words = [f"field{number}" if at in places else word for at, word in enumerate(template)]
+        texts.append(" ".join([*words, f"signed{number}", "and", "sealed"]))
+
+    def recording(*arguments):
+        tiled.append(cross_label_tiles(*arguments))
+        return tiled[-1]
+
+    monkeypatch.setattr(joining, "BLOCK_COST", 4_000)
+    monkeypatch.setattr(joining, "cross_label_tiles", recording)
+    _, links = brute_force(texts)
+    assert len(links) == 75
+    assert_rows(jaccard_join(texts_frame(spark, texts)).links, [(*pair, float(value)) for pair, value in links.items()])
+    assert tiled[0].count() < 2 * len(texts)
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_tree_finds_exactly_the_similar_pairs(seed):
     draw, threshold = np.random.default_rng(seed), Fraction(1 + seed % 4, 5)
