@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -36,6 +36,14 @@ _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _BATCH_BYTES = 4 << 20
 
+# Spark does not split a file that has a codec, so this one, which changes nothing, keeps records together.
+# Hadoop's shaded client, which Spark ships, knows the codec's setting under the longer name.
+_UNSPLIT = {
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".warc",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".warc",
+}
+
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 1000, date: datetime | None = None) -> None:
     """Write a request, a response and a metadata record for each ``page_id, url, html`` row, as gzip files.
@@ -71,17 +79,16 @@ def read_records(spark: SparkSession, path: str, strict: bool = False) -> DataFr
     between records are skipped, a record that is cut short is not ``complete``, and a record without an
     id is named after its place in its file.
 
-    Files named ``*.gz`` are streamed, whether they are compressed record by record or as a whole. Any
-    other file is loaded in one piece, so it must fit a task's memory.
+    Files named ``*.warc`` or ``*.gz`` are streamed, the latter whether they are compressed record by record
+    or as a whole. A file with any other name is loaded in one piece, so it must fit a task's memory.
 
     A gzip file that breaks off, as an interrupted download does, gives the records before the break and,
     if its header arrived, the broken one. Spark cannot tell that from some failures of the file system,
     so pass ``strict`` for archives that must be whole: any damage then fails the read.
     """
-    reader = spark.read.option("ignoreCorruptFiles", not strict)
-    paragraphs = reader.text(path, lineSep=_BLANK_LINE, pathGlobFilter="*.gz")
-    streamed = paragraphs.select("_metadata.file_path", F.concat("value", F.lit(_BLANK_LINE)).cast("binary"))
-    plain = spark.read.format("binaryFile").load(path).where("NOT endswith(_metadata.file_name, '.gz')")
+    compressed = _paragraphs(spark.read.option("ignoreCorruptFiles", not strict), path, "*.gz")
+    plain = _paragraphs(spark.read.options(**_UNSPLIT), path, "*.warc")
+    others = spark.read.format("binaryFile").load(path).where("_metadata.file_name NOT RLIKE '[.](gz|warc)$'")
     arrow_schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +96,13 @@ def read_records(spark: SparkSession, path: str, strict: bool = False) -> DataFr
             for records in _parse_file(file, map(itemgetter(1), rows)):
                 yield pa.record_batch(list(zip(*records)), schema=arrow_schema)
 
-    return map_batches(plain.select("path", "content").union(streamed), parse, RECORD_SCHEMA)
+    return map_batches(others.select("path", "content").union(compressed).union(plain), parse, RECORD_SCHEMA)
+
+
+def _paragraphs(reader: DataFrameReader, path: str, pattern: str) -> DataFrame:
+    """The path and the bytes of each stretch up to a blank line, in the order of their file."""
+    lines = reader.text(path, lineSep=_BLANK_LINE, pathGlobFilter=pattern)
+    return lines.select("_metadata.file_path", F.concat("value", F.lit(_BLANK_LINE)).cast("binary"))
 
 
 def _capture(date: datetime) -> str:

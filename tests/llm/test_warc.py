@@ -99,6 +99,16 @@ def test_a_record_that_is_cut_short_is_marked(spark, tmp_path):
     assert_rows(found, [("whole", whole, True), ("cut", cut, False)])
 
 
+def test_an_uncompressed_archive_is_neither_loaded_whole_nor_split_inside_a_record(spark, tmp_path, configure):
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000", "spark.sql.files.maxPartitionBytes": "5000"})
+    nested = record("resource", "inner", block=b"\r\n") * 30
+    blocks = {str(n): nested + random.Random(n).randbytes(2000) + b"\r\n" * (n % 4) for n in range(40)}
+    records = (record("resource", name, block=block) for name, block in blocks.items())
+    (tmp_path / "large.warc").write_bytes(b"".join(records))
+    (tmp_path / "unnamed").write_bytes(record("resource", "small", block=b"abc"))
+    assert_rows(read_records(spark, str(tmp_path)).select("record_id", "payload"), [*blocks.items(), ("small", b"abc")])
+
+
 def test_an_interrupted_download_gives_the_records_that_arrived(spark, tmp_path):
     records = [record("resource", name, block=random.Random(name).randbytes(50_000)) for name in ("one", "two", "cut")]
     (tmp_path / "as-a-whole.warc.gz").write_bytes(gzip.compress(b"".join(records))[:-20_000])
