@@ -57,11 +57,12 @@ def sweeps(
     sampled: bool = False,
     weights: np.ndarray | None = None,
     targets: np.ndarray | bool = True,
+    copies: np.ndarray | None = None,
 ) -> Iterator[Sweep]:
     """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001).
 
     With ``weights``, each vertex stands for that many at both ends of a path. Only paths to the vertices
-    marked in ``targets`` earn credit.
+    marked in ``targets`` earn credit. With ``copies``, a path has that many ways through a vertex.
     """
     degree, arc_end, arc_edge = _arcs_by_start(src, dst, n)
     weights = np.ones(n) if weights is None else weights
@@ -69,12 +70,12 @@ def sweeps(
     together = max(_SWEEP_SIZE // len(src), 1)
     for begin in range(0, len(roots), together):
         batch = roots[begin : begin + together]
-        dist, paths, levels = _search(batch, degree, arc_end)
+        dist, paths, levels = _search(batch, degree, arc_end, copies)
         n_pairs = np.outer(weights[batch], weights * targets).ravel()
         credit, edge_credit = np.zeros(len(dist)), np.zeros(len(src), np.longdouble)
-        for depth, (parent, child, arc) in reversed(list(enumerate(levels, start=1))):
+        for depth, (parent, child, arc, n_paths) in reversed(list(enumerate(levels, start=1))):
             own, share = credit_weights(depth, sampled)
-            flow = paths[parent] * (own * n_pairs[child] + credit[child]) / paths[child]
+            flow = n_paths * (own * n_pairs[child] + credit[child]) / paths[child]
             np.add.at(credit, parent, flow)
             np.add.at(edge_credit, arc_edge[arc], (share * flow).astype(np.longdouble))
         yield Sweep(batch, *(matrix.reshape(-1, n) for matrix in (dist, paths, credit)), edge_credit)
@@ -98,8 +99,10 @@ def _arcs_by_start(src: np.ndarray, dst: np.ndarray, n: int) -> tuple[np.ndarray
     return np.bincount(starts, minlength=n), np.concatenate([dst, src])[by_start], by_start % len(src)
 
 
-def _search(roots: np.ndarray, degree: np.ndarray, arc_end: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-    """Distances, path counts and each level's ``parent, child, arc`` steps, for all ``roots`` at once.
+def _search(
+    roots: np.ndarray, degree: np.ndarray, arc_end: np.ndarray, copies: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, list]:
+    """Distances, path counts and each level's ``parent, child, arc, n_paths`` steps, for all ``roots`` at once.
 
     Vertex ``v`` as seen from the ``r``-th root has position ``r * n + v``.
     """
@@ -119,8 +122,9 @@ def _search(roots: np.ndarray, degree: np.ndarray, arc_end: np.ndarray) -> tuple
         if not fresh.size:
             return dist, paths, levels
         parent, child = parent[fresh], child[fresh]
-        levels.append((parent, child, arc[fresh]))
-        np.add.at(paths, child, paths[parent])
+        n_paths = paths[parent] * copies[parent % n] if levels and copies is not None else paths[parent]
+        levels.append((parent, child, arc[fresh], n_paths))
+        np.add.at(paths, child, n_paths)
         # Of several arcs into one child only the last stamp survives, which removes the repeats.
         dist[child] = fresh
         frontier = child[dist[child] == fresh]

@@ -22,6 +22,7 @@ from patronage.operators.graph.build import arcs, vertices
 from patronage.operators.graph.components import by_component
 from patronage.operators.graph.peeling import peel_trees, with_unit_weights
 from patronage.operators.graph.search import credit_flows, search_levels
+from patronage.operators.graph.twins import COPIES, contract_twins, with_copies
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, materialize_only, release, union_all
@@ -30,7 +31,7 @@ from patronage.plans.ranking import with_position
 TASK_EDGES = 1_000_000
 ROOTS_PER_TASK = 256
 
-# With fewer vertices times edges than this, searching a component is faster than peeling it first.
+# With fewer vertices times edges than this, searching a component is faster than reducing it first.
 MIN_PEELING_WORK = 20_000_000
 
 # A wave of join-based searches holds about this many (root, edge) rows.
@@ -44,6 +45,7 @@ class _Work(NamedTuple):
     src: np.ndarray
     dst: np.ndarray
     weights: np.ndarray
+    copies: np.ndarray
     roots: np.ndarray
 
 
@@ -70,13 +72,21 @@ def edge_betweenness(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFram
     """``component, src, dst, betweenness``: over all vertex pairs, the share of shortest paths on the edge.
 
     A component that is costly to search first sheds the trees that hang on it, which need no search.
+    Its twins are then contracted, so a clique costs the search one vertex, however many edges it has.
     """
     graph = with_unit_weights(by_component(edges))
     is_costly = F.expr(f"double(n_vertices) * n_edges >= {MIN_PEELING_WORK} OR n_edges > {task_edges}")
     if graph.where(is_costly).isEmpty():
         return _edge_scores(graph, task_edges)
     core, tree_scores = peel_trees(graph.where(is_costly))
-    return _edge_scores(graph.where(~is_costly).unionByName(core), task_edges).unionByName(tree_scores)
+    contraction = contract_twins(core)
+    if contraction is None:
+        return _edge_scores(graph.where(~is_costly).unionByName(core), task_edges).unionByName(tree_scores)
+    # No shortest path goes on from one twin to another, except into the trees that hang on these.
+    share = "if(src = dst, double(src_weight) * dst_weight, betweenness) / src_copies / dst_copies AS betweenness"
+    bundles = _edge_scores(contraction.edges, task_edges).drop("component").join(contraction.edges, ["src", "dst"])
+    core_scores = contraction.to_edges(core.select("component", "src", "dst"), bundles.selectExpr("src", "dst", share))
+    return union_all([_edge_scores(graph.where(~is_costly), task_edges), core_scores, tree_scores])
 
 
 def betweenness_changes(edges: DataFrame, lost: DataFrame) -> DataFrame:
@@ -127,36 +137,48 @@ def rank_edges(scores: DataFrame) -> DataFrame:
 
 
 def vertex_centrality(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``id, betweenness, closeness, eccentricity``, all exact and from the same searches."""
+    """``id, betweenness, closeness, eccentricity``, all exact and from the same searches.
+
+    For a contracted graph (:mod:`patronage.operators.graph.twins`), a cell's row holds for each of its vertices.
+    """
 
     def measured(work: _Work) -> Iterator[Columns]:
-        for sweep in sweeps(work.src, work.dst, len(work.ids), work.roots):
-            is_other = sweep.dist > 0
+        for sweep in sweeps(work.src, work.dst, len(work.ids), work.roots, weights=work.weights, copies=work.copies):
+            is_other, n_roots = sweep.dist > 0, work.copies[sweep.roots]
             credit = sweep.vertex_credit.sum(axis=0, where=is_other) / 2
-            yield work.ids, credit, is_other.sum(axis=0), sweep.dist.sum(axis=0), sweep.dist.max(axis=0)
+            yield work.ids, credit, n_roots @ is_other, n_roots @ sweep.dist, sweep.dist.max(axis=0)
 
     def measured_by_joins(wave: DataFrame) -> DataFrame:
         levels = search_levels(large, wave)
-        distances = union_all(levels[1:]).selectExpr("id", "1L AS n_others", "dist AS total", "dist AS farthest")
-        credits = credit_flows(large, levels).where("parent <> root").selectExpr("parent AS id", "credit")
-        return union_all([distances, credits], pad=True)
+        hops = "bigint(dist > 0) AS n_others", "dist AS total", "dist AS farthest"
+        distances = union_all(levels).selectExpr("root", "id", *hops)
+        credits = credit_flows(large, levels).where("parent <> root").selectExpr("root", "parent AS id", "credit")
+        found = lookup(union_all([distances, credits], pad=True), wave.selectExpr("id AS root", "weight"), "root")
+        weighted = (f"weight * {name} AS {name}" for name in ("credit", "n_others", "total"))
+        return found.selectExpr("id", *weighted, "farthest")
 
     def sum_by_vertex(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("credit", "n_others", "total"))
         return rows.groupBy("id").agg(*sums, F.expr("max(farthest) AS farthest"))
 
-    graph = with_unit_weights(by_component(edges))
+    graph = by_component(with_copies(edges), *COPIES)
+    graph = graph.withColumns({"src_weight": F.col("src_copies"), "dst_weight": F.col("dst_copies")})
     large = graph.where(f"n_edges > {task_edges}")
     parts = [_in_tasks(graph, task_edges, measured, "id {id}, credit double, n_others long, total long, farthest int")]
     parts += _sum_waves(_waves(large, _roots(large)), measured_by_joins, sum_by_vertex)
-    return sum_by_vertex(union_all(parts)).selectExpr(
-        "id", "nvl(credit, 0) AS betweenness", "n_others / total AS closeness", "farthest AS eccentricity"
+    twins = graph.where("src = dst").selectExpr("src AS id", "src_copies - 1 AS n_twins")
+    return sum_by_vertex(union_all(parts)).join(twins, "id", "left").fillna(0, ["credit", "n_twins"]).selectExpr(
+        "id",
+        "credit / (n_twins + 1) AS betweenness",
+        "(n_others + n_twins) / (total + n_twins) AS closeness",
+        "greatest(farthest, 1) AS eccentricity",
     )
 
 
 def _edge_scores(graph: DataFrame, task_edges: int, n_roots: str = "n_vertices", sampled: bool = False) -> DataFrame:
     def credited(work: _Work) -> Iterator[Columns]:
-        credit = edge_credits(work.src, work.dst, len(work.ids), work.roots, sampled=sampled, weights=work.weights)
+        options = {"sampled": sampled, "weights": work.weights, "copies": work.copies}
+        credit = edge_credits(work.src, work.dst, len(work.ids), work.roots, **options)
         yield work.ids.take(work.src), work.ids.take(work.dst), credit
 
     large = graph.where(f"n_edges > {task_edges}")
@@ -193,18 +215,19 @@ def _in_tasks(
         ids, src, dst = encode_edges(edges)
         roots = np.union1d(src[edges["from_root"].to_numpy()], dst[edges["to_root"].to_numpy()])
         own = roots[key["batch"] :: key["n_batches"]]
-        weights = np.empty(len(ids))
+        weights, copies = np.empty(len(ids)), np.empty(len(ids), np.int64)
         weights[src], weights[dst] = edges["src_weight"].to_numpy(), edges["dst_weight"].to_numpy()
-        return step(_Work(ids, src, dst, weights, own)) if own.size else iter(())
+        copies[src], copies[dst] = edges["src_copies"].to_numpy(), edges["dst_copies"].to_numpy()
+        return step(_Work(ids, src, dst, weights, copies, own)) if own.size else iter(())
 
     ends = f"{_is_root('src', n_roots)} AS from_root", f"{_is_root('dst', n_roots)} AS to_root"
-    copies = (
-        graph.where(f"n_edges <= {task_edges}")
+    batches = (
+        with_copies(graph.where(f"n_edges <= {task_edges}"))
         .selectExpr("*", *ends, f"ceil({n_roots} / {ROOTS_PER_TASK}) AS n_batches")
         .drop("n_vertices", "n_edges")
         .selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
     )
-    return map_groups(copies, ["component", "n_batches", "batch"], search, schema.format(id=type_of(graph, "src")))
+    return map_groups(batches, ["component", "n_batches", "batch"], search, schema.format(id=type_of(graph, "src")))
 
 
 def _waves(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:

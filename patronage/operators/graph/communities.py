@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.graph.build import arcs, vertices
+from patronage.operators.graph.build import arcs
+from patronage.operators.graph.twins import COPIES, with_copies
 from patronage.operators.prepare import distinct_keys
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
@@ -48,16 +49,24 @@ def propagate_labels(edges: DataFrame, steps: int = 10) -> DataFrame:
 
     In each step every vertex takes the commonest label among itself and its neighbours, the
     smallest on ties. Votes are counted before they are shuffled, so a hub costs one row per label.
+    In a contracted graph (:mod:`patronage.operators.graph.twins`), a cell's row holds for each of its vertices.
     """
-    edges = materialize(edges.select("src", "dst"))
-    voters = materialize(arcs(edges).union(vertices(edges).select("id", "id")))
-    labels = voters.where("id = neighbour").toDF("id", "community")
+    if steps < 1:
+        raise ValueError("steps must be at least 1.")
+    edges = materialize(with_copies(edges).select("src", "dst", *COPIES))
+    ties = edges.selectExpr("stack(2, src, dst, dst_copies, dst, src, src_copies) AS (id, neighbour, copies)")
+    own_votes = ties.select("neighbour", "neighbour", "copies").distinct()
+    voters = materialize(ties.where("id <> neighbour").union(own_votes))
+    cells = voters.where("id = neighbour")
+    labels = cells.select("id", "neighbour")
     for step in range(1, steps + 1):
-        votes = lookup(voters, labels.toDF("neighbour", "community"), "neighbour").groupBy("id", "community").count()
+        # Twins start with different labels, of which only the smallest can win. After that they vote alike.
+        tally = F.expr("count(*) AS count" if step == 1 else "sum(copies) AS count")
+        votes = lookup(voters, labels.toDF("neighbour", "community"), "neighbour").groupBy("id", "community").agg(tally)
         labels = votes.groupBy("id").agg(F.expr("min(struct(-count, community)).community AS community"))
         if step % _STEPS_PER_CUT == 0 or step == steps:
             labels = materialize(labels)
-    sizes = labels.groupBy("community").agg(F.expr("count(*) AS size"))
+    sizes = labels.join(cells, "id").groupBy("community").agg(F.expr("sum(copies) AS size"))
     return lookup(labels, sizes, "community").select("id", "community", "size")
 
 

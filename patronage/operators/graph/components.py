@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.graph.arrays import encode_edges, smallest_reachable
+from patronage.operators.graph.build import arcs
 from patronage.plans.groups import type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured
@@ -43,18 +44,25 @@ def connected_components(
     return name_by_smallest(compose_clusterings(passes), "component")
 
 
-def by_component(edges: DataFrame) -> DataFrame:
-    """The stored edges with their ``component`` and its ``n_vertices`` and ``n_edges``.
+def by_component(edges: DataFrame, *columns: str) -> DataFrame:
+    """The stored edges and their ``columns``, with their ``component`` and its ``n_vertices`` and ``n_edges``.
 
     Edges that already carry these are returned as they are, so operators can share one labelling.
     """
     if {"component", "n_vertices", "n_edges"} <= set(edges.columns):
         return edges
-    edges = materialize(edges.select("src", "dst"))
+    edges = materialize(edges.select("src", "dst", *columns))
     labelled = edges.join(connected_components(edges).toDF("src", "component", "n_vertices").hint("rebalance"), "src")
     return materialize(lookup(labelled, labelled.groupBy("component").agg(F.expr("count(*) AS n_edges")), "component"))
 
 
+def with_component_sizes(edges: DataFrame) -> DataFrame:
+    """Count ``n_vertices`` and ``n_edges`` anew for edges that know their ``component``."""
+    sizes = F.expr("count(DISTINCT id) AS n_vertices"), F.expr("count(*) DIV 2 AS n_edges")
+    counted = arcs(edges, "component").groupBy("component").agg(*sizes)
+    return lookup(edges.drop("n_vertices", "n_edges"), counted, "component")
+
+
 def compose_clusterings(levels: Sequence[DataFrame]) -> DataFrame:
     """Follow ``id, cluster`` tables, each of which may regroup the clusters of the one before."""
     composed = levels[-1]

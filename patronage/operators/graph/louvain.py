@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from patronage.operators.graph.arrays import encode_edges
 from patronage.operators.graph.build import arcs
 from patronage.operators.graph.components import by_component, compose_clusterings, name_by_smallest
+from patronage.operators.graph.twins import COPIES, N_EDGES, with_copies
 from patronage.plans.groups import Columns, map_groups, type_of
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, materialize_only, release
@@ -34,11 +35,16 @@ TASK_EDGES = 200_000
 
 
 def louvain(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``id, community, size``, a community being named after its smallest id."""
+    """``id, community, size``, a community being named after its smallest id.
+
+    A contracted graph (:mod:`patronage.operators.graph.twins`) is a first level that is already done. Its
+    cells stay whole, and ``size`` counts them.
+    """
     # Edges inside a merged vertex stay as a loop, so degrees can always be read off the links.
-    links = by_component(edges).selectExpr("component", "n_edges", "src", "dst", "1L AS weight")
+    links = by_component(with_copies(edges), *COPIES)
+    links = links.selectExpr("component", "n_edges", "src", "dst", f"{N_EDGES} AS weight")
     oversized = f"count_if(n_edges > {task_edges})"
-    total_degree, n_large = links.selectExpr("2 * count(*)", oversized).first()
+    total_degree, n_large = links.selectExpr("2 * nvl(sum(weight), 0)", oversized).first()
     levels = []
     while True:
         finished = _optimise_in_tasks(links.where(f"n_edges <= {task_edges}"), total_degree)

@@ -8,7 +8,7 @@ roots to search from and fewer edges to search through.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.graph.build import arcs
+from patronage.operators.graph.components import with_component_sizes
 from patronage.plans.joins import lookup
 from patronage.plans.lineage import materialize, materialize_measured, release
 
@@ -34,9 +34,7 @@ def peel_trees(graph: DataFrame) -> tuple[DataFrame, DataFrame]:
         release(earlier)
         if not 0 < n_left < (1 - MIN_PEELED_SHARE) * n_earlier:
             break
-    core = edges.where("betweenness IS NULL").drop("betweenness", "n_vertices")
-    sizes = F.expr("count(DISTINCT id) AS n_vertices"), F.expr("count(*) DIV 2 AS n_edges")
-    core = materialize(lookup(core, arcs(core, "component").groupBy("component").agg(*sizes), "component"))
+    core = materialize(with_component_sizes(edges.where("betweenness IS NULL").drop("betweenness")))
     return core, edges.where("betweenness IS NOT NULL").select("component", "src", "dst", "betweenness")
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from patronage.operators.graph.build import arcs
 from patronage.operators.graph.communities import with_modularity
 from patronage.operators.graph.components import connected_components
-from patronage.operators.jaccard import collapse_copies
+from patronage.operators.graph.twins import Contraction, with_cell_sizes, with_copies
+from patronage.operators.jaccard import collapse_copies, group_copies
 from patronage.operators.overlap import memberships, overlapping_pairs, quiet_overlaps
-from patronage.plans.joins import lookup
+from patronage.plans.joins import lookup, spread_join
 from patronage.plans.lineage import materialize, union_all
 
 # The edges between two groups of twins, or within one.
@@ -67,6 +68,29 @@ class QuotientGraph:
         parts = self.pairs, self.links.where("src <> dst"), stars
         return union_all(part.select("src", "dst", "shared") for part in parts)
 
+    def contracted(self) -> Contraction:
+        """The whole graph with a cell for all users of a class who have the same edges outside links, or none.
+
+        Links are spelt out between cells only, so their cost is that of the users whom other edges set apart.
+        """
+        listed = self._edges_outside_links()
+        if self.links.isEmpty():
+            no_members = listed.selectExpr("src AS id", "dst AS cell", "1L AS size").limit(0)
+            return Contraction(with_copies(listed), no_members)
+        ties = arcs(listed).join(self.twins, "id", "left_semi").selectExpr("id", "concat('user ', neighbour)")
+        traits = self.twins.selectExpr("id AS set_id", "concat('class ', twin_class) AS element").union(ties)
+        members = materialize(group_copies(traits).toDF("id", "cell", "size").where("size > 1"))
+        stood_for = members.where("id <> cell").select("id")
+
+        cells = materialize(self.twins.join(stood_for, "id", "left_anti"))
+        linked = spread_join(self.links.select("src", "dst"), cells.toDF("a", "src"), ["src"])
+        linked = spread_join(linked, cells.toDF("b", "dst"), ["dst"]).where("src <> dst OR a < b")
+        for end in ("src", "dst"):
+            listed = lookup(listed, stood_for.toDF(end), end, "left_anti")
+        loops = members.where("id = cell").selectExpr("id AS src", "id AS dst")
+        edges = union_all([linked.selectExpr("least(a, b) AS src", "greatest(a, b) AS dst"), listed, loops])
+        return Contraction(with_cell_sizes(edges, members), members)
+
     def degrees(self) -> DataFrame:
         """``id, degree`` of every user who has an edge."""
         both_ways = "stack(2, src, n_dst, dst, if(src = dst, -1, n_src)) AS (twin_class, n)"

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.graph.arrays import credit_weights
-from patronage.operators.graph.build import arcs
+from patronage.operators.graph.twins import with_copies
 from patronage.plans.joins import lookup, spread_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 
 def search_levels(edges: DataFrame, roots: DataFrame) -> list[DataFrame]:
-    """One table ``root, id, dist, paths`` per distance from ``roots`` (``id``); the last is empty."""
-    steps = arcs(edges)
+    """One table ``root, id, dist, paths`` per distance from ``roots`` (``id``); the last is empty.
+
+    In a contracted graph, ``paths`` lead from one vertex of the root's cell to one of the other.
+    """
+    both_ways = "stack(2, src, src_copies, dst, dst, dst_copies, src) AS (id, copies, neighbour)"
+    steps = with_copies(edges).selectExpr(both_ways)
     levels = [materialize(roots.selectExpr("id AS root", "id", "0 AS dist", "1D AS paths"))]
     while True:
         reached = (
             spread_join(levels[-1], steps, ["id"])
             .groupBy("root", F.col("neighbour").alias("id"))
-            .agg(F.lit(len(levels)).alias("dist"), F.expr("sum(paths) AS paths"))
+            .agg(F.lit(len(levels)).alias("dist"), F.expr(f"sum({_paths_onward(len(levels))}) AS paths"))
         )
         # In an undirected graph a step can only fall back by one level.
         level, n_reached = materialize_measured(reached.join(union_all(levels[-2:]), ["root", "id"], "left_anti"))
@@ -31,18 +35,25 @@ def credit_flows(edges: DataFrame, levels: list[DataFrame], sampled: bool = Fals
 
     As the far end of a path, a vertex counts as often as its ``src_weight`` or ``dst_weight`` says.
     """
-    steps = edges.selectExpr("stack(2, src, src_weight, dst, dst, dst_weight, src) AS (child, weight, parent)")
+    both_ways = "stack(2, src, src_weight, dst, dst_copies, dst, dst_weight, src, src_copies)"
+    steps = with_copies(edges).selectExpr(f"{both_ways} AS (child, weight, parent, copies)")
     flows = []
     received = levels[-1].selectExpr("root", "id", "0D AS received")
     for depth in range(max(len(levels) - 2, 1), 0, -1):
         own, share = credit_weights(depth, sampled)
         children = lookup(levels[depth], received, ["root", "id"], "left")
         children = children.selectExpr("root", "id AS child", "paths AS child_paths", "nvl(received, 0) AS received")
+        passed = f"{_paths_onward(depth)} * (double({own}) * weight + received) / child_paths"
         flow = materialize(
             spread_join(children, steps, ["child"])
             .join(levels[depth - 1].withColumnRenamed("id", "parent"), ["root", "parent"])
-            .selectExpr("root", "parent", "child", f"paths * (double({own}) * weight + received) / child_paths AS flow")
+            .selectExpr("root", "parent", "child", f"{passed} AS flow")
         )
         received = flow.groupBy("root", F.col("parent").alias("id")).agg(F.expr("sum(flow) AS received"))
         flows.append(flow.selectExpr("root", "parent", "child", f"double({share}) * flow AS credit"))
     return union_all(flows)
+
+
+def _paths_onward(depth: int) -> str:
+    """The paths that a cell passes to a vertex at ``depth``: through any of its copies, unless they start there."""
+    return "paths" if depth == 1 else "paths * copies"

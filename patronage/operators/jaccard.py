@@ -64,14 +64,19 @@ def similar_sets(
     )
 
 
+def group_copies(members: DataFrame) -> DataFrame:
+    """``set_id, original, n_copies``: for each set, the smallest id and the number of the sets identical to it."""
+    sets = members.groupBy("set_id").agg(fingerprint("element").alias("fingerprint"))
+    groups = sets.groupBy("fingerprint").agg(F.expr("min(set_id) AS original"), F.expr("count(*) AS n_copies"))
+    return lookup(sets, groups, "fingerprint").drop("fingerprint")
+
+
 def collapse_copies(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Let the smallest id stand for each group of identical sets.
 
     Returns ``set_id, original, n_copies`` for all sets, and the memberships of the originals.
     """
-    sets = members.groupBy("set_id").agg(fingerprint("element").alias("fingerprint"))
-    groups = sets.groupBy("fingerprint").agg(F.expr("min(set_id) AS original"), F.expr("count(*) AS n_copies"))
-    copies = materialize(lookup(sets, groups, "fingerprint").drop("fingerprint"))
+    copies = materialize(group_copies(members))
     return copies, materialize(members.join(copies.where("set_id = original"), "set_id", "left_semi"))
 
 

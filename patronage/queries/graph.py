@@ -70,7 +70,8 @@ def home_state_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Betweenness, closeness and eccentricity of every linked user."""
-    return centrality.vertex_centrality(user_graph_edges(spark, data_dir)).withColumnRenamed("id", "user_id")
+    graph = _quotient(spark, data_dir).contracted()
+    return graph.to_vertices(centrality.vertex_centrality(graph.edges)).withColumnRenamed("id", "user_id")
 
 
 def approx_edge_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,17 +126,17 @@ def community_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities after ten steps of label propagation."""
-    labelled = communities.propagate_labels(user_graph_edges(spark, data_dir))
-    return labelled.toDF("user_id", "community", "community_size")
+    graph = _quotient(spark, data_dir).contracted()
+    return graph.to_vertices(communities.propagate_labels(graph.edges)).toDF("user_id", "community", "community_size")
 
 
 def modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities from optimising modularity level by level, with the modularity reached."""
-    graph = components.by_component(user_graph_edges(spark, data_dir))
-    membership = louvain(graph)
-    scores = communities.modularity(graph, membership).select("community", "modularity")
-    return membership.join(scores, "community").selectExpr(
-        "id AS user_id", "community", "size AS community_size", "modularity"
+    graph = _quotient(spark, data_dir)
+    contraction = graph.contracted()
+    membership = contraction.to_vertices(louvain(contraction.edges))
+    return membership.join(graph.modularity(membership), "community").selectExpr(
+        "id AS user_id", "community", "n_members AS community_size", "modularity"
     )
 
 
