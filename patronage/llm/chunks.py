@@ -36,6 +36,11 @@ def _cuts(after: Iterable[int], before: str) -> np.ndarray:
 # Whether to cut between two bytes. A run of white space is never cut, and stays with the word after it.
 AT_SPACES = _cuts(set(range(256)) - _SPACE_ENDINGS, " ")
 AT_WORD_ENDS = _cuts(set(range(256)) - _SPACE_ENDINGS, whitespace) | _cuts(ascii_letters.encode(), ".,")
+_AT_LETTER_ENDS = AT_WORD_ENDS | _cuts(ascii_letters.encode(), "!#$%&*:;?")
+
+# In UTF-8, the accented letters of Latin-1 are this byte followed by one of those.
+_ACCENT_START = 0xC3
+_ACCENT_ENDINGS = [char.encode()[-1] for char in map(chr, range(0xC0, 0x100)) if char.isalpha()]
 
 
 class Chunks(NamedTuple):
@@ -46,23 +51,44 @@ class Chunks(NamedTuple):
     first: np.ndarray
 
 
-def split_chunks(texts: pa.Array, cuts: np.ndarray) -> Chunks:
+def split_chunks(texts: pa.Array, cuts: np.ndarray = AT_WORD_ENDS) -> Chunks:
     """Cut ``texts`` wherever the table ``cuts`` says so; a null or empty text has no chunks."""
     data, offsets = byte_layout(texts)
+    return _split(data, offsets, cuts, read_as=data)
+
+
+def split_after_letters(texts: pa.Array) -> Chunks:
+    """Cut at word ends, and also between any letter of Latin-1 and white space or a common sign.
+
+    By its last byte alone a letter like ``é`` might be white space, which would tie it to the next word
+    and make a new chunk of every such pair.
+    """
+    data, offsets = byte_layout(texts)
+    endings, unaccented = np.flatnonzero(data[:-1] == _ACCENT_START) + 1, data.copy()
+    unaccented[endings[np.isin(data[endings], _ACCENT_ENDINGS)]] = ord("a")
+    return _split(data, offsets, _AT_LETTER_ENDS, read_as=unaccented)
+
+
+def _split(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, read_as: np.ndarray) -> Chunks:
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_bound[1:-1] = cuts.ravel()[read_as[:-1].astype(np.uint16) << 8 | read_as[1:]]
     is_bound[offsets] = True
     bounds = np.flatnonzero(is_bound)
     coded = from_layout(data, bounds).dictionary_encode()
     return Chunks(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
 
 
-def encode_by_chunks(texts: pa.Array, encode: Callable[[bytes], bytes], remembered: list[pa.RecordBatch]) -> pa.Array:
+def encode_by_chunks(
+    texts: pa.Array,
+    encode: Callable[[bytes], bytes],
+    remembered: list[pa.RecordBatch],
+    split: Callable[[pa.Array], Chunks] = split_chunks,
+) -> pa.Array:
     """The ids of each text, from ``encode`` on those of its chunks that are not ``remembered`` yet.
 
     A full memory forgets its later half, as the chunks that came first are mostly the frequent ones.
     """
-    chunks = split_chunks(texts, AT_WORD_ENDS)
+    chunks = split(texts)
     distinct, known = chunks.distinct.cast(pa.binary()), pa.Table.from_batches(remembered, _REMEMBERED)
     places = pc.index_in(known["chunk"], distinct)
     known_ids, rows = known["ids"].filter(places.is_valid()), np.full(len(distinct), -1)
@@ -79,9 +105,9 @@ def encode_by_chunks(texts: pa.Array, encode: Callable[[bytes], bytes], remember
     return from_layout(data, offsets[chunks.first])
 
 
-def is_never_cut(strings: list[str]) -> bool:
+def is_never_cut(strings: list[str], split: Callable[[pa.Array], Chunks] = split_chunks) -> bool:
     """Whether :func:`encode_by_chunks` leaves each of ``strings``, such as special tokens, in one piece."""
-    return len(split_chunks(pa.array(strings, pa.string()), AT_WORD_ENDS).codes) == len(strings)
+    return len(split(pa.array(strings, pa.string())).codes) == len(strings)
 
 
 def tokenizer_file(name: str) -> Path:

@@ -14,9 +14,9 @@ from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from patronage.llm.batches import map_texts
-from patronage.llm.chunks import BYTE_CHARS, encode_by_chunks, is_never_cut
+from patronage.llm.chunks import BYTE_CHARS, encode_by_chunks, is_never_cut, split_after_letters
 
-_SAMPLE_TEXT = "Plain words,  it's 42 here.\nÜber\tall, naïve text. "
+_SAMPLE_TEXT = "Plain words,  it's 42 here.\nÜber\tall, naïve café text! Why? So: a*b. "
 _LATIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)")
 _LATIN_TEXT = "[\t\n\r -~¡-ſ]+"
 
@@ -39,7 +39,8 @@ def tokenize_documents(
 
     def encode_slice(batch: pa.RecordBatch) -> list[pa.Array]:
         own_tokenizer, ranks, remembered = shared.value
-        return [encode_by_chunks(batch["text"], _chunk_encoder(own_tokenizer, ranks, id_format), remembered)]
+        encode = _chunk_encoder(own_tokenizer, ranks, id_format)
+        return [encode_by_chunks(batch["text"], encode, remembered, split_after_letters)]
 
     end = struct.pack(f"<{id_format}", end_id)
     ended = map_texts(texts, encode_slice, "ids binary", keep).withColumn("ids", F.concat("ids", F.lit(end)))
@@ -50,9 +51,11 @@ def _read_tokenizer(path: str | Path) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), _chunk_encoder(tokenizer, None, "I"), []).to_pylist()
+    encode = _chunk_encoder(tokenizer, None, "I")
+    [by_chunks] = encode_by_chunks(pa.array([_SAMPLE_TEXT]), encode, [], split_after_letters).to_pylist()
     agrees = np.frombuffer(by_chunks, "<u4").tolist() == tokenizer.encode(_SAMPLE_TEXT, add_special_tokens=False).ids
-    if not agrees or not is_never_cut([token.content for token in tokenizer.get_added_tokens_decoder().values()]):
+    specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    if not agrees or not is_never_cut(specials, split_after_letters):
         raise ValueError(f"{path} does not encode words apart from each other.")
     return tokenizer
 

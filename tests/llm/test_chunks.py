@@ -1,7 +1,34 @@
+import numpy as np
 import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from patronage.llm import chunks
-from patronage.llm.chunks import encode_by_chunks
+from patronage.llm import chunks, tokenizing
+from patronage.llm.chunks import encode_by_chunks, split_after_letters, tokenizer_file
+
+# Letters and signs that end in the same byte as some white space, and what may stand around them.
+FRAGMENTS = [*"aZéèßàÀÅ×÷©Σİ中7 \n\t\x85\xa0\u2028\u0301!#$%&*:;?.,'", "'s", "'ll", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
+def encoders(request):
+    tokenizer = tokenizing._read_tokenizer(tokenizer_file(request.param))
+    return tokenizer, tokenizing._chunk_encoder(tokenizer, tokenizing._as_ranks(tokenizer), "I")
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=1000)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=8, max_size=30).map("".join))
+def test_cuts_after_letters_change_no_id(encoders, text):
+    tokenizer, encode = encoders
+    [ids] = encode_by_chunks(pa.array([text]), encode, [], split_after_letters).to_pylist()
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_an_accented_letter_ends_its_chunk():
+    found = split_after_letters(pa.array(["café groß, wow!! 2×!", None, ""]))
+    assert [chunk.decode() for chunk in found.distinct.to_pylist()] == ["café", " groß", ",", " wow", "!!", " 2×!"]
+    assert found.first.tolist() == [0, 6, 6, 6]
 
 
 def test_a_remembered_chunk_is_not_encoded_again():
