@@ -108,8 +108,15 @@ def test_hanging_trees_are_scored_without_being_searched(spark, task_edges, monk
     assert_rows(cores, [(src, dst, weights[src], weights[dst], 4, 4) for src, dst in SQUARE])
 
 
-def test_stored_bytes_do_not_grow_with_the_waves(spark, monkeypatch):
-    clique, stored_bytes = list(combinations("abcdefghijklmnopqrstuvwx", 2)), []
+@pytest.mark.parametrize("has_twins", [True, False], ids=["uncontracted clique", "clique without a matching"])
+def test_stored_bytes_do_not_grow_with_the_waves(spark, monkeypatch, has_twins):
+    names = "abcdefghijklmnopqrstuvwx"
+    clique, score, stored_bytes = list(combinations(names, 2)), 1.0, []
+    if has_twins:
+        # Contracted, a clique is one vertex and needs no waves at all.
+        monkeypatch.setattr(centrality, "contract_twins", lambda core: None)
+    else:
+        clique, score = sorted(set(clique) - set(zip(names[::2], names[1::2]))), 1 + 2 / (len(names) - 2)
 
     def measuring(*arguments):
         flows = credit_flows(*arguments)
@@ -122,7 +129,7 @@ def test_stored_bytes_do_not_grow_with_the_waves(spark, monkeypatch):
     graph = by_component(frame(spark, EDGES, clique))
     with scratch_scope(spark):
         outer_folder = scratch_folder(spark)
-        assert_rows(centrality.edge_betweenness(graph, 3).drop("component"), [(*edge, 1.0) for edge in clique])
+        assert_rows(centrality.edge_betweenness(graph, 3).drop("component"), [(*edge, score) for edge in clique])
         assert len(stored_tables(spark)) == 4
     assert len(stored_bytes) == 5 and max(stored_bytes[2:]) < 1.25 * stored_bytes[1]
 
