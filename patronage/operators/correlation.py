@@ -4,13 +4,22 @@ Input has one rating per user and business. Both series are centred on their mea
 co-rated entries alone, and ``pearson`` is null when either has no variance.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.numeric import pearson
+from patronage.functions.sparse import common_members, in_steps, pair_keys, reach, reached
 from patronage.operators.overlap import most_popular, overlapping_pairs, with_popularity
+from patronage.plans.groups import Columns
 from patronage.plans.joins import lookup, probe_join, spread_join, triangle_join
 from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.tiles import Block, map_tiles
+
+# Tiles shuffle every rating several times. Requests that join fewer rows than this for each rating do without them.
+JOINED_PER_RATING = 3
 
 # A tail of up to this many elements travels with every row of the pairing join; a longer one is looked up.
 CARRIED_TAIL = 4
@@ -24,6 +33,7 @@ _TERMS = {
     "sum_yy": "{y} * {y}",
     "sum_xy": "{x} * {y}",
 }
+_NO_SUMS = [f"0{'L' if name == 'n_common' else 'D'} AS {name}" for name in _TERMS]
 
 
 def user_similarity(ratings: DataFrame, min_common: int = 2) -> DataFrame:
@@ -97,8 +107,74 @@ def correlate_with_rated(ratings: DataFrame, asked: DataFrame) -> DataFrame:
     return found.selectExpr(*ids, "n_common", "pearson AS weight", "value AS stars")
 
 
+def compare_with_holders(series: DataFrame, asked: DataFrame, min_common: int) -> DataFrame:
+    """For each distinct ``a, element`` asked, the holders ``b`` of the element that share ``min_common`` with ``a``.
+
+    Adds ``size_a``, ``size_b``, the statistics of :func:`correlated_pairs` and, from the holder's row of
+    ``series``, its ``value`` and any further numbers. A set may be its own holder; an unknown one has none.
+    Each pair is finished in one task (see :mod:`patronage.plans.tiles`), so none is shuffled.
+    """
+    values = [name for name in series.columns if name not in ("set_id", "element")]
+
+    def compare(left: Block, right: Block) -> Iterator[Columns]:
+        for requests, places in _holders_in_tile(left, right, min_common):
+            a, b = left.asked.owner[requests], right.held.owner[places]
+            _, firsts, pairs = np.unique(pair_keys(a, b), return_index=True, return_inverse=True)
+            sums = _sums_in_tile(left, a[firsts], right, b[firsts])
+            kept = sums[0][pairs] >= min_common
+            a, b, requests, places, pairs = (column[kept] for column in (a, b, requests, places, pairs))
+            ids = left.ids.take(a), left.asked.ids.take(requests), right.ids.take(b)
+            held = (right.values[name][places] for name in values)
+            yield *ids, left.size[a], right.size[b], *held, *(column[pairs] for column in sums)
+
+    described = "set_id AS a", "element", "set_id AS b", "0L AS size_a", "0L AS size_b", *values
+    schema = series.selectExpr(*described, *_NO_SUMS).schema
+    sums = map_tiles(series, compare, schema, asked.withColumnRenamed("a", "set_id"), min_size=max(min_common, 1))
+    return sums.select(*schema.names[: len(described)], *_statistics())
+
+
+def _holders_in_tile(left: Block, right: Block, min_common: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Requests of ``left`` with the places in ``right`` that hold their element, as in :func:`_needed_holders`."""
+    asked, own, holders = left.asked, left.held, right.held.inverted()
+    heads = own.where(own.n_later() >= min_common - 1)
+    popularity, n_reached = holders.lengths[asked.member], reach(heads, holders)[asked.owner]
+    is_hot = (popularity > n_reached) & (min_common > 0)
+
+    def held_by(requests: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, places = right.held.find(sets, asked.member[requests])
+        return requests[found], places
+
+    for requests in in_steps(popularity * ~is_hot):
+        at, places = holders.expand(asked.member[requests])
+        yield held_by(requests[at], holders.member[places])
+    for requests in in_steps(n_reached * is_hot):
+        at, sets, _ = reached(heads, asked.owner[requests], holders)
+        yield held_by(requests[at], sets)
+
+
+def _sums_in_tile(left: Block, a: np.ndarray, right: Block, b: np.ndarray) -> list[np.ndarray]:
+    """The six sums of each pair, in the order of ``_TERMS``."""
+    sums = [np.zeros(len(a), np.int64), *np.zeros((len(_TERMS) - 1, len(a)))]
+    for pairs, in_left, in_right in common_members(left.held, a, right.held, b):
+        x, y = left.values["value"][in_left].astype(float), right.values["value"][in_right].astype(float)
+        for total, term in zip(sums, (1, x, y, x * x, y * y, x * y)):
+            np.add.at(total, pairs, term)
+    return sums
+
+
+def _joins_few_rows(series: DataFrame, asked: DataFrame) -> bool:
+    """Whether the elements of each asked set, once for every holder that it is compared with, are few."""
+    sized = lookup(asked, series.groupBy(F.col("set_id").alias("a")).agg(F.expr("count(*) AS size")), "a")
+    sized = lookup(sized, series.groupBy("element").agg(F.expr("count(*) AS popularity")), "element")
+    [(n_joined,)] = sized.selectExpr("nvl(sum(double(size) * popularity), 0)").collect()
+    return n_joined < JOINED_PER_RATING * series.count()
+
+
 def _correlate_with_holders(series: DataFrame, asked: DataFrame) -> DataFrame:
     """For each asked ``a, element``, the sets ``b`` that hold the element and have a correlation with ``a``."""
+    asked = materialize(asked)
+    if not _joins_few_rows(series, asked):
+        return compare_with_holders(series, asked, min_common=2).where("pearson IS NOT NULL")
     holders = materialize(_needed_holders(series, asked))
     correlations = _correlate(series, holders.select("a", "b").distinct())
     return lookup(holders, correlations.where("pearson IS NOT NULL"), ["a", "b"])
@@ -173,5 +249,5 @@ def _sums() -> list[Column]:
 
 
 def _statistics() -> list[Column]:
-    means = [F.expr("sum_x / n_common AS mean_a"), F.expr("sum_y / n_common AS mean_b")]
+    means = [F.expr("try_divide(sum_x, n_common) AS mean_a"), F.expr("try_divide(sum_y, n_common) AS mean_b")]
     return [F.col("n_common"), pearson(*_TERMS).alias("pearson"), *means]

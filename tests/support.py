@@ -1,8 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from contextlib import contextmanager, nullcontext, suppress
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patronage.plans import lineage
 from patronage.plans.lineage import scratch_path
 from patronage.sources.store import AppendTable
 from patronage.sources.tables import SCHEMAS
@@ -44,6 +45,30 @@ def stored_tables(spark: SparkSession) -> list[Path]:
     return list(scratch_folder(spark).iterdir())
 
 
+def shuffled_megabytes(spark: SparkSession, build: Callable[[], DataFrame]) -> tuple[DataFrame, float]:
+    """The stored result of ``build``, and the size of the shuffle files written on the way to it."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, sizes, store = files(), {}, lineage._store
+
+    def measuring(*arguments) -> DataFrame:
+        stored = store(*arguments)
+        for file in files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lineage, "_freeing_shuffle_files", nullcontext)
+        patch.setattr(lineage, "_store", measuring)
+        result = lineage.materialize(build())
+    assert sizes
+    return result, sum(sizes.values()) / 1e6
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
