@@ -95,16 +95,16 @@ def correlate_with_raters(ratings: DataFrame, asked: DataFrame) -> DataFrame:
     return found.selectExpr(*ids, "n_common", "pearson AS weight", "value - mean_b AS deviation")
 
 
-def correlate_with_rated(ratings: DataFrame, asked: DataFrame) -> DataFrame:
+def correlate_with_rated(ratings: DataFrame, asked: DataFrame, *numbers: str) -> DataFrame:
     """For each distinct ``user_id, business_id`` asked, the user's businesses that correlate with that one.
 
     Adds ``neighbour_id``, which may be the business itself, ``n_common``, the correlation as ``weight``,
-    and the ``stars`` that the user gave the neighbour.
+    and the ``stars`` that the user gave the neighbour, with any further columns of ``numbers`` from that rating.
     """
-    series = ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value")
+    series = ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value", *numbers)
     found = _correlate_with_holders(series, asked.selectExpr("business_id AS a", "user_id AS element"))
     ids = "element AS user_id", "a AS business_id", "b AS neighbour_id"
-    return found.selectExpr(*ids, "n_common", "pearson AS weight", "value AS stars")
+    return found.selectExpr(*ids, "n_common", "pearson AS weight", "value AS stars", *numbers)
 
 
 def compare_with_holders(series: DataFrame, asked: DataFrame, min_common: int) -> DataFrame:

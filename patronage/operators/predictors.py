@@ -83,11 +83,10 @@ def predict_item_based(ratings: DataFrame, requests: DataFrame, default_weight:
     """
     summed = materialize(ratings.groupBy(PAIR).agg(F.expr("sum(stars) AS stars"), F.expr("count(*) AS n")))
     asked = distinct_keys(requests, *PAIR)
-    correlated = correlate_with_rated(summed, asked).where("weight <> 0 AND neighbour_id <> business_id")
-    itself = asked.selectExpr(*PAIR, "business_id AS neighbour_id", "0D AS weight")
+    correlated = correlate_with_rated(summed, asked, "n").where("weight <> 0 AND neighbour_id <> business_id")
+    itself = summed.join(asked, PAIR, "left_semi").selectExpr(*PAIR, "stars", "n", "0D AS weight")
     sums = (
         itself.union(correlated.select(itself.columns))
-        .join(summed.withColumnRenamed("business_id", "neighbour_id"), ["user_id", "neighbour_id"])
         .groupBy(PAIR)
         .agg(
             F.expr("sum(n * stars * weight) AS joined_weighted"),

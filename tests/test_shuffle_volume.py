@@ -25,3 +25,9 @@ def test_top_neighbours_are_found_without_shuffling_common_raters(spark, town):
     predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_from_top_neighbours(*town))
     assert predicted.where("n_neighbours = 10").count() == 120 * 40
     assert megabytes < 15
+
+
+def test_item_based_predictions_shuffle_no_neighbours(spark, town):
+    predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_item_based(*town))
+    assert predicted.count() == 120 * 40
+    assert megabytes < 8
