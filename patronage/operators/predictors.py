@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import TIE_DECIMALS, clamp, highest_first
 from patronage.functions.sets import jaccard_index
-from patronage.operators.correlation import correlate_businesses, correlate_with_rated, correlate_with_raters
+from patronage.operators.correlation import (
+    compare_with_holders,
+    correlate_businesses,
+    correlate_with_rated,
+    correlate_with_raters,
+)
 from patronage.operators.jaccard import with_hot_overlap, with_hot_patterns
 from patronage.operators.overlap import CROWDED
 from patronage.operators.prepare import PAIR, distinct_keys
 from patronage.plans.joins import lookup, matching, spread_join, triangle_join
-from patronage.plans.lineage import materialize, union_all
+from patronage.plans.lineage import materialize, materialize_measured, union_all
 from patronage.plans.ranking import top_k
 
 # Predictions when nothing is known, the weight of an uncorrelated business, and the rating scale.
@@ -146,23 +151,48 @@ def predict_from_top_neighbours(ratings: DataFrame, requests: DataFrame, k: int
 def predict_by_overlap(ratings: DataFrame, requests: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """The mean of the user's other ratings weighted by Jaccard overlap of raters, else the baseline.
 
-    Adds ``n_neighbours`` too. ``ratings`` has one row per pair. A user who rated nearly everything
-    makes all businesses overlap. That part of a weight depends only on two sizes and patterns of hot
-    users, so it is summed per size and pattern; pairs that share an ordinary user then correct it.
+    Adds ``n_neighbours`` too. ``ratings`` has one row per pair. A request is compared with each of its
+    user's businesses, unless that user has more than ``crowded`` of both requests and businesses.
+    """
+    ratings, asked = materialize(ratings), materialize(distinct_keys(requests, *PAIR))
+    asking, rating = (rows.groupBy("user_id").count().where(f"count > {crowded}") for rows in (asked, ratings))
+    busy, n_busy = materialize_measured(asking.join(rating, "user_id", "left_semi"))
+    terms = []
+    if n_busy:
+        terms.append(_overlaps_by_pattern(ratings, asked.join(busy, "user_id", "left_semi"), crowded))
+        asked = materialize(asked.join(busy, "user_id", "left_anti"))
+    overlaps = _other_businesses(ratings, asked, 1).withColumn("weight", jaccard_index("n_common", "size_a", "size_b"))
+    terms.append(overlaps.selectExpr(*PAIR, "1 AS n", "weight", "weight * stars AS weighted"))
+    return _weighted_mean(ratings, requests, union_all(terms))
+
+
+def _other_businesses(ratings: DataFrame, asked: DataFrame, min_common: int) -> DataFrame:
+    """Each asked pair compared with those other businesses of its user that share ``min_common`` raters with it."""
+    series = ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars AS value")
+    compared = compare_with_holders(series, asked.selectExpr("business_id AS a", "user_id AS element"), min_common)
+    names = {"element": "user_id", "a": "business_id", "b": "neighbour_id", "value": "stars"}
+    return compared.where("a <> b").withColumnsRenamed(names)
+
+
+def _overlaps_by_pattern(ratings: DataFrame, asked: DataFrame, crowded: int) -> DataFrame:
+    """The terms ``n, weight, weighted`` of each asked pair, without listing all businesses of its user.
+
+    A user who rated nearly everything makes all businesses overlap. That part of a weight depends only on
+    two sizes and patterns of hot users, so it is summed per size and pattern; pairs that share an ordinary
+    user then correct it.
     """
     rows = with_hot_patterns(ratings.selectExpr("business_id AS set_id", "user_id AS element", "stars"), crowded)
     rated = rows.withColumnsRenamed({"element": "user_id", "set_id": "business_id", "pattern": "pattern_b"})
     rated = rated.drop("fingerprint")
     businesses = rated.selectExpr("business_id", "size AS own_size", "pattern_b AS pattern_a").distinct()
-    asked = materialize(lookup(distinct_keys(requests, *PAIR), businesses, "business_id"))
+    asked = materialize(lookup(asked, businesses, "business_id"))
 
     terms = with_hot_overlap(union_all([_by_hot_users(rated, asked), _by_ordinary_users(rated, asked)], pad=True), rows)
     terms = terms.withColumn("n_shared", F.expr("if(is_itself, 0, n_hot + n_ordinary)"))
     by_hot_users, by_all_users = (jaccard_index(shared, "size", "own_size") for shared in ("n_hot", "n_shared"))
     n = F.expr("if(n_shared IS NULL, n_alike * int(n_hot > 0), int(n_shared > 0) - int(n_hot > 0))")
     terms = terms.withColumns({"n": n, "overlap": F.nvl(by_all_users - by_hot_users, by_hot_users)})
-    terms = terms.selectExpr(*PAIR, "n", "overlap * nvl(n_alike, 1) AS weight", "overlap * stars AS weighted")
-    return _weighted_mean(rated, requests, terms)
+    return terms.selectExpr(*PAIR, "n", "overlap * nvl(n_alike, 1) AS weight", "overlap * stars AS weighted")
 
 
 def _by_hot_users(rated: DataFrame, asked: DataFrame) -> DataFrame:

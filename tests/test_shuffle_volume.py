@@ -31,3 +31,9 @@ def test_item_based_predictions_shuffle_no_neighbours(spark, town):
     predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_item_based(*town))
     assert predicted.count() == 120 * 40
     assert megabytes < 8
+
+
+def test_overlap_predictions_shuffle_no_neighbours(spark, town):
+    predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_by_overlap(*town))
+    assert predicted.where("n_neighbours = 80").count() == 120 * 40
+    assert megabytes < 6
