@@ -9,12 +9,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import TIE_DECIMALS, clamp, highest_first
 from patronage.functions.sets import jaccard_index
-from patronage.operators.correlation import (
-    compare_with_holders,
-    correlate_businesses,
-    correlate_with_rated,
-    correlate_with_raters,
-)
+from patronage.operators.correlation import compare_with_holders, correlate_with_rated, correlate_with_raters
 from patronage.operators.jaccard import with_hot_overlap, with_hot_patterns
 from patronage.operators.overlap import CROWDED
 from patronage.operators.prepare import PAIR, distinct_keys
@@ -120,20 +115,9 @@ def item_neighbours(ratings: DataFrame, requests: DataFrame, default_weight: flo
     There is a row for every other business that the user rated, if the requested one has a rating.
     ``ratings`` has one row per pair.
     """
-    ratings = materialize(ratings)
-    asked = matching(distinct_keys(requests, *PAIR), ratings, "business_id")
-    listed = materialize(
-        spread_join(asked, ratings.withColumnRenamed("business_id", "neighbour_id"), ["user_id"])
-        .where("business_id <> neighbour_id")
-    ).selectExpr("*", "least(business_id, neighbour_id) AS a", "greatest(business_id, neighbour_id) AS b")
-    correlations = correlate_businesses(ratings, listed.select("a", "b").distinct())
-    return lookup(listed, correlations, ["a", "b"], "left").selectExpr(
-        *PAIR,
-        "neighbour_id",
-        "stars",
-        "nvl(n_common, 0) AS n_common",
-        f"nvl(nullif(pearson, 0), double({default_weight})) AS weight",
-    )
+    listed = _other_businesses(materialize(ratings), materialize(distinct_keys(requests, *PAIR)), min_common=0)
+    weight = f"nvl(nullif(pearson, 0), double({default_weight})) AS weight"
+    return listed.selectExpr(*PAIR, "neighbour_id", "stars", "n_common", weight)
 
 
 def predict_from_top_neighbours(ratings: DataFrame, requests: DataFrame, k: int = 10, min_common: int = 3) -> DataFrame:

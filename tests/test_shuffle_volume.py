@@ -37,3 +37,9 @@ def test_overlap_predictions_shuffle_no_neighbours(spark, town):
     predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_by_overlap(*town))
     assert predicted.where("n_neighbours = 80").count() == 120 * 40
     assert megabytes < 6
+
+
+def test_listed_neighbours_are_never_shuffled(spark, town):
+    listed, megabytes = shuffled_megabytes(spark, lambda: predictors.item_neighbours(*town))
+    assert listed.where("n_common = 40").count() == 120 * 40 * 80
+    assert megabytes < 6
