@@ -17,6 +17,11 @@ class Lists:
         self.starts = self.lengths.cumsum() - self.lengths
         self._keys = np.append(pair_keys(owner, member), np.iinfo(np.int64).max)
 
+    @classmethod
+    def of(cls, owner: np.ndarray, member: np.ndarray, shape: tuple[int, int]) -> "Lists":
+        """The lists of entries given in any order."""
+        return cls(*_split(np.sort(pair_keys(owner, member))), shape)
+
     def where(self, kept: np.ndarray) -> "Lists":
         """The entries at the places marked in ``kept``."""
         return Lists(self.owner[kept], self.member[kept], self.shape)
@@ -27,7 +32,7 @@ class Lists:
 
     def inverted(self) -> "Lists":
         """The owners of each member."""
-        return Lists(*_split(np.sort(pair_keys(self.member, self.owner))), self.shape[::-1])
+        return Lists.of(self.member, self.owner, self.shape[::-1])
 
     def expand(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every entry of each of ``owners``, the index into ``owners`` and the entry's place."""

@@ -2,14 +2,16 @@
 
 import pytest
 
-from patronage.operators import predictors
+from patronage.operators import predictors, score_index
+from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
 from tests.support import shuffled_megabytes
 
 
 @pytest.fixture(autouse=True)
-def without_broadcasts(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def eight_cores_without_broadcasts(spark, configure, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.leafNodeDefaultParallelism": "8"})
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +45,14 @@ def test_listed_neighbours_are_never_shuffled(spark, town):
     listed, megabytes = shuffled_megabytes(spark, lambda: predictors.item_neighbours(*town))
     assert listed.where("n_common = 40").count() == 120 * 40 * 80
     assert megabytes < 6
+
+
+def test_a_vector_travels_once_for_all_the_lists_that_its_user_opens(spark):
+    """Vectors without any structure make each of 12,000 users open most of the 31 lists."""
+    factors = "transform(sequence(1, 32), axis -> xxhash64(id, axis) / 1E19) AS factors"
+    vectors = spark.range(13_000).selectExpr("if(id < 12000, 'user', 'business') AS kind", "id", factors)
+    model = FactorModel(materialize(vectors), 32, 0.1)
+    visits = spark.range(12_000).selectExpr("id AS user_id", "id % 1000 + 12000 AS business_id")
+    picks, megabytes = shuffled_megabytes(spark, lambda: score_index.indexed_top_scores(model, visits, 10, 0.95))
+    assert picks.where("business_id <> user_id % 1000 + 12000").count() == 12_000 * 10
+    assert megabytes < 40
