@@ -2,10 +2,11 @@
 
 import pytest
 
+from patronage.jobs.predictions import compare_predictors
 from patronage.operators import predictors, score_index
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
-from tests.support import shuffled_megabytes
+from tests.support import shuffled_megabytes, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -56,3 +57,12 @@ def test_a_vector_travels_once_for_all_the_lists_that_its_user_opens(spark):
     picks, megabytes = shuffled_megabytes(spark, lambda: score_index.indexed_top_scores(model, visits, 10, 0.95))
     assert picks.where("business_id <> user_id % 1000 + 12000").count() == 12_000 * 10
     assert megabytes < 40
+
+
+def test_comparing_predictors_shuffles_no_neighbours(spark, town, tmp_path):
+    ratings, requests = (rows.collect() for rows in town)
+    train = write_files(tmp_path / "train", (",".join(map(str, rating)) for rating in ratings))
+    validation = write_files(tmp_path / "validation", (f"{user},{business},3" for user, business in requests))
+    errors, megabytes = shuffled_megabytes(spark, lambda: compare_predictors(spark, train, validation))
+    assert [row.n_scored for row in errors.collect()] == [120 * 40] * 4
+    assert megabytes < 25
