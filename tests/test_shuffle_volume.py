@@ -3,7 +3,7 @@
 import pytest
 
 from patronage.jobs.predictions import compare_predictors
-from patronage.operators import predictors, score_index
+from patronage.operators import correlation, predictors, score_index
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
 from tests.support import shuffled_megabytes, write_files
@@ -66,3 +66,9 @@ def test_comparing_predictors_shuffles_no_neighbours(spark, town, tmp_path):
     errors, megabytes = shuffled_megabytes(spark, lambda: compare_predictors(spark, train, validation))
     assert [row.n_scored for row in errors.collect()] == [120 * 40] * 4
     assert megabytes < 25
+
+
+def test_requested_correlations_are_never_shuffled(spark, town):
+    listed, megabytes = shuffled_megabytes(spark, lambda: correlation.correlate_with_raters(*town))
+    assert listed.where("n_common = 40").count() == 120 * 40 * 80
+    assert megabytes < 6
