@@ -72,3 +72,9 @@ def test_requested_correlations_are_never_shuffled(spark, town):
     listed, megabytes = shuffled_megabytes(spark, lambda: correlation.correlate_with_raters(*town))
     assert listed.where("n_common = 40").count() == 120 * 40 * 80
     assert megabytes < 6
+
+
+def test_user_based_predictions_shuffle_no_neighbours(spark, town):
+    predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_user_based(*town))
+    assert predicted.count() == 120 * 40
+    assert megabytes < 6
