@@ -9,6 +9,7 @@ one of the two. A small delivery therefore opens the few files around its own id
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,42 @@ from patronage.sources.store import AppendTable, KeyedTable
 # Compacting rewrites all visits, so it waits until listing the writes becomes a cost of its own.
 _MAX_HISTORY_WRITES = 256
 
-# Gives all visits, old and new, whose value in the named column occurs in the frame.
-_VisitFinder = Callable[[DataFrame, str], DataFrame]
+# A delivery that adds this share of the stored visits touches so much that searching around it saves nothing.
+_LARGE_DELIVERY = 0.05
+
+
+class _Visits(NamedTuple):
+    """The stored visits and the ``fresh`` ones. After a large delivery, every search gives all of them."""
+
+    history: AppendTable
+    fresh: DataFrame
+    is_large: bool
+
+    def to_businesses(self, businesses: DataFrame) -> DataFrame:
+        """At least all visits to ``businesses``."""
+        return self._all() if self.is_large else self._matching(businesses, "business_id")
+
+    def to_overlapping_businesses(self, businesses: DataFrame) -> DataFrame:
+        """At least all visits to the businesses that share a visitor with any of ``businesses``."""
+        if self.is_large:
+            return self._all()
+        return self._to_businesses_of(materialize(self.to_businesses(businesses)))
+
+    def around_fresh(self) -> DataFrame:
+        """At least the visits that visitors of a newly visited business made to those of users with a new visit."""
+        if self.is_large:
+            return self._all()
+        visitors = materialize(self.to_businesses(self.fresh).select("user_id").distinct())
+        return self._to_businesses_of(self.fresh).join(visitors, "user_id", "left_semi")
+
+    def _to_businesses_of(self, users: DataFrame) -> DataFrame:
+        return self.to_businesses(materialize(self._matching(users, "user_id").select("business_id").distinct()))
+
+    def _matching(self, others: DataFrame, column: str) -> DataFrame:
+        return self.history.find(others, column).unionByName(matching(self.fresh, others, column))
+
+    def _all(self) -> DataFrame:
+        return self.history.read().unionByName(self.fresh)
 
 
 def frequent_set_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -83,11 +118,11 @@ def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
     """
     table = frequent_set_table(visits.sparkSession, path)
 
-    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
+    def update(fresh: DataFrame, known: _Visits) -> None:
         if table.version() < 0:
             table.upsert(frequent_business_sets(fresh, support))
         else:
-            nearby = materialize(_as_baskets(_around_new_visits(visits_of, fresh)))
+            nearby = materialize(_as_baskets(known.around_fresh()))
             table.upsert(itemsets_raised_by(_as_baskets(fresh), nearby, support))
 
     _apply_new_visits(visits, path, update)
@@ -97,9 +132,9 @@ def update_similar_businesses(visits: DataFrame, path: str, threshold: float = 0
     """Insert, update and delete the similar pairs that involve a business with a new visitor."""
     table = similar_pair_table(visits.sparkSession, path)
 
-    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
+    def update(fresh: DataFrame, known: _Visits) -> None:
         touched = fresh.select("business_id").distinct()
-        nearby = _businesses_of_users(visits_of, materialize(visits_of(touched, "business_id")))
+        nearby = known.to_overlapping_businesses(touched)
         members = materialize(nearby.selectExpr("business_id AS set_id", "user_id AS element"))
         current = similar_sets(members, threshold, touched).drop("n_shared").toDF(*table.columns)
         stored = union_all(table.find(touched.toDF(end), end) for end in table.key).distinct()
@@ -114,8 +149,8 @@ def update_user_graph(visits: DataFrame, path: str, min_shared: int) -> None:
     """Add and reweigh the edges between users with a new visit and the visitors of newly visited businesses."""
     table = edge_table(visits.sparkSession, path)
 
-    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
-        table.upsert(cooccurrence_edges(_around_new_visits(visits_of, fresh), min_shared, fresh.select("user_id")))
+    def update(fresh: DataFrame, known: _Visits) -> None:
+        table.upsert(cooccurrence_edges(known.around_fresh(), min_shared, fresh.select("user_id")))
 
     _apply_new_visits(visits, path, update)
 
@@ -125,40 +160,25 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
     table = support_table(visits.sparkSession, path)
     members = watched_itemsets(watched_sets).selectExpr("*", "explode(items) AS business_id")
 
-    def update(fresh: DataFrame, visits_of: _VisitFinder) -> None:
+    def update(fresh: DataFrame, known: _Visits) -> None:
         touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
-        relevant = materialize(visits_of(touched.selectExpr("explode(items) AS business_id"), "business_id"))
+        relevant = materialize(known.to_businesses(touched.selectExpr("explode(items) AS business_id")))
         table.upsert(with_support(touched, _as_baskets(relevant)))
 
     _apply_new_visits(visits, path, update)
 
 
-def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame, _VisitFinder], None]) -> None:
+def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame, _Visits], None]) -> None:
     """Call ``update`` with the pairs not seen before, if there are any, and with a way to look up all pairs."""
     history = AppendTable(visits.sparkSession, f"{path}/visits", "user_id string, business_id string", found_by=PAIR)
     delivered = distinct_keys(visits, *PAIR)
     seen = history.find(delivered, "user_id").join(delivered, PAIR, "left_semi")
     fresh, n_fresh = materialize_measured(delivered.join(seen, PAIR, "left_anti"))
-
-    def visits_of(others: DataFrame, column: str) -> DataFrame:
-        return history.find(others, column).unionByName(matching(fresh, others, column))
-
     if n_fresh:
-        update(fresh, visits_of)
+        update(fresh, _Visits(history, fresh, is_large=n_fresh >= _LARGE_DELIVERY * history.capacity()))
         history.append(fresh)
         history.compact(_MAX_HISTORY_WRITES)
 
 
-def _businesses_of_users(visits_of: _VisitFinder, users: DataFrame) -> DataFrame:
-    """All visits to the businesses that any of ``users`` has been to."""
-    return visits_of(materialize(visits_of(users, "user_id").select("business_id").distinct()), "business_id")
-
-
-def _around_new_visits(visits_of: _VisitFinder, fresh: DataFrame) -> DataFrame:
-    """The visits that visitors of a newly visited business made to the businesses of users with a new visit."""
-    visitors = materialize(visits_of(fresh, "business_id").select("user_id").distinct())
-    return _businesses_of_users(visits_of, fresh).join(visitors, "user_id", "left_semi")
-
-
 def _as_baskets(visits: DataFrame) -> DataFrame:
     return visits.selectExpr("user_id AS basket", "business_id AS item")

@@ -16,12 +16,16 @@ from patronage.operators.overlap import overlapping_pairs
 from patronage.operators.prepare import active_pairs, as_interactions, distinct_keys
 from patronage.operators.support import with_support
 from patronage.plans.groups import Columns, in_columns, map_groups, type_of
-from patronage.plans.joins import matching, pairs_within, probe_join, triangle_join
+from patronage.plans.joins import lookup, pairs_within, probe_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 # A branch of the search with at most this many rows is finished inside one task.
 TASK_ROWS = 200_000
 
+# In a refresh, a row's ``change`` says that it is fresh or that its basket has a fresh row, and is 0 otherwise.
+# A set has the highest change among its rows in the baskets that hold all of it.
+_FRESH, _TOUCHED = 2, 1
+
 
 def basket_rows(df: DataFrame, basket: str, item: str, scope: Sequence[str] = ()) -> DataFrame:
     """Columns of ``df`` as distinct, non-null ``scope..., basket, item`` rows, stored for repeated use."""
@@ -66,7 +70,7 @@ def frequent_items(baskets: DataFrame, support: float) -> DataFrame:
 
 def frequent_pairs(baskets: DataFrame, support: float) -> DataFrame:
     """``items, size, support`` of the frequent pairs."""
-    return _as_itemsets(_pairs(baskets, whole_support(support)), ["a", "b"])
+    return _as_itemsets(_pairs(baskets.select("basket", "item"), whole_support(support)), ["a", "b"])
 
 
 def frequent_itemsets(
@@ -74,24 +78,20 @@ def frequent_itemsets(
 ) -> DataFrame:
     """``scope..., items, size, support`` of all frequent sets; each value of ``scope`` is mined on its own."""
     needed = whole_support(support)
-    return _search(baskets.withColumn("needed", F.lit(needed)), needed, scope, task_rows)
+    return _search(baskets.select(*scope, "basket", "item", F.lit(needed).alias("needed")), needed, scope, task_rows)
 
 
 def itemsets_raised_by(fresh: DataFrame, baskets: DataFrame, support: float) -> DataFrame:
-    """``items, support`` of at least those frequent sets whose support the ``fresh`` rows of ``baskets`` raised.
+    """``items, support`` of the frequent sets whose support the ``fresh`` rows of ``baskets`` raised.
 
-    Such a set holds the item of a fresh row and lies within that row's basket. Each fresh item is
-    therefore searched only with the partners that it has in the baskets it was added to.
+    Such a set holds the item of a fresh row and lies within that row's basket. The search therefore
+    extends only sets that such a basket holds, and reaches each once, however many fresh rows it has.
     """
-    members = baskets.selectExpr("item AS set_id", "basket AS element")
-    pairs = overlapping_pairs(members, whole_support(support), focus=fresh.select("item"))
-    pairs = pairs.selectExpr("stack(2, a, b, b, a) AS (added, item)")
-    newly, ever = (rows.withColumnRenamed("item", "added") for rows in (fresh, baskets))
-    raised = triangle_join(pairs, newly, "added", baskets, "item", via="basket").select("added", "item").distinct()
-    branches = materialize(triangle_join(raised, ever, "added", baskets, "item", via="basket"))
-    larger = frequent_itemsets(branches, support, scope=["added"])
-    larger = larger.selectExpr("sort_array(array_append(items, added)) AS items", "support").distinct()
-    return frequent_items(matching(baskets, fresh, "item"), support).drop("size").union(larger)
+    rows = baskets.join(fresh.selectExpr("basket", "item", f"{_FRESH} AS of_row"), ["basket", "item"], "left")
+    rows = lookup(rows, fresh.selectExpr("basket", f"{_TOUCHED} AS of_basket").distinct(), "basket", "left")
+    rows = materialize(rows.selectExpr("basket", "item", "coalesce(of_row, of_basket, 0) AS change"))
+    needed = whole_support(support)
+    return _search(rows.withColumn("needed", F.lit(needed)), needed, (), TASK_ROWS).drop("size")
 
 
 def son_candidates(baskets: DataFrame, support: float, chunk: Column, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -100,7 +100,7 @@ def son_candidates(baskets: DataFrame, support: float, chunk: Column, task_rows:
     These include every frequent set (Savasere, Omiecinski and Navathe, 1995). ``chunk`` must depend
     on ``basket`` alone. A share of 1 or less would admit every subset of every basket and is refused.
     """
-    chunked = baskets.withColumn("chunk", F.xxhash64(chunk))
+    chunked = baskets.select("basket", "item", F.xxhash64(chunk).alias("chunk"))
     sizes = chunked.groupBy("chunk").agg(F.expr("count(DISTINCT basket) AS n"))
     sizes, (total, smallest) = materialize_measured(sizes, "array(nvl(sum(n), 1), nvl(min(n), 0))")
     if smallest and support * smallest <= total:
@@ -132,10 +132,11 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
     Frequent pairs come from a distributed overlap join. Larger sets belong to the *branch* of their
     rarest item, which holds only that item's baskets and frequent partners; a hot item therefore has
     almost no branch. A branch that fits a task is finished there, and a larger one is searched again
-    in the same way with its item fixed.
+    in the same way with its item fixed. If the rows have a ``change``, only sets with a fresh row are returned.
     """
     scope = [*scope, "needed"]
-    singles = rows.groupBy(*scope, "item").agg(F.expr("count(*) AS support"))
+    highest = (F.max(name).alias(name) for name in _marks(rows))
+    singles = rows.groupBy(*scope, "item").agg(F.expr("count(*) AS support"), *highest)
     # At every level, `counts` has the support of the `fixed` items together with one more.
     counts, fixed = materialize(singles.where("support >= needed")), []
     found = [_as_itemsets(counts, ["item"], scope)]
@@ -150,9 +151,14 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
         rows = large
 
 
+def _marks(df: DataFrame) -> list[str]:
+    return ["change"] if "change" in df.columns else []
+
+
 def _pairs(rows: DataFrame, support: int, group: Sequence[str] = ()) -> DataFrame:
-    members = rows.selectExpr(*group, "item AS set_id", "basket AS element")
-    return overlapping_pairs(members, support, scope=group).withColumnRenamed("shared", "support")
+    members = rows.withColumnsRenamed({"item": "set_id", "basket": "element"})
+    pairs = overlapping_pairs(members, support, scope=group, marks=_marks(rows)).withColumnRenamed("shared", "support")
+    return pairs.where(f"change >= {_TOUCHED}") if _marks(rows) else pairs
 
 
 def rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequence[str]) -> DataFrame:
@@ -160,7 +166,8 @@ def rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequenc
     pairs = _pairs(rows, lowest, group).where("support >= needed")
     for side in ("a", "b"):
         pairs = pairs.join(counts.selectExpr(*group, f"item AS {side}", f"support AS of_{side}"), [*group, side])
-    return pairs.selectExpr(*group, "if(of_a <= of_b, a, b) AS rarest", "if(of_a <= of_b, b, a) AS item", "support")
+    ordered = "if(of_a <= of_b, a, b) AS rarest", "if(of_a <= of_b, b, a) AS item"
+    return pairs.selectExpr(*group, *ordered, "support", *_marks(rows))
 
 
 def branch_rows(
@@ -170,9 +177,11 @@ def branch_rows(
     branch = [*group, rarest]
     sizes = pairs.groupBy(branch).agg(F.expr(f"sum(support) <= {task_rows} AS fits"), F.expr("count(*) AS n_partners"))
     sizes, n_large = materialize_measured(sizes.where("n_partners > 1"), "count_if(NOT fits)")
-    own_baskets = rows.withColumnRenamed("item", rarest)
-    held = probe_join(pairs.join(sizes, branch), own_baskets, branch, rows, [*group, "item", "basket"])
-    small, large = (held.where(condition).select(*branch, "basket", "item") for condition in ("fits", "NOT fits"))
+    own_baskets = rows.withColumnsRenamed({"item": rarest, "change": "own_change"})
+    partners = pairs.join(sizes, branch).select(*branch, "item", "fits")
+    held = probe_join(partners, own_baskets, branch, rows, [*group, "item", "basket"])
+    columns = *branch, "basket", "item", *(f"greatest({name}, own_{name}) AS {name}" for name in _marks(rows))
+    small, large = (held.where(condition).selectExpr(*columns) for condition in ("fits", "NOT fits"))
     return small, materialize(large) if n_large else None
 
 
@@ -189,7 +198,10 @@ def _finish_branches(rows: DataFrame, scope: Sequence[str], fixed: Sequence[str]
     """The frequent sets made of a branch's fixed items and two or more of its partners."""
 
     def finish(branch: dict, table: pa.Table) -> Iterator[Columns]:
-        return in_columns(_grow([branch[name] for name in fixed], basket_bitmaps(table), branch["needed"]))
+        stem = [branch[name] for name in fixed]
+        if "change" in table.column_names:
+            return in_columns(_grow_raised(stem, *_changed_bitmaps(table), branch["needed"]))
+        return in_columns(_grow(stem, basket_bitmaps(table), branch["needed"]))
 
     grown = map_groups(rows, [*scope, *fixed], finish, f"items array<{type_of(rows, 'item')}>, support bigint", scope)
     return grown.selectExpr(*scope, "sort_array(items) AS items", "size(items) AS size", "support")
@@ -204,7 +216,32 @@ def _grow(stem: list, partners: list[tuple[str, int]], needed: int) -> Iterator[
         yield from _grow([*stem, item], joint, needed)
 
 
+def _changed_bitmaps(rows: pa.Table) -> tuple[list[tuple[str, int, int]], int]:
+    """Each item with the bitmaps of its baskets and of those it is fresh in, and the bitmap of the touched baskets."""
+    slots = rows["basket"].combine_chunks().dictionary_encode().indices.to_pylist()
+    fresh, touched = defaultdict(int), 0
+    for item, slot, change in zip(rows["item"].to_pylist(), slots, rows["change"].to_pylist()):
+        fresh[item] |= (change == _FRESH) << slot
+        touched |= (change >= _TOUCHED) << slot
+    return [(item, bits, fresh[item]) for item, bits in basket_bitmaps(rows)], touched
+
+
+def _grow_raised(stem: list, partners: list[tuple], touched: int, needed: int) -> Iterator[tuple[list, int]]:
+    """Like :func:`_grow`, within the ``touched`` baskets, giving the sets that a fresh row completes somewhere."""
+    for at, (item, bits, fresh) in enumerate(partners):
+        joint = [
+            (other, both, both & (fresh | also_fresh))
+            for other, theirs, also_fresh in partners[at + 1 :]
+            if (both := bits & theirs) & touched and both.bit_count() >= needed
+        ]
+        for other, both, raised in joint:
+            if raised:
+                yield [*stem, item, other], both.bit_count()
+        yield from _grow_raised([*stem, item], joint, touched, needed)
+
+
 def _as_itemsets(df: DataFrame, item_columns: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    df = df.where(f"change = {_FRESH}") if _marks(df) else df
     items = f"sort_array(array({', '.join(item_columns)})) AS items"
     return df.selectExpr(*scope, items, f"{len(item_columns)} AS size", "support")
 

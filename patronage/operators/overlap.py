@@ -8,15 +8,19 @@ found through heads and tails are looked up afterwards, so a business that a thi
 is counted in every overlap yet never forms a pair.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.functions.sparse import common_members, in_steps, reach, reached
 from patronage.operators.prepare import distinct_keys
+from patronage.plans.groups import Columns
 from patronage.plans.joins import lookup, spread_join
 from patronage.plans.lineage import materialize, materialize_measured
 from patronage.plans.ranking import top_k
+from patronage.plans.tiles import Block, map_tiles
 
 # An element in more sets than this is always worth keeping out of the pairing step.
 CROWDED = 200
@@ -51,15 +55,88 @@ def most_popular(members: DataFrame, k: int, *columns: str, scope: Sequence[str]
 
 
 def overlapping_pairs(
-    members: DataFrame, min_shared: int, focus: DataFrame | None = None, scope: Sequence[str] = ()
+    members: DataFrame,
+    min_shared: int,
+    focus: DataFrame | None = None,
+    scope: Sequence[str] = (),
+    marks: Sequence[str] = (),
 ) -> DataFrame:
-    """``scope..., a, b, shared`` for all sets ``a < b`` with at least ``min_shared`` common elements.
+    """``scope..., a, b, shared, marks...`` for all sets ``a < b`` with at least ``min_shared`` common elements.
 
     Sets are compared only within equal ``scope`` columns. With ``focus``, a one-column table of set
-    ids, only pairs that involve one of them are returned.
+    ids, only pairs that involve one of them are returned. ``marks`` are columns of non-negative numbers;
+    a pair gets the highest that either set has on a common element. ``members`` are read three times.
     """
-    rows = materialize(_with_tail_boundary(with_popularity(members, focus, scope), min_shared, scope))
-    return _count_overlaps(rows, min_shared, scope).drop("crowded_shared")
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1.")
+
+    def pair_up(left: Block, right: Block) -> Iterator[Columns]:
+        for a, b, shared in pairs_in_tile(left, right, min_shared):
+            highest = (_highest_mark(left, a, right, b, name) for name in marks)
+            yield left.ids.take(a), right.ids.take(b), shared, *highest
+
+    members = members.select(*scope, "set_id", "element", *marks)
+    if scope:
+        members = members.dropna(subset=list(scope))
+        scoped = {name: F.struct(*scope, name) for name in ("set_id", "element")}
+        if focus is not None:
+            focus = members.join(focus.toDF("set_id"), "set_id", "left_semi").select(scoped["set_id"])
+        members = members.withColumns(scoped).drop(*scope)
+    schema = members.selectExpr("set_id AS a", "set_id AS b", "0L AS shared", *marks).schema
+    pairs = map_tiles(members, pair_up, schema, focus=focus, min_size=min_shared)
+    ids, of_scope = "a.set_id, b.set_id" if scope else "a, b", (f"a.{name} AS {name}" for name in scope)
+    return pairs.selectExpr(*of_scope, f"least({ids}) AS a", f"greatest({ids}) AS b", "shared", *marks)
+
+
+def pairs_in_tile(left: Block, right: Block, min_shared: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """``a, b, shared`` for a set in focus and another that share enough, in just one order of the two blocks."""
+
+    def is_wanted(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return ~right.in_focus[b] | comes_first(left, a, right, b)
+
+    tails_a = np.where(left.in_focus, min_shared - 1, left.size)
+    tails_b = np.where(right.in_focus & (left.number > right.number), right.size, min_shared - 1)
+    for a, b, shared in meet_in_tile(left, tails_a, right, tails_b, is_wanted):
+        kept = shared >= min_shared
+        yield a[kept], b[kept], shared[kept]
+
+
+def comes_first(left: Block, a: np.ndarray, right: Block, b: np.ndarray) -> np.ndarray | bool:
+    """True for exactly one order of any two different sets."""
+    return a < b if left.number == right.number else left.number < right.number
+
+
+def meet_in_tile(
+    left: Block, tails_a: np.ndarray, right: Block, tails_b: np.ndarray, is_wanted: Callable[..., np.ndarray]
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """``a, b, shared`` for the wanted pairs whose heads meet, given the length of each set's tail."""
+    sides = []
+    for held, n_tail in (left.held, tails_a), (right.held, tails_b):
+        is_head = held.n_later() >= n_tail[held.owner]
+        heads, boundary = held.where(is_head), np.zeros(len(n_tail), held.member.dtype)
+        np.maximum.at(boundary, heads.owner, heads.member)
+        sides.append((heads, boundary, held.where(~is_head)))
+    (heads_a, boundary_a, tail_a), (heads_b, boundary_b, tail_b) = sides
+
+    holders = heads_b.inverted()
+    for sets in in_steps(reach(heads_a, holders)):
+        at, b, shared = reached(heads_a, sets, holders)
+        wanted = is_wanted(sets[at], b)
+        a, b, shared = sets[at[wanted]], b[wanted], shared[wanted]
+        # Any common element not met yet lies in the tail of the set whose head ends first.
+        a_first = boundary_a[a] <= boundary_b[b]
+        for chosen, of_a, of_b in (a_first, tail_a, right.held), (~a_first, left.held, tail_b):
+            some = np.flatnonzero(chosen)
+            for pairs, *_ in common_members(of_a, a[some], of_b, b[some]):
+                np.add.at(shared, some[pairs], 1)
+        yield a, b, shared
+
+
+def _highest_mark(left: Block, a: np.ndarray, right: Block, b: np.ndarray, name: str) -> np.ndarray:
+    highest = np.zeros(len(a), left.values[name].dtype)
+    for pairs, in_left, in_right in common_members(left.held, a, right.held, b):
+        np.maximum.at(highest, pairs, np.maximum(left.values[name][in_left], right.values[name][in_right]))
+    return highest
 
 
 def quiet_overlaps(members: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame | None]:

@@ -61,15 +61,17 @@ def map_tiles(
     asked: DataFrame | None = None,
     focus: DataFrame | None = None,
     min_size: int = 1,
+    row_entries: int | None = None,
 ) -> DataFrame:
     """The ``schema`` columns that ``step`` yields for every two blocks in both orders, and each block with itself.
 
     ``members`` has distinct rows ``set_id, element``, and numbers in any further columns. ``asked`` has
     rows ``set_id, element`` too. Both are read three times. ``focus`` is a one-column table of the ids to
-    mark as ``in_focus``; by default all are. Sets of fewer than ``min_size`` elements are left out.
+    mark as ``in_focus``; by default all are. Sets of fewer than ``min_size`` elements are left out, and
+    those of more than ``row_entries`` are packed in several rows.
     """
     values = [name for name in members.columns if name not in ("set_id", "element")]
-    packed, n_blocks = _pack(members, values, asked, min_size)
+    packed, n_blocks = _pack(members, values, asked, min_size, row_entries or ROW_ENTRIES)
     if focus is None:
         packed = packed.withColumn("in_focus", F.lit(True))
     else:
@@ -98,7 +100,9 @@ def map_tiles(
     return sent.repartitionById(n_blocks * (n_blocks + 1) // 2, F.col("tile")).mapInArrow(run, result)
 
 
-def _pack(members: DataFrame, values: Sequence[str], asked: DataFrame | None, min_size: int) -> tuple[DataFrame, int]:
+def _pack(
+    members: DataFrame, values: Sequence[str], asked: DataFrame | None, min_size: int, row_entries: int
+) -> tuple[DataFrame, int]:
     """Stored rows ``block, set_id, set_no, size, entries``, several for a large set, and the number of blocks."""
     rows, fields, is_held = members, ["code", "routes", *values], "true"
     if asked is not None:
@@ -108,7 +112,7 @@ def _pack(members: DataFrame, values: Sequence[str], asked: DataFrame | None, mi
 
     # All sets that fit one row are counted together under a null id.
     sizes = rows.groupBy("set_id").agg(F.expr("count(*) AS n"), F.expr(f"count_if({is_held}) AS size"))
-    sizes = sizes.groupBy(F.expr(f"if(n > {ROW_ENTRIES}, set_id, NULL)").alias("set_id"))
+    sizes = sizes.groupBy(F.expr(f"if(n > {row_entries}, set_id, NULL)").alias("set_id"))
     sizes = sizes.agg(F.expr("sum(n) AS n_entries"), F.expr("sum(size) AS large_size"))
     large, (n_entries, n_large) = materialize_measured(
         sizes.selectExpr("*", "-1 - monotonically_increasing_id() AS large_no"),
@@ -127,7 +131,7 @@ def _pack(members: DataFrame, values: Sequence[str], asked: DataFrame | None, mi
     packed = materialize(
         rows.join(elements, "element")
         .join(large if n_large else large.limit(0), "set_id", "left")
-        .withColumn("shard", F.expr(f"pmod(xxhash64(code), ceil(n_entries / {ROW_ENTRIES}))"))
+        .withColumn("shard", F.expr(f"pmod(xxhash64(code), ceil(n_entries / {row_entries}))"))
         .repartition("set_id", "shard")
         .groupBy("set_id", "shard", "large_no", "large_size")
         .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS entries"), F.expr(f"count_if({is_held}) AS size"))

@@ -26,6 +26,11 @@ def bucket_count(n_rows: int) -> int:
     return min(2 ** (max(n_rows - 1, 0) // BUCKET_ROWS).bit_length(), MAX_BUCKETS)
 
 
+def capacity(n_buckets: int) -> int:
+    """The rows that fill ``n_buckets``."""
+    return n_buckets * BUCKET_ROWS
+
+
 def bucket_writer(rows: DataFrame, columns: Sequence[str], n_buckets: int) -> DataFrameWriter:
     """A writer of one copy of ``rows`` for each of ``columns``. The bucket of a hot key is written by many tasks."""
     places = ", ".join(f"'{column}', {_bucket(column, n_buckets)}" for column in columns)

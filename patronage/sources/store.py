@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from patronage.plans.joins import matching
 from patronage.session import file_system
-from patronage.sources.buckets import Selection, bucket_count, bucket_writer, read_buckets, select_buckets
+from patronage.sources.buckets import Selection, bucket_count, bucket_writer, capacity, read_buckets, select_buckets
 
 COMPACT_AFTER = 16
 
@@ -50,6 +50,10 @@ class AppendTable:
         """The rows as of now, or those of them written ``after`` a version; later writes do not change the frame."""
         return self._rows([write for write in self._writes() if write.version > after])
 
+    def capacity(self) -> int:
+        """How many rows the buckets of a table with ``found_by`` were made for. No file is opened to tell."""
+        return capacity(sum(write.n_buckets for write in self._writes()))
+
     def find(self, others: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column``, one of ``found_by``, occurs in ``others``; only their buckets are opened."""
         if column not in self.found_by:

@@ -3,7 +3,7 @@
 import pytest
 
 from patronage.jobs.predictions import compare_predictors
-from patronage.operators import correlation, predictors, score_index
+from patronage.operators import correlation, itemsets, predictors, score_index
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
 from tests.support import shuffled_megabytes, write_files
@@ -78,3 +78,13 @@ def test_user_based_predictions_shuffle_no_neighbours(spark, town):
     predicted, megabytes = shuffled_megabytes(spark, lambda: predictors.predict_user_based(*town))
     assert predicted.count() == 120 * 40
     assert megabytes < 6
+
+
+def test_a_raised_set_is_found_once_however_many_of_its_items_are_fresh(spark):
+    """Forty clubs of eight users each visit the same twelve businesses; one user of each is new."""
+    ids = "md5(string(id div 12)) AS basket", "md5(concat(id div 96, ' ', id % 12)) AS item"
+    baskets = materialize(spark.range(40 * 96).selectExpr(*ids, "id % 96 < 12 AS is_new"))
+    fresh, baskets = baskets.where("is_new").drop("is_new"), baskets.drop("is_new")
+    raised, megabytes = shuffled_megabytes(spark, lambda: itemsets.itemsets_raised_by(fresh, baskets, 6))
+    assert raised.count() == raised.where("support = 8").distinct().count() == 40 * (2**12 - 1)
+    assert megabytes < 6
