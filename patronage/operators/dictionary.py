@@ -1,8 +1,10 @@
 """Dense integer codes for string ids. A dictionary is a table ``id, code``."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patronage.operators.prepare import distinct_keys
+from patronage.plans.lineage import materialize
 from patronage.plans.ranking import with_position
 
 
@@ -11,6 +13,16 @@ def encode_ids(df: DataFrame, column: str, first_code: int = 0) -> DataFrame:
     return with_position(distinct_keys(df, column).toDF("id"), ["id"], "code", first_code)
 
 
+def numbered(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` with a number, which shuffles in fewer bytes, for each non-null id of ``column``, and the dictionary.
+
+    The numbers are neither dense nor in the order of the ids.
+    """
+    ids = distinct_keys(df, column).toDF("id")
+    dictionary = materialize(ids.withColumn("code", F.monotonically_increasing_id()))
+    return with_codes(df, dictionary, column, "_code").withColumn(column, F.col("_code")).select(df.columns), dictionary
+
+
 def new_ids(dictionary: DataFrame, df: DataFrame, column: str) -> DataFrame:
     """Entries for the ids that ``dictionary`` lacks, numbered on from its highest code."""
     unseen = distinct_keys(df, column).toDF("id").join(dictionary, "id", "left_anti")

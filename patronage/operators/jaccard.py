@@ -1,17 +1,22 @@
 """Exact Jaccard similarity of sets given as memberships (see :mod:`patronage.operators.overlap`)."""
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sets import fingerprint, jaccard_index
 from patronage.operators.graph.components import connected_components
-from patronage.operators.overlap import CROWDED, with_popularity
+from patronage.operators.overlap import CROWDED, comes_first, meet_in_tile
+from patronage.plans.groups import Columns
 from patronage.plans.joins import lookup, matching, probe_join, spread_join, triangle_join
 from patronage.plans.lineage import materialize
-from patronage.plans.ranking import number_in_shards, top_k
+from patronage.plans.ranking import top_k
+from patronage.plans.tiles import Block, map_tiles
 
-# A larger set is ordered in several shards, each in its own task.
-SORTED_SHARD = 50_000
+_SCORED_PAIR = "set_id AS a", "set_id AS b", "0L AS n_shared", "0D AS similarity"
 
 
 def set_sizes(members: DataFrame) -> DataFrame:
@@ -44,24 +49,22 @@ def jaccard(pairs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def similar_sets(
-    members: DataFrame, threshold: float = 0.5, focus: DataFrame | None = None, shard_size: int = SORTED_SHARD
+    members: DataFrame, threshold: float = 0.5, focus: DataFrame | None = None, shard_size: int | None = None
 ) -> DataFrame:
     """``a, b, n_shared, similarity`` for all sets ``a < b`` at least ``threshold`` alike; none is missed.
 
     Elements are ordered from rare to popular. Two sets are compared only if they meet early enough
     for their remaining elements to reach the threshold (Xiao et al., 2008), so a popular element
     pairs only sets that hold little else. With ``focus``, a one-column table of set ids, only pairs
-    that involve one of them are returned.
+    that involve one of them are returned. A set of more than ``shard_size`` elements travels in several
+    rows (see :mod:`patronage.plans.tiles`).
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1.")
-    rows = _with_remaining(members, focus, shard_size)
-    return (
-        _count_shared(_candidates(rows, threshold), rows.select("set_id", "element"))
-        .withColumn("similarity", jaccard_index("n_shared", "size_a", "size_b"))
-        .where(F.col("similarity") >= threshold)
-        .selectExpr("least(small, large) AS a", "greatest(small, large) AS b", "n_shared", "similarity")
-    )
+    members = members.select("set_id", "element")
+    schema = members.selectExpr(*_SCORED_PAIR).schema
+    pairs = map_tiles(members, partial(_similar_in_tile, threshold), schema, focus=focus, row_entries=shard_size)
+    return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_shared", "similarity")
 
 
 def group_copies(members: DataFrame) -> DataFrame:
@@ -148,34 +151,25 @@ def _meetings(rows: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _with_remaining(members: DataFrame, focus: DataFrame | None, shard_size: int) -> DataFrame:
-    """Add the set's ``size`` and ``remaining``: at most how many elements it can share from this one on.
-
-    A slot within a shard is never above the position in the whole set, so sharding keeps that a bound.
-    """
-    sized = lookup(with_popularity(members, focus), set_sizes(members), "set_id")
-    rows = number_in_shards(sized, "set_id", "size", ["popularity", "element"], shard_size).where("popularity > 0")
-    return materialize(rows.selectExpr("set_id", "element", "in_focus", "size", "size - slot + 1 AS remaining"))
-
-
-def _candidates(rows: DataFrame, threshold: float) -> DataFrame:
-    """The distinct ``small, large, size_a, size_b`` that meet while both can still reach ``threshold``."""
+def _similar_in_tile(threshold: float, left: Block, right: Block) -> Iterator[Columns]:
+    """The similar pairs whose smaller set is in ``left``."""
     lenient = threshold * (1 - 1e-12)
-    # Similar sets share at least this part of their two sizes together.
-    part = f"double({lenient / (1 + lenient)})"
-    smaller = rows.where(f"remaining >= {part} * 2 * size").selectExpr(
-        "element", "set_id AS small", "size AS size_a", "remaining AS remaining_a", "in_focus AS focus_a"
-    )
-    larger = rows.where(f"remaining >= double({lenient}) * size").selectExpr(
-        "element", "set_id AS large", "size AS size_b", "remaining AS remaining_b", "in_focus AS focus_b"
-    )
-    return (
-        spread_join(larger, smaller, ["element"])
-        .where("(size_a < size_b OR (size_a = size_b AND small < large)) AND (focus_a OR focus_b)")
-        .where(f"least(remaining_a, remaining_b) >= {part} * (size_a + size_b)")
-        .select("small", "large", "size_a", "size_b")
-        .distinct()
-    )
+
+    def is_wanted(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        size_a, size_b = left.size[a], right.size[b]
+        is_smaller = np.where(size_a == size_b, comes_first(left, a, right, b), size_a < size_b)
+        return is_smaller & (size_a >= lenient * size_b)
+
+    # A set's tail is one short of what it has to share with any larger set, or with any smaller one.
+    tails_a = np.ceil(2 * lenient / (1 + lenient) * left.size) - 1
+    tails_b = np.ceil(lenient * right.size) - 1
+    for of_left, of_right in (left.in_focus, True), (~left.in_focus, right.in_focus):
+        if of_left.any():
+            own, theirs = np.where(of_left, tails_a, left.size), np.where(of_right, tails_b, right.size)
+            for a, b, shared in meet_in_tile(left, own, right, theirs, is_wanted):
+                similarity = shared / (left.size[a] + right.size[b] - shared)
+                kept = similarity >= threshold
+                yield left.ids.take(a[kept]), right.ids.take(b[kept]), shared[kept], similarity[kept]
 
 
 def _count_shared(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """MinHash signatures (Broder, 1997) and banded locality-sensitive hashing over memberships."""
 
+import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.dictionary import encode_ids, with_codes
+from patronage.operators.dictionary import encode_ids, numbered, with_codes
 from patronage.operators.jaccard import collapse_copies, jaccard, similar_sets
 from patronage.operators.overlap import CROWDED
 from patronage.plans.joins import lookup, matching, pairs_within, salted_repartition, spread_join
-from patronage.plans.lineage import materialize, union_all
+from patronage.plans.lineage import materialize, materialize_measured, union_all
 
 BANDS = 59
 BAND_WIDTH = 2
@@ -24,6 +25,12 @@ AFFINE_MULTIPLIERS = (
 # The minima of a larger set are taken in several tasks and then merged.
 _ELEMENTS_PER_SHARD = 100_000
 
+# A task sorts about this many band rows, which it can do in memory, and lists buckets of up to this many sets.
+_BANDS_PER_TASK = 1_000_000
+_LISTED_SETS = 10_000
+
+_BAND_BUCKET = ["band", "bucket"]
+
 # The hash comes first because numbers sort and compare faster than arrays.
 _BUCKET = ["bucket_hash", "band", "bucket"]
 
@@ -95,7 +102,8 @@ def compare_band_widths(members: DataFrame, widths: Sequence[int], threshold: fl
 
     Candidates are counted without being listed, and identical sets are handled once with a weight.
     """
-    copies, originals = collapse_copies(members)
+    members = materialize(numbered(members, "set_id")[0])
+    copies, originals = collapse_copies(materialize(numbered(members, "element")[0]))
     signatures = affine_signatures(members)
 
     weights = copies.where("set_id = original").select("set_id", "n_copies")
@@ -108,7 +116,7 @@ def compare_band_widths(members: DataFrame, widths: Sequence[int], threshold: fl
     in_some_band = _agrees_on_a_band("band_width")
     parts = [
         members.sparkSession.sql(f"SELECT {each_width}, 0L AS n_partners, 0L AS n_similar, 0L AS n_found"),
-        _candidate_partners(signatures.join(weights, "set_id", "left"), widths),
+        _candidate_partners(signatures, weights, widths),
         similar.selectExpr("*", each_width).withColumn("n_found", F.expr(f"if({in_some_band}, n_similar, 0)")),
     ]
     return union_all(parts, pad=True).groupBy("band_width").agg(
@@ -133,6 +141,39 @@ def _colliding(bands: DataFrame) -> DataFrame:
     return materialize(hashed.join(sizes, "bucket_hash"))
 
 
+def _listed(bands: DataFrame, n_rows: int) -> DataFrame:
+    """``band, bucket, set_ids`` for the buckets of several sets, from one shuffle of at most ``n_rows``."""
+    n_tasks = max(math.ceil(n_rows / _BANDS_PER_TASK), bands.sparkSession.sparkContext.defaultParallelism)
+    # Grouping sorts the rows, and a hash in front sorts far faster than arrays do.
+    buckets = bands.repartition(n_tasks, *_BAND_BUCKET).groupBy(F.xxhash64(*_BAND_BUCKET), *_BAND_BUCKET)
+    listed = buckets.agg(F.expr("sort_array(collect_list(set_id)) AS set_ids"))
+    return listed.where("size(set_ids) > 1").select(*_BAND_BUCKET, "set_ids")
+
+
+def _split_buckets(bands: DataFrame, crowded: int) -> tuple[DataFrame, DataFrame]:
+    """The :func:`_listed` buckets of up to ``crowded`` sets, and the ``band, bucket, set_id`` rows of all larger ones.
+
+    Buckets too large to list are set aside first. They are looked for only where a coarse count of hashes is high.
+    """
+    n_rows, limit = bands.count(), max(crowded, _LISTED_SETS)
+    in_cells = bands.withColumn("cell", F.pmod(F.xxhash64(*_BAND_BUCKET), F.lit(2 * n_rows // limit + 1)))
+    full, n_full = materialize_measured(in_cells.groupBy("cell").count().where(f"count > {limit}"))
+    crowds = []
+    if n_full:
+        sizes = in_cells.join(full, "cell", "left_semi").groupBy(_BAND_BUCKET).count()
+        huge = materialize(sizes.where(f"count > {limit}"))
+        crowds.append(bands.join(huge, _BAND_BUCKET, "left_semi").select(*_BAND_BUCKET, "set_id"))
+        bands = bands.join(huge, _BAND_BUCKET, "left_anti")
+    listed = materialize(_listed(bands, n_rows))
+    crowds.append(listed.where(f"size(set_ids) > {crowded}").selectExpr(*_BAND_BUCKET, "explode(set_ids) AS set_id"))
+    return listed.where(f"size(set_ids) <= {crowded}"), materialize(union_all(crowds))
+
+
+def _paired(buckets: DataFrame) -> DataFrame:
+    """``bucket, a, b`` for every two sets of each listed bucket in both orders, and for each set with itself."""
+    return buckets.selectExpr("*", "explode(set_ids) AS a").selectExpr("bucket", "a", "explode(set_ids) AS b")
+
+
 def _with_agreement(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     signed = lookup(lookup(pairs, signatures.toDF("a", "of_a"), "a"), signatures.toDF("b", "of_b"), "b")
     return signed.selectExpr(*pairs.columns, "zip_with(of_a, of_b, (x, y) -> x = y) AS agrees")
@@ -143,18 +184,24 @@ def _agrees_on_a_band(width: str) -> str:
                       start -> NOT array_contains(slice(agrees, start, {width}), false))"""
 
 
-def _candidate_partners(signatures: DataFrame, widths: Sequence[int]) -> DataFrame:
+def _candidate_partners(signatures: DataFrame, weights: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Rows ``band_width, n_partners`` that add up to twice the number of candidate pairs.
 
-    Buckets become bitmaps over the numbered sets, and a set's partners are the OR of its buckets.
-    Only sets with ``n_copies`` look for partners, on behalf of that many identical ones.
+    Buckets become bitmaps over the sets, whose ids are numbers, and a set's partners are the OR of its
+    buckets. Only the sets in ``weights`` count their partners, on behalf of ``n_copies`` identical ones.
     """
-    numbered = materialize(signatures.selectExpr("monotonically_increasing_id() AS set_no", "n_copies", "signature"))
-    rows = _colliding(union_all(lsh_bands(numbered, width) for width in widths))
-    bitmaps = rows.groupBy(*_BUCKET, F.expr("set_no div 64").alias("word"))
-    bitmaps = materialize(bitmaps.agg(F.expr("bit_or(shiftleft(1L, set_no % 64)) AS bits")))
+    quiet, crowd = _split_buckets(union_all(lsh_bands(signatures, width) for width in widths), CROWDED)
+    bitmaps = crowd.groupBy(*_BAND_BUCKET, F.expr("set_id div 64").alias("word"))
+    bitmaps = materialize(bitmaps.agg(F.expr("bit_or(shiftleft(1L, set_id % 64)) AS bits")))
+    in_crowds = spread_join(crowd.join(weights, "set_id", "left_semi"), bitmaps, _BAND_BUCKET).drop("band")
     return (
-        spread_join(rows.where("n_copies IS NOT NULL"), bitmaps, _BUCKET)
-        .groupBy(F.size("bucket").alias("band_width"), "set_no", "n_copies", "word")
-        .agg(F.expr("n_copies * (bit_count(bit_or(bits)) - int(word = set_no div 64)) AS n_partners"))
+        _paired(quiet)
+        .selectExpr("bucket", "a AS set_id", "b div 64 AS word", "shiftleft(1L, b % 64) AS bits")
+        .unionByName(in_crowds)
+        .groupBy(F.size("bucket").alias("band_width"), "set_id", "word")
+        .agg(F.expr("bit_count(bit_or(bits)) - int(word = set_id div 64) AS n"))
+        .groupBy("band_width", "set_id")
+        .agg(F.expr("sum(n) AS n"))
+        .join(weights, "set_id")
+        .selectExpr("band_width", "n_copies * n AS n_partners")
     )

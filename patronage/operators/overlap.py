@@ -31,26 +31,16 @@ def memberships(df: DataFrame, set_id: str, element: str) -> DataFrame:
     return distinct_keys(df, set_id, element).toDF("set_id", "element")
 
 
-def with_popularity(members: DataFrame, focus: DataFrame | None = None, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the set's ``in_focus`` and the element's ``popularity``: its number of sets, or 0 if it links none.
-
-    ``focus`` is a one-column table of set ids. With it, only the elements of those sets count as links.
-    """
-    if focus is None:
-        members = members.withColumn("in_focus", F.lit(True))
-    else:
-        wanted = focus.toDF("set_id").distinct().withColumn("in_focus", F.lit(True))
-        members = lookup(members, wanted, "set_id", "left").fillna(False, "in_focus")
-    key = [*scope, "element"]
-    popularity = F.expr("if(count(*) > 1 AND bool_or(in_focus), count(*), 0) AS popularity")
-    return lookup(members, members.groupBy(key).agg(popularity), key)
+def with_popularity(members: DataFrame) -> DataFrame:
+    """Add the element's ``popularity``: its number of sets, or 0 if it links none."""
+    popularity = F.expr("if(count(*) > 1, count(*), 0) AS popularity")
+    return lookup(members, members.groupBy("element").agg(popularity), "element")
 
 
-def most_popular(members: DataFrame, k: int, *columns: str, scope: Sequence[str] = ()) -> DataFrame:
+def most_popular(members: DataFrame, k: int, *columns: str) -> DataFrame:
     """For each set of at least ``k`` elements, ``top``: its ``k`` most popular rows, highest first."""
-    key = [*scope, "set_id"]
     entry = f"struct({', '.join(['popularity', *columns])})"
-    leading = top_k(members, key, [F.desc("popularity")], k).groupBy(key)
+    leading = top_k(members, ["set_id"], [F.desc("popularity")], k).groupBy("set_id")
     return leading.agg(F.expr(f"sort_array(collect_list({entry}), false) AS top")).where(f"size(top) = {k}")
 
 
@@ -146,46 +136,46 @@ def quiet_overlaps(members: DataFrame, min_shared: int) -> tuple[DataFrame, Data
     :data:`CROWDED` for each membership. All other pairs lie within the second table: the crowded
     memberships of the sets that have ``min_shared`` of them, or ``None`` if no set has.
     """
-    bounded = _with_tail_boundary(with_popularity(members), min_shared, ())
+    bounded = _with_tail_boundary(with_popularity(members), min_shared)
     rows, n_left = materialize_measured(bounded, f"count_if(boundary > {CROWDED})")
     if not n_left:
-        return _count_overlaps(rows, min_shared, ()), None
+        return _count_overlaps(rows, min_shared), None
     crowded = rows.where(f"least(boundary, popularity) > {CROWDED}").select("set_id", "element")
     counted = lookup(rows, crowded.groupBy("set_id").agg(F.expr("count(*) AS n_crowded")), "set_id", "left")
     longer_tails = {"n_tail": F.coalesce("n_crowded", "n_tail"), "boundary": F.least("boundary", F.lit(CROWDED))}
-    return _count_overlaps(materialize(counted.withColumns(longer_tails)), min_shared, ()), crowded
+    return _count_overlaps(materialize(counted.withColumns(longer_tails)), min_shared), crowded
 
 
-def _count_overlaps(rows: DataFrame, min_shared: int, scope: Sequence[str]) -> DataFrame:
+def _count_overlaps(rows: DataFrame, min_shared: int) -> DataFrame:
     """Pair the sets whose heads meet. ``crowded_shared`` counts the crowded elements found in a tail."""
     heads = rows.where("popularity <= boundary")
-    heads = heads.select(*scope, "element", "set_id", "boundary", "in_focus", "n_tail")
+    heads = heads.select("element", "set_id", "boundary", "n_tail")
     met = spread_join(
-        heads.toDF(*scope, "element", "a", "boundary_a", "focus_a", "n_tail"),
-        heads.toDF(*scope, "element", "b", "boundary_b", "focus_b", "tail_b"),
-        [*scope, "element"],
+        heads.toDF("element", "a", "boundary_a", "n_tail"),
+        heads.toDF("element", "b", "boundary_b", "tail_b"),
+        ["element"],
     )
     # With a as the set whose head ends first, any common element not met yet lies in a's tail.
     a_first = "if(boundary_a <> boundary_b, boundary_a < boundary_b, if(n_tail <> tail_b, n_tail < tail_b, a < b))"
     candidates = (
-        met.where(f"{a_first} AND (focus_a OR focus_b)")
-        .groupBy(*scope, "a", "b", "n_tail")
+        met.where(a_first)
+        .groupBy("a", "b", "n_tail")
         .agg(F.expr("count(*) AS in_heads"))
         .where(f"in_heads + n_tail >= {min_shared}")
     )
-    tails = rows.where("popularity > boundary").selectExpr(*scope, "set_id AS a", "element")
-    held = rows.selectExpr(*scope, "set_id AS b", "element", f"popularity > {CROWDED} AS is_crowded")
+    tails = rows.where("popularity > boundary").selectExpr("set_id AS a", "element")
+    held = rows.selectExpr("set_id AS b", "element", f"popularity > {CROWDED} AS is_crowded")
     return (
-        candidates.join(tails, [*scope, "a"], "left")
-        .join(held, [*scope, "b", "element"], "left")
-        .groupBy(*scope, "a", "b")
+        candidates.join(tails, "a", "left")
+        .join(held, ["b", "element"], "left")
+        .groupBy("a", "b")
         .agg(F.expr("max(in_heads) + count(is_crowded) AS shared"), F.expr("count_if(is_crowded) AS crowded_shared"))
         .where(f"shared >= {min_shared}")
-        .selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b", "shared", "crowded_shared")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "crowded_shared")
     )
 
 
-def _with_tail_boundary(members: DataFrame, min_shared: int, scope: Sequence[str]) -> DataFrame:
+def _with_tail_boundary(members: DataFrame, min_shared: int) -> DataFrame:
     """The linking rows, with the popularity above which a set's elements are its tail, and the tail's length.
 
     Every candidate costs one lookup per tail element, so beyond two thirds of ``min_shared`` only
@@ -195,6 +185,6 @@ def _with_tail_boundary(members: DataFrame, min_shared: int, scope: Sequence[str
         raise ValueError("min_shared must be at least 1.")
     members = members.where("popularity > 0")
     boundary = f"greatest(top[{min_shared - 1}].popularity, least(top[{2 * min_shared // 3}].popularity, {CROWDED}))"
-    sets = most_popular(members, min_shared, scope=scope).withColumn("boundary", F.expr(boundary))
+    sets = most_popular(members, min_shared).withColumn("boundary", F.expr(boundary))
     sets = sets.withColumn("n_tail", F.expr("size(filter(top, entry -> entry.popularity > boundary))"))
-    return lookup(members, sets.drop("top"), [*scope, "set_id"])
+    return lookup(members, sets.drop("top"), "set_id")

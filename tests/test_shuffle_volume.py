@@ -3,9 +3,10 @@
 import pytest
 
 from patronage.jobs.predictions import compare_predictors
-from patronage.operators import correlation, itemsets, predictors, score_index
+from patronage.operators import correlation, itemsets, minhash, predictors, score_index
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
+from tests import brute_force
 from tests.support import shuffled_megabytes, write_files
 
 
@@ -88,3 +89,21 @@ def test_a_raised_set_is_found_once_however_many_of_its_items_are_fresh(spark):
     raised, megabytes = shuffled_megabytes(spark, lambda: itemsets.itemsets_raised_by(fresh, baskets, 6))
     assert raised.count() == raised.where("support = 8").distinct().count() == 40 * (2**12 - 1)
     assert megabytes < 6
+
+
+@pytest.fixture(scope="module")
+def clubs(spark):
+    """Each of 30 clubs has 20 sets, which lack a different one of the club's 20 elements: 5,700 similar pairs."""
+    ids = "md5(string(id div 20)) AS set_id", "md5(concat(id div 400, ' ', id % 20)) AS element"
+    return materialize(spark.range(30 * 400).where("id div 20 % 20 <> id % 20").selectExpr(*ids))
+
+
+def test_band_widths_are_compared_from_one_shuffle_of_the_bands(spark, clubs):
+    widths, megabytes = shuffled_megabytes(spark, lambda: minhash.compare_band_widths(clubs, [2, 3]))
+    signatures = dict(minhash.affine_signatures(clubs).collect())
+    similar = [(signatures[a], signatures[b]) for a, b, *_ in brute_force.overlaps(clubs.collect())]
+    for width, row in zip([2, 3], sorted(widths.collect()), strict=True):
+        bands = [slice(at, at + width) for at in range(0, 120 - width, width)]
+        assert row.n_similar == 5700
+        assert row.n_found == sum(any(a[band] == b[band] for band in bands) for a, b in similar)
+    assert megabytes < 8

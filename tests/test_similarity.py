@@ -133,3 +133,12 @@ def test_signatures_estimate_the_overlap(spark, medium_dir):
     assert estimates == pytest.approx(exact, abs=0.2)
     assert mean(abs(estimates[key] - exact[key]) for key in exact) < 0.04
     assert all(estimates[key] == 1 for key in exact if exact[key] == 1)
+
+
+def test_candidates_are_counted_once_across_quiet_crowded_and_huge_buckets(members, monkeypatch):
+    monkeypatch.setattr(minhash, "CROWDED", 4)
+    monkeypatch.setattr(minhash, "_LISTED_SETS", 10)
+    signatures = dict(minhash.affine_signatures(members).collect())
+    bands = [{(at, *values[at : at + 2]) for at in range(0, 118, 2)} for values in signatures.values()]
+    expected = sum(bool(ours & theirs) for at, ours in enumerate(bands) for theirs in bands[:at])
+    assert minhash.compare_band_widths(members, [2]).first().n_candidates == expected
