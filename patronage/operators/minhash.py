@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.dictionary import encode_ids, numbered, with_codes
+from patronage.operators.dictionary import decode_ids, encode_ids, numbered, with_codes
 from patronage.operators.jaccard import collapse_copies, jaccard, similar_sets
 from patronage.operators.overlap import CROWDED
 from patronage.plans.joins import lookup, matching, pairs_within, salted_repartition, spread_join
@@ -82,13 +82,20 @@ def similar_items(
     default is 4 in 100 million at 0.5. A bucket of more than ``crowded`` sets is not paired up: its
     sets go through the exact join instead, and the similar pairs that agree on a band are kept.
     """
+    members, ids = numbered(members.select("set_id", "element"), "set_id")
+    members = materialize(members)
     signatures = minhash_signatures(members, bands * width)
-    colliding = _colliding(lsh_bands(signatures, width))
-    candidates = pairs_within(colliding.where(f"n_sets <= {crowded}"), _BUCKET, "set_id").select("a", "b").distinct()
-    verified = jaccard(materialize(candidates), members).where(F.col("similarity") >= threshold)
-    crowd = materialize(matching(members, colliding.where(f"n_sets > {crowded}"), "set_id"))
-    banded = _with_agreement(similar_sets(crowd, threshold), signatures).where(_agrees_on_a_band(str(width)))
-    return union_all(pairs.select("a", "b", "similarity") for pairs in (verified, banded)).distinct()
+    members = materialize(numbered(members, "element")[0])
+    # Candidates are verified, so one hash can stand for the hashes of a band.
+    quiet, crowd = _split_buckets(lsh_bands(signatures, width).withColumn("bucket", F.xxhash64("bucket")), crowded)
+    candidates = materialize(_paired(quiet).where("a < b").select("a", "b").distinct())
+    found = [jaccard(candidates, members).where(F.col("similarity") >= threshold)]
+    if not crowd.isEmpty():
+        similar = similar_sets(materialize(matching(members, crowd, "set_id")), threshold)
+        found.append(_with_agreement(similar, signatures).where(_agrees_on_a_band(str(width))))
+    pairs = union_all(pairs.select("a", "b", "similarity") for pairs in found).distinct()
+    named = decode_ids(decode_ids(pairs, ids, "a", "id_a"), ids, "b", "id_b")
+    return named.selectExpr("least(id_a, id_b) AS a", "greatest(id_a, id_b) AS b", "similarity")
 
 
 def estimate_jaccard(pairs: DataFrame, signatures: DataFrame) -> DataFrame:

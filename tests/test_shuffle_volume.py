@@ -107,3 +107,9 @@ def test_band_widths_are_compared_from_one_shuffle_of_the_bands(spark, clubs):
         assert row.n_similar == 5700
         assert row.n_found == sum(any(a[band] == b[band] for band in bands) for a, b in similar)
     assert megabytes < 8
+
+
+def test_banding_candidates_are_verified_as_numbers(spark, clubs):
+    pairs, megabytes = shuffled_megabytes(spark, lambda: minhash.similar_items(clubs))
+    assert pairs.where("a < b AND similarity = 0.9").count() == 5700
+    assert megabytes < 8
