@@ -4,10 +4,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sets import fingerprint, jaccard_index
+from patronage.functions.sparse import common_members, in_steps, reach, reached
 from patronage.operators.graph.components import connected_components
 from patronage.operators.overlap import CROWDED, comes_first, meet_in_tile
 from patronage.plans.groups import Columns
@@ -128,29 +130,50 @@ def nearest_sets(members: DataFrame, k: int, crowded: int = CROWDED) -> DataFram
 
     A hot element does not pair all its sets. Where it is the rarest thing two sets share, sets with
     the same hotter elements differ only in size, so only the ``k + 1`` smallest of them can be
-    anyone's neighbour. The same holds among identical sets, whatever the element.
+    anyone's neighbour. Sets that share any other element are compared in tiles, and only each set's
+    ``k`` best leave a tile.
     """
     rows = with_hot_patterns(members, crowded)
-    met = _meetings(rows, k).where("a <> b").groupBy("a", "b", "size_a", "size_b", "pattern_a", "pattern_b")
-    counted = with_hot_overlap(met.agg(F.expr("count_if(heat = 0) AS n_ordinary")), rows)
-    shared = counted.withColumn("n_shared", F.expr("n_ordinary + n_hot"))
-    scored = shared.withColumn("similarity", jaccard_index("n_shared", "size_a", "size_b"))
-    return top_k(scored, ["a"], [F.desc("similarity"), "b"], k).select("a", "rank", "b", "n_shared", "similarity")
+    met = _meetings(rows, k).where("a <> b").select("a", "b", "size_a", "size_b", "pattern_a", "pattern_b").distinct()
+    by_hot = with_hot_overlap(met, rows).select("a", "b", "n_hot", jaccard_index("n_hot", "size_a", "size_b"))
+    schema = rows.selectExpr(*_SCORED_PAIR).schema
+    by_all = map_tiles(rows.select("set_id", "element", "heat"), partial(_nearest_in_tile, k), schema)
+    # A pair may come from both, and then the count of all its elements is the higher one.
+    order = [F.desc("similarity"), "b"]
+    offers = top_k(by_all.union(by_hot), ["a"], order, 2 * k).groupBy("a", "b")
+    scored = offers.agg(F.expr("max(n_shared) AS n_shared"), F.expr("max(similarity) AS similarity"))
+    return top_k(scored, ["a"], order, k).select("a", "rank", "b", "n_shared", "similarity")
 
 
 def _meetings(rows: DataFrame, k: int) -> DataFrame:
-    """Each membership of a set ``a`` with those sets ``b`` of its element that no ``k + 1`` rivals outdo."""
+    """Each hot membership of a set ``a`` with those sets ``b`` of its element that no ``k + 1`` rivals outdo."""
+    hot = rows.where("heat > 0")
     hotter = "bit_xor(xxhash64(element)) OVER (PARTITION BY set_id ORDER BY heat DESC, element)"
-    by_hotter_elements = rows.where("heat > 0").withColumn("rivals", F.expr(hotter))
-    by_all_elements = rows.where("heat = 0").withColumn("rivals", F.xxhash64("fingerprint"))
-    offered = top_k(by_hotter_elements.union(by_all_elements), ["element", "rivals"], ["size", "set_id"], k + 1)
+    offered = top_k(hot.withColumn("rivals", F.expr(hotter)), ["element", "rivals"], ["size", "set_id"], k + 1)
     return spread_join(
-        rows.selectExpr("element", "heat", "set_id AS a", "size AS size_a", "pattern AS pattern_a"),
+        hot.selectExpr("element", "heat", "set_id AS a", "size AS size_a", "pattern AS pattern_a"),
         materialize(offered.selectExpr("element", "set_id AS b", "size AS size_b", "pattern AS pattern_b")),
         ["element"],
     )
 
 
+def _nearest_in_tile(k: int, left: Block, right: Block) -> Iterator[Columns]:
+    """Each set of ``left`` with its ``k`` nearest among the sets of ``right`` that share an element without heat."""
+    is_hot_a, is_hot_b = left.values["heat"] > 0, right.values["heat"] > 0
+    hot_a, hot_b = left.held.where(is_hot_a), right.held.where(is_hot_b)
+    own, holders = left.held.where(~is_hot_a), right.held.where(~is_hot_b).inverted()
+    id_order = np.argsort(pc.sort_indices(right.ids).to_numpy())
+    for sets in in_steps(reach(own, holders)):
+        at, b, shared = reached(own, sets, holders)
+        differ = (sets[at] != b) | (left.number != right.number)
+        a, b, shared = sets[at[differ]], b[differ], shared[differ]
+        for pairs, *_ in common_members(hot_a, a, hot_b, b):
+            np.add.at(shared, pairs, 1)
+        similarity = shared / (left.size[a] + right.size[b] - shared)
+        best = np.lexsort((id_order[b], -similarity, a))[np.arange(len(a)) - np.searchsorted(a, a) < k]
+        yield left.ids.take(a[best]), right.ids.take(b[best]), shared[best], similarity[best]
+
+
 def _similar_in_tile(threshold: float, left: Block, right: Block) -> Iterator[Columns]:
     """The similar pairs whose smaller set is in ``left``."""
     lenient = threshold * (1 - 1e-12)

@@ -3,7 +3,7 @@
 import pytest
 
 from patronage.jobs.predictions import compare_predictors
-from patronage.operators import correlation, itemsets, minhash, predictors, score_index
+from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, score_index
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
 from tests import brute_force
@@ -113,3 +113,12 @@ def test_banding_candidates_are_verified_as_numbers(spark, clubs):
     pairs, megabytes = shuffled_megabytes(spark, lambda: minhash.similar_items(clubs))
     assert pairs.where("a < b AND similarity = 0.9").count() == 5700
     assert megabytes < 8
+
+
+def test_only_the_nearest_sets_are_shuffled(spark):
+    """Each of 2,000 sets overlaps about 200 others."""
+    elements = "explode(array(id div 100, -1 - id % 20)) AS element"
+    members = materialize(spark.range(2000).selectExpr("md5(string(id)) AS set_id", elements))
+    nearest, megabytes = shuffled_megabytes(spark, lambda: jaccard.nearest_sets(members, 5))
+    assert nearest.where("n_shared = if(rank < 5, 2, 1)").count() == 2000 * 5
+    assert megabytes < 6
