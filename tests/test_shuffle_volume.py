@@ -2,6 +2,7 @@
 
 import pytest
 
+from patronage.jobs import refresh
 from patronage.jobs.predictions import compare_predictors
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, score_index
 from patronage.operators.factors import FactorModel
@@ -122,3 +123,13 @@ def test_only_the_nearest_sets_are_shuffled(spark):
     nearest, megabytes = shuffled_megabytes(spark, lambda: jaccard.nearest_sets(members, 5))
     assert nearest.where("n_shared = if(rank < 5, 2, 1)").count() == 2000 * 5
     assert megabytes < 6
+
+
+def test_stored_similar_pairs_are_found_without_shuffling_their_users(spark, clubs, tmp_path):
+    def build():
+        refresh.update_similar_businesses(clubs.toDF("business_id", "user_id"), str(tmp_path))
+        return refresh.similar_pair_table(spark, str(tmp_path)).read()
+
+    pairs, megabytes = shuffled_megabytes(spark, build)
+    assert pairs.where("similarity = 0.9").count() == 5700
+    assert megabytes < 4
