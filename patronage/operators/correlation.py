@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.numeric import pearson
 from patronage.functions.sparse import common_members, in_steps, pair_keys, reach, reached
-from patronage.operators.overlap import most_popular, overlapping_pairs, with_popularity
+from patronage.operators.overlap import pairs_in_tile
 from patronage.plans.groups import Columns
 from patronage.plans.joins import lookup, probe_join, spread_join, triangle_join
 from patronage.plans.lineage import materialize, materialize_measured
@@ -21,9 +21,6 @@ from patronage.plans.tiles import Block, map_tiles
 # Tiles shuffle every rating several times. Requests that join fewer rows than this for each rating do without them.
 JOINED_PER_RATING = 3
 
-# A tail of up to this many elements travels with every row of the pairing join; a longer one is looked up.
-CARRIED_TAIL = 4
-
 # What each co-rated entry, with values x and y, adds to the six sums.
 _TERMS = {
     "n_common": "1L",
@@ -52,30 +49,18 @@ def correlated_pairs(series: DataFrame, min_common: int) -> DataFrame:
     """``a, b, n_common, pearson, mean_a, mean_b`` once for each pair with ``min_common`` common elements.
 
     ``series`` has rows ``set_id, element, value``. Pairs are found through heads, as described in
-    :mod:`patronage.operators.overlap`; here the head that ends later meets the whole other set, so
-    what remains lies in both tails and is compared in place.
+    :mod:`patronage.operators.overlap`, and summed in the task that finds them.
     """
     if min_common < 1:
         raise ValueError("min_common must be at least 1.")
-    n_tail = min_common - 1
-    if n_tail > CARRIED_TAIL:
-        series = materialize(series)
-        return _correlate(series, overlapping_pairs(series.drop("value"), min_common))
-    linking = materialize(with_popularity(series).where("popularity > 0"))
-    # Pairs are by far the most rows, so they carry a number in place of each id.
-    sets = materialize(
-        most_popular(linking, n_tail + 1, "element", "value").selectExpr(
-            "set_id",
-            "monotonically_increasing_id() AS code",
-            f"top[{n_tail}].popularity AS boundary",
-            f"filter(top, entry -> entry.popularity > top[{n_tail}].popularity) AS tail",
-        )
-    )
-    sums = _add_tails(_sums_outside_tails(linking.join(sets, "set_id"), n_tail), n_tail)
-    pairs = sums.where(f"n_common >= {min_common}").select("a_code", "b_code", *_statistics())
-    for name in ("a", "b"):
-        pairs = pairs.join(sets.selectExpr(f"code AS {name}_code", f"set_id AS {name}"), f"{name}_code")
-    return pairs.select("a", "b", "n_common", "pearson", "mean_a", "mean_b")
+
+    def correlate(left: Block, right: Block) -> Iterator[Columns]:
+        for a, b, _ in pairs_in_tile(left, right, min_common):
+            yield left.ids.take(a), right.ids.take(b), *_sums_in_tile(left, a, right, b)
+
+    series = materialize(series.select("set_id", "element", "value"))
+    schema = series.selectExpr("set_id AS a", "set_id AS b", *_NO_SUMS).schema
+    return map_tiles(series, correlate, schema, min_size=min_common).select("a", "b", *_statistics())
 
 
 def correlate_businesses(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -213,37 +198,6 @@ def _correlate(series: DataFrame, pairs: DataFrame) -> DataFrame:
     return common.groupBy("a", "b").agg(*_sums()).select("a", "b", *_statistics())
 
 
-def _sums_outside_tails(rows: DataFrame, n_tail: int) -> DataFrame:
-    """Per pair, the sums over a's head, and both values ``x_<i>, y_<i>`` of each element in a's tail."""
-    slots = range(n_tail)
-
-    def side(name: str, value: str) -> list[str]:
-        own = (f"{column} AS {name}_{column}" for column in ("code", "boundary"))
-        tail = (f"get(tail, {at}).{field} AS {name}_{field}_{at}" for at in slots for field in ("element", "value"))
-        return ["element", f"value AS {value}", *own, *tail]
-
-    tail_values = []
-    for at in slots:
-        in_other_tail = " ".join(f"WHEN b_element_{other} THEN b_value_{other}" for other in slots)
-        tail_values += [f"max(a_value_{at}) AS x_{at}", f"max(CASE a_element_{at} {in_other_tail} END) AS y_{at}"]
-
-    heads = rows.where("popularity <= boundary")
-    return (
-        spread_join(heads.selectExpr(side("a", "x")), rows.selectExpr(side("b", "y")), ["element"])
-        .where("a_boundary > b_boundary OR (a_boundary = b_boundary AND a_code > b_code)")
-        .groupBy("a_code", "b_code")
-        .agg(*_sums(), *map(F.expr, tail_values))
-    )
-
-
-def _add_tails(sums: DataFrame, n_tail: int) -> DataFrame:
-    totals = {}
-    for name, term in _TERMS.items():
-        extra = (f"if(y_{at} IS NULL, 0, {term.format(x=f'x_{at}', y=f'y_{at}')})" for at in range(n_tail))
-        totals[name] = F.expr(" + ".join([name, *extra]))
-    return sums.withColumns(totals)
-
-
 def _sums() -> list[Column]:
     return [F.expr(f"sum({term.format(x='x', y='y')}) AS {name}") for name, term in _TERMS.items()]
 

@@ -133,3 +133,9 @@ def test_stored_similar_pairs_are_found_without_shuffling_their_users(spark, clu
     pairs, megabytes = shuffled_megabytes(spark, build)
     assert pairs.where("similarity = 0.9").count() == 5700
     assert megabytes < 4
+
+
+def test_business_correlations_are_summed_where_they_are_found(spark, town):
+    pairs, megabytes = shuffled_megabytes(spark, lambda: correlation.item_similarity(town[0], 3))
+    assert pairs.count() == 120 * 119 // 2
+    assert megabytes < 0.9
