@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.overlap import memberships, overlapping_pairs
+from patronage.plans.lineage import materialize
 
 
 def cooccurrence_edges(visits: DataFrame, min_shared: int, focus: DataFrame | None = None) -> DataFrame:
@@ -12,9 +13,8 @@ def cooccurrence_edges(visits: DataFrame, min_shared: int, focus: DataFrame | No
     With ``focus``, a one-column table of user ids, only their edges are returned. For measures that need no
     list of all edges, see :mod:`patronage.operators.graph.quotient`.
     """
-    return overlapping_pairs(memberships(visits, "user_id", "business_id"), min_shared, focus).toDF(
-        "src", "dst", "shared"
-    )
+    habits = materialize(memberships(visits, "user_id", "business_id"))
+    return overlapping_pairs(habits, min_shared, focus).toDF("src", "dst", "shared")
 
 
 def arcs(edges: DataFrame, *columns: str) -> DataFrame:

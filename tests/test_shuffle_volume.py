@@ -7,6 +7,7 @@ from patronage.jobs.predictions import compare_predictors
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, score_index
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
+from patronage.sources import buckets
 from tests import brute_force
 from tests.support import shuffled_megabytes, write_files
 
@@ -139,3 +140,17 @@ def test_business_correlations_are_summed_where_they_are_found(spark, town):
     pairs, megabytes = shuffled_megabytes(spark, lambda: correlation.item_similarity(town[0], 3))
     assert pairs.count() == 120 * 119 // 2
     assert megabytes < 0.9
+
+
+def test_large_deliveries_grow_the_user_graph_without_searching_around_them(spark, clubs, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "BUCKET_ROWS", 10_000)
+
+    def build():
+        for half in range(2):
+            visits = clubs.where(f"pmod(hash(set_id, element), 2) = {half}").toDF("user_id", "business_id")
+            refresh.update_user_graph(visits, str(tmp_path), 7)
+        return refresh.edge_table(spark, str(tmp_path)).read()
+
+    edges, megabytes = shuffled_megabytes(spark, build)
+    assert edges.count() == edges.where("shared = 18").count() == 5700
+    assert megabytes < 5
