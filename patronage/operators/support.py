@@ -2,13 +2,15 @@
 
 Only the baskets of a set's rarest item, its *anchor*, can hold it. Those baskets are numbered, every
 item wanted with that anchor gets a bitmap over them, and a set's support is the AND of its bitmaps.
-A bitmap is stored as one row per 64-bit word, so none has to fit in a row.
+A bitmap is stored as one row per 64-bit word, so none has to fit in a row. Sets, items and baskets
+travel as numbers.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sets import as_set
+from patronage.operators.dictionary import numbered
 from patronage.plans.joins import lookup, probe_join, spread_join
 from patronage.plans.lineage import materialize
 from patronage.plans.ranking import number_in_shards
@@ -29,7 +31,12 @@ def with_support(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
 
 def count_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
     """``items, support`` for each distinct given set that some of the ``basket, item`` rows complete."""
-    anchored = _with_anchor(itemsets.select("items").distinct(), baskets)
+    sets = materialize(itemsets.select("items").distinct().withColumn("set_no", F.monotonically_increasing_id()))
+    sizes = baskets.groupBy("item").agg(F.expr("count(*) AS n_baskets"))
+    sizes = materialize(sizes.withColumn("item_no", F.monotonically_increasing_id()))
+    baskets, _ = numbered(baskets.select("basket", "item"), "basket")
+    baskets = materialize(baskets.join(sizes, "item").selectExpr("basket", "item_no AS item"))
+    anchored = _with_anchor(sets, sizes)
     wanted = anchored.selectExpr("set_no", "size", "anchor", "n_baskets", "explode(items) AS item")
     supports = (
         spread_join(wanted.drop("n_baskets"), _bitmaps(wanted, baskets), ["anchor", "item"])
@@ -38,18 +45,18 @@ def count_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
         .groupBy("set_no")
         .agg(F.expr("sum(complete) AS support"))
     )
-    return anchored.join(supports.where("support > 0"), "set_no").select("items", "support")
+    return sets.join(supports.where("support > 0"), "set_no").select("items", "support")
 
 
-def _with_anchor(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
-    """``set_no, items, size, anchor, n_baskets`` for the sets whose items all occur."""
-    sizes = baskets.groupBy("item").agg(F.expr("count(*) AS n_baskets"))
+def _with_anchor(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``set_no, items, size, anchor, n_baskets`` for the sets whose items all occur, with items by their numbers."""
     return materialize(
-        lookup(itemsets.selectExpr("items", "explode(items) AS item"), sizes, "item")
-        .groupBy("items")
-        .agg(F.expr("min(struct(n_baskets, item AS anchor)) AS rarest"), F.expr("count(*) AS size"))
+        sets.selectExpr("set_no", "size(items) AS size", "explode(items) AS item")
+        .join(sizes, "item")
+        .groupBy("set_no", "size")
+        .agg(F.expr("min(struct(n_baskets, item_no AS anchor)) AS rarest"), F.expr("collect_list(item_no) AS items"))
         .where("size = size(items)")
-        .selectExpr("monotonically_increasing_id() AS set_no", "items", "size", "rarest.*")
+        .select("set_no", "items", "size", "rarest.*")
     )
 
 

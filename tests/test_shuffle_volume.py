@@ -4,7 +4,7 @@ import pytest
 
 from patronage.jobs import refresh
 from patronage.jobs.predictions import compare_predictors
-from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, score_index
+from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, score_index, support
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
 from patronage.sources import buckets
@@ -154,3 +154,11 @@ def test_large_deliveries_grow_the_user_graph_without_searching_around_them(spar
     edges, megabytes = shuffled_megabytes(spark, build)
     assert edges.count() == edges.where("shared = 18").count() == 5700
     assert megabytes < 5
+
+
+def test_candidate_triples_are_counted_as_numbers(spark, clubs):
+    baskets = clubs.toDF("item", "basket")
+    triples = materialize(itemsets.extend_itemsets(materialize(itemsets.frequent_pairs(baskets, 6))))
+    counted, megabytes = shuffled_megabytes(spark, lambda: support.count_support(baskets, triples))
+    assert counted.where("support = 17").count() == 30 * 1140
+    assert megabytes < 15
