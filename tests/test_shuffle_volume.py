@@ -4,7 +4,7 @@ import pytest
 
 from patronage.jobs import refresh
 from patronage.jobs.predictions import compare_predictors
-from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, score_index, support
+from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, recommend, score_index, support
 from patronage.operators.factors import FactorModel
 from patronage.plans.lineage import materialize
 from patronage.sources import buckets
@@ -162,3 +162,10 @@ def test_candidate_triples_are_counted_as_numbers(spark, clubs):
     counted, megabytes = shuffled_megabytes(spark, lambda: support.count_support(baskets, triples))
     assert counted.where("support = 17").count() == 30 * 1140
     assert megabytes < 15
+
+
+def test_audiences_are_compared_for_recommendations_without_shuffling_their_users(spark, clubs):
+    visits = clubs.toDF("business_id", "user_id")
+    offers, megabytes = shuffled_megabytes(spark, lambda: recommend.recommend_by_audience(visits, 0.5, 5))
+    assert offers.count() == 30 * 20
+    assert megabytes < 7
