@@ -169,3 +169,9 @@ def test_audiences_are_compared_for_recommendations_without_shuffling_their_user
     offers, megabytes = shuffled_megabytes(spark, lambda: recommend.recommend_by_audience(visits, 0.5, 5))
     assert offers.count() == 30 * 20
     assert megabytes < 7
+
+
+def test_user_correlations_are_summed_where_they_are_found(spark, town):
+    pairs, megabytes = shuffled_megabytes(spark, lambda: correlation.user_similarity(town[0], 3))
+    assert pairs.count() == 120 * 119 // 2
+    assert megabytes < 0.9
