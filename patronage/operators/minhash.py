@@ -69,7 +69,8 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
 
 def lsh_candidates(bands: DataFrame) -> DataFrame:
     """``a, b, n_bands`` for the sets ``a < b`` that agree on at least one whole band."""
-    pairs = pairs_within(_colliding(bands), _BUCKET, "set_id")
+    quiet, crowd = _split_buckets(bands, CROWDED)
+    pairs = union_all([_paired(quiet).where("a < b"), pairs_within(crowd, _BAND_BUCKET, "set_id").drop("band")])
     return pairs.groupBy("a", "b").agg(F.expr("int(count(*)) AS n_bands"))
 
 

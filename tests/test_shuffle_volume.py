@@ -175,3 +175,16 @@ def test_user_correlations_are_summed_where_they_are_found(spark, town):
     pairs, megabytes = shuffled_megabytes(spark, lambda: correlation.user_similarity(town[0], 3))
     assert pairs.count() == 120 * 119 // 2
     assert megabytes < 0.9
+
+
+@pytest.fixture(scope="module")
+def twin_bands(spark):
+    """Each of 2,000 sets agrees with one other on all of its 20 bands."""
+    signature = "transform(sequence(1, 40), at -> id div 2 * at) AS signature"
+    return minhash.lsh_bands(materialize(spark.range(2000).selectExpr("md5(string(id)) AS set_id", signature)))
+
+
+def test_quiet_buckets_are_paired_up_without_a_join(spark, twin_bands):
+    pairs, megabytes = shuffled_megabytes(spark, lambda: minhash.lsh_candidates(twin_bands))
+    assert pairs.count() == pairs.where("n_bands = 20").count() == 1000
+    assert megabytes < 3.5
