@@ -6,6 +6,7 @@ from patronage.jobs import refresh
 from patronage.jobs.predictions import compare_predictors
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, recommend, score_index, support
 from patronage.operators.factors import FactorModel
+from patronage.operators.graph.build import cooccurrence_edges
 from patronage.plans.lineage import materialize
 from patronage.sources import buckets
 from tests import brute_force
@@ -188,3 +189,9 @@ def test_quiet_buckets_are_paired_up_without_a_join(spark, twin_bands):
     pairs, megabytes = shuffled_megabytes(spark, lambda: minhash.lsh_candidates(twin_bands))
     assert pairs.count() == pairs.where("n_bands = 20").count() == 1000
     assert megabytes < 3.5
+
+
+def test_edges_are_found_without_shuffling_their_businesses(spark, clubs):
+    edges, megabytes = shuffled_megabytes(spark, lambda: cooccurrence_edges(clubs.toDF("user_id", "business_id"), 7))
+    assert edges.count() == edges.where("shared = 18").count() == 5700
+    assert megabytes < 2
