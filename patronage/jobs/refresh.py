@@ -12,6 +12,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronage.operators.graph.build import cooccurrence_edges, vertices
 from patronage.operators.graph.centrality import edge_betweenness
@@ -158,10 +159,12 @@ def update_user_graph(visits: DataFrame, path: str, min_shared: int) -> None:
 def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame) -> None:
     """Recount the ``watched_sets`` (``set_id, business_ids``) that hold a business with a new visitor."""
     table = support_table(visits.sparkSession, path)
-    members = watched_itemsets(watched_sets).selectExpr("*", "explode(items) AS business_id")
+    watched = watched_itemsets(watched_sets)
+    members = watched.selectExpr("xxhash64(items) AS items_hash", "explode(items) AS business_id")
 
     def update(fresh: DataFrame, known: _Visits) -> None:
-        touched = materialize(matching(members, fresh, "business_id").select("set_id", "items").distinct())
+        hashes = matching(members, fresh, "business_id").select("items_hash").distinct().hint("rebalance")
+        touched = materialize(watched.join(hashes, F.expr("xxhash64(items) = items_hash"), "left_semi").distinct())
         relevant = materialize(known.to_businesses(touched.selectExpr("explode(items) AS business_id")))
         table.upsert(with_support(touched, _as_baskets(relevant)))
 

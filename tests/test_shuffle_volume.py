@@ -195,3 +195,16 @@ def test_edges_are_found_without_shuffling_their_businesses(spark, clubs):
     edges, megabytes = shuffled_megabytes(spark, lambda: cooccurrence_edges(clubs.toDF("user_id", "business_id"), 7))
     assert edges.count() == edges.where("shared = 18").count() == 5700
     assert megabytes < 2
+
+
+def test_watched_sets_are_counted_as_numbers(spark, clubs, tmp_path):
+    pairs = itemsets.frequent_pairs(clubs.toDF("item", "basket"), 6)
+    watched = materialize(pairs.selectExpr("monotonically_increasing_id() AS set_id", "items AS business_ids"))
+
+    def build():
+        refresh.update_watched_support(clubs.toDF("business_id", "user_id"), str(tmp_path), watched)
+        return refresh.support_table(spark, str(tmp_path)).read()
+
+    supports, megabytes = shuffled_megabytes(spark, build)
+    assert supports.where("support = 18").count() == 5700
+    assert megabytes < 7
