@@ -1,6 +1,7 @@
 """Operators that compare many pairs must not shuffle a row for everything that a pair has in common."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.jobs import refresh
 from patronage.jobs.predictions import compare_predictors
@@ -208,3 +209,12 @@ def test_watched_sets_are_counted_as_numbers(spark, clubs, tmp_path):
     supports, megabytes = shuffled_megabytes(spark, build)
     assert supports.where("support = 18").count() == 5700
     assert megabytes < 7
+
+
+def test_chunks_are_mined_without_shuffling_their_infrequent_pairs(spark):
+    """Each of 400 baskets holds about 40 of 300 items, so nearly all pairs occur and none is frequent."""
+    ids = "id div 40 AS basket", "md5(string(pmod(hash(id), 300))) AS item"
+    baskets = materialize(spark.range(400 * 40).selectExpr(*ids).distinct())
+    sets, megabytes = shuffled_megabytes(spark, lambda: itemsets.son_candidates(baskets, 40, F.expr("basket % 2")))
+    assert sets.count() == sets.where("size = 1").count() > 250
+    assert megabytes < 3
