@@ -29,10 +29,7 @@ _ELEMENTS_PER_SHARD = 100_000
 _BANDS_PER_TASK = 1_000_000
 _LISTED_SETS = 10_000
 
-_BAND_BUCKET = ["band", "bucket"]
-
-# The hash comes first because numbers sort and compare faster than arrays.
-_BUCKET = ["bucket_hash", "band", "bucket"]
+_BUCKET = ["band", "bucket"]
 
 
 def minhash_signatures(members: DataFrame, length: int = BANDS * BAND_WIDTH) -> DataFrame:
@@ -63,14 +60,13 @@ def lsh_bands(signatures: DataFrame, width: int = BAND_WIDTH) -> DataFrame:
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``band, bucket, set_ids`` for the buckets of several sets; an export, as a bucket fills one row."""
-    buckets = _colliding(bands).groupBy(_BUCKET).agg(F.expr("sort_array(collect_list(set_id)) AS set_ids"))
-    return buckets.where("size(set_ids) > 1").drop("bucket_hash")
+    return _listed(bands, bands.count())
 
 
 def lsh_candidates(bands: DataFrame) -> DataFrame:
     """``a, b, n_bands`` for the sets ``a < b`` that agree on at least one whole band."""
     quiet, crowd = _split_buckets(bands, CROWDED)
-    pairs = union_all([_paired(quiet).where("a < b"), pairs_within(crowd, _BAND_BUCKET, "set_id").drop("band")])
+    pairs = union_all([_paired(quiet).where("a < b"), pairs_within(crowd, _BUCKET, "set_id").drop("band")])
     return pairs.groupBy("a", "b").agg(F.expr("int(count(*)) AS n_bands"))
 
 
@@ -142,20 +138,13 @@ def _minima(coded: DataFrame, hashes: Iterable[str]) -> DataFrame:
     return materialize(gathered.groupBy("set_id").agg(F.expr(f"array({minima}) AS signature")))
 
 
-def _colliding(bands: DataFrame) -> DataFrame:
-    """The rows that may share their bucket, with its ``n_sets``. Most do not, and are counted only as hashes."""
-    hashed = bands.withColumn("bucket_hash", F.xxhash64("band", "bucket"))
-    sizes = materialize(hashed.groupBy("bucket_hash").agg(F.expr("count(*) AS n_sets")).where("n_sets > 1"))
-    return materialize(hashed.join(sizes, "bucket_hash"))
-
-
 def _listed(bands: DataFrame, n_rows: int) -> DataFrame:
     """``band, bucket, set_ids`` for the buckets of several sets, from one shuffle of at most ``n_rows``."""
     n_tasks = max(math.ceil(n_rows / _BANDS_PER_TASK), bands.sparkSession.sparkContext.defaultParallelism)
     # Grouping sorts the rows, and a hash in front sorts far faster than arrays do.
-    buckets = bands.repartition(n_tasks, *_BAND_BUCKET).groupBy(F.xxhash64(*_BAND_BUCKET), *_BAND_BUCKET)
+    buckets = bands.repartition(n_tasks, *_BUCKET).groupBy(F.xxhash64(*_BUCKET), *_BUCKET)
     listed = buckets.agg(F.expr("sort_array(collect_list(set_id)) AS set_ids"))
-    return listed.where("size(set_ids) > 1").select(*_BAND_BUCKET, "set_ids")
+    return listed.where("size(set_ids) > 1").select(*_BUCKET, "set_ids")
 
 
 def _split_buckets(bands: DataFrame, crowded: int) -> tuple[DataFrame, DataFrame]:
@@ -164,16 +153,16 @@ def _split_buckets(bands: DataFrame, crowded: int) -> tuple[DataFrame, DataFrame
     Buckets too large to list are set aside first. They are looked for only where a coarse count of hashes is high.
     """
     n_rows, limit = bands.count(), max(crowded, _LISTED_SETS)
-    in_cells = bands.withColumn("cell", F.pmod(F.xxhash64(*_BAND_BUCKET), F.lit(2 * n_rows // limit + 1)))
+    in_cells = bands.withColumn("cell", F.pmod(F.xxhash64(*_BUCKET), F.lit(2 * n_rows // limit + 1)))
     full, n_full = materialize_measured(in_cells.groupBy("cell").count().where(f"count > {limit}"))
     crowds = []
     if n_full:
-        sizes = in_cells.join(full, "cell", "left_semi").groupBy(_BAND_BUCKET).count()
+        sizes = in_cells.join(full, "cell", "left_semi").groupBy(_BUCKET).count()
         huge = materialize(sizes.where(f"count > {limit}"))
-        crowds.append(bands.join(huge, _BAND_BUCKET, "left_semi").select(*_BAND_BUCKET, "set_id"))
-        bands = bands.join(huge, _BAND_BUCKET, "left_anti")
+        crowds.append(bands.join(huge, _BUCKET, "left_semi").select(*_BUCKET, "set_id"))
+        bands = bands.join(huge, _BUCKET, "left_anti")
     listed = materialize(_listed(bands, n_rows))
-    crowds.append(listed.where(f"size(set_ids) > {crowded}").selectExpr(*_BAND_BUCKET, "explode(set_ids) AS set_id"))
+    crowds.append(listed.where(f"size(set_ids) > {crowded}").selectExpr(*_BUCKET, "explode(set_ids) AS set_id"))
     return listed.where(f"size(set_ids) <= {crowded}"), materialize(union_all(crowds))
 
 
@@ -199,9 +188,9 @@ def _candidate_partners(signatures: DataFrame, weights: DataFrame, widths: Seque
     buckets. Only the sets in ``weights`` count their partners, on behalf of ``n_copies`` identical ones.
     """
     quiet, crowd = _split_buckets(union_all(lsh_bands(signatures, width) for width in widths), CROWDED)
-    bitmaps = crowd.groupBy(*_BAND_BUCKET, F.expr("set_id div 64").alias("word"))
+    bitmaps = crowd.groupBy(*_BUCKET, F.expr("set_id div 64").alias("word"))
     bitmaps = materialize(bitmaps.agg(F.expr("bit_or(shiftleft(1L, set_id % 64)) AS bits")))
-    in_crowds = spread_join(crowd.join(weights, "set_id", "left_semi"), bitmaps, _BAND_BUCKET).drop("band")
+    in_crowds = spread_join(crowd.join(weights, "set_id", "left_semi"), bitmaps, _BUCKET).drop("band")
     return (
         _paired(quiet)
         .selectExpr("bucket", "a AS set_id", "b div 64 AS word", "shiftleft(1L, b % 64) AS bits")

@@ -218,3 +218,9 @@ def test_chunks_are_mined_without_shuffling_their_infrequent_pairs(spark):
     sets, megabytes = shuffled_megabytes(spark, lambda: itemsets.son_candidates(baskets, 40, F.expr("basket % 2")))
     assert sets.count() == sets.where("size = 1").count() > 250
     assert megabytes < 3
+
+
+def test_shared_buckets_come_from_one_shuffle(spark, twin_bands):
+    shared, megabytes = shuffled_megabytes(spark, lambda: minhash.shared_buckets(twin_bands))
+    assert shared.count() == shared.where("size(set_ids) = 2").count() == 1000 * 20
+    assert megabytes < 2
