@@ -1,15 +1,16 @@
 """Compare sets with each other without shuffling a row for each pair, or for each element of a pair.
 
 Sets are hashed into *blocks* of bounded size, and every two blocks meet in one task, their *tile*, which
-sees all that a set of the one has in common with a set of the other. Elements travel as numbers, packed
-into arrays, and only to the blocks that hold them too. An entry is therefore copied at most once for each
-block and, however many blocks there are, at most twice for each set of its element.
+sees all that a set of the one has in common with a set of the other. Elements travel as numbers, in
+compressed *packs*, and only to the blocks that hold them too. An entry is therefore copied at most once for
+each block and, however many blocks there are, at most once for each set of its element.
 
-No set has to fit in one row, but the numbers of one set have to fit in a task.
+No set has to fit in one row, but one set has to fit in a task.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,13 +23,15 @@ from pyspark.sql.types import StructType
 
 from patronage.functions.sparse import Lists, pair_keys
 from patronage.plans.groups import Columns
-from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured, release, union_all
+from patronage.plans.lineage import materialize, release, union_all
 
 # A block has about this many entries, and a row about this many at most.
 BLOCK_ENTRIES = 1_500_000
 ROW_ENTRIES = 20_000
 
+# A pack holds two compressed tables: some ``sets`` of a block, and their ``entries`` by ascending element.
+_PACK = "block int, sets binary, entries binary"
+
 
 class Requests(NamedTuple):
     """The elements that the sets of a block ask about, by ascending set, and the ids of those elements."""
@@ -71,29 +74,14 @@ def map_tiles(
     those of more than ``row_entries`` are packed in several rows.
     """
     values = [name for name in members.columns if name not in ("set_id", "element")]
-    packed, n_blocks = _pack(members, values, asked, min_size, row_entries or ROW_ENTRIES)
-    if focus is None:
-        packed = packed.withColumn("in_focus", F.lit(True))
-    else:
-        wanted = focus.toDF("set_id").distinct().withColumn("in_focus", F.lit(True))
-        packed = packed.join(wanted, "set_id", "left").fillna(False, "in_focus")
-
-    routes = f"explode(nvl(array_distinct(flatten(entries.routes)), sequence(0, {n_blocks - 1}))) AS route"
-    needed = "filter(entries, entry -> entry.routes IS NULL OR array_contains(entry.routes, route)) AS needed"
-    sent = packed.selectExpr("*", routes).selectExpr("*", needed, "greatest(block, route) AS later")
-    arrays = [f"needed.{name} AS {name}" for name in ("code", *values)]
-    if asked is not None:
-        arrays = [f"held.{name} AS {name}" for name in ("code", *values)] + ["asks.code AS asked", "asks.asked_id"]
-        held, asks = (f"filter(needed, entry -> entry.asked_id IS {null})" for null in ("NULL", "NOT NULL"))
-        sent = sent.selectExpr("*", f"{held} AS held", f"{asks} AS asks")
-    tile = "int(later * (later + 1) div 2 + least(block, route)) AS tile"
-    sent = sent.selectExpr(tile, "block", "set_id", "set_no", "size", "in_focus", *arrays)
+    packs, n_blocks = _pack(members, asked, focus, min_size, row_entries or ROW_ENTRIES)
+    sent = packs.mapInArrow(partial(_address, n_blocks), f"tile int, {_PACK}")
 
     result = schema.toNullable()
     arrow_schema = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for left, right in _meeting_blocks(list(batches), values):
+        for left, right in _meeting_blocks([pack for batch in batches for pack in batch.to_pylist()], values):
             for columns in step(left, right):
                 yield pa.record_batch(list(columns), schema=arrow_schema)
 
@@ -101,96 +89,151 @@ def map_tiles(
 
 
 def _pack(
-    members: DataFrame, values: Sequence[str], asked: DataFrame | None, min_size: int, row_entries: int
+    members: DataFrame, asked: DataFrame | None, focus: DataFrame | None, min_size: int, row_entries: int
 ) -> tuple[DataFrame, int]:
-    """Stored rows ``block, set_id, set_no, size, entries``, several for a large set, and the number of blocks."""
-    rows, fields, is_held = members, ["code", "routes", *values], "true"
+    """The stored packs of all blocks, and the number of blocks."""
+    rows = members
     if asked is not None:
         rows = union_all([members, asked.selectExpr("set_id", "element", "element AS asked_id")], pad=True)
-        fields, is_held = [*fields, "asked_id"], "asked_id IS NULL"
     rows = rows.where("set_id IS NOT NULL AND element IS NOT NULL")
-
-    # All sets that fit one row are counted together under a null id.
-    sizes = rows.groupBy("set_id").agg(F.expr("count(*) AS n"), F.expr(f"count_if({is_held}) AS size"))
-    sizes = sizes.groupBy(F.expr(f"if(n > {row_entries}, set_id, NULL)").alias("set_id"))
-    sizes = sizes.agg(F.expr("sum(n) AS n_entries"), F.expr("sum(size) AS large_size"))
-    large, (n_entries, n_large) = materialize_measured(
-        sizes.selectExpr("*", "-1 - monotonically_increasing_id() AS large_no"),
-        "array(nvl(sum(n_entries), 0), count(set_id))",
-    )
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = math.ceil(max(n_entries / BLOCK_ENTRIES, math.sqrt(2 * n_cores)))
-    block = f"int(pmod(xxhash64(set_id), {n_blocks}))"
-
-    # An element of most blocks goes to all, which saves listing them. One of a single set only adds to its size.
-    elements = rows.groupBy("element").agg(F.expr(f"collect_set({block}) AS blocks"), F.expr("count(*) AS n_sets"))
-    routes = f"""
-        CASE WHEN n_sets = 1 AND {asked is None} THEN array()
-             WHEN 2 * size(blocks) <= {n_blocks} THEN sort_array(blocks) END AS routes"""
-    elements = materialize(elements.selectExpr("element", "monotonically_increasing_id() AS code", routes))
-    packed = materialize(
-        rows.join(elements, "element")
-        .join(large if n_large else large.limit(0), "set_id", "left")
-        .withColumn("shard", F.expr(f"pmod(xxhash64(code), ceil(n_entries / {row_entries}))"))
-        .repartition("set_id", "shard")
-        .groupBy("set_id", "shard", "large_no", "large_size")
-        .agg(F.expr(f"collect_list(struct({', '.join(fields)})) AS entries"), F.expr(f"count_if({is_held}) AS size"))
-        .selectExpr(
-            f"{block} AS block",
-            "set_id",
-            "nvl(large_no, monotonically_increasing_id()) AS set_no",
-            "nvl(large_size, size) AS size",
-            "entries",
-        )
-        .where(f"size >= {min_size}")
-    )
-    release(large, elements)
-    return packed, n_blocks
-
-
-def _meeting_blocks(batches: Sequence[pa.RecordBatch], values: Sequence[str]) -> list[tuple[Block, Block]]:
-    """The blocks of one tile in both orders, or a block with itself."""
-    if not sum(map(len, batches)):
+    n_blocks = math.ceil(max(rows.count() / BLOCK_ENTRIES, math.sqrt(2 * n_cores)))
+    block = F.expr(f"int(pmod(xxhash64(set_id), {n_blocks}))")
+
+    # An element's routes have a bit for each block that holds it. One of a single set only adds to its size.
+    words = (f"bit_or(if(block div 64 = {at}, shiftleft(1L, block % 64), 0))" for at in range(math.ceil(n_blocks / 64)))
+    routes = ", ".join(f"if(count(*) = 1 AND {asked is None}, 0, {word})" for word in words)
+    elements = rows.withColumn("block", block).groupBy("element").agg(F.expr(f"array({routes}) AS routes"))
+    elements = materialize(elements.withColumn("code", F.monotonically_increasing_id()))
+    entries = rows.join(elements, "element").drop("element")
+    if focus is not None:
+        entries = union_all([entries, focus.toDF("set_id").dropna().distinct()], pad=True)
+    in_blocks = entries.withColumn("block", block).repartitionById(n_blocks, F.col("block"))
+    packs = materialize(in_blocks.mapInArrow(partial(_pack_block, focus is None, min_size, row_entries), _PACK))
+    release(elements)
+    return packs, n_blocks
+
+
+def _pack_block(
+    all_in_focus: bool, min_size: int, row_entries: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Number the sets of one block and cut their entries into packs. A row without a code puts its set in focus."""
+    batches = list(filter(len, batches))
+    if not batches:
+        return
+    rows = pa.Table.from_batches(batches).combine_chunks()
+    batches.clear()
+    owner = _numbers(rows["set_id"].combine_chunks())
+    _, firsts = np.unique(owner, return_index=True)
+    is_entry = rows["code"].is_valid().to_numpy()
+    size = np.bincount(owner[is_entry & _is_held(rows)], minlength=len(firsts))
+    in_focus = np.full(len(firsts), all_in_focus)
+    in_focus[owner[~is_entry]] = True
+    sets = pa.table({"set_id": rows["set_id"].take(firsts), "size": size, "in_focus": in_focus})
+
+    by_set = np.argsort(owner, kind="stable")
+    by_set = by_set[(is_entry & (size[owner] >= min_size))[by_set]]
+    entries = rows.drop_columns(["block", "set_id"]).append_column("owner", pa.array(owner))
+    for begin in range(0, len(by_set), row_entries):
+        pack = _as_pack(sets, entries.take(by_set[begin : begin + row_entries]).sort_by("code"))
+        yield pa.record_batch({"block": pa.array([rows["block"][0]]), **pack})
+
+
+def _numbers(ids: pa.Array) -> np.ndarray:
+    """Gapless numbers from 0 that are equal where the ids are, which may be structs."""
+    if pa.types.is_struct(ids.type):
+        numbers, *others = map(_numbers, ids.flatten())
+        for of_field in others:
+            numbers = _numbers(pa.array(pair_keys(numbers, of_field)))
+        return numbers
+    return ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _is_held(entries: pa.Table) -> np.ndarray:
+    """Which entries are memberships and not requests."""
+    if "asked_id" in entries.column_names:
+        return entries["asked_id"].is_null().to_numpy()
+    return np.ones(len(entries), bool)
+
+
+def _as_pack(sets: pa.Table, entries: pa.Table) -> dict[str, list[bytes]]:
+    """Entries by ascending ``code``, with the ``sets`` that are the ``owner`` of any. Codes are stored as gaps."""
+    owner, code = entries["owner"].to_numpy(), entries["code"].to_numpy()
+    is_owner = np.bincount(owner, minlength=len(sets)) > 0
+    entries = _replaced(entries, owner=is_owner.cumsum(dtype=np.int32)[owner] - 1, code=np.diff(code, prepend=0))
+    return {"sets": [_compressed(sets.filter(is_owner))], "entries": [_compressed(entries)]}
+
+
+def _replaced(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
+
+
+def _compressed(table: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _opened(pack: dict) -> tuple[pa.Table, pa.Table]:
+    """What :func:`_as_pack` takes."""
+    sets, entries = (pa.ipc.open_stream(pack[name]).read_all() for name in ("sets", "entries"))
+    return sets, _replaced(entries, code=entries["code"].to_numpy().cumsum())
+
+
+def _address(n_blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each tile of a pack's block, the part of the pack that the tile needs."""
+    for pack in (pack for batch in batches for pack in batch.to_pylist()):
+        sets, entries = _opened(pack)
+        routes = pc.list_flatten(entries["routes"]).to_numpy().reshape(len(entries), -1)
+        entries = entries.drop_columns("routes")
+        for route in range(n_blocks):
+            needed = ((routes[:, route // 64] >> (route % 64)) & 1).astype(bool)
+            if needed.any():
+                earlier, later = sorted((pack["block"], route))
+                tile, block = np.int32([[later * (later + 1) // 2 + earlier], [pack["block"]]])
+                yield pa.record_batch({"tile": tile, "block": block, **_as_pack(sets, entries.filter(needed))})
+
+
+def _meeting_blocks(packs: Sequence[dict], values: Sequence[str]) -> list[tuple[Block, Block]]:
+    """The blocks of one tile in both orders, or a block with itself; none if one of them sent nothing."""
+    if not packs:
         return []
-    rows = pa.Table.from_batches(batches)
-    tile = rows["tile"][0].as_py()
-    later = (math.isqrt(8 * tile + 1) - 1) // 2
-    earlier = tile - later * (later + 1) // 2
-
-    codes = (pc.list_flatten(rows[name]).to_numpy() for name in ("code", "asked") if name in rows.column_names)
-    codes, counts = np.unique(np.concatenate(list(codes)), return_counts=True)
+    later = (math.isqrt(8 * packs[0]["tile"] + 1) - 1) // 2
+    numbers = {packs[0]["tile"] - later * (later + 1) // 2, later}
+    if numbers != {pack["block"] for pack in packs}:
+        return []
+    sides = {number: _merged([pack for pack in packs if pack["block"] == number]) for number in sorted(numbers)}
+    codes = np.concatenate([entries["code"].to_numpy() for _, entries in sides.values()])
+    codes, counts = np.unique(codes, return_counts=True)
     elements = pa.array(codes[np.argsort(counts, kind="stable")])
-    first = _unpack(rows, earlier, elements, values)
-    if earlier == later:
-        return [(first, first)]
-    second = _unpack(rows, later, elements, values)
-    return [(first, second), (second, first)]
-
-
-def _unpack(rows: pa.Table, number: int, elements: pa.Array, values: Sequence[str]) -> Block:
-    rows = rows.filter(pc.equal(rows["block"], number))
-    _, firsts, owners = np.unique(rows["set_no"].to_numpy(), return_index=True, return_inverse=True)
-
-    def flat(name: str) -> pa.Array:
-        return rows[name].combine_chunks().flatten()
-
-    def in_order(name: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        owner = np.repeat(owners.astype(np.int32), pc.list_value_length(rows[name]).to_numpy())
-        member = pc.index_in(flat(name), elements).to_numpy()
-        order = np.argsort(pair_keys(owner, member))
-        return owner[order], member[order], order
-
-    asked = None
-    if "asked" in rows.column_names:
-        owner, member, order = in_order("asked")
-        asked = Requests(owner, member, flat("asked_id").take(order))
-    owner, member, order = in_order("code")
+    blocks = [_as_block(number, *side, elements, values) for number, side in sides.items()]
+    return list(zip(blocks, blocks[::-1]))
+
+
+def _merged(packs: Sequence[dict]) -> tuple[pa.Table, pa.Table]:
+    """The opened packs of one block as one; a set that lay in several is listed once."""
+    sets, parts = zip(*map(_opened, packs))
+    starts = np.cumsum([0, *map(len, sets)])
+    sets = pa.concat_tables(sets)
+    numbers = _numbers(sets["set_id"].combine_chunks())
+    owner = np.concatenate([numbers[start + part["owner"].to_numpy()] for start, part in zip(starts, parts)])
+    return sets.take(np.unique(numbers, return_index=True)[1]), _replaced(pa.concat_tables(parts), owner=owner)
+
+
+def _as_block(number: int, sets: pa.Table, entries: pa.Table, elements: pa.Array, values: Sequence[str]) -> Block:
+    owner, member = entries["owner"].to_numpy(), pc.index_in(entries["code"], elements).to_numpy()
+    order = np.argsort(pair_keys(owner, member))
+    is_held = _is_held(entries)[order]
+    held, asks, asked = order[is_held], order[~is_held], None
+    if "asked_id" in entries.column_names:
+        asked = Requests(owner[asks], member[asks], entries["asked_id"].combine_chunks().take(asks))
     return Block(
         number,
-        rows["set_id"].combine_chunks().take(firsts),
-        rows["size"].to_numpy()[firsts],
-        rows["in_focus"].to_numpy()[firsts],
-        Lists(owner, member, (len(firsts), len(elements))),
-        {name: flat(name).to_numpy(zero_copy_only=False)[order] for name in values},
+        sets["set_id"].combine_chunks(),
+        sets["size"].to_numpy(),
+        sets["in_focus"].to_numpy(),
+        Lists(owner[held], member[held], (len(sets), len(elements))),
+        {name: entries[name].take(held).to_numpy() for name in values},
         asked,
     )

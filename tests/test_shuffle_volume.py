@@ -8,6 +8,7 @@ from patronage.jobs.predictions import compare_predictors
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, recommend, score_index, support
 from patronage.operators.factors import FactorModel
 from patronage.operators.graph.build import cooccurrence_edges
+from patronage.plans import tiles
 from patronage.plans.lineage import materialize
 from patronage.sources import buckets
 from tests import brute_force
@@ -224,3 +225,14 @@ def test_shared_buckets_come_from_one_shuffle(spark, twin_bands):
     shared, megabytes = shuffled_megabytes(spark, lambda: minhash.shared_buckets(twin_bands))
     assert shared.count() == shared.where("size(set_ids) = 2").count() == 1000 * 20
     assert megabytes < 2
+
+
+def test_ratings_reach_many_blocks_in_a_few_bytes_each(spark, monkeypatch):
+    """Each of 2,000 users rates 50 of 500 businesses, so every rating is needed in all eight tiles of its block."""
+    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 13_000)
+    ids = "md5(string(id div 50)) AS user_id", "md5(string(id % 50 * 10 + pmod(hash(id), 10))) AS business_id"
+    ratings = materialize(spark.range(2000 * 50).selectExpr("id", *ids, "pmod(hash(-id), 5) + 1D AS stars"))
+    listed = correlation.correlate_with_raters(ratings, ratings.where("id % 1000 = 0"))
+    listed, megabytes = shuffled_megabytes(spark, lambda: listed)
+    assert listed.where("neighbour_id = user_id AND n_common = 50").count() == 100
+    assert megabytes < 3.5
