@@ -13,7 +13,7 @@ from patronage.operators.datasets import dense_core, hold_out_latest, latest_rat
 from patronage.operators.evaluation import rmse
 from patronage.operators.factors import als_fit, als_predict
 from patronage.operators.prepare import PAIR, current_ratings, distinct_keys, usable_ratings
-from patronage.plans.lineage import materialize, union_all
+from patronage.plans.lineage import materialize, materialize_only, union_all
 from patronage.sources.csv_lines import read_interactions_csv, read_numbered_ratings_csv
 from patronage.sources.reports import write_predictions, write_ratings_csv
 from patronage.sources.tables import SCHEMAS
@@ -62,14 +62,16 @@ def predict_ratings(
     each distinct pair once.
     """
     predictor = Predictor(case)
-    # Only the methods in which a pair's last line wins need the training lines numbered.
-    if predictor in (Predictor.USER_MEAN, Predictor.USER_BASED):
-        train = read_numbered_ratings_csv(spark, train_path)
-    else:
-        train = read_interactions_csv(spark, train_path, rated=True)
     validation = read_numbered_ratings_csv(spark, validation_path)
     requests = distinct_keys(validation, *PAIR) if predictor is Predictor.ITEM_BASED else validation
-    predictions = materialize(_predict(predictor, train, requests))
+
+    def predict() -> DataFrame:
+        # Only the methods in which a pair's last line wins need the training lines numbered.
+        if predictor in (Predictor.USER_MEAN, Predictor.USER_BASED):
+            return _predict(predictor, read_numbered_ratings_csv(spark, train_path), requests)
+        return _predict(predictor, read_interactions_csv(spark, train_path, rated=True), requests)
+
+    predictions = materialize_only(spark, predict)
     write_predictions(predictions, output_path)
     errors = rmse(validation, predictions).first()
     log.info("Root mean squared error %s over %d rows.", errors.rmse, errors.n_scored)

@@ -148,7 +148,12 @@ def _sums_in_tile(left: Block, a: np.ndarray, right: Block, b: np.ndarray) -> li
 
 
 def _joins_few_rows(series: DataFrame, asked: DataFrame) -> bool:
-    """Whether the elements of each asked set, once for every holder that it is compared with, are few."""
+    """Whether the elements of each asked set, once for every holder that it is compared with, are few.
+
+    The answer only chooses between two exact methods, so short hashes stand for the ids.
+    """
+    series = series.selectExpr("hash(set_id) AS set_id", "hash(element) AS element")
+    asked = asked.selectExpr("hash(a) AS a", "hash(element) AS element")
     sized = lookup(asked, series.groupBy(F.col("set_id").alias("a")).agg(F.expr("count(*) AS size")), "a")
     sized = lookup(sized, series.groupBy("element").agg(F.expr("count(*) AS popularity")), "element")
     [(n_joined,)] = sized.selectExpr("nvl(sum(double(size) * popularity), 0)").collect()

@@ -4,15 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronage.jobs import refresh
-from patronage.jobs.predictions import compare_predictors
+from patronage.jobs.predictions import Predictor, compare_predictors, predict_ratings
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, recommend, score_index, support
 from patronage.operators.factors import FactorModel
 from patronage.operators.graph.build import cooccurrence_edges
 from patronage.plans import tiles
-from patronage.plans.lineage import materialize
+from patronage.plans.lineage import materialize, scratch_scope
 from patronage.sources import buckets
 from tests import brute_force
-from tests.support import shuffled_megabytes, write_files
+from tests.support import shuffled_megabytes, stored_tables, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -236,3 +236,18 @@ def test_ratings_reach_many_blocks_in_a_few_bytes_each(spark, monkeypatch):
     listed, megabytes = shuffled_megabytes(spark, lambda: listed)
     assert listed.where("neighbour_id = user_id AND n_common = 50").count() == 100
     assert megabytes < 3.5
+
+
+@pytest.fixture
+def town_files(town, tmp_path):
+    ratings, requests = (rows.collect() for rows in town)
+    train = write_files(tmp_path / "train", (",".join(map(str, rating)) for rating in ratings))
+    return train, write_files(tmp_path / "validation", (f"{user},{business},3" for user, business in requests))
+
+
+def test_a_prediction_job_keeps_no_copy_of_its_training_ratings(spark, town_files, tmp_path):
+    with scratch_scope(spark):
+        report = predict_ratings(spark, *town_files, Predictor.USER_BASED, str(tmp_path / "predictions"))
+        assert report.predictions.count() == report.n_scored == 120 * 40
+        # The predictions, the validation lines, and the offsets that number those.
+        assert len(stored_tables(spark)) == 3
