@@ -2,6 +2,7 @@
 
 import logging
 from enum import IntEnum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,10 @@ class Predictor(IntEnum):
     USER_BASED = 4
 
 
+# In these methods a pair's last line wins, so they learn from the current ratings.
+_LATEST_WINS = (Predictor.USER_MEAN, Predictor.USER_BASED)
+
+
 class PredictionReport(NamedTuple):
     predictions: DataFrame
     n_scored: int
@@ -66,9 +71,8 @@ def predict_ratings(
     requests = distinct_keys(validation, *PAIR) if predictor is Predictor.ITEM_BASED else validation
 
     def predict() -> DataFrame:
-        # Only the methods in which a pair's last line wins need the training lines numbered.
-        if predictor in (Predictor.USER_MEAN, Predictor.USER_BASED):
-            return _predict(predictor, read_numbered_ratings_csv(spark, train_path), requests)
+        if predictor in _LATEST_WINS:
+            return _predict(predictor, current_ratings(read_numbered_ratings_csv(spark, train_path)), requests)
         return _predict(predictor, read_interactions_csv(spark, train_path, rated=True), requests)
 
     predictions = materialize_only(spark, predict)
@@ -83,12 +87,7 @@ def compare_predictors(spark: SparkSession, train_path: str, validation_path: st
 
     ``rmse_common`` covers only the lines that all predictors answer, so it compares like with like.
     """
-    train, validation = (read_numbered_ratings_csv(spark, path) for path in (train_path, validation_path))
-    train, rated = materialize(usable_ratings(train)), materialize(validation.where(is_finite("stars")))
-    answers = rated.select("line_no", "stars")
-    for predictor in Predictor:
-        predicted = _predict(predictor, train, rated).selectExpr("line_no", f"prediction AS {predictor.name}")
-        answers = answers.join(materialize(predicted), "line_no", "left")
+    answers = materialize_only(spark, partial(_all_answers, spark, train_path, validation_path))
     answers = answers.withColumn("common", F.expr(" AND ".join(f"{each.name} IS NOT NULL" for each in Predictor)))
     return union_all(
         answers.selectExpr("common", f"{predictor.name} - stars AS error").selectExpr(
@@ -103,13 +102,28 @@ def compare_predictors(spark: SparkSession, train_path: str, validation_path: st
     )
 
 
+def _all_answers(spark: SparkSession, train_path: str, validation_path: str) -> DataFrame:
+    """The ``stars`` of each rated validation line and a column for each predictor, whose tables are freed in turn."""
+    train, validation = (read_numbered_ratings_csv(spark, path) for path in (train_path, validation_path))
+    current, rated = materialize(current_ratings(train)), materialize(validation.where(is_finite("stars")))
+
+    def answer(predictor: Predictor) -> DataFrame:
+        predicted = _predict(predictor, current if predictor in _LATEST_WINS else train, rated)
+        return predicted.selectExpr("line_no", f"prediction AS {predictor.name}")
+
+    answers = rated.select("line_no", "stars")
+    for predictor in Predictor:
+        answers = answers.join(materialize_only(spark, partial(answer, predictor)), "line_no", "left")
+    return answers.drop("line_no")
+
+
 def _predict(predictor: Predictor, train: DataFrame, requests: DataFrame) -> DataFrame:
     match predictor:
         case Predictor.FACTORS:
             return als_predict(als_fit(usable_ratings(train)), requests)
         case Predictor.USER_MEAN:
-            return predictors.predict_user_mean(current_ratings(train), requests)
+            return predictors.predict_user_mean(train, requests)
         case Predictor.ITEM_BASED:
             return predictors.predict_item_based(usable_ratings(train), requests)
         case Predictor.USER_BASED:
-            return predictors.predict_user_based(current_ratings(train), requests)
+            return predictors.predict_user_based(train, requests)

@@ -251,3 +251,9 @@ def test_a_prediction_job_keeps_no_copy_of_its_training_ratings(spark, town_file
         assert report.predictions.count() == report.n_scored == 120 * 40
         # The predictions, the validation lines, and the offsets that number those.
         assert len(stored_tables(spark)) == 3
+
+
+def test_a_comparison_keeps_only_the_answers_of_its_predictors(spark, town_files):
+    with scratch_scope(spark):
+        assert [row.n_scored for row in compare_predictors(spark, *town_files).collect()] == [120 * 40] * 4
+        assert len(stored_tables(spark)) == 1
