@@ -15,7 +15,7 @@ from patronage.functions.sparse import common_members, in_steps, pair_keys, reac
 from patronage.operators.overlap import pairs_in_tile
 from patronage.plans.groups import Columns
 from patronage.plans.joins import lookup, probe_join, spread_join, triangle_join
-from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.lineage import materialize, materialize_measured, release
 from patronage.plans.tiles import Block, map_tiles
 
 # Tiles shuffle every rating several times. Requests that join fewer rows than this for each rating do without them.
@@ -60,7 +60,9 @@ def correlated_pairs(series: DataFrame, min_common: int) -> DataFrame:
 
     series = materialize(series.select("set_id", "element", "value"))
     schema = series.selectExpr("set_id AS a", "set_id AS b", *_NO_SUMS).schema
-    return map_tiles(series, correlate, schema, min_size=min_common).select("a", "b", *_statistics())
+    sums = map_tiles(series, correlate, schema, min_shared=min_common)
+    release(series)
+    return sums.select("a", "b", *_statistics())
 
 
 def correlate_businesses(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def compare_with_holders(series: DataFrame, asked: DataFrame, min_common: int) -
 
     described = "set_id AS a", "element", "set_id AS b", "0L AS size_a", "0L AS size_b", *values
     schema = series.selectExpr(*described, *_NO_SUMS).schema
-    sums = map_tiles(series, compare, schema, asked.withColumnRenamed("a", "set_id"), min_size=max(min_common, 1))
+    sums = map_tiles(series, compare, schema, asked.withColumnRenamed("a", "set_id"), min_shared=min_common)
     return sums.select(*schema.names[: len(described)], *_statistics())
 
 

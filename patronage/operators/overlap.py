@@ -73,7 +73,7 @@ def overlapping_pairs(
             focus = members.join(focus.toDF("set_id"), "set_id", "left_semi").select(scoped["set_id"])
         members = members.withColumns(scoped).drop(*scope)
     schema = members.selectExpr("set_id AS a", "set_id AS b", "0L AS shared", *marks).schema
-    pairs = map_tiles(members, pair_up, schema, focus=focus, min_size=min_shared)
+    pairs = map_tiles(members, pair_up, schema, focus=focus, min_shared=min_shared)
     ids, of_scope = "a.set_id, b.set_id" if scope else "a, b", (f"a.{name} AS {name}" for name in scope)
     return pairs.selectExpr(*of_scope, f"least({ids}) AS a", f"greatest({ids}) AS b", "shared", *marks)
 

@@ -257,3 +257,18 @@ def test_a_comparison_keeps_only_the_answers_of_its_predictors(spark, town_files
     with scratch_scope(spark):
         assert [row.n_scored for row in compare_predictors(spark, *town_files).collect()] == [120 * 40] * 4
         assert len(stored_tables(spark)) == 1
+
+
+@pytest.fixture(scope="module")
+def couples(spark):
+    """Each of 20,000 sets shares three elements with its partner and a fourth with everyone."""
+    ids = "md5(string(id div 4)) AS set_id", "if(id % 4 = 0, 'hot', concat(id div 8, ' ', id % 4)) AS element"
+    return materialize(spark.range(20_000 * 4).selectExpr(*ids, "double(id % 4) AS value"))
+
+
+def test_users_skip_the_blocks_with_too_few_of_their_businesses(spark, couples, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 10_000)
+    pairs = correlation.user_similarity(couples.toDF("user_id", "business_id", "stars"), 3)
+    pairs, megabytes = shuffled_megabytes(spark, lambda: pairs)
+    assert pairs.count() == pairs.where("n_common = 4 AND pearson = 1").count() == 10_000
+    assert megabytes < 2
