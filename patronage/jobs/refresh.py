@@ -43,10 +43,10 @@ class _Visits(NamedTuple):
         return self._all() if self.is_large else self._matching(businesses, "business_id")
 
     def to_overlapping_businesses(self, businesses: DataFrame) -> DataFrame:
-        """At least all visits to the businesses that share a visitor with any of ``businesses``."""
+        """At least all visits to the businesses that share a visitor with any of ``businesses``, from stored tables."""
         if self.is_large:
             return self._all()
-        return self._to_businesses_of(materialize(self.to_businesses(businesses)))
+        return materialize(self._to_businesses_of(materialize(self.to_businesses(businesses))))
 
     def around_fresh(self) -> DataFrame:
         """At least the visits that visitors of a newly visited business made to those of users with a new visit."""
@@ -133,11 +133,16 @@ def update_similar_businesses(visits: DataFrame, path: str, threshold: float = 0
     """Insert, update and delete the similar pairs that involve a business with a new visitor."""
     table = similar_pair_table(visits.sparkSession, path)
 
+    def pairs_among(nearby: DataFrame, focus: DataFrame | None = None) -> DataFrame:
+        members = nearby.selectExpr("business_id AS set_id", "user_id AS element")
+        return similar_sets(members, threshold, focus).drop("n_shared").toDF(*table.columns)
+
     def update(fresh: DataFrame, known: _Visits) -> None:
-        touched = fresh.select("business_id").distinct()
-        nearby = known.to_overlapping_businesses(touched)
-        members = materialize(nearby.selectExpr("business_id AS set_id", "user_id AS element"))
-        current = similar_sets(members, threshold, touched).drop("n_shared").toDF(*table.columns)
+        if table.version() < 0:
+            table.upsert(materialize(pairs_among(fresh)))
+            return
+        touched = materialize(fresh.select("business_id").distinct())
+        current = pairs_among(known.to_overlapping_businesses(touched), touched)
         stored = union_all(table.find(touched.toDF(end), end) for end in table.key).distinct()
         both = current.join(stored.withColumnRenamed("similarity", "stored"), table.key, "full")
         changes = materialize(both.where("NOT similarity <=> stored"))
@@ -175,10 +180,14 @@ def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame,
     """Call ``update`` with the pairs not seen before, if there are any, and with a way to look up all pairs."""
     history = AppendTable(visits.sparkSession, f"{path}/visits", "user_id string, business_id string", found_by=PAIR)
     delivered = distinct_keys(visits, *PAIR)
-    seen = history.find(delivered, "user_id").join(delivered, PAIR, "left_semi")
+    large = _LARGE_DELIVERY * history.capacity()
+    if visits.count() >= large:
+        seen = history.read()
+    else:
+        seen = history.find(delivered, "user_id").join(delivered, PAIR, "left_semi")
     fresh, n_fresh = materialize_measured(delivered.join(seen, PAIR, "left_anti"))
     if n_fresh:
-        update(fresh, _Visits(history, fresh, is_large=n_fresh >= _LARGE_DELIVERY * history.capacity()))
+        update(fresh, _Visits(history, fresh, is_large=n_fresh >= large))
         history.append(fresh)
         history.compact(_MAX_HISTORY_WRITES)
 

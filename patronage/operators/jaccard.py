@@ -20,6 +20,9 @@ from patronage.plans.tiles import Block, map_tiles
 
 _SCORED_PAIR = "set_id AS a", "set_id AS b", "0L AS n_shared", "0D AS similarity"
 
+# Filters work with this share of a threshold, so that rounding cannot cost a pair that just reaches it.
+_LENIENCY = 1 - 1e-12
+
 
 def set_sizes(members: DataFrame) -> DataFrame:
     """``set_id, size``."""
@@ -65,7 +68,8 @@ def similar_sets(
         raise ValueError("threshold must be above 0 and at most 1.")
     members = members.select("set_id", "element")
     schema = members.selectExpr(*_SCORED_PAIR).schema
-    pairs = map_tiles(members, partial(_similar_in_tile, threshold), schema, focus=focus, row_entries=shard_size)
+    compare = partial(_similar_in_tile, threshold)
+    pairs = map_tiles(members, compare, schema, focus=focus, row_entries=shard_size, min_fraction=threshold * _LENIENCY)
     return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "n_shared", "similarity")
 
 
@@ -176,7 +180,7 @@ def _nearest_in_tile(k: int, left: Block, right: Block) -> Iterator[Columns]:
 
 def _similar_in_tile(threshold: float, left: Block, right: Block) -> Iterator[Columns]:
     """The similar pairs whose smaller set is in ``left``."""
-    lenient = threshold * (1 - 1e-12)
+    lenient = threshold * _LENIENCY
 
     def is_wanted(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         size_a, size_b = left.size[a], right.size[b]

@@ -65,17 +65,19 @@ def map_tiles(
     focus: DataFrame | None = None,
     min_shared: int = 1,
     row_entries: int | None = None,
+    min_fraction: float = 0.0,
 ) -> DataFrame:
     """The ``schema`` columns that ``step`` yields for every two blocks in both orders, and each block with itself.
 
     ``members`` has distinct rows ``set_id, element``, and numbers in any further columns. ``asked`` has
     rows ``set_id, element`` too. Both are read three times. ``focus`` is a one-column table of the ids to
     mark as ``in_focus``; by default all are. A set need not reach a tile whose other block holds fewer than
-    ``min_shared`` of its elements. One of more than ``row_entries`` is packed in several rows.
+    ``min_shared`` of its elements, or less than ``min_fraction`` of them. One of more than ``row_entries``
+    is packed in several rows.
     """
     values = [name for name in members.columns if name not in ("set_id", "element")]
     packs, n_blocks = _pack(members, asked, focus, max(min_shared, 1), row_entries or ROW_ENTRIES)
-    sent = packs.mapInArrow(partial(_address, n_blocks, min_shared), f"tile int, {_PACK}")
+    sent = packs.mapInArrow(partial(_address, n_blocks, min_shared, min_fraction), f"tile int, {_PACK}")
 
     result = schema.toNullable()
     arrow_schema = to_arrow_schema(result)
@@ -181,14 +183,16 @@ def _opened(pack: dict) -> tuple[pa.Table, pa.Table]:
     return sets, _replaced(entries, code=entries["code"].to_numpy().cumsum())
 
 
-def _address(n_blocks: int, min_shared: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _address(
+    n_blocks: int, min_shared: int, min_fraction: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """For each tile of a pack's block, the part of the pack that the tile needs."""
     for pack in (pack for batch in batches for pack in batch.to_pylist()):
         sets, entries = _opened(pack)
         routes = pc.list_flatten(entries["routes"]).to_numpy().reshape(len(entries), -1)
         entries = entries.drop_columns("routes")
         owner, is_held, size = entries["owner"].to_numpy(), _is_held(entries), sets["size"].to_numpy()
-        n_spare = size - min_shared
+        n_spare = size - np.maximum(np.ceil(min_fraction * size), min_shared)
         for route in range(n_blocks):
             needed = ((routes[:, route // 64] >> (route % 64)) & 1).astype(bool)
             # A set's entries in other packs count as shared, so no set that could share enough loses any.

@@ -272,3 +272,17 @@ def test_users_skip_the_blocks_with_too_few_of_their_businesses(spark, couples,
     pairs, megabytes = shuffled_megabytes(spark, lambda: pairs)
     assert pairs.count() == pairs.where("n_common = 4 AND pearson = 1").count() == 10_000
     assert megabytes < 2
+
+
+def test_one_common_visitor_does_not_send_a_refreshed_business_to_every_block(spark, couples, tmp_path, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 10_000)
+
+    def build():
+        for delivery in "value < 2", "value >= 2":
+            visits = couples.where(delivery).selectExpr("set_id AS business_id", "element AS user_id")
+            refresh.update_similar_businesses(visits, str(tmp_path), 0.75)
+        return refresh.similar_pair_table(spark, str(tmp_path)).read()
+
+    pairs, megabytes = shuffled_megabytes(spark, build)
+    assert pairs.count() == pairs.where("similarity = 1").count() == 10_000
+    assert megabytes < 28
