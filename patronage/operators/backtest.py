@@ -5,19 +5,29 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.dictionary import encode_ids, numbered, with_codes
 from patronage.operators.prepare import PAIR, distinct_keys
 from patronage.plans.joins import matching
 from patronage.plans.lineage import materialize, union_all
 
 
 def backtest(
-    earlier: DataFrame, later: DataFrame, recommenders: Mapping[str, Callable[..., DataFrame]], k: int
+    earlier: DataFrame,
+    later: DataFrame,
+    recommenders: Mapping[str, Callable[..., DataFrame]],
+    k: int,
+    as_numbers: bool = False,
 ) -> DataFrame:
     """Per ``recommender``: its reach, and the mean ``precision``, ``recall`` and ``ndcg`` of its lists of ``k``.
 
     A recommender takes the earlier visits and ``k`` and gives ``user_id, rank, business_id``. It is
     measured on the users who have earlier visits and later go somewhere new, whether it serves them or not.
+
+    With ``as_numbers``, the recommenders get numbers in place of the ids, which shuffle in far fewer bytes.
+    Businesses keep their order, so this suits any recommender that knows nothing but the visits.
     """
+    if as_numbers:
+        earlier, later = _numbered_visits(earlier, later)
     old = materialize(distinct_keys(earlier, *PAIR))
     new = materialize(matching(distinct_keys(later, *PAIR).join(old, PAIR, "left_anti"), old, "user_id"))
     users = new.groupBy("user_id").agg(F.expr("count(*) AS n_new"))
@@ -39,3 +49,11 @@ def backtest(
         return totals.select(F.lit(name).alias("recommender"), *totals.columns[:2], n_businesses, *totals.columns[2:])
 
     return union_all(map(measure, recommenders))
+
+
+def _numbered_visits(earlier: DataFrame, later: DataFrame) -> tuple[DataFrame, DataFrame]:
+    visits = earlier.selectExpr(*PAIR, "true AS is_earlier").union(later.selectExpr(*PAIR, "false"))
+    businesses = materialize(encode_ids(visits, "business_id"))
+    visits = with_codes(numbered(visits, "user_id")[0], businesses, "business_id", "code")
+    visits = materialize(visits.selectExpr("user_id", "code AS business_id", "is_earlier"))
+    return visits.where("is_earlier"), visits.where("NOT is_earlier")

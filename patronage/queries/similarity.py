@@ -97,7 +97,7 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         "neighbours": partial(recommend_by_audience, threshold=SIMILAR),
         "popular": recommend_popular,
     }
-    return backtest(*old_and_new_visits(spark, data_dir), recommenders, k=5)
+    return backtest(*old_and_new_visits(spark, data_dir), recommenders, k=5, as_numbers=True)
 
 
 def refresh_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

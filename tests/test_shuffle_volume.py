@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from patronage.jobs import refresh
 from patronage.jobs.predictions import Predictor, compare_predictors, predict_ratings
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, recommend, score_index, support
+from patronage.operators.backtest import backtest
 from patronage.operators.factors import FactorModel
 from patronage.operators.graph.build import cooccurrence_edges
 from patronage.plans import tiles
 from patronage.plans.lineage import materialize, scratch_scope
 from patronage.sources import buckets
 from tests import brute_force
-from tests.support import shuffled_megabytes, stored_tables, write_files
+from tests.support import VISITS, assert_rows, frame, shuffled_megabytes, stored_tables, write_files
 
 
 @pytest.fixture(autouse=True)
@@ -286,3 +287,18 @@ def test_one_common_visitor_does_not_send_a_refreshed_business_to_every_block(sp
     pairs, megabytes = shuffled_megabytes(spark, build)
     assert pairs.count() == pairs.where("similarity = 1").count() == 10_000
     assert megabytes < 28
+
+
+def test_popular_businesses_are_offered_without_a_trial_for_every_visit(spark, couples):
+    visits = couples.selectExpr("set_id AS user_id", "md5(element) AS business_id")
+    offers, megabytes = shuffled_megabytes(spark, lambda: recommend.recommend_popular(visits, 5))
+    assert offers.count() == offers.join(visits, visits.columns, "left_anti").count() == 20_000 * 5
+    assert megabytes < 21
+
+
+def test_a_backtest_on_numbers_breaks_ties_by_the_ids(spark):
+    """Businesses b, c and d tie behind a, so u and w are offered b first and v is offered c first."""
+    earlier = frame(spark, VISITS, ["ua", "va", "vb", "wa", "wc", "wc", "xd", (None, "d"), ("u", None)])
+    later = frame(spark, VISITS, ["ub", "vc", "wd", "xd", "yb"])
+    scores = backtest(earlier, later, {"popular": recommend.recommend_popular}, 1, as_numbers=True)
+    assert_rows(scores, [("popular", 3, 3, 2, 2, 2 / 3, 2 / 3, 2 / 3)])
