@@ -13,13 +13,17 @@ def encode_ids(df: DataFrame, column: str, first_code: int = 0) -> DataFrame:
     return with_position(distinct_keys(df, column).toDF("id"), ["id"], "code", first_code)
 
 
+def unordered_codes(df: DataFrame, column: str) -> DataFrame:
+    """A stored dictionary of the non-null ids of ``column`` that needs no sort, as its codes may have gaps."""
+    return materialize(distinct_keys(df, column).toDF("id").withColumn("code", F.monotonically_increasing_id()))
+
+
 def numbered(df: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """``df`` with a number, which shuffles in fewer bytes, for each non-null id of ``column``, and the dictionary.
 
     The numbers are neither dense nor in the order of the ids.
     """
-    ids = distinct_keys(df, column).toDF("id")
-    dictionary = materialize(ids.withColumn("code", F.monotonically_increasing_id()))
+    dictionary = unordered_codes(df, column)
     return with_codes(df, dictionary, column, "_code").withColumn(column, F.col("_code")).select(df.columns), dictionary
 
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronage.operators.dictionary import decode_ids, numbered, unordered_codes, with_codes
 from patronage.operators.overlap import overlapping_pairs
 from patronage.operators.prepare import active_pairs, as_interactions, distinct_keys
 from patronage.operators.support import with_support
@@ -115,9 +116,19 @@ def son_candidates(baskets: DataFrame, support: float, chunk: Column, task_rows:
 
 
 def son_itemsets(baskets: DataFrame, support: float, chunk: Column) -> DataFrame:
-    """:func:`son_candidates` with their ``support`` over all baskets and ``is_frequent``."""
-    candidates = materialize(son_candidates(baskets, support, chunk))
-    return with_support(candidates, baskets).withColumn("is_frequent", F.col("support") >= support)
+    """:func:`son_candidates` with their ``support`` over all baskets and ``is_frequent``.
+
+    Both passes work on numbers, and only the counted candidates get their items' ids back.
+    """
+    items = unordered_codes(baskets, "item")
+    rows, _ = numbered(baskets.select("basket", "item", chunk.alias("chunk")), "basket")
+    rows = materialize(with_codes(rows, items, "item", "code").selectExpr("basket", "code AS item", "chunk"))
+    candidates = materialize(son_candidates(rows, support, F.col("chunk")))
+    counted = with_support(candidates, rows).withColumn("set_no", F.monotonically_increasing_id())
+    members = materialize(counted).selectExpr("set_no", "size", "n_chunks", "support", "explode(items) AS code")
+    named = decode_ids(members, items, "code", "item").groupBy("set_no", "size", "n_chunks", "support")
+    named = named.agg(F.expr("sort_array(collect_list(item)) AS items"))
+    return named.select("items", "size", "n_chunks", "support", (F.col("support") >= support).alias("is_frequent"))
 
 
 def extend_itemsets(itemsets: DataFrame) -> DataFrame:

@@ -302,3 +302,12 @@ def test_a_backtest_on_numbers_breaks_ties_by_the_ids(spark):
     later = frame(spark, VISITS, ["ub", "vc", "wd", "xd", "yb"])
     scores = backtest(earlier, later, {"popular": recommend.recommend_popular}, 1, as_numbers=True)
     assert_rows(scores, [("popular", 3, 3, 2, 2, 2 / 3, 2 / 3, 2 / 3)])
+
+
+def test_chunks_are_mined_and_checked_as_numbers(spark):
+    """Each of 200 clubs has 40 baskets with the same five items."""
+    ids = "sha2(string(id div 5), 512) AS basket", "sha2(concat(id div 200, ' ', id % 5), 512) AS item"
+    baskets, chunk = materialize(spark.range(200 * 200).selectExpr(*ids)), F.expr("ascii(basket) % 2")
+    sets, megabytes = shuffled_megabytes(spark, lambda: itemsets.son_itemsets(baskets, 10, chunk))
+    assert sets.count() == sets.where("support = 40 AND items = sort_array(items)").distinct().count() == 200 * 31
+    assert megabytes < 22
