@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators.overlap import memberships, overlapping_pairs
-from patronage.plans.lineage import materialize
+from patronage.plans.lineage import materialize, release
 
 
 def cooccurrence_edges(visits: DataFrame, min_shared: int, focus: DataFrame | None = None) -> DataFrame:
@@ -14,7 +14,9 @@ def cooccurrence_edges(visits: DataFrame, min_shared: int, focus: DataFrame | No
     list of all edges, see :mod:`patronage.operators.graph.quotient`.
     """
     habits = materialize(memberships(visits, "user_id", "business_id"))
-    return overlapping_pairs(habits, min_shared, focus).toDF("src", "dst", "shared")
+    pairs = overlapping_pairs(habits, min_shared, focus)
+    release(habits)
+    return pairs.toDF("src", "dst", "shared")
 
 
 def arcs(edges: DataFrame, *columns: str) -> DataFrame:

@@ -221,9 +221,11 @@ def _in_tasks(
         return step(_Work(ids, src, dst, weights, copies, own)) if own.size else iter(())
 
     ends = f"{_is_root('src', n_roots)} AS from_root", f"{_is_root('dst', n_roots)} AS to_root"
+    # More batches than cores would only add copies of the edges, which then grow with the square of a component.
+    n_batches = f"least(ceil({n_roots} / {ROOTS_PER_TASK}), {graph.sparkSession.sparkContext.defaultParallelism})"
     batches = (
         with_copies(graph.where(f"n_edges <= {task_edges}"))
-        .selectExpr("*", *ends, f"ceil({n_roots} / {ROOTS_PER_TASK}) AS n_batches")
+        .selectExpr("*", *ends, f"{n_batches} AS n_batches")
         .drop("n_vertices", "n_edges")
         .selectExpr("*", "explode(sequence(0, n_batches - 1)) AS batch")
     )

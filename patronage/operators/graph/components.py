@@ -11,7 +11,7 @@ from patronage.operators.graph.arrays import encode_edges, smallest_reachable
 from patronage.operators.graph.build import arcs
 from patronage.plans.groups import type_of
 from patronage.plans.joins import lookup
-from patronage.plans.lineage import materialize, materialize_measured
+from patronage.plans.lineage import materialize, materialize_measured, release
 
 # A task merges about this many of its edges at a time.
 CHUNK_EDGES = 500_000
@@ -52,8 +52,14 @@ def by_component(edges: DataFrame, *columns: str) -> DataFrame:
     if {"component", "n_vertices", "n_edges"} <= set(edges.columns):
         return edges
     edges = materialize(edges.select("src", "dst", *columns))
-    labelled = edges.join(connected_components(edges).toDF("src", "component", "n_vertices").hint("rebalance"), "src")
-    return materialize(lookup(labelled, labelled.groupBy("component").agg(F.expr("count(*) AS n_edges")), "component"))
+    # The sizes are attached to the vertices, so that the edges, which are far more, are joined only once.
+    labels = connected_components(edges).toDF("src", "component", "n_vertices")
+    starts = materialize(labels.join(edges.groupBy("src").count(), "src"))
+    sizes = starts.groupBy("component").agg(F.expr("sum(count) AS n_edges"))
+    labelled = edges.join(lookup(starts.drop("count"), sizes, "component"), "src")
+    labelled = materialize(labelled.select("component", *edges.columns, "n_vertices", "n_edges"))
+    release(edges, starts)
+    return labelled
 
 
 def with_component_sizes(edges: DataFrame) -> DataFrame:

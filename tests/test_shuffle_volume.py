@@ -8,6 +8,7 @@ from patronage.jobs.predictions import Predictor, compare_predictors, predict_ra
 from patronage.operators import correlation, itemsets, jaccard, minhash, predictors, recommend, score_index, support
 from patronage.operators.backtest import backtest
 from patronage.operators.factors import FactorModel
+from patronage.operators.graph import centrality
 from patronage.operators.graph.build import cooccurrence_edges
 from patronage.plans import tiles
 from patronage.plans.lineage import materialize, scratch_scope
@@ -311,3 +312,12 @@ def test_chunks_are_mined_and_checked_as_numbers(spark):
     sets, megabytes = shuffled_megabytes(spark, lambda: itemsets.son_itemsets(baskets, 10, chunk))
     assert sets.count() == sets.where("support = 40 AND items = sort_array(items)").distinct().count() == 200 * 31
     assert megabytes < 22
+
+
+def test_a_component_is_copied_at_most_once_for_each_core(spark, monkeypatch):
+    """A ring of 600 vertices would make 300 batches of two roots."""
+    monkeypatch.setattr(centrality, "ROOTS_PER_TASK", 2)
+    ring = spark.range(600).selectExpr("md5(string(id)) AS src", "md5(string((id + 1) % 600)) AS dst")
+    scores, megabytes = shuffled_megabytes(spark, lambda: centrality.edge_betweenness(ring))
+    assert scores.where(f"abs(betweenness - {600**2 / 8}) < 1e-6").count() == 600
+    assert megabytes < 1.5
