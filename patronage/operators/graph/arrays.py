@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 # Roots are searched together until roots times edges reaches this, which bounds a task's memory.
 _SWEEP_SIZE = 250_000
 
+# Up to this many vertices, multiplying matrices is faster than following arcs.
+_DENSE_VERTICES = 64
+
 
 class Sweep(NamedTuple):
     """Searches from some roots. Matrices have a row per root and a column per vertex."""
@@ -56,13 +59,12 @@ def sweeps(
     roots: np.ndarray,
     sampled: bool = False,
     weights: np.ndarray | None = None,
-    targets: np.ndarray | bool = True,
     copies: np.ndarray | None = None,
 ) -> Iterator[Sweep]:
     """Count shortest paths outwards from ``roots`` and pass credit back along them (Brandes, 2001).
 
-    With ``weights``, each vertex stands for that many at both ends of a path. Only paths to the vertices
-    marked in ``targets`` earn credit. With ``copies``, a path has that many ways through a vertex.
+    With ``weights``, each vertex stands for that many at both ends of a path. With ``copies``, a path has
+    that many ways through a vertex.
     """
     degree, arc_end, arc_edge = _arcs_by_start(src, dst, n)
     weights = np.ones(n) if weights is None else weights
@@ -71,7 +73,7 @@ def sweeps(
     for begin in range(0, len(roots), together):
         batch = roots[begin : begin + together]
         dist, paths, levels = _search(batch, degree, arc_end, copies)
-        n_pairs = np.outer(weights[batch], weights * targets).ravel()
+        n_pairs = np.outer(weights[batch], weights).ravel()
         credit, edge_credit = np.zeros(len(dist)), np.zeros(len(src), np.longdouble)
         for depth, (parent, child, arc, n_paths) in reversed(list(enumerate(levels, start=1))):
             own, share = credit_weights(depth, sampled)
@@ -86,6 +88,79 @@ def edge_credits(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, **
     return sum(sweep.edge_credit for sweep in sweeps(src, dst, n, roots, **options)).astype(np.float64)
 
 
+def plain_credits(
+    src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, targets: np.ndarray | bool = True
+) -> tuple[np.ndarray, int]:
+    """The :func:`edge_credits` of a graph without weights or copies, and the longest distance from any root.
+
+    Nothing is reported for single roots, so many of them can take each step together.
+    """
+    if n <= _DENSE_VERTICES:
+        return _credits_by_matrices(src, dst, n, roots, targets)
+    degree, arc_end, arc_edge = _arcs_by_start(src, dst, n)
+    credit, depth = np.zeros(len(src), np.longdouble), 0
+    together = min(max(8 * _SWEEP_SIZE // len(src), 1), 64)
+    for begin in range(0, len(roots), together):
+        paths, levels = _search_by_bits(roots[begin : begin + together], degree, arc_end)
+        # What each path to a vertex earns there and beyond.
+        earned = (np.reshape(targets, (-1, 1)) / np.maximum(paths, 1)).ravel()
+        for parent, child, n_paths, arc, firsts in reversed(levels):
+            flow = earned[child]
+            np.add.at(earned, parent, flow)
+            np.add.at(credit, arc_edge[arc], np.add.reduceat(n_paths * flow, firsts).astype(np.longdouble))
+        depth = max(depth, len(levels))
+    return credit / 2, depth
+
+
+def _credits_by_matrices(
+    src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray, targets: np.ndarray | bool
+) -> tuple[np.ndarray, int]:
+    """A level is a matrix of the numbers of shortest paths from each root to the vertices at one distance."""
+    adjacent, paths = np.zeros((n, n)), np.eye(n)[roots]
+    adjacent[src, dst] = adjacent[dst, src] = 1
+    levels = [paths]
+    while np.count_nonzero(level := levels[-1].dot(adjacent) * (paths == 0)):
+        levels.append(level)
+        paths = paths + level
+    own, beyond, flows = targets / np.maximum(paths, 1), 0, np.zeros((n, n))
+    for depth in range(len(levels) - 1, 0, -1):
+        earned = (own + beyond) * (levels[depth] > 0)
+        flows += levels[depth - 1].T.dot(earned)
+        beyond = earned.dot(adjacent)
+    return (flows + flows.T)[src, dst] / 2, len(levels) - 1
+
+
+def _search_by_bits(roots: np.ndarray, degree: np.ndarray, arc_end: np.ndarray) -> tuple[np.ndarray, list]:
+    """Path counts by vertex and root, and each level's ``parent, child, n_paths`` steps as positions among these.
+
+    Each of up to 64 roots is a bit of one word (Then et al., 2014), so an arc is tried once for all that reach
+    it together. The steps of a level are grouped by its ``arc``, and ``firsts`` says where each group starts.
+    """
+    n, width, last_arc = len(degree), len(roots), degree.cumsum()
+    paths, arrived = np.zeros(n * width), np.zeros(n, "<u8")
+    paths[roots * width + np.arange(width)], arrived[roots] = 1, 1 << np.arange(width, dtype=np.uint64)
+    unseen, levels = ~arrived, []
+    while True:
+        frontier = arrived.nonzero()[0]
+        fan = degree[frontier]
+        start = frontier.repeat(fan)
+        arc = (last_arc[frontier] - fan.cumsum()).repeat(fan) + np.arange(len(start))
+        crossing = arrived[start] & unseen[arc_end[arc]]
+        used = (crossing != 0).nonzero()[0]
+        if not used.size:
+            return paths.reshape(n, width), levels
+        start, arc, crossing = start[used], arc[used], crossing[used].astype("<u8", copy=False)
+        end, n_roots, first_bit = arc_end[arc], np.bitwise_count(crossing).astype(np.int64), 64 * np.arange(len(arc))
+        bits = np.unpackbits(crossing.view(np.uint8), bitorder="little").view(bool).nonzero()[0]
+        parent, child = ((vertex * width - first_bit).repeat(n_roots) + bits for vertex in (start, end))
+        n_paths = paths[parent]
+        np.add.at(paths, child, n_paths)
+        levels.append((parent, child, n_paths, arc, n_roots.cumsum() - n_roots))
+        arrived = np.zeros_like(arrived)
+        np.bitwise_or.at(arrived, end, crossing)
+        unseen ^= arrived
+
+
 def distances(src: np.ndarray, dst: np.ndarray, n: int, roots: np.ndarray) -> np.ndarray:
     """The hops from each of a few ``roots`` to every vertex, or -1 where there is no path."""
     degree, arc_end, _ = _arcs_by_start(src, dst, n)

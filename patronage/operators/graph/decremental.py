@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 
 from patronage.functions.numeric import TIE_DECIMALS
-from patronage.operators.graph.arrays import distances, smallest_reachable, sweeps
+from patronage.operators.graph.arrays import distances, plain_credits, smallest_reachable
 
 # With fewer vertices times edges than this, one search from everywhere is faster than planning several.
 MIN_UPDATE_WORK = 20_000
@@ -56,6 +56,8 @@ class Piece:
         """The edge to remove next, or ``None`` if the piece has to be scored to tell."""
         if not self.diameter:
             return None
+        if not np.count_nonzero(self.drift):
+            return int((self.score * self.alive).round(TIE_DECIMALS).argmax())
         low, high = (((self.score + sign * self.drift) * self.alive).round(TIE_DECIMALS) for sign in (-1, 1))
         contenders = np.flatnonzero(high >= low.max())
         return int(contenders[0]) if np.array_equal(low[contenders], high[contenders]) else None
@@ -82,6 +84,20 @@ class Piece:
 
     def remove(self, edge: int, searches: list[Search], share: slice) -> list["Piece"]:
         """What is left without ``edge``: this piece, or its halves, the one with the edge's first vertex first."""
+        if searches:
+            self._update_without(edge, searches, share)
+        else:
+            self.alive[edge], self.diameter = False, 0
+        left, (src, dst) = self.ends.compress(self.alive, axis=1), self.ends[:, edge].tolist()
+        # Most ends have a common neighbour, which saves looking for another way between them.
+        neighbours = left[::-1][(left == src) | (left == dst)].tolist()
+        if len(set(neighbours)) < len(neighbours):
+            return [self]
+        reached = smallest_reachable(*left, self.n)
+        one, other = reached[src], reached[dst]
+        return [self] if one == other else [self._part(reached == one), self._part(reached == other)]
+
+    def _update_without(self, edge: int, searches: list[Search], share: slice) -> None:
         before, _ = self._credits(searches, share)
         self.alive[edge] = False
         after, depth = self._credits(searches, share)
@@ -89,20 +105,16 @@ class Piece:
         change = 2 * (after - before)
         self.score += change
         self.drift += 2 * _ROUNDING * (before + after) + np.minimum(np.abs(change), np.spacing(np.abs(self.score)) / 2)
-        self.diameter = max(self.diameter, depth) if searches else 0
-
-        reached = smallest_reachable(*self.ends[:, self.alive], self.n)
-        one, other = reached[self.ends[:, edge]]
-        return [self] if one == other else [self._part(reached == one), self._part(reached == other)]
+        self.diameter = max(self.diameter, depth)
 
     def _credits(self, searches: list[Search], share: slice) -> tuple[np.ndarray, int]:
         """Each edge's credit from a share of the searches, and the longest distance that they met."""
         credit, depth = np.zeros(len(self.rows), np.longdouble), 0
         for roots, targets in searches:
             if roots[share].size:
-                for sweep in sweeps(*self.ends[:, self.alive], self.n, roots[share], targets=targets):
-                    credit[self.alive] += sweep.edge_credit
-                    depth = max(depth, int(sweep.dist.max()))
+                earned, longest = plain_credits(*self.ends.compress(self.alive, axis=1), self.n, roots[share], targets)
+                credit[self.alive] += earned
+                depth = max(depth, longest)
         return credit.astype(float), depth
 
     def _part(self, members: np.ndarray) -> "Piece":

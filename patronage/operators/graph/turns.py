@@ -70,6 +70,7 @@ class _Turn:
     def __init__(self, edges: pa.Table, holds_scores: bool):
         self.edges = edges = edges.sort_by([("src", "ascending"), ("dst", "ascending")])
         self.ids, *ends = encode_edges(edges)
+        self.names = self.ids.to_pylist()
         self.ends, self.degree = np.stack(ends), np.zeros(len(self.ids), np.int64)
         self.degree[self.ends] = edges["src_degree"].to_numpy(), edges["dst_degree"].to_numpy()
         [first] = edges.slice(0, 1).to_pylist()
@@ -99,24 +100,30 @@ class _Turn:
 
     def record(self, piece: Piece, edge: int, rank: float, score: float, parts: list[Piece]) -> None:
         """Note the removal of ``edge``, which left ``parts`` of the ``piece``."""
-        lost_ends = self.ends[:, piece.rows[edge]]
-        src, dst = self.ids.take(lost_ends).to_pylist()
+        lost_ends = self.ends[:, piece.rows[edge]].tolist()
+        src, dst = (self.names[end] for end in lost_ends)
         self.step += 1
         self.weakest = max(self.weakest, (rank, src, dst))
         self.waits = [*(wait for wait in self.waits if wait > self.weakest), self.weakest]
         removal = {"src": src, "dst": dst, "betweenness": score, "step": self.step, "turn": self.waits}
         n_cut, sides = 0, (0, 0)
         if len(parts) > 1:
-            cut = np.setdiff1d(piece.rows, np.concatenate([part.rows for part in parts]), assume_unique=True)
-            halves = (np.union1d(self.ends[:, part.rows], end) for part, end in zip(parts, lost_ends))
-            n_cut, sides = len(cut), [int(self.degree[members].sum()) for members in halves]
-            lost_worth, gain = int(self.worth[cut].sum()), 2 * math.prod(sides) - 4 * self.m * n_cut
+            n_cut = len(piece.rows) - sum(len(part.rows) for part in parts)
+            sides = [self._degree_total(part, end) for part, end in zip(parts, lost_ends)]
+            whole, *kept = (int(self.worth[each.rows].sum()) for each in (piece, *parts))
+            lost_worth, gain = whole - sum(kept), 2 * math.prod(sides) - 4 * self.m * n_cut
             self.headroom, self.below_ceiling = self.headroom - lost_worth, self.below_ceiling - lost_worth - gain
         self.headroom = min(self.headroom, self.below_ceiling)
         self.removals.append({**removal, "n_cut": n_cut, "src_side": sides[0], "dst_side": sides[1]})
         for part in parts:
             self.enqueue(part)
 
+    def _degree_total(self, piece: Piece, member: int) -> int:
+        """The original degrees of a piece, which is just that ``member`` if it has no edges."""
+        members = np.full(piece.n, member)
+        members[piece.ends] = self.ends.take(piece.rows, axis=1)
+        return int(self.degree[members].sum())
+
     def describe(self, piece: Piece, work: int) -> dict:
         """The columns of an unfinished piece, whose next step is expected to cost about ``work``."""
         n_rows, kept = len(piece.rows), self.edges.select(["src", "dst", "src_degree", "dst_degree"]).take(piece.rows)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators.graph import centrality, decremental, removals, splitting
+from patronage.operators.graph import arrays, centrality, decremental, removals, splitting
 from patronage.operators.graph.arrays import edge_credits
 from patronage.operators.graph.components import by_component
 from patronage.operators.graph.decremental import Piece
@@ -119,3 +119,12 @@ def test_a_component_of_5000_edges_is_split_in_many_tasks(spark, tasks_by_pass):
     found = splitting.best_component_splits(graph).select("id", "community")
     assert_rows(found, [(f"{vertex:03d}", f"{vertex // 25 * 25:03d}") for vertex in range(500)])
     assert max(n_tasks for _, n_tasks in tasks_by_pass) > 3
+
+
+@pytest.mark.parametrize("n", [2, 9, 64, 65, 150])
+def test_a_piece_is_scored_without_following_arcs_root_by_root(n, monkeypatch):
+    rng = random.Random(n)
+    edges = sorted({(rng.randrange(vertex), vertex) for vertex in range(1, n) for _ in range(rng.randint(1, 3))})
+    monkeypatch.setattr(arrays, "_search", lambda *_: pytest.fail("Every root tried every arc."))
+    expected = brute_force.edge_betweenness(edges)
+    assert scored_piece(edges).score == pytest.approx([float(expected[edge]) for edge in edges], abs=1e-11, rel=0)
