@@ -6,7 +6,8 @@ one end only. The path is no longer than the piece's diameter, so one of its end
 a few rings around the edge are all the roots there are. They are searched with and without the edge.
 
 Adding up differences lets rounding errors drift. The drift is bounded edge by edge, and a piece is scored
-anew before it could decide which edge comes first.
+anew before it could decide which edge comes first. If it only blurs the last decimal of a clear leader, that
+one edge is scored anew, from the same few roots.
 """
 
 from dataclasses import dataclass
@@ -58,9 +59,18 @@ class Piece:
             return None
         if not np.count_nonzero(self.drift):
             return int((self.score * self.alive).round(TIE_DECIMALS).argmax())
-        low, high = (((self.score + sign * self.drift) * self.alive).round(TIE_DECIMALS) for sign in (-1, 1))
-        contenders = np.flatnonzero(high >= low.max())
-        return int(contenders[0]) if np.array_equal(low[contenders], high[contenders]) else None
+        contenders, are_exact = self._contenders()
+        return int(contenders[0]) if are_exact else None
+
+    def leader(self) -> int | None:
+        """The edge that is ahead of all others whatever the drift, if there is one."""
+        contenders = self._contenders()[0] if self.diameter else ()
+        return int(contenders[0]) if len(contenders) == 1 else None
+
+    def rescore_edge(self, edge: int, searches: list[Search]) -> None:
+        """Rid one edge of its drift, given the :meth:`searches_for` it."""
+        credit, _ = self._credits(searches, slice(None))
+        self.score[edge], self.drift[edge] = 2 * credit[edge], 0
 
     def rescore(self, share: slice) -> None:
         """Search from every vertex."""
@@ -97,6 +107,12 @@ class Piece:
         one, other = reached[src], reached[dst]
         return [self] if one == other else [self._part(reached == one), self._part(reached == other)]
 
+    def _contenders(self) -> tuple[np.ndarray, bool]:
+        """The edges that may have the highest rounded score, and whether their rounded scores are all certain."""
+        low, high = (((self.score + sign * self.drift) * self.alive).round(TIE_DECIMALS) for sign in (-1, 1))
+        contenders = np.flatnonzero(high >= low.max())
+        return contenders, np.array_equal(low[contenders], high[contenders])
+
     def _update_without(self, edge: int, searches: list[Search], share: slice) -> None:
         before, _ = self._credits(searches, share)
         self.alive[edge] = False

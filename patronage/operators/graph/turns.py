@@ -43,13 +43,18 @@ def take_turn(stop: StopRule, task_work: int, schema: pa.Schema, key: dict, edge
         if turn.step == stop.max_steps or -rank < stop.min_score or (stop.after_best_split and turn.headroom < 0):
             turn.waiting.clear()
             break
-        searches, n_edges = [] if top is None else piece.searches_for(top), piece.n_edges
-        work = n_edges * (piece.n if top is None else 2 * sum(len(search.roots) for search in searches))
+        edge = piece.leader() if top is None and n_shares == 1 else top
+        searches, n_edges = [] if edge is None else piece.searches_for(edge), piece.n_edges
+        n_roots = sum(len(search.roots) for search in searches)
+        work = n_edges * ((n_roots or piece.n) if top is None else 2 * n_roots)
         if work > budget:
             break
         budget -= work + _STEP_ROOTS * n_edges + _STEP_WORK
         heapq.heappop(turn.waiting)
-        if top is None:
+        if top is None and searches:
+            piece.rescore_edge(edge, searches)
+            turn.enqueue(piece)
+        elif top is None:
             piece.rescore(share)
             turn.enqueue(piece)
         else:

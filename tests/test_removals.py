@@ -4,10 +4,11 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.operators.graph import arrays, centrality, decremental, removals, splitting
+from patronage.operators.graph import arrays, centrality, decremental, removals, splitting, turns
 from patronage.operators.graph.arrays import edge_credits
 from patronage.operators.graph.components import by_component
 from patronage.operators.graph.decremental import Piece
@@ -128,3 +129,15 @@ def test_a_piece_is_scored_without_following_arcs_root_by_root(n, monkeypatch):
     monkeypatch.setattr(arrays, "_search", lambda *_: pytest.fail("Every root tried every arc."))
     expected = brute_force.edge_betweenness(edges)
     assert scored_piece(edges).score == pytest.approx([float(expected[edge]) for edge in edges], abs=1e-11, rel=0)
+
+
+def test_drift_in_a_clear_leader_does_not_rescore_its_piece(monkeypatch):
+    """The edge between the hubs of two stars, of 50 and 150 vertices, is far ahead of all others."""
+    stars, degrees = [(int(vertex > 50), vertex) for vertex in range(1, 200)], [50, 150, *[1] * 198]
+    shared = {"alive": True, "drift": 1e-6, "m": 199, "step": 1, "headroom": 0, "diameter": 3, "turn": []}
+    rows = [{"src": a, "dst": b, "src_degree": degrees[a], "dst_degree": degrees[b], **shared} for a, b in stars]
+    edges = pa.Table.from_pylist(rows).append_column("betweenness", pa.array(scored_piece(stars).score + 1e-7))
+    schema = edges.select(["src", "dst", "betweenness"]).schema
+    monkeypatch.setattr(Piece, "rescore", lambda *_: pytest.fail("The whole piece was searched."))
+    [removed] = turns.take_turn(turns.StopRule(max_steps=2), 10**6, schema, {"n_shares": 1, "share": 0}, edges)
+    assert [column.to_pylist() for column in removed] == [[0], [1], [50.0 * 150]]
