banding_recall: merge a set's partners after the shuffle, in bounded tasks

Symptom: Counting candidate pairs held more in each task as the input grew, which ends in spill on large tables.
Evidence: Each scan task expanded its buckets into pairs and kept them in a hash table that still passed on 9.0 million rows; it held 21 MB at sf0.1 and 151 MB at ten times that.
Fix: Shuffle the bucket lists by set, into as many tasks as the number of pairs calls for, and expand and merge them there. Copies are weighted in that step too, which drops a shuffle and a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1930 -> 1920 s, shuffle 9.81 -> 9.22 GB, spill 1.74 -> 0.00 GB, read 8.34 -> 8.55 GB, longest task 57 -> 9 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 12714 -> 6494 s, shuffle 67.83 -> 60.39 GB, spill 21.89 -> 8.72 GB, read 52.03 -> 53.33 GB, longest task 102 -> 28 s, peak JVM execution memory of a task 2550 -> 772 MB.

@@ -11,6 +11,7 @@ from patronage.operators.jaccard import collapse_copies, jaccard, similar_sets
 from patronage.operators.overlap import CROWDED
 from patronage.plans.joins import lookup, matching, pairs_within, salted_repartition, spread_join
 from patronage.plans.lineage import materialize, materialize_measured, union_all
+from patronage.session import shuffle_partitions
 
 BANDS = 59
 BAND_WIDTH = 2
@@ -29,6 +30,9 @@ _ELEMENTS_PER_SHARD = 100_000
 _BANDS_PER_TASK = 1_000_000
 _LISTED_SETS = 10_000
 
+# A task that counts the partners of its sets gets about this many rows, each a partner or a word of a bitmap.
+_PARTNER_ROWS_PER_TASK = 250_000
+
 _BUCKET = ["band", "bucket"]
 
 
@@ -166,9 +170,15 @@ def _split_buckets(bands: DataFrame, crowded: int) -> tuple[DataFrame, DataFrame
     return listed.where(f"size(set_ids) <= {crowded}"), materialize(union_all(crowds))
 
 
-def _paired(buckets: DataFrame) -> DataFrame:
-    """``bucket, a, b`` for every two sets of each listed bucket in both orders, and for each set with itself."""
-    return buckets.selectExpr("*", "explode(set_ids) AS a").selectExpr("bucket", "a", "explode(set_ids) AS b")
+def _paired(buckets: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """``bucket, a, b`` for every two sets of each listed bucket in both orders, and for each set with itself.
+
+    With ``n_tasks`` the pairs are partitioned by ``a``. Only the lists are shuffled for that, not the pairs.
+    """
+    firsts = buckets.selectExpr("*", "explode(set_ids) AS a")
+    if n_tasks:
+        firsts = firsts.repartition(n_tasks, "a")
+    return firsts.selectExpr("bucket", "a", "explode(set_ids) AS b")
 
 
 def _with_agreement(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
@@ -185,20 +195,32 @@ def _candidate_partners(signatures: DataFrame, weights: DataFrame, widths: Seque
     """Rows ``band_width, n_partners`` that add up to twice the number of candidate pairs.
 
     Buckets become bitmaps over the sets, whose ids are numbers, and a set's partners are the OR of its
-    buckets. Only the sets in ``weights`` count their partners, on behalf of ``n_copies`` identical ones.
+    buckets. Partners met only in crowds are counted by the sets in ``weights``, for ``n_copies`` identical ones.
     """
     quiet, crowd = _split_buckets(union_all(lsh_bands(signatures, width) for width in widths), CROWDED)
     bitmaps = crowd.groupBy(*_BUCKET, F.expr("set_id div 64").alias("word"))
     bitmaps = materialize(bitmaps.agg(F.expr("bit_or(shiftleft(1L, set_id % 64)) AS bits")))
-    in_crowds = spread_join(crowd.join(weights, "set_id", "left_semi"), bitmaps, _BUCKET).drop("band")
-    return (
-        _paired(quiet)
-        .selectExpr("bucket", "a AS set_id", "b div 64 AS word", "shiftleft(1L, b % 64) AS bits")
-        .unionByName(in_crowds)
-        .groupBy(F.size("bucket").alias("band_width"), "set_id", "word")
-        .agg(F.expr("bit_count(bit_or(bits)) - int(word = set_id div 64) AS n"))
-        .groupBy("band_width", "set_id")
-        .agg(F.expr("sum(n) AS n"))
-        .join(weights, "set_id")
-        .selectExpr("band_width", "n_copies * n AS n_partners")
+    counting = materialize(crowd.join(weights, "set_id"))
+    n_rows = _count_partner_rows(quiet, counting, bitmaps)
+    n_tasks = max(math.ceil(n_rows / _PARTNER_ROWS_PER_TASK), shuffle_partitions(signatures.sparkSession))
+
+    # A set's buckets lie in different tasks, so merging rows before they meet would hold most and drop few.
+    # Both sides are partitioned alike, which lets their union be grouped without another shuffle.
+    in_quiet = _paired(quiet.withColumn("bucket", F.size("bucket")), n_tasks).toDF("band_width", "set_id", "partner")
+    in_crowds = spread_join(counting, bitmaps, _BUCKET).withColumn("band_width", F.size("bucket")).drop(*_BUCKET)
+    met = union_all([in_quiet.where("set_id <> partner"), in_crowds.repartition(n_tasks, "set_id")], pad=True)
+    words = met.groupBy("band_width", "set_id", F.expr("nvl(word, partner div 64)").alias("word")).agg(
+        F.expr("nvl(bit_or(shiftleft(1L, partner % 64)), 0) AS quiet_bits"),
+        F.expr("bit_or(bits) AS crowd_bits"),
+        F.expr("max(n_copies) AS n_copies"),
     )
+    own_bit = "if(word = set_id div 64, shiftleft(1L, set_id % 64), 0)"
+    only_in_crowds = f"nvl(n_copies * bit_count(crowd_bits & ~quiet_bits & ~{own_bit}), 0)"
+    return words.selectExpr("band_width", f"bit_count(quiet_bits) + {only_in_crowds} AS n_partners")
+
+
+def _count_partner_rows(quiet: DataFrame, counting: DataFrame, bitmaps: DataFrame) -> int:
+    """The ordered pairs within the ``quiet`` buckets, plus the words that the ``counting`` sets get from crowds."""
+    pairs = quiet.selectExpr("size(set_ids) * (size(set_ids) - 1) AS n")
+    sizes = counting.groupBy(_BUCKET).count().join(bitmaps.groupBy(_BUCKET).agg(F.expr("count(*) AS n_words")), _BUCKET)
+    return pairs.union(sizes.selectExpr("count * n_words")).selectExpr("nvl(sum(n), 0)").first()[0]

@@ -1,6 +1,7 @@
 """Overlap, Jaccard and MinHash operators against comparing all pairs."""
 
 import random
+import re
 from statistics import mean
 
 import pytest
@@ -10,7 +11,7 @@ from patronage.operators.recommend import recommend_by_audience
 from patronage.queries.similarity import estimated_pair_jaccard
 from patronage.queries.similarity_sql import WATCHED_PAIR_JACCARD
 from tests import brute_force
-from tests.support import MEMBERS, assert_rows, frame, sql_rows
+from tests.support import MEMBERS, assert_rows, final_plan, frame, sql_rows
 
 
 def skewed_sets() -> list[tuple[str, str]]:
@@ -142,3 +143,22 @@ def test_candidates_are_counted_once_across_quiet_crowded_and_huge_buckets(membe
     bands = [{(at, *values[at : at + 2]) for at in range(0, 118, 2)} for values in signatures.values()]
     expected = sum(bool(ours & theirs) for at, ours in enumerate(bands) for theirs in bands[:at])
     assert minhash.compare_band_widths(members, [2]).first().n_candidates == expected
+
+
+def test_partners_are_merged_only_in_tasks_whose_number_grows_with_them(spark, monkeypatch):
+    """Forty sets form a crowd in the first band, which fits one word, and quiet buckets of ten in the second."""
+    monkeypatch.setattr(minhash, "CROWDED", 10)
+    monkeypatch.setattr(minhash, "_PARTNER_ROWS_PER_TASK", (40 + 40 * 9) // 20)
+    signatures = spark.range(40).selectExpr("id AS set_id", "array(0L, 0L, id % 4, 0L) AS signature")
+    partners = minhash._candidate_partners(signatures, signatures.selectExpr("set_id", "1L AS n_copies"), [2])
+    after_shuffles, before_shuffles = final_plan(partners).split("Union")
+    assert "Exchange" not in after_shuffles and "Aggregate" not in before_shuffles
+    assert len(re.findall(r"Exchange hashpartitioning\(\S+, 20\)", before_shuffles)) == 2
+    assert sum(row.n_partners for row in partners.collect()) == 40 * 39
+
+
+def test_band_widths_are_compared_without_null_ids_and_without_any_set(spark):
+    copies = [(name, element) for name in "abc" for element in "uv"]
+    members = frame(spark, MEMBERS, [*copies, (None, "u"), ("a", None), ("bare", None)])
+    assert_rows(minhash.compare_band_widths(members, [2]), [(2, 3, 3, 3, 1.0)])
+    assert_rows(minhash.compare_band_widths(members.limit(0), [2]), [(2, 0, 0, 0, None)])
