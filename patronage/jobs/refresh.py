@@ -123,8 +123,7 @@ def update_frequent_sets(visits: DataFrame, path: str, support: float) -> None:
         if table.version() < 0:
             table.upsert(frequent_business_sets(fresh, support))
         else:
-            nearby = materialize(_as_baskets(known.around_fresh()))
-            table.upsert(itemsets_raised_by(_as_baskets(fresh), nearby, support))
+            table.upsert(itemsets_raised_by(_as_baskets(fresh), _as_baskets(known.around_fresh()), support))
 
     _apply_new_visits(visits, path, update)
 
@@ -181,14 +180,14 @@ def _apply_new_visits(visits: DataFrame, path: str, update: Callable[[DataFrame,
     history = AppendTable(visits.sparkSession, f"{path}/visits", "user_id string, business_id string", found_by=PAIR)
     delivered = distinct_keys(visits, *PAIR)
     large = _LARGE_DELIVERY * history.capacity()
-    if visits.count() >= large:
+    if history.version() < 0 or visits.count() >= large:
         seen = history.read()
     else:
         seen = history.find(delivered, "user_id").join(delivered, PAIR, "left_semi")
     fresh, n_fresh = materialize_measured(delivered.join(seen, PAIR, "left_anti"))
     if n_fresh:
         update(fresh, _Visits(history, fresh, is_large=n_fresh >= large))
-        history.append(fresh)
+        history.append(fresh, n_fresh)
         history.compact(_MAX_HISTORY_WRITES)
 
 

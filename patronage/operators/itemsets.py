@@ -154,8 +154,9 @@ def _search(rows: DataFrame, lowest: int, scope: Sequence[str], task_rows: int)
     while True:
         group, rarest = [*scope, *fixed], f"item_{len(fixed)}"
         fixed = [*fixed, rarest]
+        item_sizes = counts.selectExpr(*group, f"item AS {rarest}", "support AS n_rows")
         counts = materialize(rarest_first(rows, counts, lowest, group).withColumnRenamed("rarest", rarest))
-        small, large = branch_rows(rows, counts, group, rarest, task_rows)
+        small, large = branch_rows(rows, counts, group, rarest, task_rows, item_sizes)
         found += [_as_itemsets(counts, [*fixed, "item"], scope), _finish_branches(small, scope, fixed)]
         if large is None:
             return union_all(found).drop("needed")
@@ -182,15 +183,23 @@ def rarest_first(rows: DataFrame, counts: DataFrame, lowest: int, group: Sequenc
 
 
 def branch_rows(
-    rows: DataFrame, pairs: DataFrame, group: Sequence[str], rarest: str, task_rows: int
+    rows: DataFrame,
+    pairs: DataFrame,
+    group: Sequence[str],
+    rarest: str,
+    task_rows: int,
+    item_sizes: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the branches that fit a task and, if there are any, of those that do not."""
+    """The rows of the branches that fit a task and, if there are any, of those that do not.
+
+    ``item_sizes`` has ``n_rows`` for each branch's own item, which saves counting ``rows`` again.
+    """
     branch = [*group, rarest]
     sizes = pairs.groupBy(branch).agg(F.expr(f"sum(support) <= {task_rows} AS fits"), F.expr("count(*) AS n_partners"))
     sizes, n_large = materialize_measured(sizes.where("n_partners > 1"), "count_if(NOT fits)")
     own_baskets = rows.withColumnsRenamed({"item": rarest, "change": "own_change"})
     partners = pairs.join(sizes, branch).select(*branch, "item", "fits")
-    held = probe_join(partners, own_baskets, branch, rows, [*group, "item", "basket"])
+    held = probe_join(partners, own_baskets, branch, rows, [*group, "item", "basket"], item_sizes)
     columns = *branch, "basket", "item", *(f"greatest({name}, own_{name}) AS {name}" for name in _marks(rows))
     small, large = (held.where(condition).selectExpr(*columns) for condition in ("fits", "NOT fits"))
     return small, materialize(large) if n_large else None

@@ -51,12 +51,15 @@ def matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], shard_rows: int, sizes: DataFrame | None = None
+) -> DataFrame:
     """Inner join that cuts each key's ``right`` rows into shards and copies its ``left`` rows to each.
 
-    Only keys with more than ``shard_rows`` rows are cut. ``right`` is read twice to find them.
+    Only keys with more than ``shard_rows`` rows are cut. ``right`` is read twice to find them, unless
+    ``sizes`` has one row ``on..., n_rows`` for each key. A key missing there is joined without being cut.
     """
-    salted = _salted_keys(right, on, shard_rows)
+    salted = _salted_keys(right, on, shard_rows, sizes)
     every_shard = F.expr("explode(sequence(0, nvl(_shards, 1) - 1))")
     copied = left.join(salted, list(on), "left").withColumn("_shard", every_shard).drop("_shards")
     return copied.join(_with_shard(right, salted, on).hint("merge"), [*on, "_shard"]).drop("_shard")
@@ -67,14 +70,14 @@ def salted_repartition(df: DataFrame, on: Sequence[str], shard_rows: int) -> Dat
     return _with_shard(df, _salted_keys(df, on, shard_rows), on).repartition(*on, "_shard").drop("_shard")
 
 
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
     """Inner join whose work is spread evenly even if one key multiplies into most of the output.
 
     Spark cannot see such a key as skewed, because its input is small. If ``right`` fits a broadcast,
-    ``left`` is dealt out to all tasks; otherwise the join is salted.
+    ``left`` is dealt out to all tasks; otherwise it is a :func:`salted_join`, which takes ``sizes``.
     """
     if not fits_broadcast(right):
-        return salted_join(left, right, on, PAIRING_SHARD_ROWS)
+        return salted_join(left, right, on, PAIRING_SHARD_ROWS, sizes)
     return left.repartition(shuffle_partitions(left.sparkSession), *left.columns).join(F.broadcast(right), list(on))
 
 
@@ -89,13 +92,19 @@ def pairs_within(df: DataFrame, group: Sequence[str], member: str) -> DataFrame:
 
 
 def probe_join(
-    pairs: DataFrame, listed: DataFrame, listed_key: Sequence[str], probed: DataFrame, probed_key: Sequence[str]
+    pairs: DataFrame,
+    listed: DataFrame,
+    listed_key: Sequence[str],
+    probed: DataFrame,
+    probed_key: Sequence[str],
+    listed_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Expand each pair by its rows in ``listed`` and keep those that ``probed`` also holds.
 
     The work is that of the expansion, so ``listed`` should be the smaller side of every pair.
+    ``listed_sizes`` are its rows per key, if they are known (see :func:`salted_join`).
     """
-    return spread_join(pairs, listed, listed_key).join(probed, list(probed_key))
+    return spread_join(pairs, listed, listed_key, listed_sizes).join(probed, list(probed_key))
 
 
 def triangle_join(
@@ -118,9 +127,11 @@ def _looks_small(df: DataFrame) -> bool:
     return estimate <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _salted_keys(df: DataFrame, on: Sequence[str], shard_rows: int) -> DataFrame:
+def _salted_keys(df: DataFrame, on: Sequence[str], shard_rows: int, sizes: DataFrame | None = None) -> DataFrame:
     """Every crowded key with its ``_shards``. The table is stored, so Spark picks the join by its size."""
-    return materialize(df.groupBy(*on).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")).where("_shards > 1"))
+    if sizes is None:
+        sizes = df.groupBy(*on).agg(F.expr("count(*) AS n_rows"))
+    return materialize(sizes.select(*on, F.expr(f"ceil(n_rows / {shard_rows}) AS _shards")).where("_shards > 1"))
 
 
 def _with_shard(df: DataFrame, salted: DataFrame, on: Sequence[str]) -> DataFrame:

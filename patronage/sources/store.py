@@ -63,9 +63,9 @@ class AppendTable:
         wanted = select_buckets(keys) if any(write.n_buckets > 1 for write in writes) else None
         return matching(self._rows(writes, wanted), keys, column).select(self.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as the next version."""
-        self._write(rows.select(self.columns))
+    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Add ``rows`` as the next version; with their number given, they are not counted again."""
+        self._write(rows.select(self.columns), n_rows=n_rows)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the next version."""
@@ -81,12 +81,12 @@ class AppendTable:
         from_snapshot = dropwhile(lambda write: not write.is_snapshot, self._newest_first())
         return [write.path for write in from_snapshot][1:]
 
-    def _write(self, rows: DataFrame, is_snapshot: bool = False) -> None:
+    def _write(self, rows: DataFrame, is_snapshot: bool = False, n_rows: int | None = None) -> None:
         version = self.version() + 1
         folder = f"{version:012d}-{'snapshot' if is_snapshot else 'batch'}-{uuid.uuid4().hex}"
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
         writer = rows.write
-        if self.found_by and (n_buckets := bucket_count(rows.count())) > 1:
+        if self.found_by and (n_buckets := bucket_count(rows.count() if n_rows is None else n_rows)) > 1:
             writer, folder = bucket_writer(rows, self.found_by, n_buckets), f"{folder}-{n_buckets}"
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{folder}")
 

@@ -4,11 +4,13 @@ import math
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager, nullcontext, suppress
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +71,24 @@ def shuffled_megabytes(spark: SparkSession, build: Callable[[], DataFrame]) -> t
     return result, sum(sizes.values()) / 1e6
 
 
+@contextmanager
+def recording_reads():
+    """A list that gets the ``columns`` and the input ``files`` of each frame that is stored or counted."""
+    reads = []
+
+    def recording(action):
+        def record(df, *arguments):
+            reads.append(SimpleNamespace(columns=df.columns, files=set(df.inputFiles())))
+            return action(df, *arguments)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lineage, "_store", recording(lineage._store))
+        patch.setattr(ClassicDataFrame, "count", recording(ClassicDataFrame.count))
+        yield reads
+
+
 def connect(data_dir: str):
     """A DuckDB connection with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
