stream_watched_set_support: keep only visits to watched businesses

Symptom: Every large batch went over all stored visits six times to count supports, including visits to businesses that no recounted set holds.
Evidence: On 860,000 visits the stream read 22.8 million rows. The last batch copied all 814,000 distinct visits and then counted, numbered and probed them, though only 268,000 could matter.
Fix: Support counting reads the baskets once, keeps the rows whose item is in some set, and does its other passes on those. The refresh no longer copies the history for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1654 -> 1081 s, shuffle 4.27 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 2.77 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 160 -> 154 MB; at 6 GB of input CPU 6784 -> 3366 s, shuffle 36.77 -> 30.96 GB, spill 0.00 -> 0.00 GB, read 34.63 -> 22.49 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 1967 -> 1507 s, shuffle 3.37 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 136 -> 154 MB.

@@ -169,7 +169,7 @@ def update_watched_support(visits: DataFrame, path: str, watched_sets: DataFrame
     def update(fresh: DataFrame, known: _Visits) -> None:
         hashes = matching(members, fresh, "business_id").select("items_hash").distinct().hint("rebalance")
         touched = materialize(watched.join(hashes, F.expr("xxhash64(items) = items_hash"), "left_semi").distinct())
-        relevant = materialize(known.to_businesses(touched.selectExpr("explode(items) AS business_id")))
+        relevant = known.to_businesses(touched.selectExpr("explode(items) AS business_id"))
         table.upsert(with_support(touched, _as_baskets(relevant)))
 
     _apply_new_visits(visits, path, update)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.sets import as_set
-from patronage.operators.dictionary import numbered
+from patronage.operators.dictionary import decode_ids, numbered, unordered_codes, with_codes
 from patronage.plans.joins import lookup, probe_join, spread_join
 from patronage.plans.lineage import materialize
 from patronage.plans.ranking import number_in_shards
@@ -30,13 +30,17 @@ def with_support(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
 
 
 def count_support(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """``items, support`` for each distinct given set that some of the ``basket, item`` rows complete."""
+    """``items, support`` for each distinct given set that some of the ``basket, item`` rows complete.
+
+    ``baskets`` are read once, and only their rows with an item of some set go further.
+    """
     sets = materialize(itemsets.select("items").distinct().withColumn("set_no", F.monotonically_increasing_id()))
-    sizes = baskets.groupBy("item").agg(F.expr("count(*) AS n_baskets"))
-    sizes = materialize(sizes.withColumn("item_no", F.monotonically_increasing_id()))
-    baskets, _ = numbered(baskets.select("basket", "item"), "basket")
-    baskets = materialize(baskets.join(sizes, "item").selectExpr("basket", "item_no AS item"))
-    anchored = _with_anchor(sets, sizes)
+    items = unordered_codes(sets.selectExpr("explode(items) AS item"), "item")
+    relevant = with_codes(baskets.select("basket", "item"), items, "item", "item_no")
+    relevant = materialize(relevant.select("basket", "item_no"))
+    sizes = relevant.groupBy("item_no").agg(F.expr("count(*) AS n_baskets"))
+    anchored = _with_anchor(sets, decode_ids(sizes, items, "item_no", "item"))
+    baskets = materialize(numbered(relevant, "basket")[0].toDF("basket", "item"))
     wanted = anchored.selectExpr("set_no", "size", "anchor", "n_baskets", "explode(items) AS item")
     supports = (
         spread_join(wanted.drop("n_baskets"), _bitmaps(wanted, baskets), ["anchor", "item"])
